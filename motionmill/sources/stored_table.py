@@ -1,0 +1,101 @@
+"""A Parquet table that jobs can change safely, for clusters without a table format.
+
+Spark cannot overwrite files that it is reading, and an overwrite that fails loses data. So a change
+writes new files only, and then publishes a short list of the files that now make up the table. A
+change that stops midway is never seen. Each change has a name and is applied once, which makes
+retries and replayed stream batches harmless. A table has one writer at a time.
+"""
+
+import json
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from motionmill.operators.lookup import Lookup
+from motionmill.sources import files
+
+
+class StoredTable:
+    """The table under ``path``. Superseded files stay there for readers that still use them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._data = f"{path}/data"
+        self._versions = f"{path}/versions"
+
+    def declare(self, schema: StructType) -> "StoredTable":
+        """Create the table, empty, unless it exists."""
+        if not self.has_applied("declare"):
+            self._publish(schema.toNullable(), [], "declare")
+        return self
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame keeps showing them after later changes."""
+        return self._scan(*self._current())
+
+    def has_applied(self, change: str) -> bool:
+        """Whether a change of this name is part of the table."""
+        if not re.fullmatch(r"[\w-]+", change):
+            raise ValueError(f"A change is named by letters, digits and dashes, not {change!r}")
+        return bool(files.glob(self._spark, f"{self._versions}/*.{change}.json"))
+
+    def append(self, rows: DataFrame, change: str) -> None:
+        """Add ``rows``."""
+        if not self.has_applied(change):
+            schema, parts = self._current()
+            self._publish(schema, parts + self._write(rows, schema), change)
+
+    def replace(
+        self,
+        matching: Lookup,
+        update: Callable[[DataFrame], DataFrame],
+        change: str,
+        where: Column | None = None,
+    ) -> None:
+        """Take out the rows that join with ``matching`` and put in what ``update`` makes of them.
+
+        Only the files that hold such a row are rewritten.
+        """
+        if self.has_applied(change):
+            return
+        schema, parts = self._current()
+        touched = self._parts_matching(schema, parts, matching, where) if parts else set()
+        rows = self._scan(schema, sorted(touched))
+        replaced = update(matching.join(rows, "semi", where)).select(*schema.names)
+        written = self._write(matching.join(rows, "anti", where).unionByName(replaced), schema)
+        self._publish(schema, [part for part in parts if part not in touched] + written, change)
+
+    def _parts_matching(
+        self, schema: StructType, parts: list[str], matching: Lookup, where: Column | None
+    ) -> set[str]:
+        part = F.substring_index("_metadata.file_path", "/", -2)
+        hits = matching.join(self._scan(schema, parts).withColumn("_part", part), "semi", where)
+        return set(hits.agg(F.collect_set("_part")).first()[0])
+
+    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._data}/{part}" for part in parts))
+
+    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+        folder = uuid.uuid4().hex
+        rows.to(schema).write.parquet(f"{self._data}/{folder}")
+        names = files.glob(self._spark, f"{self._data}/{folder}/part-*")
+        return [f"{folder}/{name}" for name in names]
+
+    def _history(self) -> list[str]:
+        return files.glob(self._spark, f"{self._versions}/*.json")
+
+    def _current(self) -> tuple[StructType, list[str]]:
+        history = self._history()
+        if not history:
+            raise FileNotFoundError(f"No table has been stored in {self._versions}")
+        version = json.loads(files.read_text(self._spark, f"{self._versions}/{history[-1]}"))
+        return StructType.fromJson(version["schema"]), version["parts"]
+
+    def _publish(self, schema: StructType, parts: list[str], change: str) -> None:
+        path = f"{self._versions}/{len(self._history()):010}.{change}.json"
+        version = {"schema": schema.jsonValue(), "parts": parts}
+        files.publish_text(self._spark, path, json.dumps(version))
