@@ -1,8 +1,47 @@
-"""Turn raw three-axis accelerometer recordings into activity epochs and summaries on Spark."""
+"""Turn raw three-axis accelerometer recordings into activity epochs and summaries on Spark.
+
+The names below cover the way from raw files to epoch files and charts. Audits, actigraphy measures,
+models and streaming jobs are in the subpackages.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from motionmill.analysis.charts import chart_points
+from motionmill.analysis.drawing import draw_charts, write_charts
+from motionmill.functions.butterworth import Passband
+from motionmill.operators.bandpass import bandpass, filter_axes
+from motionmill.operators.epochs import binsize_of, epoch_means
+from motionmill.operators.magnitude import with_svm
+from motionmill.operators.times import with_wall_clock
+from motionmill.plans.convert import convert_folder, resume_folder
+from motionmill.plans.preprocess import Settings, preprocess
+from motionmill.session import build_session
+from motionmill.sources.epoch_csv import read_epoch_csv, write_epoch_csv
+from motionmill.sources.raw_csv import Dialect, read_samples
+
+__all__ = [
+    "Dialect",
+    "Passband",
+    "Settings",
+    "bandpass",
+    "binsize_of",
+    "build_session",
+    "chart_points",
+    "convert_folder",
+    "draw_charts",
+    "epoch_means",
+    "filter_axes",
+    "preprocess",
+    "read_epoch_csv",
+    "read_samples",
+    "resume_folder",
+    "with_svm",
+    "with_wall_clock",
+    "write_charts",
+    "write_epoch_csv",
+]
+
 # Task code travels inside each job, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

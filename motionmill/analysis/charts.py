@@ -16,16 +16,21 @@ from motionmill.sources.study import read_table
 from motionmill.workspace import stage
 
 
-def chart_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
-    """Each recording's ``epoch_start`` and ``svm``, numbered in time order by ``point_no``.
-
-    Empty epochs stay in as nulls, so that a chart breaks its line there. Epochs without a time, a
-    magnitude or any row are refused.
-    """
+def chartable(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
+    """The series to chart, computed once. Epochs without a time, ``svm`` or any row are refused."""
     require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
     points = stage(epochs.select(*keys, "epoch_start", "svm"), "chart-points")
     if points.isEmpty():
         raise ValueError("There are no epochs to chart")
+    return points
+
+
+def chart_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
+    """Each recording's ``epoch_start`` and ``svm``, numbered in time order by ``point_no``.
+
+    Empty epochs stay in as nulls, so that a chart breaks its line there.
+    """
+    points = chartable(epochs, keys)
     numbered = with_row_number(points, time_order(points, "epoch_start", MINUTE, keys), "point_no")
     return numbered.select(*keys, "epoch_start", "point_no", "svm")
 

@@ -150,7 +150,9 @@ def find_faults(samples: DataFrame, recordings: DataFrame) -> DataFrame:
         )
     )
     totals = {"first_idx": F.min, "last_idx": F.max, "start_time": F.min, "end_time": F.max}
-    long_enough = (f"fault = '{name}' AND n_samples >= {n}" for name, n in MIN_FAULT_SAMPLES.items())
+    long_enough = (
+        f"fault = '{fault}' AND n_samples >= {count}" for fault, count in MIN_FAULT_SAMPLES.items()
+    )
     return (
         merge_runs(suspects, [*RECORDING, "fault", *AXES], 1, totals)
         .withColumn("n_samples", F.expr("run_last - run_first + 1"))

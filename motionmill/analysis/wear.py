@@ -47,12 +47,12 @@ def wear_bins(samples: DataFrame) -> DataFrame:
     bins = _half_hours(samples, [])
     width = width_of(bins)
 
-    def judge(window: WindowSpec) -> dict:
+    def worn(window: WindowSpec) -> dict:
         still_around = F.count_if("is_still").over(window.rangeBetween(-width, width))
         return {"is_worn": ~F.col("is_still") | (still_around < 2)}
 
-    judged = with_nearby(bins, "epoch_start", width, width, judge)
-    return judged.select(*RECORDING, "epoch_start", *means_of_sums(["svm"]), "is_worn")
+    marked = with_nearby(bins, "epoch_start", width, width, worn)
+    return marked.select(*RECORDING, "epoch_start", *means_of_sums(["svm"]), "is_worn")
 
 
 def find_nonwear(samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:

@@ -155,6 +155,4 @@ def _calendar(code: str, offset: offsets.BaseOffset) -> Calendar:
             return Monthly((calendars.day_of_month(offset.day_of_month), calendars.LAST_DAY))
         case "WOM":
             return Monthly((calendars.nth_weekday(offset.week, offset.weekday),))
-        case "LWOM":
-            return Monthly((calendars.last_weekday(offset.weekday),))
     raise ValueError(f"Bin size {offset.freqstr!r} is not supported")

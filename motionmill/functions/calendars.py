@@ -27,11 +27,6 @@ def nth_weekday(week: int, weekday: int) -> str:
     return f"date_add({{0}}, pmod({weekday} - weekday({{0}}), 7) + {7 * week})"
 
 
-def last_weekday(weekday: int) -> str:
-    """Pick, say, the last Friday."""
-    return f"date_sub(last_day({{0}}), pmod(weekday(last_day({{0}})) - {weekday}, 7))"
-
-
 class Calendar(Protocol):
     """Both methods take and return SQL expressions."""
 

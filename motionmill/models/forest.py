@@ -67,7 +67,7 @@ def with_class_chances(rows: DataFrame, path: str) -> DataFrame:
         model = RandomForestClassificationModel.load(f"{path}/forest")
         vectors = rows.withColumn("features", array_to_vector(_values(card["features"])))
         scored, chances = model.transform(vectors), vector_to_array("probability")
-    by_class = F.map_from_arrays(F.lit(classes).cast("array<string>"), chances.cast("array<double>"))
+    by_class = F.map_from_arrays(F.lit(classes), chances).cast("map<string, double>")
     return scored.select(*rows.columns, by_class.alias("chances"))
 
 

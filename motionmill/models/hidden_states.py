@@ -36,6 +36,10 @@ class StateModel:
     transitions: np.ndarray
     emissions: np.ndarray
 
+    def long_run_shares(self) -> np.ndarray:
+        """The share of time spent in each state, which is the best guess without evidence."""
+        return _shares(np.linalg.matrix_power(self.transitions, 1 << 30))[0]
+
     def table(self, spark: SparkSession, width: int) -> DataFrame:
         """The model as one row per state, for epochs of ``width`` microseconds."""
         columns = {
@@ -169,7 +173,7 @@ class _Layout:
         evidence = np.vstack([model.emissions.T, ones])[levels]
         forward, backward = np.empty_like(evidence), np.ones_like(evidence)
         scale = np.empty((*levels.shape, 1))
-        expected = ones / len(ones)
+        expected = model.long_run_shares()
         for at in range(len(levels)):
             joint = expected * evidence[at]
             scale[at, :, 0] = joint @ ones

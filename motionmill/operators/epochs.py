@@ -18,7 +18,7 @@ from motionmill.functions.sums import added_sums, means_of_sums, sums
 from motionmill.operators.gaps import fill_gaps
 from motionmill.operators.lookup import with_group_values
 from motionmill.operators.magnitude import usable_samples
-from motionmill.schema import RECORDING, require_columns
+from motionmill.schema import RECORDING, require_columns, require_wall_clock
 
 
 def epoch_means(samples: DataFrame, binsize: str, keys: Sequence[str] = RECORDING) -> DataFrame:
@@ -68,6 +68,7 @@ def epochs_from_sums(
 
 def with_epoch_start(samples: DataFrame, binsize: str) -> DataFrame:
     """The timed samples, each with the ``epoch_start`` of its clock-aligned bin."""
+    require_wall_clock(samples, "sample_time")
     start = bin_start("sample_time", clock_width(binsize))
     return samples.select("*", as_epoch_start(start, binsize))
 
@@ -102,7 +103,7 @@ def as_epoch_start(label: Column, binsize: str) -> Column:
 
 def binsize_of(epochs: DataFrame) -> str:
     """The bin size that ``epochs`` were made with."""
-    require_columns(epochs, ["epoch_start"], "epochs")
+    require_wall_clock(epochs, "epoch_start", "epochs")
     binsize = epochs.schema["epoch_start"].metadata.get("binsize")
     if binsize is None:
         raise ValueError("The epochs carry no bin size; declare it with as_epoch_start")
@@ -128,6 +129,7 @@ def _value_columns(samples: DataFrame, keys: Sequence[str]) -> list[str]:
 def _sum_cells(
     samples: DataFrame, width: int, values: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
+    require_wall_clock(samples, "sample_time")
     cell = bin_start("sample_time", width).alias("cell_start")
     return samples.groupBy(*keys, cell).agg(*sums(values))
 

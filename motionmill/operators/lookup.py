@@ -36,7 +36,8 @@ class Lookup:
         every_salt = F.explode(F.sequence(F.lit(0), count - 1))
         rows = rows.join(salts, self._on, "left").select(*rows.columns, salt.alias("_salt"))
         table = self._table.join(salts, self._on, "left").withColumn("_salt", every_salt)
-        return _join(rows, table, [*self._on, "_salt"], how, where).drop("_salt", "_salts")
+        joined = _join(rows, table.hint("merge"), [*self._on, "_salt"], how, where)
+        return joined.drop("_salt", "_salts")
 
 
 def with_group_values(

@@ -15,7 +15,7 @@ readings AS (
            if(read_time IS NULL, NULL, shape) AS own_format
     FROM export_samples
 ),
-judged AS (
+checked AS (
     SELECT *,
            first_value(own_format) OVER (
                PARTITION BY recording_id ORDER BY time_text IS NULL, sample_idx) AS time_format,
@@ -24,4 +24,4 @@ judged AS (
            if(status = 'ok', read_time, NULL) AS sample_time
     FROM readings
 ),
-parsed AS (SELECT *, bool_and(status != 'bad') OVER (PARTITION BY recording_id) AS accepted FROM judged)
+parsed AS (SELECT *, bool_and(status != 'bad') OVER (PARTITION BY recording_id) AS accepted FROM checked)

@@ -52,14 +52,14 @@ def check_time_text(samples: DataFrame, keys: Sequence[str] = RECORDING) -> Data
         "status": status,
         "sample_time": F.when(is_ok, F.col("sample_time")),
     }
-    judged = Lookup(_verdicts(read, keys), keys).join(read)
-    return judged.withColumns(columns).drop("_format", "_first_format")
+    checked = Lookup(_formats_by_recording(read, keys), keys).join(read)
+    return checked.withColumns(columns).drop("_format", "_first_format")
 
 
 def keep_readable_times(samples: DataFrame, keys: Sequence[str] = RECORDING) -> Screened:
     """Replace ``time_text`` by ``sample_time``; refuse recordings that do not keep one format."""
     read = _read_in_any_format(samples, keys)
-    refused = _verdicts(read, keys).where("NOT accepted").select(*keys)
+    refused = _formats_by_recording(read, keys).where("NOT accepted").select(*keys)
     kept = Lookup(refused, keys).join(read.drop("time_text", "_format"), "anti")
     return screened(kept, refused, "recordings with unreadable or mixed times")
 
@@ -72,7 +72,7 @@ def _read_in_any_format(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return samples.withColumns(readings).withColumns(columns).drop(*readings)
 
 
-def _verdicts(read: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _formats_by_recording(read: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialise(
         read.groupBy(*keys).agg(
             F.expr("min_by(_format, nvl2(time_text, sample_idx, NULL)) AS _first_format"),

@@ -16,7 +16,7 @@ from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import added_sums, sums
 from motionmill.operators.epochs import epochs_from_sums
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
-from motionmill.schema import AXES, EPOCH_VALUES, RECORDING
+from motionmill.schema import EPOCH_VALUES, RECORDING
 from motionmill.sources import files, raw_csv
 from motionmill.sources.epoch_csv import read_epoch_lines, write_epoch_csv
 from motionmill.sources.lines import list_files, pending_batches, recording_of_file
@@ -138,7 +138,7 @@ def _describe(settings: Settings, dialect: Dialect) -> str:
 
 def epoch_csv_export(spark: SparkSession, study_dir: str) -> DataFrame:
     """Save the loggers' hourly epochs as one CSV per recording and return the lines as written."""
-    samples = read_table(spark, study_dir, "logger_samples").select(*RECORDING, "sample_time", *AXES)
+    samples = read_table(spark, study_dir, "logger_samples").drop("temperature", "lux")
     path = scratch_path(spark, "epoch-files")
     write_epoch_csv(preprocess(samples, Settings("1h", apply_filter=False)), path)
     lines = read_epoch_lines(spark, path)

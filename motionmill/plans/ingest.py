@@ -42,11 +42,8 @@ def ingest_folder(
     batches = pending_batches(raw_csv.read_lines(spark, source), accounts, batch_size)
     for load, (lines, listing) in enumerate(batches, start=next_load):
         for name, rows in zip(Ingested._fields, _sort_out(lines, listing, dialect)):
-            (
-                rows.withColumn("load", F.lit(load))
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(f"{output}/{name}", mode="overwrite", partitionBy="load")
-            )
+            writer = files.replacing_partitions(rows.withColumn("load", F.lit(load)), "load")
+            writer.parquet(f"{output}/{name}")
     return read_ingested(spark, output)
 
 

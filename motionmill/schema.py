@@ -28,3 +28,11 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str = "samples
     absent = [name for name in dict.fromkeys(names) if name not in present]
     if absent:
         raise ValueError(f"The {what} lack these columns: {', '.join(absent)}")
+
+
+def require_wall_clock(frame: DataFrame, name: str, what: str = "samples") -> None:
+    """Raise ``ValueError`` unless the column has no zone. Zoned times would be binned in UTC."""
+    require_columns(frame, [name], what)
+    kind = frame.schema[name].dataType.simpleString()
+    if kind != "timestamp_ntz":
+        raise ValueError(f"{name} must be timestamp_ntz, not {kind}; see with_wall_clock")

@@ -39,8 +39,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A sample takes about four bytes in Parquet, so even a small file is worth splitting.
             "spark.sql.files.openCostInBytes": str(512 << 10),
-            # Keeps samples that are being packed into blocks in a hash table, not in a sort.
-            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+            # The filter sends whole blocks as rows; small batches let Python start on them early.
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
             **(options or {}),
         }
     )

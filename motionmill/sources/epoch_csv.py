@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motionmill.functions.clock import DAY, MILLISECOND, SECOND, to_micros
 from motionmill.schema import EPOCH_VALUES, RECORDING, require_columns
 from motionmill.session import shuffle_tasks
+from motionmill.sources.files import replacing_partitions
 from motionmill.sources.lines import number_lines, with_origin
 
 # Column names in the header. Further channels keep their own.
@@ -34,15 +35,13 @@ def write_epoch_csv(epochs: DataFrame, path: str, keys: Sequence[str] = RECORDIN
     values = [name for name in epochs.columns if name not in (*keys, "epoch_start")]
     full_time = F.to_csv(F.struct("epoch_start"), {"timestampNTZFormat": _FULL_TIME})
     time = F.left(full_time, F.max(_time_length()).over(Window.partitionBy(*keys)))
-    (
+    lines = (
         epochs.repartition(shuffle_tasks(epochs), *keys)
         .select(*keys, time.alias("epoch_start"), *values)
         .withColumnsRenamed(HEADER)
         .sortWithinPartitions(*keys, HEADER["epoch_start"])
-        .write.partitionBy(*keys)
-        .option("partitionOverwriteMode", "dynamic")
-        .csv(path, mode="overwrite", header=True)
     )
+    replacing_partitions(lines, *keys).csv(path, header=True)
 
 
 def read_epoch_csv(

@@ -1,8 +1,8 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""File operations that the jobs share, on any Hadoop file system."""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +17,15 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path) if exists(spark, path) else reader.parquet()
 
 
+def replacing_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that replaces the partitions that ``frame`` has rows for, and touches no others.
+
+    A plain overwrite would first empty whatever folder it is pointed at.
+    """
+    writer = frame.write.partitionBy(*columns).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names, without their folder, of the files that match ``pattern``."""
     system, location = _locate(spark, pattern)

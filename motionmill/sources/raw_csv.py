@@ -38,6 +38,10 @@ class Dialect:
     time_format: str | None = None
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
+    def read_time(self, text: Column) -> Column:
+        """The time that a field holds, or null if it is not valid in this dialect."""
+        return time_in_format(text, self.time_format) if self.time_format else plain_iso_time(text)
+
 
 PLAIN = Dialect()
 
@@ -68,8 +72,6 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
         text = F.trim(F.get("_fields", index))
         return F.when(~text.isin(*dialect.missing_tokens), text)
 
-    text = F.col("time_text")
-    time = time_in_format(text, dialect.time_format) if dialect.time_format else plain_iso_time(text)
     value = "|".join([_NUMBER, *map(re.escape, dialect.missing_tokens)])
     checks = (
         F.size("_fields") > 4,
@@ -80,7 +82,7 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     return (
         lines.withColumn("_fields", F.split("line_text", ",", 5))
         .withColumns({"time_text": field(0), **axes})
-        .withColumn("sample_time", time)
+        .withColumn("sample_time", dialect.read_time(F.col("time_text")))
         .withColumn("reason", F.coalesce(*map(F.when, checks, PROBLEMS)))
         .drop("_fields")
     )

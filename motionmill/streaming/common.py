@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from motionmill.functions.clock import MINUTE, from_micros, micros_between, to_micros
+from motionmill.functions.clock import DAY, MINUTE, from_micros, micros_between, to_micros
 from motionmill.schema import RECORDING
 from motionmill.workspace import materialise
 
 LATE_AFTER = 10 * MINUTE
 REDELIVERED_WITHIN = "10 minutes"
 
+# A watermark begins at 1970 and would drop the times of a clock that was reset to just before.
+_FROM_YEAR_ONE = 719_162 * DAY
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
     """Stream the files that land anywhere under ``folder``. They must appear complete."""
@@ -20,13 +23,13 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, kind: str = "par
 
 
 def as_event_time(wall_clock: str) -> Column:
-    """Watermarks need zoned timestamps; read the wall clock as UTC, whatever the session's zone."""
-    return F.timestamp_micros(to_micros(wall_clock))
+    """A zoned timestamp, as watermarks need, that keeps step with the wall clock in any session."""
+    return F.timestamp_micros(to_micros(wall_clock) + _FROM_YEAR_ONE)
 
 
 def as_wall_clock(event_time: Column) -> Column:
     """The inverse of :func:`as_event_time`."""
-    return from_micros(F.unix_micros(event_time))
+    return from_micros(F.unix_micros(event_time) - _FROM_YEAR_ONE)
 
 
 def first_deliveries(deliveries: DataFrame, within: str = REDELIVERED_WITHIN) -> DataFrame:

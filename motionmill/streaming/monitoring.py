@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionmill.functions.bins import clock_width
-from motionmill.functions.clock import SECOND, bin_start, duration
+from motionmill.functions.clock import DAY, SECOND, bin_start, duration, quotient
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import means_of_sums, sums
 from motionmill.operators.lookup import Lookup
@@ -99,13 +99,15 @@ def inactivity_alerts(
     """
     width = clock_width(binsize)
     step, span = f"{width} microseconds", f"{(min_epochs + 1) * width} microseconds"
+    readings = samples.withColumns({"at": common.as_event_time("sample_time"), "svm": svm()})
     inactive = (
-        samples.select(*RECORDING, common.as_event_time("sample_time").alias("at"), svm().alias("svm"))
-        .withWatermark("at", disorder)
+        readings.withWatermark("at", disorder)
         .groupBy(*RECORDING, F.window("at", step))
         .agg(F.avg("svm").alias("svm"))
         .where(F.col("svm") < threshold)
         .select(*RECORDING, F.window_time("window").alias("at"), "svm")
+        # With neighbours in one task, their overlapping windows are merged before the next shuffle.
+        .repartition(*RECORDING, quotient(F.unix_micros("at"), DAY))
     )
     spell_start = common.as_wall_clock(F.col("window.start")) + duration(width)
     return (
