@@ -27,7 +27,7 @@ from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise
+from motionmill.workspace import materialise, stage
 
 # The standard deviation, in g, of a sensor that nothing moves.
 NOISE_FLOOR = 0.013
@@ -95,11 +95,11 @@ def impute_gaps(epochs: DataFrame) -> DataFrame:
     never observed. Filled values never feed other fills.
     """
     time_of_day = F.pmod("at", F.lit(DAY)).alias("time_of_day")
-    known = materialise(
-        observed(epochs).select(*RECORDING, to_micros("epoch_start").alias("at"), "svm")
-    )
-    usual = known.groupBy(*RECORDING, time_of_day).agg(F.avg("svm").alias("usual_svm"))
-    overall = known.groupBy(*RECORDING).agg(F.avg("svm").alias("overall_svm"))
+    at = to_micros("epoch_start").alias("at")
+    known = stage(observed(epochs).select(*RECORDING, at, "svm"), "observed-epochs")
+    totals = materialise(known.groupBy(*RECORDING, time_of_day).agg(*sums(["svm"])))
+    usual = totals.selectExpr(*RECORDING, "time_of_day", "svm_sum / svm_count AS usual_svm")
+    overall = totals.groupBy(*RECORDING).agg(F.expr("sum(svm_sum) / sum(svm_count) AS overall_svm"))
     series = fill_gaps(known, RECORDING, "at", width_of(epochs)).select("*", time_of_day)
     series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series, "left")
     basis = """

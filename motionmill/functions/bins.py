@@ -56,9 +56,8 @@ class FixedBins:
         return self.cell != self.step
 
     def position(self, time: str, first_time: str) -> Column:
-        if self.anchored:
-            return anchored_position(time, first_time, self.step)
-        return floor_to(to_micros(time), self.step)
+        origin = floor_to(to_micros(first_time), DAY) if self.anchored else 0
+        return origin + floor_to(to_micros(time) - origin, self.step)
 
     def label(self, position: str) -> Column:
         return from_micros(position)
@@ -101,12 +100,6 @@ class CalendarBins:
 Bins = FixedBins | CalendarBins
 
 
-def anchored_position(time: str, first_time: str, width: Column | int) -> Column:
-    """The start, in microseconds, of the bin of ``time`` on a grid from ``first_time``'s day."""
-    micros = to_micros(time)
-    return micros - F.pmod(micros - floor_to(to_micros(first_time), DAY), F.lit(width))
-
-
 def parse_binsize(binsize: str) -> Bins:
     """Read a bin size, or raise ``ValueError`` if it is empty, unknown or not positive."""
     offset = _offset(binsize)

@@ -1,4 +1,4 @@
-"""The digital Butterworth band-pass, applied to one block of samples inside a task.
+"""The digital Butterworth band-pass, applied to blocks of samples inside a task.
 
 The filter is held in state-space form: ``y = c s + d x``, then ``s = A s + b x``. Its state is all
 that a block needs to know of the samples before it, and ``A ** n`` carries a state across ``n``
@@ -7,6 +7,8 @@ samples without reading them. That is what lets Spark filter the blocks of a rec
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 
@@ -31,56 +33,82 @@ class Passband:
 
 
 class BlockFilter:
-    """Filters arrays of shape (channels, samples) with states of shape (channels, 2 * order).
+    """Filters many blocks at once, so that short blocks cost little more per sample than long ones.
 
-    A sample that is not finite makes its channel's output and state NaN from there on.
+    ``signals`` has a row per channel, in which blocks of the given ``lengths`` lie end to end. A
+    block's state has the shape (channels, 2 * order). A sample that is not finite makes its
+    channel's output and state NaN from there on.
     """
 
     def __init__(self, band: Passband) -> None:
-        self._a, b, c, d = _design(band)
-        powers = [np.eye(len(b))]
-        for _ in range(_STRIDE):
-            powers.append(self._a @ powers[-1])
-        self._stride_jump = powers.pop().T
-        self._state_to_output = (c @ np.array(powers)).T
-        self._input_to_state = np.array(powers[::-1]) @ b
-        impulse = np.concatenate([[d], b @ self._state_to_output])
+        a, b, c, d = _design(band)
+        self._jump = lru_cache(lambda samples: np.linalg.matrix_power(a.T, samples))
+        powers = np.array([*accumulate([a] * (_STRIDE - 1), np.matmul, initial=np.eye(len(a)))])
+        self._state_to_output = (c @ powers).T
+        self._input_to_state = powers[::-1] @ b
+        impulse = np.r_[d, b @ self._state_to_output]
         steps = np.arange(_STRIDE)
         self._input_to_output = np.triu(impulse[np.abs(steps - steps[:, None])])
 
-    def end_state(self, signals: np.ndarray) -> np.ndarray:
-        """The state that ``signals`` leave in a filter that began at rest."""
-        usable = np.isfinite(signals)
-        strides = _strides(np.where(usable, signals, 0.0), pad_front=True)
-        state = self._accumulate(strides @ self._input_to_state)[:, -1]
-        return np.where(usable.all(axis=1, keepdims=True), state, np.nan)
+    def end_states(self, signals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The state that each block leaves in a filter that began it at rest."""
+        strides = _Strides(signals, lengths, pad_front=True)
+        states = self._accumulate(strides.values @ self._input_to_state, strides.depth)
+        ends = states[:, strides.last]
+        ends[strides.usable < lengths] = np.nan
+        return ends.swapaxes(0, 1)
 
     def coast(self, state: np.ndarray, samples: int) -> np.ndarray:
-        """What is left of ``state`` after so many samples."""
-        moved = state @ np.linalg.matrix_power(self._a, samples).T
-        return np.where(np.isnan(state), np.nan, moved)
-
-    def respond(self, signals: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """The output for ``signals`` of a filter that begins in ``state``."""
-        usable = np.logical_and.accumulate(np.isfinite(signals), axis=1)
-        strides = _strides(np.where(usable, signals, 0.0), pad_front=False)
-        gains = np.concatenate([state[:, None], strides[:, :-1] @ self._input_to_state], axis=1)
-        output = strides @ self._input_to_output + self._accumulate(gains) @ self._state_to_output
-        return np.where(usable, output.reshape(len(signals), -1)[:, : signals.shape[1]], np.nan)
-
-    def _accumulate(self, states: np.ndarray) -> np.ndarray:
-        """Add to each stride's state what is left of all earlier ones, doubling the reach."""
-        reach, jump = 1, self._stride_jump
-        while reach < states.shape[1]:
-            states[:, reach:] += states[:, :-reach] @ jump
-            reach, jump = 2 * reach, jump @ jump
+        """What is left of one ``state`` after so many samples."""
+        return state @ self._jump(samples)
+
+    def respond(self, signals: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The output, laid out like ``signals``, when each block begins in its own state."""
+        strides, starts = _Strides(signals, lengths, pad_front=False), starts.swapaxes(0, 1)
+        inherited = np.roll(strides.values @ self._input_to_state, 1, axis=1)
+        inherited[:, strides.depth == 0] = np.nan_to_num(starts)
+        padded = strides.values @ self._input_to_output
+        padded += self._accumulate(inherited, strides.depth) @ self._state_to_output
+        output = padded.reshape(len(signals), -1).take(strides.places, axis=1)
+        usable = np.where(np.isnan(starts).any(axis=2), 0, strides.usable)
+        output[_positions(lengths) >= usable.repeat(lengths, axis=1)] = np.nan
+        return output
+
+    def _accumulate(self, states: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """Add to each stride's state what is left of its block's earlier ones, by doubling."""
+        for reach in (1 << bit for bit in range(int(depth.max()).bit_length())):
+            earlier = states[:, :-reach] @ self._jump(reach * _STRIDE)
+            earlier[:, depth[reach:] < reach] = 0
+            states[:, reach:] += earlier
         return states
 
 
-def _strides(signals: np.ndarray, pad_front: bool) -> np.ndarray:
-    zeros = np.zeros((len(signals), -signals.shape[1] % _STRIDE))
-    padded = np.hstack([zeros, signals] if pad_front else [signals, zeros])
-    return padded.reshape(len(signals), -1, _STRIDE)
+class _Strides:
+    """Blocks padded with zeros to whole strides, as ``values`` by (channel, stride, sample).
+
+    ``places`` says where each sample went. ``depth`` counts a stride's place in its block, and
+    ``last`` is each block's last stride. ``usable`` counts, by (channel, block), the samples before
+    the first that is not finite.
+    """
+
+    def __init__(self, signals: np.ndarray, lengths: np.ndarray, pad_front: bool) -> None:
+        counts, position = -(-lengths // _STRIDE), _positions(lengths)
+        self.depth, self.last = _positions(counts), counts.cumsum() - 1
+        begins = (self.last + 1) * _STRIDE - (lengths if pad_front else counts * _STRIDE)
+        self.places = position + begins.repeat(lengths)
+        self.values = np.zeros((len(signals), len(self.depth), _STRIDE))
+        self.usable = np.tile(lengths, (len(signals), 1))
+        for signal, values, usable in zip(signals, self.values, self.usable):
+            (missing,) = np.nonzero(~np.isfinite(signal))
+            values.put(self.places, signal)
+            values.put(self.places[missing], 0.0)
+            blocks = lengths.cumsum().searchsorted(missing, "right")
+            np.minimum.at(usable, blocks, position[missing])
+
+
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """Count from 0 within each of several runs that lie end to end."""
+    return np.arange(lengths.sum()) - (lengths.cumsum() - lengths).repeat(lengths)
 
 
 def _design(band: Passband) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:

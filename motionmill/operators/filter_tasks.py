@@ -4,11 +4,13 @@ A block's lists all take its samples in the same arbitrary order. Signals have N
 value. Other columns leave their nulls out, and a second list names the samples concerned.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from motionmill.functions.arrays import to_lists, to_matrix
 from motionmill.functions.butterworth import BlockFilter, Passband
@@ -17,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _TUNABLE = ("low_cutoff", "high_cutoff", "sample_rate")
 _CACHED_DESIGNS = 256
+_SAMPLES_AT_ONCE = 1 << 15
 
 
 def nulls_of(column: str) -> str:
@@ -37,68 +40,98 @@ class FilterTasks:
     signals: list[str]
     carried: list[str]
     result: list[str]
-    _designs: dict[Passband, BlockFilter] = field(default_factory=dict)
+    _designs: dict[tuple, BlockFilter] = field(default_factory=dict)
 
     def summarise(self, batches: Batches) -> Batches:
         """Reduce each block to its length and the state that it leaves from rest."""
-        for batch in batches:
-            ends = [
-                self._design(run).end_state(self._in_order(batch, row)[1])
-                for row, run in enumerate(self._runs(batch))
-            ]
-            lengths = batch["sample_idx"].value_lengths().cast(pa.int64())
-            summary = batch.select([*self.run, "_block"]).append_column("_rows", lengths)
-            yield summary.append_column("_end", to_lists(np.array(ends)))
+        for design, blocks in self._by_design(batches):
+            samples = _Unpacked(blocks)
+            ends = design.end_states(samples.matrix(self.signals), samples.lengths)
+            summary = blocks.select([*self.run, "_block"])
+            summary = summary.append_column("_rows", pa.array(samples.lengths))
+            yield summary.append_column("_end", to_lists(ends))
 
     def hand_on(self, batches: Batches) -> Batches:
         """Carry the state along summaries sorted by run and block, one batch at a time."""
         current = design = state = None
         for batch in batches:
             ends = self._states(batch["_end"]).copy()
-            starts = np.empty_like(ends)
+            starts = np.zeros_like(ends)
             lengths = batch["_rows"].to_pylist()
-            for row, run in enumerate(self._runs(batch)):
-                if run != current:
-                    current, design, state = run, self._design(run), np.zeros_like(ends[row])
-                starts[row] = state
-                ends[row] += design.coast(state, lengths[row])
+            for row, run in enumerate(batch.select(self.run).to_pylist()):
+                if run == current:
+                    starts[row] = state
+                    ends[row] += design.coast(state, lengths[row])
+                else:
+                    current, design = run, self._design(_settings_of(run))
                 state = ends[row]
             settled = batch.drop_columns("_end").append_column("_end", to_lists(ends))
             yield settled.append_column("_start", to_lists(starts))
 
     def apply(self, batches: Batches) -> Batches:
-        """Filter each block from its start state and unpack it."""
+        """Filter each block from its start state, and return its samples as rows."""
+        for design, blocks in self._by_design(batches):
+            samples, starts = _Unpacked(blocks), self._states(blocks["_start"])
+            output = design.respond(samples.matrix(self.signals), samples.lengths, starts)
+            columns = {name: blocks[name].take(samples.block) for name in self.run}
+            columns |= {name: samples.with_nulls(name) for name in self.carried}
+            columns["sample_idx"] = samples.matrix(["sample_idx"])[0]
+            for name, values in zip(self.signals, output):
+                columns[name] = pa.array(values, from_pandas=True)
+            yield pa.record_batch(columns).select(self.result)
+
+    def _by_design(self, batches: Batches) -> Iterator[tuple[BlockFilter, pa.RecordBatch]]:
+        """Regroup blocks into portions that share their filter and fit the processor's cache."""
         for batch in batches:
-            starts = self._states(batch["_start"])
-            for row, run in enumerate(self._runs(batch)):
-                order, signals = self._in_order(batch, row)
-                output = self._design(run).respond(signals, starts[row])
-                index = batch["sample_idx"][row].values.to_numpy()
-                columns = {"sample_idx": index[order]}
-                for name in self.run:
-                    columns[name] = pa.repeat(batch[name][row], len(order))
-                for name, values in zip(self.signals, output):
-                    columns[name] = pa.array(values, mask=~np.isfinite(values))
-                for name in self.carried:
-                    is_null = np.isin(index, batch[nulls_of(name)][row].values.to_numpy())
-                    places = pa.array((np.cumsum(~is_null) - 1)[order], mask=is_null[order])
-                    columns[name] = batch[name][row].values.take(places)
-                yield pa.record_batch(columns).select(self.result)
-
-    def _runs(self, batch: pa.RecordBatch) -> list[dict]:
-        return batch.select(self.run).to_pylist()
+            rows_with = defaultdict(list)
+            for row, run in enumerate(batch.select(self.run).to_pylist()):
+                rows_with[_settings_of(run)].append(row)
+            lengths = batch["sample_idx"].value_lengths().to_numpy()
+            for settings, rows in rows_with.items():
+                portion = lengths[rows].cumsum() // _SAMPLES_AT_ONCE
+                for part in np.split(rows, np.flatnonzero(np.diff(portion)) + 1):
+                    is_slice = part[-1] - part[0] < len(part)
+                    blocks = batch.slice(part[0], len(part)) if is_slice else batch.take(part)
+                    yield self._design(settings), blocks
+
+    def _design(self, settings: tuple) -> BlockFilter:
+        if settings not in self._designs:
+            if len(self._designs) >= _CACHED_DESIGNS:
+                self._designs.clear()
+            self._designs[settings] = BlockFilter(replace(self.band, **dict(settings)))
+        return self._designs[settings]
 
     def _states(self, lists: pa.Array) -> np.ndarray:
         return to_matrix(lists).reshape(len(lists), len(self.signals), -1)
 
-    def _in_order(self, batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(batch["sample_idx"][row].values.to_numpy(), kind="stable")
-        return order, np.array([batch[name][row].values.to_numpy()[order] for name in self.signals])
 
-    def _design(self, run: dict) -> BlockFilter:
-        band = replace(self.band, **{name: run[name] for name in _TUNABLE if name in run})
-        if band not in self._designs:
-            if len(self._designs) >= _CACHED_DESIGNS:
-                self._designs.clear()
-            self._designs[band] = BlockFilter(band)
-        return self._designs[band]
+class _Unpacked:
+    """Reads the lists of some blocks as flat columns, block by block in ``sample_idx`` order."""
+
+    def __init__(self, blocks: pa.RecordBatch) -> None:
+        self._blocks = blocks
+        self._keys = self._sort_keys("sample_idx")
+        self._order = self._keys.argsort(kind="stable")
+        self.lengths = blocks["sample_idx"].value_lengths().to_numpy().astype(np.int64)
+        self.block = blocks["sample_idx"].value_parent_indices()
+
+    def matrix(self, names: list[str]) -> np.ndarray:
+        return np.array([self._blocks[name].flatten().to_numpy()[self._order] for name in names])
+
+    def with_nulls(self, name: str) -> pa.Array:
+        values, null_keys = self._blocks[name].flatten(), self._sort_keys(nulls_of(name))
+        if len(null_keys) == 0:
+            return values.take(self._order)
+        is_null = np.isin(self._keys, null_keys)
+        return values.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null).take(self._order))
+
+    def _sort_keys(self, name: str) -> np.ndarray:
+        """One number for block and index. A block's indices lie far less than 2**40 apart."""
+        lists = self._blocks[name]
+        origins = pc.list_element(self._blocks["sample_idx"], 0).to_numpy()
+        shifts = (np.arange(len(lists)) << 40) - origins
+        return lists.flatten().to_numpy() + shifts.repeat(lists.value_lengths())
+
+
+def _settings_of(run: dict) -> tuple:
+    return tuple((name, run[name]) for name in _TUNABLE if name in run)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
 from motionmill.session import broadcast_bytes, shuffle_tasks
-from motionmill.workspace import materialise
+from motionmill.workspace import materialise, stage
 
 _SALTS_PER_TASK = 4
 
@@ -44,8 +44,9 @@ def with_group_values(
     frame: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add aggregates over each key's rows to all of them, without gathering a key in one task."""
-    frame = materialise(frame)
-    summary = frame.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
+    frame = stage(frame, "groups")
+    aggregates = (value.alias(name) for name, value in values.items())
+    summary = materialise(frame.groupBy(*keys).agg(*aggregates))
     if not keys:
         return frame.withColumns({name: summary.select(name).scalar() for name in values})
     return Lookup(summary, keys).join(frame)

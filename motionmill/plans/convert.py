@@ -15,10 +15,11 @@ from motionmill.functions.clock import bin_start, from_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import added_sums, sums
 from motionmill.operators.epochs import epochs_from_sums
+from motionmill.operators.lookup import Lookup
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
 from motionmill.schema import EPOCH_VALUES, RECORDING
 from motionmill.sources import files, raw_csv
-from motionmill.sources.epoch_csv import read_epoch_lines, write_epoch_csv
+from motionmill.sources.epoch_csv import read_epoch_csv, read_epoch_lines, write_epoch_csv
 from motionmill.sources.lines import list_files, pending_batches, recording_of_file
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.sources.study import read_table
@@ -26,8 +27,8 @@ from motionmill.workspace import materialise, scratch_path
 
 _COUNTS = (*raw_csv.TALLY_COLUMNS, "n_epochs")
 LEDGER_SCHEMA = (
-    f"recording_id string, status string, {', '.join(f'{name} bigint' for name in _COUNTS)}, "
-    "mean_svm double, settings string, converted_at timestamp"
+    f"{raw_csv.TALLY_SCHEMA}, n_epochs bigint, mean_svm double, "
+    "status string, settings string, converted_at timestamp"
 )
 
 
@@ -74,6 +75,15 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     return entries.groupBy("recording_id").agg(latest).select("entry.*")
 
 
+def read_converted(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of the epoch files that the ledger vouches for.
+
+    Nothing is ever deleted, so a recording that is rejected now may still have an earlier file.
+    """
+    current = read_ledger(spark, output).where("n_epochs > 0").select(*RECORDING)
+    return Lookup(current, RECORDING).join(read_epoch_csv(spark, f"{output}/epochs"), "semi")
+
+
 def epochs_of_lines(
     lines: DataFrame, settings: Settings, dialect: Dialect = PLAIN
 ) -> tuple[DataFrame, DataFrame]:
@@ -121,9 +131,9 @@ def _convert(
         .fillna(0, _COUNTS)
         .select(
             "recording_id",
-            F.expr("if(n_bad_lines > 0, 'rejected', 'done') AS status"),
             *_COUNTS,
             "mean_svm",
+            F.expr("if(n_bad_lines > 0, 'rejected', 'done') AS status"),
             F.lit(_describe(settings, dialect)).alias("settings"),
             F.current_timestamp().alias("converted_at"),
         )

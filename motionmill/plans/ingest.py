@@ -42,8 +42,7 @@ def ingest_folder(
     batches = pending_batches(raw_csv.read_lines(spark, source), accounts, batch_size)
     for load, (lines, listing) in enumerate(batches, start=next_load):
         for name, rows in zip(Ingested._fields, _sort_out(lines, listing, dialect)):
-            writer = files.replacing_partitions(rows.withColumn("load", F.lit(load)), "load")
-            writer.parquet(f"{output}/{name}")
+            files.append_once(rows, f"{output}/{name}", load=load)
     return read_ingested(spark, output)
 
 

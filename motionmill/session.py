@@ -15,7 +15,7 @@ def block_rows(frame: DataFrame) -> int:
 
 def broadcast_bytes(frame: DataFrame) -> int:
     """The largest measured size at which a lookup table is sent to every executor."""
-    return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
 def shuffle_tasks(frame: DataFrame) -> int:

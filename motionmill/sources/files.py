@@ -1,8 +1,10 @@
 """File operations that the jobs share, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,10 +28,16 @@ def replacing_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.option("partitionOverwriteMode", "dynamic")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names, without their folder, of the files that match ``pattern``."""
+def append_once(rows: DataFrame, path: str, **partition: int | str) -> None:
+    """Add ``rows`` to a Parquet table as one partition, so that a retry replaces its own rows."""
+    labelled = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+    replacing_partitions(labelled, *partition).parquet(path)
+
+
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names, without their folder, of the files that match ``pattern``, from last to first."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -21,6 +21,7 @@ LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
 PROBLEMS = ("extra_fields", "bad_axis", "bad_time")
 TALLY_COLUMNS = ("n_lines", "n_bad_lines", *(f"n_{problem}" for problem in PROBLEMS))
+TALLY_SCHEMA = ", ".join(["recording_id string", *(f"{name} bigint" for name in TALLY_COLUMNS)])
 # The ways in which devices and export tools write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 

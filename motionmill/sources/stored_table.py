@@ -41,7 +41,7 @@ class StoredTable:
         """Whether a change of this name is part of the table."""
         if not re.fullmatch(r"[\w-]+", change):
             raise ValueError(f"A change is named by letters, digits and dashes, not {change!r}")
-        return bool(files.glob(self._spark, f"{self._versions}/*.{change}.json"))
+        return any(files.glob(self._spark, f"{self._versions}/*.{change}.json"))
 
     def append(self, rows: DataFrame, change: str) -> None:
         """Add ``rows``."""
@@ -85,17 +85,18 @@ class StoredTable:
         names = files.glob(self._spark, f"{self._data}/{folder}/part-*")
         return [f"{folder}/{name}" for name in names]
 
-    def _history(self) -> list[str]:
-        return files.glob(self._spark, f"{self._versions}/*.json")
+    def _latest_version(self) -> str | None:
+        return next(files.glob(self._spark, f"{self._versions}/*.json"), None)
 
     def _current(self) -> tuple[StructType, list[str]]:
-        history = self._history()
-        if not history:
+        latest = self._latest_version()
+        if latest is None:
             raise FileNotFoundError(f"No table has been stored in {self._versions}")
-        version = json.loads(files.read_text(self._spark, f"{self._versions}/{history[-1]}"))
+        version = json.loads(files.read_text(self._spark, f"{self._versions}/{latest}"))
         return StructType.fromJson(version["schema"]), version["parts"]
 
     def _publish(self, schema: StructType, parts: list[str], change: str) -> None:
-        path = f"{self._versions}/{len(self._history()):010}.{change}.json"
+        number = int((self._latest_version() or "0").partition(".")[0]) + 1
+        path = f"{self._versions}/{number:010}.{change}.json"
         version = {"schema": schema.jsonValue(), "parts": parts}
         files.publish_text(self._spark, path, json.dumps(version))

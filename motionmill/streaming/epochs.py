@@ -9,6 +9,7 @@ from motionmill.operators.bandpass import DEFAULT_BAND, bandpass_continued
 from motionmill.operators.lookup import Lookup
 from motionmill.plans.upsert import RunningEpochs
 from motionmill.schema import RECORDING
+from motionmill.sources.files import append_once
 from motionmill.sources.stored_table import StoredTable
 from motionmill.streaming.common import LATE_AFTER, first_deliveries, is_late, start, start_batches
 
@@ -23,14 +24,13 @@ def start_live_epochs(
     """Keep the unfiltered epochs of a feed in ``output/epochs``, the newest included.
 
     Repeated deliveries count once. Samples that come more than ``late_after`` microseconds late
-    would change epochs that people have acted on; they go to ``output/late`` instead.
+    would change epochs that people have acted on; they go to the Parquet table ``output/late``.
     """
     epochs = RunningEpochs(deliveries, f"{output}/epochs", binsize)
-    late = StoredTable(deliveries.sparkSession, f"{output}/late").declare(deliveries.schema)
 
     def handle(batch: DataFrame, number: int) -> None:
         epochs.add(batch.where(~is_late(late_after)), number)
-        late.append(batch.where(is_late(late_after)), f"batch-{number}")
+        append_once(batch.where(is_late(late_after)), f"{output}/late", batch=number)
 
     return start_batches(first_deliveries(deliveries), handle, output, every)
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from motionmill.plans.convert import epochs_of_lines
 from motionmill.plans.preprocess import DEFAULTS, Settings
+from motionmill.refusals import Screened
 from motionmill.schema import EPOCH_VALUES
+from motionmill.sources.files import append_once, read_if_present
 from motionmill.sources.lines import with_origin
-from motionmill.sources.raw_csv import LINE_SCHEMA, PLAIN, TALLY_COLUMNS, Dialect
-from motionmill.sources.stored_table import StoredTable
+from motionmill.sources.raw_csv import LINE_SCHEMA, PLAIN, TALLY_SCHEMA, Dialect
 from motionmill.streaming.common import start, watch_folder
 
 
@@ -26,20 +26,21 @@ def start_upload_watch(
     A file holds a whole recording. Files with malformed lines are listed in ``output/rejected``
     and do not stop the stream.
     """
-    epoch_schema = StructType().add("recording_id", "string")
-    epoch_schema.add("epoch_start", "timestamp_ntz", metadata={"binsize": settings.binsize})
-    for name in EPOCH_VALUES:
-        epoch_schema.add(name, "double")
-    tally_schema = StructType().add("recording_id", "string")
-    for name in TALLY_COLUMNS:
-        tally_schema.add(name, "long")
-    epochs = StoredTable(spark, f"{output}/epochs").declare(epoch_schema)
-    rejected = StoredTable(spark, f"{output}/rejected").declare(tally_schema)
 
     def handle(lines: DataFrame, number: int) -> None:
-        new_epochs, tallies = epochs_of_lines(lines, settings, dialect)
-        epochs.append(new_epochs, f"batch-{number}")
-        rejected.append(tallies.where("n_bad_lines > 0"), f"batch-{number}")
+        epochs, tallies = epochs_of_lines(lines, settings, dialect)
+        append_once(epochs, f"{output}/epochs", batch=number)
+        append_once(tallies.where("n_bad_lines > 0"), f"{output}/rejected", batch=number)
 
     stream = with_origin(watch_folder(spark, uploads, LINE_SCHEMA, "text"))
     return start(stream.writeStream.foreachBatch(handle), output, every)
+
+
+def read_uploaded(spark: SparkSession, output: str) -> Screened:
+    """The epochs that :func:`start_upload_watch` has stored so far, and the files it rejected."""
+    values = ", ".join(f"{name} double" for name in EPOCH_VALUES)
+    epoch_schema = f"recording_id string, epoch_start timestamp_ntz, {values}"
+    return Screened(
+        read_if_present(spark, f"{output}/epochs", epoch_schema).drop("batch"),
+        read_if_present(spark, f"{output}/rejected", TALLY_SCHEMA).drop("batch"),
+    )

@@ -12,7 +12,8 @@ from tests.plain_versions import filter_by_loop
 
 
 def from_rest(signal, band):
-    return BlockFilter(band).respond(np.array([signal], float), np.zeros((1, 2 * band.order)))[0]
+    rest = np.zeros((1, 1, 2 * band.order))
+    return BlockFilter(band).respond(np.array([signal], float), np.array([len(signal)]), rest)[0]
 
 
 def test_impulse_response_at_the_defaults():
@@ -41,18 +42,23 @@ def test_gravity_is_removed():
     assert abs(from_rest(np.ones(3000), Passband())[-1]) < 1e-12
 
 
+def test_a_lost_state_stays_lost_after_all_else_has_decayed():
+    state = BlockFilter(Passband()).coast(np.array([[1.0] * 8, [np.nan] * 8]), 1 << 20)
+    assert not state[0].any() and np.isnan(state[1]).all()
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 300), min_size=1, max_size=8), st.integers(0, 2400))
 def test_any_division_into_blocks_gives_the_result_of_one_pass(lengths, missing_at):
     signals = np.random.default_rng(0).normal(size=(2, sum(lengths)))
     signals[1, missing_at : missing_at + 1] = np.inf
     design = BlockFilter(Passband())
-    state, outputs = np.zeros((2, 8)), []
-    for block in np.split(signals, np.cumsum(lengths)[:-1], axis=1):
-        outputs.append(design.respond(block, state))
-        state = design.coast(state, block.shape[1]) + design.end_state(block)
+    starts = [np.zeros((2, 8))]
+    for length, end in zip(lengths[:-1], design.end_states(signals, np.array(lengths))):
+        starts.append(design.coast(starts[-1], length) + end)
+    output = design.respond(signals, np.array(lengths), np.array(starts))
     expected = [filter_by_loop(signal, Passband()) for signal in signals]
-    np.testing.assert_allclose(np.hstack(outputs), expected, atol=1e-8)
+    np.testing.assert_allclose(output, expected, atol=1e-8)
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 
 from motionmill import Settings, convert_folder, resume_folder
 from motionmill.cli import main
+from motionmill.plans.convert import read_converted
 from motionmill.plans.ingest import ingest_folder
 from motionmill.sources import files
 from tests.helpers import at, raw_text, rows_of, write_files
@@ -47,6 +48,13 @@ def test_epoch_files_equal_those_computed_in_memory(spark, tmp_path, configure,
     ]
 
 
+def test_a_second_conversion_supersedes_the_first(spark, tmp_path):
+    for texts in ({"a": raw_text(300), "b": raw_text(9)}, {"a": raw_text(9), "b": "broken"}):
+        convert_folder(spark, write_files(tmp_path / "raw", **texts), str(tmp_path), UNFILTERED)
+    epochs = read_converted(spark, str(tmp_path))
+    assert rows_of(epochs, "recording_id", "epoch_start") == [("a", at(0))]
+
+
 def test_a_restart_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
     texts = {"a": raw_text(150), "b": "broken", "c 1": raw_text(250), "d": raw_text(5), "e": "\n"}
     source, output = write_files(tmp_path / "raw", **texts), tmp_path / "out"

@@ -12,7 +12,7 @@ from motionmill.sources.stored_table import StoredTable
 from motionmill.streaming import monitoring
 from motionmill.streaming.common import watch_folder
 from motionmill.streaming.epochs import start_filtered_epochs, start_live_epochs
-from motionmill.streaming.uploads import start_upload_watch
+from motionmill.streaming.uploads import read_uploaded, start_upload_watch
 from tests.helpers import arrow_table, assert_same_table, at, frame, raw_text, rows_of, write_files
 
 
@@ -50,7 +50,8 @@ def test_live_epochs_skip_repeats_and_set_late_samples_aside(spark, tmp_path):
     )
     epochs = rows_of(feed.table("epochs"), "epoch_start", "n_samples", "svm")
     assert epochs == [(at(0), 2, 2.0), (at(86400), 1, 0.0)]
-    assert rows_of(feed.table("late")) == [delivery(2, 2, 9.0, 603)]
+    late = spark.read.parquet(f"{tmp_path}/late").drop("batch")
+    assert rows_of(late) == [delivery(2, 2, 9.0, 603)]
 
 
 def test_the_filter_goes_on_across_batches_and_a_crash(spark, tmp_path, small_blocks, monkeypatch):
@@ -124,8 +125,7 @@ def test_uploaded_files_are_converted_once(spark, tmp_path, configure, apply_fil
     for texts in ({"a": raw_text(300), "b": "broken"}, {"c": raw_text(150, 1)}, {}):
         uploads = write_files(tmp_path / "uploads", **texts)
         start_upload_watch(spark, uploads, str(tmp_path), settings).awaitTermination()
-    stored = StoredTable(spark, f"{tmp_path}/epochs").read()
-    rejected = StoredTable(spark, f"{tmp_path}/rejected").read()
+    stored, rejected = read_uploaded(spark, str(tmp_path))
     expected = preprocess(read_samples(spark, uploads).rows, settings)
     assert_same_table(stored.toArrow(), expected.toArrow())
     assert rows_of(rejected, "recording_id", "n_bad_time") == [("b", 1)]
