@@ -1,13 +1,15 @@
 """How much, how hard and in what bouts wearers move."""
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from motionmill.functions.clock import HOUR, MINUTE
-from motionmill.operators.epochs import as_periods, observed, svm_epochs, width_of
+from motionmill.operators.epochs import as_periods, by_day, observed, svm_epochs, width_of
+from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
@@ -35,8 +37,7 @@ def minutes_by_intensity(width: int) -> list[Column]:
 def summarise_days(epochs: DataFrame, valid_hours: int = 16) -> DataFrame:
     """Coverage, mean ``svm`` and minutes per intensity of each calendar day with an epoch."""
     width = width_of(epochs)
-    days = observed(epochs).groupBy(*RECORDING, F.expr("date(epoch_start) AS activity_date"))
-    return days.agg(
+    return by_day(observed(epochs)).agg(
         F.count("*").alias("n_epochs"),
         F.avg("svm").alias("mean_svm"),
         *minutes_by_intensity(width),
@@ -88,6 +89,38 @@ def fit_intensity_gradient(epochs: DataFrame) -> DataFrame:
     )
 
 
+def transition_chances(epochs: DataFrame, threshold: float = INTENSITIES["light"]) -> DataFrame:
+    """How often an active epoch is followed by a resting one, and the reverse.
+
+    Activity that breaks off sooner marks fatigue even where its total is normal (Schrack et al.,
+    2019). Only adjacent epochs form a transition.
+    """
+    width = width_of(epochs)
+
+    def earlier(window: WindowSpec) -> dict:
+        return {"was_active": F.max("is_active").over(window.rangeBetween(-width, -width))}
+
+    states = observed(epochs).withColumn("is_active", F.col("svm") >= threshold)
+    pairs = with_nearby(states, "epoch_start", width, width, earlier).dropna(subset="was_active")
+    return pairs.groupBy(*RECORDING).agg(
+        F.expr("count(*) AS n_transitions"),
+        F.expr("avg(int(NOT is_active)) FILTER (WHERE was_active) AS active_to_rest"),
+        F.expr("avg(int(is_active)) FILTER (WHERE NOT was_active) AS rest_to_active"),
+    )
+
+
+def top_minutes(epochs: DataFrame, minutes: Sequence[int] = (15, 30, 60, 480)) -> DataFrame:
+    """The ``svm`` that a day reaches in its most active ``minutes``, which need not be in a row.
+
+    These MX measures (Rowlands et al., 2019) can be held against any guideline afterwards. One is
+    null on a day with less recorded time than it spans.
+    """
+    width = width_of(epochs)
+    ranked = F.sort_array(F.collect_list("svm"), asc=False)
+    levels = (F.get(ranked, (n * MINUTE - 1) // width).alias(f"top_{n}_svm") for n in minutes)
+    return by_day(observed(epochs)).agg(F.count("*").alias("n_epochs"), *levels)
+
+
 def daily_activity(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each day of the logger recordings, summarised from its 3-minute epochs."""
     return summarise_days(svm_epochs(read_table(spark, study_dir, "logger_samples")))
@@ -101,3 +134,13 @@ def activity_bouts(spark: SparkSession, study_dir: str) -> DataFrame:
 def intensity_gradient(spark: SparkSession, study_dir: str) -> DataFrame:
     """How fast time spent falls off with intensity, per logger recording."""
     return fit_intensity_gradient(svm_epochs(read_table(spark, study_dir, "logger_samples")))
+
+
+def activity_fragmentation(spark: SparkSession, study_dir: str) -> DataFrame:
+    """How readily each logger's wearer switches between rest and activity."""
+    return transition_chances(svm_epochs(read_table(spark, study_dir, "logger_samples")))
+
+
+def most_active_minutes(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The intensity of each logger day's most active 15, 30, 60 and 480 minutes."""
+    return top_minutes(svm_epochs(read_table(spark, study_dir, "logger_samples")))

@@ -1,20 +1,16 @@
-"""Measures of movement by frequency: band energy, the dominant frequency, steps, filter choice."""
+"""Measures on band-passed signals: energy per band, steps, and the effect of the filter choice."""
 
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionmill.functions.arrays import to_matrix
 from motionmill.functions.magnitude import norm, svm
 from motionmill.operators.bandpass import bandpass_tuned
 from motionmill.operators.epochs import by_epoch, svm_epochs
 from motionmill.operators.magnitude import usable_samples
 from motionmill.operators.ordering import sample_order, with_neighbours
 from motionmill.operators.register import with_sample_rate
-from motionmill.operators.segments import with_segments
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
 
@@ -25,8 +21,6 @@ MOVEMENT_BANDS = {"motion": (0.5, 3.0), "tremor": (3.0, 8.0), "vibration": (8.0,
 COMMON_FILTERS = {"0.5-20": (0.5, 20.0), "0.2-15": (0.2, 15.0), "1-10": (1.0, 10.0)}
 GAIT_BAND = (0.5, 3.0)
 
-_NEGLIGIBLE = 1e-9
-
 
 def band_energy(
     samples: DataFrame, recordings: DataFrame, bands: Bands = MOVEMENT_BANDS, binsize: str = "30s"
@@ -76,47 +70,6 @@ def compare_filters(
     )
 
 
-def strongest_frequencies(samples: DataFrame, recordings: DataFrame, size: int = 256) -> DataFrame:
-    """The frequency with the most power in each block of ``size`` unbroken samples.
-
-    Blocks are cut from the start of each segment, and the rest is dropped. ``peak_share`` is the
-    peak's part of all power above 0 Hz. A block without movement has no peak.
-    """
-    signal = usable_samples(samples).select(
-        *RECORDING, "sample_idx", "sample_time", norm().alias("length")
-    )
-    blocks = (
-        with_segments(signal)
-        .groupBy(*RECORDING, "segment_no", F.expr(f"segment_pos div {size}"))
-        .agg(
-            F.min("sample_idx").alias("first_idx"),
-            F.min("sample_time").alias("start_time"),
-            F.collect_list("sample_idx").alias("order"),
-            F.collect_list("length").alias("lengths"),
-        )
-        .where(F.size("lengths") == size)
-    )
-    peak = F.arrow_udf(_spectral_peak, "cycles bigint, share double")("order", "lengths")
-    return with_sample_rate(blocks.withColumn("peak", peak), recordings).selectExpr(
-        *RECORDING,
-        "first_idx",
-        "start_time",
-        f"peak.cycles * sample_rate / {size} AS peak_hz",
-        "peak.share AS peak_share",
-    )
-
-
-def _spectral_peak(order: pa.Array, lengths: pa.Array) -> pa.Array:
-    """Per block, the lowest number of cycles whose power is as good as the highest."""
-    blocks = np.take_along_axis(to_matrix(lengths), to_matrix(order).argsort(axis=1), axis=1)
-    power = np.abs(np.fft.rfft(blocks - blocks.mean(axis=1, keepdims=True))[:, 1:]) ** 2
-    peak = (power >= (1 - _NEGLIGIBLE) * power.max(axis=1, keepdims=True)).argmax(axis=1)
-    is_flat = np.ptp(blocks, axis=1) < _NEGLIGIBLE
-    share = power[np.arange(len(peak)), peak] / np.where(is_flat, 1.0, power.sum(axis=1))
-    fields = [pa.array(peak + 1, mask=is_flat), pa.array(share, mask=is_flat)]
-    return pa.StructArray.from_arrays(fields, names=["cycles", "share"])
-
-
 def _filter_length(samples: DataFrame, recordings: DataFrame, bands: Bands) -> DataFrame:
     """The vector's length less gravity as ``signal``, once per band that the rate can resolve."""
 
@@ -157,9 +110,3 @@ def step_counts(spark: SparkSession, study_dir: str) -> DataFrame:
 def filter_setting_sweep(spark: SparkSession, study_dir: str) -> DataFrame:
     """How much each fast recording's activity level depends on the choice of filter."""
     return compare_filters(read_table(spark, study_dir, "accel_samples"))
-
-
-def dominant_frequency(spark: SparkSession, study_dir: str) -> DataFrame:
-    """The cadence or tremor frequency in each 256 samples of the fast recordings."""
-    samples = read_table(spark, study_dir, "accel_samples")
-    return strongest_frequencies(samples, read_table(spark, study_dir, "recordings"))

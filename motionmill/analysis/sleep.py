@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionmill.analysis.activity import minutes_of
-from motionmill.functions.clock import HOUR, MINUTE
+from motionmill.functions.clock import HOUR, MINUTE, micros_between
 from motionmill.functions.magnitude import tilt_degrees
 from motionmill.operators.epochs import as_periods, by_epoch, width_of
 from motionmill.operators.magnitude import usable_samples
 from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
-from motionmill.schema import AXES, RECORDING
+from motionmill.schema import AXES, RECORDING, require_columns
 from motionmill.sources.study import read_table
 
+_NIGHT = [*RECORDING, "night_date"]
+
 
 def main_sleep_periods(
     samples: DataFrame,
@@ -45,19 +47,52 @@ def main_sleep_periods(
         .where(F.col("n_quiet") * width >= min_block)
         .withColumn("n_blocks", F.lit(1))
     )
-    longest_first = Window.partitionBy(*RECORDING, "night_date").orderBy(
-        F.expr("start_time - end_time"), "start_time"
+    chains = merge_periods(blocks, max_waking, {"n_blocks": F.sum, "n_quiet": F.sum}, width)
+    return (
+        _longest_per_night(chains, "start_time", "end_time")
+        .withColumn("quiet_minutes", minutes_of(F.col("n_quiet"), width))
+        .select(*_NIGHT, "start_time", "end_time", "n_blocks", "quiet_minutes")
     )
+
+
+def compare_with_diaries(periods: DataFrame, diaries: DataFrame) -> DataFrame:
+    """Hold each night's longest diary entry against its :func:`main_sleep_periods` estimate.
+
+    Errors are positive where the estimate is later, and null where there is none. ``overlap`` is
+    the time that both cover over the time that either covers.
+    """
+    require_columns(diaries, [*RECORDING, "bed_time", "wake_time"], "diaries")
+    nights = _longest_per_night(diaries.where("bed_time < wake_time"), "bed_time", "wake_time")
+    starts, ends = ("start_time", "bed_time"), ("end_time", "wake_time")
+    both = micros_between(F.greatest(*starts), F.least(*ends))
+    either = micros_between(F.least(*starts), F.greatest(*ends))
+    meet = F.expr("start_time < wake_time AND bed_time < end_time")
+    return nights.join(periods, _NIGHT, "left").select(
+        *_NIGHT,
+        "bed_time",
+        "wake_time",
+        (micros_between("bed_time", "start_time") / MINUTE).alias("onset_error_minutes"),
+        (micros_between("wake_time", "end_time") / MINUTE).alias("wake_error_minutes"),
+        F.when(meet, both / either).otherwise(0.0).alias("overlap"),
+    )
+
+
+def _longest_per_night(periods: DataFrame, start: str, end: str) -> DataFrame:
+    """Of the periods that begin in one ``night_date``, the longest, and of those the earliest."""
+    longest_first = Window.partitionBy(*_NIGHT).orderBy(F.col(start) - F.col(end), start)
     return (
-        merge_periods(blocks, max_waking, {"n_blocks": F.sum, "n_quiet": F.sum}, width)
-        .withColumn("night_date", F.expr("date(start_time - INTERVAL 12 HOUR)"))
+        periods.withColumn("night_date", F.expr(f"date({start} - INTERVAL 12 HOUR)"))
         .withColumn("rank", F.row_number().over(longest_first))
         .where("rank = 1")
-        .withColumn("quiet_minutes", minutes_of(F.col("n_quiet"), width))
-        .select(*RECORDING, "night_date", "start_time", "end_time", "n_blocks", "quiet_minutes")
     )
 
 
 def sleep_windows(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each night's main sleep period in the logger recordings."""
     return main_sleep_periods(read_table(spark, study_dir, "logger_samples"))
+
+
+def sleep_diary_agreement(spark: SparkSession, study_dir: str) -> DataFrame:
+    """How far the estimated sleep is from what the wearer reported, night by night."""
+    diaries = read_table(spark, study_dir, "sleep_diaries")
+    return compare_with_diaries(sleep_windows(spark, study_dir), diaries)

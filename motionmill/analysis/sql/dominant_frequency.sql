@@ -1,28 +1,9 @@
-WITH source AS (FROM accel_samples),
-${samples},
-${segments},
-${rates},
-blocks AS (
-    SELECT recording_id, min(sample_idx) AS first_idx, arg_min(sample_time, sample_idx) AS start_time,
-           list(m ORDER BY i) AS ms, avg(m) AS mean, max(m) - min(m) >= 1e-9 AS moves
-    FROM (SELECT *, row_number() OVER (PARTITION BY recording_id, segment_no ORDER BY sample_idx) - 1 AS i FROM segments)
-    GROUP BY recording_id, segment_no, i // 256 HAVING count(*) = 256
-),
-spectrum AS (
-    SELECT recording_id, first_idx, start_time, moves, k,
-           pow(sum((m - mean) * cos(pi() * k * i / 128)), 2)
-           + pow(sum((m - mean) * sin(pi() * k * i / 128)), 2) AS power
-    FROM (
-        SELECT *, unnest(range(1, 129)) AS k
-        FROM (SELECT * EXCLUDE (ms), unnest(ms) AS m, unnest(range(256)) AS i FROM blocks)
-    )
-    GROUP BY ALL
-),
+WITH ${spectrum},
 peaks AS (
     SELECT *, power / sum(power) OVER block AS share
     FROM spectrum WINDOW block AS (PARTITION BY recording_id, first_idx)
     QUALIFY power >= (1 - 1e-9) * max(power) OVER block
 )
-SELECT recording_id, first_idx, start_time, min(k * rate / 256) FILTER (moves) AS peak_hz,
-       arg_min(share, k) FILTER (moves) AS peak_share
-FROM peaks JOIN rates USING (recording_id) GROUP BY ALL
+SELECT recording_id, first_idx, start_time, min(hz) FILTER (moves) AS peak_hz,
+       arg_min(share, hz) FILTER (moves) AS peak_share
+FROM peaks GROUP BY ALL

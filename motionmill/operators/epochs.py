@@ -78,6 +78,11 @@ def by_epoch(samples: DataFrame, binsize: str, keys: Sequence[str] = RECORDING)
     return with_epoch_start(samples, binsize).groupBy(*keys, "epoch_start")
 
 
+def by_day(epochs: DataFrame) -> GroupedData:
+    """Group epochs by recording and calendar day, as ``activity_date``."""
+    return epochs.groupBy(*RECORDING, F.expr("date(epoch_start) AS activity_date"))
+
+
 def svm_epochs(samples: DataFrame, binsize: str = "3min") -> DataFrame:
     """The unfiltered mean ``svm`` of the clock-aligned bins that hold a usable sample."""
     return by_epoch(usable_samples(samples), binsize).agg(F.avg(svm()).alias("svm"))

@@ -7,7 +7,7 @@ from motionmill.analysis.activity import INTENSITIES, minutes_by_intensity, minu
 from motionmill.analysis.wear import impute_gaps, wear_bins
 from motionmill.functions.clock import bin_start
 from motionmill.models.calibration import apply_calibration, fit_calibration
-from motionmill.operators.epochs import svm_epochs, width_of
+from motionmill.operators.epochs import by_day, svm_epochs, width_of
 from motionmill.operators.register import with_cohort, with_registered
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
@@ -59,7 +59,7 @@ def summarise_study(samples: DataFrame, recordings: DataFrame, valid_hours: int
 
 def _days(series: DataFrame, recordings: DataFrame, valid_hours: int) -> DataFrame:
     width = width_of(series)
-    days = series.groupBy(*RECORDING, F.expr("date(epoch_start) AS activity_date")).agg(
+    days = by_day(series).agg(
         minutes_of(F.expr("count_if(basis = 'observed')"), width).alias("worn_minutes"),
         minutes_of(F.expr("count_if(basis != 'observed')"), width).alias("imputed_minutes"),
         F.avg("svm").alias("mean_svm"),
