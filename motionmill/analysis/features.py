@@ -14,6 +14,7 @@ from motionmill.sources.study import read_table
 from motionmill.workspace import materialise
 
 _EPOCH = [*RECORDING, "epoch_start"]
+_MAX_GATHERED = 10_000
 
 
 def describe_epochs(samples: DataFrame, binsize: str = "5s") -> DataFrame:
@@ -33,7 +34,8 @@ def describe_epochs(samples: DataFrame, binsize: str = "5s") -> DataFrame:
             *(F.stddev_pop(axis).alias(f"sd_{axis[-1]}") for axis in AXES),
         )
     )
-    crowded = moments.where(F.col("n_samples") > block_rows(samples)).select(*_EPOCH, "mean_m")
+    limit = min(block_rows(samples), _MAX_GATHERED)
+    crowded = moments.where(F.col("n_samples") > limit).select(*_EPOCH, "mean_m")
     if crowded.isEmpty():
         spread = _spread_of_small(rows)
     else:

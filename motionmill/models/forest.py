@@ -15,6 +15,7 @@ from motionmill.sources import files
 # Stands in for a missing feature. Trees only compare, so any value below the real ones will do.
 _MISSING = -1e9
 _MAX_CLASSES = 100
+_ROWS_PER_TASK = 2_000
 
 
 def train_forest(
@@ -40,8 +41,9 @@ def train_forest(
     if len(classes) > 1:
         index = F.array_position(F.lit(classes), F.col(label)) - 1
         weights = [max(sizes.values()) / sizes[name] if balanced else 1.0 for name in classes]
+        tasks = min(sum(sizes.values()) // _ROWS_PER_TASK + 1, shuffle_tasks(rows))
         training = (
-            labelled.repartition(shuffle_tasks(rows), "values")
+            labelled.repartition(tasks, "values")
             .sortWithinPartitions(F.xxhash64("values", label))
             .select(
                 array_to_vector("values").alias("features"),

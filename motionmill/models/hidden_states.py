@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from motionmill.functions.clock import DAY, HOUR, from_micros, quotient, to_micros
 from motionmill.operators.epochs import observed, svm_epochs, width_of
 from motionmill.schema import RECORDING
-from motionmill.session import shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path, write_table
 
@@ -72,7 +71,7 @@ class EpochDays:
             observed(epochs)
             .withColumn("n", quotient(to_micros("epoch_start"), self._width))
             .withColumn("day", F.explode(F.expr(days)))
-            .repartition(shuffle_tasks(epochs), *RECORDING, "day")
+            .repartition(*RECORDING, "day")
             .groupBy(*RECORDING, "day")
             .agg(
                 F.expr(f"collect_list(int(n - day * {day} + {context})) AS slots"),

@@ -6,6 +6,7 @@ splits exactly, with no overlap and no warm-up:
 1. Samples are packed into bounded blocks by ``sample_idx``. This is their only shuffle.
 2. Each block works out the state that it would leave in a filter that began at rest.
 3. A running scan over those states, one row per block, gives each block its true start state.
+   On a large cluster the scan is itself split, in the same way.
 4. Each block is filtered from its start state, reading the shuffle of step 1 again.
 
 Times play no part: a pause neither resets the filter nor is filled. A missing value makes its
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from motionmill.functions.butterworth import Passband
+from motionmill.functions.clock import quotient
 from motionmill.functions.magnitude import has_axes
 from motionmill.operators.filter_tasks import FilterTasks, nulls_of
-from motionmill.operators.ordering import sample_order
 from motionmill.schema import AXES, RECORDING, require_columns
+from motionmill.session import block_rows, shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise
 
@@ -31,6 +33,11 @@ DEFAULT_BAND = Passband()
 
 Tuning = Callable[[DataFrame], DataFrame]
 
+# A task packs up to 128 blocks at a time in memory that Spark cannot spill: 40 MB at this size.
+_MAX_BLOCK_ROWS = 2048
+# Scanning a block's state is about 1/500 of the work on it, so with more tasks than this a single
+# scan per recording would begin to hold the others up.
+_TASKS_PER_SCAN = 64
 _BEFORE_ALL_BLOCKS = -(2**63)
 _STATE = ArrayType(DoubleType())
 
@@ -87,13 +94,7 @@ def bandpass_continued(
     job = _FilterJob(samples, band, columns, keys)
     summaries = job.block_states()
     if states is not None:
-        earlier = states.select(
-            *keys,
-            F.lit(_BEFORE_ALL_BLOCKS).alias("_block"),
-            F.lit(0).alias("_rows"),
-            F.col("filter_state").alias("_end"),
-        )
-        summaries = summaries.unionByName(earlier)
+        summaries = summaries.unionByName(_as_opening(states, keys, "filter_state"))
     starts = materialise(job.start_states(summaries).where("_rows > 0"))
     latest = starts.groupBy(*keys).agg(F.max_by("_end", "_block").alias("filter_state"))
     return job.filtered(starts), latest
@@ -127,7 +128,9 @@ class _FilterJob:
         samples = samples.withColumns({name: F.col(name).cast("double") for name in columns})
         carried = [name for name in samples.columns if name not in (*keys, "sample_idx", *columns)]
         self._keys = list(keys)
-        self._blocks = _pack(samples, keys, columns, carried)
+        self._size = min(block_rows(samples), _MAX_BLOCK_ROWS)
+        rows = samples.withColumn("_block", quotient("sample_idx", self._size))
+        self._blocks = _pack(rows, keys, columns, carried)
         self._tuned = tune(self._blocks) if tune else self._blocks
         added = [field for field in self._tuned.schema if field.name not in self._blocks.columns]
         self._run = [*keys, *(field.name for field in added)]
@@ -142,27 +145,48 @@ class _FilterJob:
 
     def start_states(self, summaries: DataFrame) -> DataFrame:
         """Per run and block: the true ``_start`` and ``_end`` states."""
-        by_run = summaries.repartition(*self._run) if self._run else summaries.repartition(1)
-        in_order = by_run.sortWithinPartitions(*self._run, "_block")
-        schema = StructType(list(summaries.schema)).add("_start", _STATE)
-        return in_order.mapInArrow(self._tasks.hand_on, schema)
+        if shuffle_tasks(summaries) <= _TASKS_PER_SCAN:
+            return self._scan(summaries.withColumn("_group", F.lit(0)))
+        group = [*self._run, "_group"]
+        # Shuffled here so that both scans of the groups read this shuffle and not the samples.
+        grouped = summaries.withColumn("_group", quotient("_block", self._size)).repartition(*group)
+        groups_as_blocks = (
+            self._scan(grouped)
+            .groupBy(*group)
+            .agg(F.sum("_rows").alias("_rows"), F.max_by("_end", "_block").alias("_end"))
+            .withColumns({"_block": F.col("_group"), "_group": F.lit(0)})
+        )
+        group_starts = self._scan(groups_as_blocks).withColumn("_group", F.col("_block"))
+        return self._scan(grouped.unionByName(_as_opening(group_starts, group, "_start")))
 
     def filtered(self, starts: DataFrame) -> DataFrame:
         """The samples as rows again, filtered."""
-        starts = starts.drop("_rows", "_end").hint("shuffle_hash")
+        starts = starts.drop("_group", "_rows", "_end").hint("shuffle_hash")
         blocks = self._blocks.join(starts, [*self._keys, "_block"])
         return blocks.mapInArrow(self._tasks.apply, self._result)
 
+    def _scan(self, summaries: DataFrame) -> DataFrame:
+        """Hand the state from block to block, from rest at the start of each run's ``_group``."""
+        group = [*self._run, "_group"]
+        in_order = summaries.repartition(*group).sortWithinPartitions(*group, "_block")
+        blank = in_order.withColumn("_start", F.lit(None).cast(_STATE))
+        return blank.mapInArrow(self._tasks.hand_on, blank.schema)
+
+
+def _as_opening(states: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
+    """Summaries of an empty block, before all others, that leaves the filter in ``state``."""
+    opening = {"_block": F.lit(_BEFORE_ALL_BLOCKS), "_rows": F.lit(0), "_end": F.col(state)}
+    return states.withColumns(opening).select(*keys, *opening)
+
 
 def _pack(
-    samples: DataFrame, keys: Sequence[str], signals: Sequence[str], carried: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], signals: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """One row of lists per block, which reaches Python several times faster than single rows."""
     index = F.col("sample_idx")
     lists = {"sample_idx": index} | {name: F.coalesce(name, F.lit(math.nan)) for name in signals}
     for name in carried:
         lists |= {name: F.col(name), nulls_of(name): F.when(F.isnull(name), index)}
-    rows = sample_order(samples, keys).cut(samples)
     # Spark infers these filters from the join in step 4. Unless step 2 has them too, the two
     # plans differ and the shuffle runs twice.
     for name in (*keys, "_block"):

@@ -52,21 +52,21 @@ class FilterTasks:
             yield summary.append_column("_end", to_lists(ends))
 
     def hand_on(self, batches: Batches) -> Batches:
-        """Carry the state along summaries sorted by run and block, one batch at a time."""
+        """Carry the state along summaries sorted by run, group and block, one batch at a time."""
         current = design = state = None
         for batch in batches:
             ends = self._states(batch["_end"]).copy()
             starts = np.zeros_like(ends)
             lengths = batch["_rows"].to_pylist()
-            for row, run in enumerate(batch.select(self.run).to_pylist()):
+            for row, run in enumerate(batch.select([*self.run, "_group"]).to_pylist()):
                 if run == current:
                     starts[row] = state
                     ends[row] += design.coast(state, lengths[row])
                 else:
                     current, design = run, self._design(_settings_of(run))
                 state = ends[row]
-            settled = batch.drop_columns("_end").append_column("_end", to_lists(ends))
-            yield settled.append_column("_start", to_lists(starts))
+            columns = dict(zip(batch.column_names, batch.columns))
+            yield pa.record_batch(columns | {"_start": to_lists(starts), "_end": to_lists(ends)})
 
     def apply(self, batches: Batches) -> Batches:
         """Filter each block from its start state, and return its samples as rows."""

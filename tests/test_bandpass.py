@@ -18,6 +18,11 @@ SIGNAL = np.random.default_rng(0).normal(1, 1, 400)
 INDEX = [3 * n - 50 + (n > 200) * 2**61 for n in range(len(SIGNAL))]
 
 
+@pytest.fixture(autouse=True, params=[8, 100], ids=["one scan", "split scan"])
+def cluster_size(request, configure):
+    configure("spark.sql.shuffle.partitions", request.param)
+
+
 @pytest.fixture
 def two_recordings(spark):
     rows = [("a", n, x) for n, x in zip(INDEX, SIGNAL)]

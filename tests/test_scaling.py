@@ -30,10 +30,12 @@ def test_without_the_filter_there_is_one_scan_and_no_python(spark, study):
 
 
 @pytest.mark.parametrize(("report", "passes"), [(preprocess_filtered, 1), (bandpass_zero_phase, 2)])
-def test_the_filter_reads_its_input_once(spark, study, report, passes):
+@pytest.mark.parametrize(("tasks", "scans"), [(8, 1), (100, 3)])
+def test_the_filter_reads_its_input_once(spark, study, configure, report, passes, tasks, scans):
+    configure("spark.sql.shuffle.partitions", tasks)
     plan = final_plan(report(spark, study))
     assert plan.count("FileScan") == 1
-    assert plan.count("MapInArrow") == 3 * passes
+    assert plan.count("MapInArrow") == (2 + scans) * passes
     assert "SinglePartition" not in plan
 
 
