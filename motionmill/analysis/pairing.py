@@ -44,7 +44,7 @@ def estimate_lags(
     nearby = f"sequence((n - {reach}) div {stretch}, (n + {reach}) div {stretch})"
     lags = (
         side("a", f"n div {stretch}")
-        .join(side("b", f"explode({nearby})").hint("shuffle_hash"), ["subject_id", "stretch"])
+        .join(side("b", f"explode({nearby})"), ["subject_id", "stretch"])
         .where(f"recording_a < recording_b AND abs(n_b - n_a) <= {reach}")
         .groupBy(*_PAIR, F.expr("int(n_b - n_a) AS lag"))
         .agg(

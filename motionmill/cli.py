@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from motionmill.analysis.drawing import draw_charts, write_charts
@@ -67,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return options.job(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         logger.error("%s", error)
         return 2
 

@@ -97,18 +97,21 @@ def upsert_epochs(samples: DataFrame, load: int, output: str, binsize: str = "3m
     A sample counts once, in whichever loads it is repeated. ``output/seen`` remembers the samples
     of earlier loads at one bit each.
     """
-    bits = samples.dropDuplicates([*RECORDING, "sample_idx"]).selectExpr(
+    epochs = RunningEpochs(samples, f"{output}/epochs", binsize)
+    bits = samples.selectExpr(
         "*", "shiftright(sample_idx, 6) AS word", "shiftleft(1L, int(sample_idx & 63)) AS bit"
     )
-
-    def words(rows: DataFrame, column: str) -> DataFrame:
-        return rows.groupBy(*_WORD).agg(F.bit_or(column).alias("seen"))
-
-    seen = StoredTable(samples.sparkSession, f"{output}/seen").declare(words(bits, "bit").schema)
-    known = words(seen.read(), "seen")
-    fresh = bits.join(known, _WORD, "left").where("coalesce(seen & bit, 0) = 0")
-    RunningEpochs(samples, f"{output}/epochs", binsize).add(fresh, load, keep_empty=True)
-    seen.append(words(bits, "bit"), f"load-{load}")
+    words = materialise(bits.groupBy(*_WORD).agg(F.bit_or("bit").alias("seen")))
+    seen = StoredTable(samples.sparkSession, f"{output}/seen").declare(words.schema)
+    earlier = Lookup(words.select(*_WORD), _WORD).join(seen.read(), "semi")
+    fresh = (
+        bits.dropDuplicates([*RECORDING, "sample_idx"])
+        .join(earlier.groupBy(*_WORD).agg(F.bit_or("seen").alias("seen")), _WORD, "left")
+        .where("coalesce(seen & bit, 0) = 0")
+    )
+    # The samples are marked as seen last, so that a load that is run again still finds them fresh.
+    epochs.add(fresh, load, keep_empty=True)
+    seen.append(words, f"load-{load}")
 
 
 def load_by_delay() -> Column:

@@ -33,11 +33,13 @@ class Dialect:
     """How a fleet writes its files.
 
     ``time_format`` is ``iso`` (which allows a zone), ``month_first``, ``nanos`` or a Spark datetime
-    pattern. Without it, times must be plain ISO text.
+    pattern. Without it, times must be plain ISO text. ``padding`` lists the characters that are
+    trimmed from each field; add a double quote for files that quote their fields.
     """
 
     time_format: str | None = None
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    padding: str = " "
 
     def read_time(self, text: Column) -> Column:
         """The time that a field holds, or null if it is not valid in this dialect."""
@@ -66,17 +68,20 @@ def is_blank() -> Column:
 def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     """Add ``time_text``, ``sample_time``, the axes, and the first of ``PROBLEMS`` as ``reason``.
 
-    Fields are trimmed of spaces. Those that are absent or hold a missing token are null.
+    Fields that are absent or hold a missing token are null.
     """
+    # Spark has a much faster path for spaces, which it takes only if no characters are named.
+    trimmed = None if dialect.padding == " " else F.lit(dialect.padding)
 
     def field(index: int) -> Column:
-        text = F.trim(F.get("_fields", index))
+        text = F.trim(F.get("_fields", index), trimmed)
         return F.when(~text.isin(*dialect.missing_tokens), text)
 
     value = "|".join([_NUMBER, *map(re.escape, dialect.missing_tokens)])
+    pad = f"[{re.escape(dialect.padding)}]*+"
     checks = (
         F.size("_fields") > 4,
-        ~F.col("line_text").rlike(rf"\A[^,]*+(?:, *+(?:{value}) *+){{0,3}}\z"),
+        ~F.col("line_text").rlike(rf"\A[^,]*+(?:,{pad}(?:{value}){pad}){{0,3}}\z"),
         F.expr("time_text IS NOT NULL AND sample_time IS NULL"),
     )
     axes = {axis: field(index).try_cast("double") for index, axis in enumerate(AXES, start=1)}

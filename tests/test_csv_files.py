@@ -80,8 +80,8 @@ def test_one_bad_line_rejects_its_file_and_no_other(spark, tmp_path, caplog):
 
 
 def test_other_dialects(spark, tmp_path):
-    source = write_files(tmp_path, a="1704067201000000000,-999,1,2\n")
-    samples, _ = read_samples(spark, source, Dialect("nanos", missing_tokens=("-999",)))
+    source = write_files(tmp_path, a='"1704067201000000000",-999,\t1,"2"\n')
+    samples, _ = read_samples(spark, source, Dialect("nanos", ("-999",), padding='"\t'))
     assert rows_of(samples) == [("a", 0, at(1), None, 1.0, 2.0)]
 
 

@@ -133,5 +133,6 @@ class TestCommandLine:
         source, output = write_files(tmp_path / "raw", a=raw_text(1)), str(tmp_path / "out")
         assert main(["convert", f"{source}/nothing", output]) == 2
         assert main(["convert", source, output, "--high-cutoff", "50"]) == 2
+        assert main(["chart", f"{source}/nothing", output]) == 2
         assert main(["report", "no.such.report", source, output]) == 2
         assert not (tmp_path / "out").exists()
