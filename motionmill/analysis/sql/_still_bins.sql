@@ -4,10 +4,12 @@ ${samples},
 bins AS (
     SELECT *, is_still AND count(*) FILTER (is_still) OVER (
         PARTITION BY recording_id ORDER BY start
-        RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING AND INTERVAL 30 MINUTE FOLLOWING) > 1 AS is_unworn
+        RANGE BETWEEN INTERVAL 30 MINUTE PRECEDING
+            AND INTERVAL 30 MINUTE FOLLOWING) > 1 AS is_unworn
     FROM (
         SELECT recording_id, start, avg(svm) AS level,
-               count(*) >= 5 AND greatest(stddev_pop(ax), stddev_pop(ay), stddev_pop(az)) < 13e-3 AS is_still
+               count(*) >= 5
+                   AND greatest(stddev_pop(ax), stddev_pop(ay), stddev_pop(az)) < 13e-3 AS is_still
         FROM usable GROUP BY ALL
     )
 )

@@ -5,13 +5,18 @@ points AS (
         SELECT *, unnest(range(20, 29))::INT AS period_hours
         FROM (
             SELECT recording_id, svm AS y,
-                   (epoch(epoch_start) - epoch(min(epoch_start::DATE) OVER (PARTITION BY recording_id))) / 3600 AS t
+                   (
+                       epoch(epoch_start) - epoch(
+                           min(epoch_start::DATE) OVER (PARTITION BY recording_id)
+                       )
+                   ) / 3600 AS t
             FROM hours
         )
     )
 ),
 fits AS (
-    SELECT recording_id, period_hours, var_pop(c) * var_pop(s) - pow(covar_pop(c, s), 2) AS determinant,
+    SELECT recording_id, period_hours,
+           var_pop(c) * var_pop(s) - pow(covar_pop(c, s), 2) AS determinant,
            (covar_pop(c, y) * var_pop(s) - covar_pop(s, y) * covar_pop(c, s)) / determinant AS a,
            (covar_pop(s, y) * var_pop(c) - covar_pop(c, y) * covar_pop(c, s)) / determinant AS b,
            avg(y) - a * avg(c) - b * avg(s) AS mesor

@@ -3,7 +3,8 @@ series AS (
     SELECT *, avg(level) OVER (PARTITION BY recording_id, start::TIME) AS usual,
            avg(level) OVER (PARTITION BY recording_id) AS overall
     FROM (
-        SELECT recording_id, unnest(generate_series(min(start), max(start), INTERVAL 30 MINUTE)) AS start
+        SELECT recording_id,
+               unnest(generate_series(min(start), max(start), INTERVAL 30 MINUTE)) AS start
         FROM bins GROUP BY recording_id
     )
     LEFT JOIN bins USING (recording_id, start)

@@ -16,6 +16,7 @@ epochs AS (
     WHERE sample_time IS NOT NULL AND svm IS NOT NULL GROUP BY ALL
 )
 SELECT recording_id, e.setting, count(*) AS n_epochs, avg(e.svm) AS mean_svm,
-       avg(e.svm - unfiltered.svm) AS mean_change, max(abs(e.svm - unfiltered.svm)) AS max_abs_change
+       avg(e.svm - unfiltered.svm) AS mean_change,
+       max(abs(e.svm - unfiltered.svm)) AS max_abs_change
 FROM epochs e JOIN epochs unfiltered USING (recording_id, epoch_start)
 WHERE unfiltered.setting = 'off' GROUP BY ALL

@@ -5,8 +5,10 @@ average_day AS (
     GROUP BY ALL HAVING count(*) = 24
 ),
 spans AS (
-    SELECT recording_id, h, list_avg((day || day)[h + 1:h + 10]) AS ten, list_avg((day || day)[h + 1:h + 5]) AS five,
-           max(ten) OVER (PARTITION BY recording_id) AS m10, min(five) OVER (PARTITION BY recording_id) AS l5
+    SELECT recording_id, h, list_avg((day || day)[h + 1:h + 10]) AS ten,
+           list_avg((day || day)[h + 1:h + 5]) AS five,
+           max(ten) OVER (PARTITION BY recording_id) AS m10,
+           min(five) OVER (PARTITION BY recording_id) AS l5
     FROM (SELECT *, unnest(range(24))::INT AS h FROM average_day)
 )
 SELECT recording_id, m10, min(h) FILTER (ten >= m10 - 1e-12) AS m10_start,

@@ -6,7 +6,8 @@ ordered AS (
     FROM samples WINDOW written AS (PARTITION BY recording_id ORDER BY sample_idx)
 )
 SELECT recording_id, source_kind IS NOT NULL AS is_listed, count(sample_idx) AS n_samples,
-       count(sample_idx) - count(sample_time) AS n_untimed, count(sample_idx) - count(svm) AS n_incomplete,
+       count(sample_idx) - count(sample_time) AS n_untimed,
+       count(sample_idx) - count(svm) AS n_incomplete,
        count(*) FILTER (is_lost) AS n_lost_to_filter,
        count(sample_time) - count(DISTINCT sample_time) AS n_repeated_times,
        count(*) FILTER (step < 0) AS n_backward, count(*) FILTER (step > 1000000) AS n_gaps,

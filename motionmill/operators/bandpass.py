@@ -187,10 +187,11 @@ def _pack(
     lists = {"sample_idx": index} | {name: F.coalesce(name, F.lit(math.nan)) for name in signals}
     for name in carried:
         lists |= {name: F.col(name), nulls_of(name): F.when(F.isnull(name), index)}
-    # Spark infers these filters from the join in step 4. Unless step 2 has them too, the two
-    # plans differ and the shuffle runs twice.
     for name in (*keys, "_block"):
-        rows = rows.where(F.isnotnull(name))
+        checked = F.coalesce(name, F.raise_error("Cannot filter samples with a null key or index"))
+        # Spark infers this filter from the join in step 4. Unless step 2 has it too, the two plans
+        # differ and the shuffle runs twice.
+        rows = rows.withColumn(name, checked).where(F.isnotnull(name))
     packed = (F.collect_list(value).alias(name) for name, value in lists.items())
     return rows.groupBy(*keys, "_block").agg(*packed)
 

@@ -1,5 +1,5 @@
--- From `signals` (run, sample_idx, ax, ay, az, svm, rate, low, high, n): the rows as `filtered` by a
--- Butterworth band-pass of order n <= 4. It runs sample by sample through a cascade of sections
+-- From `signals` (run, sample_idx, ax, ay, az, svm, rate, low, high, n): the rows as `filtered` by
+-- a Butterworth band-pass of order n <= 4. It runs sample by sample through a cascade of sections
 -- (b0 + b2 z^-2) / (1 + a1 z^-1 + a2 z^-2), designed from the poles of the analog prototype.
 sections AS (
     SELECT run, k,
@@ -16,7 +16,11 @@ sections AS (
            1 + p + q AS a0,
            if(k < n, {b0: width / a0, b2: -width / a0, a1: 2 * (q - 1) / a0, a2: (1 - p + q) / a0},
                      {b0: 1e0, b2: 0e0, a1: 0e0, a2: 0e0}) AS section
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS k FROM (SELECT DISTINCT run, rate, low, high, n FROM signals))
+    FROM (
+        SELECT *, unnest([0, 1, 2, 3]) AS k FROM (
+            SELECT DISTINCT run, rate, low, high, n FROM signals
+        )
+    )
 ),
 cascades AS (SELECT run, list(section ORDER BY k) AS s FROM sections GROUP BY run),
 steps AS MATERIALIZED (
@@ -24,7 +28,9 @@ steps AS MATERIALIZED (
     FROM (SELECT *, row_number() OVER (PARTITION BY run ORDER BY sample_idx) AS i FROM signals)
 ),
 walk AS (
-    WITH RECURSIVE state(run, axis, i, sample_idx, a, b, c, d, y, ua, wa, ub, wb, uc, wc, ud, wd) AS (
+    WITH RECURSIVE state(
+        run, axis, i, sample_idx, a, b, c, d, y, ua, wa, ub, wb, uc, wc, ud, wd
+    ) AS (
         SELECT run, unnest([1, 2, 3]), 0::BIGINT, NULL::BIGINT, s[1], s[2], s[3], s[4],
                0e0, 0e0, 0e0, 0e0, 0e0, 0e0, 0e0, 0e0, 0e0
         FROM cascades
@@ -36,7 +42,8 @@ walk AS (
             SELECT state.*, steps.sample_idx AS next_idx, x, a.b0 * x + ua AS ya,
                    b.b0 * ya + ub AS yb, c.b0 * yb + uc AS yc, d.b0 * yc + ud AS yd
             FROM state
-            JOIN steps ON steps.run = state.run AND steps.axis = state.axis AND steps.i = state.i + 1
+            JOIN steps
+              ON steps.run = state.run AND steps.axis = state.axis AND steps.i = state.i + 1
         )
     )
     SELECT run, sample_idx, max(y) FILTER (axis = 1) AS ax, max(y) FILTER (axis = 2) AS ay,
@@ -45,6 +52,7 @@ walk AS (
 ),
 filtered AS (
     SELECT signals.* EXCLUDE (ax, ay, az, svm), w.ax, w.ay, w.az,
-           sqrt(w.ax * w.ax + w.ay * w.ay + w.az * w.az) - 1 AS excess, if(excess < 0, 0, excess) AS svm
+           sqrt(w.ax * w.ax + w.ay * w.ay + w.az * w.az) - 1 AS excess,
+           if(excess < 0, 0, excess) AS svm
     FROM signals JOIN walk w USING (run, sample_idx)
 )

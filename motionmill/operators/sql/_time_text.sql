@@ -1,10 +1,10 @@
 -- The exported clips with their times read by the format of each recording's first one.
 readings AS (
     SELECT *,
-           CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-                THEN 'iso'
-                WHEN regexp_full_match(time_text, '\d\d/\d\d/\d{4} ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
-                THEN 'month_first'
+           '([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?' AS clock,
+           '\d{4}-\d\d-\d\d[ T]' || clock || '(Z|[+-]\d\d:\d\d)?' AS iso,
+           CASE WHEN regexp_full_match(time_text, iso) THEN 'iso'
+                WHEN regexp_full_match(time_text, '\d\d/\d\d/\d{4} ' || clock) THEN 'month_first'
                 WHEN regexp_full_match(time_text, '\d+') THEN 'nanos' END AS shape,
            CASE shape
                WHEN 'iso' THEN try_cast(regexp_extract(time_text, '.{19}(\.\d{1,6})?') AS TIMESTAMP)
@@ -24,4 +24,6 @@ checked AS (
            if(status = 'ok', read_time, NULL) AS sample_time
     FROM readings
 ),
-parsed AS (SELECT *, bool_and(status != 'bad') OVER (PARTITION BY recording_id) AS accepted FROM checked)
+parsed AS (
+    SELECT *, bool_and(status != 'bad') OVER (PARTITION BY recording_id) AS accepted FROM checked
+)

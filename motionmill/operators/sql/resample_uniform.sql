@@ -5,7 +5,10 @@ points AS (
     FROM usable GROUP BY ALL
 ),
 ticks AS (
-    SELECT *, unnest(range(t + (10000 - t % 10000) % 10000, if(b.t - t <= 1000000, b.t, t + 1), 10000)) AS tick
+    SELECT *,
+           unnest(
+               range(t + (10000 - t % 10000) % 10000, if(b.t - t <= 1000000, b.t, t + 1), 10000)
+           ) AS tick
     FROM (SELECT *, lead(points) OVER (PARTITION BY recording_id ORDER BY t) AS b FROM points)
 )
 SELECT recording_id, make_timestamp(tick) AS grid_time,

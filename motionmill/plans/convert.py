@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import parse_binsize
+from motionmill.functions.butterworth import Passband
 from motionmill.functions.clock import bin_start, from_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import added_sums, sums
+from motionmill.operators.bandpass import filter_axes
 from motionmill.operators.epochs import epochs_from_sums
 from motionmill.operators.lookup import Lookup
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
-from motionmill.schema import EPOCH_VALUES, RECORDING
+from motionmill.schema import AXES, EPOCH_VALUES, RECORDING
 from motionmill.sources import files, raw_csv
 from motionmill.sources.epoch_csv import read_epoch_csv, read_epoch_lines, write_epoch_csv
-from motionmill.sources.lines import list_files, pending_batches, recording_of_file
+from motionmill.sources.lines import line_order, list_files, pending_batches, recording_of_file
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path
@@ -87,24 +89,22 @@ def read_converted(spark: SparkSession, output: str) -> DataFrame:
 def epochs_of_lines(
     lines: DataFrame, settings: Settings, dialect: Dialect = PLAIN
 ) -> tuple[DataFrame, DataFrame]:
-    """The epochs of the well-formed files among ``lines``, and every file's tally of lines."""
-    parsed = raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect)
-    if settings.apply_filter:
-        samples, tallies = raw_csv.order_samples(parsed)
-        return preprocess(raw_csv.drop_rejected(samples, tallies).rows, settings), tallies
-    return _epochs_in_one_pass(parsed, settings.binsize)
-
+    """The epochs of the well-formed files among ``lines``, and every file's tally of lines.
 
-def _epochs_in_one_pass(parsed: DataFrame, binsize: str) -> tuple[DataFrame, DataFrame]:
-    """Without the filter, order does not matter: lines are checked and summed as they are read."""
-    bins = parse_binsize(binsize)
+    The files are read once. Problems are counted beside the sums, and a file's epochs are dropped
+    afterwards if it had any.
+    """
+    samples = raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect)
+    if settings.apply_filter:
+        samples = _filter_lines(samples, settings.band())
+    bins = parse_binsize(settings.binsize)
     counts = {"n_lines": F.count("*"), **raw_csv.problem_counts()}
     added_counts = [F.sum(name).alias(name) for name in counts]
     # Untimed lines must be counted too, and binning would drop them.
     cell = bin_start(F.coalesce("sample_time", from_micros(F.lit(0))), bins.cell)
     cells = materialise(
-        parsed.withColumns({"svm": svm(), "is_timed": F.isnotnull("sample_time")})
-        .groupBy("source_file", "is_timed", cell.alias("cell_start"))
+        samples.withColumns({"svm": svm(), "is_timed": F.isnotnull("sample_time")})
+        .groupBy("file_key", "is_timed", cell.alias("cell_start"))
         .agg(*sums(EPOCH_VALUES), *(value.alias(name) for name, value in counts.items()))
         .groupBy(recording_of_file(), "is_timed", "cell_start")
         .agg(*added_sums(EPOCH_VALUES), *added_counts)
@@ -114,6 +114,14 @@ def _epochs_in_one_pass(parsed: DataFrame, binsize: str) -> tuple[DataFrame, Dat
     return epochs_from_sums(accepted, bins, EPOCH_VALUES), tallies
 
 
+def _filter_lines(parsed: DataFrame, band: Passband) -> DataFrame:
+    """Bad lines form runs of their own, which is cheaper than a reason beside every sample."""
+    reason = F.expr("coalesce(reason, '') AS reason")
+    rows = parsed.select("file_key", reason, line_order().alias("sample_idx"), "sample_time", *AXES)
+    filtered = filter_axes(rows, band, ["file_key", "reason"])
+    return filtered.withColumn("reason", F.expr("nullif(reason, '')"))
+
+
 def _convert(
     lines: DataFrame, listing: DataFrame, output: str, settings: Settings, dialect: Dialect
 ) -> DataFrame:

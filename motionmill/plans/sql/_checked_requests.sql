@@ -9,7 +9,8 @@ widths AS (
     SELECT size, sum(
         try_cast(if(number = '', '1', number) AS DECIMAL(25, 13))
         * CASE WHEN unit = 'D' THEN 86400000 WHEN unit IN ('H', 'h') THEN 3600000
-               WHEN unit IN ('T', 'min') THEN 60000 WHEN unit IN ('S', 's') THEN 1000 ELSE 1 END * 1000
+               WHEN unit IN ('T', 'min') THEN 60000
+               WHEN unit IN ('S', 's') THEN 1000 ELSE 1 END * 1000
     ) AS micros
     FROM (
         SELECT size, unnest(regexp_extract_all(size, '([\d.]*)(min|ms|[DHhTSsL])', 1)) AS number,

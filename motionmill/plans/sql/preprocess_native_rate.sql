@@ -1,7 +1,8 @@
 WITH source AS (FROM accel_samples),
 ${samples},
 signals AS (
-    SELECT samples.*, recording_id AS run, coalesce(sample_rate, 100) AS rate, 5e-1 AS low, 20e0 AS high, 4 AS n
+    SELECT samples.*, recording_id AS run, coalesce(sample_rate, 100) AS rate, 5e-1 AS low,
+           20e0 AS high, 4 AS n
     FROM samples LEFT JOIN recordings USING (recording_id)
     WHERE isfinite(rate) AND rate > 40
 ),

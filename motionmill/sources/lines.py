@@ -1,7 +1,7 @@
 """Folders of text files: which recording a line belongs to, and its place in it.
 
-A file is named after its recording, as in ``P017.csv``, or lies in a folder ``recording_id=P017``.
-Files that share a recording, such as hourly parts, follow each other in the order of their paths.
+Each file holds one recording. It is named after it, as in ``P017.csv``, or is the only file in a
+folder ``recording_id=P017``, which is how Spark writes a file per key.
 """
 
 from collections.abc import Iterator, Mapping
@@ -14,22 +14,37 @@ from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import so_far
 from motionmill.workspace import materialise, stage
 
-_SPLIT = ("source_file", "split_start")
+_SPLIT = ("file_key", "split_start")
+_FOLDER_PREFIX = "recording_id="
+# Spark's row ids count the rows of a task in their low 33 bits.
+_ROW_IN_TASK = (1 << 33) - 1
+_PLACES_PER_BYTE = 1 << 20
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
-    """Add the ``source_file`` of each row of a file scan, and the byte where its split begins."""
-    return scan.selectExpr(
+    """Add each scanned row's ``source_file``, a short ``file_key`` for it, and ``split_start``."""
+    located = scan.selectExpr(
         "*", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start"
     )
+    return located.withColumn("file_key", _file_key())
 
 
 def recording_of_file() -> Column:
-    """The ``recording_id`` that ``source_file`` stands for, as text."""
-    path = _unescape(F.col("source_file"))
-    folder = _unescape(F.regexp_extract(path, "/recording_id=([^/]+)/[^/]+$", 1))
-    stem = F.regexp_extract(path, r"([^/]+?)(?:\.[^./]+)??(?:\.(?:gz|bz2|zst))?$", 1)
-    return F.when(folder != "", folder).otherwise(stem).alias("recording_id")
+    """The ``recording_id`` that ``file_key`` stands for, as text. Too slow to use on every line."""
+    name = _unescape(F.col("file_key"))
+    from_folder = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
+    stem = F.regexp_replace(name, r"\.[^.]+(\.(gz|bz2|zst))?$", "")
+    is_folder = name.startswith(_FOLDER_PREFIX)
+    return F.when(is_folder, from_folder).otherwise(stem).alias("recording_id")
+
+
+def line_order() -> Column:
+    """A number that rises from line to line in a file, with a hole wherever a new split begins.
+
+    It costs nothing, but holds only within one run of one query, and only before any shuffle.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    return F.col("split_start") * _PLACES_PER_BYTE + row_in_task
 
 
 def number_lines(
@@ -45,8 +60,9 @@ def number_lines(
     ``n_lines`` and the counts that ``tallies`` define.
     """
     counts = {"n_lines": F.count("*"), **(tallies or {})}
-    stored = stage(lines.withColumn("_id", F.monotonically_increasing_id()), "lines")
-    in_order = Window.partitionBy("recording_id").orderBy(*_SPLIT)
+    with_ids = lines.drop("source_file").withColumn("_id", F.monotonically_increasing_id())
+    stored = stage(with_ids, "lines")
+    in_order = Window.partitionBy("file_key").orderBy("split_start")
     splits = materialise(
         stored.groupBy(*_SPLIT)
         .agg(F.max("_id").alias("_last_id"), *(count.alias(n) for n, count in counts.items()))
@@ -62,7 +78,15 @@ def list_files(lines: DataFrame) -> DataFrame:
     """``source_file`` and ``recording_id`` of the files behind ``lines``, the empty ones too."""
     paths = pa.array([path.replace(":///", ":/") for path in lines.inputFiles()], pa.string())
     listing = lines.sparkSession.createDataFrame(pa.table({"source_file": paths}))
-    return listing.select("source_file", recording_of_file())
+    return listing.withColumn("file_key", _file_key()).select("source_file", recording_of_file())
+
+
+def require_one_file_each(lines: DataFrame) -> None:
+    """Raise ``ValueError`` if two files, perhaps in different folders, name the same recording."""
+    recordings = list_files(lines).groupBy("recording_id")
+    ends = recordings.agg(F.min("source_file").alias("one"), F.max("source_file").alias("other"))
+    if clash := ends.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} both hold recording {clash.recording_id}")
 
 
 def pending_batches(
@@ -73,18 +97,23 @@ def pending_batches(
     Spark applies a filter on the path to its listing, so a batch opens only its own files.
     """
     pending = materialise(list_files(lines).join(finished, "recording_id", "anti"))
-    recordings = pending.groupBy("recording_id").agg(F.collect_list("source_file").alias("paths"))
     last = ""
     while True:
-        remaining = recordings.where(F.col("recording_id") > last)
-        batch = remaining.orderBy("recording_id").limit(batch_size)
-        last, paths = batch.selectExpr("max(recording_id)", "flatten(collect_list(paths))").first()
+        batch = pending.where(F.col("recording_id") > last).sort("recording_id").limit(batch_size)
+        last, paths = batch.agg(F.max("recording_id"), F.collect_list("source_file")).first()
         if not paths:
             return
         in_batch = F.col("source_file").isin(paths)
         yield lines.where(in_batch), pending.where(in_batch)
 
 
+def _file_key() -> Column:
+    """The part of ``source_file`` that names its recording: the folder or the file."""
+    folder = F.substring_index(F.substring_index("source_file", "/", -2), "/", 1)
+    file = F.substring_index("source_file", "/", -1)
+    return F.when(folder.startswith(_FOLDER_PREFIX), folder).otherwise(file)
+
+
 def _unescape(text: Column) -> Column:
     """Undo the percent escapes of a path, in which a plus sign stands for itself."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -15,7 +15,7 @@ from motionmill.functions.timetext import plain_iso_time, time_in_format
 from motionmill.operators.lookup import Lookup
 from motionmill.refusals import Screened, screened
 from motionmill.schema import AXES, RECORDING
-from motionmill.sources.lines import number_lines, with_origin
+from motionmill.sources.lines import number_lines, require_one_file_each, with_origin
 
 LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
@@ -57,6 +57,7 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The source does not exist: {source}") from error
         raise
+    require_one_file_each(scan)
     return with_origin(scan)
 
 
@@ -107,21 +108,21 @@ def drop_rejected(rows: DataFrame, tallies: DataFrame) -> Screened:
     return screened(kept, rejected, "files with malformed lines")
 
 
-def order_samples(parsed: DataFrame, time: str = "sample_time") -> tuple[DataFrame, DataFrame]:
-    """Parsed lines as samples in file order, and each recording's tally of lines and problems."""
-    needed = parsed.select("source_file", "split_start", time, *AXES, "reason")
-    numbered, tallies = number_lines(needed, problem_counts())
-    return numbered.selectExpr(*RECORDING, "line_idx AS sample_idx", time, *AXES), tallies
-
-
 def read_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """The samples of all well-formed files, numbered from 0 by their non-blank lines."""
     parsed = parse_lines(read_lines(spark, source).where(~is_blank()), dialect)
-    return drop_rejected(*order_samples(parsed))
+    return _accepted_in_order(parsed, "sample_time")
 
 
 def read_untimed_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """:func:`read_samples` with the time left unchecked, as ``time_text``."""
     parsed = parse_lines(read_lines(spark, source).where(~is_blank()), dialect)
     lenient = parsed.withColumn("reason", F.nullif("reason", F.lit("bad_time")))
-    return drop_rejected(*order_samples(lenient, "time_text"))
+    return _accepted_in_order(lenient, "time_text")
+
+
+def _accepted_in_order(parsed: DataFrame, time: str) -> Screened:
+    needed = parsed.select("file_key", "split_start", time, *AXES, "reason")
+    numbered, tallies = number_lines(needed, problem_counts())
+    samples = numbered.selectExpr(*RECORDING, "line_idx AS sample_idx", time, *AXES)
+    return drop_rejected(samples, tallies)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from motionmill import Passband, bandpass, filter_axes
@@ -95,6 +96,12 @@ def test_no_samples_give_no_rows(spark):
     assert filter_axes(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("row", [(None, 0, 1.0), ("a", None, 1.0)])
+def test_samples_that_cannot_be_placed_fail_the_job(spark, row):
+    with pytest.raises(PySparkException, match="null key or index"):
+        bandpass(frame(spark, [row], SCHEMA), columns=["x"]).collect()
+
+
 def test_all_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="sample_time, ay, az"):
         filter_axes(frame(spark, []).drop("sample_time", "ay", "az"))

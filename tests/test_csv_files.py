@@ -54,20 +54,26 @@ def test_line_order_survives_any_split(spark, tmp_path, configure, split_bytes):
 
 
 def test_recordings_are_named_by_their_files(spark, tmp_path):
-    write_files(tmp_path, **{"007": f"{TIME},1\r\n", "wrist 1+2.é": f"﻿{TIME},2"})
-    write_files(tmp_path / "recording_id=parts", b=f"{TIME},5\n", a=f"{TIME},3\n{TIME},4\n")
+    write_files(tmp_path, **{"007": f"{TIME},1\r\n", "wrist 1+2.é": f"\ufeff{TIME},2"})
+    write_files(tmp_path / "recording_id=a%2Fb.c", part=f"{TIME},3\n{TIME},4\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{TIME},6\n".encode()))
     samples, _ = read_samples(spark, str(tmp_path))
     assert rows_of(samples, "ax", "recording_id", "sample_idx") == [
         (1, "007", 0),
         (2, "wrist 1+2.é", 0),
-        (3, "parts", 0),
-        (4, "parts", 1),
-        (5, "parts", 2),
+        (3, "a/b.c", 0),
+        (4, "a/b.c", 1),
         (6, "packed", 0),
     ]
 
 
+def test_two_files_of_one_name_are_not_merged(spark, tmp_path):
+    for site in ("north", "south"):
+        write_files(tmp_path / site, P1=raw_text(1))
+    with pytest.raises(ValueError, match="both hold recording P1"):
+        read_samples(spark, str(tmp_path))
+
+
 def test_one_bad_line_rejects_its_file_and_no_other(spark, tmp_path, caplog):
     good = raw_text(2)
     source = write_files(tmp_path, good=good, header=f"Time,Ax,Ay,Az\n{good}", late=f"{good}noon,1")
