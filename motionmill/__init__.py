@@ -43,5 +43,5 @@ __all__ = [
     "write_epoch_csv",
 ]
 
-# Task code travels inside each job, so executors need NumPy and PyArrow but not this package.
+# Task code travels inside each job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

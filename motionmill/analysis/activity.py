@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.functions.clock import HOUR, MINUTE
+from motionmill.functions.clock import HOUR, MINUTE, minutes_of
 from motionmill.operators.epochs import as_periods, by_day, observed, svm_epochs, width_of
 from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
@@ -20,11 +20,6 @@ INTENSITIES = {"inactive": 0.0, "light": 0.04, "moderate": 0.1, "vigorous": 0.4}
 _LEVELS_PER_G = 40
 
 
-def minutes_of(epoch_count: Column, width: int) -> Column:
-    """The minutes that so many epochs last: a whole number if an epoch's length is."""
-    return epoch_count * (width / MINUTE if width % MINUTE else width // MINUTE)
-
-
 def minutes_by_intensity(width: int) -> list[Column]:
     """Aggregates ``<intensity>_minutes`` over epochs of ``width`` microseconds."""
     svm, bounds = F.col("svm"), pairwise([*INTENSITIES.values(), math.inf])

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionmill.analysis.activity import minutes_of
-from motionmill.functions.clock import MINUTE, quotient, to_micros
+from motionmill.functions.clock import MINUTE, minutes_of, quotient, to_micros
 from motionmill.operators.epochs import observed, svm_epochs, width_of
 from motionmill.operators.lookup import Lookup
 from motionmill.schema import RECORDING

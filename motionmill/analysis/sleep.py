@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.analysis.activity import minutes_of
-from motionmill.functions.clock import HOUR, MINUTE, micros_between
+from motionmill.functions.clock import HOUR, MINUTE, micros_between, minutes_of
 from motionmill.functions.magnitude import tilt_degrees
 from motionmill.operators.epochs import as_periods, by_epoch, width_of
 from motionmill.operators.magnitude import usable_samples

@@ -1,8 +1,10 @@
 """Bin sizes, written as pandas frequencies: ``3T``, ``1h30min``, ``250ms``, ``2W-WED``, ``QE``.
 
-Bins lie on an integer axis, ``step`` apart: microseconds for fixed widths, period numbers for
-calendar bins. ``cell`` is the widest clock-aligned span that never straddles a bin edge, so samples
-can be summed per cell before it is known where a recording's bins begin.
+Bins lie ``step`` apart on an integer axis: microseconds for fixed widths, period numbers for
+calendar bins. A time belongs to the last bin at or before its ``index``, and ``label`` turns a
+bin's place back into a time. Bins are ``anchored`` if they count from an ``origin`` that depends on
+the recording's first time. ``cell`` is the widest clock-aligned span that never straddles a bin
+edge, so samples can be summed per cell before that origin is known.
 """
 
 import math
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from motionmill.functions import calendars
 from motionmill.functions.calendars import Calendar, Monthly
-from motionmill.functions.clock import DAY, floor_to, from_micros, to_micros
+from motionmill.functions.clock import DAY, from_micros, to_micros
 
 # Frequency code: the day that bounds the period, and the period's length in months.
 _MONTH_BASED = {
@@ -52,12 +54,13 @@ class FixedBins:
 
     @property
     def anchored(self) -> bool:
-        """Whether the bin edges depend on when the recording began."""
         return self.cell != self.step
 
-    def position(self, time: str, first_time: str) -> Column:
-        origin = floor_to(to_micros(first_time), DAY) if self.anchored else 0
-        return origin + floor_to(to_micros(time) - origin, self.step)
+    def index(self, time: str) -> Column:
+        return to_micros(time)
+
+    def origin(self, first_time: str) -> Column:
+        return to_micros(F.to_date(first_time).cast("timestamp_ntz"))
 
     def label(self, position: str) -> Column:
         return from_micros(position)
@@ -75,17 +78,13 @@ class CalendarBins:
 
     @property
     def anchored(self) -> bool:
-        """Whether the bin edges depend on when the recording began."""
         return self.step > 1
 
-    def position(self, time: str, first_time: str) -> Column:
-        period = self._period(time)
-        if not self.anchored:
-            return F.expr(period)
-        first = self._period(first_time)
-        if self.labelled_by_end:
-            return F.expr(f"{period} + pmod({first} - {period}, {self.step})")
-        return F.expr(f"{period} - pmod({period} - {first}, {self.step})")
+    def index(self, time: str) -> Column:
+        return F.expr(self._period(time)) + (self.step - 1 if self.labelled_by_end else 0)
+
+    def origin(self, first_time: str) -> Column:
+        return F.expr(self._period(first_time))
 
     def label(self, position: str) -> Column:
         return F.expr(self.calendar.day_of(position)).cast("timestamp_ntz")

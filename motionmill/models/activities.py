@@ -13,11 +13,9 @@ from motionmill.operators.epochs import by_epoch
 from motionmill.operators.intervals import clip_to_recordings, join_covering
 from motionmill.operators.magnitude import usable_samples
 from motionmill.schema import AXES, RECORDING
-from motionmill.sources.study import read_table
+from motionmill.sources.study import HELD_OUT_FROM, read_table
 from motionmill.workspace import materialise, scratch_path
 
-# Data from this day on is held out, so that accuracy is measured on what the model has not seen.
-TEST_FROM = date(2024, 3, 1)
 MIN_WINDOW_SAMPLES = 20
 
 # Posture shows in the means, intensity in the spreads, and impacts in the shape of the length m.
@@ -62,7 +60,7 @@ def predict_activities(windows: DataFrame, model_path: str) -> DataFrame:
 
 
 def learn_activities(
-    samples: DataFrame, labels: DataFrame, model_path: str, test_from: date = TEST_FROM
+    samples: DataFrame, labels: DataFrame, model_path: str, test_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train on the labelled windows before ``test_from``, store the model, and predict for all."""
     windows = materialise(with_observed(materialise(window_features(samples)), labels))

@@ -21,7 +21,7 @@ from motionmill.operators.ordering import time_order, with_row_number
 from motionmill.schema import RECORDING
 from motionmill.session import block_rows, shuffle_tasks
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise
+from motionmill.workspace import materialise, scratch_path, write_table
 
 
 def steady_stretches(epochs: DataFrame, penalty: float = 0.05) -> DataFrame:
@@ -30,16 +30,15 @@ def steady_stretches(epochs: DataFrame, penalty: float = 0.05) -> DataFrame:
         raise ValueError("The penalty per stretch must be positive")
     page_rows = block_rows(epochs)
     order = time_order(epochs, "epoch_start", width_of(epochs))
-    pieces = materialise(
-        as_periods(with_row_number(observed(epochs), order, "n")).selectExpr(
-            *RECORDING,
-            "start_time",
-            "end_time",
-            "1L AS n_epochs",
-            "svm AS total",
-            f"n div {page_rows} AS page",
-        )
+    paged = as_periods(with_row_number(observed(epochs), order, "n")).selectExpr(
+        *RECORDING,
+        "start_time",
+        "end_time",
+        "1L AS n_epochs",
+        "svm AS total",
+        f"n div {page_rows} AS page",
     )
+    pieces = write_table(paged, scratch_path(epochs.sparkSession, "pages"), "page")
     longest = pieces.groupBy(*RECORDING).count().agg(F.max("count")).first()[0] or 0
 
     def divide(table: pa.Table) -> pa.Table:

@@ -134,6 +134,7 @@ class EpochDays:
                 yield pa.record_batch({"index": np.arange(len(counts)), "count": counts})
 
         counts = self._days.select("slots", "levels").mapInArrow(count, "index long, count double")
+        # One row per parameter of the model comes back, however many epochs there are.
         summed = counts.groupBy("index").agg(F.sum("count").alias("count")).toArrow()
         totals = np.zeros(1 + states * (states + _LEVELS))
         totals[summed["index"].to_numpy()] = summed["count"].to_numpy()
@@ -188,9 +189,9 @@ class _Layout:
 
 
 def _first_guess() -> StateModel:
-    """Lasting states whose typical levels are spread over the lower half of the scale."""
-    typical = np.linspace(0, _LEVELS / 2, len(STATES))[:, None]
-    closeness = np.exp(-np.abs(np.arange(_LEVELS) - typical))
+    """Lasting states near 0, 0.03 and 0.1 g, which vary the more the more active they are."""
+    typical = np.array([[0], [2], [5]])
+    closeness = np.exp(-np.abs(np.arange(_LEVELS) - typical) / (0.5 + typical / 2))
     return StateModel(_shares(np.eye(len(STATES)) + 0.05), _shares(closeness))
 
 

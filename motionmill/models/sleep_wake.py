@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from motionmill.functions.clock import DAY, MINUTE, to_micros
 from motionmill.functions.magnitude import svm, tilt_degrees
-from motionmill.models.activities import TEST_FROM
 from motionmill.models.forest import train_forest, with_class_chances
 from motionmill.operators.epochs import by_epoch, width_of
 from motionmill.operators.intervals import clip_to_recordings, join_covering
@@ -17,7 +16,7 @@ from motionmill.operators.magnitude import usable_samples
 from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
 from motionmill.schema import AXES, RECORDING, require_columns
-from motionmill.sources.study import read_table
+from motionmill.sources.study import HELD_OUT_FROM, read_table
 from motionmill.workspace import scratch_path, stage
 
 FEATURES = (
@@ -71,7 +70,7 @@ def score_sleep(epochs: DataFrame, model_path: str) -> DataFrame:
 
 
 def learn_sleep(
-    samples: DataFrame, diaries: DataFrame, model_path: str, test_from: date = TEST_FROM
+    samples: DataFrame, diaries: DataFrame, model_path: str, test_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Train on the diary epochs before ``test_from``, store the model, and score all epochs."""
     features = stage(sleep_features(samples), "sleep-features")

@@ -42,10 +42,9 @@ def epoch_means_at(
     values = _value_columns(samples, keys)
     cells = _sum_cells(samples, math.gcd(*(bins.cell for bins in sizes)), values, keys)
     occupied = _rebin(cells, sizes, values, keys).select(
-        *keys, "_size", "_position", *means_of_sums(values)
+        *keys, "_size", "_step", "_position", *means_of_sums(values)
     )
-    step = _by_size([F.lit(bins.step) for bins in sizes])
-    return fill_gaps(occupied, [*keys, "_size"], "_position", step).select(
+    return fill_gaps(occupied, [*keys, "_size", "_step"], "_position", F.col("_step")).select(
         *keys,
         _by_size([F.lit(bins.name) for bins in sizes]).alias("binsize"),
         _by_size([bins.label("_position") for bins in sizes]).alias("epoch_label"),
@@ -145,9 +144,18 @@ def _rebin(
     """Add cells up into the bins of each size, told apart by their index ``_size``."""
     if any(bins.anchored for bins in sizes):
         cells = with_group_values(cells, keys, {"_first": F.min("cell_start")})
-    positions = F.array(*(bins.position("cell_start", "_first") for bins in sizes))
-    placed = cells.select("*", F.posexplode(positions).alias("_size", "_position"))
-    return placed.groupBy(*keys, "_size", "_position").agg(*added_sums(values))
+    placements = (
+        F.struct(
+            F.lit(size).alias("_size"),
+            F.lit(bins.step).cast("long").alias("_step"),
+            bins.index("cell_start").alias("_index"),
+            (bins.origin("_first") if bins.anchored else F.lit(0)).alias("_origin"),
+        )
+        for size, bins in enumerate(sizes)
+    )
+    position = F.expr("_index - pmod(_index - _origin, _step) AS _position")
+    placed = cells.select("*", F.inline(F.array(*placements)))
+    return placed.groupBy(*keys, "_size", "_step", position).agg(*added_sums(values))
 
 
 def _by_size(choices: Sequence[Column]) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.analysis.activity import INTENSITIES, minutes_by_intensity, minutes_of
+from motionmill.analysis.activity import INTENSITIES, minutes_by_intensity
 from motionmill.analysis.wear import impute_gaps, wear_bins
-from motionmill.functions.clock import bin_start
+from motionmill.functions.clock import bin_start, minutes_of
 from motionmill.models.calibration import apply_calibration, fit_calibration
 from motionmill.operators.epochs import by_day, svm_epochs, width_of
 from motionmill.operators.register import with_cohort, with_registered

@@ -4,10 +4,15 @@ Every function of ``(spark, study_dir)`` in this library is a ready-made report
 The README lists the tables and their columns.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motionmill.schema import DELIVERY_SCHEMA, SAMPLE_SCHEMA
 
+# Models do not train on data from this day on, so that their accuracy can be measured on it.
+HELD_OUT_FROM = date(2024, 3, 1)
+
 TABLES = {
     "recordings": (
         "recording_id bigint, subject_id bigint, source_kind string, cohort string, "
