@@ -14,6 +14,7 @@ from motionmill.sources import files
 
 # Stands in for a missing feature. Trees only compare, so any value below the real ones will do.
 _MISSING = -1e9
+# Spark's forests take no more classes. Free-text labels beyond the commonest are never predicted.
 _MAX_CLASSES = 100
 _ROWS_PER_TASK = 2_000
 
@@ -34,16 +35,16 @@ def train_forest(
     """
     labelled = rows.select(_values(features).alias("values"), F.col(label).cast("string"))
     labelled = labelled.dropna(subset=label)
-    sizes = dict(labelled.groupBy(label).count().take(_MAX_CLASSES + 1))
-    if len(sizes) > _MAX_CLASSES:
-        raise ValueError(f"{label} has over {_MAX_CLASSES} distinct values; map them to classes")
+    commonest_first = labelled.groupBy(label).count().orderBy(F.desc("count"), label)
+    sizes = dict(commonest_first.take(_MAX_CLASSES))
     classes = sorted(sizes)
     if len(classes) > 1:
         index = F.array_position(F.lit(classes), F.col(label)) - 1
         weights = [max(sizes.values()) / sizes[name] if balanced else 1.0 for name in classes]
         tasks = min(sum(sizes.values()) // _ROWS_PER_TASK + 1, shuffle_tasks(rows))
         training = (
-            labelled.repartition(tasks, "values")
+            labelled.where(index >= 0)
+            .repartition(tasks, "values")
             .sortWithinPartitions(F.xxhash64("values", label))
             .select(
                 array_to_vector("values").alias("features"),

@@ -104,11 +104,9 @@ def upsert_epochs(samples: DataFrame, load: int, output: str, binsize: str = "3m
     words = materialise(bits.groupBy(*_WORD).agg(F.bit_or("bit").alias("seen")))
     seen = StoredTable(samples.sparkSession, f"{output}/seen").declare(words.schema)
     earlier = Lookup(words.select(*_WORD), _WORD).join(seen.read(), "semi")
-    fresh = (
-        bits.dropDuplicates([*RECORDING, "sample_idx"])
-        .join(earlier.groupBy(*_WORD).agg(F.bit_or("seen").alias("seen")), _WORD, "left")
-        .where("coalesce(seen & bit, 0) = 0")
-    )
+    known = materialise(earlier.groupBy(*_WORD).agg(F.bit_or("seen").alias("seen")))
+    distinct = bits.dropDuplicates([*RECORDING, "sample_idx"])
+    fresh = Lookup(known, _WORD).join(distinct, "anti", F.expr("seen & bit != 0"))
     # The samples are marked as seen last, so that a load that is run again still finds them fresh.
     epochs.add(fresh, load, keep_empty=True)
     seen.append(words, f"load-{load}")

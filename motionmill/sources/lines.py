@@ -18,6 +18,7 @@ _SPLIT = ("file_key", "split_start")
 _FOLDER_PREFIX = "recording_id="
 # Spark's row ids count the rows of a task in their low 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
+# Leaves room for the row counts of any task between two splits, in files of up to 8 TB.
 _PLACES_PER_BYTE = 1 << 20
 
 

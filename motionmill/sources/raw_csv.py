@@ -1,4 +1,4 @@
-"""Raw device files: no header, no quotes, and one ``time,ax,ay,az`` line per sample.
+"""Raw device files: no header, and one ``time,ax,ay,az`` line per sample.
 
 Lines are read as text and split here. Spark's CSV reader knows one null token, drops blank lines
 uncounted and accepts numbers such as ``1d``, so it could not account for every line.

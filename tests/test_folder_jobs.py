@@ -79,6 +79,13 @@ def test_a_restart_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
     assert snapshot(output) == everything
 
 
+def test_a_batch_opens_only_its_own_files(spark, tmp_path):
+    source = write_files(tmp_path / "raw", a=raw_text(5))
+    (tmp_path / "raw/b.csv.gz").write_text("reading this would fail")
+    ledger = resume_folder(spark, source, str(tmp_path), batch_size=1, max_batches=1)
+    assert rows_of(ledger, "recording_id", "status") == [("a", "done")]
+
+
 def test_new_settings_are_not_mistaken_for_finished_work(spark, tmp_path):
     source = write_files(tmp_path / "raw", a=raw_text(400))
     resume_folder(spark, source, str(tmp_path), UNFILTERED)

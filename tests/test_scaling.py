@@ -11,10 +11,14 @@ from motionmill.operators.bandpass import bandpass_zero_phase
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import sample_order, with_neighbours, with_row_number
 from motionmill.operators.segments import with_segments
-from motionmill.plans.preprocess import preprocess_filtered, preprocess_unfiltered
+from motionmill.plans.preprocess import (
+    preprocess_by_segment,
+    preprocess_filtered,
+    preprocess_unfiltered,
+)
 from motionmill.session import BLOCK_ROWS, BROADCAST_BYTES
 from motionmill.workspace import scratch_path, shared_folder
-from tests.helpers import rows_of
+from tests.helpers import assert_same_table, rows_of
 
 
 def final_plan(result):
@@ -39,6 +43,14 @@ def test_the_filter_reads_its_input_once(spark, study, configure, report, passes
     assert "SinglePartition" not in plan
 
 
+def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, study, small_blocks):
+    epochs = preprocess_by_segment(spark, study)
+    before = epochs.toArrow()
+    cluster = spark.sparkContext._jsc.sc().env()
+    cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+    assert_same_table(epochs.toArrow(), before)
+
+
 def test_unused_channels_are_not_read(spark, study):
     assert "lux" not in final_plan(daily_activity(spark, study))
 
