@@ -132,6 +132,12 @@ class TestCommandLine:
         source = write_files(tmp_path / "raw", a="broken")
         assert main(["convert", source, str(tmp_path), "--no-filter", "--resume"]) == 1
 
+    @pytest.mark.parametrize(("job", "table"), [("ingest", "samples"), ("watch", "epochs")])
+    def test_jobs_that_keep_a_table(self, tmp_path, job, table):
+        source = write_files(tmp_path / "raw", a="01/05/2024 09:30:00,1,2,3")
+        assert main([job, source, str(tmp_path), "--time-format", "month_first"]) == 0
+        assert list(pd.read_parquet(tmp_path / table)["recording_id"]) == ["a"]
+
     def test_report(self, tmp_path, study):
         assert main(["report", "analysis.activity.daily_activity", study, f"{tmp_path}/days"]) == 0
         assert "is_valid_day" in pd.read_parquet(tmp_path / "days")
