@@ -1,6 +1,6 @@
 """Turn raw three-axis accelerometer recordings into activity epochs and summaries on Spark.
 
-The names below cover the way from raw files to epoch files and charts. Audits, actigraphy measures,
+The names below cover the way from raw files to epoch files and charts. Audits, activity measures,
 models and streaming jobs are in the subpackages.
 """
 

@@ -1,4 +1,4 @@
-"""Audits of raw recordings, and the standard actigraphy measures over their epochs.
+"""Audits of raw recordings, and the standard activity measures over their epochs.
 
 Functions that take ``epochs`` accept any clock-aligned epoch table, filtered or not, such as that
 of ``preprocess`` or ``svm_epochs``. They read the bin size from it and ignore its empty epochs.

@@ -14,7 +14,7 @@ _SALTS_PER_TASK = 4
 
 
 class Lookup:
-    """A table of scalar columns that is joined to larger frames on the columns ``on``.
+    """A table of scalars and arrays that is joined to larger frames on the columns ``on``.
 
     Its size is measured once. If it is small it is broadcast, and the large frame is not shuffled.
     Otherwise the busiest keys are salted in proportion to their rows. The table is read more than
@@ -53,9 +53,14 @@ def with_group_values(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [f"coalesce(octet_length(`{n}`), 0)" for n, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([f"{8 * (len(table.columns) + 1)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind.startswith("array"):
+            # An element of eight bytes takes at least two characters of JSON.
+            sizes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
 def _salts_of_busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, which is empty as long as nothing has been written to it."""
     reader = spark.read.schema(schema)

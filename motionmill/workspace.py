@@ -1,16 +1,22 @@
 """Intermediate results, kept where they survive the loss of an executor.
 
 Everything goes to the shared folder that the cluster names in ``spark.checkpoint.dir``. Returned
-frames read from there, so nothing is deleted; give that folder a retention rule.
+frames read from there, so only what is made inside :func:`short_lived` is deleted; give that folder
+a retention rule.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
@@ -27,11 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_SHORT_LIVED_FOLDER.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results in a new folder, and delete that folder afterwards."""
+    folder = scratch_path(spark, "short-lived")
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    token = _SHORT_LIVED_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED_FOLDER.reset(token)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a summary that several steps read, once, and cut its lineage."""
+    if _SHORT_LIVED_FOLDER.get():
+        return stage(frame, "summary")
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
