@@ -1,0 +1,68 @@
+"""SimHash fingerprints of sliding windows, and an index that finds all near ones.
+
+The fingerprint is Charikar's (STOC 2002). The index is multi-index hashing (Norouzi, Punjani and
+Fleet, CVPR 2012): fingerprints within ``radius`` bits differ in at most ``radius // blocks`` bits of
+at least one block. Each entry is filed under all those variants, so no near fingerprint is missed.
+"""
+
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+
+from motionmill.llm.words import ranges
+
+_MAX_BLOCK_BITS = 16
+
+
+def running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Row ``i``: for each bit, the weight of the first ``i`` hashes that have it, less the rest."""
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).view(np.int8)
+    votes = np.zeros((len(hashes) + 1, 64), np.int32)
+    np.multiply(2 * bits - 1, weights.astype(np.int32)[:, None], out=votes[1:])
+    return np.cumsum(votes, axis=0, out=votes)
+
+
+def fingerprints(votes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The fingerprint of each range of hashes, from their :func:`running_votes`."""
+    return np.packbits(votes[stops] > votes[starts]).view(np.uint64)
+
+
+@dataclass(frozen=True)
+class HammingIndex:
+    """Numbered fingerprints, ready to be searched within ``radius`` bits."""
+
+    prints: np.ndarray
+    radius: int
+    edges: np.ndarray
+    keys: np.ndarray
+    entries: np.ndarray
+
+    @classmethod
+    def build(cls, prints: np.ndarray, radius: int, blocks: int) -> "HammingIndex":
+        """Index ``prints`` by 4 to 64 ``blocks``. Fewer are more selective and take more room."""
+        edges = np.arange(blocks + 1) * 64 // blocks
+        own, keys = _block_keys(prints, edges), []
+        for block, (low, high) in enumerate(pairwise(edges)):
+            flips = np.flatnonzero(np.bitwise_count(np.arange(1 << high - low)) <= radius // blocks)
+            keys.append(own[:, block, None] ^ flips.astype(np.int32))
+        keys = np.hstack(keys)
+        order = np.argsort(keys, axis=None)
+        return cls(prints, radius, edges, keys.ravel()[order], (order // keys.shape[1]).astype(np.int32))
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All near pairs, once each: the query's number, the entry's number and their distance."""
+        keys = _block_keys(queries, self.edges).ravel()
+        firsts = np.searchsorted(self.keys, keys)
+        counts = np.searchsorted(self.keys, keys, "right") - firsts
+        query = np.repeat(np.arange(len(keys)) // (len(self.edges) - 1), counts)
+        entry = self.entries[ranges(firsts, counts)]
+        near = np.bitwise_count(queries[query] ^ self.prints[entry]) <= self.radius
+        query, entry = np.divmod(np.unique(query[near] * len(self.prints) + entry[near]), len(self.prints))
+        return query, entry, np.bitwise_count(queries[query] ^ self.prints[entry])
+
+
+def _block_keys(prints: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each fingerprint's bits in each block, tagged with the block's number."""
+    bits = prints.view(np.int64)[:, None] >> edges[:-1] & (1 << np.diff(edges)) - 1
+    return (bits | np.arange(len(edges) - 1) << _MAX_BLOCK_BITS).astype(np.int32)
