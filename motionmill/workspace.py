@@ -65,4 +65,5 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it. An existing path is refused, never replaced."""
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table.select(*frame.columns) if partition_by else table
