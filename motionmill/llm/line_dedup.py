@@ -25,7 +25,7 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     A line is in such a range if it is one of at least ``min_lines`` consecutive lines that also
     start at an earlier place, in a document with a smaller id or in the same one. Lines end at
     ``\\n``, count from 0, and are compared by a 64-bit hash without outer white space. Blank lines
-    neither count nor interrupt a run. The first occurrence of a line is never in a range.
+    neither count nor interrupt a run, and go if the lines on both sides do. The first occurrence of a line is never in a range.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line")
@@ -41,10 +41,11 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         suffixes = suffix_array(originals.select("sequence", "symbols"))
         suffixes = suffixes.join(originals.select("sequence", place.alias("stretch")), "sequence")
         suffixes = suffixes.withColumn("place", F.struct("stretch", "offset")).drop("stretch")
-        runs = originals.join(_later_copies(stage(suffixes, "suffix-array"), min_lines), "sequence")
-        spans = runs.selectExpr("doc_id", "lines[offset] AS start", "lines[last] + 1 AS stop")
-        spans = spans.union(copies.selectExpr("doc_id", "lines[0]", "element_at(lines, -1) + 1"))
-        return write_table(merge_spans(spans), path)
+        runs = merge_spans(_later_copies(stage(suffixes, "suffix-array"), min_lines), "sequence")
+        whole = copies.withColumns({"start": F.lit(0), "stop": F.size("lines")})
+        spans = originals.join(runs, "sequence").unionByName(whole)
+        in_lines = spans.selectExpr("doc_id", "lines[start] AS start", "lines[stop - 1] + 1 AS stop")
+        return write_table(in_lines, path)
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -94,7 +95,7 @@ def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """``sequence, offset, last`` of each occurrence of an interval's run, except the earliest.
+    """``sequence, start, stop`` of each occurrence of an interval's run, except the earliest.
 
     ``suffixes`` also has each suffix's ``place`` in the corpus.
     """
@@ -108,5 +109,5 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     )
     copies = rows.join(stage(intervals.where("depth IS NOT NULL"), "repeats"), "interval")
     return copies.where("place != earliest").selectExpr(
-        "sequence", "offset", "offset + depth - 1 AS last"
+        "sequence", "offset AS start", "offset + depth AS stop"
     )

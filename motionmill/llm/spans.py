@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from motionmill.operators.ordering import before, so_far
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join each document's ranges ``start`` up to ``stop`` where they overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+def merge_spans(spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Join each ``key``'s ranges ``start`` up to ``stop`` where they overlap or touch."""
+    in_order = Window.partitionBy(key).orderBy("start", "stop")
     opens = F.coalesce(F.col("start") > F.max("stop").over(before(in_order)), F.lit(True))
-    marked = spans.select("doc_id", "start", "stop").distinct().withColumn("opens", opens)
+    marked = spans.select(key, "start", "stop").distinct().withColumn("opens", opens)
     runs = marked.withColumn("run", F.count_if("opens").over(so_far(in_order)))
-    merged = runs.groupBy("doc_id", "run").agg(F.min("start"), F.max("stop"))
-    return merged.drop("run").toDF("doc_id", "start", "stop")
+    merged = runs.groupBy(key, "run").agg(F.min("start"), F.max("stop"))
+    return merged.drop("run").toDF(key, "start", "stop")
 
 
 def cut_list() -> Column:

@@ -37,9 +37,13 @@ _BRACKETED = re.compile(rf"[(\[{{<] ?(?:(?P<at>{_AT}|@)|{_DOT}|\.) ?[)\]}}>] ?",
 _SPOKEN_DOT = re.compile(rf" (?:(?<=\w )dot|(?<=[0-9] )(?:{_DOT})(?= [0-9])) (?=\w)", re.IGNORECASE)
 _SPOKEN_PLUS = re.compile(rf"\b(?:{_PLUS}) ?(?=[0-9])", re.IGNORECASE)
 _SPACED_AT = re.compile(r" @ (?<=\w @ )(?=\w)")
+# The commonest top-level domains.
+_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|me|eu|us|uk|ca|au|de|ch|fr|es|nl|ru|cn|jp|br"
 # A bare "at" is an ordinary word, unless the domain after it is disguised as well.
 _SPOKEN_AT = re.compile(
-    rf" (?:{_AT}) (?=[\w.-]++(?: dot \w| ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>]))", re.IGNORECASE
+    rf" (?:{_AT}) (?=[\w.-]++"
+    rf"(?:(?: dot [\w-]++){{0,4}} dot (?:{_DOMAINS})\b| ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>]))",
+    re.IGNORECASE,
 )
 
 
