@@ -19,9 +19,10 @@ from motionmill.plans.convert import convert_folder, resume_folder
 from motionmill.plans.preprocess import Settings, preprocess
 from motionmill.session import build_session
 from motionmill.sources.epoch_csv import read_epoch_csv, write_epoch_csv
-from motionmill.sources.raw_csv import Dialect, read_samples
+from motionmill.sources.raw_csv import MIXED_FLEET, Dialect, read_samples
 
 __all__ = [
+    "MIXED_FLEET",
     "Dialect",
     "Passband",
     "Settings",

@@ -9,7 +9,6 @@ from motionmill.functions.magnitude import norm, svm
 from motionmill.operators.bandpass import bandpass_tuned
 from motionmill.operators.epochs import by_epoch, svm_epochs
 from motionmill.operators.magnitude import usable_samples
-from motionmill.operators.ordering import sample_order, with_neighbours
 from motionmill.operators.register import with_sample_rate
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
@@ -35,13 +34,26 @@ def band_energy(
 def count_steps(
     samples: DataFrame, recordings: DataFrame, min_peak: float = 0.1, binsize: str = "1min"
 ) -> DataFrame:
-    """Count the peaks above ``min_peak`` g of the vector's length in the band of walking."""
-    gait = _filter_length(samples, recordings, {"gait": GAIT_BAND})
-    shaped = with_neighbours(gait, sample_order(gait), previous=["signal"], following=["signal"])
-    is_peak = F.expr("signal > prev_signal AND signal >= next_signal")
-    return by_epoch(shaped, binsize).agg(
-        F.count("*").alias("n_samples"),
-        F.count_if(is_peak & (F.col("signal") > min_peak)).alias("n_steps"),
+    """Count the peaks above ``min_peak`` g of the vector's length in the band of walking.
+
+    Peaks are found inside the filter's sorted blocks. Only the samples at their seams, and a count
+    per epoch for all others, are shuffled again.
+    """
+    gait = _filter_length(samples, recordings, {"gait": GAIT_BAND}, neighbours=True)
+    is_peak = F.expr(f"signal > prev_signal AND signal >= next_signal AND signal > {min_peak}d")
+    seam = F.expr("if(at_seam, struct(sample_idx, signal, prev_signal, next_signal), NULL)")
+    parts = by_epoch(gait.withColumn("seam", seam), binsize, [*RECORDING, "seam"]).agg(
+        F.count("*").alias("samples"), F.count_if(is_peak).alias("steps")
+    )
+    apart = F.expr("if(sample_idx IS NULL, epoch_start, NULL)")
+    seams = Window.partitionBy(*RECORDING, apart).orderBy("sample_idx")
+    across = {
+        "prev_signal": F.coalesce("prev_signal", F.lag("signal").over(seams)),
+        "next_signal": F.coalesce("next_signal", F.lead("signal").over(seams)),
+    }
+    joined = parts.select("*", "seam.*").withColumns(across)
+    return joined.groupBy(*RECORDING, "epoch_start").agg(
+        F.sum("samples").alias("n_samples"), (F.sum("steps") + F.count_if(is_peak)).alias("n_steps")
     )
 
 
@@ -70,7 +82,9 @@ def compare_filters(
     )
 
 
-def _filter_length(samples: DataFrame, recordings: DataFrame, bands: Bands) -> DataFrame:
+def _filter_length(
+    samples: DataFrame, recordings: DataFrame, bands: Bands, neighbours: bool = False
+) -> DataFrame:
     """The vector's length less gravity as ``signal``, once per band that the rate can resolve."""
 
     def tune(keys: DataFrame) -> DataFrame:
@@ -80,7 +94,7 @@ def _filter_length(samples: DataFrame, recordings: DataFrame, bands: Bands) -> D
     signal = usable_samples(samples).select(
         *RECORDING, "sample_idx", "sample_time", (norm() - 1).alias("signal")
     )
-    return bandpass_tuned(signal, tune, columns=["signal"])
+    return bandpass_tuned(signal, tune, columns=["signal"], neighbours=neighbours)
 
 
 def _for_each_band(frame: DataFrame, bands: Bands) -> DataFrame:

@@ -2,37 +2,80 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.functions.clock import MINUTE, quotient, to_micros
-from motionmill.operators.epochs import observed, svm_epochs, width_of
-from motionmill.operators.lookup import with_group_values
+from motionmill.functions.bins import FixedBins, parse_binsize
+from motionmill.functions.clock import MINUTE, from_micros, micros_between, quotient, to_micros
+from motionmill.functions.magnitude import svm
+from motionmill.operators.epochs import by_epoch, observed, svm_epochs, width_of
+from motionmill.operators.gaps import fill_gaps
+from motionmill.operators.lookup import Lookup, with_group_values
 from motionmill.operators.median import median_of_sorted
 from motionmill.operators.ordering import time_order, with_nearby, with_row_number
-from motionmill.plans.preprocess import Settings, preprocess
 from motionmill.schema import RECORDING, require_columns
 from motionmill.sources.study import read_table
-from motionmill.workspace import stage
+from motionmill.workspace import materialise
 
+# The points between two ticks of a short and of a long series, and the length of a long one.
+_CLOSE_TICKS, _WIDE_TICKS, _LONG_SERIES = 10, 100, 1_000
 
-def chartable(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
-    """The series to chart, computed once. Epochs without a time, ``svm`` or any row are refused."""
+
+def scaled_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
+    """:func:`chart_points` with each recording's ``first_start``, ``last_start`` and ``n_points``.
+
+    Only one row per recording is stored. The times of ``epochs`` are read once more to find it.
+    """
     require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
-    points = stage(epochs.select(*keys, "epoch_start", "svm"), "chart-points")
-    if points.isEmpty():
+    points, key = epochs.select(*keys, "epoch_start", "svm", F.lit(0).alias("_all")), [*keys, "_all"]
+    spans = materialise(
+        points.groupBy(*key).agg(
+            F.min("epoch_start").alias("first_start"),
+            F.max("epoch_start").alias("last_start"),
+            F.count("*").alias("n_points"),
+        )
+    )
+    if spans.isEmpty():
         raise ValueError("There are no epochs to chart")
-    return points
+    binsize = epochs.schema["epoch_start"].metadata.get("binsize")
+    if not (binsize and isinstance(bins := parse_binsize(binsize), FixedBins)):
+        points = with_row_number(points, time_order(points, "epoch_start", MINUTE, key), "point_no")
+        return Lookup(spans, key).join(points).drop("_all", "_block")
+
+    def number_of(time: str) -> Column:
+        return quotient(micros_between("first_start", time), bins.step)
+
+    filled = fill_gaps(points.withColumn("at", to_micros("epoch_start")), key, "at", bins.step)
+    scaled = Lookup(spans, key).join(filled.withColumn("epoch_start", from_micros("at")), "left")
+    numbers = {"point_no": number_of("epoch_start"), "n_points": number_of("last_start") + 1}
+    return scaled.withColumns(numbers).drop("_all", "at")
 
 
 def chart_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
     """Each recording's ``epoch_start`` and ``svm``, numbered in time order by ``point_no``.
 
-    Empty epochs stay in as nulls, so that a chart breaks its line there.
+    Empty epochs are nulls, so that a chart breaks its line there. With bins of a fixed width they
+    may be left out of ``epochs``. Epochs without a time, ``svm`` or any row are refused.
+    """
+    return scaled_points(epochs, keys).select(*keys, "epoch_start", "point_no", "svm")
+
+
+def with_ticks(points: DataFrame, max_ticks: int | None = None) -> DataFrame:
+    """Add the ``spacing`` of ticks to :func:`scaled_points`, and a ``tick_label`` to those on one.
+
+    ``max_ticks`` widens the spacing by the whole factor that keeps a chart within so many ticks.
     """
-    points = chartable(epochs, keys)
-    numbered = with_row_number(points, time_order(points, "epoch_start", MINUTE, keys), "point_no")
-    return numbered.select(*keys, "epoch_start", "point_no", "svm")
+    spacing = F.when(F.col("n_points") < _LONG_SERIES, _CLOSE_TICKS).otherwise(_WIDE_TICKS)
+    if max_ticks:
+        spacing = (spacing * F.ceil(F.col("n_points") / (spacing * max_ticks))).cast("int")
+    label = F.when(F.col("point_no") % spacing == 0, F.col("epoch_start").cast("string"))
+    return points.withColumns({"spacing": spacing, "tick_label": label})
+
+
+def logger_epochs(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The loggers' unfiltered 3-minute epochs that hold a timed sample."""
+    samples = read_table(spark, study_dir, "logger_samples")
+    return by_epoch(samples, "3min").agg(F.avg(svm()).alias("svm"))
 
 
 def envelope(epochs: DataFrame, slots: int = 500) -> DataFrame:
@@ -74,8 +117,7 @@ def smooth(epochs: DataFrame, reach: int = 15 * MINUTE) -> DataFrame:
 
 def svm_series(spark: SparkSession, study_dir: str) -> DataFrame:
     """The points of each logger recording's line chart, one per 3 minutes."""
-    samples = read_table(spark, study_dir, "logger_samples")
-    return chart_points(preprocess(samples, Settings("3T", apply_filter=False)))
+    return chart_points(logger_epochs(spark, study_dir))
 
 
 def chart_envelope(spark: SparkSession, study_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionmill.analysis.activity import summarise_days
 from motionmill.functions.magnitude import has_axes, svm
 from motionmill.operators.epochs import observed, svm_epochs
+from motionmill.operators.lookup import with_group_values
 from motionmill.operators.median import exact_median
 from motionmill.operators.register import with_cohort
 from motionmill.schema import RECORDING
@@ -57,6 +59,47 @@ def sample_percentiles(
     )
 
 
+def day_reliability(days: DataFrame, recordings: DataFrame, reliability: float = 0.8) -> DataFrame:
+    """Per cohort, how many valid days of wear make a recording's mean activity dependable.
+
+    A one-way analysis of variance splits the variation of the days' ``mean_svm`` into a part within
+    and a part between recordings. ``icc`` is the reliability of a single day, and ``days_needed``
+    follows from it by the Spearman-Brown formula. Both are null if the recordings do not differ.
+    A cohort needs two recordings, and one of them two valid days.
+    """
+    per_recording = days.where("is_valid_day").groupBy(*RECORDING).agg(
+        F.count("*").alias("n"), F.avg("mean_svm").alias("mean"), F.var_pop("mean_svm").alias("spread")
+    )
+    cohorts = with_cohort(per_recording, recordings)
+    centred = with_group_values(cohorts, ["cohort"], {"overall": F.expr("sum(n * mean) / sum(n)")})
+    sums = centred.groupBy("cohort").agg(
+        F.count("*").alias("n_recordings"),
+        F.sum("n").alias("n_days"),
+        F.expr("sum(n * spread)").alias("within"),
+        F.expr("sum(n * pow(mean - overall, 2))").alias("among"),
+        F.expr("sum(n) - sum(n * n) / sum(n)").alias("weight"),
+    )
+    within = F.expr("within / (n_days - n_recordings)")
+    excess = F.col("among") - (F.col("n_recordings") - 1) * within
+    between = F.greatest(excess / F.col("weight"), F.lit(0.0))
+    differ, odds = between >= 1e-12, reliability / (1 - reliability)
+    return sums.where("n_days > n_recordings AND n_recordings > 1").select(
+        "cohort",
+        "n_recordings",
+        "n_days",
+        within.alias("var_within"),
+        between.alias("var_between"),
+        F.when(differ, between / (between + within)).alias("icc"),
+        F.when(differ, odds * within / between).alias("days_needed"),
+    )
+
+
+def wear_days_reliability(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The days of wear that each study group's loggers need for a reliability of 0.8."""
+    days = summarise_days(svm_epochs(read_table(spark, study_dir, "logger_samples")))
+    return day_reliability(days, read_table(spark, study_dir, "recordings"))
+
+
 def cohort_day_profile(spark: SparkSession, study_dir: str) -> DataFrame:
     """The study groups' typical course of a day, from the loggers' 3-minute epochs."""
     epochs = svm_epochs(read_table(spark, study_dir, "logger_samples"))

@@ -7,64 +7,41 @@ depend on the length of its recording, and thousands of charts are drawn in para
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionmill.analysis.charts import chartable
+from motionmill.analysis.charts import logger_epochs, scaled_points, with_ticks
 from motionmill.functions.clock import micros_between
-from motionmill.operators.lookup import Lookup
-from motionmill.plans.preprocess import Settings, preprocess
 from motionmill.schema import RECORDING
 from motionmill.session import shuffle_tasks
 from motionmill.sources.files import replacing_partitions
-from motionmill.sources.study import read_table
-from motionmill.workspace import materialise
+from motionmill.workspace import scratch_path
 
 WIDTH, HEIGHT = 800, 300
+# As many upright labels as fit side by side.
+MAX_TICKS = 100
 
-# The blanks take the line, the top of the scale, and the first and last time.
+# The blanks take the line, the top of the scale, and the ticks.
 _PAGE = (
-    f"<svg xmlns='http://www.w3.org/2000/svg' viewBox='-70 -20 {WIDTH + 90} {HEIGHT + 50}'"
-    " font-family='sans-serif' font-size='12'>"
+    f"<svg xmlns='http://www.w3.org/2000/svg' viewBox='-70 -20 {WIDTH + 90} {HEIGHT + 140}'"
+    " font-family='sans-serif' font-size='12' text-anchor='end'>"
     f"<path d='M0 0V{HEIGHT}H{WIDTH}' fill='none' stroke='gray'/>"
     "<path id='svm' d='%s' fill='none' stroke='blue' stroke-linecap='round'/>"
-    f"<g text-anchor='end'><text x='-6' y='4'>%.3f g</text><text x='-6' y='{HEIGHT}'>0</text></g>"
-    f"<text y='{HEIGHT + 18}'>%s</text>"
-    f"<text x='{WIDTH}' y='{HEIGHT + 18}' text-anchor='end'>%s</text>"
+    f"<text x='-6' y='4'>%.3f g</text><text x='-6' y='{HEIGHT}'>0</text>"
+    "<g id='ticks' font-size='8'>%s</g>"
     "</svg>"
 )
+# The blanks take the place and the label.
+_TICK = (
+    f"<g transform='translate(%s {HEIGHT})'><path d='M0 0V4' stroke='gray'/>"
+    "<text transform='rotate(-90)' x='-6' y='3'>%s</text></g>"
+)
 
 
-def draw_charts(epochs: DataFrame) -> DataFrame:
-    """One ``svg`` per recording, from epochs of any bin size. Empty epochs break the line."""
-    points = chartable(epochs)
-    scales = points.groupBy(*RECORDING).agg(
-        F.min("epoch_start").alias("first_start"),
-        F.max("epoch_start").alias("last_start"),
-        F.max("svm").alias("max_svm"),
-    )
-    elapsed = micros_between("first_start", "epoch_start")
-    x = _pixel(F.try_divide(elapsed, micros_between("first_start", "last_start")), WIDTH)
-    y = HEIGHT - _pixel(F.try_divide("svm", "max_svm"), HEIGHT)
-    drawn_at = F.when(F.isnotnull("svm"), F.col("epoch_start"))
-    columns = (
-        Lookup(materialise(scales), RECORDING)
-        .join(points)
-        .withColumn("y", F.when(F.isnotnull("svm"), y))
-        .groupBy(*scales.columns, x.alias("x"))
-        .agg(
-            F.concat_ws(
-                "V", F.min_by("y", drawn_at), F.min("y"), F.max("y"), F.max_by("y", drawn_at)
-            ).alias("stroke")
-        )
-    )
-    previous = F.lag("stroke", default="").over(Window.partitionBy(*RECORDING).orderBy("x"))
-    pen = F.when(previous == "", "M").otherwise("L")
-    line = F.expr("array_join(sort_array(collect_list(struct(x, step))).step, '')")
-    times = (F.col(time).cast("string") for time in ("first_start", "last_start"))
-    return (
-        columns.withColumn("pen", pen)
-        .withColumn("step", F.expr("if(stroke = '', '', concat(pen, x, ' ', stroke))"))
-        .groupBy(*scales.columns)
-        .agg(F.format_string(_PAGE, line, F.expr("coalesce(max_svm, 0)"), *times).alias("svg"))
-    )
+def draw_charts(epochs: DataFrame, max_ticks: int | None = MAX_TICKS) -> DataFrame:
+    """One ``svg`` per recording, from epochs of any bin size. Empty epochs break the line.
+
+    Every 10th point has a tick, or every 100th from 1,000 points on, unless that would give more
+    than ``max_ticks``.
+    """
+    return _draw(with_ticks(scaled_points(epochs), max_ticks))
 
 
 def write_charts(charts: DataFrame, path: str) -> None:
@@ -74,11 +51,45 @@ def write_charts(charts: DataFrame, path: str) -> None:
     replacing_partitions(pages, *RECORDING).option("extension", "svg").csv(path, sep="\t")
 
 
+def _draw(points: DataFrame) -> DataFrame:
+    elapsed = micros_between("first_start", "epoch_start")
+    across = F.zeroifnull(F.try_divide(elapsed, micros_between("first_start", "last_start")))
+    tick = F.format_string(_TICK, F.round(across * WIDTH, 2), "tick_label").alias("drawn")
+    drawn_at = F.when(F.isnotnull("svm"), F.col("epoch_start"))
+    corners = F.min_by("svm", drawn_at), F.max("svm"), F.min("svm"), F.max_by("svm", drawn_at)
+    columns = points.groupBy(*RECORDING, _pixel(across, WIDTH).alias("x")).agg(
+        F.array(*corners).alias("corners"),
+        F.max("svm").alias("peak"),
+        F.collect_list(F.when(F.isnotnull("tick_label"), F.struct("point_no", tick))).alias("ticks"),
+    )
+
+    chart = Window.partitionBy(*RECORDING)
+    pen = F.when(F.lag("peak").over(chart.orderBy("x")).isNull(), "M").otherwise("L")
+    heights = F.transform("corners", lambda svm: HEIGHT - _pixel(F.try_divide(svm, "top"), HEIGHT))
+    stroke = F.format_string("%s%d %s", pen, "x", F.array_join(heights.cast("array<string>"), "V"))
+    line = F.expr("array_join(sort_array(collect_list(struct(x, stroke))).stroke, '')")
+    ticks = F.expr("array_join(sort_array(flatten(collect_list(ticks))).drawn, '')")
+    return (
+        columns.withColumn("top", F.zeroifnull(F.max("peak").over(chart)))
+        .withColumn("stroke", F.when(F.isnotnull("peak"), stroke))
+        .groupBy(*RECORDING)
+        .agg(F.format_string(_PAGE, line, F.max("top"), ticks).alias("svg"))
+    )
+
+
 def _pixel(share: Column, size: int) -> Column:
     return F.coalesce(F.floor(share * size + 0.5), F.lit(0))
 
 
 def svm_charts(spark: SparkSession, study_dir: str) -> DataFrame:
     """A finished line chart of each logger recording's 3-minute epochs."""
-    samples = read_table(spark, study_dir, "logger_samples")
-    return draw_charts(preprocess(samples, Settings("3T", apply_filter=False)))
+    return draw_charts(logger_epochs(spark, study_dir))
+
+
+def chart_time_ticks(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Save each logger recording's chart with all the ticks of its time axis, and return those."""
+    points = with_ticks(scaled_points(logger_epochs(spark, study_dir)))
+    write_charts(_draw(points), scratch_path(spark, "charts"))
+    return points.where("tick_label IS NOT NULL").selectExpr(
+        *RECORDING, "point_no", "n_points", "spacing", "epoch_start AS tick_time", "tick_label"
+    )

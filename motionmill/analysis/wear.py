@@ -5,10 +5,10 @@ A device on a table is stiller than a sleeping wearer. The rule follows van Hees
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.functions.clock import DAY, from_micros, to_micros
+from motionmill.functions.clock import DAY, floor_to, from_micros, to_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import means_of_sums, sum_names, sums
 from motionmill.operators.epochs import (
@@ -88,11 +88,12 @@ def summarise_wear(bins: DataFrame) -> DataFrame:
     )
 
 
-def impute_gaps(epochs: DataFrame) -> DataFrame:
+def impute_gaps(epochs: DataFrame, empty_days: bool = True) -> DataFrame:
     """Fill each empty epoch from the same time of day on the recording's other days.
 
     ``basis`` is ``observed``, ``time_of_day``, or ``recording_mean`` for a time of day that was
-    never observed. Filled values never feed other fills.
+    never observed. Filled values never feed other fills. Without ``empty_days``, days that have no
+    observed epoch are left out.
     """
     time_of_day = F.pmod("at", F.lit(DAY)).alias("time_of_day")
     at = to_micros("epoch_start").alias("at")
@@ -100,8 +101,9 @@ def impute_gaps(epochs: DataFrame) -> DataFrame:
     totals = materialise(known.groupBy(*RECORDING, time_of_day).agg(*sums(["svm"])))
     usual = totals.selectExpr(*RECORDING, "time_of_day", "svm_sum / svm_count AS usual_svm")
     overall = totals.groupBy(*RECORDING).agg(F.expr("sum(svm_sum) / sum(svm_count) AS overall_svm"))
-    series = fill_gaps(known, RECORDING, "at", width_of(epochs)).select("*", time_of_day)
-    series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series, "left")
+    width = width_of(epochs)
+    series = fill_gaps(known, RECORDING, "at", width) if empty_days else _fill_days(known, width)
+    series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series.select("*", time_of_day), "left")
     basis = """
         CASE WHEN svm IS NOT NULL THEN 'observed'
              WHEN usual_svm IS NOT NULL THEN 'time_of_day'
@@ -119,6 +121,17 @@ def impute_gaps(epochs: DataFrame) -> DataFrame:
     )
 
 
+def _fill_days(known: DataFrame, width: int) -> DataFrame:
+    """Add the empty epochs of each day that has any, between a recording's first and last."""
+    day, recording = floor_to("at", DAY).alias("day"), Window.partitionBy(*RECORDING)
+    days = known.groupBy(*RECORDING, day).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    first = F.greatest("day", F.min("first").over(recording))
+    last = F.least(F.col("day") + DAY - width, F.max("last").over(recording))
+    slots = F.explode(F.sequence("first", "last", F.lit(width))).alias("at")
+    grid = days.withColumns({"first": first, "last": last}).select(*RECORDING, slots)
+    return grid.join(known, [*RECORDING, "at"], "left")
+
+
 def _half_hours(samples: DataFrame, channels: Sequence[str]) -> DataFrame:
     rows = usable_samples(samples).withColumn("svm", svm())
     return by_epoch(rows, f"{_BIN_MINUTES}min").agg(

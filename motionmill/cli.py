@@ -12,13 +12,13 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from motionmill.analysis.drawing import draw_charts, write_charts
+from motionmill.analysis.drawing import MAX_TICKS, draw_charts, write_charts
 from motionmill.plans.convert import convert_folder, resume_folder
 from motionmill.plans.ingest import ingest_folder
 from motionmill.plans.preprocess import DEFAULTS, Settings
 from motionmill.session import build_session
 from motionmill.sources.epoch_csv import read_epoch_csv
-from motionmill.sources.raw_csv import Dialect
+from motionmill.sources.raw_csv import MIXED_FLEET, Dialect
 from motionmill.streaming.uploads import start_upload_watch
 
 logger = logging.getLogger("motionmill")
@@ -27,8 +27,7 @@ logger = logging.getLogger("motionmill")
 def convert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn raw CSV files into one epoch CSV per recording."""
     job = resume_folder if options.resume else convert_folder
-    dialect = Dialect(options.time_format)
-    ledger = job(spark, options.source, options.output, _settings(options), dialect)
+    ledger = job(spark, options.source, options.output, _settings(options), _dialect(options))
     counts = dict(ledger.groupBy("status").count().take(2))
     logger.info("%d files done, %d rejected", counts.get("done", 0), counts.get("rejected", 0))
     return int("rejected" in counts)
@@ -36,7 +35,7 @@ def convert(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the epochs of newly uploaded raw files to a stored table."""
-    settings, dialect = _settings(options), Dialect(options.time_format)
+    settings, dialect = _settings(options), _dialect(options)
     start_upload_watch(
         spark, options.source, options.output, settings, dialect, options.every
     ).awaitTermination()
@@ -44,12 +43,13 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw CSV files into Parquet, with malformed lines in a quarantine table."""
-    ingest_folder(spark, options.source, options.output, Dialect(options.time_format))
+    ingest_folder(spark, options.source, options.output, _dialect(options))
 
 
 def chart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Draw a line chart for each recording in a folder of epoch CSV files."""
-    write_charts(draw_charts(read_epoch_csv(spark, options.source)), options.output)
+    epochs = read_epoch_csv(spark, options.source)
+    write_charts(draw_charts(epochs, options.max_ticks or None), options.output)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,14 +85,31 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder to read")
         command.add_argument("output", help="the folder to write")
     for job in (convert, watch, ingest):
-        commands[job].add_argument("--time-format", help="iso, month_first, nanos or a pattern")
+        _add_dialect(commands[job])
     for job in (convert, watch):
         _add_settings(commands[job])
     commands[convert].add_argument("--resume", action="store_true", help="skip finished files")
+    commands[chart].add_argument("--max-ticks", type=int, default=MAX_TICKS, help="0 for no limit")
     commands[watch].add_argument("--every", help="keep watching, with a batch every '1 minute'")
     return parser
 
 
+def _add_dialect(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--time-format", help="auto, iso, month_first, nanos or a pattern")
+    command.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
+    command.add_argument("--missing", action="append", default=[], help="a further missing token")
+    command.add_argument("--mixed-fleet", action="store_true", help="auto, quoted, all known tokens")
+
+
+def _dialect(options: argparse.Namespace) -> Dialect:
+    base = MIXED_FLEET if options.mixed_fleet else Dialect()
+    return Dialect(
+        options.time_format or base.time_format,
+        (*base.missing_tokens, *options.missing),
+        quoted=options.quoted or base.quoted,
+    )
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--binsize", default=DEFAULTS.binsize, help="default %(default)s")
     command.add_argument("--no-filter", dest="apply_filter", action="store_false")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from motionmill.functions import calendars
 from motionmill.functions.calendars import Calendar, Monthly
-from motionmill.functions.clock import DAY, from_micros, to_micros
+from motionmill.functions.clock import DAY, HOUR, floor_to, from_micros, to_micros
 
 # Frequency code: the day that bounds the period, and the period's length in months.
 _MONTH_BASED = {
@@ -39,6 +39,8 @@ _MONTH_BASED = {
 }
 # Codes whose bins run through the day that labels them. All others begin on it.
 _LABELLED_BY_END = {"W", "ME", "QE", "YE", "BME", "BQE", "BYE"}
+# Business hours run from 09:00 to 17:00.
+_OPENING_HOUR, _WORKING_HOURS = 9, 8
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,36 @@ class CalendarBins:
         return self.calendar.number_of(f"date({time})")
 
 
-Bins = FixedBins | CalendarBins
+@dataclass(frozen=True)
+class BusinessHourBins:
+    """Bins of ``step`` working hours, counted from the opening of a recording's first working day.
+
+    Nights and weekends fall to the last working hour before them.
+    """
+
+    name: str
+    step: int
+    cell: int = HOUR
+
+    @property
+    def anchored(self) -> bool:
+        return _WORKING_HOURS % self.step > 0
+
+    def index(self, time: str) -> Column:
+        day, last = calendars.BusinessDaily().number_of(f"date({time})"), _WORKING_HOURS - 1
+        hour = f"if(weekday({time}) < 5, hour({time}) - {_OPENING_HOUR}, {last})"
+        return F.expr(f"{_WORKING_HOURS} * {day} + least(greatest({hour}, -1), {last})")
+
+    def origin(self, first_time: str) -> Column:
+        return floor_to(self.index(first_time), _WORKING_HOURS)
+
+    def label(self, position: str) -> Column:
+        day = F.expr(calendars.BusinessDaily().day_of(f"floor({position} / {_WORKING_HOURS})"))
+        hours = F.pmod(position, F.lit(_WORKING_HOURS)) + _OPENING_HOUR
+        return F.timestamp_add("HOUR", hours, day.cast("timestamp_ntz"))
+
+
+Bins = FixedBins | CalendarBins | BusinessHourBins
 
 
 def parse_binsize(binsize: str) -> Bins:
@@ -107,6 +138,8 @@ def parse_binsize(binsize: str) -> Bins:
             raise ValueError(f"Bin size {binsize!r} is not a whole number of microseconds")
         return FixedBins(binsize, offset.nanos // 1000)
     code = offset.rule_code.partition("-")[0]
+    if code in ("bh", "cbh"):
+        return BusinessHourBins(binsize, offset.n)
     return CalendarBins(binsize, offset.n, _calendar(code, offset), code in _LABELLED_BY_END)
 
 

@@ -1,13 +1,18 @@
 """Reading the times that devices write as text. Text that does not fit gives null."""
 
-from pyspark.sql import Column
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionmill.functions.clock import from_micros, quotient
 
+Reader = Callable[[Column], Column]
+
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO = rf"\d{{4}}-\d\d-\d\d[ T]{_CLOCK}"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_OPTIONAL_CLOCK = rf"(?:[ T](?<clock>\d\d?:\d\d(?::\d\d(?:\.\d+)?)?){_ZONE}?)?"
 
 
 def plain_iso_time(text: Column) -> Column:
@@ -31,9 +36,23 @@ def nanos_time(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d+\z"), from_micros(quotient(text.try_cast("bigint"), 1000)))
 
 
-# No text is valid in more than one of these.
+def _date_and_optional_clock(date: str) -> Reader:
+    pattern, iso = rf"\A{date}{_OPTIONAL_CLOCK}\z", "${year}-${month}-${day} ${clock}"
+    return lambda text: F.when(text.rlike(pattern), _cast(F.regexp_replace(text, pattern, iso)))
+
+
+# The formats that can be asked for by name. No text is valid in more than one of these.
 TIME_FORMATS = {"iso": iso_time, "month_first": month_first_time, "nanos": nanos_time}
 
+# The formats that are recognised unasked. They exclude each other too, and their clock may be
+# absent, lack its seconds or leading zero, or end in a zone.
+KNOWN_FORMATS = {
+    "iso": _date_and_optional_clock(r"(?<year>\d{4})-(?<month>\d\d)-(?<day>\d\d)"),
+    "year_first": _date_and_optional_clock(r"(?<year>\d{4})/(?<month>\d\d)/(?<day>\d\d)"),
+    "month_first": _date_and_optional_clock(r"(?<month>\d\d?)/(?<day>\d\d?)/(?<year>\d{4})"),
+    "nanos": nanos_time,
+}
+
 
 def time_in_format(text: Column, time_format: str) -> Column:
     """Read ``text`` by a name from ``TIME_FORMATS`` or by a Spark datetime pattern."""
@@ -43,5 +62,13 @@ def time_in_format(text: Column, time_format: str) -> Column:
     return F.from_csv(text, "time timestamp_ntz", whole_text)["time"]
 
 
+def read_in_any_format(rows: DataFrame, text: str, formats: Mapping[str, Reader]) -> DataFrame:
+    """Add the ``sample_time`` in the column ``text``, and as ``_format`` the number of its format."""
+    readings = {f"_as_{name}": read(F.col(text)) for name, read in formats.items()}
+    numbers = (F.when(F.isnotnull(name), number) for number, name in enumerate(readings))
+    columns = {"sample_time": F.coalesce(*readings), "_format": F.coalesce(*numbers)}
+    return rows.withColumns(readings).withColumns(columns).drop(*readings)
+
+
 def _cast(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")

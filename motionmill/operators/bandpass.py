@@ -25,7 +25,7 @@ from motionmill.functions.clock import quotient
 from motionmill.functions.magnitude import has_axes
 from motionmill.operators.filter_tasks import FilterTasks, nulls_of
 from motionmill.schema import AXES, RECORDING, require_columns
-from motionmill.session import block_rows, shuffle_tasks
+from motionmill.session import block_rows, index_step, shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise
 
@@ -67,6 +67,7 @@ def bandpass_tuned(
     band: Passband = DEFAULT_BAND,
     columns: Sequence[str] = AXES,
     keys: Sequence[str] = RECORDING,
+    neighbours: bool = False,
 ) -> DataFrame:
     """:func:`bandpass` with settings that differ by key, or with several settings per key.
 
@@ -74,8 +75,11 @@ def bandpass_tuned(
     and ``sample_rate`` it adds take the place of those in ``band``. It may drop a key, or repeat it
     with distinct values to run several filters on one shuffle of the samples. All columns that it
     adds appear in the result.
+
+    ``neighbours`` adds ``prev_<column>`` and ``next_<column>`` without another shuffle, and
+    ``at_seam`` for the first and last sample of each block, where one of the two is left null.
     """
-    job = _FilterJob(samples, band, columns, keys, tune)
+    job = _FilterJob(samples, band, columns, keys, tune, neighbours)
     return job.filtered(job.start_states(job.block_states()))
 
 
@@ -123,18 +127,23 @@ class _FilterJob:
         columns: Sequence[str],
         keys: Sequence[str],
         tune: Tuning | None = None,
+        neighbours: bool = False,
     ) -> None:
         require_columns(samples, [*keys, "sample_idx", *columns])
         samples = samples.withColumns({name: F.col(name).cast("double") for name in columns})
         carried = [name for name in samples.columns if name not in (*keys, "sample_idx", *columns)]
         self._keys = list(keys)
         self._size = min(block_rows(samples), _MAX_BLOCK_ROWS)
-        rows = samples.withColumn("_block", quotient("sample_idx", self._size))
-        self._blocks = _pack(rows, keys, columns, carried)
+        block = quotient("sample_idx", self._size * index_step(samples))
+        self._blocks = _pack(samples.withColumn("_block", block), keys, columns, carried)
         self._tuned = tune(self._blocks) if tune else self._blocks
         added = [field for field in self._tuned.schema if field.name not in self._blocks.columns]
         self._run = [*keys, *(field.name for field in added)]
         self._result = StructType([*samples.schema, *added]).toNullable()
+        if neighbours:
+            self._result.add("at_seam", "boolean")
+            for name in columns:
+                self._result.add(f"prev_{name}", "double").add(f"next_{name}", "double")
         self._tasks = FilterTasks(band, self._run, list(columns), carried, self._result.names)
 
     def block_states(self) -> DataFrame:

@@ -7,12 +7,12 @@ recording costs no more than many short ones.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from motionmill.functions.bins import Bins, FixedBins, clock_width, parse_binsize
-from motionmill.functions.clock import bin_start, duration, to_micros
+from motionmill.functions.clock import MINUTE, bin_start, duration, to_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import added_sums, means_of_sums, sums
 from motionmill.operators.gaps import fill_gaps
@@ -143,7 +143,11 @@ def _rebin(
 ) -> DataFrame:
     """Add cells up into the bins of each size, told apart by their index ``_size``."""
     if any(bins.anchored for bins in sizes):
-        cells = with_group_values(cells, keys, {"_first": F.min("cell_start")})
+        # There are only half a million minutes in a year, however many samples they hold.
+        if math.gcd(*(bins.cell for bins in sizes)) >= MINUTE:
+            cells = cells.withColumn("_first", F.min("cell_start").over(Window.partitionBy(*keys)))
+        else:
+            cells = with_group_values(cells, keys, {"_first": F.min("cell_start")})
     placements = (
         F.struct(
             F.lit(size).alias("_size"),

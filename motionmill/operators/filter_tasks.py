@@ -78,8 +78,19 @@ class FilterTasks:
             columns["sample_idx"] = samples.matrix(["sample_idx"])[0]
             for name, values in zip(self.signals, output):
                 columns[name] = pa.array(values, from_pandas=True)
+            if "at_seam" in self.result:
+                columns |= self._neighbours(output, samples.block.to_numpy())
             yield pa.record_batch(columns).select(self.result)
 
+    def _neighbours(self, output: np.ndarray, block: np.ndarray) -> dict[str, pa.Array]:
+        is_first, is_last = np.diff(block, prepend=-1) != 0, np.diff(block, append=-1) != 0
+        columns = {"at_seam": pa.array(is_first | is_last)}
+        for name, values in zip(self.signals, output):
+            for side, shift, unknown in (("prev", 1, is_first), ("next", -1, is_last)):
+                shifted = np.where(unknown, np.nan, np.roll(values, shift))
+                columns[f"{side}_{name}"] = pa.array(shifted, from_pandas=True)
+        return columns
+
     def _by_design(self, batches: Batches) -> Iterator[tuple[BlockFilter, pa.RecordBatch]]:
         """Regroup blocks into portions that share their filter and fit the processor's cache."""
         for batch in batches:

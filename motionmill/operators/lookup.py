@@ -18,13 +18,15 @@ class Lookup:
 
     Its size is measured once. If it is small it is broadcast, and the large frame is not shuffled.
     Otherwise the busiest keys are salted in proportion to their rows. The table is read more than
-    once, so it should be stored or cheap to derive.
+    once, so it should be stored or cheap to derive. A table that is ``part_of`` a small lookup, in
+    rows and columns, is not measured again.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, on: Sequence[str], part_of: "Lookup | None" = None):
         self._table = table
         self._on = list(on)
-        self._is_small = _size_in_bytes(table) <= broadcast_bytes(table)
+        is_bounded = part_of is not None and part_of._is_small
+        self._is_small = is_bounded or _size_in_bytes(table) <= broadcast_bytes(table)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join of ``rows``; ``where`` narrows what matches."""

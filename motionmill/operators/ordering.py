@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from motionmill.functions.clock import quotient, to_micros
 from motionmill.schema import RECORDING
-from motionmill.session import block_rows
+from motionmill.session import block_rows, index_step
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class Ordering:
 
 def sample_order(samples: DataFrame, keys: Sequence[str] = RECORDING) -> Ordering:
     """The order in which the device wrote its samples."""
-    return Ordering(keys, "sample_idx", quotient("sample_idx", block_rows(samples)))
+    width = block_rows(samples) * index_step(samples)
+    return Ordering(keys, "sample_idx", quotient("sample_idx", width))
 
 
 def time_order(

@@ -8,7 +8,12 @@ from pyspark.sql.types import NumericType, StringType
 
 from motionmill.functions.clock import floor_to, from_micros, quotient
 from motionmill.functions.magnitude import finite
-from motionmill.functions.timetext import TIME_FORMATS, time_in_format
+from motionmill.functions.timetext import (
+    KNOWN_FORMATS,
+    TIME_FORMATS,
+    read_in_any_format,
+    time_in_format,
+)
 from motionmill.operators.lookup import Lookup
 from motionmill.refusals import Screened, screened
 from motionmill.schema import RECORDING, require_columns
@@ -16,19 +21,27 @@ from motionmill.sources.study import read_table
 from motionmill.workspace import materialise
 
 
-def with_wall_clock(samples: DataFrame, time_format: str | None = None) -> DataFrame:
+def with_wall_clock(
+    samples: DataFrame, time_format: str | None = None, keys: Sequence[str] | None = None
+) -> DataFrame:
     """Make ``sample_time`` a ``timestamp_ntz``, whatever type it was loaded as.
 
     Numbers are nanoseconds since 1970. Zoned timestamps are read on the session's clock. Text is
-    read by ``time_format`` or, without one, by any of the known formats; text that does not fit
-    fails the job. :func:`keep_readable_times` sets such recordings aside instead.
+    read by ``time_format``, and text that does not fit fails the job. Without a format, each
+    recording may use any of the known ones, but ``ValueError`` is raised if one mixes them.
+    :func:`keep_readable_times` sets such recordings aside instead. ``keys`` tell recordings apart,
+    and default to ``recording_id`` if there is one.
     """
     require_columns(samples, ["sample_time"])
     raw, kind = F.col("sample_time"), samples.schema["sample_time"].dataType
     if isinstance(kind, StringType):
-        formats = [time_format] if time_format else TIME_FORMATS
+        if time_format:
+            readings = [time_in_format(raw, time_format)]
+        else:
+            present = [name for name in RECORDING if name in samples.columns]
+            _require_one_format(samples, present if keys is None else keys)
+            readings = [read(raw) for read in KNOWN_FORMATS.values()]
         failure = F.raise_error(F.concat(F.lit("Cannot read the time "), raw))
-        readings = (time_in_format(raw, name) for name in formats)
         time = F.when(raw.isNotNull(), F.coalesce(*readings, failure))
     elif isinstance(kind, NumericType):
         time = from_micros(quotient(floor_to(finite(raw).cast("bigint"), 1000), 1000))
@@ -64,12 +77,21 @@ def keep_readable_times(samples: DataFrame, keys: Sequence[str] = RECORDING) ->
     return screened(kept, refused, "recordings with unreadable or mixed times")
 
 
+def _require_one_format(samples: DataFrame, keys: Sequence[str]) -> None:
+    texts = samples.select(*keys, F.col("sample_time").alias("_text"))
+    read = read_in_any_format(texts, "_text", KNOWN_FORMATS)
+    examples = read.groupBy(*keys).agg(
+        F.expr("min(_format) < max(_format) AS _mixed"),
+        F.expr("min_by(_text, _format) AS _one"),
+        F.expr("max_by(_text, _format) AS _other"),
+    )
+    if mixed := examples.where("_mixed").first():
+        raise ValueError(f"A recording mixes time formats: {mixed['_one']} and {mixed['_other']}")
+
+
 def _read_in_any_format(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     require_columns(samples, [*keys, "sample_idx", "time_text"])
-    readings = {f"_as_{name}": read(F.col("time_text")) for name, read in TIME_FORMATS.items()}
-    numbers = (F.when(F.isnotnull(name), number) for number, name in enumerate(readings))
-    columns = {"sample_time": F.coalesce(*readings), "_format": F.coalesce(*numbers)}
-    return samples.withColumns(readings).withColumns(columns).drop(*readings)
+    return read_in_any_format(samples, "time_text", TIME_FORMATS)
 
 
 def _formats_by_recording(read: DataFrame, keys: Sequence[str]) -> DataFrame:

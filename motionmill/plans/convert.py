@@ -21,11 +21,16 @@ from motionmill.operators.lookup import Lookup
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
 from motionmill.schema import AXES, EPOCH_VALUES, RECORDING
 from motionmill.sources import files, raw_csv
-from motionmill.sources.epoch_csv import read_epoch_csv, read_epoch_lines, write_epoch_csv
+from motionmill.sources.epoch_csv import (
+    blank_epoch_csv,
+    read_epoch_csv,
+    read_epoch_lines,
+    write_epoch_csv,
+)
 from motionmill.sources.lines import line_order, list_files, pending_batches, recording_of_file
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path
+from motionmill.workspace import materialise, scratch_path, short_lived
 
 _COUNTS = (*raw_csv.TALLY_COLUMNS, "n_epochs")
 LEDGER_SCHEMA = (
@@ -43,10 +48,11 @@ def convert_folder(
 ) -> DataFrame:
     """Convert every file under ``source``, replacing earlier output, and return its ledger rows.
 
-    A file with a malformed line is ``rejected`` and gets no epochs; the others are ``done``.
+    A file with a malformed line is ``rejected`` and gets no epochs; the others are ``done``. If a
+    recording has no epochs any more, its earlier file is replaced by one with only the header.
     """
     lines = raw_csv.read_lines(spark, source)
-    return _convert(lines, list_files(lines), output, settings, dialect)
+    return _convert(lines, list_files(lines), _with_output(spark, output), output, settings, dialect)
 
 
 def resume_folder(
@@ -63,10 +69,11 @@ def resume_folder(
     Progress is saved after every ``batch_size`` recordings. ``max_batches`` ends the run early,
     for instance to fit a maintenance window; the next call goes on from there.
     """
-    lines = raw_csv.read_lines(spark, source)
+    listing, earlier = list_files(raw_csv.read_lines(spark, source)), _with_output(spark, output)
     finished = read_ledger(spark, output).where(F.col("settings") == _describe(settings, dialect))
-    for batch, listing in islice(pending_batches(lines, finished, batch_size), max_batches):
-        _convert(batch, listing, output, settings, dialect)
+    for paths, batch in islice(pending_batches(listing, finished, batch_size), max_batches):
+        with short_lived(spark):
+            _convert(raw_csv.scan_files(spark, paths), batch, earlier, output, settings, dialect)
     return read_ledger(spark, output)
 
 
@@ -78,12 +85,10 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_converted(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the epoch files that the ledger vouches for.
-
-    Nothing is ever deleted, so a recording that is rejected now may still have an earlier file.
-    """
+    """The rows of the epoch files that the ledger vouches for, which half-written ones are not."""
     current = read_ledger(spark, output).where("n_epochs > 0").select(*RECORDING)
-    return Lookup(current, RECORDING).join(read_epoch_csv(spark, f"{output}/epochs"), "semi")
+    epochs = read_epoch_csv(spark, f"{output}/epochs", EPOCH_VALUES)
+    return Lookup(current, RECORDING).join(epochs, "semi")
 
 
 def epochs_of_lines(
@@ -94,36 +99,49 @@ def epochs_of_lines(
     The files are read once. Problems are counted beside the sums, and a file's epochs are dropped
     afterwards if it had any.
     """
-    samples = raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect)
+    parsed = raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect)
+    formats = ["_format"] if "_format" in parsed.columns else []
+    index = line_order().alias("sample_idx")
+    samples = parsed.select("file_key", "reason", *formats, index, "sample_time", *AXES)
     if settings.apply_filter:
         samples = _filter_lines(samples, settings.band())
-    bins = parse_binsize(settings.binsize)
-    counts = {"n_lines": F.count("*"), **raw_csv.problem_counts()}
-    added_counts = [F.sum(name).alias(name) for name in counts]
+    bins, kind = parse_binsize(settings.binsize), ["reason", *formats, "is_timed"]
+    first_line = F.min("sample_idx").alias("sample_idx")
     # Untimed lines must be counted too, and binning would drop them.
     cell = bin_start(F.coalesce("sample_time", from_micros(F.lit(0))), bins.cell)
     cells = materialise(
         samples.withColumns({"svm": svm(), "is_timed": F.isnotnull("sample_time")})
-        .groupBy("file_key", "is_timed", cell.alias("cell_start"))
-        .agg(*sums(EPOCH_VALUES), *(value.alias(name) for name, value in counts.items()))
-        .groupBy(recording_of_file(), "is_timed", "cell_start")
-        .agg(*added_sums(EPOCH_VALUES), *added_counts)
+        .groupBy("file_key", *kind, cell.alias("cell_start"))
+        .agg(*sums(EPOCH_VALUES), F.count("*").alias("lines"), first_line)
+        .groupBy(recording_of_file(), *kind, "cell_start")
+        .agg(*added_sums(EPOCH_VALUES), F.sum("lines").alias("lines"), first_line)
     )
-    tallies = cells.groupBy(*RECORDING).agg(*added_counts)
+    marked = raw_csv.mark_format_changes(cells, "sample_idx") if formats else cells
+    counts = {"n_lines": F.sum("lines"), **raw_csv.problem_counts(F.col("lines"))}
+    tallies = marked.groupBy(*RECORDING).agg(*(counts[name].alias(name) for name in counts))
     accepted, _ = raw_csv.drop_rejected(cells.where("is_timed"), tallies)
     return epochs_from_sums(accepted, bins, EPOCH_VALUES), tallies
 
 
-def _filter_lines(parsed: DataFrame, band: Passband) -> DataFrame:
+def _filter_lines(samples: DataFrame, band: Passband) -> DataFrame:
     """Bad lines form runs of their own, which is cheaper than a reason beside every sample."""
-    reason = F.expr("coalesce(reason, '') AS reason")
-    rows = parsed.select("file_key", reason, line_order().alias("sample_idx"), "sample_time", *AXES)
-    filtered = filter_axes(rows, band, ["file_key", "reason"])
+    filtered = filter_axes(samples.fillna({"reason": ""}), band, ["file_key", "reason"])
     return filtered.withColumn("reason", F.expr("nullif(reason, '')"))
 
 
+def _with_output(spark: SparkSession, output: str) -> DataFrame | None:
+    """The recordings that an earlier run left a file for, if there was such a run."""
+    folder = f"{output}/epochs"
+    return list_files(raw_csv.scan_files(spark, [folder])) if files.exists(spark, folder) else None
+
+
 def _convert(
-    lines: DataFrame, listing: DataFrame, output: str, settings: Settings, dialect: Dialect
+    lines: DataFrame,
+    listing: DataFrame,
+    earlier: DataFrame | None,
+    output: str,
+    settings: Settings,
+    dialect: Dialect,
 ) -> DataFrame:
     epochs, tallies = epochs_of_lines(lines, settings, dialect)
     epochs = materialise(epochs)
@@ -146,6 +164,9 @@ def _convert(
             F.current_timestamp().alias("converted_at"),
         )
     )
+    if earlier is not None:
+        emptied = earlier.join(entries.where("n_epochs = 0"), "recording_id", "semi")
+        blank_epoch_csv(emptied.select(*RECORDING).distinct(), f"{output}/epochs")
     entries.write.parquet(f"{output}/ledger", mode="append")
     return entries
 
@@ -159,5 +180,5 @@ def epoch_csv_export(spark: SparkSession, study_dir: str) -> DataFrame:
     samples = read_table(spark, study_dir, "logger_samples").drop("temperature", "lux")
     path = scratch_path(spark, "epoch-files")
     write_epoch_csv(preprocess(samples, Settings("1h", apply_filter=False)), path)
-    lines = read_epoch_lines(spark, path)
+    lines = read_epoch_lines(spark, path, EPOCH_VALUES)
     return lines.withColumn("recording_id", F.col("recording_id").cast("bigint"))

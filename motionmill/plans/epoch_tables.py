@@ -90,6 +90,12 @@ def epoch_business_periods(spark: SparkSession, study_dir: str) -> DataFrame:
     return _logger_epochs(spark, study_dir, ["B", "SMS", "QE-JAN"])
 
 
+def epoch_business_hours(spark: SparkSession, study_dir: str) -> DataFrame:
+    """The logger recordings per working hour; nights and weekends fall to the one before them."""
+    samples = read_table(spark, study_dir, "logger_samples").drop("temperature", "lux")
+    return preprocess(samples, Settings("BH", apply_filter=False))
+
+
 def _logger_epochs(spark: SparkSession, study_dir: str, binsizes: Sequence[str]) -> DataFrame:
     samples = read_table(spark, study_dir, "logger_samples")
     return epoch_means_at(with_svm(samples.select(*RECORDING, "sample_time", *AXES)), binsizes)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources import files, raw_csv
-from motionmill.sources.lines import number_lines, pending_batches
+from motionmill.sources.lines import list_files, pending_batches
 from motionmill.sources.raw_csv import PLAIN, Dialect
+from motionmill.workspace import short_lived
 
 _SCHEMAS = {
     "samples": "sample_idx bigint, sample_time timestamp_ntz, ax double, ay double, az double",
@@ -39,10 +40,12 @@ def ingest_folder(
     """
     accounts = _read(spark, output, "accounts")
     next_load = accounts.selectExpr("coalesce(max(load), 0) + 1").first()[0]
-    batches = pending_batches(raw_csv.read_lines(spark, source), accounts, batch_size)
-    for load, (lines, listing) in enumerate(batches, start=next_load):
-        for name, rows in zip(Ingested._fields, _sort_out(lines, listing, dialect)):
-            files.append_once(rows, f"{output}/{name}", load=load)
+    batches = pending_batches(list_files(raw_csv.read_lines(spark, source)), accounts, batch_size)
+    for load, (paths, listing) in enumerate(batches, start=next_load):
+        with short_lived(spark):
+            tables = _sort_out(raw_csv.scan_files(spark, paths), listing, dialect)
+            for name, rows in tables._asdict().items():
+                files.append_once(rows, f"{output}/{name}", load=load)
     return read_ingested(spark, output)
 
 
@@ -61,7 +64,7 @@ def _sort_out(lines: DataFrame, listing: DataFrame, dialect: Dialect) -> Ingeste
         "n_loaded": F.count_if(is_good),
         "n_quarantined": F.count("reason"),
     }
-    numbered, tallies = number_lines(parsed.drop("time_text"), counts)
+    numbered, tallies = raw_csv.number_parsed(parsed.drop("time_text"), counts)
     recordings = listing.select(*RECORDING).distinct()
     good, bad = numbered.where(is_good), numbered.where("reason IS NOT NULL")
     return Ingested(

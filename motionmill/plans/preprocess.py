@@ -1,5 +1,6 @@
 """The main job: band-pass the axes if asked, take each sample's magnitude, average per epoch."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,8 +26,8 @@ from motionmill.sources.study import read_table
 class Settings:
     """How recordings become epochs. Invalid settings raise ``ValueError`` before any work starts.
 
-    ``binsize`` is a pandas frequency. The rate and cutoffs are in Hz and matter only with the
-    filter on.
+    ``binsize`` is a pandas frequency. The rate and cutoffs are in Hz. They must be positive and in
+    order, and with the filter on the cutoffs must also lie below half the rate.
     """
 
     binsize: str = "3T"
@@ -37,6 +38,8 @@ class Settings:
 
     def __post_init__(self) -> None:
         parse_binsize(self.binsize)
+        if not (0 < self.low_cutoff < self.high_cutoff and 0 < self.sample_rate < math.inf):
+            raise ValueError(f"Need a positive rate and 0 < low cutoff < high cutoff: {self}")
         if self.apply_filter:
             self.band()
 
@@ -61,7 +64,7 @@ def preprocess(
     """
     order = ["sample_idx"] if settings.apply_filter else []
     require_columns(samples, [*keys, *order, "sample_time", *AXES])
-    timed = with_wall_clock(samples)
+    timed = with_wall_clock(samples, keys=keys)
     if settings.apply_filter:
         timed = filter_axes(timed, settings.band(), keys)
     return epoch_means(with_svm(timed), settings.binsize, keys)

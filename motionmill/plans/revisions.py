@@ -1,5 +1,7 @@
 """Applying later corrections to stored samples, and to the epochs that were made from them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from motionmill.functions.magnitude import svm
 from motionmill.operators.lookup import Lookup
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
 from motionmill.schema import AXES, RECORDING, require_columns
-from motionmill.sources.stored_table import StoredTable
+from motionmill.sources import files
+from motionmill.sources.stored_table import StoredTable, ranges_of
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path
 
 _SAMPLE = [*RECORDING, "sample_idx"]
 _READING = ["sample_time", *AXES]
+# About two days of samples at 100 Hz.
+_PERIOD = ranges_of("sample_idx", 24)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -40,24 +45,38 @@ class SampleStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.samples = StoredTable(spark, f"{path}/samples")
         self._revisions = StoredTable(spark, f"{path}/revisions")
+        self._reports = f"{path}/reports"
 
     def load(self, samples: DataFrame, change: str) -> None:
         """Add samples that the store does not have yet."""
-        self.samples.declare(samples.schema).append(samples, change)
+        self.samples.declare(samples.schema, _PERIOD).append(samples, change)
 
     def merge(self, revisions: DataFrame, change: str) -> DataFrame:
-        """Apply ``revisions`` and report, per revised sample, its state before and after."""
-        self._revisions.declare(revisions.schema).append(revisions, change)
-        revised = Lookup(materialise(revisions.select(*_SAMPLE).distinct()), _SAMPLE)
-        winners = materialise(winning_revisions(revised.join(self._revisions.read(), "semi")))
-        before = revised.join(self.samples.read(), "semi")
-        self.samples.replace(revised, lambda _: _new_readings(winners), change)
-        return _describe_changes(before, winners)
+        """Apply ``revisions`` and report, per revised sample, its state before and after.
+
+        The report is stored first, so a change that is run again returns the same one.
+        """
+        spark, report = revisions.sparkSession, f"{self._reports}/{change}"
+        self._revisions.declare(revisions.schema, _PERIOD).append(revisions, change)
+
+        def revise(stored: DataFrame) -> DataFrame:
+            revised = Lookup(revisions.select(*_SAMPLE), _SAMPLE)
+            history = revised.join(self._revisions.read(near=revisions), "semi")
+            winners = materialise(winning_revisions(history))
+            if not files.exists(spark, report):
+                draft = f"{self._reports}/draft.{uuid.uuid4().hex}"
+                _describe_changes(revised.join(stored, "semi"), winners).write.parquet(draft)
+                files.publish(spark, draft, report)
+            untouched = revised.join(stored, "anti")
+            return untouched.unionByName(_new_readings(winners), allowMissingColumns=True)
+
+        self.samples.merge(revisions, revise, change)
+        return spark.read.parquet(report)
 
 
 def store_epochs(table: StoredTable, samples: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Fill a new table with the epochs of unrevised samples."""
-    epochs = preprocess(samples, settings).withColumn("was_revised", F.lit(False))
+    epochs = materialise(preprocess(samples, settings).withColumn("was_revised", F.lit(False)))
     table.declare(epochs.schema).append(epochs, "first-load")
 
 
@@ -76,7 +95,7 @@ def refresh_epochs(
     revised = Lookup(revisions.select(*RECORDING).distinct(), RECORDING)
     corrected = apply_revisions(revised.join(samples, "semi"), revisions)
     epochs = preprocess(corrected, settings).withColumn("was_revised", F.lit(True))
-    table.replace(revised, lambda _: epochs, change)
+    table.merge(revisions, lambda stored: revised.join(stored, "anti").unionByName(epochs), change)
 
 
 def _new_readings(winners: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def worn_series(samples: DataFrame) -> DataFrame:
     bins = wear_bins(calibrated)
     worn = bins.where("is_worn").selectExpr(*RECORDING, "epoch_start AS wear_bin")
     epochs = svm_epochs(calibrated).withColumn("wear_bin", bin_start("epoch_start", width_of(bins)))
-    return impute_gaps(epochs.join(worn, [*RECORDING, "wear_bin"], "semi"))
+    return impute_gaps(epochs.join(worn, [*RECORDING, "wear_bin"], "semi"), empty_days=False)
 
 
 def summarise_study(samples: DataFrame, recordings: DataFrame, valid_hours: int = 16) -> DataFrame:

@@ -4,53 +4,99 @@ Beside its means, the table holds their sums and counts. A load is added to the
 touches, and the result is what one run over all samples would give.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import clock_width
 from motionmill.functions.clock import HOUR, MINUTE, from_micros, micros_between, to_micros
 from motionmill.functions.sums import added_sums, means_of_sums, sums
-from motionmill.operators.epochs import by_epoch, width_of
+from motionmill.operators.epochs import by_epoch, width_of, with_epoch_start
 from motionmill.operators.gaps import repeat_rows
-from motionmill.operators.lookup import Lookup
 from motionmill.operators.magnitude import with_svm
 from motionmill.schema import EPOCH_VALUES, RECORDING
-from motionmill.sources.stored_table import StoredTable
+from motionmill.sources.stored_table import StoredTable, months_of, ranges_of
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path
+from motionmill.workspace import materialise, scratch_path, short_lived, stage
 
 _EPOCH = [*RECORDING, "epoch_start"]
 _WORD = [*RECORDING, "word"]
 
 
+class SeenSamples:
+    """A stored record, at one bit each, of the samples that a feed like ``like`` has delivered."""
+
+    def __init__(self, like: DataFrame, path: str) -> None:
+        schema = like.selectExpr(*RECORDING, "0L AS word", "0L AS seen").schema
+        # A period is about a month of samples at 100 Hz.
+        self._table = StoredTable(like.sparkSession, path).declare(schema, ranges_of("word", 22))
+
+    def admit(self, samples: DataFrame, handle: Callable[[DataFrame], None], change: str) -> None:
+        """Call ``handle`` with the ``samples`` and ``is_new``, which marks each one's first delivery.
+
+        They are recorded only afterwards, so a change that is run again finds the same ones new.
+        One that was completed is skipped.
+        """
+        bits = samples.selectExpr(
+            "*", "shiftright(sample_idx, 6) AS word", "shiftleft(1L, int(sample_idx & 63)) AS bit"
+        )
+        arrival = ["received_at"] if "received_at" in samples.columns else []
+        previous = F.lag("bit", default=0).over(Window.partitionBy(*_WORD).orderBy("bit", *arrival))
+        is_new = (F.col("bit") != previous) & F.expr("coalesce(seen, 0) & bit = 0")
+
+        def record(stored: DataFrame) -> DataFrame:
+            marked = stage(bits.join(stored, _WORD, "left").withColumn("is_new", is_new), "batch")
+            handle(marked.select(*samples.columns, "is_new"))
+            words = stored.union(marked.select(*_WORD, "bit")).groupBy(*_WORD)
+            return words.agg(F.bit_or("seen").alias("seen"))
+
+        self._table.merge(bits, record, change)
+
+
 class RunningEpochs:
-    """A stored table of clock-aligned epochs for samples with the columns of ``like``."""
+    """A stored ``table`` of clock-aligned epochs for samples with the columns of ``like``."""
 
     def __init__(self, like: DataFrame, path: str, binsize: str) -> None:
         self._binsize = binsize
-        schema = self._combine(self._sum(like, 0)).schema
-        self._table = StoredTable(like.sparkSession, path).declare(schema)
-        if width_of(self._table.read()) != clock_width(binsize):
+        self._spans = StoredTable(like.sparkSession, f"{path}/spans")
+        self.table = StoredTable(like.sparkSession, path)
+        if not self.table.version():
+            self.table.declare(self._combine(self._sum(like, 0)).schema, months_of("epoch_start"))
+        if width_of(self.table.read()) != clock_width(binsize):
             raise ValueError(f"The epochs in {path} do not have the bin size {binsize}")
 
-    def add(self, samples: DataFrame, load: int, keep_empty: bool = False) -> None:
+    def add(self, samples: DataFrame, load: int, times: DataFrame | None = None) -> None:
         """Add the samples of a numbered ``load``, unless that load is in the table already.
 
-        ``keep_empty`` also stores the empty epochs between a recording's first and last.
+        Their times are read once more, from ``times`` if that is cheaper than from the samples.
         """
-        change = f"load-{load}"
-        if self._table.has_applied(change):
-            return
+        near = with_epoch_start(samples if times is None else times, self._binsize)
+        self._add_sums(self._sum(samples, load), near, load)
+
+    def add_unbroken(self, samples: DataFrame, load: int) -> None:
+        """:meth:`add`, and also store the empty epochs between a recording's first and last."""
         touched = materialise(self._sum(samples, load))
-        added = touched
-        if keep_empty:
-            added = touched.unionByName(self._newly_spanned(touched), allowMissingColumns=True)
-        self._table.replace(
-            Lookup(touched.select(*_EPOCH), _EPOCH),
-            lambda stored: self._combine(stored.select(*added.columns).unionByName(added)),
-            change,
+        spans = touched.groupBy(*RECORDING).agg(
+            to_micros(F.min("epoch_start")).alias("since"),
+            (to_micros(F.max("epoch_start")) + clock_width(self._binsize)).alias("until"),
         )
 
+        def widen(stored: DataFrame) -> DataFrame:
+            empty = self._newly_spanned(spans, stored)
+            added = touched.unionByName(empty, allowMissingColumns=True)
+            self._add_sums(added, added, load)
+            both = stored.union(spans).groupBy(*RECORDING)
+            return both.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+        self._spans.declare(spans.schema).merge(touched, widen, f"load-{load}")
+
+    def _add_sums(self, added: DataFrame, near: DataFrame, load: int) -> None:
+        def update(stored: DataFrame) -> DataFrame:
+            return self._combine(stored.select(*added.columns).unionByName(added))
+
+        self.table.merge(near, update, f"load-{load}")
+
     def _sum(self, samples: DataFrame, load: int) -> DataFrame:
         return by_epoch(with_svm(samples), self._binsize).agg(
             F.count("*").alias("n_samples"), F.lit(load).alias("last_load"), *sums(EPOCH_VALUES)
@@ -65,20 +111,12 @@ class RunningEpochs:
         )
         return totals.select("*", *means_of_sums(EPOCH_VALUES))
 
-    def _newly_spanned(self, touched: DataFrame) -> DataFrame:
-        """An empty row for every epoch by which ``touched`` extends a recording at either end."""
+    def _newly_spanned(self, spans: DataFrame, earlier: DataFrame) -> DataFrame:
+        """An empty row for every epoch by which ``spans`` extend a recording at either end."""
         width = clock_width(self._binsize)
-
-        def span(epochs: DataFrame, name: str) -> DataFrame:
-            return epochs.groupBy(*RECORDING).agg(
-                to_micros(F.min("epoch_start")).alias(f"{name}_from"),
-                (to_micros(F.max("epoch_start")) + width).alias(f"{name}_until"),
-            )
-
-        spans = span(touched, "new").join(span(self._table.read(), "old"), [*RECORDING], "left")
-        extensions = spans.selectExpr(
-            *RECORDING,
-            "stack(2, new_from, coalesce(old_from, new_until), old_until, new_until) (at, until)",
+        both = spans.join(earlier.toDF(*RECORDING, "old_since", "old_until"), [*RECORDING], "left")
+        extensions = both.selectExpr(
+            *RECORDING, "stack(2, since, coalesce(old_since, until), old_until, until) (at, until)"
         ).where("at < until")
         epochs = repeat_rows(extensions, RECORDING, F.expr(f"(until - at) div {width}"), "nth")
         start = from_micros(F.expr(f"at + nth * {width}")).alias("epoch_start")
@@ -98,18 +136,9 @@ def upsert_epochs(samples: DataFrame, load: int, output: str, binsize: str = "3m
     of earlier loads at one bit each.
     """
     epochs = RunningEpochs(samples, f"{output}/epochs", binsize)
-    bits = samples.selectExpr(
-        "*", "shiftright(sample_idx, 6) AS word", "shiftleft(1L, int(sample_idx & 63)) AS bit"
-    )
-    words = materialise(bits.groupBy(*_WORD).agg(F.bit_or("bit").alias("seen")))
-    seen = StoredTable(samples.sparkSession, f"{output}/seen").declare(words.schema)
-    earlier = Lookup(words.select(*_WORD), _WORD).join(seen.read(), "semi")
-    known = materialise(earlier.groupBy(*_WORD).agg(F.bit_or("seen").alias("seen")))
-    distinct = bits.dropDuplicates([*RECORDING, "sample_idx"])
-    fresh = Lookup(known, _WORD).join(distinct, "anti", F.expr("seen & bit != 0"))
-    # The samples are marked as seen last, so that a load that is run again still finds them fresh.
-    epochs.add(fresh, load, keep_empty=True)
-    seen.append(words, f"load-{load}")
+    seen = SeenSamples(samples, f"{output}/seen")
+    with short_lived(samples.sparkSession):
+        seen.admit(samples, lambda rows: epochs.add_unbroken(rows.where("is_new"), load), str(load))
 
 
 def load_by_delay() -> Column:

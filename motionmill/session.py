@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_ROWS = "spark.motionmill.blockRows"
 BROADCAST_BYTES = "spark.motionmill.broadcastBytes"
+INDEX_STEP = "spark.motionmill.indexStep"
 
 
 def block_rows(frame: DataFrame) -> int:
@@ -13,6 +14,14 @@ def block_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BLOCK_ROWS, "65536"))
 
 
+def index_step(frame: DataFrame) -> int:
+    """How far ``sample_idx`` usually rises from one sample to the next. It only sizes blocks."""
+    step = int(frame.sparkSession.conf.get(INDEX_STEP, "1"))
+    if not 1 <= step <= 10**8:
+        raise ValueError(f"{INDEX_STEP} must be between 1 and 100,000,000")
+    return step
+
+
 def broadcast_bytes(frame: DataFrame) -> int:
     """The largest measured size at which a lookup table is sent to every executor."""
     return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))

@@ -44,22 +44,41 @@ def write_epoch_csv(epochs: DataFrame, path: str, keys: Sequence[str] = RECORDIN
     replacing_partitions(lines, *keys).csv(path, header=True)
 
 
+def blank_epoch_csv(recordings: DataFrame, path: str) -> None:
+    """Replace the file of each row of ``recordings``, which are keys, by one with only a header."""
+    header = recordings.select("*", *(F.lit(title).alias(title) for title in HEADER.values()))
+    replacing_partitions(header, *recordings.columns).csv(path)
+
+
 def read_epoch_csv(
-    spark: SparkSession, path: str, values: Sequence[str] = EPOCH_VALUES
+    spark: SparkSession, path: str, values: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a folder of epoch files back. ``recording_id`` comes from the paths and is text."""
+    """Read a folder of epoch files back. ``recording_id`` comes from the paths and is text.
+
+    All files must have the same ``values``, which by default are taken from a header.
+    """
+    values = values or _values_in_header(spark, path)
     start = F.col("time_text").cast("timestamp_ntz").alias("epoch_start")
     return _scan(spark, path, values).select(*RECORDING, start, *values)
 
 
 def read_epoch_lines(
-    spark: SparkSession, path: str, values: Sequence[str] = EPOCH_VALUES
+    spark: SparkSession, path: str, values: Sequence[str] | None = None
 ) -> DataFrame:
     """The data lines as written: ``file_line``, where the header is 1, and ``time_text``."""
+    values = values or _values_in_header(spark, path)
     numbered, _ = number_lines(with_origin(_scan(spark, path, values)).drop(*RECORDING))
     return numbered.select(*RECORDING, F.expr("line_idx + 2 AS file_line"), "time_text", *values)
 
 
+def _values_in_header(spark: SparkSession, path: str) -> Sequence[str]:
+    header = spark.read.text(path).where(F.col("value").startswith(HEADER["epoch_start"])).first()
+    if header is None:
+        return EPOCH_VALUES
+    names = {title: name for name, title in HEADER.items()}
+    return [names.get(title, title) for title in header.value.split(",")[1:]]
+
+
 def _scan(spark: SparkSession, path: str, values: Sequence[str]) -> DataFrame:
     numbers = (f"`{name}` double" for name in values)
     schema = ", ".join(["time string", *numbers, "recording_id string"])

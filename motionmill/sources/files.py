@@ -56,6 +56,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless the path exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

@@ -4,15 +4,17 @@ Each file holds one recording. It is named after it, as in ``P017.csv``, or is t
 folder ``recording_id=P017``, which is how Spark writes a file per key.
 """
 
+import re
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import so_far
-from motionmill.workspace import materialise, stage
+from motionmill.sources.files import exists
+from motionmill.workspace import materialise, scratch_path, stage
 
 _SPLIT = ("file_key", "split_start")
 _FOLDER_PREFIX = "recording_id="
@@ -77,8 +79,12 @@ def number_lines(
 
 def list_files(lines: DataFrame) -> DataFrame:
     """``source_file`` and ``recording_id`` of the files behind ``lines``, the empty ones too."""
-    paths = pa.array([path.replace(":///", ":/") for path in lines.inputFiles()], pa.string())
-    listing = lines.sparkSession.createDataFrame(pa.table({"source_file": paths}))
+    # A scan has no row for an empty file. Spark's own listing does, and it stays inside the JVM.
+    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles())
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    listing = listing.selectExpr("replace(value, ':///', ':/') AS source_file")
     return listing.withColumn("file_key", _file_key()).select("source_file", recording_of_file())
 
 
@@ -91,21 +97,26 @@ def require_one_file_each(lines: DataFrame) -> None:
 
 
 def pending_batches(
-    lines: DataFrame, finished: DataFrame, batch_size: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The lines and the listing of ``batch_size`` recordings at a time, but for ``finished`` ones.
+    listing: DataFrame, finished: DataFrame, batch_size: int
+) -> Iterator[tuple[list[str], DataFrame]]:
+    """The paths and the listing of ``batch_size`` recordings at a time, but for ``finished`` ones.
 
-    Spark applies a filter on the path to its listing, so a batch opens only its own files.
+    The batches are numbered and stored once, so the cost of each does not grow with the folder.
     """
-    pending = materialise(list_files(lines).join(finished, "recording_id", "anti"))
-    last = ""
-    while True:
-        batch = pending.where(F.col("recording_id") > last).sort("recording_id").limit(batch_size)
-        last, paths = batch.agg(F.max("recording_id"), F.collect_list("source_file")).first()
-        if not paths:
-            return
-        in_batch = F.col("source_file").isin(paths)
-        yield lines.where(in_batch), pending.where(in_batch)
+    spark, folder = listing.sparkSession, scratch_path(listing.sparkSession, "batches")
+    place = F.row_number().over(Window.orderBy("recording_id")) - 1
+    pending = listing.join(finished, "recording_id", "anti")
+    pending.withColumn("batch", F.floor(place / batch_size)).write.parquet(folder, partitionBy="batch")
+    number = 0
+    while exists(spark, path := f"{folder}/batch={number}"):
+        batch = spark.read.schema(pending.schema).parquet(path)
+        yield [_literal_path(row.source_file) for row in batch.collect()], batch
+        number += 1
+
+
+def _literal_path(url: str) -> str:
+    """A listed file as readers take it: without percent escapes, and not to be read as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url))
 
 
 def _file_key() -> Column:

@@ -5,17 +5,24 @@ uncounted and accepts numbers such as ``1d``, so it could not account for every
 """
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.functions.timetext import plain_iso_time, time_in_format
+from motionmill.functions.timetext import (
+    KNOWN_FORMATS,
+    plain_iso_time,
+    read_in_any_format,
+    time_in_format,
+)
 from motionmill.operators.lookup import Lookup
 from motionmill.refusals import Screened, screened
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources.lines import number_lines, require_one_file_each, with_origin
+from motionmill.workspace import materialise
 
 LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
@@ -24,6 +31,12 @@ TALLY_COLUMNS = ("n_lines", "n_bad_lines", *(f"n_{problem}" for problem in PROBL
 TALLY_SCHEMA = ", ".join(["recording_id string", *(f"{name} bigint" for name in TALLY_COLUMNS)])
 # The ways in which devices and export tools write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+# Further ways, of spreadsheets, data frames and C libraries.
+RARER_MISSING_TOKENS = (
+    *("n/a", "#NA", "#N/A", "#N/A N/A", "<NA>"),
+    *("-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+AUTO = "auto"
 
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -33,32 +46,44 @@ class Dialect:
     """How a fleet writes its files.
 
     ``time_format`` is ``iso`` (which allows a zone), ``month_first``, ``nanos`` or a Spark datetime
-    pattern. Without it, times must be plain ISO text. ``padding`` lists the characters that are
-    trimmed from each field; add a double quote for files that quote their fields.
+    pattern. With ``auto``, each file has the known format of its first time. Without it, times must
+    be plain ISO text. If fields may be ``quoted``, an enclosing pair of double quotes is removed.
+    ``padding`` lists the characters that are then trimmed from each field.
     """
 
     time_format: str | None = None
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     padding: str = " "
+    quoted: bool = False
 
-    def read_time(self, text: Column) -> Column:
-        """The time that a field holds, or null if it is not valid in this dialect."""
-        return time_in_format(text, self.time_format) if self.time_format else plain_iso_time(text)
+    def with_time(self, lines: DataFrame) -> DataFrame:
+        """Add the ``sample_time`` in ``time_text``, which is null if that is not valid here."""
+        if self.time_format == AUTO:
+            return read_in_any_format(lines, "time_text", KNOWN_FORMATS)
+        text = F.col("time_text")
+        time = time_in_format(text, self.time_format) if self.time_format else plain_iso_time(text)
+        return lines.withColumn("sample_time", time)
 
 
 PLAIN = Dialect()
+MIXED_FLEET = Dialect(AUTO, MISSING_TOKENS + RARER_MISSING_TOKENS, quoted=True)
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line of a file, a glob or all files under a folder."""
     try:
-        scan = spark.read.schema(LINE_SCHEMA).text(source, recursiveFileLookup=True)
+        lines = scan_files(spark, [source])
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The source does not exist: {source}") from error
         raise
-    require_one_file_each(scan)
-    return with_origin(scan)
+    require_one_file_each(lines)
+    return lines
+
+
+def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """:func:`read_lines` for files that were listed and checked before."""
+    return with_origin(spark.read.schema(LINE_SCHEMA).text(paths, recursiveFileLookup=True))
 
 
 def is_blank() -> Column:
@@ -69,36 +94,57 @@ def is_blank() -> Column:
 def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     """Add ``time_text``, ``sample_time``, the axes, and the first of ``PROBLEMS`` as ``reason``.
 
-    Fields that are absent or hold a missing token are null.
+    Fields that are absent or hold a missing token are null. Where formats are found and not given,
+    each time's ``_format`` is added too, for :func:`mark_format_changes`.
     """
     # Spark has a much faster path for spaces, which it takes only if no characters are named.
     trimmed = None if dialect.padding == " " else F.lit(dialect.padding)
 
     def field(index: int) -> Column:
-        text = F.trim(F.get("_fields", index), trimmed)
+        text = F.get("_fields", index)
+        if dialect.quoted:
+            text = F.when(text.like('"%"'), F.substring(text, 2, F.length(text) - 2)).otherwise(text)
+        text = F.trim(text, trimmed)
         return F.when(~text.isin(*dialect.missing_tokens), text)
 
     value = "|".join([_NUMBER, *map(re.escape, dialect.missing_tokens)])
     pad = f"[{re.escape(dialect.padding)}]*+"
+    value = f"{pad}(?:{value}){pad}"
+    if dialect.quoted:
+        value = f'(?:{value}|"{value}")'
     checks = (
         F.size("_fields") > 4,
-        ~F.col("line_text").rlike(rf"\A[^,]*+(?:,{pad}(?:{value}){pad}){{0,3}}\z"),
+        ~F.col("line_text").rlike(rf"\A[^,]*+(?:,{value}){{0,3}}\z"),
         F.expr("time_text IS NOT NULL AND sample_time IS NULL"),
     )
     axes = {axis: field(index).try_cast("double") for index, axis in enumerate(AXES, start=1)}
-    return (
-        lines.withColumn("_fields", F.split("line_text", ",", 5))
-        .withColumns({"time_text": field(0), **axes})
-        .withColumn("sample_time", dialect.read_time(F.col("time_text")))
-        .withColumn("reason", F.coalesce(*map(F.when, checks, PROBLEMS)))
-        .drop("_fields")
-    )
+    fields = lines.withColumn("_fields", F.split("line_text", ",", 5))
+    timed = dialect.with_time(fields.withColumns({"time_text": field(0), **axes}))
+    return timed.withColumn("reason", F.coalesce(*map(F.when, checks, PROBLEMS))).drop("_fields")
+
+
+def mark_format_changes(rows: DataFrame, order: str) -> DataFrame:
+    """Give ``bad_time`` as the reason where ``_format`` is not that of the recording's first time."""
+    first = F.expr(f"min_by(_format, nvl2(_format, {order}, NULL)) AS _first_format")
+    formats = Lookup(materialise(rows.groupBy(*RECORDING).agg(first)), RECORDING)
+    reason = F.expr("coalesce(reason, if(_format != _first_format, 'bad_time', NULL))")
+    return formats.join(rows).withColumn("reason", reason).drop("_format", "_first_format")
+
+
+def number_parsed(parsed: DataFrame, counts: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """:func:`number_lines` for parsed lines, with changes of format counted as problems."""
+    numbered, tallies = number_lines(parsed, counts)
+    if "_format" not in parsed.columns:
+        return numbered, tallies
+    marked, counts = mark_format_changes(numbered, "line_idx"), {"n_lines": F.count("*"), **counts}
+    return marked, marked.groupBy(*RECORDING).agg(*(counts[name].alias(name) for name in counts))
 
 
-def problem_counts() -> dict[str, Column]:
-    """Aggregates over parsed lines: ``n_bad_lines``, and ``n_<problem>`` for each kind."""
-    kinds = {f"n_{problem}": F.count_if(F.col("reason") == problem) for problem in PROBLEMS}
-    return {"n_bad_lines": F.count("reason"), **kinds}
+def problem_counts(lines: Column | int = 1) -> dict[str, Column]:
+    """The aggregates ``n_bad_lines`` and ``n_<problem>``, where a row stands for ``lines``."""
+    kinds = {f"n_{problem}": F.col("reason") == problem for problem in PROBLEMS}
+    kinds = {"n_bad_lines": F.isnotnull("reason"), **kinds}
+    return {name: F.sum(F.when(holds, lines).otherwise(0)) for name, holds in kinds.items()}
 
 
 def drop_rejected(rows: DataFrame, tallies: DataFrame) -> Screened:
@@ -118,11 +164,11 @@ def read_untimed_samples(spark: SparkSession, source: str, dialect: Dialect = PL
     """:func:`read_samples` with the time left unchecked, as ``time_text``."""
     parsed = parse_lines(read_lines(spark, source).where(~is_blank()), dialect)
     lenient = parsed.withColumn("reason", F.nullif("reason", F.lit("bad_time")))
-    return _accepted_in_order(lenient, "time_text")
+    return _accepted_in_order(lenient.drop("_format"), "time_text")
 
 
 def _accepted_in_order(parsed: DataFrame, time: str) -> Screened:
-    needed = parsed.select("file_key", "split_start", time, *AXES, "reason")
-    numbered, tallies = number_lines(needed, problem_counts())
+    needed = parsed.drop("line_text", *({"time_text", "sample_time"} - {time}))
+    numbered, tallies = number_parsed(needed, problem_counts())
     samples = numbered.selectExpr(*RECORDING, "line_idx AS sample_idx", time, *AXES)
     return drop_rejected(samples, tallies)

@@ -1,102 +1,134 @@
-"""A Parquet table that jobs can change safely, for clusters without a table format.
+"""A partitioned Parquet table into which batches are merged safely.
 
 Spark cannot overwrite files that it is reading, and an overwrite that fails loses data. So a change
-writes new files only, and then publishes a short list of the files that now make up the table. A
-change that stops midway is never seen. Each change has a name and is applied once, which makes
-retries and replayed stream batches harmless. A table has one writer at a time.
+writes the partitions that its batch falls in to a new folder, and then switches to them with one
+small pointer. Other partitions are neither read nor written, and a change that stops midway is
+never seen. Each change has a name and is applied once, which makes retries and replayed stream
+batches harmless. A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionmill.operators.lookup import Lookup
 from motionmill.sources import files
 
 
 class StoredTable:
-    """The table under ``path``. Superseded files stay there for readers that still use them."""
+    """The table under ``path``. Superseded partitions stay there for readers that still use them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._data = f"{path}/data"
-        self._versions = f"{path}/versions"
-
-    def declare(self, schema: StructType) -> "StoredTable":
-        """Create the table, empty, unless it exists."""
-        if not self.has_applied("declare"):
-            self._publish(schema.toNullable(), [], "declare")
+        self._spark, self._path = spark, path
+
+    def declare(self, schema: StructType, period: str = "0") -> "StoredTable":
+        """Create the table, empty, unless it exists.
+
+        A partition holds one bucket of recordings for one ``period``, which is SQL for a number
+        with few values. There are as many buckets as this session has shuffle partitions.
+        """
+        if not self.version():
+            buckets = self._spark.conf.get("spark.sql.shuffle.partitions")
+            partition = f"concat(pmod(xxhash64(string(recording_id)), {buckets}), '_', {period})"
+            layout = {"schema": schema.toNullable().jsonValue(), "partition": partition}
+            self._point(layout | {"folders": {}}, "declare")
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them after later changes."""
-        return self._scan(*self._current())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the partitions that the rows ``near`` fall in.
 
-    def has_applied(self, change: str) -> bool:
-        """Whether a change of this name is part of the table."""
-        if not re.fullmatch(r"[\w-]+", change):
-            raise ValueError(f"A change is named by letters, digits and dashes, not {change!r}")
-        return any(files.glob(self._spark, f"{self._versions}/*.{change}.json"))
+        The frame keeps showing them after later changes.
+        """
+        pointer = self._pointer(self.version())
+        return self._scan(pointer, set(pointer["folders"]) if near is None else _hit(pointer, near))
 
     def append(self, rows: DataFrame, change: str) -> None:
         """Add ``rows``."""
-        if not self.has_applied(change):
-            schema, parts = self._current()
-            self._publish(schema, parts + self._write(rows, schema), change)
+        self.merge(rows, lambda stored: stored.unionByName(rows), change)
 
-    def replace(
+    def merge(
         self,
-        matching: Lookup,
+        near: DataFrame,
         update: Callable[[DataFrame], DataFrame],
         change: str,
-        where: Column | None = None,
+        onward: bool = False,
     ) -> None:
-        """Take out the rows that join with ``matching`` and put in what ``update`` makes of them.
+        """Replace the partitions that the rows ``near`` fall in by what ``update`` makes of them.
 
-        Only the files that hold such a row are rewritten.
+        ``onward`` also takes all later periods of the same buckets.
         """
         if self.has_applied(change):
             return
-        schema, parts = self._current()
-        touched = self._parts_matching(schema, parts, matching, where) if parts else set()
-        rows = self._scan(schema, sorted(touched))
-        replaced = update(matching.join(rows, "semi", where)).select(*schema.names)
-        written = self._write(matching.join(rows, "anti", where).unionByName(replaced), schema)
-        self._publish(schema, [part for part in parts if part not in touched] + written, change)
-
-    def _parts_matching(
-        self, schema: StructType, parts: list[str], matching: Lookup, where: Column | None
-    ) -> set[str]:
-        part = F.substring_index("_metadata.file_path", "/", -2)
-        hits = matching.join(self._scan(schema, parts).withColumn("_part", part), "semi", where)
-        return set(hits.agg(F.collect_set("_part")).first()[0])
-
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._data}/{part}" for part in parts))
-
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
-        folder = uuid.uuid4().hex
-        rows.to(schema).write.parquet(f"{self._data}/{folder}")
-        names = files.glob(self._spark, f"{self._data}/{folder}/part-*")
-        return [f"{folder}/{name}" for name in names]
-
-    def _latest_version(self) -> str | None:
-        return next(files.glob(self._spark, f"{self._versions}/*.json"), None)
-
-    def _current(self) -> tuple[StructType, list[str]]:
-        latest = self._latest_version()
-        if latest is None:
-            raise FileNotFoundError(f"No table has been stored in {self._versions}")
-        version = json.loads(files.read_text(self._spark, f"{self._versions}/{latest}"))
-        return StructType.fromJson(version["schema"]), version["parts"]
-
-    def _publish(self, schema: StructType, parts: list[str], change: str) -> None:
-        number = int((self._latest_version() or "0").partition(".")[0]) + 1
-        path = f"{self._versions}/{number:010}.{change}.json"
-        version = {"schema": schema.jsonValue(), "parts": parts}
-        files.publish_text(self._spark, path, json.dumps(version))
+        pointer, folder = self._pointer(self.version()), uuid.uuid4().hex
+        touched = _hit(pointer, near)
+        if onward:
+            firsts = dict(sorted(map(_bucket_and_period, touched), reverse=True))
+            stored = ((name, *_bucket_and_period(name)) for name in pointer["folders"])
+            touched |= {name for name, bucket, at in stored if at > firsts.get(bucket, at)}
+        before = self._scan(pointer, touched)
+        rows = update(before).to(before.schema).withColumn("part", F.expr(pointer["partition"]))
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(tasks, "part").write.parquet(f"{self._path}/{folder}", partitionBy="part")
+
+        names = files.glob(self._spark, f"{self._path}/{folder}/part=*")
+        written = {name.removeprefix("part="): folder for name in names}
+        others = {name: place for name, place in pointer["folders"].items() if name not in touched}
+        if not others.keys().isdisjoint(written):
+            raise ValueError(f"Change {change} has rows for partitions that it did not read")
+        self._point(pointer | {"folders": others | written}, change)
+
+    def has_applied(self, change: str) -> bool:
+        """Whether a change of this name is part of the table."""
+        if not re.fullmatch(r"[\w-]+", change):
+            raise ValueError(f"A change is named by letters, digits and dashes, not {change!r}")
+        attempts = map(int, files.glob(self._spark, f"{self._path}/changes/{change}/[0-9]*"))
+        return any(self._exists(n) and self._pointer(n)["change"] == change for n in attempts)
+
+    def version(self) -> int:
+        """The number of the current pointer, found by bisection; 0 if there is no table."""
+        beyond = 1
+        while self._exists(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._exists(n))
+
+    def _exists(self, version: int) -> bool:
+        return files.exists(self._spark, f"{self._path}/pointers/{version}.json")
+
+    def _pointer(self, version: int) -> dict:
+        if not version:
+            raise FileNotFoundError(f"No table has been stored in {self._path}")
+        return json.loads(files.read_text(self._spark, f"{self._path}/pointers/{version}.json"))
+
+    def _point(self, pointer: dict, change: str) -> None:
+        version = self.version() + 1
+        files.touch(self._spark, f"{self._path}/changes/{change}/{version}")
+        text = json.dumps(pointer | {"change": change})
+        files.publish_text(self._spark, f"{self._path}/pointers/{version}.json", text)
+
+    def _scan(self, pointer: dict, partitions: set[str]) -> DataFrame:
+        folders = pointer["folders"]
+        paths = (f"{self._path}/{folders[name]}/part={name}" for name in partitions & folders.keys())
+        return self._spark.read.schema(StructType.fromJson(pointer["schema"])).parquet(*paths)
+
+
+def months_of(time: str) -> str:
+    """A ``period`` for tables that grow with time."""
+    return f"12 * year({time}) + month({time})"
+
+
+def ranges_of(index: str, bits: int) -> str:
+    """A ``period`` for tables that grow with an index. It wraps, since indices may have holes."""
+    return f"shiftright({index}, {bits}) & 63"
+
+
+def _hit(pointer: dict, rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.selectExpr(pointer["partition"]).distinct().collect()}
+
+
+def _bucket_and_period(partition: str) -> tuple[int, ...]:
+    return tuple(map(int, partition.split("_")))

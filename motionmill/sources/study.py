@@ -25,6 +25,7 @@ TABLES = {
         "recording_id bigint, sample_idx bigint, time_text string, ax double, ay double, az double"
     ),
     "csv_lines": "recording_id bigint, line_no bigint, line_text string",
+    "dialect_lines": "recording_id bigint, line_no bigint, line_text string",
     "sample_revisions": (
         f"revision_id bigint, revised_at timestamp_ntz, is_deleted boolean, {SAMPLE_SCHEMA}"
     ),

@@ -1,20 +1,17 @@
-"""What the streaming jobs share: their source, their event time and the way they are started."""
+"""What the streaming jobs share: their source and the way they are started."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from motionmill.functions.clock import DAY, MINUTE, from_micros, micros_between, to_micros
-from motionmill.schema import RECORDING
-from motionmill.workspace import materialise
+from motionmill.functions.clock import MINUTE, micros_between
+from motionmill.plans.upsert import SeenSamples
+from motionmill.workspace import short_lived
 
 LATE_AFTER = 10 * MINUTE
-REDELIVERED_WITHIN = "10 minutes"
 
-# A watermark begins at 1970 and would drop the times of a clock that was reset to just before.
-_FROM_YEAR_ONE = 719_162 * DAY
+Handler = Callable[[DataFrame, int], None]
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
@@ -22,56 +19,38 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, kind: str = "par
     return spark.readStream.load(folder, kind, schema, recursiveFileLookup=True)
 
 
-def as_event_time(wall_clock: str) -> Column:
-    """A zoned timestamp, as watermarks need, that keeps step with the wall clock in any session."""
-    return F.timestamp_micros(to_micros(wall_clock) + _FROM_YEAR_ONE)
-
-
-def as_wall_clock(event_time: Column) -> Column:
-    """The inverse of :func:`as_event_time`."""
-    return from_micros(F.unix_micros(event_time) - _FROM_YEAR_ONE)
+def is_late(after: int = LATE_AFTER) -> Column:
+    """Whether a sample was received over ``after`` microseconds past its time; null if untimed."""
+    return micros_between("sample_time", "received_at") > after
 
 
-def first_deliveries(deliveries: DataFrame, within: str = REDELIVERED_WITHIN) -> DataFrame:
-    """Drop repeats of a sample that the gateway received ``within`` this long of each other.
+def start_batches(
+    stream: DataFrame, handle: Handler, output: str, every: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with every batch and its number, saving progress in ``output/progress``.
 
-    The watermark follows the gateway's clock, in whose order the feed arrives. Device clocks can
-    run a day ahead, so a watermark on them would drop the punctual samples of all other devices.
+    A batch's intermediate results are deleted when it is done.
     """
-    return (
-        deliveries.withColumn("_arrival", as_event_time("received_at"))
-        .withWatermark("_arrival", within)
-        .dropDuplicatesWithinWatermark([*RECORDING, "sample_idx"])
-        .drop("_arrival")
-    )
 
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived(batch.sparkSession):
+            handle(batch, number)
 
-def is_late(after: int = LATE_AFTER) -> Column:
-    """Whether a sample was received over ``after`` microseconds past its time; null if untimed."""
-    return micros_between("sample_time", "received_at") > after
-
-
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start a stream whose progress is saved in ``output/progress``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{output}/progress").start()
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output}/progress").start()
 
 
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output: str,
-    every: str | None,
-    mode: str = "append",
+def start_deliveries(
+    deliveries: DataFrame, handle: Handler, output: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with every batch that has rows, and its number.
+    """:func:`start_batches` with the column ``is_new``, which marks each sample's first delivery.
 
-    The batch is stored first, so that its stateful operators run once however often it is read.
+    There is no horizon: ``output/seen`` knows a repeat however late and in whatever order it comes.
     """
+    seen = SeenSamples(deliveries, f"{output}/seen")
 
-    def store_and_handle(batch: DataFrame, number: int) -> None:
-        rows = materialise(batch)
-        if not rows.isEmpty():
-            handle(rows, number)
+    def handle_marked(batch: DataFrame, number: int) -> None:
+        seen.admit(batch, lambda marked: handle(marked, number), f"batch-{number}")
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(store_and_handle), output, every)
+    return start_batches(deliveries, handle_marked, output, every)

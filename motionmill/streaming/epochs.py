@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motionmill.functions.butterworth import Passband
 from motionmill.operators.bandpass import DEFAULT_BAND, bandpass_continued
-from motionmill.operators.lookup import Lookup
 from motionmill.plans.upsert import RunningEpochs
 from motionmill.schema import RECORDING
 from motionmill.sources.files import append_once
 from motionmill.sources.stored_table import StoredTable
-from motionmill.streaming.common import LATE_AFTER, first_deliveries, is_late, start, start_batches
+from motionmill.streaming.common import LATE_AFTER, is_late, start_batches, start_deliveries
 
 
 def start_live_epochs(
@@ -29,10 +28,11 @@ def start_live_epochs(
     epochs = RunningEpochs(deliveries, f"{output}/epochs", binsize)
 
     def handle(batch: DataFrame, number: int) -> None:
-        epochs.add(batch.where(~is_late(late_after)), number)
-        append_once(batch.where(is_late(late_after)), f"{output}/late", batch=number)
+        samples = batch.where("is_new").drop("is_new")
+        epochs.add(samples.where(~is_late(late_after)), number)
+        append_once(samples.where(is_late(late_after)), f"{output}/late", batch=number)
 
-    return start_batches(first_deliveries(deliveries), handle, output, every)
+    return start_deliveries(deliveries, handle, output, every)
 
 
 def start_filtered_epochs(
@@ -53,12 +53,12 @@ def start_filtered_epochs(
     states = StoredTable(samples.sparkSession, f"{output}/states").declare(state_schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        change = f"batch-{number}"
-        if states.has_applied(change):
-            return
-        filtered, reached = bandpass_continued(batch, states.read(), band)
-        # States are saved last, so that a batch that is run again starts from the same ones.
-        epochs.add(filtered, number)
-        states.replace(Lookup(reached.select(*RECORDING), RECORDING), lambda _: reached, change)
+        def advance(stored: DataFrame) -> DataFrame:
+            filtered, reached = bandpass_continued(batch, stored, band)
+            # States are saved last, so that a batch that is run again starts from the same ones.
+            epochs.add(filtered, number, times=batch)
+            return stored.join(reached, [*RECORDING], "anti").unionByName(reached)
 
-    return start(samples.writeStream.foreachBatch(handle), output, every)
+        states.merge(batch, advance, f"batch-{number}")
+
+    return start_batches(samples, handle, output, every)

@@ -1,19 +1,16 @@
-"""Watching live devices: when they sample, how well their feed works, and when wearers rest."""
+"""Watching live devices: when they sample, and how well their feed works."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionmill.functions.bins import clock_width
-from motionmill.functions.clock import DAY, SECOND, bin_start, duration, quotient
-from motionmill.functions.magnitude import svm
+from motionmill.functions.clock import SECOND, bin_start, duration
 from motionmill.functions.sums import means_of_sums, sums
-from motionmill.operators.lookup import Lookup
 from motionmill.operators.magnitude import with_svm
 from motionmill.operators.runs import merge_periods
 from motionmill.schema import RECORDING
-from motionmill.sources.stored_table import StoredTable
-from motionmill.streaming import common
+from motionmill.sources.stored_table import StoredTable, months_of
+from motionmill.streaming.common import LATE_AFTER, is_late, start_deliveries
 
 
 def start_sessions(
@@ -39,91 +36,53 @@ def start_sessions(
         totals = dict.fromkeys(["n_samples", "svm_sum", "svm_count"], F.sum)
         return merge_periods(parts, pause - 1, totals, pause).select("*", *means_of_sums(["svm"]))
 
+    schema = fragments(deliveries).select("*", *means_of_sums(["svm"])).schema
     sessions = StoredTable(deliveries.sparkSession, f"{output}/sessions")
-    sessions.declare(fragments(deliveries).select("*", *means_of_sums(["svm"])).schema)
+    sessions.declare(schema, months_of("end_time"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        since = (F.min("sample_time") - duration(pause)).alias("since")
-        sessions.replace(
-            Lookup(batch.groupBy(*RECORDING).agg(since), RECORDING),
-            lambda stored: joined(stored.drop("svm").unionByName(fragments(batch))),
+        new = batch.where("is_new AND sample_time IS NOT NULL")
+        sessions.merge(
+            new.withColumn("end_time", F.col("sample_time") - duration(pause)),
+            lambda stored: joined(stored.drop("svm").unionByName(fragments(new))),
             f"batch-{number}",
-            where=F.expr("end_time > since"),
+            onward=True,
         )
 
-    return common.start_batches(common.first_deliveries(deliveries), handle, output, every)
+    return start_deliveries(deliveries, handle, output, every)
 
 
 def start_feed_health(
-    deliveries: DataFrame,
-    output: str,
-    late_after: int = common.LATE_AFTER,
-    every: str | None = None,
+    deliveries: DataFrame, output: str, late_after: int = LATE_AFTER, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per device in ``output/status``: its delivery counts and its newest reading."""
-    firsts = common.first_deliveries(deliveries).withColumn("is_sample", F.lit(True))
-    rows = with_svm(deliveries.withColumn("is_sample", F.lit(False)).unionByName(firsts))
-    status = rows.groupBy(*RECORDING).agg(
-        F.expr("count_if(NOT is_sample) AS n_deliveries"),
-        F.expr("count_if(is_sample) AS n_samples"),
-        F.count_if(F.col("is_sample") & common.is_late(late_after)).alias("n_late"),
-        F.expr("count_if(is_sample AND (sample_time IS NULL OR svm IS NULL)) AS n_unusable"),
-        F.max("received_at").alias("last_received"),
-        F.max("sample_idx").alias("last_idx"),
-        F.max_by("svm", "sample_idx").alias("last_svm"),
-    )
-    table = StoredTable(deliveries.sparkSession, f"{output}/status").declare(status.schema)
-
-    def handle(changed: DataFrame, number: int) -> None:
-        devices = Lookup(changed.select(*RECORDING), RECORDING)
-        table.replace(devices, lambda _: changed, f"batch-{number}")
-
-    return common.start_batches(status, handle, output, every, mode="update")
-
-
-def inactivity_alerts(
-    samples: DataFrame,
-    threshold: float = 0.04,
-    min_epochs: int = 20,
-    binsize: str = "3min",
-    disorder: str = "10 minutes",
-) -> DataFrame:
-    """One row when ``min_epochs`` adjacent epochs first all have a mean svm below ``threshold``.
-
-    Works on a table, or on a stream whose times are out of order by no more than ``disorder``. A
-    window slides over the inactive epochs, one epoch longer than a spell needs. It fires when only
-    its first place is free, which happens once per spell however long that lasts.
-
-    On a stream, an alert waits until later times have been seen. Any timed row moves that clock,
-    so a gateway whose devices fall silent should send a heartbeat without axes.
-    """
-    width = clock_width(binsize)
-    step, span = f"{width} microseconds", f"{(min_epochs + 1) * width} microseconds"
-    readings = samples.withColumns({"at": common.as_event_time("sample_time"), "svm": svm()})
-    inactive = (
-        readings.withWatermark("at", disorder)
-        .groupBy(*RECORDING, F.window("at", step))
-        .agg(F.avg("svm").alias("svm"))
-        .where(F.col("svm") < threshold)
-        .select(*RECORDING, F.window_time("window").alias("at"), "svm")
-        # With neighbours in one task, their overlapping windows are merged before the next shuffle.
-        .repartition(*RECORDING, quotient(F.unix_micros("at"), DAY))
-    )
-    spell_start = common.as_wall_clock(F.col("window.start")) + duration(width)
-    return (
-        inactive.groupBy(*RECORDING, F.window("at", span, step))
-        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.avg("svm").alias("mean_svm"))
-        .where((F.col("n") == min_epochs) & (common.as_wall_clock(F.col("first")) >= spell_start))
-        .select(
+    counted = {
+        "n_deliveries": F.lit(True),
+        "n_samples": F.col("is_new"),
+        "n_late": F.col("is_new") & is_late(late_after),
+        "n_unusable": F.expr("is_new AND (sample_time IS NULL OR svm IS NULL)"),
+    }
+
+    def statuses(batch: DataFrame) -> DataFrame:
+        return with_svm(batch).select(
             *RECORDING,
-            spell_start.alias("start_time"),
-            common.as_wall_clock(F.col("window.end")).alias("alert_time"),
-            "mean_svm",
+            *(F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()),
+            F.col("received_at").alias("last_received"),
+            F.col("sample_idx").alias("last_idx"),
+            F.col("svm").alias("last_svm"),
+        )
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*RECORDING).agg(
+            *(F.sum(name).alias(name) for name in counted),
+            *(F.max(name).alias(name) for name in ("last_received", "last_idx")),
+            F.max_by("last_svm", "last_idx").alias("last_svm"),
         )
-    )
 
+    schema = combined(statuses(deliveries.withColumn("is_new", F.lit(True)))).schema
+    table = StoredTable(deliveries.sparkSession, f"{output}/status").declare(schema)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        table.merge(batch, lambda stored: combined(stored.union(statuses(batch))), f"batch-{number}")
 
-def start_alerts(alerts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append each of a stream's :func:`inactivity_alerts` once to the table ``output/alerts``."""
-    writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
-    return common.start(writer, output, every)
+    return start_deliveries(deliveries, handle, output, every)

@@ -1,16 +1,21 @@
 """Epochs of raw device files as they are uploaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from motionmill.operators.lookup import Lookup
 from motionmill.plans.convert import epochs_of_lines
 from motionmill.plans.preprocess import DEFAULTS, Settings
 from motionmill.refusals import Screened
-from motionmill.schema import EPOCH_VALUES
+from motionmill.schema import EPOCH_VALUES, RECORDING
 from motionmill.sources.files import append_once, read_if_present
-from motionmill.sources.lines import with_origin
+from motionmill.sources.lines import recording_of_file, with_origin
 from motionmill.sources.raw_csv import LINE_SCHEMA, PLAIN, TALLY_SCHEMA, Dialect
-from motionmill.streaming.common import start, watch_folder
+from motionmill.sources.stored_table import StoredTable
+from motionmill.streaming.common import start_batches, watch_folder
+from motionmill.workspace import materialise
 
 
 def start_upload_watch(
@@ -23,24 +28,39 @@ def start_upload_watch(
 ) -> StreamingQuery:
     """Append the epochs of each new file under ``uploads`` to ``output/epochs``, exactly once.
 
-    A file holds a whole recording. Files with malformed lines are listed in ``output/rejected``
+    A file holds a whole recording. It is rejected if it has a malformed line, or the name of a file
+    that was accepted before or arrives with it. Rejected files are listed in ``output/rejected``
     and do not stop the stream.
     """
+    names = StoredTable(spark, f"{output}/names").declare(StructType().add("recording_id", "string"))
 
     def handle(lines: DataFrame, number: int) -> None:
-        epochs, tallies = epochs_of_lines(lines, settings, dialect)
-        append_once(epochs, f"{output}/epochs", batch=number)
-        append_once(tallies.where("n_bad_lines > 0"), f"{output}/rejected", batch=number)
+        files = lines.select("file_key", "source_file").distinct()
+        arrivals = materialise(files.groupBy(recording_of_file()).count())
+
+        def convert(taken: DataFrame) -> DataFrame:
+            epochs, tallies = epochs_of_lines(lines, settings, dialect)
+            claims = arrivals.union(taken.withColumn("count", F.lit(1))).groupBy(*RECORDING)
+            clashes = claims.agg((F.sum("count") > 1).alias("is_name_taken"))
+            judged = tallies.join(clashes, [*RECORDING])
+            rejected = materialise(judged.where("n_bad_lines > 0 OR is_name_taken"))
+            refusals = Lookup(rejected.select(*RECORDING), RECORDING)
+            append_once(refusals.join(epochs, "anti"), f"{output}/epochs", batch=number)
+            append_once(rejected, f"{output}/rejected", batch=number)
+            return taken.union(refusals.join(tallies.select(*RECORDING), "anti"))
+
+        names.merge(arrivals, convert, f"batch-{number}")
 
     stream = with_origin(watch_folder(spark, uploads, LINE_SCHEMA, "text"))
-    return start(stream.writeStream.foreachBatch(handle), output, every)
+    return start_batches(stream, handle, output, every)
 
 
 def read_uploaded(spark: SparkSession, output: str) -> Screened:
     """The epochs that :func:`start_upload_watch` has stored so far, and the files it rejected."""
     values = ", ".join(f"{name} double" for name in EPOCH_VALUES)
     epoch_schema = f"recording_id string, epoch_start timestamp_ntz, {values}"
+    rejected_schema = f"{TALLY_SCHEMA}, is_name_taken boolean"
     return Screened(
         read_if_present(spark, f"{output}/epochs", epoch_schema).drop("batch"),
-        read_if_present(spark, f"{output}/rejected", TALLY_SCHEMA).drop("batch"),
+        read_if_present(spark, f"{output}/rejected", rejected_schema).drop("batch"),
     )

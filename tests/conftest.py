@@ -48,6 +48,8 @@ def small_blocks(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the study at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of studies")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

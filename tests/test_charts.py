@@ -50,3 +50,13 @@ def test_long_recordings_keep_their_peak_in_a_chart_of_bounded_size(spark, study
     for _, svg in charts:
         assert "V0V" in line_of(svg)
         assert line_of(svg).count(" ") <= WIDTH + 1
+
+
+@pytest.mark.parametrize(
+    ("length", "max_ticks", "spacing"), [(999, 100, 10), (1000, None, 100), (1000, 4, 300)]
+)
+def test_ticks_are_spaced_by_the_length_of_the_series(spark, length, max_ticks, spacing):
+    epochs = frame(spark, [(1, at(n), None) for n in range(length)], SCHEMA)
+    page = ElementTree.fromstring(draw_charts(epochs, max_ticks).first().svg)
+    labels = page.findall("*[@id='ticks']/*/*[@transform='rotate(-90)']")
+    assert [label.text for label in labels] == [str(at(n)) for n in range(0, length, spacing)]

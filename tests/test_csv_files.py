@@ -134,3 +134,9 @@ def test_writing_replaces_only_the_recordings_written(spark, tmp_path):
 def test_epochs_without_a_magnitude_are_not_written(spark, tmp_path):
     with pytest.raises(ValueError, match="svm"):
         write_epoch_csv(frame(spark, [], EPOCH_SCHEMA).drop("svm"), str(tmp_path))
+
+
+def test_further_channels_are_read_back_by_their_header(spark, tmp_path):
+    schema = "recording_id string, epoch_start timestamp_ntz, lux double, svm double"
+    write_epoch_csv(frame(spark, [("a", at(0), 80.0, 0.5)], schema), str(tmp_path))
+    assert rows_of(read_epoch_csv(spark, str(tmp_path)), "lux", "svm") == [(80.0, 0.5)]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from motionmill import Settings, convert_folder, resume_folder
+from motionmill import MIXED_FLEET, Settings, convert_folder, read_epoch_csv, resume_folder
 from motionmill.cli import main
 from motionmill.plans.convert import read_converted
 from motionmill.plans.ingest import ingest_folder
@@ -49,10 +49,27 @@ def test_epoch_files_equal_those_computed_in_memory(spark, tmp_path, configure,
 
 
 def test_a_second_conversion_supersedes_the_first(spark, tmp_path):
-    for texts in ({"a": raw_text(300), "b": raw_text(9)}, {"a": raw_text(9), "b": "broken"}):
+    first = {"a": raw_text(300), "b": raw_text(9), "c 1": raw_text(9)}
+    for texts in (first, {"a": raw_text(9), "b": "broken", "c 1": ",1,2,3"}):
         convert_folder(spark, write_files(tmp_path / "raw", **texts), str(tmp_path), UNFILTERED)
-    epochs = read_converted(spark, str(tmp_path))
-    assert rows_of(epochs, "recording_id", "epoch_start") == [("a", at(0))]
+    for epochs in (read_converted(spark, str(tmp_path)), read_epoch_csv(spark, f"{tmp_path}/epochs")):
+        assert rows_of(epochs, "recording_id", "epoch_start") == [("a", at(0))]
+    (blanked,) = tmp_path.glob("epochs/recording_id=b/*.csv")
+    assert blanked.read_text() == "Time,Ax,Ay,Az,SVM\n"
+
+
+def test_batches_find_files_with_awkward_names(spark, tmp_path):
+    names = ["a [1]", "b*", "c%20+{x,y}", "größe"]
+    source = write_files(tmp_path / "raw", **dict.fromkeys(names, raw_text(5)))
+    ledger = resume_folder(spark, source, str(tmp_path), UNFILTERED)
+    assert rows_of(ledger, "recording_id", "n_lines") == [(name, 5) for name in names]
+
+
+def test_a_change_of_time_format_is_quarantined(spark, tmp_path):
+    source = write_files(tmp_path / "raw", a=",0\n1/5/2024,1\n2024-01-05,2\n2024-01-05,3\n1/6/2024,4")
+    stored = ingest_folder(spark, source, str(tmp_path), MIXED_FLEET)
+    assert rows_of(stored.quarantine, "file_line", "reason") == [(3, "bad_time"), (4, "bad_time")]
+    assert rows_of(stored.accounts) == [("a", 5, 0, 3, 2, 1)]
 
 
 def test_a_restart_finishes_the_rest_and_redoes_nothing(spark, tmp_path):
@@ -128,6 +145,25 @@ class TestCommandLine:
         assert main(["chart", str(tmp_path / "epochs"), str(tmp_path / "charts")]) == 0
         assert len(list(tmp_path.glob("charts/recording_id=a/*.svg"))) == 1
 
+    @pytest.mark.parametrize("flags", ["--mixed-fleet", "--time-format auto --quoted --missing #NA"])
+    def test_each_file_is_filtered_in_its_own_dialect(self, tmp_path, flags):
+        layouts = {
+            "iso": "{:%Y-%m-%d %H:%M:%S.%f},{},0,#NA",
+            "zoned": "{:%Y-%m-%dT%H:%M:%S.%f}+09:00, {},0",
+            "slashed": '{:%Y/%m/%d %H:%M:%S.%f},{},0,""',
+            "quoted": '"{:%m/%d/%Y %H:%M:%S.%f}","{}","0","#NA"',
+        }
+        texts = {
+            name: "\n".join(layout.format(at(n / 100), n % 7) for n in range(250))
+            for name, layout in layouts.items()
+        }
+        source = write_files(tmp_path / "raw", **texts, mixed="\n".join(texts.values()))
+        assert main(["convert", source, str(tmp_path), "--binsize", "1s", *flags.split()]) == 1
+        written = [pd.read_csv(file)["Ax"] for file in tmp_path.glob("epochs/*/*.csv")]
+        samples = pd.DataFrame({"sample_time": at(n / 100), "ax": n % 7} for n in range(250))
+        expected = epochs_in_memory(samples.assign(ay=0.0, az=0.0), Settings("1s"))["ax"]
+        np.testing.assert_allclose(written, [expected] * len(layouts), atol=1e-8)
+
     def test_rejected_files_show_in_the_exit_status(self, tmp_path):
         source = write_files(tmp_path / "raw", a="broken")
         assert main(["convert", source, str(tmp_path), "--no-filter", "--resume"]) == 1

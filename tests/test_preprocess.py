@@ -101,5 +101,22 @@ def test_invalid_settings_are_refused(changes):
         Settings(**changes)
 
 
-def test_cutoffs_do_not_matter_without_the_filter():
+@pytest.mark.parametrize("numbers", [(-5.0, 0.5, 20.0), (100.0, 9.0, 1.0), (100.0, 0.0, 20.0)])
+def test_senseless_numbers_are_refused_even_without_the_filter(numbers):
+    with pytest.raises(ValueError):
+        Settings("30S", False, *numbers)
+
+
+def test_each_recording_may_have_its_own_time_format_but_only_one(spark):
+    texts = ["2024-01-01 09:30", "2024-01-01", "2024/01/01 09:30:00", "1/1/2024 9:30:00"]
+    schema = "recording_id bigint, sample_time string, ax double, ay double, az double"
+    rows = [(n, text, 0.0, 0.0, 1.0) for n, text in enumerate(texts)]
+    epochs = preprocess(frame(spark, rows, schema), Settings(apply_filter=False))
+    assert rows_of(epochs, "epoch_start") == [(at(0),), *[(at(34_200),)] * 3]
+    mixed = frame(spark, [*rows, (0, "20240101093001", 0.0, 0.0, 1.0)], schema)
+    with pytest.raises(ValueError, match="mixes time formats"):
+        preprocess(mixed, Settings(apply_filter=False))
+
+
+def test_the_rate_may_be_too_low_for_the_cutoffs_without_the_filter():
     assert Settings(apply_filter=False, sample_rate=30).sample_rate == 30

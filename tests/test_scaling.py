@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionmill import filter_axes
 from motionmill.analysis.activity import daily_activity
-from motionmill.operators.bandpass import bandpass_zero_phase
+from motionmill.operators.bandpass import DEFAULT_BAND, _FilterJob, bandpass_zero_phase
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import sample_order, with_neighbours, with_row_number
 from motionmill.operators.segments import with_segments
@@ -16,8 +16,9 @@ from motionmill.plans.preprocess import (
     preprocess_filtered,
     preprocess_unfiltered,
 )
-from motionmill.session import BLOCK_ROWS, BROADCAST_BYTES
-from motionmill.workspace import scratch_path, shared_folder
+from motionmill.session import BLOCK_ROWS, BROADCAST_BYTES, INDEX_STEP
+from motionmill.sources.files import exists
+from motionmill.workspace import scratch_path, shared_folder, short_lived, stage
 from tests.helpers import assert_same_table, rows_of
 
 
@@ -86,6 +87,26 @@ def test_one_huge_recording_is_spread_over_the_tasks(spark, configure, operator)
     assert max(counts) < 15_000
 
 
+@pytest.mark.parametrize(("step", "tasks", "most"), [(10_000, 8, 10), (1, 100, 1_500)])
+def test_the_state_scan_stays_small_on_a_sparse_index(spark, configure, step, tasks, most):
+    configure(INDEX_STEP, step)
+    configure("spark.sql.shuffle.partitions", tasks)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    samples = spark.range(20_000).selectExpr("0 recording_id", "10000 * id sample_idx", "sin(id) ax")
+    job = _FilterJob(samples, DEFAULT_BAND, ["ax"], ["recording_id"])
+    scanned = job.start_states(job.block_states()).groupBy(F.spark_partition_id()).count()
+    assert scanned.agg(F.max("count")).first()[0] <= most
+
+
+def test_short_lived_results_are_deleted_and_no_others(spark):
+    lasting = stage(spark.range(3), "lasting")
+    with short_lived(spark):
+        (file, *_) = stage(spark.range(3), "passing").inputFiles()
+        assert exists(spark, file)
+    assert not exists(spark, file)
+    assert lasting.count() == 3
+
+
 def test_a_lookup_is_broadcast_by_its_size_in_bytes(spark, configure):
     configure(BROADCAST_BYTES, 1_000)
     rows = spark.range(10)

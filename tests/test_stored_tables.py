@@ -1,12 +1,14 @@
 """Tables that change over time: merges, late loads, revisions and served requests."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
 from motionmill import Settings, binsize_of, preprocess
-from motionmill.operators.lookup import Lookup
 from motionmill.plans.epoch_tables import zoom_levels
-from motionmill.plans.requests import serve_requests
+from motionmill.plans.requests import read_served, serve_requests
 from motionmill.plans.revisions import SampleStore, apply_revisions, refresh_epochs, store_epochs
 from motionmill.plans.upsert import read_running_epochs, upsert_epochs
 from motionmill.sources import files
@@ -16,33 +18,55 @@ from motionmill.workspace import write_table
 from tests.helpers import assert_same_table, at, frame, rows_of
 
 
+def numbers(spark, *values):
+    return frame(spark, [(1, n) for n in values], "recording_id bigint, n bigint")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path)).declare(spark.range(0).schema)
-    stored.append(spark.range(0, 3, numPartitions=1), "low")
-    stored.append(spark.range(10, 12, numPartitions=1), "high")
+    stored = StoredTable(spark, str(tmp_path)).declare(numbers(spark).schema, "n div 10")
+    stored.append(numbers(spark, 0, 1, 2), "low")
+    stored.append(numbers(spark, 10, 11), "high")
     return stored
 
 
 def ids(rows):
-    return [number for (number,) in rows_of(rows)]
+    return [number for (number,) in rows_of(rows, "n")]
 
 
-def add_hundred_to_one(spark, table):
-    matching = Lookup(spark.range(1, 2), ["id"])
-    table.replace(matching, lambda rows: rows.selectExpr("id + 100 AS id"), "raise")
+def move_one(spark, table, to=101):
+    moved = F.expr(f"if(recording_id = 1 AND n = 1, {to}, n)")
+    table.merge(numbers(spark, 1), lambda rows: rows.withColumn("n", moved), "move")
 
 
-def test_a_change_rewrites_only_the_files_that_it_touches(spark, table):
+def test_a_change_neither_reads_nor_rewrites_other_partitions(spark, table):
+    fleet = spark.range(400).selectExpr("2 + id % 20 AS recording_id", "id div 10 AS n")
+    table.append(fleet, "fleet")
     before = table.read()
-    add_hundred_to_one(spark, table)
-    assert ids(table.read()) == [0, 2, 10, 11, 101]
-    assert ids(before) == [0, 1, 2, 10, 11]
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
+    (own,) = table.read(near=numbers(spark, 1)).inputFiles()
+    others = [Path(urlsplit(file).path) for file in before.inputFiles() if file != own]
+    assert len(others) > 20
+    # The other files are spoiled for the duration of the change, so that reading one would fail.
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"spoiled")
+    move_one(spark, table)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert ids(table.read().where("recording_id = 1")) == [0, 2, 10, 11, 101]
+    assert ids(before.where("recording_id = 1")) == [0, 1, 2, 10, 11]
+    assert table.read().count() == 405
+    assert set(before.inputFiles()) - set(table.read().inputFiles()) == {own}
+
+
+def test_a_change_cannot_overwrite_rows_that_it_has_not_seen(spark, table):
+    with pytest.raises(ValueError, match="did not read"):
+        move_one(spark, table, to=12)
+    assert ids(table.read()) == [0, 1, 2, 10, 11]
 
 
 def test_a_named_change_is_applied_once(spark, table):
-    table.append(spark.range(0, 3), "low")
+    table.append(numbers(spark, 0, 1, 2), "low")
     assert ids(table.read()) == [0, 1, 2, 10, 11]
 
 
@@ -52,10 +76,12 @@ def test_a_change_that_stops_midway_is_invisible_and_can_be_retried(spark, table
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(files, "publish", stop)
-        add_hundred_to_one(spark, table)
+        move_one(spark, table)
     assert ids(table.read()) == [0, 1, 2, 10, 11]
-    add_hundred_to_one(spark, table)
+    table.append(numbers(spark), "in-between")
+    move_one(spark, table)
     assert ids(table.read()) == [0, 2, 10, 11, 101]
+    assert table.version() == 5
 
 
 def test_reading_a_table_that_was_never_stored(spark, tmp_path):
@@ -99,6 +125,7 @@ def test_revisions_may_arrive_in_any_order_and_more_than_once(spark, tmp_path):
     report = store.merge(newer, "newer")
     store.merge(revisions(spark, (1, 1, 0, None), (2, 1, 1, 9.0)), "older")
     store.merge(newer, "newer-again")
+    assert rows_of(store.merge(newer, "newer")) == rows_of(report)
     assert rows_of(store.samples.read(), "sample_idx", "az") == [(0, 3.0), (2, 1.0), (8, 2.0)]
     assert rows_of(report, "sample_idx", "outcome", "old_svm", "new_svm") == [
         (0, "updated", 0.0, 2.0),
@@ -125,7 +152,8 @@ def test_a_refresh_replaces_the_epochs_of_revised_recordings_only(spark, tmp_pat
 
 
 def test_a_request_replaces_its_own_output_only(spark, tmp_path):
-    samples = frame(spark, [(1, n, at(60 * n), 0.0, 0.0, 2.0) for n in range(4)])
+    untimed = (2, 0, None, 0.0, 0.0, 2.0)
+    samples = frame(spark, [untimed, *((1, n, at(60 * n), 0.0, 0.0, 2.0) for n in range(4))])
 
     def serve(*requests):
         queue = frame(spark, requests, TABLES["run_requests"])
@@ -134,9 +162,15 @@ def test_a_request_replaces_its_own_output_only(spark, tmp_path):
     refused = serve((1, 1, "1min", False), (2, 1, "1min", False), (3, 1, "soon"), (4, 9, "1min"))
     assert rows_of(refused) == [(3, 1, "not_fixed_width"), (4, 9, "no_source")]
     serve((2, 1, "2min", False))
-    written = spark.read.parquet(str(tmp_path))
+    written = read_served(spark, str(tmp_path)).rows
     assert rows_of(written.groupBy("request_id").count()) == [(1, 4), (2, 2)]
 
+    now_refused, now_empty, now_served = (1, 1, "soon"), (2, 2, "1min", False), (3, 1, "4min", False)
+    serve(now_refused, now_empty, now_served)
+    written, refused = read_served(spark, str(tmp_path))
+    assert rows_of(written, "request_id") == [(3,)]
+    assert rows_of(refused, "request_id") == [(1,), (4,)]
+
 
 def test_one_zoom_level_can_be_read_alone(spark, tmp_path):
     samples = frame(spark, [(1, n, at(n * n), 0.0, 0.0, 1.0 + n) for n in range(10)])

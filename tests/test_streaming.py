@@ -9,7 +9,7 @@ from motionmill.plans.upsert import read_running_epochs
 from motionmill.schema import DELIVERY_SCHEMA, SAMPLE_SCHEMA
 from motionmill.sources import files
 from motionmill.sources.stored_table import StoredTable
-from motionmill.streaming import monitoring
+from motionmill.streaming import alerts, monitoring
 from motionmill.streaming.common import watch_folder
 from motionmill.streaming.epochs import start_filtered_epochs, start_live_epochs
 from motionmill.streaming.uploads import read_uploaded, start_upload_watch
@@ -101,20 +101,70 @@ def test_feed_health_keeps_one_row_per_device(spark, tmp_path):
     ]
 
 
-def test_one_alert_per_inactive_spell(spark, tmp_path):
-    def start(samples, output):
-        return monitoring.start_alerts(monitoring.inactivity_alerts(samples), output)
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (start_live_epochs, "epochs"),
+        (monitoring.start_sessions, "sessions"),
+        (monitoring.start_feed_health, "status"),
+    ],
+)
+def test_a_sample_counts_once_however_far_out_of_order_it_comes(spark, tmp_path, start, table):
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(delivery(0, 0, 2.0, 1), delivery(0, 1800, 2.0, 1801, recording=2))
+    repeat_after_an_hour, half_an_hour_behind = delivery(0, 0, 2.0, 3661), delivery(0, 0, 2.0, 1, 3)
+    feed.deliver(repeat_after_an_hour, half_an_hour_behind)
+    assert rows_of(feed.table(table), "recording_id", "n_samples") == [(1, 1), (2, 1), (3, 1)]
+
+
+def resting(pattern, recording=1, start=0):
+    """A sample every 3 minutes: ``r`` rests, ``A`` is active, and a space is missing."""
+    az = {"r": 1.03125, "A": 2.0}
+    times = ((n, at(start + 180 * n), kind) for n, kind in enumerate(pattern))
+    return [(recording, n, time, 0.0, 0.0, az[kind]) for n, time, kind in times if kind in az]
 
+
+def test_one_alert_per_inactive_spell(spark, tmp_path):
     # A long spell, one that is an epoch short, one that a gap splits, and one that is just enough.
     pattern = "r" * 50 + "A" + "r" * 19 + "A" + "r" * 15 + " " + "r" * 15 + "A" + "r" * 20
-    az = {"r": 1.03125, "A": 2.0}
-    rows = [(1, n, at(180 * n), 0.0, 0.0, az[kind]) for n, kind in enumerate(pattern) if kind in az]
-    feed = Feed(spark, tmp_path, start, SAMPLE_SCHEMA)
-    feed.deliver(*rows[:10])
-    feed.deliver(*rows[10:], (None, None, at(86400)))
-    expected = [(1, at(180 * n), at(180 * n + 3600), 0.03125) for n in (0, len(pattern) - 20)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/alerts")) == expected
-    assert rows_of(monitoring.inactivity_alerts(frame(spark, rows))) == expected
+    rows, last = resting(pattern, start=-900), len(pattern) - 25
+    expected = [(1, at(180 * n), at(180 * n + 3600), 0.03125) for n in (-5, last)]
+    feed = Feed(spark, tmp_path, alerts.start_alerts, SAMPLE_SCHEMA)
+    for part in (rows[:10], rows[10:30], rows[30:]):
+        feed.deliver(*part)
+    assert rows_of(feed.table("alerts")) == expected[:1]
+    for _ in range(2):
+        alerts.finish_alerts(spark, str(tmp_path))
+        assert rows_of(feed.table("alerts")) == expected
+    assert rows_of(alerts.inactivity_alerts(frame(spark, rows))) == expected
+
+
+def test_no_clock_costs_a_device_its_alert_or_raises_one_early(spark, tmp_path):
+    a_day_ahead = [(recording, -1, at(86400), 0.0, 0.0, 2.0) for recording in (1, 2, 9)]
+    first = [*a_day_ahead, *resting("r" * 20, recording=2)]
+    moves_in_its_last_epoch = (2, 20, at(3590), 0.0, 0.0, 3.0)
+    second = [*resting("r" * 25), moves_in_its_last_epoch]
+    feed = Feed(spark, tmp_path, alerts.start_alerts, SAMPLE_SCHEMA)
+    feed.deliver(*first)
+    feed.deliver(*second)
+    alerts.finish_alerts(spark, str(tmp_path))
+    in_batch = rows_of(alerts.inactivity_alerts(frame(spark, first + second)))
+    assert rows_of(feed.table("alerts")) == in_batch == [(1, at(0), at(3600), 0.03125)]
+
+
+def test_uploads_that_share_a_name_are_rejected(spark, tmp_path):
+    def upload(**folders):
+        for folder, texts in folders.items():
+            write_files(tmp_path / "uploads" / folder, **texts)
+        settings = Settings("1s", apply_filter=False)
+        start_upload_watch(spark, f"{tmp_path}/uploads", str(tmp_path), settings).awaitTermination()
+
+    # The broken upload is made up for the test.
+    upload(d1={"a": raw_text(5), "b": raw_text(5), "c": "broken"}, d2={"a": raw_text(5, 1)})
+    upload(d3={"b": raw_text(5, 2), "c": raw_text(5)})
+    stored, rejected = read_uploaded(spark, str(tmp_path))
+    assert rows_of(stored, "recording_id") == [("b",), ("c",)]
+    assert rows_of(rejected, "recording_id", "is_name_taken") == [("a", True), ("b", True), ("c", False)]
 
 
 @pytest.mark.parametrize("apply_filter", [True, False])
