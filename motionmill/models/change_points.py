@@ -7,9 +7,7 @@ A task never sees more than one page of a recording. After a page, only a handfu
 turn out to be right. The epochs between them are merged into pieces, which go before the next page.
 """
 
-import math
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,8 @@ from motionmill.session import block_rows, shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path, write_table
 
+_EPOCHS_AT_ONCE = 64
+
 
 def steady_stretches(epochs: DataFrame, penalty: float = 0.05) -> DataFrame:
     """One row per stretch. A higher ``penalty``, in g squared, gives fewer and longer ones."""
@@ -60,7 +60,7 @@ def steady_stretches(epochs: DataFrame, penalty: float = 0.05) -> DataFrame:
 def _divide_page(pieces: pa.Table, page_rows: int, penalty: float) -> pa.Table:
     """Merge pieces between the cuts that may be optimal; a page that is not full is the last."""
     counts, totals = pieces["n_epochs"].to_numpy(), pieces["total"].to_numpy()
-    previous_cut, contenders = _best_cuts(counts.tolist(), totals.tolist(), penalty)
+    previous_cut, contenders = _best_cuts(counts, totals, penalty)
     if len(pieces) - pieces["page"].null_count < page_rows:
         contenders = {len(pieces)}
 
@@ -83,37 +83,42 @@ def _divide_page(pieces: pa.Table, page_rows: int, penalty: float) -> pa.Table:
     return pa.table(merged)
 
 
-def _best_cuts(counts: list[int], totals: list[float], penalty: float) -> tuple[list[int], set]:
+def _best_cuts(counts: np.ndarray, totals: np.ndarray, penalty: float) -> tuple[list[int], set]:
     """The best cut before each position, and the cuts that later epochs could still make best.
 
-    ``zones`` divides the possible levels of the current stretch among the cuts that serve them most
-    cheaply. A cut that loses its last zone can never be best again.
+    A run of positions is settled at once, in a matrix of all open cuts against these positions. Its
+    costs are relaxed until they hold still, which takes one pass for each cut inside the run.
+
+    A cut beats a later one only if the level of its stretch lies in a range around the mean between
+    the two. It is dropped once no level is in all these ranges, or once the cut before it is better
+    at each of them.
     """
-    count_to, total_to = [0, *accumulate(counts)], [0.0, *accumulate(totals)]
-    opening_cost, previous_cut, zones = [0.0], [0], [(math.inf, 0)]
-    for end in range(1, len(count_to)):
-        fits = []
-        for upper, cut in zones:
-            count = count_to[end] - count_to[cut]
-            mean = (total_to[end] - total_to[cut]) / count
-            fits.append((opening_cost[cut] - count * mean * mean, cut, count, mean, upper))
-        best = min(fits)
-        limit = best[0] + penalty
-        opening_cost.append(limit)
-        previous_cut.append(best[1])
-
-        zones, lower, covered = [], -math.inf, -math.inf
-        for cost, cut, count, mean, upper in fits:
-            radius = math.sqrt((limit - cost) / count) if cost < limit else 0.0
-            keeps_from, keeps_to = max(lower, mean - radius), min(upper, mean + radius)
-            if keeps_from < keeps_to:
-                if covered < keeps_from:
-                    zones.append((keeps_from, end))
-                zones.append((keeps_to, cut))
-                covered = keeps_to
-            lower = upper
-        zones.append((math.inf, end))
-    return previous_cut, {cut for _, cut in zones}
+    count_to, total_to = np.r_[0, counts.cumsum()], np.r_[0, totals.cumsum()]
+    opening_cost, previous_cut = np.r_[0, np.full(len(counts), np.inf)], np.zeros(len(count_to), int)
+    lowest, highest = np.full(len(count_to), -np.inf), np.full(len(count_to), np.inf)
+    beaten_from, beaten_to, cuts = highest.copy(), lowest.copy(), np.array([0])
+    for first in range(1, len(count_to), _EPOCHS_AT_ONCE):
+        ends = np.arange(first, min(first + _EPOCHS_AT_ONCE, len(count_to)))
+        cuts = np.concatenate([cuts, ends])
+        is_before = cuts[:, None] < ends
+        count = np.maximum(count_to[ends] - count_to[cuts, None], 1)
+        mean = (total_to[ends] - total_to[cuts, None]) / count
+        stretch_cost = np.where(is_before, -count * mean**2, np.inf)
+        while True:
+            costs = opening_cost[cuts, None] + stretch_cost
+            limit = costs.min(axis=0) + penalty
+            if not (limit < opening_cost[ends]).any():
+                break
+            opening_cost[ends] = limit
+
+        best = costs.argmin(axis=0), ends - first
+        radius = np.where(is_before, np.sqrt(np.maximum(limit - costs, 0) / count), np.inf)
+        lower, upper = mean - radius, mean + radius
+        previous_cut[ends], beaten_from[ends], beaten_to[ends] = cuts[best[0]], lower[best], upper[best]
+        low = lowest[cuts] = np.maximum(lowest[cuts], lower.max(axis=1))
+        high = highest[cuts] = np.minimum(highest[cuts], upper.min(axis=1))
+        cuts = cuts[(low < high) & ((low < beaten_from[cuts]) | (high > beaten_to[cuts]))]
+    return previous_cut.tolist(), set(cuts.tolist())
 
 
 def activity_change_points(spark: SparkSession, study_dir: str) -> DataFrame:

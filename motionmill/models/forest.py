@@ -1,6 +1,7 @@
 """Training, storing and applying a random forest over named feature columns."""
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -9,14 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionmill.functions.magnitude import finite
-from motionmill.session import shuffle_tasks
 from motionmill.sources import files
 
 # Stands in for a missing feature. Trees only compare, so any value below the real ones will do.
 _MISSING = -1e9
-# Spark's forests take no more classes. Free-text labels beyond the commonest are never predicted.
-_MAX_CLASSES = 100
-_ROWS_PER_TASK = 2_000
 
 
 def train_forest(
@@ -27,28 +24,32 @@ def train_forest(
     trees: int,
     depth: int,
     balanced: bool = False,
+    max_classes: int = 1_000,
 ) -> None:
     """Learn ``label`` from the rows that have one, and store the model under a new ``path``.
 
     ``balanced`` makes all classes weigh the same. ``rows`` are read several times. They are dealt
-    out and ordered by their values, so the model does not depend on ids or on the stored order.
+    out and ordered by their values, so the model does not depend on ids, on the stored order or on
+    the cluster. All classes are learned; more than ``max_classes`` raise ``ValueError``, since such
+    labels are free text that needs tidying first.
     """
     labelled = rows.select(_values(features).alias("values"), F.col(label).cast("string"))
     labelled = labelled.dropna(subset=label)
-    commonest_first = labelled.groupBy(label).count().orderBy(F.desc("count"), label)
-    sizes = dict(commonest_first.take(_MAX_CLASSES))
+    sizes = dict(labelled.groupBy(label).count().take(max_classes + 1))
+    if len(sizes) > max_classes:
+        raise ValueError(f"There are more than {max_classes} different values of {label} to learn")
     classes = sorted(sizes)
     if len(classes) > 1:
         index = F.array_position(F.lit(classes), F.col(label)) - 1
         weights = [max(sizes.values()) / sizes[name] if balanced else 1.0 for name in classes]
-        tasks = min(sum(sizes.values()) // _ROWS_PER_TASK + 1, shuffle_tasks(rows))
+        tasks = math.isqrt(sum(sizes.values()) // 4_000) + 1
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         training = (
-            labelled.where(index >= 0)
-            .repartition(tasks, "values")
+            labelled.repartition(tasks, "values")
             .sortWithinPartitions(F.xxhash64("values", label))
             .select(
                 array_to_vector("values").alias("features"),
-                index.alias("label"),
+                index.cast("double").alias("label", metadata=nominal),
                 F.lit(weights)[index].alias("weight"),
             )
         )

@@ -1,11 +1,14 @@
 """Rest and activity states that are learned without labels: a hidden Markov model.
 
 An epoch is observed as one of 16 levels of ``svm``. Baum-Welch training (Rabiner, 1989) runs as one
-Spark job per step: tasks work out expected counts for their days, and Spark adds them up. A series
-is cut into days, each with an hour of context on both sides, by which time the chain has all but
-forgotten. Empty bins let time pass without evidence, so they are neither rest nor a break.
+Spark job per step: tasks work out expected counts for their days, and Spark adds them up. Empty bins
+let time pass without evidence, so they are neither rest nor a break.
+
+Days are handled in parallel, and yet the result is that of one pass over the whole recording: each
+day is reduced to a small transfer matrix, and a scan over those gives it its true beginning and end.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionmill.functions.arrays import to_lists, to_matrix
 from motionmill.functions.clock import DAY, HOUR, from_micros, quotient, to_micros
 from motionmill.operators.epochs import observed, svm_epochs, width_of
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path, write_table
 
+logger = logging.getLogger("motionmill")
+
 STATES = ("rest", "light", "active")
 
 # Level 0 takes everything that could be noise or miscalibration. The others are half octaves.
@@ -63,18 +69,16 @@ class EpochDays:
 
     def __init__(self, epochs: DataFrame) -> None:
         self._width = width_of(epochs)
-        day, context = DAY // self._width, -(-HOUR // self._width)
-        self._layout = _Layout(day, context)
+        self._bins = day = DAY // self._width
         level = f"floor(2 * log2(svm / {_FIRST_LEVEL_SVM})) + 1"
-        days = f"sequence(floor((n - {context}) / {day}), floor((n + {context}) / {day}))"
         self._days = materialise(
             observed(epochs)
             .withColumn("n", quotient(to_micros("epoch_start"), self._width))
-            .withColumn("day", F.explode(F.expr(days)))
+            .withColumn("day", F.floor(F.col("n") / day))
             .repartition(*RECORDING, "day")
             .groupBy(*RECORDING, "day")
             .agg(
-                F.expr(f"collect_list(int(n - day * {day} + {context})) AS slots"),
+                F.expr(f"collect_list(int(n - day * {day})) AS slots"),
                 F.expr(f"collect_list(int(least(greatest({level}, 0), {_LEVELS - 1}))) AS levels"),
                 F.expr("collect_list(svm) AS svm"),
             )
@@ -88,52 +92,63 @@ class EpochDays:
             if reached - likelihood < tolerance:
                 break
             likelihood = reached
+        else:
+            logger.warning("The state model was still improving after %d steps", max_steps)
         order = np.argsort(model.emissions @ np.arange(_LEVELS))
         calmest_first = StateModel(model.transitions[order][:, order], model.emissions[order])
         return calmest_first.table(self._days.sparkSession, self._width)
 
     def decode(self, model_table: DataFrame) -> DataFrame:
         """Each observed epoch's likeliest ``state``, its ``probability`` and its rate of exit."""
-        model, layout = StateModel.from_table(model_table), self._layout
+        chain = _Chain(StateModel.from_table(model_table), self._bins)
 
         def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for days, (row, slot), levels in layout.grids(batches):
-                chances = layout.infer(model, levels)[0][slot, row]
+            for days, (row, slot), levels in chain.grids(batches):
+                chances = chain.infer(days, levels)[0][slot, row]
                 columns = {
                     "recording_id": days["recording_id"].take(row),
-                    "n": days["day"].to_numpy()[row] * layout.day + slot - layout.context,
+                    "n": days["day"].to_numpy()[row] * chain.bins + slot,
                     "svm": days["svm"].flatten(),
                     "state_no": chances.argmax(axis=1).astype(np.int32) + 1,
                     "probability": chances.max(axis=1),
                 }
-                is_own = (slot >= layout.own.start) & (slot < layout.own.stop)
-                yield pa.record_batch(columns).filter(is_own)
+                yield pa.record_batch(columns)
 
         shape = self._days.selectExpr(*RECORDING, "0L n", "0d svm", "0 state_no", "0d probability")
         start = from_micros(F.col("n") * self._width).alias("epoch_start")
         # The model has one row per state.
         return (
-            self._days.mapInArrow(likeliest, shape.schema.toNullable())
+            self._linked(chain)
+            .mapInArrow(likeliest, shape.schema.toNullable())
             .join(F.broadcast(model_table), "state_no")
             .select(*RECORDING, start, "svm", "state_no", "state", "probability", "exits_per_hour")
         )
 
+    def _linked(self, chain: "_Chain") -> DataFrame:
+        """The days with what earlier days say of their ``opening`` and later ones of their ``closing``."""
+        shape = self._days.selectExpr(*RECORDING, "day", "array(0d) opening", "array(0d) closing")
+        transfers = shape.selectExpr(*RECORDING, "day", "opening AS transfer").schema.toNullable()
+        reduced = self._days.drop("svm").mapInArrow(chain.reduce, transfers)
+        ends = reduced.groupBy(*RECORDING).applyInArrow(
+            lambda days: chain.link(days), shape.schema.toNullable()
+        )
+        return self._days.join(ends.hint("shuffle_hash"), [*RECORDING, "day"])
+
     def _improve(self, model: StateModel) -> tuple[StateModel, float]:
         """The next model, and this one's log-likelihood per epoch."""
-        layout, states = self._layout, len(STATES)
+        chain, states = _Chain(model, self._bins), len(STATES)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, _, levels in layout.grids(batches):
-                chances, moves, likelihood = layout.infer(model, levels)
-                own_levels, own_chances = levels[layout.own].ravel(), chances[layout.own]
+            for days, _, levels in chain.grids(batches):
+                chances, moves, likelihood = chain.infer(days, levels)
                 seen = [
-                    np.bincount(own_levels, own_chances[..., state].ravel(), _LEVELS)[:_LEVELS]
+                    np.bincount(levels.ravel(), chances[..., state].ravel(), _LEVELS)[:_LEVELS]
                     for state in range(states)
                 ]
                 counts = np.r_[likelihood, moves.ravel(), *seen]
                 yield pa.record_batch({"index": np.arange(len(counts)), "count": counts})
 
-        counts = self._days.select("slots", "levels").mapInArrow(count, "index long, count double")
+        counts = self._linked(chain).drop("svm").mapInArrow(count, "index long, count double")
         # One row per parameter of the model comes back, however many epochs there are.
         summed = counts.groupBy("index").agg(F.sum("count").alias("count")).toArrow()
         totals = np.zeros(1 + states * (states + _LEVELS))
@@ -145,47 +160,72 @@ class EpochDays:
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """A day's bins with ``context`` more on each side, and the work that tasks do on such grids."""
-
-    day: int
-    context: int
+class _Chain:
+    """The work that tasks do for one ``model``, on days of so many ``bins``."""
 
-    @property
-    def own(self) -> slice:
-        return slice(self.context, self.context + self.day)
+    model: StateModel
+    bins: int
 
     def grids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of days, each epoch's place in its slice, and levels by (bin, day)."""
-        length = self.day + 2 * self.context
-        step = max(_BINS_PER_SLICE // length, 1)
+        step = max(_BINS_PER_SLICE // self.bins, 1)
         for batch in batches:
             for days in (batch.slice(at, step) for at in range(0, len(batch), step)):
                 row = np.repeat(np.arange(len(days)), days["slots"].value_lengths())
                 slot = days["slots"].flatten().to_numpy()
-                levels = np.full((length, len(days)), _LEVELS)
+                levels = np.full((self.bins, len(days)), _LEVELS)
                 levels[slot, row] = days["levels"].flatten().to_numpy()
                 yield days, (row, slot), levels
 
-    def infer(self, model: StateModel, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Forward-backward: state chances per bin, and the own bins' moves and log-likelihood."""
-        ones = np.ones(len(STATES))
-        evidence = np.vstack([model.emissions.T, ones])[levels]
-        forward, backward = np.empty_like(evidence), np.ones_like(evidence)
-        scale = np.empty((*levels.shape, 1))
-        expected = model.long_run_shares()
-        for at in range(len(levels)):
-            joint = expected * evidence[at]
+    def reduce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each day's ``transfer``: how well each state before it and each at its end fit the day."""
+        steps = self.model.transitions * self._evidence()[:, None, :]
+        for days, _, levels in self.grids(batches):
+            transfer = np.eye(len(STATES))
+            for seen in levels:
+                transfer = transfer @ steps[seen]
+                transfer /= transfer[:, :1, :1].copy()
+            yield days.select([*RECORDING, "day"]).append_column("transfer", to_lists(transfer))
+
+    def link(self, days: pa.Table) -> pa.Table:
+        """Scan one recording's transfers, a row per day, forward and backward."""
+        days, states = days.sort_by("day"), len(STATES)
+        transfers = to_matrix(days["transfer"]).reshape(-1, states, states)
+        empty_bins = (np.diff(days["day"].to_numpy()) - 1) * self.bins
+        waits = [np.linalg.matrix_power(self.model.transitions, bins) for bins in empty_bins]
+        openings, closings = [self.model.long_run_shares()], [np.ones(states)]
+        for transfer, wait in zip(transfers, waits):
+            openings.append(openings[-1] / openings[-1].sum() @ transfer @ wait)
+        for transfer, wait in zip(transfers[::-1], waits[::-1]):
+            closings.append(wait @ transfer @ closings[-1] / closings[-1].sum())
+        ends = {"opening": openings, "closing": closings[::-1]}
+        keys = {name: days[name] for name in (*RECORDING, "day")}
+        return pa.table(keys | {name: to_lists(_shares(np.array(ends[name]))) for name in ends})
+
+    def infer(self, days: pa.RecordBatch, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Forward-backward: state chances per bin, expected moves, and the log-likelihood."""
+        transitions, opening = self.model.transitions, to_matrix(days["opening"])
+        evidence, ones = self._evidence()[levels], np.ones(len(STATES))
+        forward, backward = np.empty_like(evidence), np.empty_like(evidence)
+        scale, previous = np.empty((*levels.shape, 1)), opening
+        for at in range(self.bins):
+            joint = previous @ transitions * evidence[at]
             scale[at, :, 0] = joint @ ones
-            forward[at] = joint / scale[at]
-            expected = forward[at] @ model.transitions
+            previous = forward[at] = joint / scale[at]
         evidence /= scale
-        for at in reversed(range(1, len(levels))):
-            evidence[at] *= backward[at]
-            backward[at - 1] = evidence[at] @ model.transitions.T
-        earlier = forward[self.own.start - 1 : self.own.stop - 1]
-        moves = np.tensordot(earlier, evidence[self.own], ((0, 1), (0, 1))) * model.transitions
-        return np.minimum(forward * backward, 1.0), moves, np.log(scale[self.own]).sum()
+        following = to_matrix(days["closing"])
+        following = following / (following * previous).sum(axis=1, keepdims=True)
+        for at in reversed(range(self.bins)):
+            backward[at] = following
+            evidence[at] *= following
+            following = evidence[at] @ transitions.T
+        earlier = np.concatenate([opening[None], forward[:-1]])
+        moves = np.tensordot(earlier, evidence, ((0, 1), (0, 1))) * transitions
+        return np.minimum(forward * backward, 1.0), moves, np.log(scale).sum()
+
+    def _evidence(self) -> np.ndarray:
+        """Each level's chance in each state. The last row stands for an empty bin."""
+        return np.vstack([self.model.emissions.T, np.ones(len(STATES))])
 
 
 def _first_guess() -> StateModel:

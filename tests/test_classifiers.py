@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionmill.models.activities import activity_classifier, learn_activities
+from motionmill.models.forest import likeliest_class, train_forest, with_class_chances
 from motionmill.models.sleep_wake import learn_sleep, sleep_wake_classifier
 from motionmill.sources.study import read_table
 from tests.helpers import assert_same_table, rows_of, run_sql
@@ -88,3 +89,13 @@ def test_with_nothing_to_learn_from_nothing_is_claimed(spark, awkward_study, tmp
     epochs = learn_sleep(table("logger_samples"), table("sleep_diaries"), str(tmp_path), long_ago)
     assert set(rows_of(windows, "predicted")) == {(None,)}
     assert set(rows_of(epochs, "sleep_score", "predicted_asleep")) == {(0.0, False)}
+
+
+def test_every_class_is_learned_or_the_labels_are_refused(spark, tmp_path):
+    bits = {f"bit_{n}": F.expr(f"shiftright(id % 101, {n}) & 1") for n in range(7)}
+    rows = spark.range(505).withColumns({**bits, "name": F.expr("string(id % 101)")})
+    train_forest(rows, list(bits), "name", str(tmp_path), trees=1, depth=8)
+    scored = with_class_chances(rows, str(tmp_path))
+    assert scored.where(likeliest_class() == F.col("name")).count() == 505
+    with pytest.raises(ValueError, match="more than 100"):
+        train_forest(rows, list(bits), "name", str(tmp_path), trees=1, depth=8, max_classes=100)

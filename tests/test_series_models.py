@@ -81,17 +81,31 @@ def test_hidden_states_and_their_transitions_are_recovered(simulation):
     assert (result["state_no"] - 1 == states[~np.isnan(svm)]).mean() > 0.95
 
 
-def test_cutting_a_series_into_days_hardly_changes_its_probabilities(simulation):
-    _, _, svm, table, result = simulation
+def assert_as_in_one_pass(table, result):
+    """Compare one recording's decoded epochs with forward-backward over all of its bins."""
     model = StateModel.from_table(table)
-    levels = np.searchsorted(0.02 * 2 ** (np.arange(15) / 2), svm, side="right")
-    evidence = np.where(np.isnan(svm)[:, None], 1, model.emissions.T[levels])
+    places = (result["epoch_start"] - result["epoch_start"].min()) // np.timedelta64(3, "m")
+    levels = np.searchsorted(0.02 * 2 ** (np.arange(15) / 2), result["svm"], side="right")
+    evidence = np.ones((places.max() + 1, 3))
+    evidence[places] = model.emissions.T[levels]
     forward, backward = [model.long_run_shares() * evidence[0]], [np.ones(3)]
     for ahead, behind in zip(evidence[1:], evidence[:0:-1]):
         forward.append(forward[-1] / forward[-1].sum() @ model.transitions * ahead)
         backward.append(model.transitions @ (behind * backward[-1] / backward[-1].sum()))
-    joint = (np.array(forward) * backward[::-1])[~np.isnan(svm)]
-    np.testing.assert_allclose(result["probability"], joint.max(1) / joint.sum(1), atol=1e-6)
+    joint = (np.array(forward) * backward[::-1])[places]
+    np.testing.assert_allclose(result["probability"], joint.max(1) / joint.sum(1), 0, atol=1e-9)
+
+
+def test_cutting_a_series_into_days_does_not_change_its_probabilities(simulation):
+    assert_as_in_one_pass(*simulation[3:])
+
+
+def test_the_same_holds_for_sparse_loggers_and_unfinished_training_is_reported(spark, study, caplog):
+    days = EpochDays(svm_epochs(read_table(spark, study, "logger_samples")))
+    table = days.learn(max_steps=3)
+    assert "still improving after 3 steps" in caplog.text
+    for _, result in to_pandas(days.decode(table), "epoch_start").groupby("recording_id"):
+        assert_as_in_one_pass(table, result)
 
 
 def test_every_epoch_of_awkward_recordings_gets_a_state(spark, awkward_study):
