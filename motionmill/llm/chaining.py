@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_Words = Sequence[int]
+
 
 class Match(NamedTuple):
     """``length`` words that start ``here`` in the later text and ``there`` in the earlier one."""
@@ -102,7 +104,7 @@ def align(
         np.count_nonzero(ours[here : here + length] != theirs[there : there + length])
         for here, there, length in chain
     ]
-    ours, theirs = ours.tolist(), theirs.tolist()
+    ours, theirs = memoryview(ours), memoryview(theirs)
     gaps = [
         _distance(ours[left.ends()[0] : right.here], theirs[left.ends()[1] : right.there], max_gap)
         for left, right in pairwise(chain)
@@ -128,7 +130,7 @@ def align(
         )
 
 
-def _wavefronts(ours: list, theirs: list, here: int, there: int) -> Iterator[dict[int, int]]:
+def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into ``ours`` one gets at each offset between the texts."""
     front = {there - here: here}
     while front:
@@ -145,7 +147,7 @@ def _wavefronts(ours: list, theirs: list, here: int, there: int) -> Iterator[dic
                     front[to] = reached
 
 
-def _distance(ours: list, theirs: list, limit: int) -> int:
+def _distance(ours: _Words, theirs: _Words, limit: int) -> int:
     """The edit distance, or ``limit + 1`` if it is greater than ``limit``."""
     for edits, front in zip(range(limit + 1), _wavefronts(ours, theirs, 0, 0), strict=False):
         if front.get(len(theirs) - len(ours)) == len(ours):
@@ -153,7 +155,7 @@ def _distance(ours: list, theirs: list, limit: int) -> int:
     return limit + 1
 
 
-def _extend(ours: list, theirs: list, here: int, there: int, penalty: float) -> tuple[int, int, int]:
+def _extend(ours: _Words, theirs: _Words, here: int, there: int, penalty: float) -> tuple[int, int, int]:
     """The words gained in each text, and the edits, of the extension with most words less penalties.
 
     The search ends when it has fallen four penalties behind its best.

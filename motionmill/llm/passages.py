@@ -13,19 +13,25 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.llm.chaining import Alignment, Match, align, chains
-from motionmill.llm.corpus import beside_findings, named_texts, read_table, unpacked
+from motionmill.llm.corpus import beside_findings, named_texts, read_table, union_of, unpacked
 from motionmill.llm.spans import cut_list, merge_spans, without_cuts
 from motionmill.llm.words import lowercase_words, offsets, owners, per_text, portions, window_hashes
 from motionmill.operators.lookup import Lookup
+from motionmill.session import shuffle_tasks
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
-_PASSAGES = "doc_id long, source_doc_id long, " + ", ".join(f"{n} int" for n in Alignment._fields)
+_PAIR = ("doc_id", "source_doc_id")
+_SEEDS = "seed long, context int, doc_id long, here int, is_first boolean"
 _WORD_BYTES = 4
+# The words fetched on each side of a pair's chains: first a few, and then, for the rare pair whose
+# alignment comes within ``_CLEARANCE`` words of where they end, all.
+_MARGINS, _CLEARANCE = (192, 1 << 27), 64
 
 
 @dataclass(frozen=True)
@@ -69,12 +75,18 @@ def find_passages(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     spark, texts = documents.sparkSession, named_texts(documents)
     path = scratch_path(spark, "passages")
     with short_lived(spark):
-        chained_path = scratch_path(spark, "chains")
+        pairs_path = scratch_path(spark, "chains")
         with short_lived(spark):
-            chained = write_table(_chains(_matches(texts, likeness), likeness), chained_path)
-        pairs = _with_words(chained, texts, margin=likeness.min_words + likeness.spacing)
-        aligned = pairs.mapInArrow(partial(_align_chains, likeness), _PASSAGES)
-        return write_table(aligned.distinct(), path)
+            pairs = write_table(_chained(_matches(texts, likeness), likeness), pairs_path)
+        pairs = pairs.where("size(chains) > 0")
+        words, found = stage(_words_of_pairs(pairs, texts), "words"), []
+        for margin in _MARGINS:
+            aligned = stage(_aligned(pairs, words, margin, likeness), "alignments")
+            found.append(aligned.select(*_PAIR, F.inline("passages")))
+            pairs = aligned.where("passages IS NULL").drop("passages")
+            if pairs.isEmpty():
+                break
+        return write_table(union_of(found), path)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -103,20 +115,20 @@ def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     Every join is between stored tables, so Spark splits the partitions of very common seeds.
     """
-    seeds = texts.mapInArrow(partial(_seeds, likeness), "seed long, context int, doc_id long, here int")
-    seeds = stage(seeds, "seeds")
-    shared = stage(seeds.groupBy("seed").count().where("count > 1").drop("count"), "shared-seeds")
-    places = stage(seeds.join(shared, "seed", "semi"), "places").selectExpr(
-        "doc_id",
-        "here",
-        f"""stack(2, seed, {likeness.seed_words},
-                  nvl2(context, xxhash64(seed, context), NULL), {likeness.min_words}) AS (key, length)""",
+    seeds = stage(texts.mapInArrow(partial(_seeds, likeness), _SEEDS), "seeds")
+    shared = seeds.where("is_first").groupBy("seed").count().where("count > 1").drop("count")
+    places = stage(seeds.join(stage(shared, "shared-seeds"), "seed", "semi"), "places")
+    alone = f"seed, {likeness.seed_words}"
+    in_context = f"nvl2(context, xxhash64(seed, context), NULL), {likeness.min_words}"
+    keyed = places.selectExpr("doc_id", "here", f"stack(2, {alone}, {in_context}) AS (key, length)")
+    keyed = keyed.where("key IS NOT NULL")
+    firsts = (
+        keyed.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "here")).alias("first"), F.max("doc_id").alias("last"))
+        .where("first.doc_id < last")
+        .selectExpr("key", "first.doc_id AS source_doc_id", "first.here AS there")
     )
-    places = places.where("key IS NOT NULL")
-    firsts = places.groupBy("key").agg(F.expr("min(struct(doc_id, here)) AS first"), F.expr("max(doc_id) AS last"))
-    firsts = firsts.where("first.doc_id < last").select("key", "first.*")
-    matches = places.join(stage(firsts.toDF("key", "source_doc_id", "there"), "firsts"), "key")
-    return matches.where("source_doc_id < doc_id")
+    return keyed.join(stage(firsts, "firsts"), "key").where("source_doc_id < doc_id")
 
 
 def _seeds(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +147,7 @@ def _seeds(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "context": pa.array(contexts, mask=stops - starts < likeness.min_words),
                 "doc_id": batch["doc_id"].take(text),
                 "here": (starts - words.bounds[text]).astype(np.int32),
+                "is_first": ~pd.Index(kmers[chosen] + text.astype(np.uint64)).duplicated(),
             }
         )
 
@@ -149,21 +162,20 @@ def _minimizers(kmers: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _chains(matches: DataFrame, likeness: Likeness) -> DataFrame:
-    """A row per ``chain``. A pair of documents has at most two matches per word of the later one."""
+def _chained(matches: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``chains`` of each pair of documents, which has at most two matches per later word."""
 
     @F.arrow_udf("array<array<array<long>>>")
     def chain_all(lists: pa.Array) -> pa.Array:
-        found = [list(_useful_chains(matches, likeness)) for matches in _fuse(lists, likeness.spacing)]
+        found = [list(_useful_chains(fused, likeness)) for fused in _fuse(lists, likeness.spacing)]
         return pa.array(found, pa.list_(pa.list_(pa.list_(pa.int64()))))
 
-    pairs = matches.groupBy("doc_id", "source_doc_id").agg(
+    pairs = matches.groupBy(*_PAIR).agg(
         F.collect_list(F.struct(*Match._fields)).alias("matches"),
         F.expr("max(here + length) - min(here)").alias("reach"),
     )
     pairs = pairs.where(F.col("reach") >= likeness.least_reach())
-    chained = pairs.select("doc_id", "source_doc_id", F.explode_outer(chain_all("matches")).alias("chain"))
-    return chained.where("chain IS NOT NULL")
+    return pairs.select(*_PAIR, chain_all("matches").alias("chains"))
 
 
 def _fuse(lists: pa.ListArray, spacing: int) -> Iterator[list[Match]]:
@@ -191,39 +203,62 @@ def _useful_chains(matches: list[Match], likeness: Likeness) -> Iterator[list[Ma
             yield chain
 
 
-def _with_words(chained: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Add the hashed words around each chain, ``ours`` and ``theirs``, and where they begin."""
-    involved = chained.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct()
+def _words_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The hashed ``words`` of every document that is in a pair."""
+
+    def hash_words(portion: pa.Array) -> pa.Array:
+        words = lowercase_words(portion)
+        hashes = words.hashes().astype(np.uint32)
+        return pa.array([hashes[start:stop].tobytes() for start, stop in pairwise(words.bounds)])
+
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
     texts = Lookup(stage(involved, "involved"), ["doc_id"]).join(texts, "semi")
-    words = stage(texts.select("doc_id", per_text(_hashed_words, "binary")("text").alias("words")), "words")
-    for side, (key, name) in enumerate([("doc_id", "ours"), ("source_doc_id", "theirs")]):
-        first, last = F.col("chain")[0], F.element_at("chain", -1)
-        begin = F.greatest(first[side] - margin, F.lit(0))
-        count = last[side] + last[2] + margin - begin
-        piece = F.substring("words", (begin * _WORD_BYTES + 1).cast("int"), (count * _WORD_BYTES).cast("int"))
-        joined = chained.join(words.toDF(key, "words"), key)
-        chained = joined.withColumns({name: piece, f"{name}_begin": begin}).drop("words")
-    return chained
-
-
-def _hashed_words(texts: pa.Array) -> pa.Array:
-    words = lowercase_words(texts)
-    hashes = words.hashes().astype(np.uint32)
-    return pa.array([hashes[start:stop].tobytes() for start, stop in pairwise(words.bounds)])
-
-
-def _align_chains(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
-    schema = pa.schema(types | dict.fromkeys(Alignment._fields, pa.int32()))
-    for batch in batches:
-        passages = []
-        for row in batch.to_pylist():
-            ours, theirs = (np.frombuffer(row[side], np.uint32) for side in ("ours", "theirs"))
-            here, there = row["ours_begin"], row["theirs_begin"]
-            chain = [Match(a - here, b - there, length) for a, b, length in row["chain"]]
-            for found in align(ours, theirs, chain, likeness.identity, likeness.max_gap):
-                shorter, longer = sorted(found.lengths())
-                if shorter >= likeness.min_words and 1 - found.edits / longer >= likeness.identity:
-                    moved = map(sum, zip(found, (here, here, there, there, 0), strict=True))
-                    passages.append(row | Alignment(*moved)._asdict())
-        yield pa.RecordBatch.from_pylist(passages, schema)
+    return texts.select("doc_id", per_text(hash_words, "binary")("text").alias("words"))
+
+
+def _aligned(pairs: DataFrame, words: DataFrame, margin: int, likeness: Likeness) -> DataFrame:
+    """Add each pair's ``passages``, or null if ``margin`` words around its chains are too few."""
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: int' for name in Alignment._fields)}>>")
+    def align_all(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        result_type = pa.list_(pa.struct(dict.fromkeys(Alignment._fields, pa.int32())))
+        return pa.array([_passages(likeness, *row) for row in rows], result_type)
+
+    for side, (key, name) in enumerate(zip(_PAIR, ("ours", "theirs"), strict=True)):
+        first = f"array_min(transform(flatten(chains), match -> match[{side}]))"
+        last = f"array_max(transform(flatten(chains), match -> match[{side}] + match[2]))"
+        ends = f"greatest({first} - {margin}, 0) AS start", f"{last} + {margin} AS stop"
+        part = f"substring(words, {_WORD_BYTES} * start + 1, {_WORD_BYTES} * (stop - start))"
+        joined = pairs.selectExpr("*", *ends).join(words.toDF(key, "words"), key)
+        pairs = joined.selectExpr(*pairs.columns, f"struct(start, stop, {part} AS words) AS {name}")
+    # The pairs of a much copied source are little to join but much to align.
+    spread = pairs.repartition(shuffle_tasks(pairs), *_PAIR)
+    return spread.select(*_PAIR, "chains", align_all("chains", "ours", "theirs").alias("passages"))
+
+
+def _passages(likeness: Likeness, pair_chains: list, *excerpts: dict) -> list[Alignment] | None:
+    """Align a pair's chains, best first, except those that lie in a passage already."""
+    ours, theirs = (np.frombuffer(excerpt["words"], np.uint32) for excerpt in excerpts)
+    here, there = (excerpt["start"] for excerpt in excerpts)
+    passages, taken = [], np.zeros(len(ours), bool)
+    for matches in pair_chains:
+        chain = [Match(at - here, source - there, length) for at, source, length in matches]
+        if taken[chain[0].here : chain[-1].ends()[0]].all():
+            continue
+        for found in align(ours, theirs, chain, likeness.identity, likeness.max_gap):
+            passage = Alignment(*np.add(found, (here, here, there, there, 0)).tolist())
+            if any(map(_is_cramped, excerpts, (passage[:2], passage[2:4]))):
+                return None
+            shorter, longer = sorted(passage.lengths())
+            if shorter >= likeness.min_words and 1 - passage.edits / longer >= likeness.identity:
+                taken[found.start : found.stop] = True
+                passages.append(passage)
+    return list(dict.fromkeys(passages))
+
+
+def _is_cramped(excerpt: dict, span: tuple[int, int]) -> bool:
+    """Whether a range of words is close to an end of the excerpt at which the text goes on."""
+    is_full = len(excerpt["words"]) == _WORD_BYTES * (excerpt["stop"] - excerpt["start"])
+    at_start = excerpt["start"] > 0 and span[0] - excerpt["start"] < _CLEARANCE
+    return at_start or (is_full and excerpt["stop"] - span[1] < _CLEARANCE)
