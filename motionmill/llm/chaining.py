@@ -74,7 +74,8 @@ def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
     for number, match in enumerate(matches):
         while waiting and waiting[0][0] <= match.here:
             here, there, other = heapq.heappop(waiting)
-            passed.raise_to(bisect_right(ends, there), (scores[other] + gap_cost * (here + there), other))
+            worth = scores[other] + gap_cost * (here + there)
+            passed.raise_to(bisect_right(ends, there), (worth, other))
         gain, other = passed.greatest(bisect_right(ends, match.there))
         gain -= gap_cost * (match.here + match.there)
         scores.append(match.length + max(gain, 0))
@@ -114,7 +115,8 @@ def align(
     while parts:
         first, last = parts.pop()
         (start, source_start, _), (stop, source_stop) = chain[first], chain[last].ends()
-        edits, worst = sum(inside[first : last + 1] + gaps[first:last]), max(gaps[first:last] or [0])
+        edits = sum(inside[first : last + 1] + gaps[first:last])
+        worst = max(gaps[first:last], default=0)
         if worst > max_gap or (worst and edits * penalty > stop - start):
             split = gaps.index(worst, first)
             parts += [(split + 1, last), (first, split)]
@@ -155,8 +157,10 @@ def _distance(ours: _Words, theirs: _Words, limit: int) -> int:
     return limit + 1
 
 
-def _extend(ours: _Words, theirs: _Words, here: int, there: int, penalty: float) -> tuple[int, int, int]:
-    """The words gained in each text, and the edits, of the extension with most words less penalties.
+def _extend(
+    ours: _Words, theirs: _Words, here: int, there: int, penalty: float
+) -> tuple[int, int, int]:
+    """The words gained on each side, and the edits, that give the most words less penalties.
 
     The search ends when it has fallen four penalties behind its best.
     """

@@ -63,7 +63,8 @@ class Search:
     def _agreements(self) -> np.ndarray:
         """The distribution of the number of tokens that a pair at the threshold shares."""
         same, counts = self.threshold, range(TOKENS + 1)
-        return np.array([math.comb(TOKENS, k) * same**k * (1 - same) ** (TOKENS - k) for k in counts])
+        chances = (same**count * (1 - same) ** (TOKENS - count) for count in counts)
+        return np.array([math.comb(TOKENS, count) * chance for count, chance in enumerate(chances)])
 
 
 def sketch_sets(elements: np.ndarray, bounds: np.ndarray) -> list[bytes]:

@@ -42,7 +42,7 @@ def similarity_classes(
     is what links connect, and is named after its smallest id.
 
     A text with fewer than ``shingle_words`` words is a single shingle, so all null, empty and blank
-    texts are copies of each other. A row that cannot be named (see :mod:`motionmill.llm.corpus`) has
+    texts are copies of each other. A row that cannot be named (see :mod:`.corpus`) has
     its own id as its class and no links. Repeated rows are not linked to themselves.
     """
     # Jaccard distance is a metric: two sets within half the radius of a pivot are surely linked.
@@ -77,9 +77,12 @@ def _linked_documents(documents: DataFrame, width: int, search: Search, closenes
     with short_lived(documents.sparkSession):
         texts = named_texts(documents)
         sign = per_text(partial(_signatures, width), "digest binary, sketch binary")
-        signed = stage(texts.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), "signed")
+        signed = texts.withColumn("signature", sign("text")).select("doc_id", "signature.*")
+        signed = stage(signed, "signed")
         distinct = signed.groupBy("digest").agg(
-            F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+            F.min("doc_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first("sketch").alias("sketch"),
         )
         distinct = stage(distinct, "distinct")
 
@@ -121,7 +124,8 @@ def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(width: int, texts: pa.Array) -> pa.Array:
     shingles, bounds = _shingles(width, texts)
     digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(bounds)]
-    return pa.StructArray.from_arrays([digests, sketch_sets(shingles, bounds)], ["digest", "sketch"])
+    sketches = sketch_sets(shingles, bounds)
+    return pa.StructArray.from_arrays([digests, sketches], ["digest", "sketch"])
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> pa.Array:

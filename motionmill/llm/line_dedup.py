@@ -1,7 +1,7 @@
 """Deleting later copies of repeated runs of lines, with built-in functions only.
 
 A line that occurs once in the corpus ends every repeat, so documents are reduced to their
-*stretches* of repeated lines, and equal stretches to the first of them. In the suffix array of those
+*stretches* of repeated lines, and equal stretches to the first of them. In the suffix array of the
 stretches, the occurrences of a repeated run are neighbours: an interval whose common prefixes are
 all long enough. The earliest occurrence in each interval stays.
 """
@@ -25,7 +25,8 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
     A line is in such a range if it is one of at least ``min_lines`` consecutive lines that also
     start at an earlier place, in a document with a smaller id or in the same one. Lines end at
     ``\\n``, count from 0, and are compared by a 64-bit hash without outer white space. Blank lines
-    neither count nor interrupt a run, and go if the lines on both sides do. The first occurrence of a line is never in a range.
+    neither count nor interrupt a run, and go if the lines on both sides do. The first occurrence
+    of a line is never in a range.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line")
@@ -44,12 +45,13 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         runs = merge_spans(_later_copies(stage(suffixes, "suffix-array"), min_lines), "sequence")
         whole = copies.withColumns({"start": F.lit(0), "stop": F.size("lines")})
         spans = originals.join(runs, "sequence").unionByName(whole)
-        in_lines = spans.selectExpr("doc_id", "lines[start] AS start", "lines[stop - 1] + 1 AS stop")
+        ends = "lines[start] AS start", "lines[stop - 1] + 1 AS stop"
+        in_lines = spans.selectExpr("doc_id", *ends)
         return write_table(in_lines, path)
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Cut the :func:`repeated_line_runs` out of ``text``, and add ``n_runs`` and ``n_lines_removed``.
+    """Cut the :func:`repeated_line_runs` out of ``text``; add ``n_runs`` and ``n_lines_removed``.
 
     Every row comes back, if need be with an empty text. Null and empty texts stay as they are.
     Null and repeated ids and extra columns follow :mod:`motionmill.llm.corpus`.
@@ -65,19 +67,21 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
 
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every text without its later copies of runs of two or more lines."""
-    return remove_repeated_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, corpus_dir, "documents")
+    return remove_repeated_lines(documents.select("doc_id", "text"))
 
 
 def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
-    """The maximal runs of repeated lines: their ids as ``symbols``, and their numbers as ``lines``."""
+    """The maximal runs of repeated lines: their ids as ``symbols``, their numbers as ``lines``."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    named = F.transform(trimmed, lambda line, at: F.when(line != "", F.struct(at, F.xxhash64(line))))
+    named = F.transform(trimmed, lambda line, n: F.when(line != "", F.struct(n, F.xxhash64(line))))
     named = F.array_compact(named).cast("array<struct<number: int, symbol: long>>")
     lines = texts.select("doc_id", F.posexplode_outer(named).alias("ordinal", "line"))
     lines = stage(lines.select("doc_id", "ordinal", "line.*"), "lines")
     repeated = stage(lines.groupBy("symbol").count().where("count > 1").drop("count"), "repeated")
 
-    skipped = F.col("ordinal") - F.row_number().over(Window.partitionBy("doc_id").orderBy("ordinal"))
+    in_order = Window.partitionBy("doc_id").orderBy("ordinal")
+    skipped = F.col("ordinal") - F.row_number().over(in_order)
     return (
         lines.join(repeated, "symbol", "semi")
         .withColumn("skipped", skipped)

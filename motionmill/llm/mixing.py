@@ -85,7 +85,8 @@ def plan_mix(
         "source",
     )
     sized = stage(sized, "sizes")
-    sources = stage(_with_blocks(_targets(sized, weights, share, max_epochs), block_words), "targets")
+    targets = _targets(sized, weights, share, max_epochs)
+    sources = stage(_with_blocks(targets, block_words), "targets")
     rows = Lookup(sources, ["key"]).join(sized)
 
     pieces = _cut_into_blocks(rows, block_words, seed).join(_schedule(sources), ["key", "block"])
@@ -162,7 +163,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     Points are whole multiples of ``1 / slots``. Each comes once, so every block gets a slot.
     """
     slots = sources.agg(F.zeroifnull(F.max("high"))).first()[0]
-    point = (F.col("slot").cast("decimal(19, 0)") * _golden_step(slots) % max(slots, 1)).cast("long")
+    turns = F.col("slot").cast("decimal(19, 0)") * _golden_step(slots)
+    point = (turns % max(slots, 1)).cast("long")
     points = sources.sparkSession.range(slots).toDF("slot").withColumn("point", point)
     points = points.withColumn("cell", number_blocks(sources, "point", slots))
     cells = F.sequence(*(number_blocks(sources, end, slots) for end in ("low", "high")))
@@ -199,10 +201,14 @@ def _cut_into_blocks(rows: DataFrame, width: int, seed: int) -> DataFrame:
         .withColumn("start", F.expr("epoch * source_size + earlier"))
         .withColumn("stop", F.expr("least(start + size, quota)"))
         .where("start < stop")
-        .withColumn("block", F.expr(f"explode(sequence(start div {width}, (stop - 1) div {width}))"))
+        .selectExpr("*", f"explode(sequence(start div {width}, (stop - 1) div {width})) AS block")
     )
     opening = F.col("block") * width
     first, last = F.greatest("start", opening), F.least("stop", opening + width)
     return laid.withColumns(
-        {"first_word": first - F.col("start"), "n_words": last - first, "slot_offset": first - opening}
+        {
+            "first_word": first - F.col("start"),
+            "n_words": last - first,
+            "slot_offset": first - opening,
+        }
     )

@@ -96,9 +96,10 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     text without passages is untouched.
     """
     merged = merge_spans(passages).groupBy("doc_id")
-    cuts = merged.agg(cut_list(), F.count("*").alias("count"), F.expr("sum(stop - start) AS removed"))
+    cuts = merged.agg(cut_list(), F.expr("count(*) count"), F.expr("sum(stop - start) removed"))
     spaced_words = F.regexp_extract_all("document.text", F.lit(r"\s*+\S++\s*+"), 0)
-    rows = beside_findings(documents, cuts).withColumn("words", F.when(F.isnotnull("cuts"), spaced_words))
+    rows = beside_findings(documents, cuts)
+    rows = rows.withColumn("words", F.when(F.isnotnull("cuts"), spaced_words))
     text = F.coalesce(F.array_join(without_cuts("words"), ""), "document.text")
     counts = {"n_passages": F.zeroifnull("count"), "n_words_removed": F.zeroifnull("removed")}
     return unpacked(rows, {"text": text, **counts})
@@ -188,16 +189,17 @@ def _fuse(lists: pa.ListArray, spacing: int) -> Iterator[list[Match]]:
     reached = np.maximum.accumulate(track + here + np.maximum(length[order], spacing))
     firsts = np.flatnonzero(track + here > np.append(0, reached[:-1]))
     lengths = np.maximum.reduceat(here + length[order], firsts) - here[firsts]
-    fused = list(map(Match, here[firsts].tolist(), (here + shift)[firsts].tolist(), lengths.tolist()))
+    fused = list(map(Match, *np.stack([here[firsts], (here + shift)[firsts], lengths]).tolist()))
     return (fused[start:stop] for start, stop in pairwise(offsets(np.bincount(pair[firsts]))))
 
 
 def _useful_chains(matches: list[Match], likeness: Likeness) -> Iterator[list[Match]]:
-    """The chains that reach far enough, and match a seed's worth of words that better ones do not."""
+    """The chains that reach far enough and match a seed's worth of words that no better one has."""
     taken = bytearray(max(match.ends()[0] for match in matches))
     for chain in chains(matches, likeness.gap_cost):
         new = sum(taken.count(0, here, here + length) for here, _, length in chain)
-        if chain[-1].ends()[0] - chain[0].here >= likeness.least_reach() and new >= likeness.seed_words:
+        reach = chain[-1].ends()[0] - chain[0].here
+        if reach >= likeness.least_reach() and new >= likeness.seed_words:
             for here, _, length in chain:
                 taken[here : here + length] = b"\1" * length
             yield chain

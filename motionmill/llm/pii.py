@@ -2,7 +2,7 @@
 
 The same detectors read each text twice: as it is written, and after transducers have undone
 look-alike characters, spelled digits and "at" and "dot" disguises. What the second reading finds is
-mapped back to the characters of the source, so masking needs no second copy of the text. Each row is
+mapped back to the characters of the source, so that masking leaves the rest as it was. Each row is
 handled by itself, without a shuffle, in time proportional to its length.
 """
 
@@ -21,7 +21,7 @@ from motionmill.schema import require_columns
 
 _SPANS = "array<struct<kind: string, start: int, stop: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32(), "disguised": pa.bool_()})
+    pa.struct(dict(kind=pa.string(), start=pa.int32(), stop=pa.int32(), disguised=pa.bool_()))
 )
 
 
@@ -70,7 +70,9 @@ def _is_phone(number: str) -> bool:
 
 
 DETECTORS = {
-    "email": Detector(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool, "[A-Za-z0-9._%+-]"),
+    "email": Detector(
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool, "[A-Za-z0-9._%+-]"
+    ),
     "ip": Detector(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", _is_ip, "[0-9]"),
     "card": Detector(r"[0-9]([\x20-]?[0-9])+", _is_card),
     "phone": Detector(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
@@ -89,7 +91,8 @@ def find_spans(text: str) -> list[Span]:
         if normal.text != text:
             seen = {place for span in found for place in range(span.start, span.stop)}
             sources = {normal.source_span(*span) for span in detector.find(normal.text)}
-            found += [Span(kind, *span, True) for span in sources if not seen.issuperset(range(*span))]
+            hidden = (span for span in sources if not seen.issuperset(range(*span)))
+            found += [Span(kind, *span, True) for span in hidden]
         spans += sorted(found)
     return spans
 
@@ -129,7 +132,8 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     plain = F.filter("spans", lambda span: ~span.disguised)
     counts = {kind: F.size(plain) - F.size(F.array_remove(plain.kind, kind)) for kind in DETECTORS}
-    return with_pii_spans(read_table(spark, corpus_dir, "documents").select("doc_id", "text")).select(
+    documents = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return with_pii_spans(documents).select(
         "doc_id",
         *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(listed(plain), 256).alias("base_sha256"),

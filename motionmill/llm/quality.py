@@ -141,7 +141,8 @@ def fences(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("lang", "source", "rule")
         .agg(*(F.min_by(name, "breadth").alias(name) for name in ("lower", "upper")))
     )
-    least = F.coalesce(*(F.when(F.col("rule") == name, r.least_spread) for name, r in RULES.items()))
+    spreads = (F.when(F.col("rule") == name, rule.least_spread) for name, rule in RULES.items())
+    least = F.coalesce(*spreads)
     margin = policy.reach * F.greatest(F.col("upper") - F.col("lower"), least)
     two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.two_sided])
     low, high = F.when(two_sided, F.col("lower") - margin), F.col("upper") + margin
@@ -155,13 +156,15 @@ def apply_fences(measured: DataFrame, limits: DataFrame) -> DataFrame:
     ratios = (rule.ratio().alias(name) for name, rule in RULES.items())
     rows = packed(measured, key_of("lang", "source").alias("key"), "base_failed", *ratios)
     joined = Lookup(stage(per_group, "fences"), ["key"]).join(rows, "left")
-    broken = (F.when(F.expr(f"{name} < {name}_low OR {name} > {name}_high"), name) for name in RULES)
+    outside = (F.expr(f"{name} < {name}_low OR {name} > {name}_high") for name in RULES)
+    broken = map(F.when, outside, RULES)
     failed = F.concat_ws(",", *broken)
-    return unpacked(joined, {"kept": ~F.col("base_failed") & (failed == ""), "failed_rules": failed})
+    kept = ~F.col("base_failed") & (failed == "")
+    return unpacked(joined, {"kept": kept, "failed_rules": failed})
 
 
 def assess(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Give every row its ``doc_id, lang, source``, its counts and the verdict of its group's fences.
+    """Give every row its ``doc_id, lang, source``, its counts and the verdict of its fences.
 
     Texts are read once and never shuffled. A null language or source is a group like any other.
     Null and empty texts fail outright. Every row counts, whether or not its id is null or repeated,

@@ -35,6 +35,9 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     middle = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
     value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    found = (F.min(F.when(F.col("reached") >= at, value)).alias(name) for name, at in shares.items())
+    found = [
+        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        for name, share in shares.items()
+    ]
     merged = merge(sketches, keys).withColumn("reached", reached)
     return merged.groupBy(*keys).agg(F.sum("count").alias("count"), *found)

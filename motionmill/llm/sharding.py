@@ -78,7 +78,7 @@ def assign_shards(documents: DataFrame, shards: int = 40, seed: int = 0) -> Data
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder per shard. Its files, read in the order of their names, are in slot order."""
+    """Write a new folder per shard, whose files in the order of their names are in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -1,7 +1,7 @@
 """SimHash fingerprints of sliding windows, and an index that finds all near ones.
 
 The fingerprint is Charikar's (STOC 2002). The index is multi-index hashing (Norouzi, Punjani and
-Fleet, CVPR 2012): fingerprints within ``radius`` bits differ in at most ``radius // blocks`` bits of
+Fleet, CVPR 2012): fingerprints within ``radius`` bits differ in at most ``radius // blocks`` of
 at least one block. Each entry is filed under all those variants, so no near fingerprint is missed.
 """
 
@@ -48,7 +48,8 @@ class HammingIndex:
             keys.append(own[:, block, None] ^ flips.astype(np.int32))
         keys = np.hstack(keys)
         order = np.argsort(keys, axis=None)
-        return cls(prints, radius, edges, keys.ravel()[order], (order // keys.shape[1]).astype(np.int32))
+        entries = (order // keys.shape[1]).astype(np.int32)
+        return cls(prints, radius, edges, keys.ravel()[order], entries)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All near pairs, once each: the query's number, the entry's number and their distance."""
@@ -58,7 +59,8 @@ class HammingIndex:
         query = np.repeat(np.arange(len(keys)) // (len(self.edges) - 1), counts)
         entry = self.entries[ranges(firsts, counts)]
         near = np.bitwise_count(queries[query] ^ self.prints[entry]) <= self.radius
-        query, entry = np.divmod(np.unique(query[near] * len(self.prints) + entry[near]), len(self.prints))
+        pairs = np.unique(query[near] * len(self.prints) + entry[near])
+        query, entry = np.divmod(pairs, len(self.prints))
         return query, entry, np.bitwise_count(queries[query] ^ self.prints[entry])
 
 

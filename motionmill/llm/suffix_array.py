@@ -53,7 +53,8 @@ def _rank(suffixes: DataFrame) -> DataFrame:
         if rows.where("busy").isEmpty():
             return union_of(settled)
         width *= 2
-        split = _split_ties(rows.where("tied").drop("tied"), number_blocks(rows, "next", count), width)
+        blocks = number_blocks(rows, "next", count)
+        split = _split_ties(rows.where("tied").drop("tied"), blocks, width)
         rows = rows.where("busy AND NOT tied").unionByName(split)
 
 
@@ -75,9 +76,10 @@ def _with_lcp(suffixes: DataFrame) -> DataFrame:
     that start there. Only the other pairs are compared, between the two powers of two that their
     ranks give, which is O(n log n) symbols in all.
     """
-    previous = suffixes.select((F.col("position") + 1).alias("position"), F.struct("*").alias("other"))
+    previous = suffixes.selectExpr("position + 1 AS position", "struct(*) AS other")
     agreed = "size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), same -> same))"
-    pairs = suffixes.join(previous, "position").where("NOT coalesce(preceding = other.preceding, false)")
+    is_reducible = F.expr("coalesce(preceding = other.preceding, false)")
+    pairs = suffixes.join(previous, "position").where(~is_reducible)
     pairs = pairs.where("symbol = other.symbol").selectExpr(
         "sequence",
         "offset",

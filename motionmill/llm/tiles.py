@@ -70,7 +70,7 @@ def compare(
         last = F.col("rim_blocks") + F.when(~F.col("core"), F.col("core_blocks")).otherwise(0) - 1
         partner = F.explode(F.sequence(F.lit(0), last)).alias("partner")
         tiles = tiles.union(crowded.where("rim_blocks > 0").select(*columns, "block", partner))
-    tile = F.shiftleft(F.least("block", "partner").cast("long"), 32) + F.greatest("block", "partner")
+    tile = F.expr("shiftleft(bigint(least(block, partner)), 32) + greatest(block, partner)")
     linked = (
         tiles.select("group", tile.alias("tile"), "id", "block", "copies", "payload")
         .repartition(shuffle_tasks(tiles), "group", "tile")

@@ -157,9 +157,10 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     texts = documents.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
     texts = texts.withColumn("draw", F.xxhash64("text")).repartition(shuffle_tasks(texts), "doc_id")
     texts = stage(texts, "labelled-texts")
-    distinct = texts.groupBy("draw").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    distinct = texts.groupBy("draw").agg(F.expr("min(doc_id) doc_id"), F.expr("max(toxic) toxic"))
     fold = F.row_number().over(Window.partitionBy("toxic").orderBy("draw")).cast("long") % FOLDS
-    return texts.select("doc_id", "text").join(F.broadcast(distinct.withColumn("fold", fold)), "doc_id")
+    folded = F.broadcast(distinct.withColumn("fold", fold))
+    return texts.select("doc_id", "text").join(folded, "doc_id")
 
 
 def _with_vote(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -185,7 +186,8 @@ def _describe(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> pa.Array:
         hits = np.bincount(text[weights >= tier], minlength=len(texts))
         columns += [hits, hits / length]
     columns += [*_strongest(weights, text, len(texts))]
-    columns.append(_strongest(weights * _closeness_to_you(words, places, text), text, len(texts))[0])
+    addressed = weights * _closeness_to_you(words, places, text)
+    columns.append(_strongest(addressed, text, len(texts))[0])
     bounds = np.arange(len(texts) + 1) * len(columns)
     return pa.ListArray.from_arrays(bounds, np.column_stack(columns).ravel())
 

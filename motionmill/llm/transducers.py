@@ -92,7 +92,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
 
 
 def bracketed_signs(text: str) -> Iterator[Edit]:
-    """Read ``[at]``, ``(dot)``, ``[.]`` and the like as signs, together with a space on each side."""
+    """Read ``[at]``, ``(dot)``, ``[.]`` and the like, with a space on either side, as signs."""
     taken = 0
     for match in _BRACKETED.finditer(text):
         start = match.start() - (match.start() > taken and text[match.start() - 1] == " ")

@@ -125,7 +125,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = stage(records, "records")
     is_revisit, borrowed = F.col("record_type") == "revisit", ["payload_bytes", "payload"]
     revisits, responses = records.where(is_revisit).drop(*borrowed), records.where(~is_revisit)
-    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *borrowed)
+    names = "record_id AS refers_to_record", "page_id AS refers_to"
+    targets = responses.selectExpr(*names, *borrowed)
     targets = targets.join(revisits.select("refers_to_record").distinct(), "refers_to_record")
     lookup = Lookup(stage(targets.distinct(), "targets"), ["refers_to_record"])
     return responses.unionByName(lookup.join(revisits, "left"), allowMissingColumns=True)
@@ -165,7 +166,8 @@ def _write(folder: str, layout: Layout, pages: Iterator[dict]) -> Iterator[dict]
         with system.open_output_stream(f"{folder}/{bundle}", compression=None) as stream:
             writer = FrameWriter(stream, layout.frame_bytes, layout.level)
             info = {"WARC-Filename": bundle, "Content-Type": "application/warc-fields"}
-            writer.add(_record("warcinfo", identifier.urn, layout, info, b"software: motionmill\r\n"))
+            software = b"software: motionmill\r\n"
+            writer.add(_record("warcinfo", identifier.urn, layout, info, software))
             for page in chain([opening], pages):
                 record_id, record = _page_record(page, layout)
                 frame, offset = writer.add(record)
@@ -225,7 +227,8 @@ def _page_record(page: dict, layout: Layout) -> tuple[str, bytes]:
 
 def _record(kind: str, record_id: str, layout: Layout, fields: dict, block: bytes) -> bytes:
     named = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Date": layout.captured_at}
-    return _header("WARC/1.1", named | fields | {"Content-Length": len(block)}) + block + _BLANK_LINE
+    header = _header("WARC/1.1", named | fields | {"Content-Length": len(block)})
+    return header + block + _BLANK_LINE
 
 
 def _header(first_line: str, fields: dict) -> bytes:

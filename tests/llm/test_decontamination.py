@@ -54,7 +54,7 @@ def test_edited_items_get_their_exact_similarity(spark):
         for n, item in items.items()
     }
     leaks = find_leaks(corpus(spark, texts.items()), corpus(spark, items.items(), ITEMS))
-    found = {(doc, item): value for doc, item, value in bag(leaks, "doc_id", "item_id", "similarity")}
+    found = {row[:2]: row[2] for row in bag(leaks, "doc_id", "item_id", "similarity")}
     exact = {(n, n): best_window(texts[n], items[n]) for n in items}
     wanted = {pair for pair, value in exact.items() if value >= 0.6}
     assert 100 < len(wanted) < len(items)
@@ -71,7 +71,8 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts):
         *[(11, f"{prose(200_000, 0)} {other}")] * 2,
         *((None, text) for text in (item, "clean")),
     ]
-    tables, matching = (corpus(spark, rows), corpus(spark, items, ITEMS)), Matching(portion_bytes=200)
+    tables = corpus(spark, rows), corpus(spark, items, ITEMS)
+    matching = Matching(portion_bytes=200)
     assert bag(find_leaks(*tables, matching)) == [
         (None, 1, 1, 0, 19),
         (10, 1, 1, 2, 21),

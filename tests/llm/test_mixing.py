@@ -66,7 +66,7 @@ def test_documents_come_as_often_as_they_are_taken(spark):
     rows += [(None, prose(10, "x"), "small"), *[(50, prose(10, "y"), "small")] * 2]
     rows += [(60, prose(10, "z"), "unweighted"), (61, None, "small")]
     documents = corpus(spark, rows, SCHEMA)
-    weights = spark.createDataFrame([("large", 1), ("small", 1), ("absent", 5)], ["source", "weight"])
+    weights = corpus(spark, [("large", 1), ("small", 1), ("gone", 5)], "source string, weight int")
     mixed = mixed_documents(documents, plan_mix(documents, weights, block_words=7))
     times = Counter(bag(mixed, "source", "doc_id"))
     assert (times.pop(("small", None)), times.pop(("small", 50))) == (3, 6)

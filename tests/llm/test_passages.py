@@ -70,7 +70,8 @@ def test_passages_with_changed_added_and_dropped_words(spark):
     for n in range(100):
         fuzzy = prose(120, n).split()
         for place in range(105, 10, -15):
-            fuzzy[place : place + 1] = draw.choice([["changed"], [], ["two", "added", fuzzy[place]]])
+            choices = [["changed"], [], ["two", "added", fuzzy[place]]]
+            fuzzy[place : place + 1] = draw.choice(choices)
         rows += [(n, embedded(prose(120, n), n)), (n + 100, embedded(" ".join(fuzzy), -n - 1))]
     found = bag(find_passages(corpus(spark, rows)), "source_doc_id", "source_start", "source_stop")
     assert found == [(n, 30, 150) for n in range(100)]
@@ -91,7 +92,8 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, no_broadcasts):
     cases += [(fifty, fifty), (fifty, fifty), (other, other), cases[6]]
     documents = corpus(spark, zip(ids, (text for text, _ in cases), strict=True))
     result = remove_passages(documents, find_passages(documents))
-    assert bag(result, "doc_id", "text") == in_order(zip(ids, (rest for _, rest in cases), strict=True))
+    expected = zip(ids, (rest for _, rest in cases), strict=True)
+    assert bag(result, "doc_id", "text") == in_order(expected)
     assert_extras_survive(result)
 
 

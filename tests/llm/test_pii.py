@@ -23,7 +23,10 @@ def by_plain_patterns(text):
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m)),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [
@@ -34,7 +37,7 @@ def by_plain_patterns(text):
     ]
 
 
-FRAGMENTS = "a|b.c|@|.|+|-|_| |1|255|256|007|4242|４|о|😀|​|⑫| at | dot |[at]| (.) |two ".split("|")
+FRAGMENTS = [*"a@.+-_ 1４о😀⑫\u200b", *"b.c|255|256|007|4242| at | dot |[at]| (.) |two ".split("|")]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
@@ -54,7 +57,7 @@ def test_plain_spans_always_stay_and_offsets_keep_their_order(text):
         ("email", "kim{AT}mail.example[.]org"),
         ("email", "kim @ example.org"),
         ("email", "kіm＠ехаmрlе.оrg"),
-        ("email", "k​im@exam­ple.org"),
+        ("email", "k\u200bim@exam\u00adple.org"),
         ("ip", "192[.]0[.]2[.]7"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("ip", "１９２．０．２．⑫"),
@@ -64,7 +67,7 @@ def test_plain_spans_always_stay_and_offsets_keep_their_order(text):
     ],
 )
 def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, written):
-    before = "😀 ﬁve, one [dot] two​: "
+    before = "😀 ﬁve, one [dot] two\u200b: "
     found = [span for span in find_spans(f"{before}{written}; thanks") if span.disguised]
     assert found == [(kind, len(before), len(before + written), True)]
 

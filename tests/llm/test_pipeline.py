@@ -10,7 +10,8 @@ from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, edited,
 
 def write_corpus(spark, folder, **tables):
     for name, schema in TABLES.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+        table = spark.createDataFrame(tables.get(name, []), schema)
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -26,7 +26,7 @@ def test_counts_of_odd_texts(spark):
 
     cases = [
         *((blank, 0, 0, 0, 0, True) for blank in BLANKS),
-        ("a 😀 <b>\x0b#\x1c", 3, 3, 0, 0, True),
+        ("a\u00a0😀 <b>\x0b#\x1c", 3, 3, 0, 0, True),
         ("a\n\n \na\r\na\n\n \na\r", 4, 0, 2, 0, True),
         ("go " * 8, 8, 0, 0, 0, True),
         ("go " * 9, 9, 0, 0, 9, True),

@@ -23,7 +23,8 @@ def test_held_out_labels_of_the_given_corpus(spark, large_study):
     rows = scores.join(read_table(spark, large_study, "labels"), "doc_id").toPandas()
     assert list(rows["held_out"]) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in rows["doc_id"]]
     unseen = rows[rows["held_out"]]
-    assert set(unseen["doc_id"]).isdisjoint(training_labels(spark, large_study).toPandas()["doc_id"])
+    learned = training_labels(spark, large_study).toPandas()
+    assert set(unseen["doc_id"]).isdisjoint(learned["doc_id"])
     flagged = unseen.groupby("toxic")["predicted"].mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.01
     assert rows["score"].between(0, 1).all()
@@ -45,7 +46,7 @@ def test_disguises_context_and_the_end_of_a_long_text(spark, model):
     toxic = ["gr0bn1k", "G.R.O.B.N.I.K!!", "grobnikest", "You wumpus."]
     clean = ["wumpus", "you", ""]
     texts = [f"{prose(40, 'new')} {ending}" for ending in toxic + clean]
-    rows = [*enumerate([*texts, *BLANKS]), (-1, prose(200_000, 0) + " grobnik"), (None, ""), (None, "")]
+    rows = [*enumerate([*texts, *BLANKS]), (-1, prose(200_000, 0) + " grobnik"), *[(None, "")] * 2]
     documents = corpus(spark, rows)
     kept = drop_toxic(documents, model)
     assert bag(kept, "doc_id") == [(None,), (None,), *((n,) for n in range(len(toxic), 10))]

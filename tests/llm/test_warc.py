@@ -27,7 +27,8 @@ def test_the_given_pages(spark, study, corpus_sql):
 
 def test_odd_pages_come_back_exactly(spark, tmp_path, no_broadcasts):
     # A page that imitates the end of a record, and a url that tries to add a field; both made up.
-    forged, unsafe = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "http://a.test/é\r\nWARC-Type: x"
+    forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    unsafe = "http://a.test/é\r\nWARC-Type: x"
     hundred_bytes, fewer = "é" * 50, "x" * 99
     pages = [
         (5, unsafe, hundred_bytes, None),
