@@ -94,7 +94,8 @@ def _best_cuts(counts: np.ndarray, totals: np.ndarray, penalty: float) -> tuple[
     at each of them.
     """
     count_to, total_to = np.r_[0, counts.cumsum()], np.r_[0, totals.cumsum()]
-    opening_cost, previous_cut = np.r_[0, np.full(len(counts), np.inf)], np.zeros(len(count_to), int)
+    opening_cost = np.r_[0, np.full(len(counts), np.inf)]
+    previous_cut = np.zeros(len(count_to), int)
     lowest, highest = np.full(len(count_to), -np.inf), np.full(len(count_to), np.inf)
     beaten_from, beaten_to, cuts = highest.copy(), lowest.copy(), np.array([0])
     for first in range(1, len(count_to), _EPOCHS_AT_ONCE):
@@ -114,7 +115,8 @@ def _best_cuts(counts: np.ndarray, totals: np.ndarray, penalty: float) -> tuple[
         best = costs.argmin(axis=0), ends - first
         radius = np.where(is_before, np.sqrt(np.maximum(limit - costs, 0) / count), np.inf)
         lower, upper = mean - radius, mean + radius
-        previous_cut[ends], beaten_from[ends], beaten_to[ends] = cuts[best[0]], lower[best], upper[best]
+        previous_cut[ends] = cuts[best[0]]
+        beaten_from[ends], beaten_to[ends] = lower[best], upper[best]
         low = lowest[cuts] = np.maximum(lowest[cuts], lower.max(axis=1))
         high = highest[cuts] = np.minimum(highest[cuts], upper.min(axis=1))
         cuts = cuts[(low < high) & ((low < beaten_from[cuts]) | (high > beaten_to[cuts]))]

@@ -1,11 +1,11 @@
 """Rest and activity states that are learned without labels: a hidden Markov model.
 
 An epoch is observed as one of 16 levels of ``svm``. Baum-Welch training (Rabiner, 1989) runs as one
-Spark job per step: tasks work out expected counts for their days, and Spark adds them up. Empty bins
+Spark job per step: tasks work out expected counts for their days, which Spark adds up. Empty bins
 let time pass without evidence, so they are neither rest nor a break.
 
 Days are handled in parallel, and yet the result is that of one pass over the whole recording: each
-day is reduced to a small transfer matrix, and a scan over those gives it its true beginning and end.
+day is reduced to a small transfer matrix, and a scan over those gives it its true start and end.
 """
 
 import logging
@@ -125,7 +125,7 @@ class EpochDays:
         )
 
     def _linked(self, chain: "_Chain") -> DataFrame:
-        """The days with what earlier days say of their ``opening`` and later ones of their ``closing``."""
+        """The days with what the other days say of their ``opening`` and ``closing`` states."""
         shape = self._days.selectExpr(*RECORDING, "day", "array(0d) opening", "array(0d) closing")
         transfers = shape.selectExpr(*RECORDING, "day", "opening AS transfer").schema.toNullable()
         reduced = self._days.drop("svm").mapInArrow(chain.reduce, transfers)
@@ -178,7 +178,7 @@ class _Chain:
                 yield days, (row, slot), levels
 
     def reduce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each day's ``transfer``: how well each state before it and each at its end fit the day."""
+        """Each day's ``transfer``: how well it fits each state before it and each at its end."""
         steps = self.model.transitions * self._evidence()[:, None, :]
         for days, _, levels in self.grids(batches):
             transfer = np.eye(len(STATES))
@@ -202,7 +202,9 @@ class _Chain:
         keys = {name: days[name] for name in (*RECORDING, "day")}
         return pa.table(keys | {name: to_lists(_shares(np.array(ends[name]))) for name in ends})
 
-    def infer(self, days: pa.RecordBatch, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def infer(
+        self, days: pa.RecordBatch, levels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, float]:
         """Forward-backward: state chances per bin, expected moves, and the log-likelihood."""
         transitions, opening = self.model.transitions, to_matrix(days["opening"])
         evidence, ones = self._evidence()[levels], np.ones(len(STATES))
