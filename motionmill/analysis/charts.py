@@ -27,7 +27,8 @@ def scaled_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFra
     Only one row per recording is stored. The times of ``epochs`` are read once more to find it.
     """
     require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
-    points, key = epochs.select(*keys, "epoch_start", "svm", F.lit(0).alias("_all")), [*keys, "_all"]
+    key = [*keys, "_all"]
+    points = epochs.select(*keys, "epoch_start", "svm", F.lit(0).alias("_all"))
     spans = materialise(
         points.groupBy(*key).agg(
             F.min("epoch_start").alias("first_start"),

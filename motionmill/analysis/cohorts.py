@@ -68,7 +68,9 @@ def day_reliability(days: DataFrame, recordings: DataFrame, reliability: float =
     A cohort needs two recordings, and one of them two valid days.
     """
     per_recording = days.where("is_valid_day").groupBy(*RECORDING).agg(
-        F.count("*").alias("n"), F.avg("mean_svm").alias("mean"), F.var_pop("mean_svm").alias("spread")
+        F.count("*").alias("n"),
+        F.avg("mean_svm").alias("mean"),
+        F.var_pop("mean_svm").alias("spread"),
     )
     cohorts = with_cohort(per_recording, recordings)
     centred = with_group_values(cohorts, ["cohort"], {"overall": F.expr("sum(n * mean) / sum(n)")})

@@ -89,7 +89,7 @@ def best_cutpoints(seconds: DataFrame, recordings: DataFrame) -> DataFrame:
 
 
 def intensity_cutpoints(spark: SparkSession, study_dir: str) -> DataFrame:
-    """Each wear site's thresholds for moderate and vigorous activity, and how well they separate."""
+    """Each wear site's thresholds for moderate and vigorous activity, and how well they work."""
     samples, labels, recordings = (
         read_table(spark, study_dir, name)
         for name in ("accel_samples", "activity_labels", "recordings")

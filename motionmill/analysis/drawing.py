@@ -54,13 +54,14 @@ def write_charts(charts: DataFrame, path: str) -> None:
 def _draw(points: DataFrame) -> DataFrame:
     elapsed = micros_between("first_start", "epoch_start")
     across = F.zeroifnull(F.try_divide(elapsed, micros_between("first_start", "last_start")))
-    tick = F.format_string(_TICK, F.round(across * WIDTH, 2), "tick_label").alias("drawn")
+    mark = F.format_string(_TICK, F.round(across * WIDTH, 2), "tick_label")
+    tick = F.struct("point_no", mark.alias("drawn"))
     drawn_at = F.when(F.isnotnull("svm"), F.col("epoch_start"))
     corners = F.min_by("svm", drawn_at), F.max("svm"), F.min("svm"), F.max_by("svm", drawn_at)
     columns = points.groupBy(*RECORDING, _pixel(across, WIDTH).alias("x")).agg(
         F.array(*corners).alias("corners"),
         F.max("svm").alias("peak"),
-        F.collect_list(F.when(F.isnotnull("tick_label"), F.struct("point_no", tick))).alias("ticks"),
+        F.collect_list(F.when(F.isnotnull("tick_label"), tick)).alias("ticks"),
     )
 
     chart = Window.partitionBy(*RECORDING)

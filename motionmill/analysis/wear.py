@@ -103,7 +103,8 @@ def impute_gaps(epochs: DataFrame, empty_days: bool = True) -> DataFrame:
     overall = totals.groupBy(*RECORDING).agg(F.expr("sum(svm_sum) / sum(svm_count) AS overall_svm"))
     width = width_of(epochs)
     series = fill_gaps(known, RECORDING, "at", width) if empty_days else _fill_days(known, width)
-    series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series.select("*", time_of_day), "left")
+    series = series.select("*", time_of_day)
+    series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series, "left")
     basis = """
         CASE WHEN svm IS NOT NULL THEN 'observed'
              WHEN usual_svm IS NOT NULL THEN 'time_of_day'

@@ -98,7 +98,7 @@ def _add_dialect(command: argparse.ArgumentParser) -> None:
     command.add_argument("--time-format", help="auto, iso, month_first, nanos or a pattern")
     command.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
     command.add_argument("--missing", action="append", default=[], help="a further missing token")
-    command.add_argument("--mixed-fleet", action="store_true", help="auto, quoted, all known tokens")
+    command.add_argument("--mixed-fleet", action="store_true", help="auto, quoted, all tokens")
 
 
 def _dialect(options: argparse.Namespace) -> Dialect:

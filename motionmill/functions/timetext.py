@@ -63,7 +63,7 @@ def time_in_format(text: Column, time_format: str) -> Column:
 
 
 def read_in_any_format(rows: DataFrame, text: str, formats: Mapping[str, Reader]) -> DataFrame:
-    """Add the ``sample_time`` in the column ``text``, and as ``_format`` the number of its format."""
+    """Add the ``sample_time`` in the column ``text``, and the number of its ``_format``."""
     readings = {f"_as_{name}": read(F.col(text)) for name, read in formats.items()}
     numbers = (F.when(F.isnotnull(name), number) for number, name in enumerate(readings))
     columns = {"sample_time": F.coalesce(*readings), "_format": F.coalesce(*numbers)}

@@ -52,7 +52,8 @@ def convert_folder(
     recording has no epochs any more, its earlier file is replaced by one with only the header.
     """
     lines = raw_csv.read_lines(spark, source)
-    return _convert(lines, list_files(lines), _with_output(spark, output), output, settings, dialect)
+    earlier = _with_output(spark, output)
+    return _convert(lines, list_files(lines), earlier, output, settings, dialect)
 
 
 def resume_folder(

@@ -33,7 +33,7 @@ class SeenSamples:
         self._table = StoredTable(like.sparkSession, path).declare(schema, ranges_of("word", 22))
 
     def admit(self, samples: DataFrame, handle: Callable[[DataFrame], None], change: str) -> None:
-        """Call ``handle`` with the ``samples`` and ``is_new``, which marks each one's first delivery.
+        """Call ``handle`` with the ``samples`` and ``is_new``, which marks their first deliveries.
 
         They are recorded only afterwards, so a change that is run again finds the same ones new.
         One that was completed is skipped.

@@ -106,7 +106,8 @@ def pending_batches(
     spark, folder = listing.sparkSession, scratch_path(listing.sparkSession, "batches")
     place = F.row_number().over(Window.orderBy("recording_id")) - 1
     pending = listing.join(finished, "recording_id", "anti")
-    pending.withColumn("batch", F.floor(place / batch_size)).write.parquet(folder, partitionBy="batch")
+    numbered = pending.withColumn("batch", F.floor(place / batch_size))
+    numbered.write.parquet(folder, partitionBy="batch")
     number = 0
     while exists(spark, path := f"{folder}/batch={number}"):
         batch = spark.read.schema(pending.schema).parquet(path)

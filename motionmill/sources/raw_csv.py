@@ -103,7 +103,8 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     def field(index: int) -> Column:
         text = F.get("_fields", index)
         if dialect.quoted:
-            text = F.when(text.like('"%"'), F.substring(text, 2, F.length(text) - 2)).otherwise(text)
+            inside = F.substring(text, 2, F.length(text) - 2)
+            text = F.when(text.like('"%"'), inside).otherwise(text)
         text = F.trim(text, trimmed)
         return F.when(~text.isin(*dialect.missing_tokens), text)
 
@@ -124,7 +125,7 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
 
 
 def mark_format_changes(rows: DataFrame, order: str) -> DataFrame:
-    """Give ``bad_time`` as the reason where ``_format`` is not that of the recording's first time."""
+    """Give the reason ``bad_time`` where ``_format`` is not that of the recording's first time."""
     first = F.expr(f"min_by(_format, nvl2(_format, {order}, NULL)) AS _first_format")
     formats = Lookup(materialise(rows.groupBy(*RECORDING).agg(first)), RECORDING)
     reason = F.expr("coalesce(reason, if(_format != _first_format, 'bad_time', NULL))")

@@ -21,7 +21,7 @@ from motionmill.sources import files
 
 
 class StoredTable:
-    """The table under ``path``. Superseded partitions stay there for readers that still use them."""
+    """The table under ``path``. Superseded partitions stay for readers that still use them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
@@ -112,7 +112,8 @@ class StoredTable:
 
     def _scan(self, pointer: dict, partitions: set[str]) -> DataFrame:
         folders = pointer["folders"]
-        paths = (f"{self._path}/{folders[name]}/part={name}" for name in partitions & folders.keys())
+        names = sorted(partitions & folders.keys())
+        paths = (f"{self._path}/{folders[name]}/part={name}" for name in names)
         return self._spark.read.schema(StructType.fromJson(pointer["schema"])).parquet(*paths)
 
 

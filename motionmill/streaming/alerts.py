@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from motionmill.functions.bins import clock_width
 from motionmill.functions.clock import MINUTE, duration, floor_to, from_micros, to_micros
 from motionmill.operators.epochs import svm_epochs
-from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import with_nearby
 from motionmill.plans.upsert import RunningEpochs
 from motionmill.schema import RECORDING
@@ -125,7 +124,7 @@ def _reviewed(
         return touched.withColumn("cell", F.explode(F.expr(reach)))
 
     touched = materialise(in_cells(samples, "sample_time").select(*_CELL).distinct())
-    days = F.sequence(F.to_date(from_micros("cell")), F.to_date(from_micros(F.col("cell") + length)))
+    days = F.sequence(*(F.to_date(from_micros(F.col("cell") + end)) for end in (0, length)))
     stored = epochs.read(near=widened(2).withColumn("epoch_start", F.explode(days)))
     found = rule.spells(in_cells(stored, "epoch_start").join(widened(2), _CELL, "semi"))
     unaffected = in_cells(waiting, "start_time").join(widened(1), _CELL, "anti")

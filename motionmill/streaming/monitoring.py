@@ -83,6 +83,7 @@ def start_feed_health(
     table = StoredTable(deliveries.sparkSession, f"{output}/status").declare(schema)
 
     def handle(batch: DataFrame, number: int) -> None:
-        table.merge(batch, lambda stored: combined(stored.union(statuses(batch))), f"batch-{number}")
+        new = statuses(batch)
+        table.merge(batch, lambda stored: combined(stored.union(new)), f"batch-{number}")
 
     return start_deliveries(deliveries, handle, output, every)

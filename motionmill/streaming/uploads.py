@@ -32,7 +32,8 @@ def start_upload_watch(
     that was accepted before or arrives with it. Rejected files are listed in ``output/rejected``
     and do not stop the stream.
     """
-    names = StoredTable(spark, f"{output}/names").declare(StructType().add("recording_id", "string"))
+    names = StoredTable(spark, f"{output}/names")
+    names.declare(StructType().add("recording_id", "string"))
 
     def handle(lines: DataFrame, number: int) -> None:
         files = lines.select("file_key", "source_file").distinct()

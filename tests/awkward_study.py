@@ -176,14 +176,19 @@ def _csv_lines() -> Iterator[tuple]:
 
 def _dialect_lines() -> Iterator[tuple]:
     sound = [
-        ["", '"",1,2,3', '"2024-03-10T2:30-05:30"," +1 ",<NA>,"#N/A N/A"', "2024-03-10 02:32:00.1234567Z,3"],
+        [
+            *("", '"",1,2,3'),
+            '"2024-03-10T2:30-05:30"," +1 ",<NA>,"#N/A N/A"',
+            "2024-03-10 02:32:00.1234567Z,3",
+        ],
         ["2024/02/29,1.#IND,-nan,2", "2024/02/29 0:01:29.999999999,3,4,0"],
         ['"1/5/2024 9:30:00","1","2","2"', "01/05/2024T09:31,n/a"],
         [" 1704067229999999999 ,0,0,2", '"1704067230000000000",0,0,3'],
         ["#NA,1,2,3"],
     ]
     good = "2024-01-01,1,2,3"
-    times = "2024/01/01|20240101093000|2024-1-01|2023-02-29|2024-01-01 24:00|2024-01-01Z|2024-01-01T"
+    times = "2024/01/01|20240101093000|2024-1-01|2023-02-29"
+    times += "|2024-01-01 24:00|2024-01-01Z|2024-01-01T"
     axes = ['"1,5"', '"1', '"', ' "1"', '""1""', "1,2,3,4", "+nan"]
     broken = [[good, f"{time},1,2,3"] for time in times.split("|")] + [["13/1/2024,1,2,3"]]
     broken += [[good, f"2024-01-01,{text}"] for text in axes]

@@ -52,7 +52,8 @@ def test_a_second_conversion_supersedes_the_first(spark, tmp_path):
     first = {"a": raw_text(300), "b": raw_text(9), "c 1": raw_text(9)}
     for texts in (first, {"a": raw_text(9), "b": "broken", "c 1": ",1,2,3"}):
         convert_folder(spark, write_files(tmp_path / "raw", **texts), str(tmp_path), UNFILTERED)
-    for epochs in (read_converted(spark, str(tmp_path)), read_epoch_csv(spark, f"{tmp_path}/epochs")):
+    in_files = read_epoch_csv(spark, f"{tmp_path}/epochs")
+    for epochs in (read_converted(spark, str(tmp_path)), in_files):
         assert rows_of(epochs, "recording_id", "epoch_start") == [("a", at(0))]
     (blanked,) = tmp_path.glob("epochs/recording_id=b/*.csv")
     assert blanked.read_text() == "Time,Ax,Ay,Az,SVM\n"
@@ -66,7 +67,8 @@ def test_batches_find_files_with_awkward_names(spark, tmp_path):
 
 
 def test_a_change_of_time_format_is_quarantined(spark, tmp_path):
-    source = write_files(tmp_path / "raw", a=",0\n1/5/2024,1\n2024-01-05,2\n2024-01-05,3\n1/6/2024,4")
+    text = ",0\n1/5/2024,1\n2024-01-05,2\n2024-01-05,3\n1/6/2024,4"
+    source = write_files(tmp_path / "raw", a=text)
     stored = ingest_folder(spark, source, str(tmp_path), MIXED_FLEET)
     assert rows_of(stored.quarantine, "file_line", "reason") == [(3, "bad_time"), (4, "bad_time")]
     assert rows_of(stored.accounts) == [("a", 5, 0, 3, 2, 1)]
@@ -145,7 +147,9 @@ class TestCommandLine:
         assert main(["chart", str(tmp_path / "epochs"), str(tmp_path / "charts")]) == 0
         assert len(list(tmp_path.glob("charts/recording_id=a/*.svg"))) == 1
 
-    @pytest.mark.parametrize("flags", ["--mixed-fleet", "--time-format auto --quoted --missing #NA"])
+    @pytest.mark.parametrize(
+        "flags", ["--mixed-fleet", "--time-format auto --quoted --missing #NA"]
+    )
     def test_each_file_is_filtered_in_its_own_dialect(self, tmp_path, flags):
         layouts = {
             "iso": "{:%Y-%m-%d %H:%M:%S.%f},{},0,#NA",

@@ -92,7 +92,8 @@ def test_the_state_scan_stays_small_on_a_sparse_index(spark, configure, step, ta
     configure(INDEX_STEP, step)
     configure("spark.sql.shuffle.partitions", tasks)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    samples = spark.range(20_000).selectExpr("0 recording_id", "10000 * id sample_idx", "sin(id) ax")
+    columns = "0 AS recording_id", "10000 * id AS sample_idx", "sin(id) AS ax"
+    samples = spark.range(20_000).selectExpr(*columns)
     job = _FilterJob(samples, DEFAULT_BAND, ["ax"], ["recording_id"])
     scanned = job.start_states(job.block_states()).groupBy(F.spark_partition_id()).count()
     assert scanned.agg(F.max("count")).first()[0] <= most

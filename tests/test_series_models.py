@@ -100,7 +100,7 @@ def test_cutting_a_series_into_days_does_not_change_its_probabilities(simulation
     assert_as_in_one_pass(*simulation[3:])
 
 
-def test_the_same_holds_for_sparse_loggers_and_unfinished_training_is_reported(spark, study, caplog):
+def test_the_same_for_sparse_loggers_where_unfinished_training_is_reported(spark, study, caplog):
     days = EpochDays(svm_epochs(read_table(spark, study, "logger_samples")))
     table = days.learn(max_steps=3)
     assert "still improving after 3 steps" in caplog.text

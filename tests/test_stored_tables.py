@@ -165,7 +165,7 @@ def test_a_request_replaces_its_own_output_only(spark, tmp_path):
     written = read_served(spark, str(tmp_path)).rows
     assert rows_of(written.groupBy("request_id").count()) == [(1, 4), (2, 2)]
 
-    now_refused, now_empty, now_served = (1, 1, "soon"), (2, 2, "1min", False), (3, 1, "4min", False)
+    now_refused, now_empty, now_served = (1, 1, "soon"), (2, 2, "1T", False), (3, 1, "4T", False)
     serve(now_refused, now_empty, now_served)
     written, refused = read_served(spark, str(tmp_path))
     assert rows_of(written, "request_id") == [(3,)]

@@ -164,7 +164,8 @@ def test_uploads_that_share_a_name_are_rejected(spark, tmp_path):
     upload(d3={"b": raw_text(5, 2), "c": raw_text(5)})
     stored, rejected = read_uploaded(spark, str(tmp_path))
     assert rows_of(stored, "recording_id") == [("b",), ("c",)]
-    assert rows_of(rejected, "recording_id", "is_name_taken") == [("a", True), ("b", True), ("c", False)]
+    reasons = rows_of(rejected, "recording_id", "is_name_taken")
+    assert reasons == [("a", True), ("b", True), ("c", False)]
 
 
 @pytest.mark.parametrize("apply_filter", [True, False])

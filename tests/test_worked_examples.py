@@ -1,4 +1,4 @@
-"""Reports on tiny made-up studies whose results are worked out by hand, at the edge of each rule."""
+"""Reports on tiny made-up studies whose results are worked out by hand, at each rule's edge."""
 
 import math
 from datetime import date
@@ -57,11 +57,13 @@ def sine(hertz, count, amplitude=0.5):
 
 
 def register(*cohorts_in_order):
-    return [(n, 7, "accel", cohort, "hip", 100.0, 8.0) for n, cohort in enumerate(cohorts_in_order, 1)]
+    numbered = enumerate(cohorts_in_order, start=1)
+    return [(n, 7, "accel", cohort, "hip", 100.0, 8.0) for n, cohort in numbered]
 
 
 def test_a_day_is_valid_from_320_epochs(run):
-    samples = series([0.039, 0.041, 0.099, 0.101, 0.399, 0.401, 0, 0] * 40 + [None] * 160 + [0] * 319)
+    around_the_cuts = [0.039, 0.041, 0.099, 0.101, 0.399, 0.401, 0, 0]
+    samples = series(around_the_cuts * 40 + [None] * 160 + [0] * 319)
     assert rows_of(run(activity.daily_activity, samples)) == [
         (1, date(2024, 1, 1), 320, approx(0.135), 360, 240, 240, 120, True),
         (1, date(2024, 1, 2), 319, 0, 957, 0, 0, 0, False),
@@ -70,7 +72,8 @@ def test_a_day_is_valid_from_320_epochs(run):
 
 def test_a_bout_bridges_starts_six_minutes_apart_but_not_nine(run):
     samples = series([0.25, None, 0.25, 0, 0.25, 0.75, 0, None, 0.5, 0.5, 0.5], start=-360)
-    assert rows_of(run(activity.activity_bouts, samples)) == [(1, at(-360), at(720), 4, 0.375, 0.75)]
+    bouts = run(activity.activity_bouts, samples)
+    assert rows_of(bouts) == [(1, at(-360), at(720), 4, 0.375, 0.75)]
 
 
 def test_time_inversely_proportional_to_intensity_has_gradient_minus_one(run):
@@ -90,7 +93,8 @@ def test_the_most_active_minutes_need_enough_epochs(run):
 
 
 def test_a_five_hertz_sine_is_tremor(run):
-    settled = run(bands.filter_bank_energy, series(sine(5, 6000), 0.01)).where("second(epoch_start) = 30")
+    energies = run(bands.filter_bank_energy, series(sine(5, 6000), 0.01))
+    settled = energies.where("second(epoch_start) = 30")
     rms = dict(rows_of(settled, "band", "rms"))
     assert rms.pop("tremor") == approx(0.5 / math.sqrt(2), abs=1e-6)
     assert len(rms) == 2 and max(rms.values()) < 0.03
@@ -104,7 +108,8 @@ def test_each_stride_of_a_sine_is_one_step_unless_it_is_too_weak(run):
 
 def test_every_filter_removes_a_steady_load(run):
     ramp = [min(n / 1000, 1.5) - 1 for n in range(6000)]
-    assert rows_of(run(bands.filter_setting_sweep, series(ramp, 0.01)), "setting", "max_abs_change") == [
+    sweep = run(bands.filter_setting_sweep, series(ramp, 0.01))
+    assert rows_of(sweep, "setting", "max_abs_change") == [
         *((setting, 0.5) for setting in ("0.2-15", "0.5-20", "1-10")),
         ("off", 0),
     ]
@@ -120,8 +125,9 @@ def test_features_of_one_epoch(run):
 def test_labels_include_their_start_and_count_a_sample_once(run):
     spans = [(0, 2, "Walking "), (1, 3, "walking"), (2, 3, "stairs"), (3, 9, " ")]
     observed = [(n, 1, at(start), at(end), name) for n, (start, end, name) in enumerate(spans)]
-    result = run(labels.labelled_activity_summary, series([0, 1, 2, 3], 1), activity_labels=observed)
-    assert rows_of(result) == [(1, "stairs", 1, 2, 2), (1, "unlabelled", 1, 3, 3), (1, "walking", 3, 1, 2)]
+    result = run(labels.labelled_activity_summary, series(range(4), 1), activity_labels=observed)
+    expected = [(1, "stairs", 1, 2, 2), (1, "unlabelled", 1, 3, 3), (1, "walking", 3, 1, 2)]
+    assert rows_of(result) == expected
 
 
 def test_the_lowest_of_two_equally_good_cuts_is_taken(run):
@@ -257,7 +263,7 @@ def test_days_needed_follow_from_the_two_variances(run):
 
 def test_the_weekend_falls_to_the_last_hour_of_friday(run):
     friday, monday = 4 * DAY, 7 * DAY
-    times = [friday + 16 * HOUR, friday + DAY + 10 * HOUR, monday + 9 * HOUR - 1, monday + 10 * HOUR]
+    times = [friday + 16 * HOUR, friday + 34 * HOUR, monday + 9 * HOUR - 1, monday + 10 * HOUR]
     samples = [(1, n, at(time), 0.0, 0.0, 1.0 + n) for n, time in enumerate(times)]
     assert rows_of(run(epoch_business_hours, samples), "epoch_start", "svm") == [
         (at(friday + 16 * HOUR), 1),
