@@ -119,7 +119,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.trees is None:
         return unpacked(packed(documents), {"score": F.lit(float(model.base_rate))})
     voted = _with_vote(model.trees, packed(documents, _features(model.lexicon, F.lit(FOLDS))))
-    return unpacked(model.calibration.transform(voted), {"score": F.col("score")})
+    # The calibration is a staircase. A trace of the vote keeps the texts on one step in order.
+    score = F.col("score") + (F.col("vote") - F.col("score")) / 1000
+    return unpacked(model.calibration.transform(voted), {"score": score})
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
