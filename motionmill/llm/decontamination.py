@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 from motionmill.llm.corpus import packed, read_table, text_of, union_of, unpacked
 from motionmill.llm.numbering import hash_blocks, with_total_before
 from motionmill.llm.simhash import HammingIndex, fingerprints, running_votes
-from motionmill.llm.words import covered, offsets, owners, portions, split_words, window_hashes
+from motionmill.llm.words import (
+    covered,
+    limit_batches,
+    offsets,
+    owners,
+    portions,
+    split_words,
+    window_hashes,
+)
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import Ordering
 from motionmill.schema import require_columns
@@ -128,6 +136,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     items = stage(items.withColumn("portion", F.expr(f"at div {matching.portion_bytes}")), "items")
     numbers = [row.portion for row in items.select("portion").distinct().collect()]
 
+    limit_batches(documents.sparkSession)
     texts, found = documents.select(F.col("doc_id").cast("long"), _text_key(), "text"), []
     for number in numbers or [0]:
         portion = items.where(F.col("portion") == number).select("item_id", "text").toArrow()

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionmill.llm.words import Words, owners, portions, split_words
+from motionmill.llm.words import Words, limit_batches, owners, portions, split_words
 
 FOLDS = 4
 
@@ -57,6 +57,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     A term's weight is how far the toxic share of the texts that hold it surely lies above the toxic
     share of all texts.
     """
+    limit_batches(examples.sparkSession)
     base = min(examples.agg(F.zeroifnull(F.avg("toxic"))).first()[0], 0.99)
     counted = examples.mapInArrow(_count_terms, "term string, fold long, toxic long, texts long")
 

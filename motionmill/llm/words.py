@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _PORTION_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -127,10 +128,22 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts = np.unique(offsets(sizes)[:-1] // _PORTION_BYTES, return_index=True)
         for start, stop in pairwise([*firsts, len(batch)]):
             yield batch[start:stop]
+        # Workers outlive their tasks, and Arrow would hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python a few portions at a time, unless the session has its own limit.
+
+    Spark's default suits short rows. Of texts it would hold tens of megabytes, several times over.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * _PORTION_BYTES)
 
 
 def per_text(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that runs ``kernel`` on :func:`portions` of texts and further columns."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def apply(*columns: pa.Array) -> pa.Array:
