@@ -98,7 +98,7 @@ class _Items(NamedTuple):
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window in each row.
+    """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
     Words are split at white space and numbered from 0. Of equally similar windows, that with the
     nearest fingerprint and then the first is given. Texts and items too short for one shingle,
@@ -141,7 +141,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     for number in numbers or [0]:
         portion = items.where(F.col("portion") == number).select("item_id", "text").toArrow()
         # Pickled here, so that executors need not have this package.
-        index = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_index(portion, matching)))
+        pickled = cloudpickle.dumps(_index(portion, matching))
+        index = documents.sparkSession.sparkContext.broadcast(pickled)
         found.append(stage(texts.mapInArrow(partial(_search, index, matching), _LEAKS), "leaks"))
         index.unpersist()
     return union_of(found)
@@ -157,7 +158,8 @@ def _shingle(texts: pa.Array, width: int) -> _Shingles:
     numbers = np.flatnonzero(written.each(pc.binary_length(bare)))
     numbers -= np.repeat(written.bounds[:-1], np.diff(words.bounds))
     hashes = window_hashes(words.hashes(), starts, stops)
-    return _Shingles(hashes, letters[stops] - letters[starts], bounds, numbers[starts], numbers[stops - 1])
+    weights = letters[stops] - letters[starts]
+    return _Shingles(hashes, weights, bounds, numbers[starts], numbers[stops - 1])
 
 
 def _index(items: pa.Table, matching: Matching) -> _Items:
@@ -171,7 +173,8 @@ def _index(items: pa.Table, matching: Matching) -> _Items:
     sizes, by_size = np.diff(shingles.bounds), {}
     for size in np.unique(sizes[sizes > 0]).tolist():
         members = np.flatnonzero(sizes == size)
-        by_size[size] = members, HammingIndex.build(prints[members], matching.radius, matching.blocks)
+        near = HammingIndex.build(prints[members], matching.radius, matching.blocks)
+        by_size[size] = members, near
     return _Items(items["item_id"].to_pylist(), shingles, np.packbits(known), by_size)
 
 
@@ -184,7 +187,8 @@ def _search(
         shingles = _shingle(batch["text"], matching.shingle_words)
         text_at, best = owners(shingles.bounds), {}
         for slab in range(0, len(text_at), _SLAB_WINDOWS):
-            for distance, start, size, item in sorted(_candidates(shingles, text_at, slab, items, matching)):
+            candidates = _candidates(shingles, text_at, slab, items, matching)
+            for distance, start, size, item in sorted(candidates):
                 key = text_at[start], item
                 if key in best and best[key][0] == 1:
                     continue
@@ -203,7 +207,8 @@ def _candidates(
     part = slice(slab, slab + _SLAB_WINDOWS + max(items.by_size, default=0))
     hashes, weights, text_at = shingles.hashes[part], shingles.weights[part], text_at[part]
     # The similarity cannot exceed the share of a window's weight that is in some item.
-    surplus = offsets(weights * (items.known[hashes >> 64 - _KNOWN_BITS] - matching.threshold + 1e-6))
+    is_known = items.known[hashes >> 64 - _KNOWN_BITS]
+    surplus = offsets(weights * (is_known - matching.threshold + 1e-6))
     possible = {}
     for size in items.by_size:
         starts = np.flatnonzero((surplus[size:] >= surplus[:-size])[:_SLAB_WINDOWS])
@@ -229,7 +234,9 @@ def _similarity(window: Counter, item: Counter) -> float:
     return common / either
 
 
-def _leak_rows(batch: pa.RecordBatch, shingles: _Shingles, items: _Items, best: dict) -> pa.RecordBatch:
+def _leak_rows(
+    batch: pa.RecordBatch, shingles: _Shingles, items: _Items, best: dict
+) -> pa.RecordBatch:
     rows, numbers = map(np.array, zip(*best, strict=True))
     similarities, _, starts, sizes = map(np.array, zip(*best.values(), strict=True))
     return pa.record_batch(

@@ -43,7 +43,7 @@ class Lexicon(NamedTuple):
 
 
 def plain(vocabulary: pa.Array) -> pa.Array:
-    """Words as lower-case letters only, with stand-ins read as letters: ``1d.i0t!`` is ``idiot``."""
+    """Words as lower-case letters only, with stand-ins read as such: ``1d.i0t!`` is ``idiot``."""
     letters = pc.utf8_lower(vocabulary)
     for letter, stand_ins in _STAND_INS.items():
         for stand_in in stand_ins:
@@ -84,7 +84,8 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
     """All entries, then all their stems of each length, which are null for shorter entries."""
     lengths, parts = pc.utf8_length(vocabulary), [vocabulary]
     for letters in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, letters), "-", "")
+        beginnings = pc.utf8_slice_codeunits(vocabulary, 0, letters)
+        stems = pc.binary_join_element_wise(beginnings, "-", "")
         parts.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
     return pa.concat_arrays(parts)
 
@@ -98,7 +99,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LETTERS) + 1, -1)
         held = codes[:, words.codes] * np.int64(len(batch)) + owners(words.bounds)
         term, text = np.divmod(pd.unique(held[held >= 0]), len(batch))
-        rows = pa.table({"term": term, **{name: batch[name].take(text) for name in ("fold", "toxic")}})
+        rows = pa.table(batch.select(["fold", "toxic"])).take(text).add_column(0, "term", [term])
         counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
         counts = counts.set_column(0, "term", terms.dictionary.take(counts["term"]))
         yield from counts.rename_columns({"count_all": "texts"}).to_batches()
