@@ -111,10 +111,12 @@ def align(
         for left, right in pairwise(chain)
     ]
     forward, backward, penalty = (ours, theirs), (ours[::-1], theirs[::-1]), 1 / (1 - identity)
-    parts = [(0, len(chain) - 1)]
+    parts, reached = [(0, len(chain) - 1)], 0
     while parts:
         first, last = parts.pop()
         (start, source_start, _), (stop, source_stop) = chain[first], chain[last].ends()
+        if stop <= reached:
+            continue
         edits = sum(inside[first : last + 1] + gaps[first:last])
         worst = max(gaps[first:last], default=0)
         if worst > max_gap or (worst and edits * penalty > stop - start):
@@ -123,9 +125,10 @@ def align(
             continue
         left = _extend(*backward, len(ours) - start, len(theirs) - source_start, penalty)
         right = _extend(*forward, stop, source_stop, penalty)
+        reached = stop + right[0]
         yield Alignment(
             start - left[0],
-            stop + right[0],
+            reached,
             source_start - left[1],
             source_stop + right[1],
             int(edits) + left[2] + right[2],
@@ -133,7 +136,10 @@ def align(
 
 
 def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits: how far into ``ours`` one gets at each offset between the texts."""
+    """For 0, 1, 2, ... edits: how far into ``ours`` one gets at each offset between the texts.
+
+    Offsets that the caller deletes are not followed further.
+    """
     front = {there - here: here}
     while front:
         for shift, place in front.items():
@@ -162,14 +168,15 @@ def _extend(
 ) -> tuple[int, int, int]:
     """The words gained on each side, and the edits, that give the most words less penalties.
 
-    The search ends when it has fallen four penalties behind its best.
+    A path is given up when it has fallen four penalties behind the best, so few are ever open.
     """
     best, best_score = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(ours, theirs, here, there)):
-        gains = max(((at - here, at + shift - there) for shift, at in front.items()), key=min)
-        score = min(gains) - penalty * edits
-        if score > best_score:
-            best, best_score = (*gains, edits), score
-        elif score <= best_score - 4 * penalty:
-            break
+        for shift, place in list(front.items()):
+            gains = place - here, place + shift - there
+            score = min(gains) - penalty * edits
+            if score > best_score:
+                best, best_score = (*gains, edits), score
+            elif score <= best_score - 4 * penalty:
+                del front[shift]
     return best
