@@ -4,10 +4,10 @@
 - An empty table gives an empty result with the usual columns.
 - Extra columns never disturb an operator, whatever their names. Where documents are returned, they
   keep their columns, and a column that the operator adds replaces one of the same name.
-- Operators that relate documents to each other name them by ``doc_id``, and break ties in favour of
-  the smaller one. Rows that are equal in id and text count as one document and get the same result.
-  A row whose id is null, or is also used for another text, cannot be named: it is compared with
-  nothing and comes back unchanged.
+- Operators that relate documents to each other name them by the integer ``doc_id``, and break ties
+  in favour of the smaller one. Rows that are equal in id and text count as one document and get the
+  same result. A row whose id is null, or is also used for another text, cannot be named: it is
+  compared with nothing and comes back unchanged.
 """
 
 from collections.abc import Mapping, Sequence

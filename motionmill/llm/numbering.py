@@ -36,10 +36,11 @@ def with_total_before(frame: DataFrame, ordering: Ordering, amount: str, name: s
 def numbered(frame: DataFrame, order: list[Column], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order, and count them.
 
-    Tied rows get consecutive numbers, and are spread over tasks however many they are.
+    Tied rows get consecutive numbers. However many they are, they are spread over tasks by where
+    they were read, which unlike their order is the same when a lost task is run again.
     """
     order = [*order, F.col("_tie")]
-    spread = frame.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order)
+    spread = frame.withColumn("_tie", F.spark_partition_id()).repartitionByRange(*order)
     marked = spread.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
     rows = stage(marked.drop("_tie"), "sorted").withColumn("_part", F.shiftright("_at", _ROW_BITS))
     earlier = F.zeroifnull(F.sum("count").over(before(Window.orderBy("_part"))))
