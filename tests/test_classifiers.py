@@ -93,9 +93,9 @@ def test_with_nothing_to_learn_from_nothing_is_claimed(spark, awkward_study, tmp
 
 def test_every_class_is_learned_or_the_labels_are_refused(spark, tmp_path):
     bits = {f"bit_{n}": F.expr(f"shiftright(id % 101, {n}) & 1") for n in range(7)}
-    rows = spark.range(505).withColumns({**bits, "name": F.expr("string(id % 101)")})
+    rows = spark.range(2020).withColumns({**bits, "name": F.expr("string(id % 101)")})
     train_forest(rows, list(bits), "name", str(tmp_path), trees=1, depth=8)
     scored = with_class_chances(rows, str(tmp_path))
-    assert scored.where(likeliest_class() == F.col("name")).count() == 505
+    assert scored.where(likeliest_class() == F.col("name")).count() == 2020
     with pytest.raises(ValueError, match="more than 100"):
         train_forest(rows, list(bits), "name", str(tmp_path), trees=1, depth=8, max_classes=100)

@@ -87,15 +87,14 @@ def test_one_huge_recording_is_spread_over_the_tasks(spark, configure, operator)
     assert max(counts) < 15_000
 
 
-@pytest.mark.parametrize(("step", "tasks", "most"), [(10_000, 8, 10), (1, 100, 1_500)])
-def test_the_state_scan_stays_small_on_a_sparse_index(spark, configure, step, tasks, most):
+@pytest.mark.parametrize(("step", "tasks", "most"), [(10_000, 8, 10), (1, 100, 420)])
+def test_each_state_scan_stays_short_on_a_sparse_index(spark, configure, step, tasks, most):
     configure(INDEX_STEP, step)
     configure("spark.sql.shuffle.partitions", tasks)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     columns = "0 AS recording_id", "10000 * id AS sample_idx", "sin(id) AS ax"
     samples = spark.range(20_000).selectExpr(*columns)
     job = _FilterJob(samples, DEFAULT_BAND, ["ax"], ["recording_id"])
-    scanned = job.start_states(job.block_states()).groupBy(F.spark_partition_id()).count()
+    scanned = job.start_states(job.block_states()).groupBy("_group").count()
     assert scanned.agg(F.max("count")).first()[0] <= most
 
 
