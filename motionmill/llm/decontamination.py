@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.llm.corpus import packed, read_table, text_of, union_of, unpacked
@@ -101,9 +101,10 @@ def find_leaks(
     """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
     Words are split at white space and numbered from 0. Of equally similar windows, that with the
-    nearest fingerprint and then the first is given. Texts and items too short for one shingle,
-    null ones among them, match nothing. Every row of either table stands for itself, whether or not
-    its id is null or repeated. Other columns are ignored.
+    nearest fingerprint and then the first is given. A text has no window for an item that is longer
+    than itself, and items too short for one shingle, null ones among them, match nothing. Every row
+    of either table stands for itself, whether or not its id is null or repeated. Other columns are
+    ignored.
     """
     return _leaks(documents, benchmark, matching).drop("text_key")
 
@@ -122,7 +123,7 @@ def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return find_leaks(*tables)
 
 
-def _text_key():
+def _text_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_key")
 
 

@@ -1,8 +1,8 @@
 """SimHash fingerprints of sliding windows, and an index that finds all near ones.
 
 The fingerprint is Charikar's (STOC 2002). The index is multi-index hashing (Norouzi, Punjani and
-Fleet, CVPR 2012): fingerprints within ``radius`` bits differ in at most ``radius // blocks`` of
-at least one block. Each entry is filed under all those variants, so no near fingerprint is missed.
+Fleet, CVPR 2012): two fingerprints within ``radius`` bits have a block in which they differ in at
+most ``radius // blocks``. Each entry is filed under all those variants, so none is ever missed.
 """
 
 from dataclasses import dataclass
