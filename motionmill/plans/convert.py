@@ -52,8 +52,7 @@ def convert_folder(
     recording has no epochs any more, its earlier file is replaced by one with only the header.
     """
     lines = raw_csv.read_lines(spark, source)
-    earlier = _with_output(spark, output)
-    return _convert(lines, list_files(lines), earlier, output, settings, dialect)
+    return _convert(lines, _listing(lines, output), output, settings, dialect)
 
 
 def resume_folder(
@@ -70,11 +69,11 @@ def resume_folder(
     Progress is saved after every ``batch_size`` recordings. ``max_batches`` ends the run early,
     for instance to fit a maintenance window; the next call goes on from there.
     """
-    listing, earlier = list_files(raw_csv.read_lines(spark, source)), _with_output(spark, output)
+    listing = _listing(raw_csv.read_lines(spark, source), output)
     finished = read_ledger(spark, output).where(F.col("settings") == _describe(settings, dialect))
     for paths, batch in islice(pending_batches(listing, finished, batch_size), max_batches):
         with short_lived(spark):
-            _convert(raw_csv.scan_files(spark, paths), batch, earlier, output, settings, dialect)
+            _convert(raw_csv.scan_files(spark, paths), batch, output, settings, dialect)
     return read_ledger(spark, output)
 
 
@@ -130,19 +129,18 @@ def _filter_lines(samples: DataFrame, band: Passband) -> DataFrame:
     return filtered.withColumn("reason", F.expr("nullif(reason, '')"))
 
 
-def _with_output(spark: SparkSession, output: str) -> DataFrame | None:
-    """The recordings that an earlier run left a file for, if there was such a run."""
-    folder = f"{output}/epochs"
-    return list_files(raw_csv.scan_files(spark, [folder])) if files.exists(spark, folder) else None
+def _listing(lines: DataFrame, output: str) -> DataFrame:
+    """The files behind ``lines``. After an earlier run, ``has_output`` marks what that wrote."""
+    spark, folder = lines.sparkSession, f"{output}/epochs"
+    if not files.exists(spark, folder):
+        return list_files(lines)
+    earlier = list_files(raw_csv.scan_files(spark, [folder])).select(*RECORDING).distinct()
+    marked = earlier.withColumn("has_output", F.lit(True))
+    return list_files(lines).join(marked, "recording_id", "left")
 
 
 def _convert(
-    lines: DataFrame,
-    listing: DataFrame,
-    earlier: DataFrame | None,
-    output: str,
-    settings: Settings,
-    dialect: Dialect,
+    lines: DataFrame, listing: DataFrame, output: str, settings: Settings, dialect: Dialect
 ) -> DataFrame:
     epochs, tallies = epochs_of_lines(lines, settings, dialect)
     epochs = materialise(epochs)
@@ -165,9 +163,9 @@ def _convert(
             F.current_timestamp().alias("converted_at"),
         )
     )
-    if earlier is not None:
-        emptied = earlier.join(entries.where("n_epochs = 0"), "recording_id", "semi")
-        blank_epoch_csv(emptied.select(*RECORDING).distinct(), f"{output}/epochs")
+    if "has_output" in listing.columns:
+        emptied = listing.where("has_output").join(entries.where("n_epochs = 0"), "recording_id")
+        blank_epoch_csv(emptied.select(*RECORDING), f"{output}/epochs")
     entries.write.parquet(f"{output}/ledger", mode="append")
     return entries
 

@@ -50,6 +50,12 @@ def build_session(
             "spark.sql.files.openCostInBytes": str(512 << 10),
             # The filter sends whole blocks as rows; small batches let Python start on them early.
             "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+            # Loops and stream batches repeat their plans. With these two, the code generated for
+            # them is compiled once, and not again for every pass or restarted stream.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # A folder per recording would otherwise be listed by a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
             **(options or {}),
         }
     )

@@ -87,7 +87,7 @@ def start_alerts(
         clocks = timed.groupBy(*RECORDING).agg(now.alias("settled_until"))
 
         def still_waiting(stored: DataFrame) -> DataFrame:
-            spells = _reviewed(stored, timed, epochs.table, rule).join(clocks, [*RECORDING], "left")
+            spells = _updated(stored, timed, epochs.table, rule).join(clocks, [*RECORDING], "left")
             is_due = F.expr("coalesce(alert_time <= settled_until, false)")
             spells = materialise(spells.withColumn("is_due", is_due))
             _raise(spells.where("is_due"), output, change)
@@ -106,7 +106,7 @@ def finish_alerts(spark: SparkSession, output: str) -> None:
     waiting.merge(waiting.read(), lambda stored: stored.limit(0), change)
 
 
-def _reviewed(
+def _updated(
     waiting: DataFrame, samples: DataFrame, epochs: StoredTable, rule: Inactivity
 ) -> DataFrame:
     """The ``waiting`` spells, with those that new ``samples`` could affect worked out afresh.
