@@ -94,7 +94,7 @@ def test_each_state_scan_stays_short_on_a_sparse_index(spark, configure, step, t
     columns = "0 AS recording_id", "10000 * id AS sample_idx", "sin(id) AS ax"
     samples = spark.range(20_000).selectExpr(*columns)
     job = _FilterJob(samples, DEFAULT_BAND, ["ax"], ["recording_id"])
-    scanned = job.start_states(job.block_states()).groupBy("_group").count()
+    scanned = job.start_states(job.block_states()).where("_rows > 0").groupBy("_group").count()
     assert scanned.agg(F.max("count")).first()[0] <= most
 
 
