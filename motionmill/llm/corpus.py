@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.operators.lookup import Lookup
+from motionmill.llm.sieve import SievedLookup
 from motionmill.schema import require_columns
 from motionmill.workspace import stage
 
@@ -78,7 +78,8 @@ def unpacked(rows: DataFrame, added: Mapping[str, Column] | None = None) -> Data
 
 def beside_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join the :func:`packed` documents to a table with at most one row per ``doc_id``."""
-    return Lookup(stage(findings, "findings"), ["doc_id"]).join(packed(documents, "doc_id"), how)
+    lookup = SievedLookup(stage(findings, "findings"), "doc_id")
+    return lookup.join(packed(documents, "doc_id"), how)
 
 
 def union_of(frames: Sequence[DataFrame]) -> DataFrame:
@@ -93,5 +94,5 @@ def _split_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     shared = counts.where("count > 1").select("doc_id")
     if shared.count() == 0:
         return rows, None
-    lookup = Lookup(stage(shared, "shared-ids"), ["doc_id"])
+    lookup = SievedLookup(stage(shared, "shared-ids"), "doc_id")
     return lookup.join(rows, "anti"), lookup.join(rows, "semi")

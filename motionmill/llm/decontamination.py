@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from motionmill.llm.corpus import packed, read_table, text_of, union_of, unpacked
 from motionmill.llm.numbering import hash_blocks, with_total_before
+from motionmill.llm.sieve import SievedLookup
 from motionmill.llm.simhash import HammingIndex, fingerprints, running_votes
 from motionmill.llm.words import (
     covered,
@@ -35,7 +36,6 @@ from motionmill.llm.words import (
     split_words,
     window_hashes,
 )
-from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import Ordering
 from motionmill.schema import require_columns
 from motionmill.workspace import stage
@@ -114,7 +114,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with their columns as they were."""
     leaking = _leaks(documents, benchmark, matching).select("text_key")
-    return unpacked(Lookup(leaking, ["text_key"]).join(packed(documents, _text_key()), "anti"))
+    return unpacked(SievedLookup(leaking, "text_key").join(packed(documents, _text_key()), "anti"))
 
 
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from motionmill.llm.corpus import (
     unpacked,
     without_repeated_rows,
 )
+from motionmill.llm.sieve import SievedLookup
 from motionmill.llm.words import lowercase_words, offsets, owners, per_text, window_hashes
 from motionmill.operators.lookup import Lookup
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
@@ -99,14 +100,15 @@ def _linked_documents(documents: DataFrame, width: int, search: Search, closenes
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         )
         members = Lookup(stage(found, "found"), ["digest"]).join(signed.select("doc_id", "digest"))
-        return Lookup(write_table(members.drop("digest"), path), ["doc_id"])
+        linked = write_table(members.drop("digest"), path)
+    return SievedLookup(linked, "doc_id")
 
 
 def _exact_links(
     texts: DataFrame, candidates: DataFrame, width: int, search: Search, closeness: float
 ) -> DataFrame:
     shingle = per_text(partial(_shingle_sets, width), "binary")
-    members = Lookup(stage(candidates, "candidates"), ["id"]).join(texts.toDF("id", "text"))
+    members = SievedLookup(stage(candidates, "candidates"), "id").join(texts.toDF("id", "text"))
     members = stage(members.withColumn("payload", shingle("text")).drop("text"), "shingles")
     members = tiles.with_group_size(members, search.bucket_rows, F.octet_length("payload"))
     crowded = stage(members.where("crowded"), "crowded")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from motionmill.llm.chaining import Alignment, Match, align, chains
 from motionmill.llm.corpus import beside_findings, named_texts, read_table, union_of, unpacked
+from motionmill.llm.sieve import SievedLookup
 from motionmill.llm.spans import cut_list, merge_spans, without_cuts
 from motionmill.llm.words import lowercase_words, offsets, owners, per_text, portions, window_hashes
-from motionmill.operators.lookup import Lookup
 from motionmill.session import shuffle_tasks
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
@@ -214,7 +214,7 @@ def _words_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.array([hashes[start:stop].tobytes() for start, stop in pairwise(words.bounds)])
 
     involved = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
-    texts = Lookup(stage(involved, "involved"), ["doc_id"]).join(texts, "semi")
+    texts = SievedLookup(stage(involved, "involved"), "doc_id").join(texts, "semi")
     return texts.select("doc_id", per_text(hash_words, "binary")("text").alias("words"))
 
 

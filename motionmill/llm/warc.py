@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from motionmill.llm.corpus import read_table, text_of
 from motionmill.llm.seekable import FrameWriter, read_frame, read_seek_table
+from motionmill.llm.sieve import SievedLookup
 from motionmill.operators.lookup import Lookup
 from motionmill.schema import require_columns
 from motionmill.session import shuffle_tasks
@@ -95,7 +96,7 @@ def write_archive(pages: DataFrame, path: str, layout: Layout = Layout()) -> Dat
         .where("copies > 1")
         .selectExpr("digest", "first.page_id AS first_id", "first.url AS first_url")
     )
-    marked = Lookup(stage(originals, "originals"), ["digest"]).join(rows, "left")
+    marked = SievedLookup(stage(originals, "originals"), "digest").join(rows, "left")
     folder = qualified(pages.sparkSession, f"{path}/bundles")
     return write_table(_map_rows(marked, partial(_write, folder, layout), INDEX), f"{path}/index")
 
