@@ -101,10 +101,10 @@ def find_leaks(
     """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
     Words are split at white space and numbered from 0. Of equally similar windows, that with the
-    nearest fingerprint and then the first is given. A text has no window for an item that is longer
-    than itself, and items too short for one shingle, null ones among them, match nothing. Every row
-    of either table stands for itself, whether or not its id is null or repeated. Other columns are
-    ignored.
+    nearest fingerprint and then the first is given. A text shorter than an item is compared with it
+    as a whole. Texts and items too short for one shingle, null ones among them, match nothing.
+    Every row of either table stands for itself, whether or not its id is null or repeated. Other
+    columns are ignored.
     """
     return _leaks(documents, benchmark, matching).drop("text_key")
 
@@ -184,6 +184,7 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     items = cloudpickle.loads(index.value)
     items = items._replace(known=np.unpackbits(items.known))
+    item_sizes = np.diff(items.shingles.bounds)
     for batch in portions(batches):
         shingles = _shingle(batch["text"], matching.shingle_words)
         text_at, best = owners(shingles.bounds), {}
@@ -193,7 +194,7 @@ def _search(
                 key = text_at[start], item
                 if key in best and best[key][0] == 1:
                     continue
-                item_bag = items.shingles.bag(items.shingles.bounds[item], size)
+                item_bag = items.shingles.bag(items.shingles.bounds[item], item_sizes[item])
                 match = _similarity(shingles.bag(start, size), item_bag), -distance, -start, size
                 if match[0] >= matching.threshold:
                     best[key] = max(best.get(key, match), match)
@@ -210,21 +211,25 @@ def _candidates(
     # The similarity cannot exceed the share of a window's weight that is in some item.
     is_known = items.known[hashes >> 64 - _KNOWN_BITS]
     surplus = offsets(weights * (is_known - matching.threshold + 1e-6))
+    openings = shingles.bounds[text_at] == slab + np.arange(len(text_at))
+    firsts = np.flatnonzero(openings[:_SLAB_WINDOWS])
+    ends = np.minimum(shingles.bounds[text_at + 1] - slab, len(text_at))
+    firsts = firsts[surplus[ends[firsts]] >= surplus[firsts]]
     possible = {}
     for size in items.by_size:
         starts = np.flatnonzero((surplus[size:] >= surplus[:-size])[:_SLAB_WINDOWS])
-        if len(starts := starts[text_at[starts] == text_at[starts + size - 1]]):
-            possible[size] = starts
+        short_texts = firsts[firsts + size > ends[firsts]]
+        if len(starts := np.append(starts[starts + size <= ends[starts]], short_texts)):
+            possible[size] = starts, np.minimum(starts + size, ends[starts])
     if not possible:
         return
-    stops = np.concatenate([starts + size for size, starts in possible.items()])
-    needed = covered(np.concatenate(list(possible.values())), stops, len(hashes))
+    needed = covered(*np.hstack(list(possible.values())), len(hashes))
     votes, row_of = running_votes(hashes[needed], weights[needed]), offsets(needed)
-    for size, starts in possible.items():
+    for size, (starts, stops) in possible.items():
         members, near = items.by_size[size]
-        found = near.search(fingerprints(votes, row_of[starts], row_of[starts] + size))
-        for window, entry, distance in zip(*found, strict=True):
-            yield int(distance), slab + int(starts[window]), size, int(members[entry])
+        windows, entries, bits = near.search(fingerprints(votes, row_of[starts], row_of[stops]))
+        found = bits, slab + starts[windows], (stops - starts)[windows], members[entries]
+        yield from zip(*(column.tolist() for column in found), strict=True)
 
 
 def _similarity(window: Counter, item: Counter) -> float:

@@ -22,7 +22,7 @@ def best_window(text, item):
         return Counter({key: count * len("".join(key)) for key, count in shingles.items()})
 
     words, size, wanted = text.split(), len(item.split()), weights(item.split())
-    windows = (weights(words[at : at + size]) for at in range(len(words) - size + 1))
+    windows = (weights(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1))
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
@@ -62,6 +62,16 @@ def test_edited_items_get_their_exact_similarity(spark):
     assert np.mean([value == pytest.approx(exact[pair]) for pair, value in found.items()]) > 0.97
 
 
+def test_a_text_that_is_most_of_an_item_and_nothing_else(spark):
+    item = prose(60, "item")
+    words = item.split()
+    parts = [words[:-1], words[10:], words[:30] + words[31:], words[:20], words[:2]]
+    texts = dict(enumerate(map(" ".join, parts)))
+    leaks = find_leaks(corpus(spark, texts.items()), corpus(spark, [(1, item)], ITEMS))
+    expected = [(n, pytest.approx(best_window(texts[n], item)), 0) for n in range(3)]
+    assert bag(leaks, "doc_id", "similarity", "first_word") == expected
+
+
 def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts):
     item, other = f"Große {prose(19, 'item')}", prose(300, "other")
     items = [(1, item), (None, other), (3, "too short"), *((4, blank) for blank in BLANKS)]
