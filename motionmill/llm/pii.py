@@ -1,9 +1,9 @@
 """Finding and masking e-mail addresses, IP addresses, card numbers and phone numbers.
 
 The same detectors read each text twice: as it is written, and after transducers have undone
-look-alike characters, spelled digits and "at" and "dot" disguises. What the second reading finds is
-mapped back to the characters of the source, so that masking leaves the rest as it was. Each row is
-handled by itself, without a shuffle, in time proportional to its length.
+escapes, look-alike characters, spelled digits and "at" and "dot" disguises. What the second reading
+finds is mapped back to the characters of the source, so that masking leaves the rest as it was.
+Each row is handled by itself, without a shuffle, in time proportional to its length.
 """
 
 import re

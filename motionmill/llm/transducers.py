@@ -1,10 +1,12 @@
 """Rewriting disguised text into its plain form while remembering where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
+from urllib.parse import unquote
 
 # A transducer lists, in order, the ranges of a text to replace and what to put there.
 Edit = tuple[int, int, str]
@@ -20,6 +22,9 @@ _LOOKALIKES = {
 }
 _TO_ASCII = str.maketrans("".join(_LOOKALIKES), "".join(_LOOKALIKES.values()))
 
+# A character as HTML or a URL escapes it.
+_ESCAPE = re.compile(r"&#?[0-9A-Za-z]{2,8};|%[2-7][0-9A-Fa-f]")
+
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -70,6 +75,14 @@ class Rewritten:
         return start, stop
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Read ``&#64;``, ``&commat;`` and ``%40`` as the character that they stand for."""
+    for match in _ESCAPE.finditer(text):
+        character = html.unescape(unquote(match[0]))
+        if len(character) == 1:
+            yield *match.span(), character
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Drop invisible characters, and read look-alikes, styled forms and foreign digits as ASCII."""
     for match in () if text.isascii() else re.finditer(r"[^\x00-\x7f\xc0-\xff]", text):
@@ -105,6 +118,7 @@ def _replacing(pattern: re.Pattern, sign: str) -> Transducer:
 
 
 DEOBFUSCATION = (
+    escapes,
     homoglyphs,
     spelled_digits,
     _replacing(_SPOKEN_AT, "@"),

@@ -111,3 +111,19 @@ def test_masking_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], BLANKS])
 def test_no_text_has_no_spans(spark, texts):
     assert bag(with_pii_spans(corpus(spark, enumerate(texts))), "spans") == [([],)] * len(texts)
+
+
+# These addresses and numbers are made up for the test.
+@pytest.mark.parametrize(
+    ("kind", "written"),
+    [
+        ("email", "ann&#64;example&#x2E;org"),
+        ("email", "&#97;nn&commat;example&period;or&#103;"),
+        ("email", "ann%40example.org"),
+        ("phone", "%2B1&nbsp;555&nbsp;010&nbsp;0199"),
+    ],
+)
+def test_escaped_identifiers_are_found_where_they_are_written(kind, written):
+    opening = "Q&amp;A &unknown; 100%: "
+    start = len(opening)
+    assert find_spans(f"{opening}{written} &lt;") == [(kind, start, start + len(written), True)]
