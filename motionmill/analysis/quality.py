@@ -2,22 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import clock_width
 from motionmill.functions.clock import SECOND, floor_to, micros_between, quotient, to_micros
 from motionmill.functions.magnitude import finite, has_axes
 from motionmill.operators.median import exact_median
-from motionmill.operators.ordering import (
-    before,
-    sample_order,
-    so_far,
-    with_neighbours,
-    with_row_number,
-)
+from motionmill.operators.ordering import before, sample_order, so_far, with_neighbours
 from motionmill.operators.register import with_registered, with_sample_rate
-from motionmill.operators.runs import merge_runs
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources.study import read_table
 
@@ -117,6 +110,9 @@ def find_faults(samples: DataFrame, recordings: DataFrame) -> DataFrame:
 
     A stuck sensor repeats one reading. A clipped one reaches the register's ``range_g`` on some
     axis. Runs of different faults may overlap.
+
+    The samples are read and shuffled once. Runs are found within blocks, and only those that touch
+    an end of their block meet per recording, with a row for each block's ``end`` to place them.
     """
     order = sample_order(samples)
     block = order.within_block()
@@ -130,37 +126,65 @@ def find_faults(samples: DataFrame, recordings: DataFrame) -> DataFrame:
         ax, ay, az = (shift(axis).over(block) == F.col(axis) for axis in AXES)
         return F.coalesce(ax & ay & az, F.lit(True))
 
-    flagged = with_row_number(ranged, order, "position").withColumns(
-        {"missing": ~has_axes(), "stuck": has_axes() & (may_repeat(F.lag) | may_repeat(F.lead))}
+    flagged = order.cut(ranged).withColumns(
+        {
+            "position": F.row_number().over(block),
+            "missing": ~has_axes(),
+            "stuck": has_axes() & (may_repeat(F.lag) | may_repeat(F.lead)),
+            "end": F.lead("sample_idx").over(block).isNull(),
+        }
     )
-    faults = F.array(*(F.when(F.col(fault), fault) for fault in MIN_FAULT_SAMPLES))
+    kinds = [*MIN_FAULT_SAMPLES, "end"]
+    faults = F.array(*(F.when(F.col(kind), kind) for kind in kinds))
     suspects = (
-        flagged.where(" OR ".join(MIN_FAULT_SAMPLES))
+        flagged.where(F.greatest(*kinds))
         .withColumn("fault", F.explode(F.array_compact(faults)))
         .selectExpr(
             *RECORDING,
+            "_block",
             "fault",
             *(f"if(fault = 'stuck', {axis}, 0d) AS {axis}" for axis in AXES),
-            "position AS run_first",
-            "position AS run_last",
+            "position",
+            "`end` AS ends_block",
+            "1L AS n_samples",
             "sample_idx AS first_idx",
             "sample_idx AS last_idx",
             "sample_time AS start_time",
             "sample_time AS end_time",
         )
     )
-    totals = {"first_idx": F.min, "last_idx": F.max, "start_time": F.min, "end_time": F.max}
+    enclosing = F.expr("if(position = n_samples OR ends_block, NULL, _block)")
+    pieces = _join_adjacent(suspects, "_block").withColumn("enclosing", enclosing)
+    blocks = Window.partitionBy(*RECORDING, "enclosing").orderBy("_block")
+    block_size = F.expr("if(fault = 'end', position, NULL)")
+    earlier = F.sum(block_size).over(blocks.rangeBetween(Window.unboundedPreceding, -1))
+    placed = pieces.withColumn("position", F.col("position") + F.zeroifnull(earlier))
     long_enough = (
         f"fault = '{fault}' AND n_samples >= {count}" for fault, count in MIN_FAULT_SAMPLES.items()
     )
     return (
-        merge_runs(suspects, [*RECORDING, "fault", *AXES], 1, totals)
-        .withColumn("n_samples", F.expr("run_last - run_first + 1"))
+        _join_adjacent(placed, "enclosing")
         .where(" OR ".join(long_enough))
         .select(*RECORDING, "fault", "first_idx", "last_idx", "n_samples", "start_time", "end_time")
     )
 
 
+def _join_adjacent(runs: DataFrame, scope: str) -> DataFrame:
+    """Join the runs of a fault that no sample separates. ``position`` is where a run ends."""
+    keys = [*RECORDING, scope, "fault", *AXES]
+    faulty = F.sum("n_samples").over(so_far(Window.partitionBy(*keys).orderBy("position")))
+    return (
+        runs.withColumn("others_before", F.col("position") - faulty)
+        .groupBy(*keys, "others_before")
+        .agg(
+            F.sum("n_samples").alias("n_samples"),
+            *(F.min(name).alias(name) for name in ("first_idx", "start_time")),
+            *(F.max(name).alias(name) for name in ("position", "ends_block")),
+            *(F.max(name).alias(name) for name in ("last_idx", "end_time")),
+        )
+    )
+
+
 def recording_quality(spark: SparkSession, study_dir: str) -> DataFrame:
     """Audit every fast recording, also those that are unlisted or listed without samples."""
     audited = audit_recordings(read_table(spark, study_dir, "accel_samples"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.functions.clock import DAY, floor_to, from_micros, to_micros
+from motionmill.functions.clock import DAY, MINUTE, bin_start, floor_to, from_micros, to_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import means_of_sums, sum_names, sums
 from motionmill.operators.epochs import (
@@ -55,6 +55,40 @@ def wear_bins(samples: DataFrame) -> DataFrame:
     return marked.select(*RECORDING, "epoch_start", *means_of_sums(["svm"]), "is_worn")
 
 
+def worn_epochs(samples: DataFrame, binsize: str = "3min") -> DataFrame:
+    """The mean ``svm`` of the epochs within worn :func:`wear_bins`, from one scan of the samples.
+
+    Each epoch carries the sums and squares of its axes, which add up to its half hour's variance.
+    """
+    epochs = by_epoch(usable_samples(samples), binsize).agg(
+        F.avg(svm()).alias("svm"),
+        F.count("*").alias("n_samples"),
+        *(F.sum(axis).alias(f"{axis}_sum") for axis in AXES),
+        *(F.sum(F.col(axis) * F.col(axis)).alias(f"{axis}_squares") for axis in AXES),
+    )
+    width = _BIN_MINUTES * MINUTE
+    if width % width_of(epochs):
+        raise ValueError(f"Epochs of {binsize} do not divide {_BIN_MINUTES} minutes")
+
+    def still(half_hour: WindowSpec) -> Column:
+        count = F.sum("n_samples").over(half_hour)
+
+        def mean(name: str) -> Column:
+            return F.sum(name).over(half_hour) / count
+
+        variances = (mean(f"{axis}_squares") - mean(f"{axis}_sum") ** 2 for axis in AXES)
+        is_noise = F.greatest(*variances) < NOISE_FLOOR**2
+        return (F.zeroifnull(count) >= _MIN_STILL_SAMPLES) & is_noise
+
+    def worn(window: WindowSpec) -> dict:
+        earlier, own, later = (still(window.rangeBetween(at, at)) for at in (-width, 0, width))
+        return {"is_worn": ~(own & (earlier | later))}
+
+    binned = epochs.withColumn("wear_bin", bin_start("epoch_start", width))
+    marked = with_nearby(binned, "wear_bin", width_of(epochs), width, worn)
+    return marked.where("is_worn").select(*RECORDING, "epoch_start", "svm")
+
+
 def find_nonwear(samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
     """The periods of two or more still half hours, with their mean ``svm`` and ``channels``."""
     still = _half_hours(samples, channels).where("is_still").withColumn("n_bins", F.lit(1))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.analysis.activity import INTENSITIES, minutes_by_intensity
-from motionmill.analysis.wear import impute_gaps, wear_bins
-from motionmill.functions.clock import bin_start, minutes_of
+from motionmill.analysis.wear import impute_gaps, worn_epochs
+from motionmill.functions.clock import minutes_of
 from motionmill.models.calibration import apply_calibration, fit_calibration
-from motionmill.operators.epochs import by_day, svm_epochs, width_of
+from motionmill.operators.epochs import by_day, width_of
 from motionmill.operators.register import with_cohort, with_registered
 from motionmill.schema import RECORDING
 from motionmill.sources.study import read_table
@@ -22,10 +22,7 @@ _COUNTS = ("n_wearers", "n_days", "n_valid_days")
 def worn_series(samples: DataFrame) -> DataFrame:
     """Calibrated 3-minute epochs in which unworn and empty time is filled from other days."""
     calibrated = apply_calibration(samples, materialise(fit_calibration(samples)))
-    bins = wear_bins(calibrated)
-    worn = bins.where("is_worn").selectExpr(*RECORDING, "epoch_start AS wear_bin")
-    epochs = svm_epochs(calibrated).withColumn("wear_bin", bin_start("epoch_start", width_of(bins)))
-    return impute_gaps(epochs.join(worn, [*RECORDING, "wear_bin"], "semi"), empty_days=False)
+    return impute_gaps(worn_epochs(calibrated), empty_days=False)
 
 
 def summarise_study(samples: DataFrame, recordings: DataFrame, valid_hours: int = 16) -> DataFrame:

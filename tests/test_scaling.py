@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from motionmill import filter_axes
 from motionmill.analysis.activity import daily_activity
+from motionmill.analysis.quality import sensor_fault_runs
+from motionmill.analysis.wear import wear_bins, worn_epochs
+from motionmill.functions.clock import MINUTE, bin_start
 from motionmill.operators.bandpass import DEFAULT_BAND, _FilterJob, bandpass_zero_phase
+from motionmill.operators.epochs import svm_epochs
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import sample_order, with_neighbours, with_row_number
 from motionmill.operators.segments import with_segments
@@ -18,6 +22,7 @@ from motionmill.plans.preprocess import (
 )
 from motionmill.session import BLOCK_ROWS, BROADCAST_BYTES, INDEX_STEP
 from motionmill.sources.files import exists
+from motionmill.sources.study import read_table
 from motionmill.workspace import scratch_path, shared_folder, short_lived, stage
 from tests.helpers import assert_same_table, rows_of
 
@@ -52,6 +57,26 @@ def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, study
     assert_same_table(epochs.toArrow(), before)
 
 
+def test_faults_take_one_scan_and_do_not_depend_on_the_blocks(spark, study, configure):
+    faults = sensor_fault_runs(spark, study)
+    plan, whole = final_plan(faults), faults.toArrow()
+    # The other scan is that of the register.
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 2
+    configure(BLOCK_ROWS, 7)
+    assert_same_table(sensor_fault_runs(spark, study).toArrow(), whole)
+
+
+def test_worn_epochs_take_one_scan_and_agree_with_the_wear_bins(spark, study):
+    samples = read_table(spark, study, "logger_samples")
+    worn = wear_bins(samples).where("is_worn").selectExpr("recording_id", "epoch_start AS bin")
+    epochs = svm_epochs(samples).withColumn("bin", bin_start("epoch_start", 30 * MINUTE))
+    expected = epochs.join(worn, worn.columns, "semi").drop("bin").toArrow()
+    result = worn_epochs(samples)
+    assert final_plan(result).count("FileScan") == 1
+    assert 0 < len(expected) < epochs.count()
+    assert_same_table(result.toArrow(), expected)
+
+
 def test_unused_channels_are_not_read(spark, study):
     assert "lux" not in final_plan(daily_activity(spark, study))
 
