@@ -16,6 +16,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 _SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,22 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it. An existing path is refused, never replaced."""
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return table.select(*frame.columns) if partition_by else table
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    Nothing reads them once the result is stored. A job of many steps thus needs as much local disk
+    as its largest step, and not as much as all of them together.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)

@@ -1,5 +1,7 @@
 """The shape of the plans: what is read, what is shuffled, and where a hot recording goes."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -132,6 +134,24 @@ def test_short_lived_results_are_deleted_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_a_stored_result_leaves_no_shuffle_files(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(str(disk)).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    unstored = spark.range(100).repartition(3)
+    unstored.collect()
+    needed = shuffle_files() - earlier
+    stored = stage(spark.range(100).repartition(4), "shuffled")
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier != needed and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert needed and shuffle_files() - earlier == needed
+    assert rows_of(stored, "id") == rows_of(unstored, "id")
+
+
 def test_a_lookup_is_broadcast_by_its_size_in_bytes(spark, configure):
     configure(BROADCAST_BYTES, 1_000)
     rows = spark.range(10)
