@@ -19,7 +19,7 @@ from motionmill.workspace import scratch_path, short_lived, stage, write_table
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_line_runs(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """``doc_id, start, stop``: the ranges of lines that repeat what came earlier in the corpus.
 
     A line is in such a range if it is one of at least ``min_lines`` consecutive lines that also
@@ -50,7 +50,7 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         return write_table(in_lines, path)
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """Cut the :func:`repeated_line_runs` out of ``text``; add ``n_runs`` and ``n_lines_removed``.
 
     Every row comes back, if need be with an empty text. Null and empty texts stay as they are.
@@ -66,7 +66,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
 
 
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every text without its later copies of runs of two or more lines."""
+    """Every text without its later copies of repeated lines, alone or in runs."""
     documents = read_table(spark, corpus_dir, "documents")
     return remove_repeated_lines(documents.select("doc_id", "text"))
 

@@ -6,6 +6,7 @@ from os.path import commonprefix
 
 import pytest
 
+from motionmill.llm.corpus import read_table
 from motionmill.llm.line_dedup import line_dedup, remove_repeated_lines
 from motionmill.llm.suffix_array import suffix_array
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, in_order
@@ -44,9 +45,28 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
 
 
 def test_the_given_corpus(spark, study, given_texts):
+    expected = by_seen_windows(given_texts, 1)
+    assert bag(line_dedup(spark, study), "doc_id", "text", "n_lines_removed") == expected
+
+
+def test_runs_of_two_lines_in_the_given_corpus(spark, study, given_texts):
     expected = by_seen_windows(given_texts, 2)
     assert 0.05 < sum(removed > 0 for *_, removed in expected) / len(expected) < 0.5
-    assert bag(line_dedup(spark, study), "doc_id", "text", "n_lines_removed") == expected
+    result = remove_repeated_lines(read_table(spark, study, "documents"), 2)
+    assert bag(result, "doc_id", "text", "n_lines_removed") == expected
+
+
+def test_a_repeated_line_goes_even_if_it_stands_alone(spark, tmp_path):
+    rows = [(1, "a\nfooter\nb"), (2, "c\nfooter\nd"), (3, "only"), (4, "only"), (5, "e\nf\ne")]
+    columns = "doc_id", "text", "'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    corpus(spark, rows).selectExpr(*columns).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(line_dedup(spark, str(tmp_path)), "doc_id", "text", "n_lines_removed") == [
+        (1, "a\nfooter\nb", 0),
+        (2, "c\nd", 1),
+        (3, "only", 0),
+        (4, "", 1),
+        (5, "e\nf", 1),
+    ]
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
