@@ -7,7 +7,7 @@ Alignment is the greedy method with an X-drop of Zhang, Schwartz, Wagner and Mil
 import heapq
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,11 @@ class Alignment(NamedTuple):
         """The number of words on each side."""
         return self.stop - self.start, self.source_stop - self.source_start
 
+    def meets(self, min_words: int, identity: float) -> bool:
+        """Whether both sides have ``min_words``, and the share ``identity`` needs no edit."""
+        shorter, longer = sorted(self.lengths())
+        return shorter >= min_words and (longer - self.edits) / longer >= identity
+
 
 class _Fenwick:
     """The greatest entry in any prefix of an array whose entries only rise."""
@@ -94,12 +99,18 @@ def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
 
 
 def align(
-    ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Match], identity: float, max_gap: int
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    chain: Sequence[Match],
+    min_words: int,
+    identity: float,
+    max_gap: int,
 ) -> Iterator[Alignment]:
     """Align two texts along a chain, and extend the result as far as it pays.
 
     The chain is split at its worst gap for as long as one needs over ``max_gap`` edits, or the
-    share of equal words is under ``identity``.
+    share of equal words is under ``identity``. Ends that meet ``min_words`` and ``identity`` are
+    preferred to all others. Among them an edit counts half, so that much edited ends are included.
     """
     inside = [
         np.count_nonzero(ours[here : here + length] != theirs[there : there + length])
@@ -111,6 +122,10 @@ def align(
         for left, right in pairwise(chain)
     ]
     forward, backward, penalty = (ours, theirs), (ours[::-1], theirs[::-1]), 1 / (1 - identity)
+
+    def merit(choice: Alignment) -> tuple[bool, float]:
+        return choice.meets(min_words, identity), min(choice.lengths()) - penalty / 2 * choice.edits
+
     parts, reached = [(0, len(chain) - 1)], 0
     while parts:
         first, last = parts.pop()
@@ -123,16 +138,23 @@ def align(
             split = gaps.index(worst, first)
             parts += [(split + 1, last), (first, split)]
             continue
-        left = _extend(*backward, len(ours) - start, len(theirs) - source_start, penalty)
-        right = _extend(*forward, stop, source_stop, penalty)
-        reached = stop + right[0]
-        yield Alignment(
-            start - left[0],
-            reached,
-            source_start - left[1],
-            source_stop + right[1],
-            int(edits) + left[2] + right[2],
+        behind = len(ours) - start, len(theirs) - source_start
+        lefts = _extensions(*backward, *behind, penalty, max_gap)
+        rights = _extensions(*forward, stop, source_stop, penalty, max_gap)
+        choices = (
+            Alignment(
+                start - left[0],
+                stop + right[0],
+                source_start - left[1],
+                source_stop + right[1],
+                int(edits) + left[2] + right[2],
+            )
+            for left, right in product(lefts, rights)
         )
+        best = max(choices, key=merit)
+        if best.meets(min_words, identity):
+            reached = best.stop
+        yield best
 
 
 def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator[dict[int, int]]:
@@ -163,20 +185,27 @@ def _distance(ours: _Words, theirs: _Words, limit: int) -> int:
     return limit + 1
 
 
-def _extend(
-    ours: _Words, theirs: _Words, here: int, there: int, penalty: float
-) -> tuple[int, int, int]:
-    """The words gained on each side, and the edits, that give the most words less penalties.
+def _extensions(
+    ours: _Words, theirs: _Words, here: int, there: int, penalty: float, max_gap: int
+) -> list[tuple[int, int, int]]:
+    """The words gained on each side, and the edits, of the ways to go on up to an equal word.
 
-    A path is given up when it has fallen four penalties behind the best, so few are ever open.
+    None has fewer edits than the way that gives the most words less penalties. A path is given up
+    when it has fallen over ``max_gap`` penalties behind that one, so few are ever open.
     """
-    best, best_score = (0, 0, 0), 0.0
+    found, best_score = [(0, 0, 0)], 0.0
     for edits, front in enumerate(_wavefronts(ours, theirs, here, there)):
+        cost, ends, has_best = round(penalty * edits, 6), [], False
         for shift, place in list(front.items()):
             gains = place - here, place + shift - there
-            score = min(gains) - penalty * edits
-            if score > best_score:
-                best, best_score = (*gains, edits), score
-            elif score <= best_score - 4 * penalty:
+            score = min(gains) - cost
+            if score < best_score - max_gap * penalty:
                 del front[shift]
-    return best
+            elif all(gains) and ours[place - 1] == theirs[place + shift - 1]:
+                ends.append((*gains, edits))
+                if score >= best_score:
+                    best_score, has_best = score, True
+        if has_best:
+            found.clear()
+        found += ends
+    return found

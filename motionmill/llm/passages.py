@@ -1,9 +1,10 @@
 """Finding and removing passages that a document shares, exactly or nearly, with an earlier one.
 
-1. *Seeds* are the minimizers of each text's word k-mers (Roberts et al., Bioinformatics 2004).
-2. Each occurrence of a seed is joined to its first occurrence in the corpus, and to the first that
-   goes on with the same ``min_words`` words. A passage in a million documents thus gives a million
-   pairs and not their square, and early fragments of a passage cannot hide its full copies.
+1. *Seeds* are all word k-mers of each text, so short that the allowed edits cannot spoil them all.
+2. Each occurrence of a seed is joined to its first occurrence in the corpus. At minimizers (Roberts
+   et al., Bioinformatics 2004) it is also joined to the first that goes on alike for two seeds'
+   length, and for ``min_words`` words. A passage in a million documents thus gives a million pairs
+   and not their square, and early fragments of a passage cannot hide its full copies.
 3. The matches of each pair of documents are chained, and the words along each chain are aligned.
 """
 
@@ -27,8 +28,9 @@ from motionmill.session import shuffle_tasks
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
 _PAIR = ("doc_id", "source_doc_id")
-_SEEDS = "seed long, context int, doc_id long, here int, is_first boolean"
+_SEEDS = "seed long, phrase int, context int, doc_id long, here int, is_first boolean"
 _WORD_BYTES = 4
+_SLICES = 3
 # The words fetched on each side of a pair's chains: first a few, and then, for the rare pair whose
 # alignment comes within ``_CLEARANCE`` words of where they end, all.
 _MARGINS, _CLEARANCE = (192, 1 << 27), 64
@@ -39,10 +41,12 @@ class Likeness:
     """What a repeated passage is, and how it is seeded.
 
     A passage has at least ``min_words`` words on both sides, of which the share ``identity`` needs
-    no edit, and at most ``max_gap`` edits between two seeds. Case is ignored. Seeds have
-    ``seed_words`` words, and at least one starts in every ``spacing`` words. A chain pays
-    ``gap_cost`` per skipped word.
+    no edit. It begins and ends with equal words, and is followed across ``max_gap`` edits in a row.
+    Case is ignored. A seed of ``seed_words`` words starts at every word, and at least one in every
+    ``spacing`` is also looked up with the next words. A chain pays ``gap_cost`` per skipped word.
 
+    An edit spoils at most ``seed_words`` seeds, so every passage keeps enough to be aligned,
+    wherever its edits lie. Seeds that a document before its source has too lead there instead.
     A verbatim repeat of ``min_words + spacing - 1`` words is found whatever else the corpus holds,
     and one of ``min_words`` unless still earlier documents share nearly all its seeds.
     """
@@ -50,14 +54,15 @@ class Likeness:
     min_words: int = 50
     identity: float = 0.8
     max_gap: int = 12
-    seed_words: int = 8
+    seed_words: int = 4
     spacing: int = 12
     gap_cost: float = 0.05
 
     def __post_init__(self) -> None:
         if not (0 < self.identity < 1 and min(self.seed_words, self.spacing) > 0):
             raise ValueError("Need 0 < identity < 1, and positive seed_words and spacing")
-        if self.least_reach() + 2 * (self.spacing - 1) > self.min_words:
+        spoiled = self.seed_words * (1 - self.identity) * self.min_words
+        if self.least_reach() + max(spoiled, self.spacing - 1) > self.min_words:
             raise ValueError("Seeds this long and sparse would miss passages of min_words")
 
     def least_reach(self) -> int:
@@ -114,14 +119,30 @@ def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id, source_doc_id, here, there, length`` for each seed that an earlier document has.
 
+    There is a seed for every word, so they are matched in slices by hash, one on disk at a time.
+    """
+    spark, found = texts.sparkSession, []
+    for number in range(_SLICES):
+        path = scratch_path(spark, "matches")
+        with short_lived(spark):
+            seeds = stage(texts.mapInArrow(partial(_seeds, likeness, number), _SEEDS), "seeds")
+            found.append(write_table(_with_firsts(seeds, likeness), path))
+    return union_of(found)
+
+
+def _with_firsts(seeds: DataFrame, likeness: Likeness) -> DataFrame:
+    """Join ``seeds`` to their first occurrences in earlier documents.
+
     Every join is between stored tables, so Spark splits the partitions of very common seeds.
     """
-    seeds = stage(texts.mapInArrow(partial(_seeds, likeness), _SEEDS), "seeds")
     shared = seeds.where("is_first").groupBy("seed").count().where("count > 1").drop("count")
-    places = stage(seeds.join(stage(shared, "shared-seeds"), "seed", "semi"), "places")
-    alone = f"seed, {likeness.seed_words}"
-    in_context = f"nvl2(context, xxhash64(seed, context), NULL), {likeness.min_words}"
-    keyed = places.selectExpr("doc_id", "here", f"stack(2, {alone}, {in_context}) AS (key, length)")
+    lookup = SievedLookup(stage(shared, "shared-seeds"), "seed")
+    places = stage(lookup.join(seeds, "semi"), "places")
+    keys = [f"seed, {likeness.seed_words}"] + [
+        f"nvl2({name}, xxhash64(seed, {name}), NULL), {width}"
+        for name, width in _contexts(likeness).items()
+    ]
+    keyed = places.selectExpr("doc_id", "here", f"stack(3, {', '.join(keys)}) AS (key, length)")
     keyed = keyed.where("key IS NOT NULL")
     firsts = (
         keyed.groupBy("key")
@@ -129,46 +150,56 @@ def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
         .where("first.doc_id < last")
         .selectExpr("key", "first.doc_id AS source_doc_id", "first.here AS there")
     )
-    return keyed.join(stage(firsts, "firsts"), "key").where("source_doc_id < doc_id")
+    return keyed.join(stage(firsts, "firsts"), "key").where("source_doc_id < doc_id").drop("key")
+
 
+def _contexts(likeness: Likeness) -> dict[str, int]:
+    """The numbers of words with which a seed is also looked up, by the column of their hash."""
+    return {"phrase": likeness.least_reach(), "context": likeness.min_words}
 
-def _seeds(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _seeds(
+    likeness: Likeness, number: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         words = lowercase_words(batch["text"])
-        hashes, (starts, stops, bounds) = words.hashes(), words.windows(likeness.seed_words)
-        kmers, text = window_hashes(hashes, starts, stops), owners(bounds)
-        chosen = _minimizers(kmers, text, likeness.spacing)
-        chosen = chosen[np.diff(words.bounds)[text[chosen]] >= likeness.min_words]
-        starts, text = starts[chosen], text[chosen]
-        stops = np.minimum(starts + likeness.min_words, words.bounds[text + 1])
-        contexts = window_hashes(hashes, starts, stops).astype(np.int32)
+        hashes, (starts, _, bounds) = words.hashes(), words.windows(likeness.seed_words)
+        text = owners(bounds)
+        long_enough = np.diff(words.bounds)[text] >= likeness.min_words
+        starts, text = starts[long_enough], text[long_enough]
+        kmers = window_hashes(hashes, starts, starts + likeness.seed_words)
+        room = words.bounds[text + 1] - starts
+        widths = np.array([*_contexts(likeness).values()])[:, None]
+        longer = window_hashes(hashes, starts, starts + np.minimum(widths, room))
+        unused = (room < widths) | ~_minimizers(longer[0], text, likeness.spacing)
         yield pa.record_batch(
             {
-                "seed": kmers[chosen].view(np.int64),
-                "context": pa.array(contexts, mask=stops - starts < likeness.min_words),
+                "seed": kmers.view(np.int64),
+                "phrase": pa.array(longer[0].astype(np.int32), mask=unused[0]),
+                "context": pa.array(longer[1].astype(np.int32), mask=unused[1]),
                 "doc_id": batch["doc_id"].take(text),
                 "here": (starts - words.bounds[text]).astype(np.int32),
-                "is_first": ~pd.Index(kmers[chosen] + text.astype(np.uint64)).duplicated(),
+                "is_first": ~pd.Index(kmers + text.astype(np.uint64)).duplicated(),
             }
-        )
+        ).filter(kmers % _SLICES == number)
 
 
 def _minimizers(kmers: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
-    """The places of the k-mers that are the least of some ``width`` consecutive ones of a text."""
+    """Which k-mers are the least of some ``width`` consecutive ones of a text."""
     count = max(len(kmers) - width + 1, 0)
     least = reduce(np.minimum, (kmers[step : step + count] for step in range(width)))
     whole, chosen = text[:count] == text[width - 1 :], np.zeros(len(kmers), bool)
     for step in range(width):
         chosen[step : step + count] |= whole & (kmers[step : step + count] == least)
-    return np.flatnonzero(chosen)
+    return chosen
 
 
 def _chained(matches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``chains`` of each pair of documents, which has at most two matches per later word."""
+    """The ``chains`` of each pair of documents, which has at most three matches per later word."""
 
     @F.arrow_udf("array<array<array<long>>>")
     def chain_all(lists: pa.Array) -> pa.Array:
-        found = [list(_useful_chains(fused, likeness)) for fused in _fuse(lists, likeness.spacing)]
+        found = [list(_useful_chains(fused, likeness)) for fused in _fuse(lists, likeness)]
         return pa.array(found, pa.list_(pa.list_(pa.list_(pa.int64()))))
 
     pairs = matches.groupBy(*_PAIR).agg(
@@ -179,22 +210,44 @@ def _chained(matches: DataFrame, likeness: Likeness) -> DataFrame:
     return pairs.select(*_PAIR, chain_all("matches").alias("chains"))
 
 
-def _fuse(lists: pa.ListArray, spacing: int) -> Iterator[list[Match]]:
-    """Each pair's matches, with successive seeds at the same offset fused into one match."""
+def _fuse(lists: pa.ListArray, likeness: Likeness) -> Iterator[list[Match]]:
+    """Each pair's matches that are not stray, with touching seeds at one offset fused into one."""
     pair = owners(offsets(lists.value_lengths().to_numpy()))
     here, there, length = (column.to_numpy() for column in lists.flatten().flatten())
     order = np.lexsort((here, there - here, pair))
     here, shift = here[order].astype(np.int64), (there - here)[order]
-    track = np.cumsum((np.diff(pair, prepend=-1) != 0) | (np.diff(shift, prepend=0) != 0)) << 32
-    reached = np.maximum.accumulate(track + here + np.maximum(length[order], spacing))
-    firsts = np.flatnonzero(track + here > np.append(0, reached[:-1]))
-    lengths = np.maximum.reduceat(here + length[order], firsts) - here[firsts]
-    fused = list(map(Match, *np.stack([here[firsts], (here + shift)[firsts], lengths]).tolist()))
-    return (fused[start:stop] for start, stop in pairwise(offsets(np.bincount(pair[firsts]))))
+    firsts, length = _groups(_bands(pair, shift, 0), here, length[order], 0)
+    pair, here, shift = pair[firsts], here[firsts], shift[firsts]
+
+    # Short seeds often match by chance, but then alone. Those of a passage lie close together.
+    band = _bands(pair, shift, likeness.max_gap)
+    order = np.lexsort((here, band))
+    firsts, reach = _groups(band, here[order], length[order], likeness.min_words)
+    kept = order[np.repeat(reach >= likeness.least_reach(), np.diff(firsts, append=len(order)))]
+    fused = list(map(Match, *np.stack([here, here + shift, length])[:, kept].tolist()))
+    counts = np.bincount(pair[kept], minlength=len(lists))
+    return (fused[start:stop] for start, stop in pairwise(offsets(counts)))
+
+
+def _bands(pair: np.ndarray, shift: np.ndarray, step: int) -> np.ndarray:
+    """Number the runs of sorted matches of one pair whose offsets rise by at most ``step``."""
+    return np.cumsum((np.diff(pair, prepend=-1) != 0) | (np.diff(shift, prepend=0) > step))
+
+
+def _groups(
+    band: np.ndarray, here: np.ndarray, length: np.ndarray, gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first match and the reach of each run in a band that skips at most ``gap`` at a time."""
+    starts = (band << 32) + here
+    reached = np.maximum.accumulate(starts + length + gap)
+    firsts = np.flatnonzero(starts > np.append(0, reached[:-1]))
+    return firsts, np.maximum.reduceat(here + length, firsts) - here[firsts]
 
 
 def _useful_chains(matches: list[Match], likeness: Likeness) -> Iterator[list[Match]]:
     """The chains that reach far enough and match a seed's worth of words that no better one has."""
+    if not matches:
+        return
     taken = bytearray(max(match.ends()[0] for match in matches))
     for chain in chains(matches, likeness.gap_cost):
         new = sum(taken.count(0, here, here + length) for here, _, length in chain)
@@ -244,16 +297,16 @@ def _passages(likeness: Likeness, pair_chains: list, *excerpts: dict) -> list[Al
     ours, theirs = (np.frombuffer(excerpt["words"], np.uint32) for excerpt in excerpts)
     here, there = (excerpt["start"] for excerpt in excerpts)
     passages, taken = [], np.zeros(len(ours), bool)
+    demands = likeness.min_words, likeness.identity
     for matches in pair_chains:
         chain = [Match(at - here, source - there, length) for at, source, length in matches]
         if taken[chain[0].here : chain[-1].ends()[0]].all():
             continue
-        for found in align(ours, theirs, chain, likeness.identity, likeness.max_gap):
+        for found in align(ours, theirs, chain, *demands, likeness.max_gap):
             passage = Alignment(*np.add(found, (here, here, there, there, 0)).tolist())
             if any(map(_is_cramped, excerpts, (passage[:2], passage[2:4]))):
                 return None
-            shorter, longer = sorted(passage.lengths())
-            if shorter >= likeness.min_words and 1 - passage.edits / longer >= likeness.identity:
+            if passage.meets(*demands):
                 taken[found.start : found.stop] = True
                 passages.append(passage)
     return list(dict.fromkeys(passages))

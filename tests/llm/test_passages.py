@@ -1,7 +1,8 @@
 """Chaining against quadratic search, and passages against all windows and planted edits."""
 
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from motionmill.llm.chaining import Match, chains
 from motionmill.llm.corpus import read_table
-from motionmill.llm.passages import find_passages, remove_passages
+from motionmill.llm.passages import Likeness, find_passages, remove_passages
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, edited, in_order, prose
 
 
@@ -77,6 +78,30 @@ def test_passages_with_changed_added_and_dropped_words(spark):
     assert found == [(n, 30, 150) for n in range(100)]
 
 
+def test_short_passages_with_up_to_a_fifth_edited(spark):
+    draw = random.Random(0)
+    plans = [(size, range(3, size - 1, step)) for size in (50, 100, 400) for step in (5, 8)]
+    plans += [(50, range(at, at + 10)) for at in (1, 20, 39)]
+    for size, percent, _ in product((50, 60, 100), (10, 15, 20), range(20)):
+        plans.append((size, draw.sample(range(1, size - 1), size * percent // 100)))
+    rows = []
+    for n, (size, places) in enumerate([*plans, (50, range(4, 48, 4))]):
+        # Made-up passages, corrupted for the test. The last has one edit too many.
+        fuzzy = edited(prose(size, n), places)
+        rows += [(n, embedded(prose(size, n), n)), (n + 1000, embedded(fuzzy, -n - 1))]
+    removed = defaultdict(set)
+    for row in find_passages(corpus(spark, rows)).collect():
+        removed[row.doc_id - 1000].update(range(row.start - 30, row.stop - 30))
+    assert sorted(removed) == list(range(len(plans)))
+    shares = [len(removed[n] & set(range(size))) / size for n, (size, _) in enumerate(plans)]
+    assert min(shares) > 0.8 and sum(shares) / len(shares) > 0.97
+
+
+def test_seeds_that_the_allowed_edits_could_all_spoil_are_refused():
+    with pytest.raises(ValueError, match="would miss passages"):
+        Likeness(seed_words=5)
+
+
 def test_odd_rows_and_a_passage_in_most_documents(spark, no_broadcasts):
     fifty, fewer, other, long = prose(50, 1), prose(49, 2), prose(70, 3), prose(200_000, 4)
     own, fragments = prose(20, "own"), [" ".join(other.split()[at : at + 40]) for at in (0, 15, 30)]
