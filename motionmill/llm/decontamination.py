@@ -1,9 +1,8 @@
 """Finding benchmark items in documents, also where they were reformatted or lightly edited.
 
-Windows of exactly an item's length slide over each text word by word. Their SimHash fingerprints
-are looked up in a Hamming index of the items of that length, and every candidate is verified by the
-exact weighted Jaccard similarity of its shingles. A window is passed over only if it provably
-cannot be similar enough, because too little of its weight is in any item at all.
+Windows of exactly an item's length slide over each text word by word, and are compared with it by
+the exact weighted Jaccard similarity of their shingles. An index from shingles to items tells how
+much weight the two can share. A window is passed over only if that provably is too little.
 
 The index travels to the documents, which are never shuffled. A large benchmark is searched in
 portions of bounded size, one pass over the corpus each.
@@ -13,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +24,14 @@ from pyspark.sql import functions as F
 from motionmill.llm.corpus import packed, read_table, text_of, union_of, unpacked
 from motionmill.llm.numbering import hash_blocks, with_total_before
 from motionmill.llm.sieve import SievedLookup
-from motionmill.llm.simhash import HammingIndex, fingerprints, running_votes
 from motionmill.llm.words import (
-    covered,
     limit_batches,
     offsets,
     owners,
     portions,
+    ranges,
     split_words,
+    totals,
     window_hashes,
 )
 from motionmill.operators.ordering import Ordering
@@ -54,20 +52,19 @@ class Matching:
 
     Words are compared without case and punctuation. A shingle has ``shingle_words`` words and
     weighs as much as it has letters, so that runs of little words count for little. A window
-    matches if its fingerprint is within ``radius`` of 64 bits and its similarity reaches
-    ``threshold``. A verbatim item is always found. An edited one lies on average 10 bits away at a
-    similarity of 0.8 and 15 bits at 0.6. ``portion_bytes`` of items are indexed at a time.
+    matches if its similarity reaches ``threshold``, and none that does is missed. The default is
+    reached when half the weight is shared. With equal weights, 15 words of which two were changed
+    score at least 0.37, and two thirds of a long item inside other text 0.5. ``portion_bytes`` of
+    items are indexed at a time.
     """
 
-    threshold: float = 0.6
+    threshold: float = 1 / 3
     shingle_words: int = 3
-    radius: int = 20
-    blocks: int = 7
     portion_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 4 <= self.blocks <= 64 and self.radius >= 0):
-            raise ValueError("Need 0 < threshold <= 1, 4 <= blocks <= 64 and radius >= 0")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("Need 0 < threshold <= 1")
         if min(self.shingle_words, self.portion_bytes) < 1:
             raise ValueError("shingle_words and portion_bytes must be positive")
 
@@ -87,12 +84,14 @@ class _Shingles(NamedTuple):
 
 
 class _Items(NamedTuple):
-    """A portion of the benchmark. ``by_size`` has the items of each length and their index."""
+    """A portion of the benchmark. The item ``holders[i]`` has the shingle ``keys[i]``."""
 
     ids: list[int | None]
     shingles: _Shingles
     known: np.ndarray
-    by_size: dict[int, tuple[np.ndarray, HammingIndex]]
+    weights: np.ndarray
+    keys: np.ndarray
+    holders: np.ndarray
 
 
 def find_leaks(
@@ -100,11 +99,10 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
-    Words are split at white space and numbered from 0. Of equally similar windows, that with the
-    nearest fingerprint and then the first is given. A text shorter than an item is compared with it
-    as a whole. Texts and items too short for one shingle, null ones among them, match nothing.
-    Every row of either table stands for itself, whether or not its id is null or repeated. Other
-    columns are ignored.
+    Words are split at white space and numbered from 0. Of equally similar windows, the first is
+    given. A text shorter than an item is compared with it as a whole. Texts and items too short for
+    one shingle, null ones among them, match nothing. Every row of either table stands for itself,
+    whether or not its id is null or repeated. Other columns are ignored.
     """
     return _leaks(documents, benchmark, matching).drop("text_key")
 
@@ -167,16 +165,10 @@ def _index(items: pa.Table, matching: Matching) -> _Items:
     shingles = _shingle(items["text"].combine_chunks(), matching.shingle_words)
     known = np.zeros(1 << _KNOWN_BITS, bool)
     known[shingles.hashes >> 64 - _KNOWN_BITS] = True
-    prints = np.zeros(len(items), np.uint64)
-    for item, (start, stop) in enumerate(pairwise(shingles.bounds)):
-        votes = running_votes(shingles.hashes[start:stop], shingles.weights[start:stop])
-        (prints[item],) = fingerprints(votes, [0], [-1])
-    sizes, by_size = np.diff(shingles.bounds), {}
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        members = np.flatnonzero(sizes == size)
-        near = HammingIndex.build(prints[members], matching.radius, matching.blocks)
-        by_size[size] = members, near
-    return _Items(items["item_id"].to_pylist(), shingles, np.packbits(known), by_size)
+    holders = owners(shingles.bounds).astype(np.uint64)
+    keys, holders = np.unique(np.stack([shingles.hashes, holders]), axis=1).copy()
+    ids, weights = items["item_id"].to_pylist(), totals(shingles.weights, shingles.bounds)
+    return _Items(ids, shingles, np.packbits(known), weights, keys, holders.astype(np.int64))
 
 
 def _search(
@@ -190,12 +182,12 @@ def _search(
         text_at, best = owners(shingles.bounds), {}
         for slab in range(0, len(text_at), _SLAB_WINDOWS):
             candidates = _candidates(shingles, text_at, slab, items, matching)
-            for distance, start, size, item in sorted(candidates):
+            for bound, start, size, item in candidates:
                 key = text_at[start], item
-                if key in best and best[key][0] == 1:
+                if key in best and (bound, -start) < best[key]:
                     continue
                 item_bag = items.shingles.bag(items.shingles.bounds[item], item_sizes[item])
-                match = _similarity(shingles.bag(start, size), item_bag), -distance, -start, size
+                match = _similarity(shingles.bag(start, size), item_bag), -start, size
                 if match[0] >= matching.threshold:
                     best[key] = max(best.get(key, match), match)
         if best:
@@ -204,32 +196,41 @@ def _search(
 
 def _candidates(
     shingles: _Shingles, text_at: np.ndarray, slab: int, items: _Items, matching: Matching
-) -> Iterator[tuple[int, int, int, int]]:
-    """``distance, start, size, item`` for the near windows among those that start in one slab."""
-    part = slice(slab, slab + _SLAB_WINDOWS + max(items.by_size, default=0))
-    hashes, weights, text_at = shingles.hashes[part], shingles.weights[part], text_at[part]
-    # The similarity cannot exceed the share of a window's weight that is in some item.
-    is_known = items.known[hashes >> 64 - _KNOWN_BITS]
-    surplus = offsets(weights * (is_known - matching.threshold + 1e-6))
-    openings = shingles.bounds[text_at] == slab + np.arange(len(text_at))
-    firsts = np.flatnonzero(openings[:_SLAB_WINDOWS])
-    ends = np.minimum(shingles.bounds[text_at + 1] - slab, len(text_at))
-    firsts = firsts[surplus[ends[firsts]] >= surplus[firsts]]
-    possible = {}
-    for size in items.by_size:
-        starts = np.flatnonzero((surplus[size:] >= surplus[:-size])[:_SLAB_WINDOWS])
-        short_texts = firsts[firsts + size > ends[firsts]]
-        if len(starts := np.append(starts[starts + size <= ends[starts]], short_texts)):
-            possible[size] = starts, np.minimum(starts + size, ends[starts])
-    if not possible:
-        return
-    needed = covered(*np.hstack(list(possible.values())), len(hashes))
-    votes, row_of = running_votes(hashes[needed], weights[needed]), offsets(needed)
-    for size, (starts, stops) in possible.items():
-        members, near = items.by_size[size]
-        windows, entries, bits = near.search(fingerprints(votes, row_of[starts], row_of[stops]))
-        found = bits, slab + starts[windows], (stops - starts)[windows], members[entries]
-        yield from zip(*(column.tolist() for column in found), strict=True)
+) -> Iterator[tuple[float, int, int, int]]:
+    """``bound, start, size, item`` of the windows that start in one slab and may be similar enough.
+
+    The similarity cannot exceed ``bound``. The highest bounds come first.
+    """
+    sizes = np.diff(items.shingles.bounds)
+    hits = slab + _hits(shingles.hashes[slab : slab + _SLAB_WINDOWS + sizes.max(initial=0)], items)
+    item, place = np.divmod(hits, 1 << 32)
+    size, shared = sizes[item], offsets(shingles.weights[place])
+    ahead = shared[np.searchsorted(hits, hits + size)] - shared[:-1]
+    promising = ahead / items.weights[item] >= matching.threshold
+
+    # Each hit stands for the windows in which it is the item's first.
+    begin, end = shingles.bounds[text_at[place]], shingles.bounds[text_at[place] + 1]
+    free = np.minimum(size, np.diff(hits, prepend=-1))
+    low = np.maximum(place - free + 1, np.maximum(begin, slab))
+    high = np.minimum(np.clip(end - size, begin, place) + 1, slab + _SLAB_WINDOWS)
+    counts = promising * np.maximum(high - low, 0)
+    hit, starts = owners(offsets(counts)), ranges(low, counts)
+    item, stops = item[hit], np.minimum(starts + size[hit], end[hit])
+
+    common = shared[np.searchsorted(hits, (item << 32) + stops)] - shared[hit]
+    common, running = np.minimum(common, items.weights[item]), offsets(shingles.weights)
+    bound = common / (running[stops] - running[starts] + items.weights[item] - common)
+    order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound >= matching.threshold)]
+    found = bound, starts, stops - starts, item
+    return zip(*(column[order].tolist() for column in found), strict=True)
+
+
+def _hits(hashes: np.ndarray, items: _Items) -> np.ndarray:
+    """``item << 32 | place``, sorted, wherever an item has the shingle at a place of ``hashes``."""
+    places = np.flatnonzero(items.known[hashes >> 64 - _KNOWN_BITS])
+    firsts = np.searchsorted(items.keys, hashes[places])
+    counts = np.searchsorted(items.keys, hashes[places], "right") - firsts
+    return np.sort(items.holders[ranges(firsts, counts)] << 32 | np.repeat(places, counts))
 
 
 def _similarity(window: Counter, item: Counter) -> float:
@@ -244,7 +245,7 @@ def _leak_rows(
     batch: pa.RecordBatch, shingles: _Shingles, items: _Items, best: dict
 ) -> pa.RecordBatch:
     rows, numbers = map(np.array, zip(*best, strict=True))
-    similarities, _, starts, sizes = map(np.array, zip(*best.values(), strict=True))
+    similarities, starts, sizes = map(np.array, zip(*best.values(), strict=True))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),

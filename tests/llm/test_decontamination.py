@@ -47,19 +47,30 @@ def test_the_given_corpus(spark, study, given_texts):
     assert expected and bag(benchmark_leaks(spark, study), "doc_id", "item_id") == expected
 
 
-def test_edited_items_get_their_exact_similarity(spark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.6)])
+def test_edited_items_get_their_exact_similarity(spark, matching):
     items = {n: prose(20 + n % 40, n) for n in range(240)}
     texts = {
         n: f"{prose(9, -n - 1)} {edited(item, range(2, 4 * (n % 6), 4))} {prose(9, n + 0.5)}"
         for n, item in items.items()
     }
-    leaks = find_leaks(corpus(spark, texts.items()), corpus(spark, items.items(), ITEMS))
+    leaks = find_leaks(corpus(spark, texts.items()), corpus(spark, items.items(), ITEMS), matching)
     found = {row[:2]: row[2] for row in bag(leaks, "doc_id", "item_id", "similarity")}
     exact = {(n, n): best_window(texts[n], items[n]) for n in items}
-    wanted = {pair for pair, value in exact.items() if value >= 0.6}
+    wanted = {pair for pair, value in exact.items() if value >= matching.threshold}
     assert 100 < len(wanted) < len(items)
-    assert set(found) <= wanted and len(found) >= 0.98 * len(wanted)
-    assert np.mean([value == pytest.approx(exact[pair]) for pair, value in found.items()]) > 0.97
+    assert found == pytest.approx({pair: exact[pair] for pair in wanted})
+
+
+def test_short_items_with_two_edits_and_parts_of_items_inside_other_text(spark):
+    items = {n: prose(20 if n < 50 else 59, n) for n in range(100)}
+    # Made-up items, corrupted or cut short for the test.
+    held = [edited(items[n], (5, 13)) for n in range(50)]
+    held += [" ".join(items[n].split()[n % 20 :][:40]) for n in range(50, 100)]
+    texts = [f"{prose(30, -n - 1)} {part} {prose(30, n + 0.5)}" for n, part in enumerate(held)]
+    tables = corpus(spark, enumerate(texts)), corpus(spark, items.items(), ITEMS)
+    expected = [(n, n, pytest.approx(best_window(texts[n], items[n]))) for n in items]
+    assert bag(find_leaks(*tables), "doc_id", "item_id", "similarity") == expected
 
 
 def test_a_text_that_is_most_of_an_item_and_nothing_else(spark):
@@ -72,7 +83,8 @@ def test_a_text_that_is_most_of_an_item_and_nothing_else(spark):
     assert bag(leaks, "doc_id", "similarity", "first_word") == expected
 
 
-def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts):
+@pytest.mark.parametrize(("threshold", "halves"), [(0.6, []), (Matching().threshold, [4, 5])])
+def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts, threshold, halves):
     item, other = f"Große {prose(19, 'item')}", prose(300, "other")
     items = [(1, item), (None, other), (3, "too short"), *((4, blank) for blank in BLANKS)]
     rows = [
@@ -82,14 +94,18 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts):
         *((None, text) for text in (item, "clean")),
     ]
     tables = corpus(spark, rows), corpus(spark, items, ITEMS)
-    matching = Matching(portion_bytes=200)
+    matching = Matching(threshold, portion_bytes=200)
     assert bag(find_leaks(*tables, matching)) == [
         (None, 1, 1, 0, 19),
+        *(
+            (n, 1, pytest.approx(best_window(text, item.casefold())), 0, len(text.split()) - 1)
+            for n, text in ((n, rows[n][1].casefold()) for n in halves)
+        ),
         (10, 1, 1, 2, 21),
         *[(11, None, 1, 200_000, 200_299)] * 2,
     ]
-    kept = drop_contaminated(*tables)
-    assert bag(kept, "doc_id", "text") == [(None, "clean"), *rows[:6]]
+    kept = drop_contaminated(*tables, Matching(threshold))
+    assert bag(kept, "doc_id", "text") == [(None, "clean"), *rows[: 6 - len(halves)]]
     assert_extras_survive(kept)
 
 
