@@ -4,10 +4,11 @@ Windows of exactly an item's length slide over each text word by word, and are c
 the exact weighted Jaccard similarity of their shingles. An index from shingles to items tells how
 much weight the two can share. A window is passed over only if that provably is too little.
 
-The index travels to the documents, which are never shuffled. A large benchmark is searched in
-portions of bounded size, one pass over the corpus each.
+The index is built in tasks and travels to the documents, which are never shuffled. A large
+benchmark is searched in portions of bounded size, one pass over the corpus each.
 """
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from motionmill.llm.words import (
 )
 from motionmill.operators.ordering import Ordering
 from motionmill.schema import require_columns
-from motionmill.workspace import stage
+from motionmill.workspace import scratch_path, stage, write_table
 
 _LEAKS = (
     "doc_id long, text_key long, item_id long, similarity double, first_word int, last_word int"
@@ -132,21 +133,35 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         "*", "xxhash64(item_id, text) AS draw", "octet_length(text) + 64 AS room"
     )
     items = with_total_before(items, Ordering([], "draw", hash_blocks(items, "draw")), "room", "at")
-    items = stage(items.withColumn("portion", F.expr(f"at div {matching.portion_bytes}")), "items")
-    numbers = [row.portion for row in items.select("portion").distinct().collect()]
+    items = items.selectExpr("item_id", "text", f"at div {matching.portion_bytes} AS portion")
+    path = scratch_path(documents.sparkSession, "indexes")
+    indexes = write_table(_indexes(items, matching), path, "portion")
+    numbers = [row.portion for row in indexes.select("portion").collect()]
+    if not numbers:
+        return documents.sparkSession.createDataFrame([], _LEAKS)
 
     limit_batches(documents.sparkSession)
     texts, found = documents.select(F.col("doc_id").cast("long"), _text_key(), "text"), []
-    for number in numbers or [0]:
-        portion = items.where(F.col("portion") == number).select("item_id", "text").toArrow()
-        # Pickled here, so that executors need not have this package.
-        pickled = cloudpickle.dumps(_index(portion, matching))
+    for number in numbers:
+        (pickled,) = indexes.where(F.col("portion") == number).select("pickled").first()
         index = documents.sparkSession.sparkContext.broadcast(pickled)
         found.append(stage(texts.mapInArrow(partial(_search, index, matching), _LEAKS), "leaks"))
         index.unpersist()
     return union_of(found)
 
 
+def _indexes(items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``pickled`` index of each ``portion``, built in a task."""
+
+    def build(portion: pa.Table) -> pa.Table:
+        # As plain tuples, so that executors need not have this package.
+        ids, shingles, *rest = _index(portion, matching)
+        pickled = pickle.dumps((ids, tuple(shingles), *rest))
+        return pa.table({"portion": portion["portion"][:1], "pickled": [pickled]})
+
+    return items.groupBy("portion").applyInArrow(build, "portion long, pickled binary")
+
+
 def _shingle(texts: pa.Array, width: int) -> _Shingles:
     written = split_words(texts)
     folded = pc.replace_substring(pc.utf8_lower(written.vocabulary), "ß", "ss")
@@ -174,8 +189,8 @@ def _index(items: pa.Table, matching: Matching) -> _Items:
 def _search(
     index: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    items = cloudpickle.loads(index.value)
-    items = items._replace(known=np.unpackbits(items.known))
+    ids, item_shingles, known, *rest = pickle.loads(index.value)
+    items = _Items(ids, _Shingles(*item_shingles), np.unpackbits(known), *rest)
     item_sizes = np.diff(items.shingles.bounds)
     for batch in portions(batches):
         shingles = _shingle(batch["text"], matching.shingle_words)

@@ -1,11 +1,13 @@
 """The Hamming index and the search for benchmark items, against brute force."""
 
+import os
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from motionmill.llm import decontamination
 from motionmill.llm.corpus import read_table
 from motionmill.llm.decontamination import Matching, benchmark_leaks, drop_contaminated, find_leaks
 from motionmill.llm.simhash import HammingIndex
@@ -109,6 +111,18 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts, threshold
     assert_extras_survive(kept)
 
 
+def test_items_are_indexed_in_tasks(spark, monkeypatch):
+    caller, index = os.getpid(), decontamination._index
+
+    def index_elsewhere(*arguments):
+        assert os.getpid() != caller
+        return index(*arguments)
+
+    monkeypatch.setattr(decontamination, "_index", index_elsewhere)
+    rows = [(1, prose(20, 0))]
+    assert bag(find_leaks(corpus(spark, rows), corpus(spark, rows, ITEMS))) == [(1, 1, 1, 0, 19)]
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(20, 0))]
     assert bag(find_leaks(corpus(spark, []), corpus(spark, rows, ITEMS))) == []
