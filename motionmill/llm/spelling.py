@@ -47,12 +47,9 @@ def word_occurrences(documents: DataFrame, pattern: str = LATIN_WORD) -> DataFra
     A null text has no words. Every row counts, whatever its id, and other columns are ignored.
     """
     require_columns(documents, ["doc_id", "text"], "documents")
-    runs = F.explode(F.regexp_extract_all("text", F.lit(pattern), 0))
-    # For ASCII words, which most are, ``lower`` does the same several times faster.
-    is_ascii = F.length("run") == F.octet_length("run")
-    translated = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
-    word = F.when(is_ascii, F.lower("run")).otherwise(translated)
-    return documents.select("doc_id", runs.alias("run")).select("doc_id", word.alias("word"))
+    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(folded, F.lit(pattern), 0)
+    return documents.select("doc_id", F.explode(words).alias("word"))
 
 
 def group_variants(occurrences: DataFrame, grouping: Grouping = Grouping()) -> DataFrame:
