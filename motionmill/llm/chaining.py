@@ -1,7 +1,8 @@
 """Chaining the matches between two texts, and aligning the words along a chain.
 
 Chaining is the sweep of Abouelhoda and Ohlebusch (JDA 2005) with a cost for every skipped word.
-Alignment is the greedy method with an X-drop of Zhang, Schwartz, Wagner and Miller (JCB 2000).
+Gaps are aligned with the bit vectors of Myers (JACM 1999), and ends are extended by the greedy
+method with an X-drop of Zhang, Schwartz, Wagner and Miller (JCB 2000).
 """
 
 import heapq
@@ -14,6 +15,9 @@ import numpy as np
 
 _Words = Sequence[int]
 
+# Longer gaps are aligned piece by piece, which bounds memory and may count a few edits too many.
+_PIECE_WORDS = 4096
+
 
 class Match(NamedTuple):
     """``length`` words that start ``here`` in the later text and ``there`` in the earlier one."""
@@ -98,19 +102,46 @@ def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def outline(chain: Sequence[Match]) -> Alignment:
+    """The alignment that a chain gives by itself, with all words between its matches as edits."""
+    gaps = (
+        max(right.here - left.here, right.there - left.there) - left.length
+        for left, right in pairwise(chain)
+    )
+    stop, source_stop = chain[-1].ends()
+    return Alignment(chain[0].here, stop, chain[0].there, source_stop, sum(gaps))
+
+
+def may_align(
+    ours: np.ndarray, theirs: np.ndarray, chain: Sequence[Match], min_words: int, identity: float
+) -> bool:
+    """Whether enough words around a short chain are equal and in order. It is cheap to tell."""
+    span = outline(chain)
+    reach = round(min_words / identity) - min(span.lengths())
+    if reach <= 0:
+        return True
+    near = ours[max(span.start - reach, 0) : span.stop + reach].tolist()
+    places, unmatched = _places(near), -1
+    for word in theirs[max(span.source_start - reach, 0) : span.source_stop + reach].tolist():
+        hits = unmatched & places.get(word, 0)
+        unmatched = (unmatched + hits) | (unmatched - hits)
+    return (~unmatched).bit_count() / min_words >= identity
+
+
 def align(
     ours: np.ndarray,
     theirs: np.ndarray,
     chain: Sequence[Match],
     min_words: int,
     identity: float,
-    max_gap: int,
+    patience: int,
 ) -> Iterator[Alignment]:
     """Align two texts along a chain, and extend the result as far as it pays.
 
-    The chain is split at its worst gap for as long as one needs over ``max_gap`` edits, or the
-    share of equal words is under ``identity``. Ends that meet ``min_words`` and ``identity`` are
-    preferred to all others. Among them an edit counts half, so that much edited ends are included.
+    The chain is split at its worst gap for as long as the share of equal words is under
+    ``identity``, so a longer chain bridges longer gaps. Beyond the chain, ``patience`` edits in a
+    row are tried. Ends that meet ``min_words`` and ``identity`` are preferred to all others. Among
+    them an edit counts half, so that much edited ends are included.
     """
     inside = [
         np.count_nonzero(ours[here : here + length] != theirs[there : there + length])
@@ -118,7 +149,7 @@ def align(
     ]
     ours, theirs = memoryview(ours), memoryview(theirs)
     gaps = [
-        _distance(ours[left.ends()[0] : right.here], theirs[left.ends()[1] : right.there], max_gap)
+        _distance(ours[left.ends()[0] : right.here], theirs[left.ends()[1] : right.there])
         for left, right in pairwise(chain)
     ]
     forward, backward, penalty = (ours, theirs), (ours[::-1], theirs[::-1]), 1 / (1 - identity)
@@ -134,13 +165,13 @@ def align(
             continue
         edits = sum(inside[first : last + 1] + gaps[first:last])
         worst = max(gaps[first:last], default=0)
-        if worst > max_gap or (worst and edits * penalty > stop - start):
+        if worst and not Alignment(start, stop, source_start, source_stop, edits).meets(0, identity):
             split = gaps.index(worst, first)
             parts += [(split + 1, last), (first, split)]
             continue
         behind = len(ours) - start, len(theirs) - source_start
-        lefts = _extensions(*backward, *behind, penalty, max_gap)
-        rights = _extensions(*forward, stop, source_stop, penalty, max_gap)
+        lefts = _extensions(*backward, *behind, penalty, patience)
+        rights = _extensions(*forward, stop, source_stop, penalty, patience)
         choices = (
             Alignment(
                 start - left[0],
@@ -177,21 +208,38 @@ def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator
                     front[to] = reached
 
 
-def _distance(ours: _Words, theirs: _Words, limit: int) -> int:
-    """The edit distance, or ``limit + 1`` if it is greater than ``limit``."""
-    for edits, front in zip(range(limit + 1), _wavefronts(ours, theirs, 0, 0), strict=False):
-        if front.get(len(theirs) - len(ours)) == len(ours):
-            return edits
-    return limit + 1
+def _places(words: _Words) -> dict[int, int]:
+    """For each word, a bit at every place where it stands."""
+    places = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    return places
+
+
+def _distance(ours: _Words, theirs: _Words) -> int:
+    """The edit distance. A column of its table is kept as the places where it rises and falls."""
+    if min(len(ours), len(theirs)) == 0:
+        return max(len(ours), len(theirs))
+    if len(ours) > _PIECE_WORDS:
+        here, there = len(ours) // 2, len(theirs) // 2
+        return _distance(ours[:here], theirs[:there]) + _distance(ours[here:], theirs[there:])
+    places, column = _places(ours), (1 << len(ours)) - 1
+    rises, falls = column, 0
+    for word in theirs:
+        equal = places.get(word, 0)
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        grown, shrunk = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = (shrunk | ~(level | grown)) & column, level & grown & column
+    return len(theirs) + rises.bit_count() - falls.bit_count()
 
 
 def _extensions(
-    ours: _Words, theirs: _Words, here: int, there: int, penalty: float, max_gap: int
+    ours: _Words, theirs: _Words, here: int, there: int, penalty: float, patience: int
 ) -> list[tuple[int, int, int]]:
     """The words gained on each side, and the edits, of the ways to go on up to an equal word.
 
     None has fewer edits than the way that gives the most words less penalties. A path is given up
-    when it has fallen over ``max_gap`` penalties behind that one, so few are ever open.
+    when it has fallen over ``patience`` penalties behind that one, so few are ever open.
     """
     found, best_score = [(0, 0, 0)], 0.0
     for edits, front in enumerate(_wavefronts(ours, theirs, here, there)):
@@ -199,7 +247,7 @@ def _extensions(
         for shift, place in list(front.items()):
             gains = place - here, place + shift - there
             score = min(gains) - cost
-            if score < best_score - max_gap * penalty:
+            if score < best_score - patience * penalty:
                 del front[shift]
             elif all(gains) and ours[place - 1] == theirs[place + shift - 1]:
                 ends.append((*gains, edits))

@@ -1,97 +1,61 @@
 """Finding and removing passages that a document shares, exactly or nearly, with an earlier one.
 
-1. *Seeds* are all word k-mers of each text, so short that the allowed edits cannot spoil them all.
-2. Each occurrence of a seed is joined to its first occurrence in the corpus. At minimizers (Roberts
-   et al., Bioinformatics 2004) it is also joined to the first that goes on alike for two seeds'
-   length, and for ``min_words`` words. A passage in a million documents thus gives a million pairs
-   and not their square, and early fragments of a passage cannot hide its full copies.
-3. The matches of each pair of documents are chained, and the words along each chain are aligned.
+1. Equal texts are collapsed: each later one is a passage as a whole.
+2. All word k-mers are joined to their first occurrences (:mod:`.seeds`).
+3. The matches of each pair of documents are chained (:mod:`.candidates`).
+4. Earlier quotes of a passage's parts would hide its copies from each other. So steps 2 and 3 run
+   once more on just the stretches that are pieced together from several sources.
+5. The words along each chain are fetched and aligned (:mod:`.chaining`).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.llm.chaining import Alignment, Match, align, chains
+from motionmill.llm.candidates import CANDIDATES, find_candidates
+from motionmill.llm.chaining import Alignment, Match, align, may_align
 from motionmill.llm.corpus import beside_findings, named_texts, read_table, union_of, unpacked
+from motionmill.llm.seeds import Likeness, matched_seeds
 from motionmill.llm.sieve import SievedLookup
 from motionmill.llm.spans import cut_list, merge_spans, without_cuts
-from motionmill.llm.words import lowercase_words, offsets, owners, per_text, portions, window_hashes
+from motionmill.llm.words import lowercase_words, per_text
 from motionmill.session import shuffle_tasks
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
 _PAIR = ("doc_id", "source_doc_id")
-_SEEDS = "seed long, phrase int, context int, doc_id long, here int, is_first boolean"
 _WORD_BYTES = 4
-_SLICES = 3
-# The words fetched on each side of a pair's chains: first a few, and then, for the rare pair whose
-# alignment comes within ``_CLEARANCE`` words of where they end, all.
-_MARGINS, _CLEARANCE = (192, 1 << 27), 64
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """What a repeated passage is, and how it is seeded.
-
-    A passage has at least ``min_words`` words on both sides, of which the share ``identity`` needs
-    no edit. It begins and ends with equal words, and is followed across ``max_gap`` edits in a row.
-    Case is ignored. A seed of ``seed_words`` words starts at every word, and at least one in every
-    ``spacing`` is also looked up with the next words. A chain pays ``gap_cost`` per skipped word.
-
-    An edit spoils at most ``seed_words`` seeds, so every passage keeps enough to be aligned,
-    wherever its edits lie. Seeds that a document before its source has too lead there instead.
-    A verbatim repeat of ``min_words + spacing - 1`` words is found whatever else the corpus holds,
-    and one of ``min_words`` unless still earlier documents share nearly all its seeds.
-    """
-
-    min_words: int = 50
-    identity: float = 0.8
-    max_gap: int = 12
-    seed_words: int = 4
-    spacing: int = 12
-    gap_cost: float = 0.05
-
-    def __post_init__(self) -> None:
-        if not (0 < self.identity < 1 and min(self.seed_words, self.spacing) > 0):
-            raise ValueError("Need 0 < identity < 1, and positive seed_words and spacing")
-        spoiled = self.seed_words * (1 - self.identity) * self.min_words
-        if self.least_reach() + max(spoiled, self.spacing - 1) > self.min_words:
-            raise ValueError("Seeds this long and sparse would miss passages of min_words")
-
-    def least_reach(self) -> int:
-        """The words that a chain must span to be aligned: those of two separate seeds."""
-        return 2 * self.seed_words
+# The usual size of a word with its space. It only sizes the buckets of seeds.
+_TEXT_BYTES_PER_WORD = 5
+_PAIRS_PER_TASK = 20_000
+# At first only a few words are fetched on each side of a pair's chains. The rare pair whose
+# alignment comes within ``_CLEARANCE`` words of where they end then gets all.
+_CLEARANCE, _WHOLE_TEXT = 64, 1 << 27
 
 
 def find_passages(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``doc_id, source_doc_id, start, stop, source_start, source_stop, edits`` of each repeat.
 
-    The source has the smaller id; repeats inside one document are not passages. Words are split at
-    white space and numbered from 0, and ranges end before ``stop``. Null and short texts have no
-    passages. Null and repeated ids and extra columns follow :mod:`motionmill.llm.corpus`.
+    The source has the smaller id; repeats inside one document are not passages. Of several earlier
+    documents that hold a passage, at least one is named. Words are split at white space and
+    numbered from 0, and ranges end before ``stop``. Null and short texts have no passages. Null and
+    repeated ids and extra columns follow :mod:`motionmill.llm.corpus`.
     """
-    spark, texts = documents.sparkSession, named_texts(documents)
-    path = scratch_path(spark, "passages")
+    spark, path = documents.sparkSession, scratch_path(documents.sparkSession, "passages")
     with short_lived(spark):
-        pairs_path = scratch_path(spark, "chains")
-        with short_lived(spark):
-            pairs = write_table(_chained(_matches(texts, likeness), likeness), pairs_path)
-        pairs = pairs.where("size(chains) > 0")
-        words, found = stage(_words_of_pairs(pairs, texts), "words"), []
-        for margin in _MARGINS:
+        texts, copies, n_bytes = _without_copies(named_texts(documents), likeness)
+        pairs = _chained_pairs(texts, n_bytes // _TEXT_BYTES_PER_WORD, likeness)
+        words, found = stage(_words_of_pairs(pairs, texts), "words"), [copies]
+        for margin in (2 * likeness.min_words + _CLEARANCE, _WHOLE_TEXT):
             aligned = stage(_aligned(pairs, words, margin, likeness), "alignments")
             found.append(aligned.select(*_PAIR, F.inline("passages")))
             pairs = aligned.where("passages IS NULL").drop("passages")
             if pairs.isEmpty():
                 break
-        return write_table(union_of(found), path)
+        return write_table(union_of(found).distinct(), path)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -116,146 +80,35 @@ def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return remove_passages(documents, find_passages(documents))
 
 
-def _matches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id, source_doc_id, here, there, length`` for each seed that an earlier document has.
-
-    There is a seed for every word, so they are matched in slices by hash, one on disk at a time.
-    """
-    spark, found = texts.sparkSession, []
-    for number in range(_SLICES):
-        path = scratch_path(spark, "matches")
-        with short_lived(spark):
-            seeds = stage(texts.mapInArrow(partial(_seeds, likeness, number), _SEEDS), "seeds")
-            found.append(write_table(_with_firsts(seeds, likeness), path))
-    return union_of(found)
-
-
-def _with_firsts(seeds: DataFrame, likeness: Likeness) -> DataFrame:
-    """Join ``seeds`` to their first occurrences in earlier documents.
-
-    Every join is between stored tables, so Spark splits the partitions of very common seeds.
-    """
-    shared = seeds.where("is_first").groupBy("seed").count().where("count > 1").drop("count")
-    lookup = SievedLookup(stage(shared, "shared-seeds"), "seed")
-    places = stage(lookup.join(seeds, "semi"), "places")
-    keys = [f"seed, {likeness.seed_words}"] + [
-        f"nvl2({name}, xxhash64(seed, {name}), NULL), {width}"
-        for name, width in _contexts(likeness).items()
-    ]
-    keyed = places.selectExpr("doc_id", "here", f"stack(3, {', '.join(keys)}) AS (key, length)")
-    keyed = keyed.where("key IS NOT NULL")
-    firsts = (
-        keyed.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "here")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .selectExpr("key", "first.doc_id AS source_doc_id", "first.here AS there")
-    )
-    return keyed.join(stage(firsts, "firsts"), "key").where("source_doc_id < doc_id").drop("key")
-
-
-def _contexts(likeness: Likeness) -> dict[str, int]:
-    """The numbers of words with which a seed is also looked up, by the column of their hash."""
-    return {"phrase": likeness.least_reach(), "context": likeness.min_words}
-
-
-def _seeds(
-    likeness: Likeness, number: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        words = lowercase_words(batch["text"])
-        hashes, (starts, _, bounds) = words.hashes(), words.windows(likeness.seed_words)
-        text = owners(bounds)
-        long_enough = np.diff(words.bounds)[text] >= likeness.min_words
-        starts, text = starts[long_enough], text[long_enough]
-        kmers = window_hashes(hashes, starts, starts + likeness.seed_words)
-        room = words.bounds[text + 1] - starts
-        widths = np.array([*_contexts(likeness).values()])[:, None]
-        longer = window_hashes(hashes, starts, starts + np.minimum(widths, room))
-        unused = (room < widths) | ~_minimizers(longer[0], text, likeness.spacing)
-        yield pa.record_batch(
-            {
-                "seed": kmers.view(np.int64),
-                "phrase": pa.array(longer[0].astype(np.int32), mask=unused[0]),
-                "context": pa.array(longer[1].astype(np.int32), mask=unused[1]),
-                "doc_id": batch["doc_id"].take(text),
-                "here": (starts - words.bounds[text]).astype(np.int32),
-                "is_first": ~pd.Index(kmers + text.astype(np.uint64)).duplicated(),
-            }
-        ).filter(kmers % _SLICES == number)
-
-
-def _minimizers(kmers: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
-    """Which k-mers are the least of some ``width`` consecutive ones of a text."""
-    count = max(len(kmers) - width + 1, 0)
-    least = reduce(np.minimum, (kmers[step : step + count] for step in range(width)))
-    whole, chosen = text[:count] == text[width - 1 :], np.zeros(len(kmers), bool)
-    for step in range(width):
-        chosen[step : step + count] |= whole & (kmers[step : step + count] == least)
-    return chosen
-
-
-def _chained(matches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``chains`` of each pair of documents, which has at most three matches per later word."""
-
-    @F.arrow_udf("array<array<array<long>>>")
-    def chain_all(lists: pa.Array) -> pa.Array:
-        found = [list(_useful_chains(fused, likeness)) for fused in _fuse(lists, likeness)]
-        return pa.array(found, pa.list_(pa.list_(pa.list_(pa.int64()))))
-
-    pairs = matches.groupBy(*_PAIR).agg(
-        F.collect_list(F.struct(*Match._fields)).alias("matches"),
-        F.expr("max(here + length) - min(here)").alias("reach"),
-    )
-    pairs = pairs.where(F.col("reach") >= likeness.least_reach())
-    return pairs.select(*_PAIR, chain_all("matches").alias("chains"))
-
-
-def _fuse(lists: pa.ListArray, likeness: Likeness) -> Iterator[list[Match]]:
-    """Each pair's matches that are not stray, with touching seeds at one offset fused into one."""
-    pair = owners(offsets(lists.value_lengths().to_numpy()))
-    here, there, length = (column.to_numpy() for column in lists.flatten().flatten())
-    order = np.lexsort((here, there - here, pair))
-    here, shift = here[order].astype(np.int64), (there - here)[order]
-    firsts, length = _groups(_bands(pair, shift, 0), here, length[order], 0)
-    pair, here, shift = pair[firsts], here[firsts], shift[firsts]
-
-    # Short seeds often match by chance, but then alone. Those of a passage lie close together.
-    band = _bands(pair, shift, likeness.max_gap)
-    order = np.lexsort((here, band))
-    firsts, reach = _groups(band, here[order], length[order], likeness.min_words)
-    kept = order[np.repeat(reach >= likeness.least_reach(), np.diff(firsts, append=len(order)))]
-    fused = list(map(Match, *np.stack([here, here + shift, length])[:, kept].tolist()))
-    counts = np.bincount(pair[kept], minlength=len(lists))
-    return (fused[start:stop] for start, stop in pairwise(offsets(counts)))
-
-
-def _bands(pair: np.ndarray, shift: np.ndarray, step: int) -> np.ndarray:
-    """Number the runs of sorted matches of one pair whose offsets rise by at most ``step``."""
-    return np.cumsum((np.diff(pair, prepend=-1) != 0) | (np.diff(shift, prepend=0) > step))
+def _without_copies(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame, int]:
+    """The first of each set of equal texts, the others as passages, and the size of all texts."""
+    digests = texts.selectExpr("doc_id", "unhex(md5(text)) AS digest", "octet_length(text) AS size")
+    digests = stage(digests, "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id"))
+    firsts = stage(firsts.where("source_doc_id < `max(doc_id)`").drop("max(doc_id)"), "originals")
+    later = digests.join(firsts, "digest").where("source_doc_id < doc_id").select(*_PAIR)
+    later = SievedLookup(stage(later, "copies"), "doc_id")
+    counted = later.join(texts).select(*_PAIR, F.regexp_count("text", F.lit(r"\S+")).alias("stop"))
+    whole = "0 AS start", "stop", "0 AS source_start", "stop AS source_stop", "0 AS edits"
+    copies = stage(counted, "lengths").where(F.col("stop") >= likeness.min_words)
+    n_bytes = digests.selectExpr("coalesce(sum(size), 0)").first()[0]
+    return later.join(texts, "anti"), copies.selectExpr(*_PAIR, *whole), n_bytes
 
 
-def _groups(
-    band: np.ndarray, here: np.ndarray, length: np.ndarray, gap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first match and the reach of each run in a band that skips at most ``gap`` at a time."""
-    starts = (band << 32) + here
-    reached = np.maximum.accumulate(starts + length + gap)
-    firsts = np.flatnonzero(starts > np.append(0, reached[:-1]))
-    return firsts, np.maximum.reduceat(here + length, firsts) - here[firsts]
+def _chained_pairs(texts: DataFrame, n_words: int, likeness: Likeness) -> DataFrame:
+    """The ``chains`` of pairs of documents: first from all texts, then among their mosaics."""
 
+    def search(seeded: DataFrame, size: int) -> DataFrame:
+        matches = matched_seeds(seeded, size, likeness)
+        return stage(matches.mapInArrow(partial(find_candidates, likeness), CANDIDATES), "chains")
 
-def _useful_chains(matches: list[Match], likeness: Likeness) -> Iterator[list[Match]]:
-    """The chains that reach far enough and match a seed's worth of words that no better one has."""
-    if not matches:
-        return
-    taken = bytearray(max(match.ends()[0] for match in matches))
-    for chain in chains(matches, likeness.gap_cost):
-        new = sum(taken.count(0, here, here + length) for here, _, length in chain)
-        reach = chain[-1].ends()[0] - chain[0].here
-        if reach >= likeness.least_reach() and new >= likeness.seed_words:
-            for here, _, length in chain:
-                taken[here : here + length] = b"\1" * length
-            yield chain
+    found = search(texts, n_words)
+    mosaics = found.where("start IS NOT NULL")
+    if mosaic_words := mosaics.selectExpr("sum(stop - start)").first()[0]:
+        stretches = mosaics.groupBy("doc_id").agg(cut_list().alias("stretches"))
+        seeded = SievedLookup(stage(stretches, "mosaics"), "doc_id").join(texts)
+        found = found.union(search(seeded, 2 * mosaic_words))
+    return found.where("source_doc_id IS NOT NULL").select(*_PAIR, "chains")
 
 
 def _words_of_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -280,6 +133,7 @@ def _aligned(pairs: DataFrame, words: DataFrame, margin: int, likeness: Likeness
         result_type = pa.list_(pa.struct(dict.fromkeys(Alignment._fields, pa.int32())))
         return pa.array([_passages(likeness, *row) for row in rows], result_type)
 
+    tasks = max(shuffle_tasks(pairs), pairs.count() // _PAIRS_PER_TASK)
     for side, (key, name) in enumerate(zip(_PAIR, ("ours", "theirs"), strict=True)):
         first = f"array_min(transform(flatten(chains), match -> match[{side}]))"
         last = f"array_max(transform(flatten(chains), match -> match[{side}] + match[2]))"
@@ -288,7 +142,7 @@ def _aligned(pairs: DataFrame, words: DataFrame, margin: int, likeness: Likeness
         joined = pairs.selectExpr("*", *ends).join(words.toDF(key, "words"), key)
         pairs = joined.selectExpr(*pairs.columns, f"struct(start, stop, {part} AS words) AS {name}")
     # The pairs of a much copied source are little to join but much to align.
-    spread = pairs.repartition(shuffle_tasks(pairs), *_PAIR)
+    spread = pairs.repartition(tasks, *_PAIR)
     return spread.select(*_PAIR, "chains", align_all("chains", "ours", "theirs").alias("passages"))
 
 
@@ -300,9 +154,10 @@ def _passages(likeness: Likeness, pair_chains: list, *excerpts: dict) -> list[Al
     demands = likeness.min_words, likeness.identity
     for matches in pair_chains:
         chain = [Match(at - here, source - there, length) for at, source, length in matches]
-        if taken[chain[0].here : chain[-1].ends()[0]].all():
+        is_taken = taken[chain[0].here : chain[-1].ends()[0]].all()
+        if is_taken or not may_align(ours, theirs, chain, *demands):
             continue
-        for found in align(ours, theirs, chain, *demands, likeness.max_gap):
+        for found in align(ours, theirs, chain, *demands, likeness.most_edits()):
             passage = Alignment(*np.add(found, (here, here, there, there, 0)).tolist())
             if any(map(_is_cramped, excerpts, (passage[:2], passage[2:4]))):
                 return None

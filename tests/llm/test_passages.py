@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from motionmill.llm.chaining import Match, chains
+from motionmill.llm.chaining import Match, _distance, chains
 from motionmill.llm.corpus import read_table
-from motionmill.llm.passages import Likeness, find_passages, remove_passages
+from motionmill.llm.passages import Likeness, find_passages, remove_passages, substring_dedup
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, edited, in_order, prose
 
 
@@ -47,6 +47,11 @@ def test_the_first_chain_has_the_best_possible_score(matches):
     assert sorted(match for chain in found for match in chain) == sorted(matches)
 
 
+@given(*[st.lists(st.integers(0, 3), max_size=80)] * 2)
+def test_gaps_get_their_exact_edit_distance(ours, theirs):
+    assert _distance(ours, theirs) == edit_distance(ours, theirs)
+
+
 def test_the_given_corpus_loses_its_repeats_and_little_else(spark, study, given_texts):
     words = {doc_id: text.lower().split() for doc_id, text in given_texts.items()}
     first_in, repeated = {}, set()
@@ -97,6 +102,61 @@ def test_short_passages_with_up_to_a_fifth_edited(spark):
     assert min(shares) > 0.8 and sum(shares) / len(shares) > 0.97
 
 
+def removed_shares(spark, cases):
+    """For each list of passages, the share of the last that is removed when the others precede it."""
+    texts = [(number, passage) for number, passages in enumerate(cases) for passage in passages]
+    rows = [(doc_id, embedded(passage, doc_id)) for doc_id, (_, passage) in enumerate(texts)]
+    removed = defaultdict(set)
+    for row in find_passages(corpus(spark, rows)).collect():
+        removed[row.doc_id].update(range(row.start - 30, row.stop - 30))
+    lasts = {number: (doc_id, len(text.split())) for doc_id, (number, text) in enumerate(texts)}
+    return [len(removed[doc_id] & set(range(size))) / size for doc_id, size in lasts.values()]
+
+
+def test_neither_earlier_quotes_nor_long_gaps_hide_a_copy(spark):
+    draw, cases = random.Random(0), []
+    plans = [(60, range(4, 59, 8), 35), (80, [40], 45), (50, [], 30), (50, [], 47), (70, [], 8)]
+    for (size, edits, quoted), count, _ in product(plans, (0, 30), range(4)):
+        source = prose(size, len(cases))
+        starts = [0, size - quoted, *(draw.randint(0, size - quoted) for _ in range(2 * count))]
+        quotes = [" ".join(source.split()[at : at + quoted]) for at in starts]
+        cases.append([*quotes[: count + 2], source, *quotes[count + 2 :], edited(source, edits)])
+    for at in range(10, 71, 10):
+        changed, widened = prose(100, ("changed", at)), prose(80, ("widened", at)).split()
+        cases.append([changed, edited(changed, range(at, at + 20))])
+        cases.append([" ".join(widened), " ".join([*widened[:at], prose(20, -at), *widened[at:]])])
+    assert min(removed_shares(spark, cases)) == 1
+
+
+def has_passage(ours, theirs):
+    """Whether any two ranges of 50 words or more with equal ends are at most a fifth apart."""
+    places = product(range(len(ours)), range(len(theirs)))
+    ends = [(here, there) for here, there in places if ours[here] == theirs[there]]
+    for (start, first), (stop, last) in product(ends, reversed(ends)):
+        one, other = ours[start : stop + 1], theirs[first : last + 1]
+        shorter, longer = sorted((len(one), len(other)))
+        is_likely = shorter >= 50 and 5 * sum(map(set(other).__contains__, one)) >= 4 * longer
+        if is_likely and 5 * edit_distance(one, other) <= longer:
+            return True
+    return False
+
+
+def test_the_report_equals_an_alignment_of_all_pairs(spark, tmp_path):
+    draw, texts = random.Random(1), []
+    for n in range(60):
+        fuzzy = prose(56, n % 20).split()
+        for place in sorted(draw.sample(range(56), draw.randint(0, 12)), reverse=True):
+            fuzzy[place : place + 1] = draw.choice([[f"new{n}"], [], [f"new{n}", fuzzy[place]]])
+        texts.append(embedded(" ".join(fuzzy), n).split())
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    corpus(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    result = bag(substring_dedup(spark, str(tmp_path)))
+    expected = [any(has_passage(own, other) for other in texts[:n]) for n, own in enumerate(texts)]
+    assert 10 < sum(expected) < 40
+    assert [n_passages for _, _, n_passages, _ in result] == expected
+    assert all(len(texts[n]) - len(text.split()) == removed for n, text, _, removed in result)
+
+
 def test_seeds_that_the_allowed_edits_could_all_spoil_are_refused():
     with pytest.raises(ValueError, match="would miss passages"):
         Likeness(seed_words=5)
@@ -104,14 +164,16 @@ def test_seeds_that_the_allowed_edits_could_all_spoil_are_refused():
 
 def test_odd_rows_and_a_passage_in_most_documents(spark, no_broadcasts):
     fifty, fewer, other, long = prose(50, 1), prose(49, 2), prose(70, 3), prose(200_000, 4)
-    own, fragments = prose(20, "own"), [" ".join(other.split()[at : at + 40]) for at in (0, 15, 30)]
+    own, fragments = prose(31, "own"), [" ".join(other.split()[at : at + 40]) for at in (0, 15, 30)]
     untouched = [*BLANKS, *fragments, f"{fifty} {prose(20, 5)} {other}", fewer, fewer, long]
     untouched += [edited(fifty, range(0, 50, 3)), "ha " * 500, f"{prose(60, 6)} {prose(60, 6)}"]
     cases = [(text, text) for text in untouched] + [
         (f"  Quote:\n{fifty.upper()}\t{own}\n{other}", f"  Quote:\n{own}\n"),
+        (f"{fifty} {prose(20, 'a seventh')} {other}", ""),
+        (f"{fifty} {prose(20, 5)} {other}", ""),
         (edited(long, range(500, 200_000, 1000)), ""),
         ("ha " * 900, ""),
-        *((embedded(fifty, n), embedded("", n).replace("  ", " ")) for n in range(60)),
+        *((embedded(fifty, n), embedded("", n).replace("  ", " ")) for n in range(900)),
     ]
     ids = [*range(len(cases)), None, -1, -1, 6]
     cases += [(fifty, fifty), (fifty, fifty), (other, other), cases[6]]
