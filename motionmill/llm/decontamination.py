@@ -2,7 +2,8 @@
 
 Windows of exactly an item's length slide over each text word by word, and are compared with it by
 the exact weighted Jaccard similarity of their shingles. An index from shingles to items tells how
-much weight the two can share. A window is passed over only if that provably is too little.
+much weight the two can share. A window is passed over only if that provably is too little. Shingles
+that many items have weigh too little to make a match by themselves, and are left out of the index.
 
 The index is built in tasks and travels to the documents, which are never shuffled. A large
 benchmark is searched in portions of bounded size, one pass over the corpus each.
@@ -29,6 +30,7 @@ from motionmill.llm.words import (
     limit_batches,
     offsets,
     owners,
+    per_text,
     portions,
     ranges,
     split_words,
@@ -42,7 +44,8 @@ from motionmill.workspace import scratch_path, stage, write_table
 _LEAKS = (
     "doc_id long, text_key long, item_id long, similarity double, first_word int, last_word int"
 )
-_HEAVIEST_WORD = 12
+# The weight of a letter. Weights are whole numbers, and this one is divisible by all up to 16.
+_LETTER = 720_720
 _KNOWN_BITS = 24
 _SLAB_WINDOWS = 1 << 16
 
@@ -51,12 +54,14 @@ _SLAB_WINDOWS = 1 << 16
 class Matching:
     """What counts as an item's occurrence, and how it is searched for.
 
-    Words are compared without case and punctuation. A shingle has ``shingle_words`` words and
-    weighs as much as it has letters, so that runs of little words count for little. A window
-    matches if its similarity reaches ``threshold``, and none that does is missed. The default is
-    reached when half the weight is shared. With equal weights, 15 words of which two were changed
-    score at least 0.37, and two thirds of a long item inside other text 0.5. ``portion_bytes`` of
-    items are indexed at a time.
+    Words are compared without case and punctuation. A shingle has ``shingle_words`` words. Its
+    weight is its number of letters, divided by the number of different items that have it, if any.
+    So runs of little words count for little, and a prompt that many items share for next to nothing.
+
+    A window matches if its similarity reaches ``threshold``, and none that does is missed. The
+    default is reached when half the weight is shared. With equal weights, 15 words of which two
+    were changed score at least 0.37, and two thirds of a long item inside other text 0.5.
+    ``portion_bytes`` of items are indexed at a time.
     """
 
     threshold: float = 1 / 3
@@ -83,9 +88,24 @@ class _Shingles(NamedTuple):
         hashes, weights = (part[start : start + count].tolist() for part in self[:2])
         return Counter(zip(hashes, weights, strict=True))
 
+    def discount(self, places: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Divide the weights at ``places`` by their numbers of holders, and return those numbers.
+
+        ``common`` has the sorted hashes that several items hold in one row, and how many in another.
+        """
+        hashes, holders = self.hashes[places], np.ones(len(places), np.int64)
+        found = np.searchsorted(common[0], hashes)
+        is_common = np.searchsorted(common[0], hashes, "right") > found
+        holders[is_common] = common[1, found[is_common]]
+        self.weights[places] = -(-self.weights[places] // holders)
+        return holders
+
 
 class _Items(NamedTuple):
-    """A portion of the benchmark. The item ``holders[i]`` has the shingle ``keys[i]``."""
+    """A portion of the benchmark. The item ``holders[i]`` has the shingle ``keys[i]``.
+
+    ``unlisted`` is the weight of each item's shingles that are not among the keys.
+    """
 
     ids: list[int | None]
     shingles: _Shingles
@@ -93,6 +113,8 @@ class _Items(NamedTuple):
     weights: np.ndarray
     keys: np.ndarray
     holders: np.ndarray
+    unlisted: np.ndarray
+    common: np.ndarray
 
 
 def find_leaks(
@@ -101,8 +123,9 @@ def find_leaks(
     """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
     Words are split at white space and numbered from 0. Of equally similar windows, the first is
-    given. A text shorter than an item is compared with it as a whole. Texts and items too short for
-    one shingle, null ones among them, match nothing. Every row of either table stands for itself,
+    given. A text shorter than an item is compared with it as a whole. An item shorter than a shingle
+    is in too many texts by chance, so it matches only a text that consists of it. Texts and items
+    without words, null ones among them, match nothing. Every row of either table stands for itself,
     whether or not its id is null or repeated. Other columns are ignored.
     """
     return _leaks(documents, benchmark, matching).drop("text_key")
@@ -153,13 +176,21 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
 def _indexes(items: DataFrame, matching: Matching) -> DataFrame:
     """The ``pickled`` index of each ``portion``, built in a task."""
 
-    def build(portion: pa.Table) -> pa.Table:
+    def hash_lists(texts: pa.Array) -> pa.Array:
+        shingles = _shingle(texts, matching.shingle_words)
+        return pa.ListArray.from_arrays(shingles.bounds, shingles.hashes.view(np.int64))
+
+    def build(portion: pa.Table, common: pa.Table) -> pa.Table:
         # As plain tuples, so that executors need not have this package.
-        ids, shingles, *rest = _index(portion, matching)
+        ids, shingles, *rest = _index(portion, common, matching)
         pickled = pickle.dumps((ids, tuple(shingles), *rest))
         return pa.table({"portion": portion["portion"][:1], "pickled": [pickled]})
 
-    return items.groupBy("portion").applyInArrow(build, "portion long, pickled binary")
+    items = stage(items.withColumn("hashes", per_text(hash_lists, "array<long>")("text")), "items")
+    held = items.selectExpr("portion AS part", "xxhash64(hashes) AS item", "explode(hashes) AS hash")
+    counts = held.groupBy("hash").agg(F.count_distinct("item").alias("holders")).where("holders > 1")
+    common = held.select("part", "hash").distinct().join(counts, "hash").groupBy("part")
+    return items.groupBy("portion").cogroup(common).applyInArrow(build, "portion long, pickled binary")
 
 
 def _shingle(texts: pa.Array, width: int) -> _Shingles:
@@ -167,8 +198,10 @@ def _shingle(texts: pa.Array, width: int) -> _Shingles:
     folded = pc.replace_substring(pc.utf8_lower(written.vocabulary), "ß", "ss")
     bare = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", "")
     words = written.respelled(bare)
-    starts, stops, bounds = words.windows(width)
-    letters = offsets(np.minimum(words.each(pc.utf8_length(bare)), _HEAVIEST_WORD))
+    starts, stops, bounds = words.windows(width, whole_if_short=True)
+    has_words = stops > starts
+    starts, stops, bounds = starts[has_words], stops[has_words], offsets(has_words)[bounds]
+    letters = offsets(words.each(pc.utf8_length(bare))) * _LETTER
     numbers = np.flatnonzero(written.each(pc.binary_length(bare)))
     numbers -= np.repeat(written.bounds[:-1], np.diff(words.bounds))
     hashes = window_hashes(words.hashes(), starts, stops)
@@ -176,14 +209,24 @@ def _shingle(texts: pa.Array, width: int) -> _Shingles:
     return _Shingles(hashes, weights, bounds, numbers[starts], numbers[stops - 1])
 
 
-def _index(items: pa.Table, matching: Matching) -> _Items:
+def _index(items: pa.Table, common: pa.Table, matching: Matching) -> _Items:
     shingles = _shingle(items["text"].combine_chunks(), matching.shingle_words)
     known = np.zeros(1 << _KNOWN_BITS, bool)
     known[shingles.hashes >> 64 - _KNOWN_BITS] = True
-    holders = owners(shingles.bounds).astype(np.uint64)
-    keys, holders = np.unique(np.stack([shingles.hashes, holders]), axis=1).copy()
-    ids, weights = items["item_id"].to_pylist(), totals(shingles.weights, shingles.bounds)
-    return _Items(ids, shingles, np.packbits(known), weights, keys, holders.astype(np.int64))
+    common = np.unique(np.stack([common["hash"], common["holders"]]).astype(np.uint64), axis=1).copy()
+    n_holders = shingles.discount(np.arange(len(shingles.hashes)), common)
+    item, weights = owners(shingles.bounds), totals(shingles.weights, shingles.bounds)
+
+    # An item's commonest shingles stay unlisted while they have under half the weight of a match.
+    order = np.lexsort((-n_holders, item))
+    running = offsets(shingles.weights[order])
+    so_far = running[1:] - running[shingles.bounds[item]]
+    is_listed = (n_holders[order] == 1) | (so_far >= matching.threshold / 2 * weights[item])
+    unlisted = totals(shingles.weights[order] * ~is_listed, shingles.bounds)
+    listed = np.stack([shingles.hashes[order], item.astype(np.uint64)])[:, is_listed]
+    ids, (keys, holders) = items["item_id"].to_pylist(), np.unique(listed, axis=1).copy()
+    known, holders = np.packbits(known), holders.astype(np.int64)
+    return _Items(ids, shingles, known, weights, keys, holders, unlisted, common)
 
 
 def _search(
@@ -194,6 +237,7 @@ def _search(
     item_sizes = np.diff(items.shingles.bounds)
     for batch in portions(batches):
         shingles = _shingle(batch["text"], matching.shingle_words)
+        shingles.discount(np.flatnonzero(items.known[shingles.hashes >> 64 - _KNOWN_BITS]), items.common)
         text_at, best = owners(shingles.bounds), {}
         for slab in range(0, len(text_at), _SLAB_WINDOWS):
             candidates = _candidates(shingles, text_at, slab, items, matching)
@@ -221,7 +265,7 @@ def _candidates(
     item, place = np.divmod(hits, 1 << 32)
     size, shared = sizes[item], offsets(shingles.weights[place])
     ahead = shared[np.searchsorted(hits, hits + size)] - shared[:-1]
-    promising = ahead / items.weights[item] >= matching.threshold
+    promising = (ahead + items.unlisted[item]) / items.weights[item] >= matching.threshold
 
     # Each hit stands for the windows in which it is the item's first.
     begin, end = shingles.bounds[text_at[place]], shingles.bounds[text_at[place] + 1]
@@ -232,7 +276,7 @@ def _candidates(
     hit, starts = owners(offsets(counts)), ranges(low, counts)
     item, stops = item[hit], np.minimum(starts + size[hit], end[hit])
 
-    common = shared[np.searchsorted(hits, (item << 32) + stops)] - shared[hit]
+    common = shared[np.searchsorted(hits, (item << 32) + stops)] - shared[hit] + items.unlisted[item]
     common, running = np.minimum(common, items.weights[item]), offsets(shingles.weights)
     bound = common / (running[stops] - running[starts] + items.weights[item] - common)
     order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound >= matching.threshold)]

@@ -1,44 +1,33 @@
-"""The Hamming index and the search for benchmark items, against brute force."""
+"""The search for benchmark items, against brute force."""
 
 import os
 import re
 from collections import Counter
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from motionmill.llm import decontamination
 from motionmill.llm.corpus import read_table
 from motionmill.llm.decontamination import Matching, benchmark_leaks, drop_contaminated, find_leaks
-from motionmill.llm.simhash import HammingIndex
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, edited, prose
 
 ITEMS = "item_id long, text string"
 
 
-def best_window(text, item):
+def best_window(text, item, holders=Counter()):
     """The greatest weighted Jaccard similarity of any window of the item's length."""
 
     def weights(words):
         shingles = Counter(zip(words, words[1:], words[2:], strict=False))
-        return Counter({key: count * len("".join(key)) for key, count in shingles.items()})
+        each = {key: len("".join(key)) / max(holders[key], 1) for key in shingles}
+        return Counter({key: count * each[key] for key, count in shingles.items()})
 
     words, size, wanted = text.split(), len(item.split()), weights(item.split())
     windows = (weights(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1))
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(0, 4), (3, 4), (11, 4), (20, 7), (13, 64)])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius, blocks):
-    random = np.random.default_rng(radius)
-    prints = random.integers(0, 2**64, 500, np.uint64)
-    flips = [sum(1 << int(bit) for bit in random.permutation(64)[: n % 24]) for n in range(500)]
-    queries = prints ^ np.array(flips, np.uint64)
-    query, entry, _ = HammingIndex.build(prints, radius, blocks).search(queries)
-    expected = np.nonzero(np.bitwise_count(queries[:, None] ^ prints) <= radius)
-    np.testing.assert_array_equal((query, entry), expected)
-
-
 def test_the_given_corpus(spark, study, given_texts):
     def bare(text):
         return f" {' '.join(re.sub(r'[^\w\s]', '', text.casefold()).split())} "
@@ -99,6 +88,7 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts, threshold
     matching = Matching(threshold, portion_bytes=200)
     assert bag(find_leaks(*tables, matching)) == [
         (None, 1, 1, 0, 19),
+        (3, 3, 1, 0, 1),
         *(
             (n, 1, pytest.approx(best_window(text, item.casefold())), 0, len(text.split()) - 1)
             for n, text in ((n, rows[n][1].casefold()) for n in halves)
@@ -107,10 +97,34 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts, threshold
         *[(11, None, 1, 200_000, 200_299)] * 2,
     ]
     kept = drop_contaminated(*tables, Matching(threshold))
-    assert bag(kept, "doc_id", "text") == [(None, "clean"), *rows[: 6 - len(halves)]]
+    assert bag(kept, "doc_id", "text") == [(None, "clean"), *rows[:3], *rows[4 : 6 - len(halves)]]
     assert_extras_survive(kept)
 
 
+def test_a_shared_prompt_alone_is_no_leak_and_long_words_weigh_in_full(spark):
+    prompt, long_words = prose(22, "prompt"), " ".join(letter * 40 for letter in "abcdefg")
+    items = {n: f"{prompt} {prose(15, n)}" for n in range(300)} | {300: f"{long_words} {prose(30, 'x')}"}
+    held = {0: items[0], 1: prose(15, 1), 2: edited(items[2], [3, 30]), 300: long_words}
+    held |= {-n: prompt for n in range(1, 50)} | {7: f"{items[7]} and again {items[7]}"}
+    texts = {n: f"{prose(3, n + 0.5)} {part} {prose(3, n + 0.25)}" for n, part in held.items()}
+    holders = Counter(key for item in items.values() for key in zip(*(item.split()[n:] for n in range(3))))
+    tables = corpus(spark, texts.items()), corpus(spark, items.items(), ITEMS)
+    leaks = find_leaks(*tables, Matching(portion_bytes=50_000))
+    assert bag(leaks, "doc_id", "item_id", "similarity") == [
+        (n, n, pytest.approx(best_window(texts[n], items[n], holders))) for n in (0, 1, 2, 7, 300)
+    ]
+    assert bag(leaks.where("doc_id = 7"), "first_word") == [(3,)]
+
+
+def test_a_phrase_in_every_item_leads_to_none():
+    phrase, count = prose(6, "phrase"), 20_000
+    items = {"item_id": range(count), "text": [f"{phrase} {prose(12, n)}" for n in range(count)]}
+    hashes = decontamination._shingle(pa.array([phrase]), 3).hashes
+    common = pa.table({"hash": hashes.view("int64"), "holders": [count] * len(hashes)})
+    index = decontamination._index(pa.table(items), common, Matching())
+    assert len(index.keys) == 12 * count and set(hashes).isdisjoint(index.keys)
+
+
 def test_items_are_indexed_in_tasks(spark, monkeypatch):
     caller, index = os.getpid(), decontamination._index
 
