@@ -52,10 +52,10 @@ def plain(vocabulary: pa.Array) -> pa.Array:
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The ``max_terms`` terms that best mark the toxic rows of ``text, toxic, fold``.
+    """All terms that mark the toxic rows of ``text, toxic, fold``.
 
     A term's weight is how far the toxic share of the texts that hold it surely lies above the toxic
-    share of all texts.
+    share of all texts. The lexicon goes to every task, so over ``max_terms`` raise ``ValueError``.
     """
     limit_batches(examples.sparkSession)
     base = min(examples.agg(F.zeroifnull(F.avg("toxic"))).first()[0], 0.99)
@@ -68,8 +68,9 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         return F.greatest(F.when(hits >= _MIN_TOXIC_TEXTS, surplus), F.lit(0.0))
 
     weighed = counted.groupBy("term").agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
-    strength = F.array_max("weights")
-    best = weighed.where(strength > 0).orderBy(strength.desc(), "term").take(max_terms)
+    best = sorted(weighed.where(F.array_max("weights") > 0).take(max_terms + 1))
+    if len(best) > max_terms:
+        raise ValueError(f"Over {max_terms} terms mark toxic texts; allow more, or use fewer examples")
     weights = np.array([row.weights for row in best], np.float32).reshape(-1, FOLDS + 1)
     return Lexicon([row.term for row in best], weights.T)
 

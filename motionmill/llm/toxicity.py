@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.llm.corpus import packed, read_table, text_of, unpacked
 from motionmill.llm.lexicon import FOLDS, Lexicon, learn_lexicon, plain
+from motionmill.llm.numbering import hash_blocks
 from motionmill.llm.words import Words, offsets, owners, per_text, split_words, totals
+from motionmill.operators.ordering import Ordering, with_row_number
 from motionmill.schema import require_columns
 from motionmill.session import shuffle_tasks
 from motionmill.workspace import short_lived, stage
@@ -53,11 +55,12 @@ class Training:
     """The size of a model, and the bound on what it is fitted on.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. One fold of
-    them is kept from the trees and calibrates their output.
+    them is kept from the trees and calibrates their output. No term is ever left out of the lexicon;
+    fitting fails if it would have over ``max_terms``.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 10_000
+    max_terms: int = 500_000
     trees: int = 20
     depth: int = 3
     seed: int = 0
@@ -160,8 +163,8 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     texts = texts.withColumn("draw", F.xxhash64("text")).repartition(shuffle_tasks(texts), "doc_id")
     texts = stage(texts, "labelled-texts")
     distinct = texts.groupBy("draw").agg(F.expr("min(doc_id) doc_id"), F.expr("max(toxic) toxic"))
-    fold = F.row_number().over(Window.partitionBy("toxic").orderBy("draw")).cast("long") % FOLDS
-    folded = F.broadcast(distinct.withColumn("fold", fold))
+    dealt = with_row_number(distinct, Ordering(["toxic"], "draw", hash_blocks(texts, "draw")), "turn")
+    folded = F.broadcast(dealt.selectExpr(*distinct.columns, f"(turn + 1) % {FOLDS} AS fold"))
     return texts.select("doc_id", "text").join(folded, "doc_id")
 
 

@@ -5,6 +5,7 @@ import zlib
 import pytest
 
 from motionmill.llm.corpus import read_table
+from motionmill.llm.lexicon import learn_lexicon
 from motionmill.llm.toxicity import (
     Training,
     drop_toxic,
@@ -65,3 +66,16 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, score)
     documents = corpus(spark, [(1, "one"), (2, None)])
     fitted = fit_toxicity(documents, spark.createDataFrame(labels, LABELS))
     assert bag(with_toxicity(documents, fitted), "score") == [(score,), (score,)]
+
+
+def test_copies_with_opposite_labels_are_one_toxic_example(spark):
+    labels = spark.createDataFrame([(1, 0), (2, 1)], LABELS)
+    assert fit_toxicity(corpus(spark, [(1, "same"), (2, "same")]), labels).base_rate == 1
+
+
+def test_a_lexicon_is_never_cut_short(spark):
+    rows = [(n, "grobnik" if n < 20 else "fine", int(n < 20), n % 4) for n in range(200)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic long, fold long")
+    assert learn_lexicon(examples, 5).terms == ["grob-", "grobn-", "grobni-", "grobnik", "grobnik-"]
+    with pytest.raises(ValueError, match="Over 4 terms"):
+        learn_lexicon(examples, 4)
