@@ -67,6 +67,8 @@ FROM split LEFT JOIN repeats USING (doc_id)
 """
 
 _REPEAT_WINDOW = 8
+# Sketches are pooled at three breadths: a source in a language, a language, and this one.
+_WHOLE_CORPUS = 2
 
 
 class Rule(NamedTuple):
@@ -99,15 +101,15 @@ RULES = {
 class Policy:
     """What fails outright, and how fences are drawn around the rest.
 
-    A fence lies ``reach`` interquartile ranges beyond the quartile. A source with fewer than
-    ``min_documents`` in a language takes that language's fences, and a rare language those of the
-    whole corpus.
+    A fence lies ``reach`` interquartile ranges beyond the quartile. The quartiles of a source in a
+    language are blended with the language's, and those with the whole corpus's. The wider group
+    counts like ``prior_documents``, so it decides for a tiny source and fades as the source grows.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     reach: float = 4.0
-    min_documents: int = 50
+    prior_documents: float = 10
 
 
 def measure(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -136,17 +138,22 @@ def fences(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
     quartiles = quantiles.quantiles(pooled, ["pool", "rule"], {"lower": 0.25, "upper": 0.75})
     choices = pooled.select("lang", "source", "rule", "breadth", "pool").distinct()
     choices = Lookup(stage(quartiles, "quartiles"), ["pool", "rule"]).join(choices)
-    narrowest = (
-        choices.where((F.col("count") >= policy.min_documents) | (F.col("pool") == "all"))
-        .groupBy("lang", "source", "rule")
-        .agg(*(F.min_by(name, "breadth").alias(name) for name in ("lower", "upper")))
-    )
+
+    def blended(name: str, breadth: int = 0) -> Column:
+        own, count = (F.max(F.when(F.col("breadth") == breadth, F.col(c))) for c in (name, "count"))
+        if breadth == _WHOLE_CORPUS:
+            return own
+        share = policy.prior_documents / (count + policy.prior_documents)
+        return own + share * (blended(name, breadth + 1) - own)
+
+    groups = choices.groupBy("lang", "source", "rule")
+    groups = groups.agg(*(blended(name).alias(name) for name in ("lower", "upper")))
     spreads = (F.when(F.col("rule") == name, rule.least_spread) for name, rule in RULES.items())
     least = F.coalesce(*spreads)
     margin = policy.reach * F.greatest(F.col("upper") - F.col("lower"), least)
     two_sided = F.col("rule").isin([name for name, rule in RULES.items() if rule.two_sided])
     low, high = F.when(two_sided, F.col("lower") - margin), F.col("upper") + margin
-    return narrowest.select("lang", "source", "rule", low.alias("low"), high.alias("high"))
+    return groups.select("lang", "source", "rule", low.alias("low"), high.alias("high"))
 
 
 def apply_fences(measured: DataFrame, limits: DataFrame) -> DataFrame:

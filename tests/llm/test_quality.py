@@ -5,9 +5,19 @@ import pytest
 
 from motionmill.llm import quantiles
 from motionmill.llm.corpus import read_table
-from motionmill.llm.quality import COUNTS, TEXT_COUNTS_SQL, assess, quality_verdicts
+from motionmill.llm.quality import (
+    COUNTS,
+    TEXT_COUNTS_SQL,
+    Policy,
+    apply_fences,
+    assess,
+    fences,
+    measure,
+    quality_verdicts,
+    sketch_rules,
+)
 from tests.helpers import assert_same_table
-from tests.llm.texts import BLANKS, bag, corpus, in_order, prose
+from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, in_order, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -56,6 +66,31 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark, no_broadcasts):
     ]
 
 
+def test_fences_follow_exact_quartiles_at_every_size(spark):
+    draw, sizes = np.random.default_rng(0), {"one": 1, "small": 49, "next": 50, "large": 400}
+    symbols = {name: draw.integers(0, 30 if size > 50 else 90, size) for name, size in sizes.items()}
+    rows = [(0, "a " * 99 + "a" + "#" * n, "en", name) for name in sizes for n in symbols[name]]
+    policy = Policy(max_repeat_percent=100)
+    limits = fences(sketch_rules(measure(corpus(spark, rows, SCHEMA), policy)))
+    wide = np.quantile(np.concatenate([*symbols.values()]), [0.25, 0.75], method="inverted_cdf")
+    expected = {}
+    for name, size in sizes.items():
+        own = np.quantile(symbols[name], [0.25, 0.75], method="inverted_cdf")
+        lower, upper = (size * own + 10 * wide) / (size + 10) / 100
+        expected[name] = upper + 4 * (upper - lower)
+    found = dict(bag(limits.where("rule = 'symbols'"), "source", "high"))
+    assert found == pytest.approx(expected, rel=0.03)
+
+
+def test_a_value_exactly_on_a_fence_passes(spark):
+    rows = [(count, prose(100, 0) + "#" * count, None, None) for count in (25, 26)]
+    schema = "lang string, source string, rule string, low double, high double"
+    limits = spark.createDataFrame([(None, None, "symbols", None, 0.25)], schema)
+    judged = apply_fences(measure(corpus(spark, rows, SCHEMA)), limits)
+    assert bag(judged, "doc_id", "kept") == [(25, True), (26, False)]
+    assert_extras_survive(judged)
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     values = np.r_[np.zeros(200), np.random.default_rng(0).lognormal(0, 3, 1000)]
     rows = spark.createDataFrame(enumerate(values.tolist()), "n long, value double")
