@@ -8,6 +8,7 @@ Each row is handled by itself, without a shuffle, in time proportional to its le
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ _SPANS = "array<struct<kind: string, start: int, stop: int, disguised: boolean>>
 _ARROW_SPANS = pa.list_(
     pa.struct(dict(kind=pa.string(), start=pa.int32(), stop=pa.int32(), disguised=pa.bool_()))
 )
+# No card, phone or IP number is longer in plain form.
+_LONGEST_NUMBER = 40
 
 
 class Span(NamedTuple):
@@ -47,11 +50,35 @@ class Detector:
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
         """The ranges of the valid matches."""
+        return (match.span() for match in self._matches(text) if self._is_valid(match[0]))
+
+    def find_among_words(self, text: str, was_word: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
+        """:meth:`find` in a text in which number words have become digits.
+
+        The "one" after a card number need not belong to it. So a match that is not valid is tried
+        again without any of the words at its ends, and gives all that a valid reading covers.
+        """
+
+        def is_loose(place: int) -> bool:
+            return not text[place].isalnum() or was_word(place)
+
+        for match in self._matches(text):
+            if self._is_valid(match[0]):
+                yield match.span()
+                continue
+            places = range(*match.span())
+            starts = [places.start, *(place + 1 for place in takewhile(is_loose, places))]
+            stops = {places.stop, *takewhile(is_loose, reversed(places))}
+            tried = ((start, start + n) for start in starts for n in range(_LONGEST_NUMBER))
+            readings = (self._pattern.fullmatch(text, *ends) for ends in tried if ends[1] in stops)
+            if valid := [part.span() for part in readings if part and self._is_valid(part[0])]:
+                yield valid[0][0], max(stop for _, stop in valid)
+
+    def _matches(self, text: str) -> Iterator[re.Match]:
         place = 0
         while match := self._pattern.match(text, place) or self._at_run_start.search(text, place):
             place = match.end()
-            if self._is_valid(match[0]):
-                yield match.span()
+            yield match
 
 
 def _is_ip(address: str) -> bool:
@@ -86,11 +113,16 @@ def find_spans(text: str) -> list[Span]:
     already cover it.
     """
     normal, spans = Rewritten(text, DEOBFUSCATION), []
+
+    def was_word(place: int) -> bool:
+        return text[normal.source_span(place, place + 1)[0]].isalpha()
+
     for kind, detector in DETECTORS.items():
         found = [Span(kind, *span, False) for span in detector.find(text)]
         if normal.text != text:
             seen = {place for span in found for place in range(span.start, span.stop)}
-            sources = {normal.source_span(*span) for span in detector.find(normal.text)}
+            revealed = detector.find_among_words(normal.text, was_word)
+            sources = {normal.source_span(*span) for span in revealed}
             hidden = (span for span in sources if not seen.issuperset(range(*span)))
             found += [Span(kind, *span, True) for span in hidden]
         spans += sorted(found)

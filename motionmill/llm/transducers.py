@@ -39,15 +39,22 @@ _SPELLED_DIGIT = re.compile(rf"({_DIGIT_NAME})(?:,?[ -](?={_DIGIT_NAME}|[0-9]))?
 # The names of the signs in addresses and phone numbers, in the same languages.
 _AT, _DOT, _PLUS = "at|arobase|arroba", "dot|punkt|point|punto", "plus|más"
 _BRACKETED = re.compile(rf"[(\[{{<] ?(?:(?P<at>{_AT}|@)|{_DOT}|\.) ?[)\]}}>] ?", re.IGNORECASE)
-_SPOKEN_DOT = re.compile(rf" (?:(?<=\w )dot|(?<=[0-9] )(?:{_DOT})(?= [0-9])) (?=\w)", re.IGNORECASE)
 _SPOKEN_PLUS = re.compile(rf"\b(?:{_PLUS}) ?(?=[0-9])", re.IGNORECASE)
 _SPACED_AT = re.compile(r" @ (?<=\w @ )(?=\w)")
 # The commonest top-level domains.
-_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|me|eu|us|uk|ca|au|de|ch|fr|es|nl|ru|cn|jp|br"
+_DOMAINS = (
+    "com|org|net|edu|gov|info|biz|xyz|app|dev|online|io|ai|co|me|"
+    "eu|us|uk|ca|au|nz|de|ch|fr|es|nl|pl|se|dk|ru|cn|jp|br|mx"
+)
+_SPOKEN_DOT = re.compile(
+    rf" (?<=\w )(?:dot|(?<=[0-9] )(?:{_DOT})(?= [0-9])|(?:{_DOT})(?= (?:{_DOMAINS})\b)) (?=\w)",
+    re.IGNORECASE,
+)
 # A bare "at" is an ordinary word, unless the domain after it is disguised as well.
 _SPOKEN_AT = re.compile(
     rf" (?:{_AT}) (?=[\w.-]++"
-    rf"(?:(?: dot [\w-]++){{0,4}} dot (?:{_DOMAINS})\b| ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>]))",
+    rf"(?:(?: dot [\w-]++){{0,4}} (?:{_DOT}) (?:{_DOMAINS})\b"
+    rf"| ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>]))",
     re.IGNORECASE,
 )
 

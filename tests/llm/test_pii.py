@@ -49,23 +49,34 @@ def test_plain_spans_always_stay_and_offsets_keep_their_order(text):
     assert all(0 <= start < stop <= len(text) for start, stop in origins)
 
 
-@pytest.mark.parametrize(
-    ("kind", "written"),
-    [
-        ("email", "kim dot lee at example dot org"),
-        ("email", "kim [at] example (dot) org"),
-        ("email", "kim{AT}mail.example[.]org"),
-        ("email", "kim @ example.org"),
-        ("email", "kіm＠ехаmрlе.оrg"),
-        ("email", "k\u200bim@exam\u00adple.org"),
-        ("ip", "192[.]0[.]2[.]7"),
-        ("ip", "one nine two dot zero dot two dot seven"),
-        ("ip", "１９２．０．２．⑫"),
-        ("card", "four two four two 4242 ٤٢٤٢ four-two-four-two"),
-        ("phone", "plus one two zero two, five five five 0143"),
-        ("phone", "+49 drei null fünf fünf fünf null eins vier drei"),
-    ],
-)
+DISGUISES = [
+    ("email", "kim dot lee at example dot org"),
+    ("email", "kim [at] example (dot) org"),
+    ("email", "kim{AT}mail.example[.]org"),
+    ("email", "kim @ example.org"),
+    ("email", "kіm＠ехаmрlе.оrg"),
+    ("email", "k\u200bim@exam\u00adple.org"),
+    ("ip", "192[.]0[.]2[.]7"),
+    ("ip", "one nine two dot zero dot two dot seven"),
+    ("ip", "１９２．０．２．⑫"),
+    ("card", "four two four two 4242 ٤٢٤٢ four-two-four-two"),
+    ("phone", "plus one two zero two, five five five 0143"),
+    ("phone", "+49 drei null fünf fünf fünf null eins vier drei"),
+    ("email", "kim at example dot xyz"),
+    ("email", "kim at beispiel punkt de"),
+    ("card", "４２４２ ４２４２ ４２４２ ４２４２"),
+]
+NEIGHBOURS = st.lists(st.sampled_from("one un uno dos nine more thing call".split()), max_size=5)
+
+
+@given(NEIGHBOURS, st.sampled_from(DISGUISES), NEIGHBOURS)
+def test_no_words_around_a_disguised_identifier_hide_it(before, disguise, after):
+    (kind, written), start = disguise, len(" ".join([*before, ""]))
+    spans = find_spans(" ".join([*before, written, *after]))
+    assert any(s.kind == kind and s.start <= start <= s.stop - len(written) for s in spans)
+
+
+@pytest.mark.parametrize(("kind", "written"), DISGUISES)
 def test_a_disguised_identifier_maps_back_to_its_source_characters(kind, written):
     before = "😀 ﬁve, one [dot] two\u200b: "
     found = [span for span in find_spans(f"{before}{written}; thanks") if span.disguised]
@@ -96,6 +107,15 @@ def test_the_given_corpus(spark, study, given_texts):
     assert bag(personal_data(spark, study)) == expected
 
 
+def test_the_report_lists_added_spans_but_counts_only_plain_ones(spark, tmp_path):
+    rows = [(1, None), (2, "a [at] b.org c@d.org")]
+    corpus(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(personal_data(spark, str(tmp_path)), "n_email", "base_sha256", "spans") == [
+        (0, hashlib.sha256(b"").hexdigest(), ""),
+        (1, hashlib.sha256(b"email:13:20").hexdigest(), "email:0:12,email:13:20"),
+    ]
+
+
 def test_masking_odd_rows(spark):
     long = prose(200_000, 0)
     texts = {blank: blank for blank in BLANKS} | {
