@@ -47,7 +47,8 @@ class Mix(NamedTuple):
 
     ``pieces`` has ``slot, source, doc_id, epoch, first_word, n_words, slot_offset``: which words of
     which document stand where in which slot. ``usage`` has ``doc_id, size, source_size, target,
-    taken, source`` for every input row, where ``taken`` counts repeats.
+    taken, source, first_slot`` for every input row. ``taken`` counts repeats, and ``first_slot`` is
+    where the mix first takes from the row, if it does.
     """
 
     pieces: DataFrame
@@ -90,18 +91,20 @@ def plan_mix(
     rows = Lookup(sources, ["key"]).join(sized)
 
     pieces = _cut_into_blocks(rows, block_words, seed).join(_schedule(sources), ["key", "block"])
-    taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy("row").agg(F.expr("sum(n_words) taken"), F.expr("min(slot) first_slot"))
     usage = rows.join(taken, "row", "left").withColumn("taken", F.zeroifnull("taken"))
     return Mix(
         pieces.select("slot", "source", "doc_id", "epoch", "first_word", "n_words", "slot_offset"),
-        usage.select("doc_id", "size", "source_size", "target", "taken", "source"),
+        usage.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot"),
     )
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``documents`` as often as ``mix`` takes it, which may be never.
 
-    Texts stay whole: the one document in which a source's target ends is rounded in or out.
+    Texts stay whole: the one document in which a source's target ends is rounded in or out. Rows
+    without words, null texts among them, are never taken. Rows that agree in id, source and size
+    come equally often, and other columns pass through.
     """
     usage = mix.usage.where("size > 0").groupBy(key_of("doc_id", "source", "size").alias("key"))
     times = usage.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))

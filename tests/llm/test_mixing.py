@@ -47,6 +47,15 @@ def test_every_stretch_of_slots_has_the_wanted_proportions(spark, study, configu
     assert bag(again.pieces) == first
 
 
+def test_first_slots_are_those_of_a_plain_golden_ratio_walk(spark):
+    owners = ["a"] * 21 + ["b"] * 4 + ["c"] * 30
+    documents = corpus(spark, [(n, prose(5, n), source) for n, source in enumerate(owners)], SCHEMA)
+    weights = corpus(spark, Counter(owners).items(), "source string, weight int")
+    usage = plan_mix(documents, weights, block_words=5).usage
+    # With 55 slots, the step closest to the golden ratio is the Fibonacci number before it.
+    assert bag(usage, "first_slot", "source", "taken") == [(n, owners[34 * n % 55], 5) for n in range(55)]
+
+
 def test_caps_are_reshared_until_none_is_exceeded(spark, no_broadcasts):
     sizes = {"B": 100_000, "a": 100, "é": 24_000, None: 30_000}
     rows = [(n, prose(size, n), source) for n, (source, size) in enumerate(sizes.items())]
@@ -78,4 +87,4 @@ def test_documents_come_as_often_as_they_are_taken(spark):
 def test_a_corpus_without_words(spark, rows):
     documents = corpus(spark, rows, SCHEMA)
     usage = plan_mix(documents, cyclic_weights(documents)).usage
-    assert bag(usage) == [(1, 0, 0, 0, 0, None)] * len(rows)
+    assert bag(usage) == [(1, 0, 0, 0, 0, None, None)] * len(rows)
