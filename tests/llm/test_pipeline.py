@@ -43,5 +43,14 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert_extras_survive(docs)
 
 
+def test_a_whole_run_without_labels(spark, tmp_path):
+    texts = [prose(30, 0), prose(30, 0), prose(30, 1), f"{prose(9, 2)} {prose(20, 'item')}", None]
+    rows = [(doc_id, text, "en", "web", None) for doc_id, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, prose(20, "item"))])
+    result = corpus_pipeline.run(spark, folder)
+    assert bag(result.drop("shard")) == [(*rows[0], 0), (*rows[2], 0)]
+    assert bag(result, "shard") == [(0,), (1,)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert bag(corpus_pipeline.run(spark, write_corpus(spark, tmp_path)), "shard", "slot") == []

@@ -1,5 +1,7 @@
 """The permutation, and the places that it gives."""
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,5 +53,13 @@ def test_odd_rows_get_places_that_do_not_depend_on_storage(spark, configure, tmp
     assert list(pd.read_parquet(tmp_path / "shards/shard=1")["slot"]) == list(range(7))
 
 
+def test_the_report_describes_odd_texts(spark, tmp_path):
+    texts = [*BLANKS, "größe \U0001f600"]
+    corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    described = shuffled_shards(spark, str(tmp_path)).drop("shard")
+    contents = enumerate((text or "").encode() for text in texts)
+    assert bag(described) == [(n, len(raw) + 16, zlib.crc32(raw), "rows", 0, None) for n, raw in contents]
+
+
 def test_no_documents(spark):
     assert bag(assign_shards(corpus(spark, [])), "shard", "slot") == []
