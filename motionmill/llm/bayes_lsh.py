@@ -56,7 +56,7 @@ class Resemblance:
 
     @property
     def band_width(self) -> int:
-        """The widest, and so most selective, bands that are within ``miss``; 0 if there are none."""
+        """The widest, and so most selective, bands that are within ``miss``, or 0 if none are."""
         widths = range(1, self.places + 1)
         safe = (w for w in widths if (1 - self.agreement**w) ** (self.places // w) <= self.miss)
         return max(safe, default=0)
@@ -74,12 +74,13 @@ class Resemblance:
         the lower tail of a binomial one with one more trial.
         """
         trials, hit, fail = compared + 1, math.log(self.agreement), math.log(1 - self.agreement)
-        logs = (math.log(math.comb(trials, n)) + n * hit + (trials - n) * fail for n in range(trials))
+        ways = (math.log(math.comb(trials, n)) for n in range(trials))
+        logs = (way + n * hit + (trials - n) * fail for n, way in enumerate(ways))
         return list(accumulate(map(math.exp, logs)))
 
 
 def signatures(shingles: np.ndarray, starts: np.ndarray, places: int) -> np.ndarray:
-    """A row of bytes for each of the non-empty sets of hashed ``shingles`` that begin at ``starts``."""
+    """A row of bytes for each non-empty set of hashed ``shingles``. Sets begin at ``starts``."""
     values = shingles.astype(np.uint32) | 1
     multipliers = scramble(np.arange(places, dtype=np.uint64)).astype(np.uint32) | 1
     minima, permuted = np.empty((places, len(starts)), np.uint32), np.empty_like(values)
@@ -89,7 +90,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, places: int) -> np.ndar
 
 
 def surviving_pairs(signed: Sequence[bytes], rule: Resemblance) -> np.ndarray:
-    """A symmetric matrix of the pairs that no batch prunes, for values that begin with signatures."""
+    """A symmetric matrix of the pairs that no batch prunes. Each value begins with a signature."""
     joined = b"".join(value[: rule.places] for value in signed)
     batches = np.frombuffer(joined, np.uint8).reshape(len(signed), rule.batches, -1).swapaxes(0, 1)
     left, right = np.triu_indices(len(signed), 1)

@@ -21,7 +21,9 @@ from motionmill.llm.chaining import Match, chains, outline
 from motionmill.llm.parcels import by_bucket, unpack
 from motionmill.llm.seeds import MATCH, Likeness
 
-CANDIDATES = "doc_id long, source_doc_id long, chains array<array<array<long>>>, start int, stop int"
+CANDIDATES = (
+    "doc_id long, source_doc_id long, chains array<array<array<long>>>, start int, stop int"
+)
 
 _SCHEMA = pa.schema(
     {
@@ -68,7 +70,9 @@ class _Ranges(NamedTuple):
         return _Ranges(lows[firsts], np.maximum.reduceat(highs, firsts)), run, covered
 
 
-def find_candidates(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_candidates(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """From parcels of matches: the ``chains`` of each pair, and ``start, stop`` of each mosaic."""
     for _, parcels in by_bucket(batches):
         matches = np.concatenate([unpack(parcel, MATCH) for parcel in parcels])
@@ -130,7 +134,7 @@ def _chained(matches: np.ndarray, likeness: Likeness) -> Iterator[dict]:
         by_source, doc_id = {}, int(matches["doc"][first])
         for _, source, *match in matches[first:last].tolist():
             by_source.setdefault(source, []).append(Match(*match))
-        found = [(source, own) for source in by_source for own in _useful(by_source[source], likeness)]
+        found = [(key, chain) for key, own in by_source.items() for chain in _useful(own, likeness)]
         sure, kept = [], {}
         for source, chain in sorted(found, key=lambda item: -outline(item[1]).lengths()[0]):
             span = outline(chain)
@@ -149,7 +153,8 @@ def _useful(matches: list[Match], likeness: Likeness) -> Iterator[list[Match]]:
         return
     taken = bytearray(max(match.ends()[0] for match in matches))
     for chain in chains(matches, likeness.gap_cost):
-        if sum(taken.count(0, here, here + length) for here, _, length in chain) >= likeness.seed_words:
+        new = sum(taken.count(0, here, here + length) for here, _, length in chain)
+        if new >= likeness.seed_words:
             for here, _, length in chain:
                 taken[here : here + length] = b"\1" * length
             yield chain

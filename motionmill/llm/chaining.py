@@ -165,7 +165,8 @@ def align(
             continue
         edits = sum(inside[first : last + 1] + gaps[first:last])
         worst = max(gaps[first:last], default=0)
-        if worst and not Alignment(start, stop, source_start, source_stop, edits).meets(0, identity):
+        core = Alignment(start, stop, source_start, source_stop, edits)
+        if worst and not core.meets(0, identity):
             split = gaps.index(worst, first)
             parts += [(split + 1, last), (first, split)]
             continue

@@ -56,7 +56,7 @@ class Matching:
 
     Words are compared without case and punctuation. A shingle has ``shingle_words`` words. Its
     weight is its number of letters, divided by the number of different items that have it, if any.
-    So runs of little words count for little, and a prompt that many items share for next to nothing.
+    So runs of little words count for little, and a prompt that many items share for even less.
 
     A window matches if its similarity reaches ``threshold``, and none that does is missed. The
     default is reached when half the weight is shared. With equal weights, 15 words of which two
@@ -91,7 +91,7 @@ class _Shingles(NamedTuple):
     def discount(self, places: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Divide the weights at ``places`` by their numbers of holders, and return those numbers.
 
-        ``common`` has the sorted hashes that several items hold in one row, and how many in another.
+        The two rows of ``common`` are the sorted hashes that several items hold, and how many do.
         """
         hashes, holders = self.hashes[places], np.ones(len(places), np.int64)
         found = np.searchsorted(common[0], hashes)
@@ -123,10 +123,10 @@ def find_leaks(
     """``doc_id, item_id, similarity, first_word, last_word`` of each item's best window per row.
 
     Words are split at white space and numbered from 0. Of equally similar windows, the first is
-    given. A text shorter than an item is compared with it as a whole. An item shorter than a shingle
-    is in too many texts by chance, so it matches only a text that consists of it. Texts and items
-    without words, null ones among them, match nothing. Every row of either table stands for itself,
-    whether or not its id is null or repeated. Other columns are ignored.
+    given. A text shorter than an item is compared with it as a whole. An item shorter than a
+    shingle is in too many texts by chance, so it matches only a text that consists of it. Texts and
+    items without words, null ones among them, match nothing. Every row of either table stands for
+    itself, whether or not its id is null or repeated. Other columns are ignored.
     """
     return _leaks(documents, benchmark, matching).drop("text_key")
 
@@ -187,10 +187,11 @@ def _indexes(items: DataFrame, matching: Matching) -> DataFrame:
         return pa.table({"portion": portion["portion"][:1], "pickled": [pickled]})
 
     items = stage(items.withColumn("hashes", per_text(hash_lists, "array<long>")("text")), "items")
-    held = items.selectExpr("portion AS part", "xxhash64(hashes) AS item", "explode(hashes) AS hash")
-    counts = held.groupBy("hash").agg(F.count_distinct("item").alias("holders")).where("holders > 1")
-    common = held.select("part", "hash").distinct().join(counts, "hash").groupBy("part")
-    return items.groupBy("portion").cogroup(common).applyInArrow(build, "portion long, pickled binary")
+    held = items.selectExpr("portion AS part", "xxhash64(hashes) item", "explode(hashes) hash")
+    counts = held.groupBy("hash").agg(F.count_distinct("item").alias("holders"))
+    common = held.select("part", "hash").distinct().join(counts.where("holders > 1"), "hash")
+    both = items.groupBy("portion").cogroup(common.groupBy("part"))
+    return both.applyInArrow(build, "portion long, pickled binary")
 
 
 def _shingle(texts: pa.Array, width: int) -> _Shingles:
@@ -213,7 +214,8 @@ def _index(items: pa.Table, common: pa.Table, matching: Matching) -> _Items:
     shingles = _shingle(items["text"].combine_chunks(), matching.shingle_words)
     known = np.zeros(1 << _KNOWN_BITS, bool)
     known[shingles.hashes >> 64 - _KNOWN_BITS] = True
-    common = np.unique(np.stack([common["hash"], common["holders"]]).astype(np.uint64), axis=1).copy()
+    common = np.stack([common["hash"], common["holders"]]).astype(np.uint64)
+    common = np.unique(common, axis=1).copy()
     n_holders = shingles.discount(np.arange(len(shingles.hashes)), common)
     item, weights = owners(shingles.bounds), totals(shingles.weights, shingles.bounds)
 
@@ -237,7 +239,8 @@ def _search(
     item_sizes = np.diff(items.shingles.bounds)
     for batch in portions(batches):
         shingles = _shingle(batch["text"], matching.shingle_words)
-        shingles.discount(np.flatnonzero(items.known[shingles.hashes >> 64 - _KNOWN_BITS]), items.common)
+        maybe_held = items.known[shingles.hashes >> 64 - _KNOWN_BITS]
+        shingles.discount(np.flatnonzero(maybe_held), items.common)
         text_at, best = owners(shingles.bounds), {}
         for slab in range(0, len(text_at), _SLAB_WINDOWS):
             candidates = _candidates(shingles, text_at, slab, items, matching)
@@ -276,7 +279,8 @@ def _candidates(
     hit, starts = owners(offsets(counts)), ranges(low, counts)
     item, stops = item[hit], np.minimum(starts + size[hit], end[hit])
 
-    common = shared[np.searchsorted(hits, (item << 32) + stops)] - shared[hit] + items.unlisted[item]
+    listed = shared[np.searchsorted(hits, (item << 32) + stops)] - shared[hit]
+    common = listed + items.unlisted[item]
     common, running = np.minimum(common, items.weights[item]), offsets(shingles.weights)
     bound = common / (running[stops] - running[starts] + items.weights[item] - common)
     order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound >= matching.threshold)]

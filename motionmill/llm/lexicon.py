@@ -70,7 +70,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     weighed = counted.groupBy("term").agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
     best = sorted(weighed.where(F.array_max("weights") > 0).take(max_terms + 1))
     if len(best) > max_terms:
-        raise ValueError(f"Over {max_terms} terms mark toxic texts; allow more, or use fewer examples")
+        raise ValueError(f"Over {max_terms} terms mark toxic texts; raise max_terms")
     weights = np.array([row.weights for row in best], np.float32).reshape(-1, FOLDS + 1)
     return Lexicon([row.term for row in best], weights.T)
 

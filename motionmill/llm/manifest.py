@@ -136,4 +136,4 @@ def verify(documents: DataFrame, manifest: Manifest) -> DataFrame:
 
 
 def _as_top_leaves(groups: DataFrame, count: int) -> DataFrame:
-    return groups.selectExpr("0L AS tree", f"{count}L AS size", "tree AS place", "subroot AS digest")
+    return groups.selectExpr("0L tree", f"{count}L size", "tree AS place", "subroot AS digest")

@@ -138,7 +138,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     starts, stops, bounds = words.windows(width, whole_if_short=True)
     has_words = stops > starts
     shingles = window_hashes(hashes, starts[has_words], stops[has_words])
-    ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets(has_words)[bounds]))
+    ends = pairwise(offsets(has_words)[bounds])
+    ordered = (np.sort(shingles[start:stop]) for start, stop in ends)
     return [np.concatenate([row[:1], row[1:][row[1:] != row[:-1]]]) for row in ordered]
 
 

@@ -29,7 +29,7 @@ def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 
 def pack(rows: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One parcel per bucket. Bytes are grouped by their place in a record, which compresses well."""
+    """One parcel per bucket. Bytes go by their place in a record, so that they compress well."""
     if len(rows):
         ranks = buckets - buckets.min()
         order = np.argsort(ranks.astype(np.min_scalar_type(ranks.max())), kind="stable")

@@ -52,7 +52,9 @@ class Detector:
         """The ranges of the valid matches."""
         return (match.span() for match in self._matches(text) if self._is_valid(match[0]))
 
-    def find_among_words(self, text: str, was_word: Callable[[int], bool]) -> Iterator[tuple[int, int]]:
+    def find_among_words(
+        self, text: str, was_word: Callable[[int], bool]
+    ) -> Iterator[tuple[int, int]]:
         """:meth:`find` in a text in which number words have become digits.
 
         The "one" after a card number need not belong to it. So a match that is not valid is tried

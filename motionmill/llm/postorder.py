@@ -60,7 +60,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def roots(log: DataFrame) -> DataFrame:
     """``tree`` and hex ``digest`` of the last node of every tree."""
-    return log.where("shiftright(size - 1, level) = 0").selectExpr("tree", "lower(hex(digest)) digest")
+    lasts = log.where("shiftright(size - 1, level) = 0")
+    return lasts.selectExpr("tree", "lower(hex(digest)) AS digest")
 
 
 def with_paths(rows: DataFrame, log: DataFrame, height: int, level: int = 0) -> DataFrame:

@@ -31,7 +31,9 @@ from motionmill.llm.words import (
 )
 
 _SEED = np.dtype([("key", "u4"), ("doc", "i8"), ("here", "i4"), ("length", "i4")])
-MATCH = np.dtype([("doc", "i8"), ("source", "i8"), ("here", "i4"), ("there", "i4"), ("length", "i4")])
+MATCH = np.dtype(
+    [("doc", "i8"), ("source", "i8"), ("here", "i4"), ("there", "i4"), ("length", "i4")]
+)
 
 # The number of seeds that a task gathers before it packs them, and that a bucket is sized for.
 _LOAD = 1 << 20
@@ -129,7 +131,7 @@ def _seeds(
     for salt, (starts, length) in enumerate(kinds):
         keys, row = scramble(window_hashes(hashes, starts, starts + length) + salt), text[starts]
         places = batch["doc_id"].to_numpy()[row], starts - words.bounds[row]
-        yield records(_SEED, keys, *places, length), ((keys >> 32) * n_buckets >> 32).astype(np.int32)
+        yield records(_SEED, keys, *places, length), _bucket_of(keys, n_buckets)
 
 
 def _everywhere(
@@ -148,7 +150,7 @@ def _everywhere(
 def _in_stretches(
     likeness: Likeness, words: Words, stretches: pa.ListArray
 ) -> Iterator[tuple[np.ndarray, int]]:
-    """The seeds of all ``stretches``, and as a kind of their own those of the passage-sized ones."""
+    """The seeds of all ``stretches``, and as a second kind those of the passage-sized ones."""
     origins = np.repeat(words.bounds[:-1], stretches.value_lengths().to_numpy())
     starts, stops = (origins + ends.to_numpy() for ends in stretches.flatten().flatten())
     for shortest in (0, likeness.min_words):
@@ -198,4 +200,8 @@ def _match_to_firsts(seeds: np.ndarray, more_than: int) -> tuple[np.ndarray, np.
 
 
 def _bucket_of_document(matches: np.ndarray, n_buckets: int) -> np.ndarray:
-    return ((scramble(matches["doc"].astype(np.uint64)) >> 32) * n_buckets >> 32).astype(np.int32)
+    return _bucket_of(scramble(matches["doc"].astype(np.uint64)), n_buckets)
+
+
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * n_buckets >> 32).astype(np.int32)

@@ -55,7 +55,7 @@ class Training:
     """The size of a model, and the bound on what it is fitted on.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. One fold of
-    them is kept from the trees and calibrates their output. No term is ever left out of the lexicon;
+    them is kept from the trees and calibrates their output. No term is left out of the lexicon;
     fitting fails if it would have over ``max_terms``.
     """
 
@@ -163,7 +163,8 @@ def _examples(documents: DataFrame, labels: DataFrame, training: Training) -> Da
     texts = texts.withColumn("draw", F.xxhash64("text")).repartition(shuffle_tasks(texts), "doc_id")
     texts = stage(texts, "labelled-texts")
     distinct = texts.groupBy("draw").agg(F.expr("min(doc_id) doc_id"), F.expr("max(toxic) toxic"))
-    dealt = with_row_number(distinct, Ordering(["toxic"], "draw", hash_blocks(texts, "draw")), "turn")
+    by_draw = Ordering(["toxic"], "draw", hash_blocks(texts, "draw"))
+    dealt = with_row_number(distinct, by_draw, "turn")
     folded = F.broadcast(dealt.selectExpr(*distinct.columns, f"(turn + 1) % {FOLDS} AS fold"))
     return texts.select("doc_id", "text").join(folded, "doc_id")
 

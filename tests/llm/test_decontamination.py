@@ -103,11 +103,13 @@ def test_odd_rows_with_the_benchmark_in_portions(spark, no_broadcasts, threshold
 
 def test_a_shared_prompt_alone_is_no_leak_and_long_words_weigh_in_full(spark):
     prompt, long_words = prose(22, "prompt"), " ".join(letter * 40 for letter in "abcdefg")
-    items = {n: f"{prompt} {prose(15, n)}" for n in range(300)} | {300: f"{long_words} {prose(30, 'x')}"}
+    items = {n: f"{prompt} {prose(15, n)}" for n in range(300)}
+    items[300] = f"{long_words} {prose(30, 'x')}"
     held = {0: items[0], 1: prose(15, 1), 2: edited(items[2], [3, 30]), 300: long_words}
     held |= {-n: prompt for n in range(1, 50)} | {7: f"{items[7]} and again {items[7]}"}
     texts = {n: f"{prose(3, n + 0.5)} {part} {prose(3, n + 0.25)}" for n, part in held.items()}
-    holders = Counter(key for item in items.values() for key in zip(*(item.split()[n:] for n in range(3))))
+    split = map(str.split, items.values())
+    holders = Counter(key for words in split for key in zip(words, words[1:], words[2:]))
     tables = corpus(spark, texts.items()), corpus(spark, items.items(), ITEMS)
     leaks = find_leaks(*tables, Matching(portion_bytes=50_000))
     assert bag(leaks, "doc_id", "item_id", "similarity") == [

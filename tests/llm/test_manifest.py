@@ -18,7 +18,8 @@ def digest(*parts):
 
 
 def leaf_of(row):
-    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+    framed = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row)
+    return digest(*framed)
 
 
 def levels_over(nodes):
@@ -51,7 +52,8 @@ def odd_rows():
     sizes = {None: 3, "": 1, "en": 300, "de": 64, "é": 65, "\U0001f600": 2, "￮": 17}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
     rows = [(37 * n % 1009 - 500, "web", lang, n, prose(3, n)) for n, lang in enumerate(langs)]
-    rows += [(1000 + n, None, "en", None, text) for n, text in enumerate([*BLANKS, "-", "ß" * 10**6])]
+    texts = [*BLANKS, "-", "ß" * 10**6]
+    rows += [(1000 + n, None, "en", None, text) for n, text in enumerate(texts)]
     repeated, nameless = (2000, "a", "en", 1, "x"), (None, "a", "de", 1, "x")
     return [*rows, repeated, repeated, (2000, "a", "en", 1, "y"), nameless]
 

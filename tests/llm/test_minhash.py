@@ -35,7 +35,7 @@ def plain_components(texts):
 
 
 def signed_pairs(common, own, count=400):
-    """The signatures of ``count`` pairs of sets that share ``common`` and each have ``own`` more."""
+    """The signatures of pairs of sets that share ``common`` members and each have ``own`` more."""
     values = np.random.default_rng(common).integers(0, 2**64, (count, common + 2 * own), np.uint64)
     sets = np.stack([values[:, : common + own], values[:, own:]], axis=1)
     starts = np.arange(2 * count) * (common + own)
@@ -59,7 +59,9 @@ def test_a_pair_at_the_threshold_is_all_but_never_pruned():
     assert 1 - chances.sum() < 20 * RULE.miss
 
 
-@pytest.mark.parametrize(("common", "own", "survives"), [(34, 3, True), (340, 30, True), (50, 25, False)])
+@pytest.mark.parametrize(
+    ("common", "own", "survives"), [(34, 3, True), (340, 30, True), (50, 25, False)]
+)
 def test_signatures_agree_like_independent_draws(common, own, survives):
     pairs, similarity = signed_pairs(common, own), common / (common + 2 * own)
     shares = (pairs[:, 0] == pairs[:, 1]).mean(axis=1)

@@ -53,7 +53,8 @@ def test_first_slots_are_those_of_a_plain_golden_ratio_walk(spark):
     weights = corpus(spark, Counter(owners).items(), "source string, weight int")
     usage = plan_mix(documents, weights, block_words=5).usage
     # With 55 slots, the step closest to the golden ratio is the Fibonacci number before it.
-    assert bag(usage, "first_slot", "source", "taken") == [(n, owners[34 * n % 55], 5) for n in range(55)]
+    expected = [(slot, owners[34 * slot % 55], 5) for slot in range(55)]
+    assert bag(usage, "first_slot", "source", "taken") == expected
 
 
 def test_caps_are_reshared_until_none_is_exceeded(spark, no_broadcasts):

@@ -103,7 +103,7 @@ def test_short_passages_with_up_to_a_fifth_edited(spark):
 
 
 def removed_shares(spark, cases):
-    """For each list of passages, the share of the last that is removed when the others precede it."""
+    """For each list of passages in consecutive documents, the share of the last that is removed."""
     texts = [(number, passage) for number, passages in enumerate(cases) for passage in passages]
     rows = [(doc_id, embedded(passage, doc_id)) for doc_id, (_, passage) in enumerate(texts)]
     removed = defaultdict(set)

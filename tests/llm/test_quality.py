@@ -68,7 +68,7 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark, no_broadcasts):
 
 def test_fences_follow_exact_quartiles_at_every_size(spark):
     draw, sizes = np.random.default_rng(0), {"one": 1, "small": 49, "next": 50, "large": 400}
-    symbols = {name: draw.integers(0, 30 if size > 50 else 90, size) for name, size in sizes.items()}
+    symbols = {name: draw.integers(0, 30 if n > 50 else 90, n) for name, n in sizes.items()}
     rows = [(0, "a " * 99 + "a" + "#" * n, "en", name) for name in sizes for n in symbols[name]]
     policy = Policy(max_repeat_percent=100)
     limits = fences(sketch_rules(measure(corpus(spark, rows, SCHEMA), policy)))

@@ -58,7 +58,8 @@ def test_the_report_describes_odd_texts(spark, tmp_path):
     corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     described = shuffled_shards(spark, str(tmp_path)).drop("shard")
     contents = enumerate((text or "").encode() for text in texts)
-    assert bag(described) == [(n, len(raw) + 16, zlib.crc32(raw), "rows", 0, None) for n, raw in contents]
+    expected = [(n, len(raw) + 16, zlib.crc32(raw), "rows", 0, None) for n, raw in contents]
+    assert bag(described) == expected
 
 
 def test_no_documents(spark):
