@@ -3,7 +3,8 @@
 Each output depends on every earlier sample of its recording. But the filter is linear, so the work
 splits exactly, with no overlap and no warm-up:
 
-1. Samples are packed into bounded blocks by ``sample_idx``. This is their only shuffle.
+1. Samples are packed into bounded blocks by ``sample_idx``. This is their only shuffle, and a table
+   that is stored by blocks does without it.
 2. Each block works out the state that it would leave in a filter that began at rest.
 3. A running scan over those states, one row per block, gives each block its true start state.
    On a large cluster the scan is itself split, in the same way.
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from motionmill.functions.butterworth import Passband
-from motionmill.functions.clock import quotient
 from motionmill.functions.magnitude import has_axes
 from motionmill.operators.filter_tasks import FilterTasks, nulls_of
-from motionmill.schema import AXES, RECORDING, require_columns
-from motionmill.session import block_rows, index_step, shuffle_tasks
+from motionmill.operators.index_blocks import IndexBlocks
+from motionmill.schema import AXES, BLOCK_COLUMNS, RECORDING, any_channel_names, require_columns
+from motionmill.session import block_rows, shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise
 
@@ -42,6 +43,20 @@ _BEFORE_ALL_BLOCKS = -(2**63)
 _STATE = ArrayType(DoubleType())
 
 
+def with_blocks(
+    samples: DataFrame, keys: Sequence[str] = RECORDING, is_dense: bool = False
+) -> DataFrame:
+    """Add the ``BLOCK_COLUMNS``, by which the filter then goes instead of measuring the index.
+
+    Nothing is measured here either if the caller knows that the index ``is_dense``.
+    """
+    require_columns(samples, [*keys, "sample_idx"])
+    size, measured = min(block_rows(samples), _MAX_BLOCK_ROWS), samples.drop(*BLOCK_COLUMNS)
+    blocks = IndexBlocks(measured, keys, dict(zip(BLOCK_COLUMNS, (size * size, size))), is_dense)
+    return blocks.cut(measured)
+
+
+@any_channel_names
 def bandpass(
     samples: DataFrame,
     band: Passband = DEFAULT_BAND,
@@ -95,13 +110,27 @@ def bandpass_continued(
     ``states`` has the ``filter_state`` per key that earlier calls returned; other keys begin at
     rest. Returns the filtered samples and the new states of the keys that occur in ``samples``.
     """
+    filtered, ends = bandpass_with_states(samples, states, band, columns, keys)
+    latest = ends.groupBy(*keys).agg(F.max_by("end_state", "sample_block").alias("filter_state"))
+    return filtered, latest
+
+
+def bandpass_with_states(
+    samples: DataFrame,
+    states: DataFrame | None,
+    band: Passband = DEFAULT_BAND,
+    columns: Sequence[str] = AXES,
+    keys: Sequence[str] = RECORDING,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`bandpass_continued`, with each ``sample_block, start_state, end_state`` per key."""
     job = _FilterJob(samples, band, columns, keys)
     summaries = job.block_states()
     if states is not None:
-        summaries = summaries.unionByName(_as_opening(states, keys, "filter_state"))
+        opening = _as_opening(states, keys, "filter_state")
+        summaries = summaries.unionByName(opening.withColumn("_group", F.col("_block")))
     starts = materialise(job.start_states(summaries).where("_rows > 0"))
-    latest = starts.groupBy(*keys).agg(F.max_by("_end", "_block").alias("filter_state"))
-    return job.filtered(starts), latest
+    named = "_block AS sample_block", "_start AS start_state", "_end AS end_state"
+    return job.filtered(starts), starts.selectExpr(*keys, *named)
 
 
 def filter_both_ways(
@@ -111,10 +140,12 @@ def filter_both_ways(
     keys: Sequence[str] = RECORDING,
 ) -> DataFrame:
     """Filter forward and then backward, both from rest, so that peaks keep their timing."""
+    rows = with_blocks(samples, keys)
     for _ in ("forward", "backward"):
-        samples = bandpass(samples, band, columns, keys)
-        samples = samples.withColumn("sample_idx", F.bitwise_not("sample_idx"))
-    return samples
+        rows = bandpass(rows, band, columns, keys)
+        mirrored = {name: F.bitwise_not(name) for name in ("sample_idx", *BLOCK_COLUMNS)}
+        rows = rows.withColumns(mirrored)
+    return rows.drop(*BLOCK_COLUMNS)
 
 
 class _FilterJob:
@@ -131,11 +162,12 @@ class _FilterJob:
     ) -> None:
         require_columns(samples, [*keys, "sample_idx", *columns])
         samples = samples.withColumns({name: F.col(name).cast("double") for name in columns})
-        carried = [name for name in samples.columns if name not in (*keys, "sample_idx", *columns)]
+        placing = (*keys, "sample_idx", *BLOCK_COLUMNS)
+        carried = [name for name in samples.columns if name not in (*placing, *columns)]
         self._keys = list(keys)
-        self._size = min(block_rows(samples), _MAX_BLOCK_ROWS)
-        block = quotient("sample_idx", self._size * index_step(samples))
-        self._blocks = _pack(samples.withColumn("_block", block), keys, columns, carried)
+        is_placed = set(BLOCK_COLUMNS) <= set(samples.columns)
+        placed = samples if is_placed else with_blocks(samples, keys)
+        self._blocks = _pack(placed, keys, columns, carried)
         self._tuned = tune(self._blocks) if tune else self._blocks
         added = [field for field in self._tuned.schema if field.name not in self._blocks.columns]
         self._run = [*keys, *(field.name for field in added)]
@@ -148,8 +180,8 @@ class _FilterJob:
 
     def block_states(self) -> DataFrame:
         """Per run and block: its number of ``_rows``, and its ``_end`` state from rest."""
-        schema = StructType([self._tuned.schema[name] for name in (*self._run, "_block")])
-        schema = schema.add("_rows", "long").add("_end", _STATE)
+        fields = [self._tuned.schema[name] for name in (*self._run, "_group", "_block")]
+        schema = StructType(fields).add("_rows", "long").add("_end", _STATE)
         return self._tuned.mapInArrow(self._tasks.summarise, schema)
 
     def start_states(self, summaries: DataFrame) -> DataFrame:
@@ -158,7 +190,7 @@ class _FilterJob:
             return self._scan(summaries.withColumn("_group", F.lit(0)))
         group = [*self._run, "_group"]
         # Shuffled here so that both scans of the groups read this shuffle and not the samples.
-        grouped = summaries.withColumn("_group", quotient("_block", self._size)).repartition(*group)
+        grouped = summaries.repartition(*group)
         groups_as_blocks = (
             self._scan(grouped)
             .groupBy(*group)
@@ -171,7 +203,9 @@ class _FilterJob:
     def filtered(self, starts: DataFrame) -> DataFrame:
         """The samples as rows again, filtered."""
         starts = starts.drop("_group", "_rows", "_end").hint("shuffle_hash")
-        blocks = self._blocks.join(starts, [*self._keys, "_block"])
+        # From an inner join Spark would infer a filter for the samples. Their plan would then
+        # differ from that in step 2, and the shuffle would run twice.
+        blocks = self._blocks.join(starts, [*self._keys, "_block"], "left")
         return blocks.mapInArrow(self._tasks.apply, self._result)
 
     def _scan(self, summaries: DataFrame) -> DataFrame:
@@ -196,13 +230,12 @@ def _pack(
     lists = {"sample_idx": index} | {name: F.coalesce(name, F.lit(math.nan)) for name in signals}
     for name in carried:
         lists |= {name: F.col(name), nulls_of(name): F.when(F.isnull(name), index)}
-    for name in (*keys, "_block"):
-        checked = F.coalesce(name, F.raise_error("Cannot filter samples with a null key or index"))
-        # Spark infers this filter from the join in step 4. Unless step 2 has it too, the two plans
-        # differ and the shuffle runs twice.
-        rows = rows.withColumn(name, checked).where(F.isnotnull(name))
+    rows, block = rows.withColumnRenamed("sample_block", "_block"), [*keys, "_block"]
+    is_placed = F.least(*map(F.isnotnull, (*block, "sample_idx")))
+    failure = F.raise_error("Cannot filter samples with a null key or index")
+    lists["sample_idx"] = F.when(is_placed, index).otherwise(failure)
     packed = (F.collect_list(value).alias(name) for name, value in lists.items())
-    return rows.groupBy(*keys, "_block").agg(*packed)
+    return rows.groupBy(*block).agg(F.max("sample_group").alias("_group"), *packed)
 
 
 def bandpass_axes(spark: SparkSession, study_dir: str) -> DataFrame:

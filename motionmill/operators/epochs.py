@@ -18,9 +18,16 @@ from motionmill.functions.sums import added_sums, means_of_sums, sums
 from motionmill.operators.gaps import fill_gaps
 from motionmill.operators.lookup import with_group_values
 from motionmill.operators.magnitude import usable_samples
-from motionmill.schema import RECORDING, require_columns, require_wall_clock
+from motionmill.schema import (
+    BLOCK_COLUMNS,
+    RECORDING,
+    any_channel_names,
+    require_columns,
+    require_wall_clock,
+)
 
 
+@any_channel_names
 def epoch_means(samples: DataFrame, binsize: str, keys: Sequence[str] = RECORDING) -> DataFrame:
     """Average every value column per recording and bin of ``binsize``.
 
@@ -30,17 +37,18 @@ def epoch_means(samples: DataFrame, binsize: str, keys: Sequence[str] = RECORDIN
     period-end sizes (``ME``, ``QE``, ``YE``) are labelled by their last day.
     """
     bins = parse_binsize(binsize)
-    values = _value_columns(samples, keys)
-    return epochs_from_sums(_sum_cells(samples, bins.cell, values, keys), bins, values, keys)
+    values = value_columns(samples, keys)
+    return epochs_from_sums(sum_cells(samples, bins.cell, values, keys), bins, values, keys)
 
 
+@any_channel_names
 def epoch_means_at(
     samples: DataFrame, binsizes: Sequence[str], keys: Sequence[str] = RECORDING
 ) -> DataFrame:
     """:func:`epoch_means` at several sizes from one scan, as ``binsize`` and ``epoch_label``."""
     sizes = [parse_binsize(binsize) for binsize in dict.fromkeys(binsizes)]
-    values = _value_columns(samples, keys)
-    cells = _sum_cells(samples, math.gcd(*(bins.cell for bins in sizes)), values, keys)
+    values = value_columns(samples, keys)
+    cells = sum_cells(samples, math.gcd(*(bins.cell for bins in sizes)), values, keys)
     occupied = _rebin(cells, sizes, values, keys).select(
         *keys, "_size", "_step", "_position", *means_of_sums(values)
     )
@@ -119,9 +127,11 @@ def width_of(epochs: DataFrame) -> int:
     return clock_width(binsize_of(epochs))
 
 
-def _value_columns(samples: DataFrame, keys: Sequence[str]) -> list[str]:
+def value_columns(samples: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns to average. Raises ``ValueError`` if there is none, or one is no number."""
     require_columns(samples, [*keys, "sample_time"])
-    fields = [f for f in samples.schema if f.name not in (*keys, "sample_time", "sample_idx")]
+    placing = (*keys, "sample_time", "sample_idx", *BLOCK_COLUMNS)
+    fields = [field for field in samples.schema if field.name not in placing]
     others = [f.name for f in fields if not isinstance(f.dataType, (NumericType, BooleanType))]
     if others:
         raise ValueError(f"Only numbers can be averaged, not these columns: {', '.join(others)}")
@@ -130,9 +140,10 @@ def _value_columns(samples: DataFrame, keys: Sequence[str]) -> list[str]:
     return [field.name for field in fields]
 
 
-def _sum_cells(
+def sum_cells(
     samples: DataFrame, width: int, values: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
+    """The sums of the timed samples per key and clock-aligned ``cell_start``."""
     require_wall_clock(samples, "sample_time")
     cell = bin_start("sample_time", width).alias("cell_start")
     return samples.groupBy(*keys, cell).agg(*sums(values))

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 from motionmill.functions.arrays import to_lists, to_matrix
 from motionmill.functions.butterworth import BlockFilter, Passband
+from motionmill.schema import BLOCK_COLUMNS
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,7 +48,7 @@ class FilterTasks:
         for design, blocks in self._by_design(batches):
             samples = _Unpacked(blocks)
             ends = design.end_states(samples.matrix(self.signals), samples.lengths)
-            summary = blocks.select([*self.run, "_block"])
+            summary = blocks.select([*self.run, "_group", "_block"])
             summary = summary.append_column("_rows", pa.array(samples.lengths))
             yield summary.append_column("_end", to_lists(ends))
 
@@ -69,8 +70,12 @@ class FilterTasks:
             yield pa.record_batch(columns | {"_start": to_lists(starts), "_end": to_lists(ends)})
 
     def apply(self, batches: Batches) -> Batches:
-        """Filter each block from its start state, and return its samples as rows."""
-        for design, blocks in self._by_design(batches):
+        """Filter each block that has a start state from it, and return its samples as rows."""
+        wanted = (
+            batch.filter(batch["_start"].is_valid()) if batch["_start"].null_count else batch
+            for batch in batches
+        )
+        for design, blocks in self._by_design(wanted):
             samples, starts = _Unpacked(blocks), self._states(blocks["_start"])
             output = design.respond(samples.matrix(self.signals), samples.lengths, starts)
             columns = {name: blocks[name].take(samples.block) for name in self.run}
@@ -78,6 +83,9 @@ class FilterTasks:
             columns["sample_idx"] = samples.matrix(["sample_idx"])[0]
             for name, values in zip(self.signals, output):
                 columns[name] = pa.array(values, from_pandas=True)
+            for name, source in zip(BLOCK_COLUMNS, ("_group", "_block")):
+                if name in self.result:
+                    columns[name] = blocks[source].take(samples.block)
             if "at_seam" in self.result:
                 columns |= self._neighbours(output, samples.block.to_numpy())
             yield pa.record_batch(columns).select(self.result)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motionmill.functions.magnitude import finite, has_axes, svm
-from motionmill.schema import AXES, require_columns
+from motionmill.schema import AXES, any_channel_names, require_columns
 from motionmill.sources.study import read_table
 
 
+@any_channel_names
 def with_svm(samples: DataFrame) -> DataFrame:
     """Add ``svm`` to every sample. Other columns stay, with NaN and infinities turned to null."""
     require_columns(samples, ["sample_time", *AXES])

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionmill.functions.clock import quotient, to_micros
+from motionmill.operators.index_blocks import IndexBlocks
 from motionmill.schema import RECORDING
-from motionmill.session import block_rows, index_step
+from motionmill.session import block_rows
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,12 @@ class Ordering:
 
     keys: Sequence[str]
     by: str
-    block: Column
+    block: Column | IndexBlocks
 
     def cut(self, frame: DataFrame) -> DataFrame:
         """Add the ``_block`` column that the two windows below use."""
+        if isinstance(self.block, IndexBlocks):
+            return self.block.cut(frame)
         return frame.withColumn("_block", self.block)
 
     def within_block(self) -> WindowSpec:
@@ -42,8 +45,8 @@ class Ordering:
 
 def sample_order(samples: DataFrame, keys: Sequence[str] = RECORDING) -> Ordering:
     """The order in which the device wrote its samples."""
-    width = block_rows(samples) * index_step(samples)
-    return Ordering(keys, "sample_idx", quotient("sample_idx", width))
+    blocks = IndexBlocks(samples, keys, {"_block": block_rows(samples)})
+    return Ordering(keys, "sample_idx", blocks)
 
 
 def time_order(

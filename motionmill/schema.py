@@ -7,19 +7,28 @@ but may have holes, and time need not rise with it. Neither it nor a key may be
 An *epoch* is one time bin of one recording: ``recording_id, epoch_start`` and its values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
 RECORDING = ("recording_id",)
 AXES = ("ax", "ay", "az")
 EPOCH_VALUES = (*AXES, "svm")
+# Where samples are stored in the filter's blocks, these name each one's group of blocks and block.
+BLOCK_COLUMNS = ("sample_group", "sample_block")
+# What the columns of a sample are called in files and in frames from other tools.
+SAMPLE_TITLES = {"sample_time": "Time", "ax": "Ax", "ay": "Ay", "az": "Az"}
 
 SAMPLE_SCHEMA = (
     "recording_id bigint, sample_idx bigint, sample_time timestamp_ntz, "
     "ax double, ay double, az double"
 )
 DELIVERY_SCHEMA = f"{SAMPLE_SCHEMA}, received_at timestamp_ntz"
+# Epochs from files, whose names make ``recording_id`` text.
+EPOCH_SCHEMA = (
+    "recording_id string, epoch_start timestamp_ntz, ax double, ay double, az double, svm double"
+)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str = "samples") -> None:
@@ -36,3 +45,23 @@ def require_wall_clock(frame: DataFrame, name: str, what: str = "samples") -> No
     kind = frame.schema[name].dataType.simpleString()
     if kind != "timestamp_ntz":
         raise ValueError(f"{name} must be timestamp_ntz, not {kind}; see with_wall_clock")
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def any_channel_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator carry columns like ``temp.c``, whose names Spark would take for paths."""
+
+    @wraps(operator)
+    def with_plain_names(samples: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        awkward = (name for name in samples.columns if "." in name or "`" in name)
+        plain = {name: f"_channel_{number}" for number, name in enumerate(awkward)}
+        if not plain:
+            return operator(samples, *arguments, **options)
+        result = operator(samples.withColumnsRenamed(plain), *arguments, **options)
+        return result.withColumnsRenamed({stand_in: name for name, stand_in in plain.items()})
+
+    return with_plain_names

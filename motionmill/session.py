@@ -14,12 +14,12 @@ def block_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BLOCK_ROWS, "65536"))
 
 
-def index_step(frame: DataFrame) -> int:
-    """How far ``sample_idx`` usually rises from one sample to the next. It only sizes blocks."""
-    step = int(frame.sparkSession.conf.get(INDEX_STEP, "1"))
-    if not 1 <= step <= 10**8:
+def index_step(frame: DataFrame) -> int | None:
+    """How far ``sample_idx`` usually rises per sample, if the session says so to save measuring."""
+    step = frame.sparkSession.conf.get(INDEX_STEP, None)
+    if step is not None and not 1 <= int(step) <= 10**8:
         raise ValueError(f"{INDEX_STEP} must be between 1 and 100,000,000")
-    return step
+    return step and int(step)
 
 
 def broadcast_bytes(frame: DataFrame) -> int:
