@@ -45,10 +45,14 @@ _OPENING_HOUR, _WORKING_HOURS = 9, 8
 
 @dataclass(frozen=True)
 class FixedBins:
-    """Bins of ``step`` microseconds, counted from the midnight before a recording's first time."""
+    """Bins of ``step`` microseconds, counted from the midnight before a recording's first time.
+
+    Whether the size was given ``in_days`` matters only where clocks change: ``1D`` is not ``24h``.
+    """
 
     name: str
     step: int
+    in_days: bool = False
 
     @property
     def cell(self) -> int:
@@ -136,7 +140,7 @@ def parse_binsize(binsize: str) -> Bins:
     if isinstance(offset, offsets.Tick):
         if offset.nanos % 1000:
             raise ValueError(f"Bin size {binsize!r} is not a whole number of microseconds")
-        return FixedBins(binsize, offset.nanos // 1000)
+        return FixedBins(binsize, offset.nanos // 1000, isinstance(offset, offsets.Day))
     code = offset.rule_code.partition("-")[0]
     if code in ("bh", "cbh"):
         return BusinessHourBins(binsize, offset.n)

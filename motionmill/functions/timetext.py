@@ -53,13 +53,27 @@ KNOWN_FORMATS = {
     "nanos": nanos_time,
 }
 
+# Conventions of study sites, as Spark patterns in order of preference, and the shape of their text.
+# What lies outside the shape's group, the offset, is ignored. Seconds may have a fraction.
+SITE_FORMATS = {
+    "MM/dd/yyyy HH:mm:ss": rf"(\d\d/\d\d/\d{{4}} {_CLOCK})",
+    "dd/MM/yyyy HH:mm:ss": rf"(\d\d/\d\d/\d{{4}} {_CLOCK})",
+    "yyyyMMddHHmmss": r"(\d{14}(?:\.\d+)?)",
+    "yyyy-MM-dd HH:mm:ssXX": rf"(\d{{4}}-\d\d-\d\d {_CLOCK})[+-]\d{{4}}",
+    "MMM d, yyyy HH:mm:ss": rf"([A-Za-z]{{3}} \d\d?, \d{{4}} {_CLOCK})",
+}
+
 
 def time_in_format(text: Column, time_format: str) -> Column:
     """Read ``text`` by a name from ``TIME_FORMATS`` or by a Spark datetime pattern."""
     if time_format in TIME_FORMATS:
         return TIME_FORMATS[time_format](text)
-    whole_text = {"timestampNTZFormat": time_format, "sep": "\x1f", "quote": ""}
-    return F.from_csv(text, "time timestamp_ntz", whole_text)["time"]
+    if time_format in SITE_FORMATS:
+        # A failed parse costs an exception, so only text of the right shape is tried.
+        shape = rf"\A{SITE_FORMATS[time_format]}\z"
+        pattern = time_format.removesuffix("XX") + "[.SSSSSSSSS]"
+        return F.when(text.rlike(shape), _by_pattern(F.regexp_extract(text, shape, 1), pattern))
+    return _by_pattern(text, time_format)
 
 
 def read_in_any_format(rows: DataFrame, text: str, formats: Mapping[str, Reader]) -> DataFrame:
@@ -70,5 +84,10 @@ def read_in_any_format(rows: DataFrame, text: str, formats: Mapping[str, Reader]
     return rows.withColumns(readings).withColumns(columns).drop(*readings)
 
 
+def _by_pattern(text: Column, pattern: str) -> Column:
+    whole_text = {"timestampNTZFormat": pattern, "sep": "\x1f", "quote": ""}
+    return F.from_csv(text, "time timestamp_ntz", whole_text)["time"]
+
+
 def _cast(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")

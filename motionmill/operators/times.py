@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from motionmill.functions.clock import floor_to, from_micros, quotient
 from motionmill.functions.magnitude import finite
@@ -14,7 +14,14 @@ from motionmill.functions.timetext import (
     read_in_any_format,
     time_in_format,
 )
+from motionmill.functions.zones import to_utc, utc_clock, utc_of_written
 from motionmill.operators.lookup import Lookup
+from motionmill.operators.time_formats import (
+    TimeFormat,
+    candidates_of,
+    fitting_formats,
+    time_by_number,
+)
 from motionmill.refusals import Screened, screened
 from motionmill.schema import RECORDING, require_columns
 from motionmill.sources.study import read_table
@@ -22,24 +29,27 @@ from motionmill.workspace import materialise
 
 
 def with_wall_clock(
-    samples: DataFrame, time_format: str | None = None, keys: Sequence[str] | None = None
+    samples: DataFrame, time_format: TimeFormat = None, keys: Sequence[str] | None = None
 ) -> DataFrame:
     """Make ``sample_time`` a ``timestamp_ntz``, whatever type it was loaded as.
 
     Numbers are nanoseconds since 1970. Zoned timestamps are read on the session's clock. Text is
     read by ``time_format``, and text that does not fit fails the job. Without a format, each
     recording may use any of the known ones, but ``ValueError`` is raised if one mixes them.
-    :func:`keep_readable_times` sets such recordings aside instead. ``keys`` tell recordings apart,
-    and default to ``recording_id`` if there is one.
+    :func:`keep_readable_times` sets such recordings aside instead. With ``detect`` or a tuple of
+    formats, exactly one must fit all of a recording's times. ``keys`` tell recordings apart, and
+    default to ``recording_id`` if there is one.
     """
     require_columns(samples, ["sample_time"])
     raw, kind = F.col("sample_time"), samples.schema["sample_time"].dataType
     if isinstance(kind, StringType):
+        keys = [name for name in RECORDING if name in samples.columns] if keys is None else keys
+        if candidates := candidates_of(time_format):
+            return _in_detected_formats(samples, keys, candidates)
         if time_format:
             readings = [time_in_format(raw, time_format)]
         else:
-            present = [name for name in RECORDING if name in samples.columns]
-            _require_one_format(samples, present if keys is None else keys)
+            _require_one_format(samples, keys)
             readings = [read(raw) for read in KNOWN_FORMATS.values()]
         failure = F.raise_error(F.concat(F.lit("Cannot read the time "), raw))
         time = F.when(raw.isNotNull(), F.coalesce(*readings, failure))
@@ -50,6 +60,22 @@ def with_wall_clock(
     return samples.withColumn("sample_time", time)
 
 
+def with_utc_clock(
+    samples: DataFrame, zone: str, time_format: TimeFormat = None, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`with_wall_clock` on the UTC clock. Times without an offset are local to ``zone``."""
+    require_columns(samples, ["sample_time"])
+    kind = samples.schema["sample_time"].dataType
+    if isinstance(kind, TimestampType):
+        return samples.withColumn("sample_time", utc_clock("sample_time"))
+    read = with_wall_clock(samples.withColumn("_written", F.col("sample_time")), time_format, keys)
+    if isinstance(kind, StringType):
+        read = read.withColumn("sample_time", utc_of_written("sample_time", "_written", zone))
+    elif not isinstance(kind, NumericType):
+        read = read.withColumn("sample_time", to_utc("sample_time", zone))
+    return read.drop("_written")
+
+
 def check_time_text(samples: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
     """Read ``time_text`` by the format of each recording's first time, and keep every row.
 
@@ -77,6 +103,18 @@ def keep_readable_times(samples: DataFrame, keys: Sequence[str] = RECORDING) ->
     return screened(kept, refused, "recordings with unreadable or mixed times")
 
 
+def _in_detected_formats(
+    samples: DataFrame, keys: Sequence[str], candidates: Sequence[str]
+) -> DataFrame:
+    rows, keys = samples.withColumn("_all", F.lit(0)), [*keys, "_all"]
+    formats = materialise(fitting_formats(rows, "sample_time", keys, candidates))
+    if unclear := formats.where("size(time_formats) != 1").drop("_all", "format_no").first():
+        raise ValueError(f"Not exactly one format fits a recording's times; name it: {unclear}")
+    numbered = Lookup(formats.drop("time_formats"), keys).join(rows, "left")
+    timed = numbered.withColumn("sample_time", time_by_number("sample_time", candidates))
+    return timed.drop("_all", "format_no")
+
+
 def _require_one_format(samples: DataFrame, keys: Sequence[str]) -> None:
     texts = samples.select(*keys, F.col("sample_time").alias("_text"))
     read = read_in_any_format(texts, "_text", KNOWN_FORMATS)
@@ -84,9 +122,12 @@ def _require_one_format(samples: DataFrame, keys: Sequence[str]) -> None:
         F.expr("min(_format) < max(_format) AS _mixed"),
         F.expr("min_by(_text, _format) AS _one"),
         F.expr("max_by(_text, _format) AS _other"),
+        F.expr("bool_and(_text RLIKE '^(19|20)[0-9]{6,12}$') AS _compact"),
     )
-    if mixed := examples.where("_mixed").first():
-        raise ValueError(f"A recording mixes time formats: {mixed['_one']} and {mixed['_other']}")
+    if odd := examples.where("_mixed OR _compact").first():
+        if odd["_mixed"]:
+            raise ValueError(f"A recording mixes time formats: {odd['_one']} and {odd['_other']}")
+        raise ValueError(f"{odd['_one']} may be a date or nanoseconds; name the time format")
 
 
 def _read_in_any_format(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The main job: band-pass the axes if asked, take each sample's magnitude, average per epoch."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,15 +12,34 @@ from motionmill.functions.bins import parse_binsize
 from motionmill.functions.butterworth import Passband
 from motionmill.functions.clock import SECOND
 from motionmill.functions.magnitude import finite
-from motionmill.operators.bandpass import DEFAULT_BAND, bandpass_tuned, filter_axes
-from motionmill.operators.epochs import by_epoch, epoch_means
+from motionmill.functions.zones import require_zone
+from motionmill.operators.bandpass import DEFAULT_BAND, bandpass_tuned, filter_axes, with_blocks
+from motionmill.operators.epochs import (
+    by_epoch,
+    epoch_means,
+    epochs_from_sums,
+    sum_cells,
+    value_columns,
+)
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.magnitude import usable_samples, with_svm
 from motionmill.operators.segments import with_segments
-from motionmill.operators.times import with_wall_clock
+from motionmill.operators.time_formats import TimeFormat
+from motionmill.operators.times import with_utc_clock, with_wall_clock
+from motionmill.operators.zoned_epochs import zoned_cell, zoned_epochs_from_sums
 from motionmill.refusals import Screened, screened
-from motionmill.schema import AXES, EPOCH_VALUES, RECORDING, require_columns
+from motionmill.schema import (
+    AXES,
+    BLOCK_COLUMNS,
+    EPOCH_VALUES,
+    RECORDING,
+    SAMPLE_TITLES,
+    any_channel_names,
+    require_columns,
+)
+from motionmill.sources.sample_table import store_samples
 from motionmill.sources.study import read_table
+from motionmill.workspace import scratch_path, stage
 
 
 @dataclass(frozen=True)
@@ -27,7 +47,8 @@ class Settings:
     """How recordings become epochs. Invalid settings raise ``ValueError`` before any work starts.
 
     ``binsize`` is a pandas frequency. The rate and cutoffs are in Hz. They must be positive and in
-    order, and with the filter on the cutoffs must also lie below half the rate.
+    order, and with the filter on the cutoffs must also lie below half the rate. With a ``zone``,
+    times are instants and bins follow that zone's clock changes; see :mod:`.zoned_epochs`.
     """
 
     binsize: str = "3T"
@@ -35,9 +56,12 @@ class Settings:
     sample_rate: float = DEFAULT_BAND.sample_rate
     low_cutoff: float = DEFAULT_BAND.low_cutoff
     high_cutoff: float = DEFAULT_BAND.high_cutoff
+    zone: str | None = None
 
     def __post_init__(self) -> None:
         parse_binsize(self.binsize)
+        if self.zone is not None:
+            require_zone(self.zone)
         if not (0 < self.low_cutoff < self.high_cutoff and 0 < self.sample_rate < math.inf):
             raise ValueError(f"Need a positive rate and 0 < low cutoff < high cutoff: {self}")
         if self.apply_filter:
@@ -47,27 +71,70 @@ class Settings:
         """The filter that these settings describe."""
         return Passband(self.low_cutoff, self.high_cutoff, self.sample_rate)
 
+    def with_clock(
+        self, samples: DataFrame, keys: Sequence[str] = RECORDING, time_format: TimeFormat = None
+    ) -> DataFrame:
+        """Put ``sample_time`` on the clock by which samples are summed: with a zone, on UTC."""
+        if self.zone:
+            return with_utc_clock(samples, self.zone, time_format, keys)
+        return with_wall_clock(samples, time_format, keys)
+
+    def cell_width(self) -> int:
+        """The span of that clock over which samples can be summed before their bins are known."""
+        bins = parse_binsize(self.binsize)
+        return zoned_cell(bins) if self.zone else bins.cell
+
+    def epochs_from(
+        self, cells: DataFrame, values: Sequence[str], keys: Sequence[str] = RECORDING
+    ) -> DataFrame:
+        """The epochs for one row of such sums per key and ``cell_start``."""
+        bins = parse_binsize(self.binsize)
+        if self.zone:
+            return zoned_epochs_from_sums(cells, bins, self.zone, values, keys)
+        return epochs_from_sums(cells, bins, values, keys)
+
 
 DEFAULTS = Settings()
 
 
+@any_channel_names
 def preprocess(
-    samples: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = RECORDING
+    samples: DataFrame,
+    settings: Settings = DEFAULTS,
+    keys: Sequence[str] = RECORDING,
+    time_format: TimeFormat = None,
 ) -> DataFrame:
     """Turn samples into epochs of their axes, any further numeric columns, and ``svm``.
 
     Each value of ``keys`` is a recording of its own; with no keys the frame is a single one.
-    ``sample_idx`` is needed only for the filter.
+    ``sample_idx`` is needed only for the filter. ``time_format`` is as in ``with_wall_clock``.
+
+    The columns may also be called ``Time, Ax, Ay, Az``. Such a frame needs no others: without
+    ``recording_id`` it is one recording, and without ``sample_idx`` it is taken in its row order.
 
     The filter removes gravity and ``svm`` subtracts 1 g all the same, so with the filter on only
     movement above 1 g scores. That is deliberate: it keeps results comparable with existing ones.
     """
+    if SAMPLE_TITLES["sample_time"] in samples.columns and "sample_time" not in samples.columns:
+        samples = _from_titles(samples, settings)
+        keys = [name for name in keys if name in samples.columns or name not in RECORDING]
     order = ["sample_idx"] if settings.apply_filter else []
     require_columns(samples, [*keys, *order, "sample_time", *AXES])
-    timed = with_wall_clock(samples, keys=keys)
+    timed = settings.with_clock(samples, keys, time_format)
     if settings.apply_filter:
         timed = filter_axes(timed, settings.band(), keys)
-    return epoch_means(with_svm(timed), settings.binsize, keys)
+    measured = with_svm(timed)
+    values = value_columns(measured, keys)
+    cells = sum_cells(measured, settings.cell_width(), values, keys)
+    return settings.epochs_from(cells, values, keys)
+
+
+def _from_titles(samples: DataFrame, settings: Settings) -> DataFrame:
+    require_columns(samples, SAMPLE_TITLES.values())
+    named = samples.withColumnsRenamed({title: name for name, title in SAMPLE_TITLES.items()})
+    if "sample_idx" in named.columns or not settings.apply_filter:
+        return named
+    return stage(named.withColumn("sample_idx", F.monotonically_increasing_id()), "numbered")
 
 
 def preprocess_at_declared_rates(
@@ -99,8 +166,9 @@ def preprocess_segments(
     Incomplete samples are left out, so that neither they nor a pause spoil what follows.
     """
     keys = [*RECORDING, "segment_no"]
-    segments = with_segments(usable_samples(samples), max_gap)
-    filtered = filter_axes(segments.select(*keys, "sample_idx", "sample_time", *AXES), band, keys)
+    segments = with_segments(with_blocks(usable_samples(samples)), max_gap)
+    segments = segments.select(*keys, *BLOCK_COLUMNS, "sample_idx", "sample_time", *AXES)
+    filtered = filter_axes(segments, band, keys)
     return by_epoch(with_svm(filtered), binsize, keys).agg(
         F.count("*").alias("n_samples"), *(F.avg(name).alias(name) for name in EPOCH_VALUES)
     )
@@ -111,6 +179,12 @@ def preprocess_filtered(spark: SparkSession, study_dir: str) -> DataFrame:
     return preprocess(read_table(spark, study_dir, "accel_samples"))
 
 
+def preprocess_bucketed(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Store the fast samples by blocks, and make the default epochs without another shuffle."""
+    samples, table = read_table(spark, study_dir, "accel_samples"), f"samples_{uuid.uuid4().hex}"
+    return preprocess(store_samples(samples, table, scratch_path(spark, "samples")))
+
+
 def preprocess_unfiltered(spark: SparkSession, study_dir: str) -> DataFrame:
     """The fast recordings without the filter, in 30-second epochs."""
     samples = read_table(spark, study_dir, "accel_samples")
