@@ -1,23 +1,18 @@
-"""Applying later corrections to stored samples, and to the epochs that were made from them."""
-
-import uuid
+"""Applying later corrections to stored samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.functions.magnitude import svm
 from motionmill.operators.lookup import Lookup
-from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
 from motionmill.schema import AXES, RECORDING, require_columns
-from motionmill.sources import files
-from motionmill.sources.stored_table import StoredTable, ranges_of
+from motionmill.sources.batches import add_batch, declare, read_batches
+from motionmill.sources.files import exists
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path
+from motionmill.workspace import scratch_path
 
 _SAMPLE = [*RECORDING, "sample_idx"]
 _READING = ["sample_time", *AXES]
-# About two days of samples at 100 Hz.
-_PERIOD = ranges_of("sample_idx", 24)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -38,64 +33,40 @@ def apply_revisions(samples: DataFrame, revisions: DataFrame) -> DataFrame:
 class SampleStore:
     """A stored table of samples that takes revisions in any order.
 
-    It also keeps the revisions that it has seen, so that an old one that arrives late cannot undo
-    a newer one.
+    Samples and revisions are both only appended, and reading applies the one to the other. So an
+    old revision that arrives late cannot undo a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.samples = StoredTable(spark, f"{path}/samples")
-        self._revisions = StoredTable(spark, f"{path}/revisions")
+        self._spark = spark
+        self._samples, self._revisions = f"{path}/samples", f"{path}/revisions"
         self._reports = f"{path}/reports"
 
     def load(self, samples: DataFrame, change: str) -> None:
-        """Add samples that the store does not have yet."""
-        self.samples.declare(samples.schema, _PERIOD).append(samples, change)
+        """Add samples that the store does not have yet. A ``change`` of one name is made once."""
+        add_batch(samples, self._samples, change)
 
     def merge(self, revisions: DataFrame, change: str) -> DataFrame:
         """Apply ``revisions`` and report, per revised sample, its state before and after.
 
         The report is stored first, so a change that is run again returns the same one.
         """
-        spark, report = revisions.sparkSession, f"{self._reports}/{change}"
-        self._revisions.declare(revisions.schema, _PERIOD).append(revisions, change)
-
-        def revise(stored: DataFrame) -> DataFrame:
-            revised = Lookup(revisions.select(*_SAMPLE), _SAMPLE)
-            history = revised.join(self._revisions.read(near=revisions), "semi")
-            winners = materialise(winning_revisions(history))
-            if not files.exists(spark, report):
-                draft = f"{self._reports}/draft.{uuid.uuid4().hex}"
-                _describe_changes(revised.join(stored, "semi"), winners).write.parquet(draft)
-                files.publish(spark, draft, report)
-            untouched = revised.join(stored, "anti")
-            return untouched.unionByName(_new_readings(winners), allowMissingColumns=True)
-
-        self.samples.merge(revisions, revise, change)
-        return spark.read.parquet(report)
-
-
-def store_epochs(table: StoredTable, samples: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Fill a new table with the epochs of unrevised samples."""
-    epochs = materialise(preprocess(samples, settings).withColumn("was_revised", F.lit(False)))
-    table.declare(epochs.schema).append(epochs, "first-load")
-
-
-def refresh_epochs(
-    table: StoredTable,
-    samples: DataFrame,
-    revisions: DataFrame,
-    change: str,
-    settings: Settings = DEFAULTS,
-) -> None:
-    """Replace the stored epochs of the recordings that have ``revisions``, and of no others.
-
-    A revised recording is redone as a whole. Through the filter, a correction reaches every later
-    sample, and a moved or deleted sample can change which epochs exist.
-    """
-    revised = Lookup(revisions.select(*RECORDING).distinct(), RECORDING)
-    corrected = apply_revisions(revised.join(samples, "semi"), revisions)
-    epochs = preprocess(corrected, settings).withColumn("was_revised", F.lit(True))
-    table.merge(revisions, lambda stored: revised.join(stored, "anti").unionByName(epochs), change)
+        revised = Lookup(revisions.select(*_SAMPLE), _SAMPLE)
+        stored = read_batches(self._spark, self._revisions, declare(revisions, self._revisions))
+        history = revised.join(stored, "semi")
+        loaded = revised.join(read_batches(self._spark, self._samples), "semi")
+        winners = winning_revisions(history.unionByName(revisions))
+        report = _describe_changes(apply_revisions(loaded, history), winners)
+        report = add_batch(report, self._reports, change)
+        add_batch(revisions, self._revisions, change)
+        return report
+
+    def read(self) -> DataFrame:
+        """The samples as they are now. The frame keeps showing them after later changes."""
+        samples = read_batches(self._spark, self._samples)
+        if not exists(self._spark, self._reports):
+            return samples
+        return apply_revisions(samples, read_batches(self._spark, self._revisions))
 
 
 def _new_readings(winners: DataFrame) -> DataFrame:
@@ -130,12 +101,3 @@ def sample_revision_merge(spark: SparkSession, study_dir: str) -> DataFrame:
     store = SampleStore(spark, scratch_path(spark, "sample-store"))
     store.load(read_table(spark, study_dir, "accel_samples"), "first-load")
     return store.merge(read_table(spark, study_dir, "sample_revisions"), "revisions")
-
-
-def epoch_refresh_after_revisions(spark: SparkSession, study_dir: str) -> DataFrame:
-    """Store the fast recordings' filtered epochs, refresh the revised ones, return the table."""
-    samples = read_table(spark, study_dir, "accel_samples")
-    table = StoredTable(spark, scratch_path(spark, "refreshed-epochs"))
-    store_epochs(table, samples)
-    refresh_epochs(table, samples, read_table(spark, study_dir, "sample_revisions"), "revisions")
-    return table.read()

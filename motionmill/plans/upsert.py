@@ -1,144 +1,87 @@
 """Keeping a stored epoch table current as late and repeated samples come in.
 
-Beside its means, the table holds their sums and counts. A load is added to the epochs that it
-touches, and the result is what one run over all samples would give.
+Each load stores only the sums and counts of its own samples. Reading adds them up per epoch, which
+gives what one run over all samples would.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import clock_width
 from motionmill.functions.clock import HOUR, MINUTE, from_micros, micros_between, to_micros
 from motionmill.functions.sums import added_sums, means_of_sums, sums
-from motionmill.operators.epochs import by_epoch, width_of, with_epoch_start
-from motionmill.operators.gaps import repeat_rows
+from motionmill.operators.epochs import as_epoch_start, binsize_of, by_epoch, width_of
+from motionmill.operators.gaps import fill_gaps
 from motionmill.operators.magnitude import with_svm
 from motionmill.schema import EPOCH_VALUES, RECORDING
-from motionmill.sources.stored_table import StoredTable, months_of, ranges_of
+from motionmill.sources.batches import add_batch, declare, read_batches
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path, short_lived, stage
+from motionmill.workspace import scratch_path
 
 _EPOCH = [*RECORDING, "epoch_start"]
 _WORD = [*RECORDING, "word"]
 
 
-class SeenSamples:
-    """A stored record, at one bit each, of the samples that a feed like ``like`` has delivered."""
-
-    def __init__(self, like: DataFrame, path: str) -> None:
-        schema = like.selectExpr(*RECORDING, "0L AS word", "0L AS seen").schema
-        # A period is about a month of samples at 100 Hz.
-        self._table = StoredTable(like.sparkSession, path).declare(schema, ranges_of("word", 22))
-
-    def admit(self, samples: DataFrame, handle: Callable[[DataFrame], None], change: str) -> None:
-        """Call ``handle`` with the ``samples`` and ``is_new``, which marks their first deliveries.
-
-        They are recorded only afterwards, so a change that is run again finds the same ones new.
-        One that was completed is skipped.
-        """
-        bits = samples.selectExpr(
-            "*", "shiftright(sample_idx, 6) AS word", "shiftleft(1L, int(sample_idx & 63)) AS bit"
-        )
-        arrival = ["received_at"] if "received_at" in samples.columns else []
-        previous = F.lag("bit", default=0).over(Window.partitionBy(*_WORD).orderBy("bit", *arrival))
-        is_new = (F.col("bit") != previous) & F.expr("coalesce(seen, 0) & bit = 0")
-
-        def record(stored: DataFrame) -> DataFrame:
-            marked = stage(bits.join(stored, _WORD, "left").withColumn("is_new", is_new), "batch")
-            handle(marked.select(*samples.columns, "is_new"))
-            words = stored.union(marked.select(*_WORD, "bit")).groupBy(*_WORD)
-            return words.agg(F.bit_or("seen").alias("seen"))
-
-        self._table.merge(bits, record, change)
-
-
 class RunningEpochs:
-    """A stored ``table`` of clock-aligned epochs for samples with the columns of ``like``."""
+    """A stored table of clock-aligned epochs for samples with the columns of ``like``."""
 
     def __init__(self, like: DataFrame, path: str, binsize: str) -> None:
-        self._binsize = binsize
-        self._spans = StoredTable(like.sparkSession, f"{path}/spans")
-        self.table = StoredTable(like.sparkSession, path)
-        if not self.table.version():
-            self.table.declare(self._combine(self._sum(like, 0)).schema, months_of("epoch_start"))
-        if width_of(self.table.read()) != clock_width(binsize):
+        self._path, self._binsize = path, binsize
+        if width_of(declare(self._sum(like, 0), path)) != clock_width(binsize):
             raise ValueError(f"The epochs in {path} do not have the bin size {binsize}")
 
-    def add(self, samples: DataFrame, load: int, times: DataFrame | None = None) -> None:
-        """Add the samples of a numbered ``load``, unless that load is in the table already.
-
-        Their times are read once more, from ``times`` if that is cheaper than from the samples.
-        """
-        near = with_epoch_start(samples if times is None else times, self._binsize)
-        self._add_sums(self._sum(samples, load), near, load)
-
-    def add_unbroken(self, samples: DataFrame, load: int) -> None:
-        """:meth:`add`, and also store the empty epochs between a recording's first and last."""
-        touched = materialise(self._sum(samples, load))
-        spans = touched.groupBy(*RECORDING).agg(
-            to_micros(F.min("epoch_start")).alias("since"),
-            (to_micros(F.max("epoch_start")) + clock_width(self._binsize)).alias("until"),
-        )
-
-        def widen(stored: DataFrame) -> DataFrame:
-            empty = self._newly_spanned(spans, stored)
-            added = touched.unionByName(empty, allowMissingColumns=True)
-            self._add_sums(added, added, load)
-            both = stored.union(spans).groupBy(*RECORDING)
-            return both.agg(F.min("since").alias("since"), F.max("until").alias("until"))
-
-        self._spans.declare(spans.schema).merge(touched, widen, f"load-{load}")
-
-    def _add_sums(self, added: DataFrame, near: DataFrame, load: int) -> None:
-        def update(stored: DataFrame) -> DataFrame:
-            return self._combine(stored.select(*added.columns).unionByName(added))
-
-        self.table.merge(near, update, f"load-{load}")
+    def add(self, samples: DataFrame, load: int) -> None:
+        """Add the samples of a numbered ``load``, unless that load is in the table already."""
+        add_batch(self._sum(samples, load), self._path, load)
 
     def _sum(self, samples: DataFrame, load: int) -> DataFrame:
         return by_epoch(with_svm(samples), self._binsize).agg(
             F.count("*").alias("n_samples"), F.lit(load).alias("last_load"), *sums(EPOCH_VALUES)
         )
 
-    @staticmethod
-    def _combine(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*_EPOCH).agg(
-            F.sum("n_samples").alias("n_samples"),
-            F.max("last_load").alias("last_load"),
-            *added_sums(EPOCH_VALUES),
-        )
-        return totals.select("*", *means_of_sums(EPOCH_VALUES))
 
-    def _newly_spanned(self, spans: DataFrame, earlier: DataFrame) -> DataFrame:
-        """An empty row for every epoch by which ``spans`` extend a recording at either end."""
-        width = clock_width(self._binsize)
-        both = spans.join(earlier.toDF(*RECORDING, "old_since", "old_until"), [*RECORDING], "left")
-        extensions = both.selectExpr(
-            *RECORDING, "stack(2, since, coalesce(old_since, until), old_until, until) (at, until)"
-        ).where("at < until")
-        epochs = repeat_rows(extensions, RECORDING, F.expr(f"(until - at) div {width}"), "nth")
-        start = from_micros(F.expr(f"at + nth * {width}")).alias("epoch_start")
-        return epochs.select(*RECORDING, start, F.lit(0).alias("n_samples"))
+def epochs_of_loads(stored: DataFrame) -> DataFrame:
+    """One row per epoch from any of the rows that :class:`RunningEpochs` has stored."""
+    totals = stored.groupBy(*_EPOCH).agg(
+        F.sum("n_samples").alias("n_samples"),
+        F.max("last_load").alias("last_load"),
+        *added_sums(EPOCH_VALUES),
+    )
+    return totals.select(*_EPOCH, "n_samples", *means_of_sums(EPOCH_VALUES), "last_load")
 
 
 def read_running_epochs(spark: SparkSession, path: str) -> DataFrame:
-    """A :class:`RunningEpochs` table without its bookkeeping columns."""
-    stored = StoredTable(spark, path).read()
-    return stored.select(*_EPOCH, "n_samples", *EPOCH_VALUES, "last_load")
+    """The occupied epochs of a :class:`RunningEpochs` table."""
+    return epochs_of_loads(read_batches(spark, path))
+
+
+def read_unbroken_epochs(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_running_epochs` with the empty epochs between a recording's first and last."""
+    occupied = read_running_epochs(spark, path)
+    placed = occupied.withColumn("epoch_start", to_micros("epoch_start"))
+    filled = fill_gaps(placed, RECORDING, "epoch_start", width_of(occupied))
+    start = as_epoch_start(from_micros("epoch_start"), binsize_of(occupied))
+    values = occupied.drop(*_EPOCH).columns
+    return filled.fillna({"n_samples": 0}).select(*RECORDING, start, *values)
 
 
 def upsert_epochs(samples: DataFrame, load: int, output: str, binsize: str = "3min") -> None:
-    """Merge one numbered load into the unbroken epoch series in ``output/epochs``.
+    """Merge one numbered load into the epochs in ``output/epochs``.
 
-    A sample counts once, in whichever loads it is repeated. ``output/seen`` remembers the samples
-    of earlier loads at one bit each.
+    A sample counts once, in whichever loads it is repeated. A load first claims the samples that
+    are new, at one bit each in ``output/seen``, so it finds the same ones when it is run again.
     """
-    epochs = RunningEpochs(samples, f"{output}/epochs", binsize)
-    seen = SeenSamples(samples, f"{output}/seen")
-    with short_lived(samples.sparkSession):
-        seen.admit(samples, lambda rows: epochs.add_unbroken(rows.where("is_new"), load), str(load))
+    epochs, seen = RunningEpochs(samples, f"{output}/epochs", binsize), f"{output}/seen"
+    bits = samples.selectExpr(
+        "*", "shiftright(sample_idx, 6) AS word", "shiftleft(1L, int(sample_idx & 63)) AS bit"
+    )
+    words = bits.groupBy(*_WORD).agg(F.bit_or("bit").alias("claimed"))
+    earlier = read_batches(samples.sparkSession, seen, like=words).join(words, _WORD, "semi")
+    earlier = earlier.groupBy(*_WORD).agg(F.bit_or("claimed").alias("taken"))
+    new = words.join(earlier, _WORD, "left").selectExpr(*_WORD, "claimed & ~nvl(taken, 0) claimed")
+    claims = add_batch(new.where("claimed != 0"), seen, load)
+    claimed = bits.join(claims, _WORD).where("claimed & bit != 0")
+    epochs.add(claimed.dropDuplicates([*_WORD, "bit"]), load)
 
 
 def load_by_delay() -> Column:
@@ -153,4 +96,4 @@ def epoch_table_upsert(spark: SparkSession, study_dir: str) -> DataFrame:
     output = scratch_path(spark, "feed-epochs")
     for load in (1, 2, 3):
         upsert_epochs(deliveries.where(load_by_delay() == load), load, output)
-    return read_running_epochs(spark, f"{output}/epochs")
+    return read_unbroken_epochs(spark, f"{output}/epochs")

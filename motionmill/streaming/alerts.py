@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionmill.functions.bins import clock_width
-from motionmill.functions.clock import MINUTE, duration, floor_to, from_micros, to_micros
+from motionmill.functions.clock import MINUTE, duration, floor_to, to_micros
 from motionmill.operators.epochs import svm_epochs
 from motionmill.operators.ordering import with_nearby
-from motionmill.plans.upsert import RunningEpochs
+from motionmill.plans.upsert import RunningEpochs, epochs_of_loads
 from motionmill.schema import RECORDING
-from motionmill.sources.stored_table import StoredTable, months_of
+from motionmill.sources.batches import add_batch, declare, last_batch, read_batch, read_batches
 from motionmill.streaming.common import start_batches
 from motionmill.workspace import materialise
 
@@ -74,40 +74,38 @@ def start_alerts(
     microseconds past it, or until :func:`finish_alerts`. A sample that comes later still counts
     and can complete a spell, but an alert that was raised is not taken back.
     """
-    spark = samples.sparkSession
+    spark, waiting = samples.sparkSession, f"{output}/waiting"
     epochs = RunningEpochs(samples, f"{output}/epochs", rule.binsize)
-    schema = rule.spells(epochs.table.read()).schema
-    waiting = StoredTable(spark, f"{output}/waiting").declare(schema)
-    StoredTable(spark, f"{output}/alerts").declare(schema, months_of("start_time"))
+    none = declare(inactivity_alerts(samples, rule), f"{output}/alerts")
 
     def handle(batch: DataFrame, number: int) -> None:
-        timed, change = batch.where("sample_time IS NOT NULL"), f"batch-{number}"
+        timed = batch.where("sample_time IS NOT NULL")
         epochs.add(timed, number)
         now = F.max_by("sample_time", "sample_idx") - duration(patience)
         clocks = timed.groupBy(*RECORDING).agg(now.alias("settled_until"))
-
-        def still_waiting(stored: DataFrame) -> DataFrame:
-            spells = _updated(stored, timed, epochs.table, rule).join(clocks, [*RECORDING], "left")
-            is_due = F.expr("coalesce(alert_time <= settled_until, false)")
-            spells = materialise(spells.withColumn("is_due", is_due))
-            _raise(spells.where("is_due"), output, change)
-            return spells.where("NOT is_due")
-
-        waiting.merge(timed, still_waiting, change)
+        earlier = read_batch(spark, waiting, number - 1) if number else none
+        spells = _updated(earlier, timed, read_batches(spark, f"{output}/epochs"), rule)
+        is_due = F.expr("coalesce(alert_time <= settled_until, false)")
+        spells = materialise(spells.join(clocks, [*RECORDING], "left").withColumn("is_due", is_due))
+        _raise(spells.where("is_due"), output, number)
+        add_batch(spells.where("NOT is_due").select(*none.columns), waiting, number)
 
     return start_batches(samples, handle, output, every)
 
 
 def finish_alerts(spark: SparkSession, output: str) -> None:
     """Raise the alerts that still wait, once the feed has ended and its job has stopped."""
-    waiting = StoredTable(spark, f"{output}/waiting")
-    change = f"finish-{waiting.version()}"
-    _raise(waiting.read(), output, change)
-    waiting.merge(waiting.read(), lambda stored: stored.limit(0), change)
+    if (last := last_batch(spark, f"{output}/waiting")) >= 0:
+        _raise(read_batch(spark, f"{output}/waiting", last), output, f"after-{last}")
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that have been raised so far."""
+    return read_batches(spark, f"{output}/alerts")
 
 
 def _updated(
-    waiting: DataFrame, samples: DataFrame, epochs: StoredTable, rule: Inactivity
+    waiting: DataFrame, samples: DataFrame, sums: DataFrame, rule: Inactivity
 ) -> DataFrame:
     """The ``waiting`` spells, with those that new ``samples`` could affect worked out afresh.
 
@@ -124,15 +122,13 @@ def _updated(
         return touched.withColumn("cell", F.explode(F.expr(reach)))
 
     touched = materialise(in_cells(samples, "sample_time").select(*_CELL).distinct())
-    days = F.sequence(*(F.to_date(from_micros(F.col("cell") + end)) for end in (0, length)))
-    stored = epochs.read(near=widened(2).withColumn("epoch_start", F.explode(days)))
-    found = rule.spells(in_cells(stored, "epoch_start").join(widened(2), _CELL, "semi"))
+    nearby = in_cells(sums, "epoch_start").join(widened(2), _CELL, "semi")
+    found = rule.spells(epochs_of_loads(nearby))
     unaffected = in_cells(waiting, "start_time").join(widened(1), _CELL, "anti")
     return unaffected.unionByName(in_cells(found, "start_time").join(widened(1), _CELL, "semi"))
 
 
-def _raise(spells: DataFrame, output: str, change: str) -> None:
-    def with_new(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(spells.select(*stored.columns).join(stored, _SPELL, "anti"))
-
-    StoredTable(spells.sparkSession, f"{output}/alerts").merge(spells, with_new, change)
+def _raise(spells: DataFrame, output: str, batch: int | str) -> None:
+    raised = read_alerts(spells.sparkSession, output)
+    new = spells.join(raised, _SPELL, "anti").select(*raised.columns)
+    add_batch(new, f"{output}/alerts", batch)

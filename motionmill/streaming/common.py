@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from motionmill.functions.clock import MINUTE, micros_between
-from motionmill.plans.upsert import SeenSamples
-from motionmill.workspace import short_lived
+from motionmill.streaming.repeats import with_first_deliveries
+from motionmill.workspace import short_lived, stage
 
 LATE_AFTER = 10 * MINUTE
 
@@ -46,11 +46,10 @@ def start_deliveries(
 ) -> StreamingQuery:
     """:func:`start_batches` with the column ``is_new``, which marks each sample's first delivery.
 
-    There is no horizon: ``output/seen`` knows a repeat however late and in whatever order it comes.
+    A batch is stored first, so that the record of seen samples advances exactly once for it.
     """
-    seen = SeenSamples(deliveries, f"{output}/seen")
 
-    def handle_marked(batch: DataFrame, number: int) -> None:
-        seen.admit(batch, lambda marked: handle(marked, number), f"batch-{number}")
+    def handle_stored(batch: DataFrame, number: int) -> None:
+        handle(stage(batch, "batch"), number)
 
-    return start_batches(deliveries, handle_marked, output, every)
+    return start_batches(with_first_deliveries(deliveries), handle_stored, output, every)

@@ -1,15 +1,13 @@
 """Epochs of recordings that are still arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motionmill.functions.butterworth import Passband
 from motionmill.operators.bandpass import DEFAULT_BAND, bandpass_continued
 from motionmill.plans.upsert import RunningEpochs
 from motionmill.schema import RECORDING
-from motionmill.sources.files import append_once
-from motionmill.sources.stored_table import StoredTable
+from motionmill.sources.batches import add_batch, read_batch
 from motionmill.streaming.common import LATE_AFTER, is_late, start_batches, start_deliveries
 
 
@@ -30,7 +28,7 @@ def start_live_epochs(
     def handle(batch: DataFrame, number: int) -> None:
         samples = batch.where("is_new").drop("is_new")
         epochs.add(samples.where(~is_late(late_after)), number)
-        append_once(samples.where(is_late(late_after)), f"{output}/late", batch=number)
+        add_batch(samples.where(is_late(late_after)), f"{output}/late", number)
 
     return start_deliveries(deliveries, handle, output, every)
 
@@ -45,20 +43,17 @@ def start_filtered_epochs(
     """Keep filtered epochs in ``output/epochs``, equal to those of one pass over each recording.
 
     A recording's samples must come in ``sample_idx`` order from batch to batch. The filter's state
-    lives in a table, not in Spark's state store, which would send a recording's whole share of a
-    batch through one task.
+    is handed on in ``output/states``, a row per recording. Spark's state store would send a
+    recording's whole share of a batch through one task.
     """
-    epochs = RunningEpochs(samples, f"{output}/epochs", binsize)
-    state_schema = samples.select(*RECORDING, F.array(F.lit(0.0)).alias("filter_state")).schema
-    states = StoredTable(samples.sparkSession, f"{output}/states").declare(state_schema)
+    epochs, states = RunningEpochs(samples, f"{output}/epochs", binsize), f"{output}/states"
 
     def handle(batch: DataFrame, number: int) -> None:
-        def advance(stored: DataFrame) -> DataFrame:
-            filtered, reached = bandpass_continued(batch, stored, band)
-            # States are saved last, so that a batch that is run again starts from the same ones.
-            epochs.add(filtered, number, times=batch)
-            return stored.join(reached, [*RECORDING], "anti").unionByName(reached)
-
-        states.merge(batch, advance, f"batch-{number}")
+        earlier = read_batch(batch.sparkSession, states, number - 1)
+        filtered, reached = bandpass_continued(batch, earlier, band)
+        epochs.add(filtered, number)
+        if earlier is not None:
+            reached = reached.unionByName(earlier.join(reached, [*RECORDING], "anti"))
+        add_batch(reached, states, number)
 
     return start_batches(samples, handle, output, every)

@@ -1,17 +1,19 @@
 """Watching live devices: when they sample, and how well their feed works."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motionmill.functions.clock import SECOND, bin_start, duration
+from motionmill.functions.clock import SECOND, bin_start
 from motionmill.functions.sums import means_of_sums, sums
 from motionmill.operators.magnitude import with_svm
 from motionmill.operators.runs import merge_periods
 from motionmill.schema import RECORDING
-from motionmill.sources.stored_table import StoredTable, months_of
+from motionmill.sources.batches import add_batch, declare, read_batches
 from motionmill.streaming.common import LATE_AFTER, is_late, start_deliveries
 
+_COUNTS = ("n_deliveries", "n_samples", "n_late", "n_unusable")
+
 
 def start_sessions(
     deliveries: DataFrame, output: str, pause: int = SECOND, every: str | None = None
@@ -19,71 +21,76 @@ def start_sessions(
     """Keep in ``output/sessions`` the stretches in which each device sampled without a ``pause``.
 
     A sample counts however late it is, and may join two sessions into one. Spark's session window
-    would need a watermark on device time and drop such samples, so the table is the state.
+    would need a watermark on device time and drop such samples. So each batch stores the stretches
+    of its own samples, and :func:`read_sessions` joins them.
     """
 
     def fragments(samples: DataFrame) -> DataFrame:
         # Samples in one cell are less than a pause apart, so they can be summed before a shuffle.
         cells = with_svm(samples).groupBy(*RECORDING, bin_start("sample_time", pause).alias("cell"))
-        return cells.agg(
+        spans = cells.agg(
             F.min("sample_time").alias("start_time"),
             F.max("sample_time").alias("end_time"),
             F.count("*").alias("n_samples"),
             *sums(["svm"]),
-        ).drop("cell")
-
-    def joined(parts: DataFrame) -> DataFrame:
-        totals = dict.fromkeys(["n_samples", "svm_sum", "svm_count"], F.sum)
-        return merge_periods(parts, pause - 1, totals, pause).select("*", *means_of_sums(["svm"]))
-
-    schema = fragments(deliveries).select("*", *means_of_sums(["svm"])).schema
-    sessions = StoredTable(deliveries.sparkSession, f"{output}/sessions")
-    sessions.declare(schema, months_of("end_time"))
+        )
+        return _joined(spans.drop("cell"), pause).withMetadata("start_time", {"pause": pause})
 
     def handle(batch: DataFrame, number: int) -> None:
-        new = batch.where("is_new AND sample_time IS NOT NULL")
-        sessions.merge(
-            new.withColumn("end_time", F.col("sample_time") - duration(pause)),
-            lambda stored: joined(stored.drop("svm").unionByName(fragments(new))),
-            f"batch-{number}",
-            onward=True,
-        )
+        add_batch(fragments(batch.where("is_new")), f"{output}/sessions", number)
 
+    declare(fragments(deliveries), f"{output}/sessions")
     return start_deliveries(deliveries, handle, output, every)
 
 
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """``start_time, end_time, n_samples, svm`` of each session so far, the open ones too."""
+    stored = read_batches(spark, f"{output}/sessions")
+    sessions = _joined(stored, stored.schema["start_time"].metadata["pause"])
+    return sessions.select("*", *means_of_sums(["svm"])).drop("svm_sum", "svm_count")
+
+
 def start_feed_health(
     deliveries: DataFrame, output: str, late_after: int = LATE_AFTER, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per device in ``output/status``: its delivery counts and its newest reading."""
-    counted = {
-        "n_deliveries": F.lit(True),
-        "n_samples": F.col("is_new"),
-        "n_late": F.col("is_new") & is_late(late_after),
-        "n_unusable": F.expr("is_new AND (sample_time IS NULL OR svm IS NULL)"),
-    }
+    """Keep each device's delivery counts and newest reading in ``output/status``."""
+    counted = (
+        F.lit(True),
+        F.col("is_new"),
+        F.col("is_new") & is_late(late_after),
+        F.expr("is_new AND (sample_time IS NULL OR svm IS NULL)"),
+    )
 
     def statuses(batch: DataFrame) -> DataFrame:
-        return with_svm(batch).select(
+        rows = with_svm(batch).select(
             *RECORDING,
-            *(F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()),
+            *(F.when(counts, 1).otherwise(0).alias(name) for name, counts in zip(_COUNTS, counted)),
             F.col("received_at").alias("last_received"),
             F.col("sample_idx").alias("last_idx"),
             F.col("svm").alias("last_svm"),
         )
-
-    def combined(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*RECORDING).agg(
-            *(F.sum(name).alias(name) for name in counted),
-            *(F.max(name).alias(name) for name in ("last_received", "last_idx")),
-            F.max_by("last_svm", "last_idx").alias("last_svm"),
-        )
-
-    schema = combined(statuses(deliveries.withColumn("is_new", F.lit(True)))).schema
-    table = StoredTable(deliveries.sparkSession, f"{output}/status").declare(schema)
+        return _combined(rows)
 
     def handle(batch: DataFrame, number: int) -> None:
-        new = statuses(batch)
-        table.merge(batch, lambda stored: combined(stored.union(new)), f"batch-{number}")
+        add_batch(statuses(batch), f"{output}/status", number)
 
+    declare(statuses(deliveries.withColumn("is_new", F.lit(True))), f"{output}/status")
     return start_deliveries(deliveries, handle, output, every)
+
+
+def read_feed_health(spark: SparkSession, output: str) -> DataFrame:
+    """The current status row of each device."""
+    return _combined(read_batches(spark, f"{output}/status"))
+
+
+def _joined(parts: DataFrame, pause: int) -> DataFrame:
+    totals = dict.fromkeys(["n_samples", "svm_sum", "svm_count"], F.sum)
+    return merge_periods(parts, pause - 1, totals, pause)
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*RECORDING).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(F.max(name).alias(name) for name in ("last_received", "last_idx")),
+        F.max_by("last_svm", "last_idx").alias("last_svm"),
+    )

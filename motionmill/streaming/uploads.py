@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from motionmill.operators.lookup import Lookup
 from motionmill.plans.convert import epochs_of_lines
 from motionmill.plans.preprocess import DEFAULTS, Settings
 from motionmill.refusals import Screened
-from motionmill.schema import EPOCH_VALUES, RECORDING
-from motionmill.sources.files import append_once, read_if_present
+from motionmill.schema import EPOCH_SCHEMA, RECORDING
+from motionmill.sources.batches import add_batch, read_batch, read_batches
+from motionmill.sources.files import read_if_present
 from motionmill.sources.lines import recording_of_file, with_origin
 from motionmill.sources.raw_csv import LINE_SCHEMA, PLAIN, TALLY_SCHEMA, Dialect
-from motionmill.sources.stored_table import StoredTable
 from motionmill.streaming.common import start_batches, watch_folder
-from motionmill.workspace import materialise
 
 
 def start_upload_watch(
@@ -32,25 +30,17 @@ def start_upload_watch(
     that was accepted before or arrives with it. Rejected files are listed in ``output/rejected``
     and do not stop the stream.
     """
-    names = StoredTable(spark, f"{output}/names")
-    names.declare(StructType().add("recording_id", "string"))
 
     def handle(lines: DataFrame, number: int) -> None:
-        files = lines.select("file_key", "source_file").distinct()
-        arrivals = materialise(files.groupBy(recording_of_file()).count())
-
-        def convert(taken: DataFrame) -> DataFrame:
-            epochs, tallies = epochs_of_lines(lines, settings, dialect)
-            claims = arrivals.union(taken.withColumn("count", F.lit(1))).groupBy(*RECORDING)
-            clashes = claims.agg((F.sum("count") > 1).alias("is_name_taken"))
-            judged = tallies.join(clashes, [*RECORDING])
-            rejected = materialise(judged.where("n_bad_lines > 0 OR is_name_taken"))
-            refusals = Lookup(rejected.select(*RECORDING), RECORDING)
-            append_once(refusals.join(epochs, "anti"), f"{output}/epochs", batch=number)
-            append_once(rejected, f"{output}/rejected", batch=number)
-            return taken.union(refusals.join(tallies.select(*RECORDING), "anti"))
-
-        names.merge(arrivals, convert, f"batch-{number}")
+        arrivals = lines.select("file_key", "source_file").distinct().select(recording_of_file())
+        claims = arrivals.union(read_batches(spark, f"{output}/names", like=arrivals))
+        clashes = claims.groupBy(*RECORDING).agg((F.count("*") > 1).alias("is_name_taken"))
+        epochs, tallies = epochs_of_lines(lines, settings, dialect)
+        judged = tallies.join(clashes, [*RECORDING]).where("n_bad_lines > 0 OR is_name_taken")
+        rejected = add_batch(judged, f"{output}/rejected", number)
+        refusals = Lookup(rejected.select(*RECORDING), RECORDING)
+        add_batch(refusals.join(epochs, "anti"), f"{output}/epochs", number)
+        add_batch(refusals.join(tallies.select(*RECORDING), "anti"), f"{output}/names", number)
 
     stream = with_origin(watch_folder(spark, uploads, LINE_SCHEMA, "text"))
     return start_batches(stream, handle, output, every)
@@ -58,10 +48,8 @@ def start_upload_watch(
 
 def read_uploaded(spark: SparkSession, output: str) -> Screened:
     """The epochs that :func:`start_upload_watch` has stored so far, and the files it rejected."""
-    values = ", ".join(f"{name} double" for name in EPOCH_VALUES)
-    epoch_schema = f"recording_id string, epoch_start timestamp_ntz, {values}"
     rejected_schema = f"{TALLY_SCHEMA}, is_name_taken boolean"
-    return Screened(
-        read_if_present(spark, f"{output}/epochs", epoch_schema).drop("batch"),
-        read_if_present(spark, f"{output}/rejected", rejected_schema).drop("batch"),
-    )
+    rejected = read_if_present(spark, f"{output}/rejected", rejected_schema).drop("batch")
+    if read_batch(spark, f"{output}/epochs", 0) is None:
+        return Screened(spark.createDataFrame([], EPOCH_SCHEMA), rejected)
+    return Screened(read_batches(spark, f"{output}/epochs"), rejected)

@@ -1,99 +1,64 @@
 """Tables that change over time: merges, late loads, revisions and served requests."""
 
-from pathlib import Path
-from urllib.parse import urlsplit
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from motionmill import Settings, binsize_of, preprocess
 from motionmill.plans.epoch_tables import zoom_levels
+from motionmill.plans.refresh import RevisableEpochs
 from motionmill.plans.requests import read_served, serve_requests
-from motionmill.plans.revisions import SampleStore, apply_revisions, refresh_epochs, store_epochs
-from motionmill.plans.upsert import read_running_epochs, upsert_epochs
+from motionmill.plans.revisions import SampleStore, apply_revisions
+from motionmill.plans.upsert import RunningEpochs, read_unbroken_epochs, upsert_epochs
 from motionmill.sources import files
-from motionmill.sources.stored_table import StoredTable
+from motionmill.sources.batches import add_batch, read_batch, read_batches
 from motionmill.sources.study import TABLES
 from motionmill.workspace import write_table
 from tests.helpers import assert_same_table, at, frame, rows_of
 
 
-def numbers(spark, *values):
-    return frame(spark, [(1, n) for n in values], "recording_id bigint, n bigint")
+def stop(*_):
+    raise ConnectionError("stopped")
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path)).declare(numbers(spark).schema, "n div 10")
-    stored.append(numbers(spark, 0, 1, 2), "low")
-    stored.append(numbers(spark, 10, 11), "high")
-    return stored
-
-
-def ids(rows):
-    return [number for (number,) in rows_of(rows, "n")]
-
-
-def move_one(spark, table, to=101):
-    moved = F.expr(f"if(recording_id = 1 AND n = 1, {to}, n)")
-    table.merge(numbers(spark, 1), lambda rows: rows.withColumn("n", moved), "move")
-
-
-def test_a_change_neither_reads_nor_rewrites_other_partitions(spark, table):
-    fleet = spark.range(400).selectExpr("2 + id % 20 AS recording_id", "id div 10 AS n")
-    table.append(fleet, "fleet")
-    before = table.read()
-    (own,) = table.read(near=numbers(spark, 1)).inputFiles()
-    others = [Path(urlsplit(file).path) for file in before.inputFiles() if file != own]
-    assert len(others) > 20
-    # The other files are spoiled for the duration of the change, so that reading one would fail.
-    contents = {path: path.read_bytes() for path in others}
-    for path in others:
-        path.write_bytes(b"spoiled")
-    move_one(spark, table)
-    for path, content in contents.items():
-        path.write_bytes(content)
-    assert ids(table.read().where("recording_id = 1")) == [0, 2, 10, 11, 101]
-    assert ids(before.where("recording_id = 1")) == [0, 1, 2, 10, 11]
-    assert table.read().count() == 405
-    assert set(before.inputFiles()) - set(table.read().inputFiles()) == {own}
-
-
-def test_a_change_cannot_overwrite_rows_that_it_has_not_seen(spark, table):
-    with pytest.raises(ValueError, match="did not read"):
-        move_one(spark, table, to=12)
-    assert ids(table.read()) == [0, 1, 2, 10, 11]
-
-
-def test_a_named_change_is_applied_once(spark, table):
-    table.append(numbers(spark, 0, 1, 2), "low")
-    assert ids(table.read()) == [0, 1, 2, 10, 11]
-
-
-def test_a_change_that_stops_midway_is_invisible_and_can_be_retried(spark, table, monkeypatch):
-    def stop(*_):
-        raise ConnectionError("stopped")
+def test_a_batch_appears_whole_and_once_and_touches_no_other(spark, tmp_path, monkeypatch):
+    def stored():
+        return [number for (number,) in rows_of(read_batches(spark, str(tmp_path)))]
 
+    add_batch(spark.range(2), str(tmp_path), "low")
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*")}
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(files, "publish", stop)
-        move_one(spark, table)
-    assert ids(table.read()) == [0, 1, 2, 10, 11]
-    table.append(numbers(spark), "in-between")
-    move_one(spark, table)
-    assert ids(table.read()) == [0, 2, 10, 11, 101]
-    assert table.version() == 5
+        add_batch(spark.range(10, 12), str(tmp_path), 7)
+    assert stored() == [0, 1]
+    for _ in range(2):
+        add_batch(spark.range(10, 12), str(tmp_path), 7)
+    assert stored() == [0, 1, 10, 11]
+    assert {path: path.stat().st_mtime_ns for path in written} == written
 
 
 def test_reading_a_table_that_was_never_stored(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        StoredTable(spark, str(tmp_path)).read()
+        read_batches(spark, f"{tmp_path}/nothing")
+
+
+def test_a_load_that_stopped_keeps_its_samples_from_a_later_one(spark, tmp_path, monkeypatch):
+    samples = frame(spark, [(1, 0, at(0), 0.0, 0.0, 2.0)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(RunningEpochs, "add", stop)
+        upsert_epochs(samples, 1, str(tmp_path))
+    for load in (2, 1):
+        upsert_epochs(samples, load, str(tmp_path))
+    stored = read_unbroken_epochs(spark, f"{tmp_path}/epochs")
+    assert rows_of(stored, "n_samples", "last_load") == [(1, 1)]
 
 
 def test_late_loads_extend_the_series_and_repeats_count_once(spark, tmp_path):
     def load(number, *samples):
         rows = [(1, index, at(seconds), 0.0, 0.0, az) for index, seconds, az in samples]
         upsert_epochs(frame(spark, rows), number, str(tmp_path), "1min")
-        stored = read_running_epochs(spark, f"{tmp_path}/epochs")
+        stored = read_unbroken_epochs(spark, f"{tmp_path}/epochs")
         return rows_of(stored, "epoch_start", "n_samples", "svm", "last_load")
 
     assert load(1, (63, 120, 2.0), (63, 120, 2.0)) == [(at(120), 1, 1.0, 1)]
@@ -126,7 +91,7 @@ def test_revisions_may_arrive_in_any_order_and_more_than_once(spark, tmp_path):
     store.merge(revisions(spark, (1, 1, 0, None), (2, 1, 1, 9.0)), "older")
     store.merge(newer, "newer-again")
     assert rows_of(store.merge(newer, "newer")) == rows_of(report)
-    assert rows_of(store.samples.read(), "sample_idx", "az") == [(0, 3.0), (2, 1.0), (8, 2.0)]
+    assert rows_of(store.read(), "sample_idx", "az") == [(0, 3.0), (2, 1.0), (8, 2.0)]
     assert rows_of(report, "sample_idx", "outcome", "old_svm", "new_svm") == [
         (0, "updated", 0.0, 2.0),
         (1, "deleted", 0.0, None),
@@ -139,16 +104,34 @@ def test_a_refresh_replaces_the_epochs_of_revised_recordings_only(spark, tmp_pat
     samples = frame(spark, [(key, n, at(n), 9.0, 0.0, 1.0) for key in (1, 2, 3) for n in range(4)])
     delete_the_second = [(3, 2, n, None) for n in range(4)]
     corrections = revisions(spark, (1, 1, 0, 9.0), (2, 1, 3, None), *delete_the_second)
-    settings, table = Settings("1s"), StoredTable(spark, str(tmp_path))
-    store_epochs(table, samples, settings)
+    settings = Settings("1s")
+    table = RevisableEpochs(spark, str(tmp_path), settings)
+    table.store(samples)
     expected = preprocess(apply_revisions(samples, corrections), settings)
     expected = expected.withColumn("was_revised", F.col("recording_id") != 3).toArrow()
-    for change in ("once", "twice"):
+    for version in (1, 2):
         # The third recording's samples are not even needed.
-        refresh_epochs(table, samples.where("recording_id != 3"), corrections, change, settings)
+        table.refresh(samples.where("recording_id != 3"), corrections, version)
         assert_same_table(table.read().toArrow(), expected)
     assert len(expected) == 3 + 4
     assert binsize_of(table.read()) == "1s"
+    with pytest.raises(ValueError, match="other settings"):
+        RevisableEpochs(spark, str(tmp_path)).read()
+
+
+@pytest.mark.parametrize("settings", [Settings("7s"), Settings("10s", apply_filter=False)])
+def test_a_refresh_needs_no_block_before_the_first_change(spark, tmp_path, small_blocks, settings):
+    rows = [(1, n, None if n == 70 else at(n), 9 * math.sin(n), 0.0, 1.0) for n in range(100)]
+    samples, table = frame(spark, rows), RevisableEpochs(spark, str(tmp_path), settings)
+    table.store(samples)
+    changes = {70: [(1, 1, 72, 9.0), (2, 1, 99, None)], 84: [(3, 1, 84, None), (4, 1, 130, 5.0)]}
+    for version, (restart, changed) in enumerate(changes.items(), start=1):
+        corrections = revisions(spark, *changed)
+        table.refresh(samples.where(F.col("sample_idx") >= restart), corrections, version)
+        assert rows_of(read_batch(spark, str(tmp_path), version), "first_idx")[0] == (restart,)
+        samples = apply_revisions(samples, corrections)
+    refreshed = table.read().drop("was_revised").toArrow()
+    assert_same_table(refreshed, preprocess(samples, settings).toArrow())
 
 
 def test_a_request_replaces_its_own_output_only(spark, tmp_path):

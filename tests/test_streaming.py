@@ -8,7 +8,6 @@ from motionmill import Settings, preprocess, read_samples
 from motionmill.plans.upsert import read_running_epochs
 from motionmill.schema import DELIVERY_SCHEMA, SAMPLE_SCHEMA
 from motionmill.sources import files
-from motionmill.sources.stored_table import StoredTable
 from motionmill.streaming import alerts, monitoring
 from motionmill.streaming.common import watch_folder
 from motionmill.streaming.epochs import start_filtered_epochs, start_live_epochs
@@ -31,7 +30,14 @@ class Feed:
         self.start(stream, self.output).awaitTermination()
 
     def table(self, name):
-        return StoredTable(self.spark, f"{self.output}/{name}").read()
+        if name == "epochs":
+            return read_running_epochs(self.spark, f"{self.output}/epochs")
+        readers = {
+            "sessions": monitoring.read_sessions,
+            "status": monitoring.read_feed_health,
+            "alerts": alerts.read_alerts,
+        }
+        return readers[name](self.spark, self.output)
 
 
 def delivery(index, seconds, az, received, recording=1):
@@ -54,6 +60,22 @@ def test_live_epochs_skip_repeats_and_set_late_samples_aside(spark, tmp_path):
     assert rows_of(late) == [delivery(2, 2, 9.0, 603)]
 
 
+def test_a_batch_that_is_run_again_finds_the_same_samples_new(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped")
+
+    huge, skipped_hour = 2**62 + 1, 69 * 86400 + 9000
+    rows = [delivery(huge - n, skipped_hour, 2.0 + n, skipped_hour, huge) for n in range(2)]
+    feed = Feed(spark, tmp_path, start_live_epochs)
+    feed.deliver(rows[0])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "publish", stop)
+        feed.deliver(*rows * 6000)
+    feed.deliver(*rows)
+    epochs = rows_of(feed.table("epochs"), "recording_id", "epoch_start", "n_samples", "svm")
+    assert epochs == [(huge, at(skipped_hour), 2, 1.5)]
+
+
 def test_the_filter_goes_on_across_batches_and_a_crash(spark, tmp_path, small_blocks, monkeypatch):
     rows = [
         (key, n, at(4 * n), n % 7 * key, None if n == 9 else 3.0, n % 3)
