@@ -5,29 +5,33 @@ A recording enters the ledger only after its file is complete, so the ledger say
 may skip.
 """
 
+from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.functions.bins import parse_binsize
 from motionmill.functions.butterworth import Passband
 from motionmill.functions.clock import bin_start, from_micros
 from motionmill.functions.magnitude import svm
 from motionmill.functions.sums import added_sums, sums
-from motionmill.operators.bandpass import filter_axes
-from motionmill.operators.epochs import epochs_from_sums
+from motionmill.functions.zones import utc_of_written
+from motionmill.operators.bandpass import filter_axes, with_blocks
 from motionmill.operators.lookup import Lookup
 from motionmill.plans.preprocess import DEFAULTS, Settings, preprocess
-from motionmill.schema import AXES, EPOCH_VALUES, RECORDING
+from motionmill.refusals import log_refusals
+from motionmill.schema import AXES, EPOCH_SCHEMA, EPOCH_VALUES, RECORDING
 from motionmill.sources import files, raw_csv
 from motionmill.sources.epoch_csv import (
     blank_epoch_csv,
     read_epoch_csv,
     read_epoch_lines,
+    require_packing,
+    with_epoch_file,
     write_epoch_csv,
 )
-from motionmill.sources.lines import line_order, list_files, pending_batches, recording_of_file
+from motionmill.sources.lines import line_order, recording_of_file, with_row_ids
+from motionmill.sources.listing import Batch, in_batches, list_recordings
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path, short_lived
@@ -35,8 +39,11 @@ from motionmill.workspace import materialise, scratch_path, short_lived
 _COUNTS = (*raw_csv.TALLY_COLUMNS, "n_epochs")
 LEDGER_SCHEMA = (
     f"{raw_csv.TALLY_SCHEMA}, n_epochs bigint, mean_svm double, "
-    "status string, settings string, converted_at timestamp"
+    "status string, settings string, converted_at timestamp, "
+    "path string, size bigint, packing string, problem string, time_formats array<string>"
 )
+# As a packing: give each epoch file that of its raw file.
+LIKE_SOURCE = "source"
 
 
 def convert_folder(
@@ -45,14 +52,19 @@ def convert_folder(
     output: str,
     settings: Settings = DEFAULTS,
     dialect: Dialect = PLAIN,
+    batch_size: int = 20_000,
+    packing: str | None = None,
 ) -> DataFrame:
     """Convert every file under ``source``, replacing earlier output, and return its ledger rows.
 
-    A file with a malformed line is ``rejected`` and gets no epochs; the others are ``done``. If a
-    recording has no epochs any more, its earlier file is replaced by one with only the header.
+    A file with a malformed line, or an archive with a ``problem``, is ``rejected`` and gets no
+    epochs; the others are ``done``. If a recording has no epochs any more, its earlier file is
+    replaced by one with only the header. ``packing`` is zip, xz, gz, bz2 or ``LIKE_SOURCE``.
     """
-    lines = raw_csv.read_lines(spark, source)
-    return _convert(lines, _listing(lines, output), output, settings, dialect)
+    conversion, listing = _Conversion(settings, dialect, packing), list_recordings(spark, source)
+    for batch in in_batches(listing, batch_size):
+        conversion.run(batch, output)
+    return read_ledger(spark, output).join(listing, [*RECORDING], "semi")
 
 
 def resume_folder(
@@ -63,17 +75,18 @@ def resume_folder(
     dialect: Dialect = PLAIN,
     batch_size: int = 2_000,
     max_batches: int | None = None,
+    packing: str | None = None,
 ) -> DataFrame:
     """Convert the recordings that the ledger lacks for these settings, and return the ledger.
 
-    Progress is saved after every ``batch_size`` recordings. ``max_batches`` ends the run early,
+    Progress is saved after at most ``batch_size`` recordings. ``max_batches`` ends the run early,
     for instance to fit a maintenance window; the next call goes on from there.
     """
-    listing = _listing(raw_csv.read_lines(spark, source), output)
-    finished = read_ledger(spark, output).where(F.col("settings") == _describe(settings, dialect))
-    for paths, batch in islice(pending_batches(listing, finished, batch_size), max_batches):
-        with short_lived(spark):
-            _convert(raw_csv.scan_files(spark, paths), batch, output, settings, dialect)
+    conversion, listing = _Conversion(settings, dialect, packing), list_recordings(spark, source)
+    finished = read_ledger(spark, output).where(F.col("settings") == conversion.describe())
+    pending = listing.join(finished, [*RECORDING], "anti")
+    for batch in islice(in_batches(pending, batch_size), max_batches):
+        conversion.run(batch, output)
     return read_ledger(spark, output)
 
 
@@ -86,6 +99,8 @@ def read_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 def read_converted(spark: SparkSession, output: str) -> DataFrame:
     """The rows of the epoch files that the ledger vouches for, which half-written ones are not."""
+    if not files.exists(spark, f"{output}/epochs"):
+        return spark.createDataFrame([], EPOCH_SCHEMA)
     current = read_ledger(spark, output).where("n_epochs > 0").select(*RECORDING)
     epochs = read_epoch_csv(spark, f"{output}/epochs", EPOCH_VALUES)
     return Lookup(current, RECORDING).join(epochs, "semi")
@@ -99,16 +114,19 @@ def epochs_of_lines(
     The files are read once. Problems are counted beside the sums, and a file's epochs are dropped
     afterwards if it had any.
     """
-    parsed = raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect)
+    parsed = with_row_ids(raw_csv.parse_lines(lines.where(~raw_csv.is_blank()), dialect))
+    if settings.zone:
+        utc = utc_of_written("sample_time", "time_text", settings.zone)
+        parsed = parsed.withColumn("sample_time", utc)
     formats = ["_format"] if "_format" in parsed.columns else []
     index = line_order().alias("sample_idx")
     samples = parsed.select("file_key", "reason", *formats, index, "sample_time", *AXES)
     if settings.apply_filter:
         samples = _filter_lines(samples, settings.band())
-    bins, kind = parse_binsize(settings.binsize), ["reason", *formats, "is_timed"]
+    kind = ["reason", *formats, "is_timed"]
     first_line = F.min("sample_idx").alias("sample_idx")
     # Untimed lines must be counted too, and binning would drop them.
-    cell = bin_start(F.coalesce("sample_time", from_micros(F.lit(0))), bins.cell)
+    cell = bin_start(F.coalesce("sample_time", from_micros(F.lit(0))), settings.cell_width())
     cells = materialise(
         samples.withColumns({"svm": svm(), "is_timed": F.isnotnull("sample_time")})
         .groupBy("file_key", *kind, cell.alias("cell_start"))
@@ -120,64 +138,72 @@ def epochs_of_lines(
     counts = {"n_lines": F.sum("lines"), **raw_csv.problem_counts(F.col("lines"))}
     tallies = marked.groupBy(*RECORDING).agg(*(counts[name].alias(name) for name in counts))
     accepted, _ = raw_csv.drop_rejected(cells.where("is_timed"), tallies)
-    return epochs_from_sums(accepted, bins, EPOCH_VALUES), tallies
+    return settings.epochs_from(accepted, EPOCH_VALUES), tallies
 
 
 def _filter_lines(samples: DataFrame, band: Passband) -> DataFrame:
     """Bad lines form runs of their own, which is cheaper than a reason beside every sample."""
-    filtered = filter_axes(samples.fillna({"reason": ""}), band, ["file_key", "reason"])
+    keys = ["file_key", "reason"]
+    blocked = with_blocks(samples.fillna({"reason": ""}), keys, is_dense=True)
+    filtered = filter_axes(blocked, band, keys)
     return filtered.withColumn("reason", F.expr("nullif(reason, '')"))
 
 
-def _listing(lines: DataFrame, output: str) -> DataFrame:
-    """The files behind ``lines``. After an earlier run, ``has_output`` marks what that wrote."""
-    spark, folder = lines.sparkSession, f"{output}/epochs"
-    if not files.exists(spark, folder):
-        return list_files(lines)
-    earlier = list_files(raw_csv.scan_files(spark, [folder])).select(*RECORDING).distinct()
-    marked = earlier.withColumn("has_output", F.lit(True))
-    return list_files(lines).join(marked, "recording_id", "left")
+@dataclass(frozen=True)
+class _Conversion:
+    """All that decides what becomes of a raw file."""
 
+    settings: Settings
+    dialect: Dialect
+    packing: str | None
 
-def _convert(
-    lines: DataFrame, listing: DataFrame, output: str, settings: Settings, dialect: Dialect
-) -> DataFrame:
-    epochs, tallies = epochs_of_lines(lines, settings, dialect)
-    epochs = materialise(epochs)
-    write_epoch_csv(epochs, f"{output}/epochs")
-    written = epochs.groupBy(*RECORDING).agg(
-        F.count("*").alias("n_epochs"), F.avg("svm").alias("mean_svm")
-    )
-    entries = materialise(
-        listing.select(*RECORDING)
-        .distinct()
-        .join(tallies, "recording_id", "left")
-        .join(written, "recording_id", "left")
-        .fillna(0, _COUNTS)
-        .select(
-            "recording_id",
+    def __post_init__(self) -> None:
+        if self.packing != LIKE_SOURCE:
+            require_packing(self.packing)
+
+    def describe(self) -> str:
+        return f"{self.settings}, {self.dialect}, packing={self.packing}"
+
+    def run(self, batch: Batch, output: str) -> None:
+        """Write the epoch files of a batch, and then its ledger rows."""
+        spark, folder = batch.listing.sparkSession, f"{output}/epochs"
+        is_first = not files.exists(spark, folder)
+        with short_lived(spark):
+            lines, listing = raw_csv.open_batch(batch, self.dialect)
+            log_refusals(listing.where("problem IS NOT NULL").select("path", "problem"), "archives")
+            epochs, tallies = epochs_of_lines(lines, self.settings, self.dialect)
+            epochs = materialise(epochs)
+            if self.packing == LIKE_SOURCE:
+                packings = Lookup(listing.select(*RECORDING, "packing"), RECORDING)
+                write_epoch_csv(packings.join(epochs), folder)
+            else:
+                write_epoch_csv(epochs, folder, packing=self.packing)
+            entries = self._entries(listing, tallies, epochs)
+            if not is_first:
+                emptied = entries.where("n_epochs = 0").select(*RECORDING)
+                blank_epoch_csv(with_epoch_file(emptied, folder), folder)
+            entries.write.parquet(f"{output}/ledger", mode="append")
+
+    def _entries(self, listing: DataFrame, tallies: DataFrame, epochs: DataFrame) -> DataFrame:
+        written = epochs.groupBy(*RECORDING).agg(
+            F.count("*").alias("n_epochs"), F.avg("svm").alias("mean_svm")
+        )
+        counted = listing.join(tallies, [*RECORDING], "left").join(written, [*RECORDING], "left")
+        return counted.fillna(0, _COUNTS).select(
+            *RECORDING,
             *_COUNTS,
             "mean_svm",
-            F.expr("if(n_bad_lines > 0, 'rejected', 'done') AS status"),
-            F.lit(_describe(settings, dialect)).alias("settings"),
+            F.expr("if(n_bad_lines > 0 OR problem IS NOT NULL, 'rejected', 'done') AS status"),
+            F.lit(self.describe()).alias("settings"),
             F.current_timestamp().alias("converted_at"),
+            *listing.drop(*RECORDING).columns,
         )
-    )
-    if "has_output" in listing.columns:
-        emptied = listing.where("has_output").join(entries.where("n_epochs = 0"), "recording_id")
-        blank_epoch_csv(emptied.select(*RECORDING), f"{output}/epochs")
-    entries.write.parquet(f"{output}/ledger", mode="append")
-    return entries
-
-
-def _describe(settings: Settings, dialect: Dialect) -> str:
-    return f"{settings}, {dialect}"
 
 
 def epoch_csv_export(spark: SparkSession, study_dir: str) -> DataFrame:
     """Save the loggers' hourly epochs as one CSV per recording and return the lines as written."""
     samples = read_table(spark, study_dir, "logger_samples").drop("temperature", "lux")
     path = scratch_path(spark, "epoch-files")
-    write_epoch_csv(preprocess(samples, Settings("1h", apply_filter=False)), path)
+    write_epoch_csv(materialise(preprocess(samples, Settings("1h", apply_filter=False))), path)
     lines = read_epoch_lines(spark, path, EPOCH_VALUES)
     return lines.withColumn("recording_id", F.col("recording_id").cast("bigint"))

@@ -5,9 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionmill.refusals import log_refusals
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources import files, raw_csv
-from motionmill.sources.lines import list_files, pending_batches
+from motionmill.sources.listing import in_batches, list_recordings
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.workspace import short_lived
 
@@ -36,14 +37,17 @@ def ingest_folder(
     """Load the recordings under ``source`` that ``output`` lacks, ``batch_size`` per load.
 
     A load writes its accounts last. One that stops before that is run again under the same number
-    and replaces its own partitions, so no line is stored twice.
+    and replaces its own partitions, so no line is stored twice. An archive that cannot be unpacked
+    is logged and gets no account, so that the next call tries it again.
     """
     accounts = _read(spark, output, "accounts")
     next_load = accounts.selectExpr("coalesce(max(load), 0) + 1").first()[0]
-    batches = pending_batches(list_files(raw_csv.read_lines(spark, source)), accounts, batch_size)
-    for load, (paths, listing) in enumerate(batches, start=next_load):
+    pending = list_recordings(spark, source).join(accounts, [*RECORDING], "anti")
+    for load, batch in enumerate(in_batches(pending, batch_size), start=next_load):
         with short_lived(spark):
-            tables = _sort_out(raw_csv.scan_files(spark, paths), listing, dialect)
+            lines, listing = raw_csv.open_batch(batch)
+            log_refusals(listing.where("problem IS NOT NULL").select("path", "problem"), "archives")
+            tables = _sort_out(lines, listing.where("problem IS NULL"), dialect)
             for name, rows in tables._asdict().items():
                 files.append_once(rows, f"{output}/{name}", load=load)
     return read_ingested(spark, output)

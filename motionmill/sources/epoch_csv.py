@@ -1,15 +1,25 @@
 """Epoch files: one CSV per recording, in time order, with the header ``Time,Ax,Ay,Az,SVM``."""
 
+import csv
+import io
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.functions.clock import DAY, MILLISECOND, SECOND, to_micros
-from motionmill.schema import EPOCH_VALUES, RECORDING, require_columns
-from motionmill.session import shuffle_tasks
-from motionmill.sources.files import replacing_partitions
-from motionmill.sources.lines import number_lines, with_origin
+from motionmill.functions.zones import local_text
+from motionmill.operators.lookup import Lookup
+from motionmill.schema import EPOCH_VALUES, RECORDING, quoted, require_columns, require_wall_clock
+from motionmill.session import block_rows, shuffle_tasks
+from motionmill.sources import archives
+from motionmill.sources.files import qualified, replacing_partitions
+from motionmill.sources.joined_files import write_joined
+from motionmill.sources.lines import number_lines, recording_of_file, with_origin
+from motionmill.sources.task_files import entries
+from motionmill.workspace import materialise
 
 # Column names in the header. Further channels keep their own.
 HEADER = {"epoch_start": "Time", "ax": "Ax", "ay": "Ay", "az": "Az", "svm": "SVM"}
@@ -21,27 +31,59 @@ _SHORT_TIMES = {
     SECOND: "yyyy-MM-dd HH:mm:ss",
     MILLISECOND: "yyyy-MM-dd HH:mm:ss.SSS",
 }
+# What Spark escapes in the name of a partition's folder, and its name for a missing value.
+_UNSAFE_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_epoch_csv(epochs: DataFrame, path: str, keys: Sequence[str] = RECORDING) -> None:
+def write_epoch_csv(
+    epochs: DataFrame, path: str, keys: Sequence[str] = RECORDING, packing: str | None = None
+) -> None:
     """Write each recording's epochs as one file under ``path/recording_id=<id>/``.
 
     A recording's new file replaces its earlier one; nothing else under ``path`` is touched. Nulls
-    are empty fields, and numbers keep all their digits.
+    are empty fields, numbers keep all their digits, and zoned times their offset. ``packing`` is
+    zip, xz, gz or bz2; a column of that name chooses it per recording.
+
+    A long or packed file is formatted in parts by many tasks, so none sorts more than a block of
+    one recording. ``epochs`` is read more than once; store it first if it is costly to compute.
     """
     require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
     if not keys:
         raise ValueError("Epoch files are named by a key; add a recording_id to the epochs")
-    values = [name for name in epochs.columns if name not in (*keys, "epoch_start")]
-    full_time = F.to_csv(F.struct("epoch_start"), {"timestampNTZFormat": _FULL_TIME})
-    time = F.left(full_time, F.max(_time_length()).over(Window.partitionBy(*keys)))
-    lines = (
-        epochs.repartition(shuffle_tasks(epochs), *keys)
-        .select(*keys, time.alias("epoch_start"), *values)
-        .withColumnsRenamed(HEADER)
-        .sortWithinPartitions(*keys, HEADER["epoch_start"])
+    require_packing(packing)
+    if "packing" not in epochs.columns:
+        epochs = epochs.withColumn("packing", F.lit(packing).cast("string"))
+    values = [name for name in epochs.columns if name not in (*keys, "epoch_start", "packing")]
+    titles = [HEADER.get(name, name) for name in ("epoch_start", *values)]
+    time, length = _time_text(epochs)
+    layouts = epochs.groupBy(*keys).agg(
+        F.max(length).alias("_length"),
+        F.max("packing").alias("_packing"),
+        ((F.count("*") > block_rows(epochs)) | (F.count("packing") > 0)).alias("_in_parts"),
     )
-    replacing_partitions(lines, *keys).csv(path, header=True)
+    layouts = materialise(layouts)
+    rows = Lookup(layouts, keys).join(epochs)
+    columns = time, *(F.col(quoted(name)) for name in values)
+    fields = [column.alias(title) for column, title in zip(columns, titles, strict=True)]
+
+    whole = rows.where("NOT _in_parts").repartition(shuffle_tasks(epochs), *keys)
+    whole = whole.sortWithinPartitions(*keys, "epoch_start").select(*keys, *fields)
+    replacing_partitions(whole, *keys).csv(path, header=True)
+    if not (joined := layouts.where("_in_parts")).isEmpty():
+        # Spark replaces what each folder held by a header, and the joined file takes its place.
+        blank_epoch_csv(joined.select(*keys), path)
+        placed = _with_folders(joined, path, keys).selectExpr(
+            *keys, "concat_ws('.', folder || '/epochs.csv', _packing) AS path", "file AS stand_in"
+        )
+        lines = rows.where("_in_parts").withColumn("line_text", F.to_csv(F.struct(*fields)))
+        write_joined(lines, materialise(placed), keys, "epoch_start", _header_line(titles))
+
+
+def require_packing(packing: str | None) -> None:
+    """Raise ``ValueError`` unless files can be packed so."""
+    if packing not in (None, *archives.PACKINGS):
+        raise ValueError(f"Packing {packing!r} is none of {', '.join(archives.PACKINGS)}")
 
 
 def blank_epoch_csv(recordings: DataFrame, path: str) -> None:
@@ -50,43 +92,106 @@ def blank_epoch_csv(recordings: DataFrame, path: str) -> None:
     replacing_partitions(header, *recordings.columns).csv(path)
 
 
+def with_epoch_file(recordings: DataFrame, path: str) -> DataFrame:
+    """Those rows of ``recordings``, which are keys, that have a file under ``path``."""
+    placed = _with_folders(recordings, path, recordings.columns)
+    return materialise(placed.where("file IS NOT NULL").select(*recordings.columns))
+
+
 def read_epoch_csv(
     spark: SparkSession, path: str, values: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a folder of epoch files back. ``recording_id`` comes from the paths and is text.
 
-    All files must have the same ``values``, which by default are taken from a header.
+    All files must have the same ``values``, which by default are taken from a header. Zoned times
+    come back as their local clock; :func:`scan_epoch_csv` keeps their offset.
     """
-    values = values or _values_in_header(spark, path)
-    start = F.col("time_text").cast("timestamp_ntz").alias("epoch_start")
-    return _scan(spark, path, values).select(*RECORDING, start, *values)
+    rows = scan_epoch_csv(spark, path, values).withColumnRenamed("time_text", "epoch_start")
+    return rows.withColumn("epoch_start", F.col("epoch_start").cast("timestamp_ntz"))
 
 
-def read_epoch_lines(
+def scan_epoch_csv(
     spark: SparkSession, path: str, values: Sequence[str] | None = None
 ) -> DataFrame:
-    """The data lines as written: ``file_line``, where the header is 1, and ``time_text``."""
-    values = values or _values_in_header(spark, path)
-    numbered, _ = number_lines(with_origin(_scan(spark, path, values)).drop(*RECORDING))
-    return numbered.select(*RECORDING, F.expr("line_idx + 2 AS file_line"), "time_text", *values)
+    """:func:`read_epoch_csv` with each ``time_text`` as it is written."""
+    return _scan(spark, path, values).drop("source_file", "split_start", "file_key")
 
 
-def _values_in_header(spark: SparkSession, path: str) -> Sequence[str]:
-    header = spark.read.text(path).where(F.col("value").startswith(HEADER["epoch_start"])).first()
+def read_epoch_lines(
+    spark: SparkSession, path: str, values: Sequence[str] | None = None
+) -> DataFrame:
+    """The data lines as written: ``file_line``, where the header is 1, and ``time_text``."""
+    numbered, _ = number_lines(_scan(spark, path, values).drop(*RECORDING))
+    fields = map(quoted, numbered.drop(*RECORDING, "line_idx").columns)
+    return numbered.select(*RECORDING, F.expr("line_idx + 2 AS file_line"), *fields)
+
+
+def _scan(spark: SparkSession, path: str, values: Sequence[str] | None) -> DataFrame:
+    """Spark reads plain, gz and bz2 files itself; zip and xz files are unpacked for it."""
+    is_native = ~F.col("_metadata.file_name").rlike(r"\.(zip|xz)\z")
+    listing = spark.read.options(pathGlobFilter="*.{zip,xz}", recursiveFileLookup=True)
+    packed = listing.load(path, "binaryFile")
+    chunks = archives.unpack(packed.withColumn("packing", archives.packing_of("path")))
+    intact = F.expr("nvl2(problem, raise_error(concat('Cannot read ', path)), chunk)")
+    unpacked = archives.lines_of(chunks.withColumn("chunk", intact))
+
+    is_header = F.col("line_text").startswith(HEADER["epoch_start"])
+    if not values:
+        lines = spark.read.text(path, recursiveFileLookup=True).where(is_native).toDF("line_text")
+        values = _values_in(lines.union(unpacked.select("line_text")).where(is_header).first())
+    schema = ", ".join(["time string", *(f"{quoted(name)} double" for name in values)])
+    options = {"header": True, "mode": "FAILFAST", "enforceSchema": False}
+    scan = spark.read.csv(path, f"{schema}, recording_id string", **options).where(is_native)
+    fields = F.from_csv("line_text", schema, {"mode": "FAILFAST"}).alias("fields")
+    parsed = unpacked.where(~is_header).select("*", fields, recording_of_file())
+    rows = with_origin(scan).unionByName(parsed.select("*", "fields.*").drop("line_text", "fields"))
+    others = map(quoted, rows.drop(*RECORDING, "time").columns)
+    return rows.select(*RECORDING, F.col("time").alias("time_text"), *others)
+
+
+def _values_in(header: tuple[str] | None) -> Sequence[str]:
     if header is None:
         return EPOCH_VALUES
     names = {title: name for name, title in HEADER.items()}
-    return [names.get(title, title) for title in header.value.split(",")[1:]]
+    return [names.get(title, title) for title in next(csv.reader(header))[1:]]
 
 
-def _scan(spark: SparkSession, path: str, values: Sequence[str]) -> DataFrame:
-    numbers = (f"`{name}` double" for name in values)
-    schema = ", ".join(["time string", *numbers, "recording_id string"])
-    scan = spark.read.csv(path, schema, header=True, mode="FAILFAST", enforceSchema=False)
-    return scan.withColumnRenamed("time", "time_text")
+def _header_line(titles: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(titles)
+    return line.getvalue()
 
 
-def _time_length() -> Column:
+def _time_text(epochs: DataFrame) -> tuple[Column, Column]:
+    """Each time as text, given the greatest ``_length`` that any in its file needs; and its own."""
+    if zone := epochs.schema["epoch_start"].metadata.get("zone"):
+        return local_text("epoch_start", zone), F.lit(0)
+    require_wall_clock(epochs, "epoch_start", "epochs")
     micros = to_micros("epoch_start")
     fitting = (F.when(micros % unit == 0, len(text)) for unit, text in _SHORT_TIMES.items())
-    return F.coalesce(*fitting, F.lit(len(_FULL_TIME)))
+    full_time = F.to_csv(F.struct("epoch_start"), {"timestampNTZFormat": _FULL_TIME})
+    return F.left(full_time, F.col("_length")), F.coalesce(*fitting, F.lit(len(_FULL_TIME)))
+
+
+def _with_folders(recordings: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Add the ``folder`` that Spark gives each key under ``path``, and a ``file`` in it, if any."""
+    root = qualified(recordings.sparkSession, path)
+
+    def folder_of(values: list[str | None]) -> str:
+        return "/".join([root, *map("{}={}".format, keys, map(_escaped, values))])
+
+    def file_in(folder: str) -> str | None:
+        return max((f"{folder}/{entry.base_name}" for entry in entries(folder)), default=None)
+
+    @F.arrow_udf("folder string, file string")
+    def look_up(key_values: pa.Array) -> pa.Array:
+        folders = list(map(folder_of, key_values.to_pylist()))
+        held = pa.array(map(file_in, folders), pa.string())
+        return pa.StructArray.from_arrays([folders, held], ["folder", "file"])
+
+    place = look_up(F.array(*(F.col(name).cast("string") for name in keys)))
+    return recordings.withColumn("_place", place).select("*", "_place.*").drop("_place")
+
+
+def _escaped(value: str | None) -> str:
+    return re.sub(_UNSAFE_IN_FOLDERS, lambda match: f"%{ord(match[0]):02X}", value or _NO_VALUE)

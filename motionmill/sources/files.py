@@ -1,7 +1,7 @@
 """File operations that the jobs share, on any Hadoop file system."""
 
+import re
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +40,18 @@ def append_once(rows: DataFrame, path: str, **partition: int | str) -> None:
     replacing_partitions(labelled, *partition).parquet(path)
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names, without their folder, of the files that match ``pattern``, from last to first."""
+def matches(spark: SparkSession, pattern: str) -> list[tuple[str, int | None]]:
+    """The qualified path and the size of all that a glob matches. A folder has no size."""
     system, location = _locate(spark, pattern)
-    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
+    return [
+        (found.getPath().toString(), None if found.isDirectory() else found.getLen())
+        for found in system.globStatus(location) or []
+    ]
+
+
+def literal(path: str) -> str:
+    """A path as readers must get it, so as not to take it for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,12 +64,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file, unless the path exists."""
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
-
-
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

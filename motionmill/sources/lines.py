@@ -4,22 +4,19 @@ Each file holds one recording. It is named after it, as in ``P017.csv``, or is t
 folder ``recording_id=P017``, which is how Spark writes a file per key.
 """
 
-import re
-from collections.abc import Iterator, Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import so_far
-from motionmill.sources.files import exists
-from motionmill.workspace import materialise, scratch_path, stage
+from motionmill.workspace import materialise, stage
 
 _SPLIT = ("file_key", "split_start")
 _FOLDER_PREFIX = "recording_id="
 # Spark's row ids count the rows of a task in their low 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+ROW_IN_TASK = (1 << 33) - 1
 # Leaves room for the row counts of any task between two splits, in files of up to 8 TB.
 _PLACES_PER_BYTE = 1 << 20
 
@@ -32,11 +29,24 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return located.withColumn("file_key", _file_key())
 
 
+def with_file_key(listed: DataFrame) -> DataFrame:
+    """Add the ``source_file`` and ``file_key`` that stand for each row's unescaped ``path``."""
+    escaped = listed.withColumn("source_file", F.expr("replace(path, '%', '%25')"))
+    return escaped.withColumn("file_key", _file_key())
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Record each line's place in its task as ``_id``, after which lines may be shuffled."""
+    if "_id" in lines.columns:
+        return lines
+    return lines.withColumn("_id", F.monotonically_increasing_id())
+
+
 def recording_of_file() -> Column:
     """The ``recording_id`` that ``file_key`` stands for, as text. Too slow to use on every line."""
     name = _unescape(F.col("file_key"))
     from_folder = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
-    stem = F.regexp_replace(name, r"\.[^.]+(\.(gz|bz2|zst))?$", "")
+    stem = F.regexp_replace(name, r"\.[^.]+(\.(?i:zip|xz|gz|bz2|zst))?$", "")
     is_folder = name.startswith(_FOLDER_PREFIX)
     return F.when(is_folder, from_folder).otherwise(stem).alias("recording_id")
 
@@ -44,10 +54,9 @@ def recording_of_file() -> Column:
 def line_order() -> Column:
     """A number that rises from line to line in a file, with a hole wherever a new split begins.
 
-    It costs nothing, but holds only within one run of one query, and only before any shuffle.
+    It is made from :func:`with_row_ids` at no cost, and holds only within one run of one query.
     """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return F.col("split_start") * _PLACES_PER_BYTE + row_in_task
+    return F.col("split_start") * _PLACES_PER_BYTE + F.col("_id").bitwiseAND(ROW_IN_TASK)
 
 
 def number_lines(
@@ -63,8 +72,7 @@ def number_lines(
     ``n_lines`` and the counts that ``tallies`` define.
     """
     counts = {"n_lines": F.count("*"), **(tallies or {})}
-    with_ids = lines.drop("source_file").withColumn("_id", F.monotonically_increasing_id())
-    stored = stage(with_ids, "lines")
+    stored = stage(with_row_ids(lines.drop("source_file")), "lines")
     in_order = Window.partitionBy("file_key").orderBy("split_start")
     splits = materialise(
         stored.groupBy(*_SPLIT)
@@ -77,49 +85,6 @@ def number_lines(
     return numbered, splits.groupBy("recording_id").agg(*(F.sum(n).alias(n) for n in counts))
 
 
-def list_files(lines: DataFrame) -> DataFrame:
-    """``source_file`` and ``recording_id`` of the files behind ``lines``, the empty ones too."""
-    # A scan has no row for an empty file. Spark's own listing does, and it stays inside the JVM.
-    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
-    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles())
-    strings = jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
-    listing = listing.selectExpr("replace(value, ':///', ':/') AS source_file")
-    return listing.withColumn("file_key", _file_key()).select("source_file", recording_of_file())
-
-
-def require_one_file_each(lines: DataFrame) -> None:
-    """Raise ``ValueError`` if two files, perhaps in different folders, name the same recording."""
-    recordings = list_files(lines).groupBy("recording_id")
-    ends = recordings.agg(F.min("source_file").alias("one"), F.max("source_file").alias("other"))
-    if clash := ends.where("one != other").first():
-        raise ValueError(f"{clash.one} and {clash.other} both hold recording {clash.recording_id}")
-
-
-def pending_batches(
-    listing: DataFrame, finished: DataFrame, batch_size: int
-) -> Iterator[tuple[list[str], DataFrame]]:
-    """The paths and the listing of ``batch_size`` recordings at a time, but for ``finished`` ones.
-
-    The batches are numbered and stored once, so the cost of each does not grow with the folder.
-    """
-    spark, folder = listing.sparkSession, scratch_path(listing.sparkSession, "batches")
-    place = F.row_number().over(Window.orderBy("recording_id")) - 1
-    pending = listing.join(finished, "recording_id", "anti")
-    numbered = pending.withColumn("batch", F.floor(place / batch_size))
-    numbered.write.parquet(folder, partitionBy="batch")
-    number = 0
-    while exists(spark, path := f"{folder}/batch={number}"):
-        batch = spark.read.schema(pending.schema).parquet(path)
-        yield [_literal_path(row.source_file) for row in batch.collect()], batch
-        number += 1
-
-
-def _literal_path(url: str) -> str:
-    """A listed file as readers take it: without percent escapes, and not to be read as a glob."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url))
-
-
 def _file_key() -> Column:
     """The part of ``source_file`` that names its recording: the folder or the file."""
     folder = F.substring_index(F.substring_index("source_file", "/", -2), "/", 1)

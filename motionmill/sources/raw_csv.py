@@ -7,8 +7,9 @@ uncounted and accepts numbers such as ``1d``, so it could not account for every
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,20 @@ from motionmill.functions.timetext import (
     time_in_format,
 )
 from motionmill.operators.lookup import Lookup
-from motionmill.refusals import Screened, screened
+from motionmill.operators.time_formats import (
+    DETECT,
+    TimeFormat,
+    candidates_of,
+    fitting_formats,
+    time_by_number,
+)
+from motionmill.refusals import Screened, log_refusals, screened
 from motionmill.schema import AXES, RECORDING
-from motionmill.sources.lines import number_lines, require_one_file_each, with_origin
-from motionmill.workspace import materialise
+from motionmill.session import shuffle_tasks
+from motionmill.sources import archives
+from motionmill.sources.lines import number_lines, recording_of_file, with_origin, with_row_ids
+from motionmill.sources.listing import Batch, list_recordings
+from motionmill.workspace import materialise, stage
 
 LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
@@ -37,6 +48,7 @@ RARER_MISSING_TOKENS = (
     *("-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 AUTO = "auto"
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -46,20 +58,41 @@ class Dialect:
     """How a fleet writes its files.
 
     ``time_format`` is ``iso`` (which allows a zone), ``month_first``, ``nanos`` or a Spark datetime
-    pattern. With ``auto``, each file has the known format of its first time. Without it, times must
-    be plain ISO text. If fields may be ``quoted``, an enclosing pair of double quotes is removed.
-    ``padding`` lists the characters that are then trimmed from each field.
+    pattern. With ``auto``, each file has the known format of its first time. With ``detect`` or a
+    tuple of formats, it has the first that fits all its times, which takes one more pass. Without
+    a format, times must be plain ISO text.
+
+    If fields may be ``quoted``, an enclosing pair of double quotes is removed, and with
+    ``quoted_commas`` a comma between them does not end the field. ``padding`` lists the characters
+    that are then trimmed from each field.
     """
 
-    time_format: str | None = None
+    time_format: TimeFormat = None
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     padding: str = " "
     quoted: bool = False
+    quoted_commas: bool = False
+
+    def split(self) -> Column:
+        """The fields of ``line_text``. A fifth one holds the rest of the line."""
+        return F.split("line_text", COMMA_OUTSIDE_QUOTES if self.quoted_commas else ",", 5)
+
+    def field(self, fields: Column, index: int) -> Column:
+        """One of them without quotes and padding, or null if it is absent or a missing token."""
+        text = F.get(fields, index)
+        if self.quoted:
+            inside = F.substring(text, 2, F.length(text) - 2)
+            text = F.when(text.like('"%"'), inside).otherwise(text)
+        # Spark has a much faster path for spaces, which it takes only if no characters are named.
+        text = F.trim(text, None if self.padding == " " else F.lit(self.padding))
+        return F.when(~text.isin(*self.missing_tokens), text)
 
     def with_time(self, lines: DataFrame) -> DataFrame:
         """Add the ``sample_time`` in ``time_text``, which is null if that is not valid here."""
         if self.time_format == AUTO:
             return read_in_any_format(lines, "time_text", KNOWN_FORMATS)
+        if candidates := candidates_of(self.time_format):
+            return lines.withColumn("sample_time", time_by_number("time_text", candidates))
         text = F.col("time_text")
         time = time_in_format(text, self.time_format) if self.time_format else plain_iso_time(text)
         return lines.withColumn("sample_time", time)
@@ -67,23 +100,45 @@ class Dialect:
 
 PLAIN = Dialect()
 MIXED_FLEET = Dialect(AUTO, MISSING_TOKENS + RARER_MISSING_TOKENS, quoted=True)
+MANY_SITES = Dialect(DETECT, MIXED_FLEET.missing_tokens, quoted=True, quoted_commas=True)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every line of a file, a glob or all files under a folder."""
-    try:
-        lines = scan_files(spark, [source])
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"The source does not exist: {source}") from error
-        raise
-    require_one_file_each(lines)
-    return lines
+class RawFiles(NamedTuple):
+    """The ``lines`` of some files, and a row for each of the ``files``.
 
+    Besides the listing's columns, a file has the ``problem`` for which an archive gave no lines,
+    and, where they were to be detected, the ``time_formats`` that fit it.
+    """
 
-def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """:func:`read_lines` for files that were listed and checked before."""
-    return with_origin(spark.read.schema(LINE_SCHEMA).text(paths, recursiveFileLookup=True))
+    lines: DataFrame
+    files: DataFrame
+
+
+def open_folder(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> RawFiles:
+    """A file, a glob or all files under a folder, plain or packed, as one batch."""
+    listing = list_recordings(spark, source)
+    has_archives = listing.where("packing IS NOT NULL").count() > 0
+    return open_batch(Batch(listing, [source], has_archives), dialect)
+
+
+def open_batch(batch: Batch, dialect: Dialect = PLAIN) -> RawFiles:
+    """The files of a batch. Archives are unpacked now, and plain files scanned when needed."""
+    reader = batch.listing.sparkSession.read.schema(LINE_SCHEMA)
+    scan, files = reader.text(batch.plain_paths, recursiveFileLookup=True), batch.listing
+    if batch.has_archives:
+        tasks, is_plain = shuffle_tasks(files), archives.packing_of("_metadata.file_name").isNull()
+        chunks = archives.unpack(files.where("packing IS NOT NULL").repartition(tasks, "path"))
+        chunks = stage(chunks, "chunks")
+        problems = chunks.where("problem IS NOT NULL").select("path", "problem")
+        unpacked = archives.lines_of(Lookup(problems.select("path"), ["path"]).join(chunks, "anti"))
+        lines = with_origin(scan.where(is_plain)).unionByName(unpacked)
+        files = files.join(problems, "path", "left")
+    else:
+        lines, files = with_origin(scan), files.selectExpr("*", "string(NULL) AS problem")
+    if not candidates_of(dialect.time_format):
+        return RawFiles(lines, files.selectExpr("*", "cast(NULL AS array<string>) AS time_formats"))
+    lines, formats = _with_formats(lines, dialect)
+    return RawFiles(lines, files.join(formats, [*RECORDING], "left"))
 
 
 def is_blank() -> Column:
@@ -97,17 +152,10 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
     Fields that are absent or hold a missing token are null. Where formats are found and not given,
     each time's ``_format`` is added too, for :func:`mark_format_changes`.
     """
-    # Spark has a much faster path for spaces, which it takes only if no characters are named.
-    trimmed = None if dialect.padding == " " else F.lit(dialect.padding)
-
-    def field(index: int) -> Column:
-        text = F.get("_fields", index)
-        if dialect.quoted:
-            inside = F.substring(text, 2, F.length(text) - 2)
-            text = F.when(text.like('"%"'), inside).otherwise(text)
-        text = F.trim(text, trimmed)
-        return F.when(~text.isin(*dialect.missing_tokens), text)
-
+    if candidates_of(dialect.time_format) and "format_no" not in lines.columns:
+        lines, _ = _with_formats(lines, dialect)
+    field = partial(dialect.field, F.col("_fields"))
+    time = '(?:"[^"]*+"|[^,])*+' if dialect.quoted_commas else "[^,]*+"
     value = "|".join([_NUMBER, *map(re.escape, dialect.missing_tokens)])
     pad = f"[{re.escape(dialect.padding)}]*+"
     value = f"{pad}(?:{value}){pad}"
@@ -115,11 +163,11 @@ def parse_lines(lines: DataFrame, dialect: Dialect = PLAIN) -> DataFrame:
         value = f'(?:{value}|"{value}")'
     checks = (
         F.size("_fields") > 4,
-        ~F.col("line_text").rlike(rf"\A[^,]*+(?:,{value}){{0,3}}\z"),
+        ~F.col("line_text").rlike(rf"\A{time}(?:,{value}){{0,3}}\z"),
         F.expr("time_text IS NOT NULL AND sample_time IS NULL"),
     )
     axes = {axis: field(index).try_cast("double") for index, axis in enumerate(AXES, start=1)}
-    fields = lines.withColumn("_fields", F.split("line_text", ",", 5))
+    fields = lines.withColumn("_fields", dialect.split())
     timed = dialect.with_time(fields.withColumns({"time_text": field(0), **axes}))
     return timed.withColumn("reason", F.coalesce(*map(F.when, checks, PROBLEMS))).drop("_fields")
 
@@ -157,19 +205,36 @@ def drop_rejected(rows: DataFrame, tallies: DataFrame) -> Screened:
 
 def read_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """The samples of all well-formed files, numbered from 0 by their non-blank lines."""
-    parsed = parse_lines(read_lines(spark, source).where(~is_blank()), dialect)
-    return _accepted_in_order(parsed, "sample_time")
+    raw = open_folder(spark, source)
+    parsed = parse_lines(raw.lines.where(~is_blank()), dialect)
+    return _accepted_in_order(parsed, raw.files, "sample_time")
 
 
 def read_untimed_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """:func:`read_samples` with the time left unchecked, as ``time_text``."""
-    parsed = parse_lines(read_lines(spark, source).where(~is_blank()), dialect)
+    raw = open_folder(spark, source)
+    parsed = parse_lines(raw.lines.where(~is_blank()), dialect)
     lenient = parsed.withColumn("reason", F.nullif("reason", F.lit("bad_time")))
-    return _accepted_in_order(lenient.drop("_format"), "time_text")
+    return _accepted_in_order(lenient.drop("_format"), raw.files, "time_text")
+
+
+def _with_formats(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
+    """The lines with their file's ``format_no``, and each recording's ``time_formats``."""
+    times = lines.select("file_key", dialect.field(dialect.split(), 0).alias("time_text"))
+    candidates = candidates_of(dialect.time_format)
+    formats = materialise(fitting_formats(times, "time_text", ["file_key"], candidates))
+    named = formats.select(recording_of_file(), "time_formats")
+    ambiguous = named.where("size(time_formats) > 1")
+    log_refusals(ambiguous, "files in the first of several formats that fit", verb="Read")
+    numbers = Lookup(formats.drop("time_formats"), ["file_key"])
+    return numbers.join(with_row_ids(lines), "left"), named
 
 
-def _accepted_in_order(parsed: DataFrame, time: str) -> Screened:
+def _accepted_in_order(parsed: DataFrame, files: DataFrame, time: str) -> Screened:
     needed = parsed.drop("line_text", *({"time_text", "sample_time"} - {time}))
     numbered, tallies = number_parsed(needed, problem_counts())
     samples = numbered.selectExpr(*RECORDING, "line_idx AS sample_idx", time, *AXES)
-    return drop_rejected(samples, tallies)
+    unreadable = files.where("problem IS NOT NULL").select(*RECORDING, "problem")
+    log_refusals(unreadable, "archives")
+    kept, malformed = drop_rejected(samples, tallies)
+    return Screened(kept, malformed.unionByName(unreadable, allowMissingColumns=True))
