@@ -31,7 +31,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out sources, or repeat them up to three times, to the weights 1, 2, 3, 1, ..."""
+    """Thin out sources, or repeat them up to three times, to the weights 1, 2, 3, 1, ...
+
+    The mix is made of words, so documents without any go.
+    """
     return mixing.mixed_documents(docs, mixing.plan_mix(docs, mixing.cyclic_weights(docs)))
 
 

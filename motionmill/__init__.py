@@ -17,11 +17,14 @@ from motionmill.operators.magnitude import with_svm
 from motionmill.operators.times import with_wall_clock
 from motionmill.plans.convert import convert_folder, resume_folder
 from motionmill.plans.preprocess import Settings, preprocess
+from motionmill.plans.regrid import import_epoch_files
 from motionmill.session import build_session
 from motionmill.sources.epoch_csv import read_epoch_csv, write_epoch_csv
-from motionmill.sources.raw_csv import MIXED_FLEET, Dialect, read_samples
+from motionmill.sources.raw_csv import MANY_SITES, MIXED_FLEET, Dialect, read_samples
+from motionmill.sources.sample_table import store_samples
 
 __all__ = [
+    "MANY_SITES",
     "MIXED_FLEET",
     "Dialect",
     "Passband",
@@ -34,10 +37,12 @@ __all__ = [
     "draw_charts",
     "epoch_means",
     "filter_axes",
+    "import_epoch_files",
     "preprocess",
     "read_epoch_csv",
     "read_samples",
     "resume_folder",
+    "store_samples",
     "with_svm",
     "with_wall_clock",
     "write_charts",

@@ -1,6 +1,6 @@
 """A line chart of ``svm`` over time for every recording, as SVG.
 
-A series is reduced to four values per column of pixels first, so the size of a chart does not
+A series is reduced to four values per column of pixels first, so the size of a line does not
 depend on the length of its recording, and thousands of charts are drawn in parallel.
 """
 
@@ -15,8 +15,6 @@ from motionmill.sources.files import replacing_partitions
 from motionmill.workspace import scratch_path
 
 WIDTH, HEIGHT = 800, 300
-# As many upright labels as fit side by side.
-MAX_TICKS = 100
 
 # The blanks take the line, the top of the scale, and the ticks.
 _PAGE = (
@@ -35,11 +33,11 @@ _TICK = (
 )
 
 
-def draw_charts(epochs: DataFrame, max_ticks: int | None = MAX_TICKS) -> DataFrame:
+def draw_charts(epochs: DataFrame, max_ticks: int | None = None) -> DataFrame:
     """One ``svg`` per recording, from epochs of any bin size. Empty epochs break the line.
 
-    Every 10th point has a tick, or every 100th from 1,000 points on, unless that would give more
-    than ``max_ticks``.
+    Every 10th point has a tick, or every 100th from 1,000 points on. To keep a long axis legible,
+    ``max_ticks`` thins them out; about 100 labels fit side by side.
     """
     return _draw(with_ticks(scaled_points(epochs), max_ticks))
 

@@ -12,13 +12,16 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from motionmill.analysis.drawing import MAX_TICKS, draw_charts, write_charts
-from motionmill.plans.convert import convert_folder, resume_folder
+from motionmill.analysis.drawing import draw_charts, write_charts
+from motionmill.plans.convert import LIKE_SOURCE, convert_folder, resume_folder
 from motionmill.plans.ingest import ingest_folder
 from motionmill.plans.preprocess import DEFAULTS, Settings
+from motionmill.plans.regrid import import_epoch_files
 from motionmill.session import build_session
+from motionmill.sources.archives import PACKINGS
 from motionmill.sources.epoch_csv import read_epoch_csv
 from motionmill.sources.raw_csv import MIXED_FLEET, Dialect
+from motionmill.sources.sample_table import store_samples
 from motionmill.streaming.uploads import start_upload_watch
 
 logger = logging.getLogger("motionmill")
@@ -27,7 +30,8 @@ logger = logging.getLogger("motionmill")
 def convert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn raw CSV files into one epoch CSV per recording."""
     job = resume_folder if options.resume else convert_folder
-    ledger = job(spark, options.source, options.output, _settings(options), _dialect(options))
+    settings, dialect = _settings(options), _dialect(options)
+    ledger = job(spark, options.source, options.output, settings, dialect, packing=options.packing)
     counts = dict(ledger.groupBy("status").count().take(2))
     logger.info("%d files done, %d rejected", counts.get("done", 0), counts.get("rejected", 0))
     return int("rejected" in counts)
@@ -43,13 +47,21 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw CSV files into Parquet, with malformed lines in a quarantine table."""
-    ingest_folder(spark, options.source, options.output, _dialect(options))
+    stored = ingest_folder(spark, options.source, options.output, _dialect(options))
+    if options.table:
+        store_samples(stored.samples.drop("load"), options.table)
+
+
+def gather(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring epoch CSV files of any bin sizes onto one grid, as a Parquet table."""
+    _, refused = import_epoch_files(spark, options.source, options.output, options.binsize)
+    return int(not refused.isEmpty())
 
 
 def chart(spark: SparkSession, options: argparse.Namespace) -> None:
     """Draw a line chart for each recording in a folder of epoch CSV files."""
     epochs = read_epoch_csv(spark, options.source)
-    write_charts(draw_charts(epochs, options.max_ticks or None), options.output)
+    write_charts(draw_charts(epochs, options.max_ticks), options.output)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motionmill", description=__doc__)
     jobs = parser.add_subparsers(required=True)
     commands = {}
-    for job in (convert, watch, ingest, chart, report):
+    for job in (convert, watch, ingest, gather, chart, report):
         commands[job] = command = jobs.add_parser(job.__name__, help=job.__doc__)
         command.set_defaults(job=job)
         if job is report:
@@ -89,14 +101,18 @@ def _parser() -> argparse.ArgumentParser:
     for job in (convert, watch):
         _add_settings(commands[job])
     commands[convert].add_argument("--resume", action="store_true", help="skip finished files")
-    commands[chart].add_argument("--max-ticks", type=int, default=MAX_TICKS, help="0 for no limit")
+    commands[convert].add_argument("--packing", choices=[*PACKINGS, LIKE_SOURCE])
+    commands[ingest].add_argument("--table", help="also save the samples as this bucketed table")
+    commands[gather].add_argument("--binsize", default="1h", help="default %(default)s")
+    commands[chart].add_argument("--max-ticks", type=int, help="thin the ticks out to so many")
     commands[watch].add_argument("--every", help="keep watching, with a batch every '1 minute'")
     return parser
 
 
 def _add_dialect(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--time-format", help="auto, iso, month_first, nanos or a pattern")
+    command.add_argument("--time-format", help="auto, detect, iso, month_first, nanos or a pattern")
     command.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
+    command.add_argument("--quoted-commas", action="store_true", help="and hold commas there")
     command.add_argument("--missing", action="append", default=[], help="a further missing token")
     command.add_argument("--mixed-fleet", action="store_true", help="auto, quoted, all tokens")
 
@@ -106,13 +122,15 @@ def _dialect(options: argparse.Namespace) -> Dialect:
     return Dialect(
         options.time_format or base.time_format,
         (*base.missing_tokens, *options.missing),
-        quoted=options.quoted or base.quoted,
+        quoted=options.quoted or options.quoted_commas or base.quoted,
+        quoted_commas=options.quoted_commas,
     )
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--binsize", default=DEFAULTS.binsize, help="default %(default)s")
     command.add_argument("--no-filter", dest="apply_filter", action="store_false")
+    command.add_argument("--zone", help="bin by this zone's clock, such as Europe/Berlin")
     for name in ("sample_rate", "low_cutoff", "high_cutoff"):
         flag, default = f"--{name.replace('_', '-')}", getattr(DEFAULTS, name)
         command.add_argument(flag, type=float, default=default, help="default %(default)s Hz")
