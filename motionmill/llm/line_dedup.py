@@ -3,66 +3,78 @@
 A line that occurs once in the corpus ends every repeat, so documents are reduced to their
 *stretches* of repeated lines, and equal stretches to the first of them. In the suffix array of the
 stretches, the occurrences of a repeated run are neighbours: an interval whose common prefixes are
-all long enough. The earliest occurrence in each interval stays.
+all long enough. The deepest interval in which a suffix is not the earliest gives the longest run
+that starts there and has come before. Of those, the ones that no other contains are deleted.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionmill.llm.corpus import beside_findings, named_texts, read_table, unpacked
-from motionmill.llm.numbering import number_blocks, with_total_before
-from motionmill.llm.spans import cut_list, merge_spans, without_cuts
+from motionmill.llm.intervals import longest_earlier_copies
+from motionmill.llm.spans import cut_list, without_cuts
 from motionmill.llm.suffix_array import suffix_array
-from motionmill.operators.ordering import Ordering
+from motionmill.operators.ordering import before
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
 _WHITE_SPACE = " \t\v\f\r"
 
 
 def repeated_line_runs(documents: DataFrame, min_lines: int = 1) -> DataFrame:
-    """``doc_id, start, stop``: the ranges of lines that repeat what came earlier in the corpus.
+    """The maximal runs of at least ``min_lines`` lines that also start earlier in the corpus.
 
-    A line is in such a range if it is one of at least ``min_lines`` consecutive lines that also
-    start at an earlier place, in a document with a smaller id or in the same one. Lines end at
-    ``\\n``, count from 0, and are compared by a 64-bit hash without outer white space. Blank lines
-    neither count nor interrupt a run, and go if the lines on both sides do. The first occurrence
-    of a line is never in a range.
+    Returns ``doc_id, start, stop, n_lines``, and the ``source_doc_id, source_start`` of one earlier
+    occurrence: in a document with a smaller id, or in the same one. No run lies inside another, but
+    runs from different sources may overlap. Lines end at ``\\n``, count from 0, and are compared by
+    a 64-bit hash without outer white space. Blank lines neither count in ``n_lines`` nor interrupt
+    a run; ``ordinal`` is the run's start without them. A line's first occurrence is in no run.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line")
     path = scratch_path(documents.sparkSession, "line-runs")
     with short_lived(documents.sparkSession):
         stretches = stage(_stretches(named_texts(documents), min_lines), "stretches")
-        place = F.struct("doc_id", F.col("lines")[0].alias("line"))
-        firsts = stretches.groupBy("digest").agg(F.min_by("sequence", place).alias("sequence"))
-        firsts = firsts.select("sequence", F.lit(True).alias("is_first"))
-        stretches = stage(stretches.join(firsts, "sequence", "left"), "marked-stretches")
-        originals, copies = stretches.where("is_first"), stretches.where("is_first IS NULL")
-
-        suffixes = suffix_array(originals.select("sequence", "symbols"))
-        suffixes = suffixes.join(originals.select("sequence", place.alias("stretch")), "sequence")
-        suffixes = suffixes.withColumn("place", F.struct("stretch", "offset")).drop("stretch")
-        runs = merge_spans(_later_copies(stage(suffixes, "suffix-array"), min_lines), "sequence")
-        whole = copies.withColumns({"start": F.lit(0), "stop": F.size("lines")})
-        spans = originals.join(runs, "sequence").unionByName(whole)
-        ends = "lines[start] AS start", "lines[stop - 1] + 1 AS stop"
-        in_lines = spans.selectExpr("doc_id", *ends)
-        return write_table(in_lines, path)
+        first = F.min(F.struct("doc_id", F.col("lines")[0].alias("line"), "sequence"))
+        firsts = stretches.groupBy("digest").agg(first.alias("source"))
+        stretches = stage(stretches.join(firsts, "digest"), "marked-stretches")
+        originals = stretches.where("sequence = source.sequence").drop("source")
+        copies = stretches.where("sequence != source.sequence")
+
+        runs = _maximal_runs(originals).where(F.col("shared") >= min_lines)
+        whole = copies.withColumns({"offset": F.lit(0), "shared": F.size("lines")})
+        columns = [
+            "doc_id",
+            "lines[offset] AS start",
+            "lines[offset + shared - 1] + 1 AS stop",
+            "shared AS n_lines",
+            "source.doc_id AS source_doc_id",
+            "source.line AS source_start",
+            "ordinal + offset AS ordinal",
+        ]
+        in_lines = originals.join(runs, "sequence").selectExpr(*columns)
+        return write_table(in_lines.union(whole.selectExpr(*columns)), path)
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame:
-    """Cut the :func:`repeated_line_runs` out of ``text``; add ``n_runs`` and ``n_lines_removed``.
+    """Cut the :func:`repeated_line_runs` out of ``text``; add ``n_runs, n_lines_removed, runs``.
 
-    Every row comes back, if need be with an empty text. Null and empty texts stay as they are.
-    Null and repeated ids and extra columns follow :mod:`motionmill.llm.corpus`.
+    Blank lines go if the lines on both sides do. Every row comes back, if need be with an empty
+    text. Null and empty texts stay as they are. Null and repeated ids and extra columns follow
+    :mod:`motionmill.llm.corpus`.
     """
-    runs = repeated_line_runs(documents, min_lines).groupBy("doc_id")
-    cuts = runs.agg(cut_list(), F.count("*").alias("runs"), F.expr("sum(stop - start) AS removed"))
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    meets_next = F.lead("ordinal").over(in_order) <= F.col("ordinal") + F.col("n_lines")
+    cut_stop = F.when(meets_next, F.lead("start").over(in_order)).otherwise(F.col("stop"))
+    run = F.struct("start", "stop", "n_lines", "source_doc_id", "source_start")
+    spans = repeated_line_runs(documents, min_lines).withColumns({"run": run, "stop": cut_stop})
+    listed = F.sort_array(F.collect_list("run")).alias("runs")
+    cuts = spans.groupBy("doc_id").agg(cut_list(), listed, F.expr("sum(stop - start) AS removed"))
     rows = beside_findings(documents, cuts)
     rows = rows.withColumn("lines", F.when(F.isnotnull("cuts"), F.split("document.text", "\n")))
     text = F.coalesce(F.array_join(without_cuts("lines"), "\n"), "document.text")
-    counts = {"n_runs": F.zeroifnull("runs"), "n_lines_removed": F.zeroifnull("removed")}
-    return unpacked(rows, {"text": text, **counts})
+    runs = F.coalesce("runs", F.array())
+    counts = {"n_runs": F.size(runs).cast("long"), "n_lines_removed": F.zeroifnull("removed")}
+    return unpacked(rows, {"text": text, **counts, "runs": runs})
 
 
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -86,11 +98,12 @@ def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
         lines.join(repeated, "symbol", "semi")
         .withColumn("skipped", skipped)
         .groupBy("doc_id", "skipped")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol"))).alias("run"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "symbol", "ordinal"))).alias("run"))
         .where(F.size("run") >= min_lines)
         .selectExpr(
             "monotonically_increasing_id() AS sequence",
             "doc_id",
+            "run[0].ordinal AS ordinal",
             "run.number AS lines",
             "run.symbol AS symbols",
             "unhex(md5(to_json(run.symbol))) AS digest",
@@ -98,20 +111,15 @@ def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """``sequence, start, stop`` of each occurrence of an interval's run, except the earliest.
-
-    ``suffixes`` also has each suffix's ``place`` in the corpus.
-    """
-    in_order = Ordering([], "position", number_blocks(suffixes, "position", suffixes.count()))
-    rows = suffixes.where(F.col("length") >= min_lines)
-    rows = rows.withColumn("opens", (F.col("lcp") < min_lines).cast("int"))
-    rows = with_total_before(rows, in_order, "opens", "interval")
-    rows = stage(rows.withColumn("interval", F.col("interval") + F.col("opens")), "intervals")
-    intervals = rows.groupBy("interval").agg(
-        F.min("place").alias("earliest"), F.expr("min(if(opens = 0, lcp, NULL))").alias("depth")
-    )
-    copies = rows.join(stage(intervals.where("depth IS NOT NULL"), "repeats"), "interval")
-    return copies.where("place != earliest").selectExpr(
-        "sequence", "offset AS start", "offset + depth AS stop"
-    )
+def _maximal_runs(stretches: DataFrame) -> DataFrame:
+    """``sequence, offset, shared, source`` of the copies that reach past all before them."""
+    suffixes = suffix_array(stretches.select("sequence", "symbols"))
+    lines = stretches.selectExpr("sequence", "doc_id", "posexplode(lines) AS (offset, line)")
+    place = F.struct("doc_id", "line", "sequence", "offset")
+    suffixes = suffixes.join(lines, ["sequence", "offset"]).withColumn("place", place)
+    copies = longest_earlier_copies(stage(suffixes.drop(*lines.columns), "suffix-array"))
+    copies = copies.select("place.sequence", "place.offset", "shared", "source")
+    end = F.col("offset") + F.col("shared")
+    earlier = before(Window.partitionBy("sequence").orderBy("offset"))
+    marked = copies.withColumn("is_maximal", end > F.zeroifnull(F.max(end).over(earlier)))
+    return marked.where("is_maximal").drop("is_maximal")

@@ -18,9 +18,9 @@ from motionmill.workspace import stage
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """Sort all suffixes of the rows ``sequence, symbols``: a unique id and an array of hashes.
 
-    Returns ``position, sequence, offset, length, lcp``. Positions count from 0, and ``lcp`` is the
-    number of symbols that a suffix shares with the one before it. A suffix ends with its sequence
-    and sorts before its own extensions.
+    Returns ``position, sequence, offset, symbol, lcp``. Positions count from 0, ``symbol`` is the
+    first, and ``lcp`` is the number of symbols that a suffix shares with the one before it. A
+    suffix ends with its sequence and sorts before its own extensions.
     """
     suffixes = sequences.selectExpr("*", "posexplode(symbols) AS (offset, symbol)").selectExpr(
         "sequence",
@@ -105,4 +105,4 @@ def _with_lcp(suffixes: DataFrame) -> DataFrame:
     along = so_far(Window.partitionBy("sequence").orderBy("offset"))
     lcp = F.max(F.col("offset") + F.zeroifnull("known")).over(along) - F.col("offset")
     joined = suffixes.join(known, ["sequence", "offset"], "left")
-    return joined.select("position", "sequence", "offset", "length", lcp.alias("lcp"))
+    return joined.select("position", "sequence", "offset", "symbol", lcp.alias("lcp"))

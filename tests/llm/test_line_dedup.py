@@ -7,7 +7,7 @@ from os.path import commonprefix
 import pytest
 
 from motionmill.llm.corpus import read_table
-from motionmill.llm.line_dedup import line_dedup, remove_repeated_lines
+from motionmill.llm.line_dedup import line_dedup, remove_repeated_lines, repeated_line_runs
 from motionmill.llm.suffix_array import suffix_array
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, in_order
 
@@ -44,6 +44,24 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     assert [lcp for *_, lcp in rows] == [len(commonprefix(pair)) for pair in neighbours]
 
 
+def test_maximal_runs_equal_a_comparison_of_all_places(spark):
+    draw = random.Random(0)
+    pages = ["".join(draw.choices("abc", k=draw.randint(1, 14))) for _ in range(25)]
+    pages += ["a" * 15, pages[3], f"x{pages[4]}y{pages[5][1:]}"]
+    places = [(doc_id, at) for doc_id, page in enumerate(pages) for at in range(len(page))]
+    expected, reached = [], None
+    for number, (doc_id, at) in enumerate(places):
+        shared = (commonprefix([pages[doc_id][at:], pages[n][k:]]) for n, k in places[:number])
+        if (length := max(map(len, shared), default=0)) and reached != (doc_id, at + length):
+            expected.append((doc_id, at, at + length, length))
+            reached = doc_id, at + length
+    runs = bag(repeated_line_runs(corpus(spark, enumerate(map("\n".join, pages)))))
+    assert [run[:4] for run in runs] == expected
+    for doc_id, start, stop, _, source, source_start, _ in runs:
+        assert (source, source_start) < (doc_id, start)
+        assert pages[source].startswith(pages[doc_id][start:stop], source_start)
+
+
 def test_the_given_corpus(spark, study, given_texts):
     expected = by_seen_windows(given_texts, 1)
     assert bag(line_dedup(spark, study), "doc_id", "text", "n_lines_removed") == expected
