@@ -1,5 +1,6 @@
 """Archives: exact round trips, the file format, and reading single frames."""
 
+import hashlib
 import io
 
 import pytest
@@ -25,6 +26,18 @@ def test_the_given_pages(spark, study, corpus_sql):
     assert_same_table(archived_pages(spark, study).toArrow(), corpus_sql(ARCHIVED_PAGES_SQL))
 
 
+def test_the_report_on_equal_payloads(spark, tmp_path):
+    pages = [(1, None, None), (2, "x" * 99, None), (3, "x" * 99, None), (4, "é" * 50, None)]
+    pages += [(page_id, "é" * 50, 4) for page_id in (5, 6)]
+    rows = [(page_id, None, html) for page_id, html, _ in pages]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert bag(archived_pages(spark, str(tmp_path)), *columns) == [
+        (n, len(raw), hashlib.sha256(raw).hexdigest(), "revisit" if first else "response", first)
+        for n, raw, first in ((n, (html or "").encode(), first) for n, html, first in pages)
+    ]
+
+
 def test_odd_pages_come_back_exactly(spark, tmp_path, no_broadcasts):
     # A page that imitates the end of a record, and a url that tries to add a field; both made up.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
