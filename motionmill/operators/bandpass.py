@@ -233,7 +233,7 @@ def _pack(
     rows, block = rows.withColumnRenamed("sample_block", "_block"), [*keys, "_block"]
     is_placed = F.least(*map(F.isnotnull, (*block, "sample_idx")))
     failure = F.raise_error("Cannot filter samples with a null key or index")
-    lists["sample_idx"] = F.when(is_placed, index).otherwise(failure)
+    rows = rows.withColumn("sample_idx", F.when(is_placed, index).otherwise(failure))
     packed = (F.collect_list(value).alias(name) for name, value in lists.items())
     return rows.groupBy(*block).agg(F.max("sample_group").alias("_group"), *packed)
 
