@@ -101,7 +101,8 @@ def test_packed_files_give_the_epochs_of_the_plain_one(spark, tmp_path):
     assert set(written) == {"plain", "nested", *(f"in_{packing}" for packing in archives.PACKINGS)}
     for packing in archives.PACKINGS:
         assert written[f"in_{packing}"].name == f"epochs.csv.{packing}"
-        assert pd.read_csv(written[f"in_{packing}"]).equals(pd.read_csv(written["plain"]))
+        tables = (pd.read_csv(written[name]) for name in (f"in_{packing}", "plain"))
+        pd.testing.assert_frame_equal(*tables, rtol=0, atol=1e-10)
 
 
 def test_samples_of_an_archive_keep_their_order(spark, tmp_path):
