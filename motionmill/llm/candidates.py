@@ -20,6 +20,7 @@ import pyarrow as pa
 from motionmill.llm.chaining import Match, chains, outline
 from motionmill.llm.parcels import by_bucket, unpack
 from motionmill.llm.seeds import MATCH, Likeness
+from motionmill.llm.words import scramble
 
 CANDIDATES = (
     "doc_id long, source_doc_id long, chains array<array<array<long>>>, start int, stop int"
@@ -80,14 +81,10 @@ def find_candidates(
         yield pa.RecordBatch.from_pylist([*_chained(matches, likeness), *mosaics], _SCHEMA)
 
 
-def _pairs(matches: np.ndarray) -> np.ndarray:
-    doc, source = (pd.factorize(matches[name])[0] for name in ("doc", "source"))
-    return pd.factorize(doc << 32 | source)[0]
-
-
 def _diagonals(matches: np.ndarray) -> np.ndarray:
     """One number for the pair and the offset of each match, which rises with the offset."""
-    return (_pairs(matches) << 33) + matches["there"] - matches["here"]
+    pair, _ = pd.factorize(scramble(matches["doc"].astype("u8")) + matches["source"].astype("u8"))
+    return (pair << 33) + matches["there"] - matches["here"]
 
 
 def _fused(matches: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ method with an X-drop of Zhang, Schwartz, Wagner and Miller (JCB 2000).
 """
 
 import heapq
+import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
@@ -121,11 +122,9 @@ def may_align(
     if reach <= 0:
         return True
     near = ours[max(span.start - reach, 0) : span.stop + reach].tolist()
-    places, unmatched = _places(near), -1
-    for word in theirs[max(span.source_start - reach, 0) : span.source_stop + reach].tolist():
-        hits = unmatched & places.get(word, 0)
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    return (~unmatched).bit_count() / min_words >= identity
+    other = theirs[max(span.source_start - reach, 0) : span.source_stop + reach].tolist()
+    *_, matched = _common_subsequences(near, other)
+    return matched.bit_count() / min_words >= identity
 
 
 def align(
@@ -171,8 +170,14 @@ def align(
             parts += [(split + 1, last), (first, split)]
             continue
         behind = len(ours) - start, len(theirs) - source_start
-        lefts = _extensions(*backward, *behind, penalty, patience)
-        rights = _extensions(*forward, stop, source_stop, penalty, patience)
+        is_passage = core.meets(min_words, identity)
+        lefts, rights = (
+            [(0, 0, 0)] if is_passage and not _may_pay(*end) else _extensions(*end)
+            for end in (
+                (*backward, *behind, penalty, patience),
+                (*forward, stop, source_stop, penalty, patience),
+            )
+        )
         choices = (
             Alignment(
                 start - left[0],
@@ -194,10 +199,10 @@ def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator
 
     Offsets that the caller deletes are not followed further.
     """
-    front = {there - here: here}
+    front, our_end, their_end = {there - here: here}, len(ours), len(theirs)
     while front:
         for shift, place in front.items():
-            limit = min(len(ours), len(theirs) - shift)
+            limit = their_end - shift if their_end - shift < our_end else our_end
             while place < limit and ours[place] == theirs[place + shift]:
                 place += 1
             front[shift] = place
@@ -205,7 +210,7 @@ def _wavefronts(ours: _Words, theirs: _Words, here: int, there: int) -> Iterator
         moves, front = front, {}
         for shift, place in moves.items():
             for to, reached in ((shift, place + 1), (shift - 1, place + 1), (shift + 1, place)):
-                if front.get(to, -1) < reached <= min(len(ours), len(theirs) - to):
+                if front.get(to, -1) < reached <= our_end and reached + to <= their_end:
                     front[to] = reached
 
 
@@ -217,6 +222,33 @@ def _places(words: _Words) -> dict[int, int]:
     return places
 
 
+def _common_subsequences(ours: _Words, theirs: _Words) -> Iterator[int]:
+    """For each prefix of ``theirs``, a bit wherever in ``ours`` their common subsequence grows."""
+    places, unmatched = _places(ours), -1
+    for word in theirs:
+        hits = unmatched & places.get(word, 0)
+        unmatched = (unmatched + hits) | (unmatched - hits)
+        yield ~unmatched
+
+
+def _may_pay(
+    ours: _Words, theirs: _Words, here: int, there: int, penalty: float, patience: int
+) -> bool:
+    """Whether one of the :func:`_extensions` could gain more words than half its penalties.
+
+    Most passages are followed by unrelated words, which a bound on the equal ones shows cheaply.
+    """
+    horizon = math.ceil((penalty + 2) * patience) + 1
+    beyond = ours[here : here + horizon], theirs[there : there + horizon]
+    for length, matched in enumerate(_common_subsequences(*beyond), start=1):
+        spare = math.floor(round(2 * length / penalty, 6))
+        if (matched & (1 << length + spare) - 1).bit_count() >= length - spare:
+            return True
+        if length - penalty * (length - matched.bit_count()) < -(patience + 1) * penalty:
+            break
+    return False
+
+
 def _distance(ours: _Words, theirs: _Words) -> int:
     """The edit distance. A column of its table is kept as the places where it rises and falls."""
     if min(len(ours), len(theirs)) == 0:

@@ -4,7 +4,7 @@ A Spark row costs about a microsecond and some 40 bytes to shuffle, too much to
 of a corpus. So a task packs its records for each bucket into one compressed *parcel*.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -28,6 +28,11 @@ def records(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return result
 
 
+def concatenated(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Arrays of one layout end to end. NumPy would copy records field by field, far more slowly."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def pack(rows: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One parcel per bucket. Bytes go by their place in a record, so that they compress well."""
     if len(rows):
@@ -36,7 +41,7 @@ def pack(rows: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
         raw, buckets = rows.take(order).view(np.uint8).reshape(len(rows), -1), buckets[order]
         firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
         compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(raw[a:b].T.tobytes()) for a, b in pairwise([*firsts, len(rows)])]
+        packed = [compress(raw[a:b].T.copy()) for a, b in pairwise([*firsts, len(rows)])]
         yield pa.record_batch({"bucket": buckets[firsts].astype(np.int64), "parcel": packed})
 
 

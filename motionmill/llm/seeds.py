@@ -17,7 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from motionmill.llm.parcels import PARCELS, by_bucket, delivered, pack, records, unpack
+from motionmill.llm.parcels import (
+    PARCELS,
+    by_bucket,
+    concatenated,
+    delivered,
+    pack,
+    records,
+    unpack,
+)
 from motionmill.llm.words import (
     Words,
     limit_batches,
@@ -92,9 +100,8 @@ def _sow(
     likeness: Likeness, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of seeds, and under negative buckets those of the matches that were made here."""
-    parts = (part for batch in portions(batches) for part in _seeds(likeness, n_buckets, batch))
-    for load in _loads(parts):
-        seeds, buckets = map(np.concatenate, zip(*load, strict=True))
+    for load in _loads(_seeds(likeness, n_buckets, batch) for batch in portions(batches)):
+        seeds, buckets = map(concatenated, zip(*load, strict=True))
         matches, unmatched = _match_to_firsts(seeds, _COMMON)
         yield from pack(matches, ~_bucket_of_document(matches, n_buckets))
         yield from pack(seeds.take(unmatched), buckets[unmatched])
@@ -111,16 +118,16 @@ def _join(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             held.append(unpack(parcel, _SEED))
             room -= len(held[-1])
             if room < 0:
-                matches, unmatched = _match_to_firsts(seeds := np.concatenate(held), _COMMON)
+                matches, unmatched = _match_to_firsts(seeds := concatenated(held), _COMMON)
                 held, room = [seeds.take(unmatched)], _LOAD
                 yield from pack(matches, _bucket_of_document(matches, n_buckets))
-        matches, _ = _match_to_firsts(np.concatenate(held), 1)
+        matches, _ = _match_to_firsts(concatenated(held), 1)
         yield from pack(matches, _bucket_of_document(matches, n_buckets))
 
 
 def _seeds(
     likeness: Likeness, n_buckets: int, batch: pa.RecordBatch
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Seeds and their buckets. The two take separate halves of a hash, so they tell seeds apart."""
     words = lowercase_words(batch["text"])
     hashes, text = words.hashes(), owners(words.bounds)
@@ -128,23 +135,32 @@ def _seeds(
         kinds = _in_stretches(likeness, words, batch["stretches"])
     else:
         kinds = _everywhere(likeness, words, hashes)
-    for salt, (starts, length) in enumerate(kinds):
-        keys, row = scramble(window_hashes(hashes, starts, starts + length) + salt), text[starts]
-        places = batch["doc_id"].to_numpy()[row], starts - words.bounds[row]
-        yield records(_SEED, keys, *places, length), _bucket_of(keys, n_buckets)
+    starts, lengths = zip(*kinds, strict=True)
+    counts, salts = list(map(len, starts)), scramble(np.arange(len(starts), dtype=np.uint64))
+    starts, lengths = np.concatenate(starts), np.repeat(lengths, counts)
+    keys, row = window_hashes(hashes, starts, starts + lengths) ^ salts.repeat(counts), text[starts]
+    places = batch["doc_id"].to_numpy()[row], starts - words.bounds[row]
+    return records(_SEED, keys, *places, lengths), _bucket_of(keys, n_buckets)
 
 
 def _everywhere(
     likeness: Likeness, words: Words, hashes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, int]]:
-    """The starts and the length of each kind of seed, in all texts long enough for a passage."""
+    """The starts and the length of each kind of seed, in all texts long enough for a passage.
+
+    Where one word is repeated over and over, the short seeds after the first few would only give
+    the same match again, shifted by a word. The longest seeds cover such a run by themselves.
+    """
     sizes = np.diff(words.bounds)
     room = np.repeat(words.bounds[1:], sizes) - np.arange(len(hashes))
     room[np.repeat(sizes < likeness.min_words, sizes)] = 0
-    yield np.flatnonzero(room >= likeness.seed_words), likeness.seed_words
-    is_minimizer = _minimizers(scramble(hashes[:-1]) ^ hashes[1:], likeness.spacing)
-    for length in (2 * likeness.seed_words, likeness.min_words):
-        yield np.flatnonzero(is_minimizer & (room[:-1] >= length)), length
+    short, is_minimizer = likeness.seed_words, _minimizers(hashes, likeness.spacing)
+    run = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
+    is_stutter = np.zeros(len(hashes), bool)
+    is_stutter[short : -2 * short] = run[: -3 * short] == run[3 * short :]
+    yield np.flatnonzero(~is_stutter & (room >= short)), short
+    yield np.flatnonzero(~is_stutter & is_minimizer & (room >= 2 * short)), 2 * short
+    yield np.flatnonzero(is_minimizer & (room >= likeness.min_words)), likeness.min_words
 
 
 def _in_stretches(
@@ -158,9 +174,10 @@ def _in_stretches(
         yield ranges(starts, counts), likeness.seed_words
 
 
-def _minimizers(values: np.ndarray, width: int) -> np.ndarray:
-    """Which values are the least of some ``width`` consecutive ones."""
-    values, count = values.astype(np.uint32), max(len(values) - width + 1, 0)
+def _minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Which words start the least of some ``width`` consecutive pairs of words."""
+    values = (3 * hashes + np.roll(hashes, -1)).astype(np.uint32)
+    count = max(len(values) - width + 1, 0)
     least = reduce(np.minimum, (values[step : step + count] for step in range(width)))
     chosen = np.zeros(len(values), bool)
     for step in range(width):

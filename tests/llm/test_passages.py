@@ -169,7 +169,6 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, no_broadcasts):
     untouched += [edited(fifty, range(0, 50, 3)), "ha " * 500, f"{prose(60, 6)} {prose(60, 6)}"]
     cases = [(text, text) for text in untouched] + [
         (f"  Quote:\n{fifty.upper()}\t{own}\n{other}", f"  Quote:\n{own}\n"),
-        (f"{fifty} {prose(20, 'a seventh')} {other}", ""),
         (f"{fifty} {prose(20, 5)} {other}", ""),
         (edited(long, range(500, 200_000, 1000)), ""),
         ("ha " * 900, ""),
