@@ -121,9 +121,13 @@ def may_align(
     reach = round(min_words / identity) - min(span.lengths())
     if reach <= 0:
         return True
-    near = ours[max(span.start - reach, 0) : span.stop + reach].tolist()
-    other = theirs[max(span.source_start - reach, 0) : span.source_stop + reach].tolist()
-    *_, matched = _common_subsequences(near, other)
+    near = ours[max(span.start - reach, 0) : span.stop + reach]
+    other = theirs[max(span.source_start - reach, 0) : span.source_stop + reach]
+    # An edit parts at most two pairs of neighbours, and counting those is cheaper still.
+    our_pairs, their_pairs = ((3 * words[:-1] + words[1:]).tolist() for words in (near, other))
+    if sum(map(set(our_pairs).__contains__, their_pairs)) + 2 <= (2 * identity - 1) * min_words:
+        return False
+    *_, matched = _common_subsequences(near.tolist(), other.tolist())
     return matched.bit_count() / min_words >= identity
 
 

@@ -5,7 +5,7 @@ of a corpus. So a task packs its records for each bucket into one compressed *pa
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,13 +36,14 @@ def concatenated(parts: Sequence[np.ndarray]) -> np.ndarray:
 def pack(rows: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One parcel per bucket. Bytes go by their place in a record, so that they compress well."""
     if len(rows):
-        ranks = buckets - buckets.min()
-        order = np.argsort(ranks.astype(np.min_scalar_type(ranks.max())), kind="stable")
-        raw, buckets = rows.take(order).view(np.uint8).reshape(len(rows), -1), buckets[order]
-        firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(raw[a:b].T.copy()) for a, b in pairwise([*firsts, len(rows)])]
-        yield pa.record_batch({"bucket": buckets[firsts].astype(np.int64), "parcel": packed})
+        lowest = buckets.min()
+        ranks = (buckets - lowest).astype(np.min_scalar_type(buckets.max() - lowest))
+        order = np.argsort(ranks, kind="stable")
+        shares = np.split(order, np.flatnonzero(np.diff(ranks[order])) + 1)
+        planes = (rows.take(own).view(np.uint8).reshape(len(own), -1).T.copy() for own in shares)
+        packed = list(map(zstandard.ZstdCompressor(level=1).compress, planes))
+        numbers = [int(buckets[own[0]]) for own in shares]
+        yield pa.record_batch({"bucket": numbers, "parcel": packed})
 
 
 def unpack(parcel: bytes, layout: np.dtype) -> np.ndarray:

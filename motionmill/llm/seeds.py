@@ -43,6 +43,9 @@ MATCH = np.dtype(
     [("doc", "i8"), ("source", "i8"), ("here", "i4"), ("there", "i4"), ("length", "i4")]
 )
 
+# Seeds, and the bucket of each.
+_Sown = tuple[np.ndarray, np.ndarray]
+
 # The number of seeds that a task gathers before it packs them, and that a bucket is sized for.
 _LOAD = 1 << 20
 # No bucket gets more occurrences of one seed from one load, but for those in a single document.
@@ -100,11 +103,11 @@ def _sow(
     likeness: Likeness, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of seeds, and under negative buckets those of the matches that were made here."""
-    for load in _loads(_seeds(likeness, n_buckets, batch) for batch in portions(batches)):
-        seeds, buckets = map(concatenated, zip(*load, strict=True))
-        matches, unmatched = _match_to_firsts(seeds, _COMMON)
+    for seeds, buckets in _loads(_seeds(likeness, n_buckets, batch) for batch in portions(batches)):
+        suspects = _maybe_common(seeds["key"])
+        matches, matched = _match_to_firsts(seeds.take(suspects), _COMMON)
         yield from pack(matches, ~_bucket_of_document(matches, n_buckets))
-        yield from pack(seeds.take(unmatched), buckets[unmatched])
+        yield from pack(*(_without(column, suspects[matched]) for column in (seeds, buckets)))
 
 
 def _join(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +121,14 @@ def _join(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             held.append(unpack(parcel, _SEED))
             room -= len(held[-1])
             if room < 0:
-                matches, unmatched = _match_to_firsts(seeds := concatenated(held), _COMMON)
-                held, room = [seeds.take(unmatched)], _LOAD
+                matches, matched = _match_to_firsts(seeds := concatenated(held), _COMMON)
+                held, room = [_without(seeds, matched)], _LOAD
                 yield from pack(matches, _bucket_of_document(matches, n_buckets))
         matches, _ = _match_to_firsts(concatenated(held), 1)
         yield from pack(matches, _bucket_of_document(matches, n_buckets))
 
 
-def _seeds(
-    likeness: Likeness, n_buckets: int, batch: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(likeness: Likeness, n_buckets: int, batch: pa.RecordBatch) -> _Sown:
     """Seeds and their buckets. The two take separate halves of a hash, so they tell seeds apart."""
     words = lowercase_words(batch["text"])
     hashes, text = words.hashes(), owners(words.bounds)
@@ -185,20 +186,36 @@ def _minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     return chosen
 
 
-def _loads(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[list]:
-    load, size = [], 0
-    for part in parts:
-        load.append(part)
-        size += len(part[0])
-        if size >= _LOAD:
-            yield load
-            load, size = [], 0
+def _loads(parts: Iterable[_Sown]) -> Iterator[_Sown]:
+    """Gather seeds in one buffer, since fresh memory for each load costs more than the copying."""
+    seeds, buckets, size = np.empty(_LOAD, _SEED), np.empty(_LOAD, np.int32), 0
+    for more, their_buckets in parts:
+        while count := min(len(more), _LOAD - size):
+            seeds[size : size + count].view(np.uint8)[:] = more[:count].view(np.uint8)
+            buckets[size : size + count] = their_buckets[:count]
+            more, their_buckets, size = more[count:], their_buckets[count:], (size + count) % _LOAD
+            if not size:
+                yield seeds, buckets
     if size:
-        yield load
+        yield seeds[:size], buckets[:size]
+
+
+def _maybe_common(keys: np.ndarray) -> np.ndarray:
+    """The numbers of all seeds that are common in a load, and of a few others."""
+    ordered, is_common = np.sort(keys), np.zeros(1 << 16, bool)
+    is_common[ordered[_COMMON:][ordered[_COMMON:] == ordered[:-_COMMON]].astype(np.uint16)] = True
+    return np.flatnonzero(is_common[keys.astype(np.uint16)])
+
+
+def _without(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Drop some rows in place, by moving the last ones into their holes."""
+    size = len(rows) - len(numbers)
+    rows[numbers[numbers < size]] = np.delete(rows[size:], numbers[numbers >= size] - size)
+    return rows[:size]
 
 
 def _match_to_firsts(seeds: np.ndarray, more_than: int) -> tuple[np.ndarray, np.ndarray]:
-    """Match the seeds that occur ``more_than`` so often; also give the numbers of the others."""
+    """Match the seeds that occur ``more_than`` so often, and give those seeds' numbers."""
     tagged = np.sort(seeds["key"].astype(np.uint64) << 32 | np.arange(len(seeds), dtype=np.uint64))
     starts = np.flatnonzero(np.append(True, (tagged[1:] ^ tagged[:-1]) >> 32 > 0))
     counts = np.diff(starts, append=len(seeds))
@@ -211,9 +228,7 @@ def _match_to_firsts(seeds: np.ndarray, more_than: int) -> tuple[np.ndarray, np.
     is_later = doc > source
     there = np.minimum.reduceat(np.where(is_later, np.iinfo(np.int32).max, here), firsts)
     matches = records(MATCH, doc, source, here, there.repeat(counts), repeated["length"])
-    is_unmatched = np.ones(len(seeds), bool)
-    is_unmatched[numbers[is_later]] = False
-    return matches.compress(is_later), np.flatnonzero(is_unmatched)
+    return matches.compress(is_later), numbers[is_later]
 
 
 def _bucket_of_document(matches: np.ndarray, n_buckets: int) -> np.ndarray:
