@@ -10,10 +10,11 @@ that starts there and has come before. Of those, the ones that no other contains
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionmill.llm.corpus import beside_findings, named_texts, read_table, unpacked
+from motionmill.llm.corpus import named_texts, packed, read_table, unpacked
 from motionmill.llm.intervals import longest_earlier_copies
 from motionmill.llm.spans import cut_list, without_cuts
 from motionmill.llm.suffix_array import suffix_array
+from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import before
 from motionmill.workspace import scratch_path, short_lived, stage, write_table
 
@@ -36,9 +37,12 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 1) -> DataFrame:
         stretches = stage(_stretches(named_texts(documents), min_lines), "stretches")
         first = F.min(F.struct("doc_id", F.col("lines")[0].alias("line"), "sequence"))
         firsts = stretches.groupBy("digest").agg(first.alias("source"))
-        stretches = stage(stretches.join(firsts, "digest"), "marked-stretches")
-        originals = stretches.where("sequence = source.sequence").drop("source")
-        copies = stretches.where("sequence != source.sequence")
+        firsts = firsts.select("digest", "source.*").toDF("digest", "in_doc", "at_line", "original")
+        source = F.expr("struct(in_doc AS doc_id, at_line AS line)")
+        marked = Lookup(stage(firsts, "firsts"), ["digest"]).join(stretches)
+        stretches = stage(marked.withColumn("source", source), "marked-stretches")
+        originals = stretches.where("sequence = original").drop("source")
+        copies = stretches.where("sequence != original")
 
         runs = _maximal_runs(originals).where(F.col("shared") >= min_lines)
         whole = copies.withColumns({"offset": F.lit(0), "shared": F.size("lines")})
@@ -69,7 +73,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame
     spans = repeated_line_runs(documents, min_lines).withColumns({"run": run, "stop": cut_stop})
     listed = F.sort_array(F.collect_list("run")).alias("runs")
     cuts = spans.groupBy("doc_id").agg(cut_list(), listed, F.expr("sum(stop - start) AS removed"))
-    rows = beside_findings(documents, cuts)
+    # Many texts have a repeated line, so their runs are too many to broadcast or to sift texts by.
+    cuts = stage(cuts, "cuts").hint("shuffle_hash")
+    rows = packed(documents, "doc_id").join(cuts, "doc_id", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("cuts"), F.split("document.text", "\n")))
     text = F.coalesce(F.array_join(without_cuts("lines"), "\n"), "document.text")
     runs = F.coalesce("runs", F.array())
