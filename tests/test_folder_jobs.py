@@ -168,6 +168,16 @@ class TestCommandLine:
         expected = epochs_in_memory(samples.assign(ay=0.0, az=0.0), Settings("1s"))["ax"]
         np.testing.assert_allclose(written, [expected] * len(layouts), atol=1e-8)
 
+    def test_detected_times_to_zipped_files_and_onto_a_grid(self, tmp_path):
+        text = '"Jan 5, 2024 09:00:00",0,0,2\n"Jan 5, 2024 09:40:00",0,0,4'
+        flags = "--time-format detect --quoted-commas --zone +01:00 --packing zip --binsize 30min"
+        source = write_files(tmp_path / "raw", a=text)
+        assert main(["convert", source, str(tmp_path), "--no-filter", *flags.split()]) == 0
+        written = pd.read_csv(tmp_path / "epochs/recording_id=a/epochs.csv.zip")
+        assert list(written["Time"]) == ["2024-01-05 09:00:00+01:00", "2024-01-05 09:30:00+01:00"]
+        assert main(["gather", f"{tmp_path}/epochs", f"{tmp_path}/hours"]) == 0
+        assert list(pd.read_parquet(tmp_path / "hours/epochs")["svm"]) == [2.0]
+
     def test_rejected_files_show_in_the_exit_status(self, tmp_path):
         source = write_files(tmp_path / "raw", a="broken")
         assert main(["convert", source, str(tmp_path), "--no-filter", "--resume"]) == 1
