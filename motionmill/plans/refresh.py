@@ -19,6 +19,7 @@ from motionmill.plans.preprocess import DEFAULTS, Settings
 from motionmill.plans.revisions import apply_revisions
 from motionmill.schema import RECORDING
 from motionmill.sources.batches import add_batch, read_batch, read_batches
+from motionmill.sources.skipping import OPEN_END, skip_outside
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, scratch_path, short_lived
 
@@ -40,19 +41,17 @@ class RevisableEpochs:
         """Take ``revisions`` in as a ``version`` above all earlier ones. A stored one is skipped.
 
         ``samples`` include the revisions of earlier versions, with or without these. Of them only
-        the revised recordings are used, from their first changed block on.
+        the revised recordings are used, from their first changed block on. The scan skips the rest
+        best if the samples are stored in order of recording and index.
         """
         if read_batch(self._spark, self._path, version) is not None:
             return
         with short_lived(self._spark):
             restarts = materialise(self._restarts(revisions))
             cuts = restarts.select(*RECORDING, "first_idx")
-            earliest = cuts.agg(F.min("first_idx")).first()[0]
-            later = Lookup(cuts, RECORDING).join(
-                samples.where(F.col("sample_idx") >= F.lit(earliest)),
-                "semi",
-                F.expr("sample_idx >= first_idx"),
-            )
+            tails = cuts.selectExpr(*RECORDING, "first_idx AS low", f"{OPEN_END} AS high")
+            read = skip_outside(samples, "sample_idx", tails)
+            later = Lookup(cuts, RECORDING).join(read, "semi", F.expr("sample_idx >= first_idx"))
             states = restarts.where("filter_state IS NOT NULL")
             blocks = self._blocks(apply_revisions(later, revisions), states)
             self._add(blocks.unionByName(cuts, allowMissingColumns=True), version)

@@ -8,6 +8,7 @@ from motionmill.operators.lookup import Lookup
 from motionmill.schema import AXES, RECORDING, require_columns
 from motionmill.sources.batches import add_batch, declare, read_batches
 from motionmill.sources.files import exists
+from motionmill.sources.skipping import skip_outside, spans_of
 from motionmill.sources.study import read_table
 from motionmill.workspace import scratch_path
 
@@ -54,7 +55,8 @@ class SampleStore:
         revised = Lookup(revisions.select(*_SAMPLE), _SAMPLE)
         stored = read_batches(self._spark, self._revisions, declare(revisions, self._revisions))
         history = revised.join(stored, "semi")
-        loaded = revised.join(read_batches(self._spark, self._samples), "semi")
+        samples, spans = read_batches(self._spark, self._samples), spans_of(revisions, "sample_idx")
+        loaded = revised.join(skip_outside(samples, "sample_idx", spans), "semi")
         winners = winning_revisions(history.unionByName(revisions))
         report = _describe_changes(apply_revisions(loaded, history), winners)
         report = add_batch(report, self._reports, change)

@@ -35,9 +35,11 @@ class RunningEpochs:
         add_batch(self._sum(samples, load), self._path, load)
 
     def _sum(self, samples: DataFrame, load: int) -> DataFrame:
-        return by_epoch(with_svm(samples), self._binsize).agg(
+        summed = by_epoch(with_svm(samples), self._binsize).agg(
             F.count("*").alias("n_samples"), F.lit(load).alias("last_load"), *sums(EPOCH_VALUES)
         )
+        # A scan can skip old loads by the bounds of an integer, but not of a zoneless time.
+        return summed.withColumn("start_micros", to_micros("epoch_start"))
 
 
 def epochs_of_loads(stored: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from motionmill.operators.ordering import with_nearby
 from motionmill.plans.upsert import RunningEpochs, epochs_of_loads
 from motionmill.schema import RECORDING
 from motionmill.sources.batches import add_batch, declare, last_batch, read_batch, read_batches
+from motionmill.sources.skipping import skip_outside
 from motionmill.streaming.common import start_batches
 from motionmill.workspace import materialise
 
@@ -122,6 +123,8 @@ def _updated(
         return touched.withColumn("cell", F.explode(F.expr(reach)))
 
     touched = materialise(in_cells(samples, "sample_time").select(*_CELL).distinct())
+    ends = f"cell - {2 * length} AS low", f"cell + {3 * length - 1} AS high"
+    sums = skip_outside(sums, "start_micros", touched.selectExpr(*RECORDING, *ends))
     nearby = in_cells(sums, "epoch_start").join(widened(2), _CELL, "semi")
     found = rule.spells(epochs_of_loads(nearby))
     unaffected = in_cells(waiting, "start_time").join(widened(1), _CELL, "anti")
