@@ -1,5 +1,6 @@
 """Joining many rows to a smaller table when one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -59,6 +60,9 @@ def _size_in_bytes(table: DataFrame) -> int:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif re.fullmatch(r"array<struct<(\w+:(int|bigint|double|boolean),?)+>>", kind):
+            # A record takes a word for each field, one for their null bits and one for its place.
+            sizes.append(f"16 + {8 * (kind.count(':') + 2) + 1}L * nvl(array_size(`{name}`), 0)")
         elif kind.startswith("array"):
             # An element of eight bytes takes at least two characters of JSON.
             sizes.append(f"coalesce(4L * octet_length(to_json(`{name}`)), 0)")
