@@ -43,7 +43,7 @@ def read_foreign_epochs(spark: SparkSession, source: str) -> Screened:
     step, or ``uneven_steps``.
     """
     raw = raw_csv.open_folder(spark, source)
-    lines, _ = number_lines(raw.lines.where(~raw_csv.is_blank()))
+    lines, _ = number_lines(raw.lines)
     lines = lines.withColumn("fields", F.split("line_text", raw_csv.COMMA_OUTSIDE_QUOTES))
     headers = lines.where("line_idx = 0").select(
         *RECORDING, _place_of("epoch_start").alias("time_at"), _place_of("svm").alias("svm_at")

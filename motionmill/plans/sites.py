@@ -45,7 +45,7 @@ def epochs_in_detected_formats(
     if not candidates_of(dialect.time_format):
         dialect = replace(dialect, time_format=DETECT)
     raw = raw_csv.open_folder(spark, source, dialect)
-    samples = raw_csv.parse_lines(raw.lines.where(~raw_csv.is_blank()), dialect)
+    samples = raw_csv.parse_lines(raw.lines, dialect)
     # A malformed line rejects its file even if it has no time to be binned by.
     time = F.expr("nvl2(reason, TIMESTAMP_NTZ '1970-01-01', sample_time)")
     samples = samples.withColumn("sample_time", time)

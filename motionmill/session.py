@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 BLOCK_ROWS = "spark.motionmill.blockRows"
 BROADCAST_BYTES = "spark.motionmill.broadcastBytes"
 INDEX_STEP = "spark.motionmill.indexStep"
+FILES_PER_SCAN = "spark.motionmill.filesPerScan"
 
 
 def block_rows(frame: DataFrame) -> int:
@@ -27,6 +28,11 @@ def broadcast_bytes(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def files_per_scan(frame: DataFrame) -> int:
+    """The most files that a reader of a whole folder has Spark list on the driver at once."""
+    return int(frame.sparkSession.conf.get(FILES_PER_SCAN, "10000"))
+
+
 def shuffle_tasks(frame: DataFrame) -> int:
     """The session's number of shuffle partitions.
 

@@ -29,11 +29,12 @@ from motionmill.operators.time_formats import (
 )
 from motionmill.refusals import Screened, log_refusals, screened
 from motionmill.schema import AXES, RECORDING
-from motionmill.session import shuffle_tasks
+from motionmill.session import files_per_scan, shuffle_tasks
 from motionmill.sources import archives
+from motionmill.sources.batches import add_batch, read_batches
 from motionmill.sources.lines import number_lines, recording_of_file, with_origin, with_row_ids
-from motionmill.sources.listing import Batch, list_recordings
-from motionmill.workspace import materialise, stage
+from motionmill.sources.listing import Batch, in_batches, list_recordings
+from motionmill.workspace import materialise, scratch_path, short_lived, stage
 
 LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
@@ -115,10 +116,23 @@ class RawFiles(NamedTuple):
 
 
 def open_folder(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> RawFiles:
-    """A file, a glob or all files under a folder, plain or packed, as one batch."""
+    """The non-blank lines of a file, a glob or all files under a folder, plain or packed.
+
+    A scan keeps all its paths on the driver. So a folder with more files than one scan may have is
+    copied, a batch at a time, into one Parquet table, in which lines keep their place.
+    """
     listing = list_recordings(spark, source)
-    has_archives = listing.where("packing IS NOT NULL").count() > 0
-    return open_batch(Batch(listing, [source], has_archives), dialect)
+    n_files, n_archives = listing.agg(F.count("*"), F.count("packing")).first()
+    if n_files <= files_per_scan(listing):
+        lines, files = open_batch(Batch(listing, [source], n_archives > 0), dialect)
+        return RawFiles(lines.where(~is_blank()), files)
+    all_lines, all_files = scratch_path(spark, "raw-lines"), scratch_path(spark, "raw-files")
+    for number, batch in enumerate(in_batches(listing, files_per_scan(listing))):
+        with short_lived(spark):
+            lines, files = open_batch(batch, dialect)
+            add_batch(with_row_ids(lines.where(~is_blank())), all_lines, number)
+            add_batch(files, all_files, number)
+    return RawFiles(read_batches(spark, all_lines), read_batches(spark, all_files))
 
 
 def open_batch(batch: Batch, dialect: Dialect = PLAIN) -> RawFiles:
@@ -206,14 +220,13 @@ def drop_rejected(rows: DataFrame, tallies: DataFrame) -> Screened:
 def read_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """The samples of all well-formed files, numbered from 0 by their non-blank lines."""
     raw = open_folder(spark, source)
-    parsed = parse_lines(raw.lines.where(~is_blank()), dialect)
-    return _accepted_in_order(parsed, raw.files, "sample_time")
+    return _accepted_in_order(parse_lines(raw.lines, dialect), raw.files, "sample_time")
 
 
 def read_untimed_samples(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> Screened:
     """:func:`read_samples` with the time left unchecked, as ``time_text``."""
     raw = open_folder(spark, source)
-    parsed = parse_lines(raw.lines.where(~is_blank()), dialect)
+    parsed = parse_lines(raw.lines, dialect)
     lenient = parsed.withColumn("reason", F.nullif("reason", F.lit("bad_time")))
     return _accepted_in_order(lenient.drop("_format"), raw.files, "time_text")
 
