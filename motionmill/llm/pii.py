@@ -3,7 +3,8 @@
 The same detectors read each text twice: as it is written, and after transducers have undone
 escapes, look-alike characters, spelled digits and "at" and "dot" disguises. What the second reading
 finds is mapped back to the characters of the source, so that masking leaves the rest as it was.
-Each row is handled by itself, without a shuffle, in time proportional to its length.
+Each row is handled by itself, without a shuffle, in time proportional to its length. One pass of an
+automaton over a whole batch first sets aside the texts that cannot hold an identifier.
 """
 
 import re
@@ -12,11 +13,19 @@ from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionmill.llm.corpus import packed, read_table, unpacked
-from motionmill.llm.transducers import DEOBFUSCATION, Rewritten
+from motionmill.llm.transducers import (
+    DEOBFUSCATION,
+    MAYBE_ANYTHING,
+    MAYBE_AT,
+    MAYBE_DIGIT,
+    MAYBE_MARK,
+    Rewritten,
+)
 from motionmill.llm.words import per_text
 from motionmill.schema import require_columns
 
@@ -26,6 +35,8 @@ _ARROW_SPANS = pa.list_(
 )
 # No card, phone or IP number is longer in plain form.
 _LONGEST_NUMBER = 40
+# Every identifier has an at sign, or four digits with nothing but marks between them.
+_SUSPECT = f"{MAYBE_ANYTHING}|{MAYBE_AT}|{MAYBE_DIGIT}(?:{MAYBE_MARK}*{MAYBE_DIGIT}){{3}}"
 
 
 class Span(NamedTuple):
@@ -131,6 +142,12 @@ def find_spans(text: str) -> list[Span]:
     return spans
 
 
+def suspects(texts: pa.Array) -> dict[int, str]:
+    """The texts in which :func:`find_spans` may find something, by their place in the batch."""
+    marks = pc.match_substring_regex(texts, _SUSPECT).to_pylist()
+    return {place: texts[place].as_py() for place, is_suspect in enumerate(marks) if is_suspect}
+
+
 def with_pii_spans(documents: DataFrame) -> DataFrame:
     """Add ``spans``, the :func:`find_spans` of ``text``. Null and empty texts have none.
 
@@ -139,7 +156,8 @@ def with_pii_spans(documents: DataFrame) -> DataFrame:
     require_columns(documents, ["text"], "documents")
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text or "") for text in texts.to_pylist()], _ARROW_SPANS)
+        found = {place: find_spans(text) for place, text in suspects(texts).items()}
+        return pa.array([found.get(place, []) for place in range(len(texts))], _ARROW_SPANS)
 
     return unpacked(packed(documents, "text"), {"spans": per_text(find, _SPANS)("text")})
 
@@ -152,7 +170,8 @@ def redact(documents: DataFrame) -> DataFrame:
     require_columns(documents, ["text"], "documents")
 
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _masked(text) for text in texts.to_pylist()], pa.string())
+        masked = {place: _masked(text) for place, text in suspects(texts).items()}
+        return pa.array([masked.get(*row) for row in enumerate(texts.to_pylist())], pa.string())
 
     return unpacked(packed(documents, "text"), {"text": per_text(mask, "string")("text")})
 

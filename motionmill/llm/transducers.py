@@ -24,6 +24,8 @@ _TO_ASCII = str.maketrans("".join(_LOOKALIKES), "".join(_LOOKALIKES.values()))
 
 # A character as HTML or a URL escapes it.
 _ESCAPE = re.compile(r"&#?[0-9A-Za-z]{2,8};|%[2-7][0-9A-Fa-f]")
+# Any character but ASCII and the accented letters of Latin-1, which disguise nothing.
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -58,6 +60,16 @@ _SPOKEN_AT = re.compile(
     re.IGNORECASE,
 )
 
+# What the transducers may read as any character at all, as an at sign, as a digit, and as a mark
+# between digits. These patterns match too much but never too little, and suit RE2 as well.
+MAYBE_ANYTHING = f"{_ESCAPE.pattern}|{_UNUSUAL.pattern}"
+MAYBE_AT = (
+    rf"(?i:@|[(\[{{<] ?(?:{_AT}) ?[)\]}}>]"
+    rf"| (?:{_AT}) .*(?: (?:{_DOT}) (?:{_DOMAINS})|[(\[{{<] ?(?:{_DOT}|\.)))"
+)
+MAYBE_DIGIT = f"(?i:[0-9]|{'|'.join(_DIGITS)})"
+MAYBE_MARK = rf"(?i:[ ,.()\[\]{{}}<>-]|{_DOT})"
+
 
 class Rewritten:
     """A ``text`` after some transducers, each of which reads what the one before it wrote."""
@@ -92,7 +104,7 @@ def escapes(text: str) -> Iterator[Edit]:
 
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Drop invisible characters, and read look-alikes, styled forms and foreign digits as ASCII."""
-    for match in () if text.isascii() else re.finditer(r"[^\x00-\x7f\xc0-\xff]", text):
+    for match in () if text.isascii() else _UNUSUAL.finditer(text):
         character = match[0]
         if unicodedata.category(character) == "Cf":
             plain = ""

@@ -3,11 +3,19 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from motionmill.llm.pii import DETECTORS, find_spans, personal_data, redact, with_pii_spans
+from motionmill.llm.pii import (
+    DETECTORS,
+    find_spans,
+    personal_data,
+    redact,
+    suspects,
+    with_pii_spans,
+)
 from motionmill.llm.transducers import DEOBFUSCATION, Rewritten
 from tests.llm.texts import BLANKS, assert_extras_survive, bag, corpus, in_order, prose
 
@@ -147,3 +155,28 @@ def test_escaped_identifiers_are_found_where_they_are_written(kind, written):
     opening = "Q&amp;A &unknown; 100%: "
     start = len(opening)
     assert find_spans(f"{opening}{written} &lt;") == [(kind, start, start + len(written), True)]
+
+
+DIGITS = st.sampled_from(["1", "25", "one", "FÜNF", "Zéro", "two, two", "un-dos", "４", "&#52;"])
+DOTS = st.sampled_from([".", " dot ", " PUNKT ", "[.]", " ( punto ) ", "{dot}", "<.>", "%2e"])
+MARKS = DOTS | st.sampled_from(["", " ", "-", ", ", ") (", " - - "])
+ATS = st.sampled_from(["@", " @ ", " at ", " ARROBA ", "[at]", " ( Arobase ) ", "<at>", "%40"])
+NAMES = st.sampled_from(["kim", "one two", "a-b", "mail dot example", "\u212aim"])
+IDENTIFIERS = st.one_of(
+    st.tuples(DIGITS, *[DOTS, DIGITS] * 3),
+    st.tuples(st.sampled_from(["+", "plus ", "MÁS"]), *[DIGITS, MARKS] * 9),
+    st.tuples(NAMES, ATS, NAMES, DOTS, st.sampled_from(["org", "DE", "museum"])),
+)
+
+
+@settings(max_examples=1500)
+@given(IDENTIFIERS.map("".join))
+def test_no_text_with_an_identifier_is_set_aside(text):
+    assert suspects(pa.array([text])) or not find_spans(text)
+
+
+def test_every_known_disguise_is_a_suspect_and_plain_prose_is_not():
+    disguised = [text for _, text in DISGUISES]
+    assert suspects(pa.array(["sliced off", *disguised])[1:]) == dict(enumerate(disguised))
+    harmless = [None, "", "Meet me at one, at the café (room 101).", "un point de départ"]
+    assert suspects(pa.array(harmless)) == {}
