@@ -7,12 +7,15 @@ all long enough. The deepest interval in which a suffix is not the earliest give
 that starts there and has come before. Of those, the ones that no other contains are deleted.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionmill.llm.corpus import named_texts, packed, read_table, unpacked
+from motionmill.llm.corpus import beside_findings, named_texts, read_table, unpacked
 from motionmill.llm.intervals import longest_earlier_copies
-from motionmill.llm.spans import cut_list, without_cuts
+from motionmill.llm.spans import without_cuts
 from motionmill.llm.suffix_array import suffix_array
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import before
@@ -69,17 +72,19 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame
     in_order = Window.partitionBy("doc_id").orderBy("start")
     meets_next = F.lead("ordinal").over(in_order) <= F.col("ordinal") + F.col("n_lines")
     cut_stop = F.when(meets_next, F.lead("start").over(in_order)).otherwise(F.col("stop"))
-    run = F.struct("start", "stop", "n_lines", "source_doc_id", "source_start")
-    spans = repeated_line_runs(documents, min_lines).withColumns({"run": run, "stop": cut_stop})
-    listed = F.sort_array(F.collect_list("run")).alias("runs")
-    cuts = spans.groupBy("doc_id").agg(cut_list(), listed, F.expr("sum(stop - start) AS removed"))
-    # Many texts have a repeated line, so their runs are too many to broadcast or to sift texts by.
-    cuts = stage(cuts, "cuts").hint("shuffle_hash")
-    rows = packed(documents, "doc_id").join(cuts, "doc_id", "left")
-    rows = rows.withColumn("lines", F.when(F.isnotnull("cuts"), F.split("document.text", "\n")))
+    run = F.struct("start", "stop", "n_lines", "source_doc_id", "source_start", "cut_stop")
+    found = repeated_line_runs(documents, min_lines).withColumn("cut_stop", cut_stop)
+    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("found"))
+    rows = beside_findings(documents, listed).withColumns(
+        {
+            "cuts": F.expr("transform(found, run -> struct(run.start start, run.cut_stop stop))"),
+            "lines": F.when(F.isnotnull("found"), F.split("document.text", "\n")),
+        }
+    )
     text = F.coalesce(F.array_join(without_cuts("lines"), "\n"), "document.text")
-    runs = F.coalesce("runs", F.array())
-    counts = {"n_runs": F.size(runs).cast("long"), "n_lines_removed": F.zeroifnull("removed")}
+    runs = F.coalesce(F.transform("found", lambda run: run.dropFields("cut_stop")), F.array())
+    removed = F.expr("aggregate(cuts, 0L, (total, cut) -> total + cut.stop - cut.start)")
+    counts = {"n_runs": F.size(runs).cast("long"), "n_lines_removed": F.zeroifnull(removed)}
     return unpacked(rows, {"text": text, **counts, "runs": runs})
 
 
@@ -91,7 +96,7 @@ def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     """The maximal runs of repeated lines: their ids as ``symbols``, their numbers as ``lines``."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    trimmed = F.transform(F.split("text", "\n"), _trimmed)
     named = F.transform(trimmed, lambda line, n: F.when(line != "", F.struct(n, F.xxhash64(line))))
     named = F.array_compact(named).cast("array<struct<number: int, symbol: long>>")
     lines = texts.select("doc_id", F.posexplode_outer(named).alias("ordinal", "line"))
@@ -117,6 +122,13 @@ def _stretches(texts: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """``btrim`` indexes every character of a line, so it gets only the lines that need it."""
+    at_an_end = (line.startswith(blank) | line.endswith(blank) for blank in _WHITE_SPACE)
+    is_padded = reduce(operator.or_, at_an_end)
+    return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
 def _maximal_runs(stretches: DataFrame) -> DataFrame:
     """``sequence, offset, shared, source`` of the copies that reach past all before them."""
     suffixes = suffix_array(stretches.select("sequence", "symbols"))
