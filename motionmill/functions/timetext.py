@@ -53,14 +53,52 @@ KNOWN_FORMATS = {
     "nanos": nanos_time,
 }
 
-# Conventions of study sites, as Spark patterns in order of preference, and the shape of their text.
-# What lies outside the shape's group, the offset, is ignored. Seconds may have a fraction.
+MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+_MONTH, _DAY, _HOUR = "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])", r"(?:[01]\d|2[0-3])"
+_SECONDS = r"[0-5]\d(?:\.\d{1,9})?"
+_SITE_CLOCK = rf"{_HOUR}:[0-5]\d:{_SECONDS}"
+_LONGEST_CLOCK = len("HH:mm:ss.SSSSSSSSS")
+
+
+def _rearranged(*pieces: str | tuple[int, int]) -> Reader:
+    """Join literal ``pieces`` and those of a text that a position and a length name."""
+    return lambda text: F.concat(
+        *(F.lit(piece) if isinstance(piece, str) else text.substr(*piece) for piece in pieces)
+    )
+
+
+def _spelled_as_iso(text: Column) -> Column:
+    names = F.lit(",".join(MONTH_NAMES).lower())
+    month = F.find_in_set(F.lower(text.substr(1, 3)), names).cast("string")
+    day, rest = F.substring_index(text.substr(5, 2), ",", 1), F.substring_index(text, ", ", -1)
+    year, clock = rest.substr(1, 4), rest.substr(6, _LONGEST_CLOCK)
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), clock)
+
+
+# Conventions of study sites, as Spark patterns in order of preference. Each has the shape of its
+# text, and the way from there to ISO text. An offset is ignored. Seconds may have a fraction.
 SITE_FORMATS = {
-    "MM/dd/yyyy HH:mm:ss": rf"(\d\d/\d\d/\d{{4}} {_CLOCK})",
-    "dd/MM/yyyy HH:mm:ss": rf"(\d\d/\d\d/\d{{4}} {_CLOCK})",
-    "yyyyMMddHHmmss": r"(\d{14}(?:\.\d+)?)",
-    "yyyy-MM-dd HH:mm:ssXX": rf"(\d{{4}}-\d\d-\d\d {_CLOCK})[+-]\d{{4}}",
-    "MMM d, yyyy HH:mm:ss": rf"([A-Za-z]{{3}} \d\d?, \d{{4}} {_CLOCK})",
+    "MM/dd/yyyy HH:mm:ss": (
+        rf"{_MONTH}/{_DAY}/\d{{4}} {_SITE_CLOCK}",
+        _rearranged((7, 4), "-", (1, 2), "-", (4, 2), " ", (12, _LONGEST_CLOCK)),
+    ),
+    "dd/MM/yyyy HH:mm:ss": (
+        rf"{_DAY}/{_MONTH}/\d{{4}} {_SITE_CLOCK}",
+        _rearranged((7, 4), "-", (4, 2), "-", (1, 2), " ", (12, _LONGEST_CLOCK)),
+    ),
+    "yyyyMMddHHmmss": (
+        rf"\d{{4}}{_MONTH}{_DAY}{_HOUR}[0-5]\d{_SECONDS}",
+        _rearranged((1, 4), "-", (5, 2), "-", (7, 2), " ", (9, 2), ":", (11, 2), ":", (13, 12)),
+    ),
+    "yyyy-MM-dd HH:mm:ssXX": (
+        rf"\d{{4}}-{_MONTH}-{_DAY} {_SITE_CLOCK}[+-]\d{{4}}",
+        lambda text: F.left(text, F.length(text) - len("+0100")),
+    ),
+    "MMM d, yyyy HH:mm:ss": (
+        rf"(?i:{'|'.join(MONTH_NAMES)}) \d\d?, \d{{4}} {_SITE_CLOCK}",
+        _spelled_as_iso,
+    ),
 }
 
 
@@ -69,10 +107,10 @@ def time_in_format(text: Column, time_format: str) -> Column:
     if time_format in TIME_FORMATS:
         return TIME_FORMATS[time_format](text)
     if time_format in SITE_FORMATS:
-        # A failed parse costs an exception, so only text of the right shape is tried.
-        shape = rf"\A{SITE_FORMATS[time_format]}\z"
-        pattern = time_format.removesuffix("XX") + "[.SSSSSSSSS]"
-        return F.when(text.rlike(shape), _by_pattern(F.regexp_extract(text, shape, 1), pattern))
+        # A cast is far cheaper than a parse by pattern. A failed one costs an exception, so only
+        # text of the right shape is tried.
+        shape, as_iso = SITE_FORMATS[time_format]
+        return F.when(text.rlike(rf"\A{shape}\z"), _cast(as_iso(text)))
     return _by_pattern(text, time_format)
 
 

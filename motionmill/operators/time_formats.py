@@ -35,7 +35,9 @@ def fitting_formats(
         raise ValueError("Give 1 to 31 formats to decide between")
     valid = (time_in_format(F.col(text), name).isNotNull().cast("int") for name in candidates)
     mask = sum(flag * (1 << number) for number, flag in enumerate(valid))
-    masks = rows.where(F.isnotnull(text)).groupBy(*keys).agg(F.bit_and(mask).alias("_mask"))
+    # A filter on ``text`` would be pushed down, and repeat the work of making it at every mention.
+    combined = F.bit_and(F.when(F.isnotnull(text), mask)).alias("_mask")
+    masks = rows.groupBy(*keys).agg(combined).where("_mask IS NOT NULL")
     fits = [F.getbit("_mask", F.lit(number)) == 1 for number in range(len(candidates))]
     return masks.select(
         *keys,

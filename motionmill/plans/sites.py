@@ -23,7 +23,7 @@ from motionmill.sources.epoch_csv import scan_epoch_csv, write_epoch_csv
 from motionmill.sources.lines import recording_of_file
 from motionmill.sources.raw_csv import MANY_SITES, Dialect
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path
+from motionmill.workspace import materialise, scratch_path, stage
 
 
 class Detected(NamedTuple):
@@ -46,13 +46,14 @@ def epochs_in_detected_formats(
         dialect = replace(dialect, time_format=DETECT)
     raw = raw_csv.open_folder(spark, source, dialect)
     samples = raw_csv.parse_lines(raw.lines, dialect)
-    # A malformed line rejects its file even if it has no time to be binned by.
-    time = F.expr("nvl2(reason, TIMESTAMP_NTZ '1970-01-01', sample_time)")
-    samples = samples.withColumn("sample_time", time)
-    cells = by_epoch(samples, binsize, ["file_key", "format_no"]).agg(
+    # A malformed line rejects its file even if it has no time to be binned by. Untimed lines go
+    # only after the sums: Spark would push a filter below the parsing, and so parse many times.
+    time = F.expr("coalesce(sample_time, TIMESTAMP_NTZ '1970-01-01')")
+    samples = samples.withColumns({"is_timed": F.isnotnull("sample_time"), "sample_time": time})
+    cells = by_epoch(samples, binsize, ["file_key", "format_no", "is_timed"]).agg(
         F.count("*").alias("n_samples"), F.avg(svm()).alias("svm"), F.count("reason").alias("bad")
     )
-    cells = materialise(cells.select("*", recording_of_file()))
+    cells = stage(cells.select("*", recording_of_file()).drop("file_key"), "cells")
     status = """
         CASE WHEN size(time_formats) = 0 THEN 'no_format'
              WHEN problem IS NOT NULL OR n_bad_lines > 0 THEN 'malformed'
@@ -66,7 +67,8 @@ def epochs_in_detected_formats(
     log_refusals(files.where(is_refused), "files")
     accepted = files.where(~is_refused).selectExpr(*RECORDING, "status = 'ambiguous' is_ambiguous")
     columns = "epoch_start", "format_no", "is_ambiguous", "n_samples", "svm"
-    return Detected(Lookup(accepted, RECORDING).join(cells).select(*RECORDING, *columns), files)
+    epochs = Lookup(accepted, RECORDING).join(cells.where("is_timed"))
+    return Detected(epochs.select(*RECORDING, *columns), files)
 
 
 def export_zoned(samples: DataFrame, path: str, settings: Settings) -> DataFrame:

@@ -27,12 +27,12 @@ from motionmill.sources.task_files import locate
 PACKINGS = ("zip", "xz", "gz", "bz2")
 
 _STREAMS = {"xz": lzma.open, "gz": gzip.open, "bz2": bz2.open}
-_CHUNK = "path string, split_start bigint, chunk binary, problem string"
+CHUNK_SCHEMA = "path string, split_start bigint, chunk binary, problem string"
 _ARROW_CHUNK = pa.schema(
     {"path": pa.string(), "split_start": pa.int64(), "chunk": pa.binary(), "problem": pa.string()}
 )
 # Chunks are stored as Parquet, of which Spark reads 4,096 rows at a time: 128 MB at this size.
-_CHUNK_BYTES = 32 << 10
+CHUNK_BYTES = 32 << 10
 # Text without a line end for this long is no recording, and holding on would exhaust memory.
 _LONGEST_LINE = 32 << 20
 # A zip with a password or an unknown method raises ``RuntimeError``, a false offset ``ValueError``.
@@ -52,19 +52,29 @@ def packing_of(path: Column | str) -> Column:
     return F.coalesce(*(F.when(*ending) for ending in endings))
 
 
-def unpack(archives: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
+def unpack(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``path, split_start, chunk`` for the content of each row's ``path`` with its ``packing``.
 
     A file that cannot be used ends in a row with its ``problem``: ``damaged``, ``not_one_file`` or
     ``endless_line``. The chunks before that row must not be trusted.
     """
-    return archives.select("path", "packing").mapInArrow(partial(_unpack, chunk_bytes), _CHUNK)
+    named = archives.select("path", "packing")
+    return named.mapInArrow(partial(_unpack, chunk_bytes), CHUNK_SCHEMA)
 
 
-def lines_of(chunks: DataFrame) -> DataFrame:
-    """The lines in ``chunks``, with the columns that a scan of plain files has."""
-    lines = F.explode(F.split(F.col("chunk").cast("string"), r"\r\n|\r|\n")).alias("line_text")
-    return with_file_key(chunks).select(lines, "source_file", "split_start", "file_key")
+def lines_of(chunks: DataFrame, *kept: str) -> DataFrame:
+    """The lines in ``chunks``, with the columns that a scan of plain files has and the ``kept``."""
+    text = F.col("chunk").cast("string")
+    # Splitting at a single character needs no regular expression.
+    lines = F.split(text, F.when(text.contains("\r"), r"\r\n|\r|\n").otherwise("\n"))
+    origin = "source_file", "split_start", "file_key"
+    return with_file_key(chunks).select(F.explode(lines).alias("line_text"), *origin, *kept)
+
+
+def chunk_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Hand rows of ``CHUNK_SCHEMA`` to Spark a few at a time."""
+    while some := list(islice(rows, 64)):
+        yield pa.RecordBatch.from_pylist(some, _ARROW_CHUNK)
 
 
 @contextmanager
@@ -87,8 +97,7 @@ def packed_into(target: BinaryIO, name: str) -> Iterator[BinaryIO]:
 def _unpack(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in zip(*batch.to_pydict().values(), strict=True))
     rows = ({"path": file[0], **row} for file in files for row in _rows_of(*file, chunk_bytes))
-    while some := list(islice(rows, 64)):
-        yield pa.RecordBatch.from_pylist(some, _ARROW_CHUNK)
+    return chunk_batches(rows)
 
 
 def _rows_of(path: str, packing: str, chunk_bytes: int) -> Iterator[dict]:

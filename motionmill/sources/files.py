@@ -19,6 +19,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it is there, and return its :func:`qualified` path."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, which is empty as long as nothing has been written to it."""
     reader = spark.read.schema(schema)

@@ -4,6 +4,7 @@ Spark's readers keep the whole listing on the driver. Here tasks list the folder
 sees only the paths of one batch at a time.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
@@ -17,6 +18,7 @@ from motionmill.session import shuffle_tasks
 from motionmill.sources import files
 from motionmill.sources.archives import packing_of
 from motionmill.sources.lines import ROW_IN_TASK, recording_of_file, with_file_key
+from motionmill.sources.many_files import FEW_FILES, SPARK_CODECS
 from motionmill.sources.task_files import entries
 from motionmill.workspace import scratch_path, stage
 
@@ -25,11 +27,15 @@ _ARROW_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
 class Batch(NamedTuple):
-    """Some rows of a ``listing``, and the paths of those that Spark's own reader can open."""
+    """Some rows of a ``listing``, and the paths of those that Spark's own reader can open.
+
+    Where those are many, they are better ``read_by_tasks``, for which the listing is enough.
+    """
 
     listing: DataFrame
     plain_paths: list[str]
     has_archives: bool
+    read_by_tasks: bool = False
 
 
 def walk(spark: SparkSession, source: str, folders_per_task: int = 256) -> DataFrame:
@@ -90,7 +96,8 @@ def in_batches(listing: DataFrame, batch_size: int) -> Iterator[Batch]:
 
 def _batch(listing: DataFrame, rows: list) -> Batch:
     paths = [files.literal(row.path) for row in rows if row.packing is None]
-    return Batch(listing, paths, len(paths) < len(rows))
+    by_tasks = len(paths) > FEW_FILES and not any(re.search(SPARK_CODECS, path) for path in paths)
+    return Batch(listing, paths, len(paths) < len(rows), by_tasks)
 
 
 def _list(allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

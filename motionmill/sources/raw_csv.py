@@ -34,6 +34,7 @@ from motionmill.sources import archives
 from motionmill.sources.batches import add_batch, read_batches
 from motionmill.sources.lines import number_lines, recording_of_file, with_origin, with_row_ids
 from motionmill.sources.listing import Batch, in_batches, list_recordings
+from motionmill.sources.many_files import FEW_FILES, needs_spark_codec, read_chunks
 from motionmill.workspace import materialise, scratch_path, short_lived, stage
 
 LINE_SCHEMA = "line_text string"
@@ -52,6 +53,14 @@ AUTO = "auto"
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 _NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_NO_QUOTED_COMMA = r'\A(?:[^"]*+"[^",]*+")*+[^"]*+\z'
+
+
+def split_outside_quotes(limit: int = -1) -> Column:
+    """The fields of ``line_text``. Only lines that need it are split by the costly pattern."""
+    line = F.col("line_text")
+    is_simple = ~line.contains('"') | line.rlike(_NO_QUOTED_COMMA)
+    return F.split(line, F.when(is_simple, ",").otherwise(COMMA_OUTSIDE_QUOTES), limit)
 
 
 @dataclass(frozen=True)
@@ -76,7 +85,7 @@ class Dialect:
 
     def split(self) -> Column:
         """The fields of ``line_text``. A fifth one holds the rest of the line."""
-        return F.split("line_text", COMMA_OUTSIDE_QUOTES if self.quoted_commas else ",", 5)
+        return split_outside_quotes(5) if self.quoted_commas else F.split("line_text", ",", 5)
 
     def field(self, fields: Column, index: int) -> Column:
         """One of them without quotes and padding, or null if it is absent or a missing token."""
@@ -118,13 +127,16 @@ class RawFiles(NamedTuple):
 def open_folder(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> RawFiles:
     """The non-blank lines of a file, a glob or all files under a folder, plain or packed.
 
-    A scan keeps all its paths on the driver. So a folder with more files than one scan may have is
-    copied, a batch at a time, into one Parquet table, in which lines keep their place.
+    Tasks read any number of plain files where they lie. A folder with packed files, and with more
+    files than one scan may have, is copied a batch at a time into one Parquet table, in which lines
+    keep their place.
     """
     listing = list_recordings(spark, source)
-    n_files, n_archives = listing.agg(F.count("*"), F.count("packing")).first()
-    if n_files <= files_per_scan(listing):
-        lines, files = open_batch(Batch(listing, [source], n_archives > 0), dialect)
+    counts = F.count("*"), F.count("packing"), F.count_if(needs_spark_codec())
+    n_files, n_archives, n_coded = listing.agg(*counts).first()
+    by_tasks = n_files - n_archives > FEW_FILES and not n_coded
+    if n_files <= files_per_scan(listing) or (by_tasks and not n_archives):
+        lines, files = open_batch(Batch(listing, [source], n_archives > 0, by_tasks), dialect)
         return RawFiles(lines.where(~is_blank()), files)
     all_lines, all_files = scratch_path(spark, "raw-lines"), scratch_path(spark, "raw-files")
     for number, batch in enumerate(in_batches(listing, files_per_scan(listing))):
@@ -137,18 +149,17 @@ def open_folder(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> R
 
 def open_batch(batch: Batch, dialect: Dialect = PLAIN) -> RawFiles:
     """The files of a batch. Archives are unpacked now, and plain files scanned when needed."""
-    reader = batch.listing.sparkSession.read.schema(LINE_SCHEMA)
-    scan, files = reader.text(batch.plain_paths, recursiveFileLookup=True), batch.listing
+    lines, files = _plain_lines(batch), batch.listing
     if batch.has_archives:
-        tasks, is_plain = shuffle_tasks(files), archives.packing_of("_metadata.file_name").isNull()
+        tasks = shuffle_tasks(files)
         chunks = archives.unpack(files.where("packing IS NOT NULL").repartition(tasks, "path"))
         chunks = stage(chunks, "chunks")
         problems = chunks.where("problem IS NOT NULL").select("path", "problem")
         unpacked = archives.lines_of(Lookup(problems.select("path"), ["path"]).join(chunks, "anti"))
-        lines = with_origin(scan.where(is_plain)).unionByName(unpacked)
+        lines = lines.unionByName(unpacked)
         files = files.join(problems, "path", "left")
     else:
-        lines, files = with_origin(scan), files.selectExpr("*", "string(NULL) AS problem")
+        files = files.selectExpr("*", "string(NULL) AS problem")
     if not candidates_of(dialect.time_format):
         return RawFiles(lines, files.selectExpr("*", "cast(NULL AS array<string>) AS time_formats"))
     lines, formats = _with_formats(lines, dialect)
@@ -231,9 +242,19 @@ def read_untimed_samples(spark: SparkSession, source: str, dialect: Dialect = PL
     return _accepted_in_order(lenient.drop("_format"), raw.files, "time_text")
 
 
+def _plain_lines(batch: Batch) -> DataFrame:
+    if batch.read_by_tasks:
+        return archives.lines_of(read_chunks(batch.listing.where("packing IS NULL")))
+    reader = batch.listing.sparkSession.read.schema(LINE_SCHEMA)
+    scan = reader.text(batch.plain_paths, recursiveFileLookup=True)
+    is_plain = archives.packing_of("_metadata.file_name").isNull()
+    return with_origin(scan.where(is_plain) if batch.has_archives else scan)
+
+
 def _with_formats(lines: DataFrame, dialect: Dialect) -> tuple[DataFrame, DataFrame]:
     """The lines with their file's ``format_no``, and each recording's ``time_formats``."""
-    times = lines.select("file_key", dialect.field(dialect.split(), 0).alias("time_text"))
+    fields = lines.withColumn("_fields", dialect.split())
+    times = fields.select("file_key", dialect.field(F.col("_fields"), 0).alias("time_text"))
     candidates = candidates_of(dialect.time_format)
     formats = materialise(fitting_formats(times, "time_text", ["file_key"], candidates))
     named = formats.select(recording_of_file(), "time_formats")
