@@ -83,7 +83,7 @@ def start_alerts(
         timed = batch.where("sample_time IS NOT NULL")
         epochs.add(timed, number)
         now = F.max_by("sample_time", "sample_idx") - duration(patience)
-        clocks = timed.groupBy(*RECORDING).agg(now.alias("settled_until"))
+        clocks = _shuffled(timed.groupBy(*RECORDING).agg(now.alias("settled_until")))
         earlier = read_batch(spark, waiting, number - 1) if number else none
         spells = _updated(earlier, timed, read_batches(spark, f"{output}/epochs"), rule)
         is_due = F.expr("coalesce(alert_time <= settled_until, false)")
@@ -120,7 +120,7 @@ def _updated(
 
     def widened(cells: int) -> DataFrame:
         reach = f"sequence(cell - {cells * length}, cell + {cells * length}, {length})"
-        return touched.withColumn("cell", F.explode(F.expr(reach)))
+        return _shuffled(touched.withColumn("cell", F.explode(F.expr(reach))))
 
     touched = materialise(in_cells(samples, "sample_time").select(*_CELL).distinct())
     ends = f"cell - {2 * length} AS low", f"cell + {3 * length - 1} AS high"
@@ -131,7 +131,15 @@ def _updated(
     return unaffected.unionByName(in_cells(found, "start_time").join(widened(1), _CELL, "semi"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting ``rows``, which grow with the feed, through the driver.
+
+    Spark would go by their stored size, and millions of regular times take next to no room.
+    """
+    return rows.hint("merge")
+
+
 def _raise(spells: DataFrame, output: str, batch: int | str) -> None:
     raised = read_alerts(spells.sparkSession, output)
-    new = spells.join(raised, _SPELL, "anti").select(*raised.columns)
+    new = spells.join(_shuffled(raised), _SPELL, "anti").select(*raised.columns)
     add_batch(new, f"{output}/alerts", batch)

@@ -202,3 +202,12 @@ def test_uploaded_files_are_converted_once(spark, tmp_path, configure, apply_fil
     expected = preprocess(read_samples(spark, uploads).rows, settings)
     assert_same_table(stored.toArrow(), expected.toArrow())
     assert rows_of(rejected, "recording_id", "n_bad_time") == [("b", 1)]
+
+
+def test_the_cells_of_a_batch_are_not_broadcast(spark, tmp_path):
+    samples, rule = frame(spark, resting("r" * 25)), alerts.Inactivity()
+    alerts.RunningEpochs(samples, f"{tmp_path}/sums", rule.binsize).add(samples, 0)
+    none = alerts.declare(alerts.inactivity_alerts(samples), f"{tmp_path}/alerts")
+    spells = alerts._updated(none, samples, alerts.read_batches(spark, f"{tmp_path}/sums"), rule)
+    assert [row.start_time for row in spells.collect()] == [at(0)]
+    assert "Broadcast" not in spells._jdf.queryExecution().executedPlan().toString()
