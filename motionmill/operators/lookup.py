@@ -44,12 +44,19 @@ class Lookup:
 
 
 def with_group_values(
-    frame: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
+    frame: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add aggregates over each key's rows to all of them, without gathering a key in one task."""
-    frame = stage(frame, "groups")
+    """Add aggregates over each key's rows to all of them, without gathering a key in one task.
+
+    ``frame`` is stored first, unless the aggregates can be taken from a cheaper ``source``.
+    """
+    if source is None:
+        frame = source = stage(frame, "groups")
     aggregates = (value.alias(name) for name, value in values.items())
-    summary = materialise(frame.groupBy(*keys).agg(*aggregates))
+    summary = materialise(source.groupBy(*keys).agg(*aggregates))
     if not keys:
         return frame.withColumns({name: summary.select(name).scalar() for name in values})
     return Lookup(summary, keys).join(frame)

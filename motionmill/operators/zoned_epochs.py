@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import Bins, FixedBins, parse_binsize
-from motionmill.functions.clock import SECOND, bin_start, duration, from_micros, to_micros
-from motionmill.functions.sums import added_sums, means_of_sums
+from motionmill.functions.clock import SECOND, duration, floor_to, from_micros, to_micros
+from motionmill.functions.sums import added_sums, means_of_sums, sums
 from motionmill.functions.zones import instant_of, to_local, to_utc, utc_clock
 from motionmill.operators.epochs import epochs_from_sums
 from motionmill.operators.gaps import fill_gaps
@@ -36,16 +36,24 @@ def zoned_epochs_from_sums(
 
     ``epoch_start`` is a zoned timestamp that carries the bin size and the zone.
     """
-    if _is_elapsed(bins):
-        epochs = _in_elapsed_bins(cells, bins.step, zone, values, keys)
-        start = from_micros("_position")
-    else:
-        local = cells.withColumn("cell_start", to_local("cell_start", zone))
-        local = local.groupBy(*keys, bin_start("cell_start", bins.cell).alias("cell_start"))
-        epochs = epochs_from_sums(local.agg(*added_sums(values)), bins, values, keys)
-        start = to_utc("epoch_start", zone)
-    label = instant_of(start).alias("epoch_start", metadata={"binsize": bins.name, "zone": zone})
-    return epochs.select(*keys, label, *values)
+    return _zoned_epochs(cells, "cell_start", added_sums(values), bins, zone, values, keys)
+
+
+def zoned_epoch_means(
+    samples: DataFrame,
+    times: DataFrame,
+    bins: Bins,
+    zone: str,
+    values: Sequence[str],
+    keys: Sequence[str] = RECORDING,
+) -> DataFrame:
+    """:func:`zoned_epochs_from_sums` for samples on the UTC clock, summed straight into their bins.
+
+    A slow logger has no more samples than cells, so sums per cell would shuffle them all. Each
+    key's first day is instead found in ``times``: the same samples, before any costly step.
+    """
+    timed = samples.where("sample_time IS NOT NULL")
+    return _zoned_epochs(timed, "sample_time", sums(values), bins, zone, values, keys, times)
 
 
 def zoned_epoch_end(start: Column | str, binsize: str, zone: str) -> Column:
@@ -67,12 +75,27 @@ def _local_midnight(utc: Column | str, zone: str) -> Column:
     return F.to_date(to_local(utc, zone)).cast("timestamp_ntz")
 
 
-def _in_elapsed_bins(
-    cells: DataFrame, width: int, zone: str, values: Sequence[str], keys: Sequence[str]
+def _zoned_epochs(
+    rows: DataFrame,
+    time: str,
+    totals: Sequence[Column],
+    bins: Bins,
+    zone: str,
+    values: Sequence[str],
+    keys: Sequence[str],
+    times: DataFrame | None = None,
 ) -> DataFrame:
-    origin = to_micros(to_utc(_local_midnight(F.min("cell_start"), zone), zone))
-    anchored, at = with_group_values(cells, keys, {"_origin": origin}), to_micros("cell_start")
-    position = (at - F.pmod(at - F.col("_origin"), F.lit(width))).alias("_position")
-    summed = anchored.groupBy(*keys, position).agg(*added_sums(values))
-    occupied = summed.select(*keys, "_position", *means_of_sums(values))
-    return fill_gaps(occupied, keys, "_position", width)
+    if _is_elapsed(bins):
+        origin = to_micros(to_utc(_local_midnight(F.min(time), zone), zone))
+        anchored, at = with_group_values(rows, keys, {"_origin": origin}, times), to_micros(time)
+        position = (at - F.pmod(at - F.col("_origin"), F.lit(bins.step))).alias("_position")
+        summed = anchored.groupBy(*keys, position).agg(*totals)
+        occupied = summed.select(*keys, "_position", *means_of_sums(values))
+        epochs, start = fill_gaps(occupied, keys, "_position", bins.step), from_micros("_position")
+    else:
+        local = rows.withColumn("_local", to_micros(to_local(time, zone)))
+        cells = local.groupBy(*keys, floor_to("_local", bins.cell).alias("cell_start")).agg(*totals)
+        cells = cells.withColumn("cell_start", from_micros("cell_start"))
+        epochs, start = epochs_from_sums(cells, bins, values, keys), to_utc("epoch_start", zone)
+    label = instant_of(start).alias("epoch_start", metadata={"binsize": bins.name, "zone": zone})
+    return epochs.select(*keys, label, *values)

@@ -26,7 +26,7 @@ from motionmill.operators.magnitude import usable_samples, with_svm
 from motionmill.operators.segments import with_segments
 from motionmill.operators.time_formats import TimeFormat
 from motionmill.operators.times import with_utc_clock, with_wall_clock
-from motionmill.operators.zoned_epochs import zoned_cell, zoned_epochs_from_sums
+from motionmill.operators.zoned_epochs import zoned_cell, zoned_epoch_means, zoned_epochs_from_sums
 from motionmill.refusals import Screened, screened
 from motionmill.schema import (
     AXES,
@@ -121,10 +121,12 @@ def preprocess(
     order = ["sample_idx"] if settings.apply_filter else []
     require_columns(samples, [*keys, *order, "sample_time", *AXES])
     timed = settings.with_clock(samples, keys, time_format)
-    if settings.apply_filter:
-        timed = filter_axes(timed, settings.band(), keys)
-    measured = with_svm(timed)
+    filtered = filter_axes(timed, settings.band(), keys) if settings.apply_filter else timed
+    measured = with_svm(filtered)
     values = value_columns(measured, keys)
+    if settings.zone:
+        bins = parse_binsize(settings.binsize)
+        return zoned_epoch_means(measured, timed, bins, settings.zone, values, keys)
     cells = sum_cells(measured, settings.cell_width(), values, keys)
     return settings.epochs_from(cells, values, keys)
 

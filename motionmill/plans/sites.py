@@ -82,7 +82,7 @@ def export_zoned(samples: DataFrame, path: str, settings: Settings) -> DataFrame
     start = F.col("time_text").cast("timestamp")
     end = zoned_epoch_end(start, settings.binsize, settings.zone)
     minutes = quotient(micros_between(utc_clock(start), utc_clock(end)), MINUTE).cast("int")
-    write_epoch_csv(materialise(preprocess(samples, settings)), path)
+    write_epoch_csv(stage(preprocess(samples, settings), "epochs"), path)
     return scan_epoch_csv(samples.sparkSession, path, EPOCH_VALUES).select(
         *RECORDING,
         F.lit(settings.zone).alias("zone"),

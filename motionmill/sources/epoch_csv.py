@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +15,12 @@ from motionmill.operators.lookup import Lookup
 from motionmill.schema import EPOCH_VALUES, RECORDING, quoted, require_columns, require_wall_clock
 from motionmill.session import block_rows, shuffle_tasks
 from motionmill.sources import archives
-from motionmill.sources.files import qualified, replacing_partitions
+from motionmill.sources.files import make_folder, qualified, replacing_partitions
 from motionmill.sources.joined_files import write_joined
-from motionmill.sources.lines import number_lines, recording_of_file, with_origin
-from motionmill.sources.task_files import entries
+from motionmill.sources.lines import number_lines, recording_of_file, with_file_key, with_origin
+from motionmill.sources.listing import walk
+from motionmill.sources.many_files import FEW_FILES, needs_spark_codec, read_chunks, write_whole
+from motionmill.sources.task_files import entries, is_reachable
 from motionmill.workspace import materialise
 
 # Column names in the header. Further channels keep their own.
@@ -34,6 +36,9 @@ _SHORT_TIMES = {
 # What Spark escapes in the name of a partition's folder, and its name for a missing value.
 _UNSAFE_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:E-?\d++)?+"
+# Types whose cast to text is what a CSV writer prints.
+_PLAIN_TYPES = {"double", "float", "bigint", "int", "smallint", "tinyint", "boolean"}
 
 
 def write_epoch_csv(
@@ -66,18 +71,24 @@ def write_epoch_csv(
     rows = Lookup(layouts, keys).join(epochs)
     columns = time, *(F.col(quoted(name)) for name in values)
     fields = [column.alias(title) for column, title in zip(columns, titles, strict=True)]
-
-    whole = rows.where("NOT _in_parts").repartition(shuffle_tasks(epochs), *keys)
-    whole = whole.sortWithinPartitions(*keys, "epoch_start").select(*keys, *fields)
-    replacing_partitions(whole, *keys).csv(path, header=True)
-    if not (joined := layouts.where("_in_parts")).isEmpty():
-        # Spark replaces what each folder held by a header, and the joined file takes its place.
-        blank_epoch_csv(joined.select(*keys), path)
-        placed = _with_folders(joined, path, keys).selectExpr(
-            *keys, "concat_ws('.', folder || '/epochs.csv', _packing) AS path", "file AS stand_in"
-        )
-        lines = rows.where("_in_parts").withColumn("line_text", F.to_csv(F.struct(*fields)))
-        write_joined(lines, materialise(placed), keys, "epoch_start", _header_line(titles))
+    if all(kind in _PLAIN_TYPES for name, kind in epochs.dtypes if name in values):
+        line = F.concat_ws(",", *(F.nvl(column.cast("string"), F.lit("")) for column in columns))
+    else:
+        line = F.to_csv(F.struct(*fields))
+
+    def write(writer: Callable, chosen: str, name: Column) -> None:
+        if not (recordings := layouts.where(chosen)).isEmpty():
+            targets = _targets(recordings.select(*keys, name.alias("_name")), path, keys)
+            lines = rows.where(chosen).withColumn("line_text", line)
+            writer(lines, targets, keys, "epoch_start", _header_line(titles))
+
+    if is_reachable(make_folder(epochs.sparkSession, path)):
+        write(write_whole, "NOT _in_parts", F.lit("part-00000.csv"))
+    else:
+        whole = rows.where("NOT _in_parts").repartition(shuffle_tasks(epochs), *keys)
+        whole = whole.sortWithinPartitions(*keys, "epoch_start").select(*keys, *fields)
+        replacing_partitions(whole, *keys).csv(path, header=True)
+    write(write_joined, "_in_parts", F.concat_ws(".", F.lit("epochs.csv"), "_packing"))
 
 
 def require_packing(packing: str | None) -> None:
@@ -95,7 +106,7 @@ def blank_epoch_csv(recordings: DataFrame, path: str) -> None:
 def with_epoch_file(recordings: DataFrame, path: str) -> DataFrame:
     """Those rows of ``recordings``, which are keys, that have a file under ``path``."""
     placed = _with_folders(recordings, path, recordings.columns)
-    return materialise(placed.where("file IS NOT NULL").select(*recordings.columns))
+    return materialise(placed.where("size(held) > 0").select(*recordings.columns))
 
 
 def read_epoch_csv(
@@ -127,26 +138,76 @@ def read_epoch_lines(
 
 
 def _scan(spark: SparkSession, path: str, values: Sequence[str] | None) -> DataFrame:
+    if (listing := _many_recordings(spark, path)) is None:
+        rows = _scan_natively(spark, path, values)
+    else:
+        rows = _scan_by_tasks(listing, values)
+    others = map(quoted, rows.drop(*RECORDING, "time").columns)
+    return rows.select(*RECORDING, F.col("time").alias("time_text"), *others)
+
+
+def _many_recordings(spark: SparkSession, path: str) -> DataFrame | None:
+    """The files under ``path``, if they are many, lie in a folder per recording and suit tasks."""
+    if not is_reachable(root := qualified(spark, path)):
+        return None
+    listing = walk(spark, path).withColumn("packing", archives.packing_of("path"))
+    is_placed = F.substr("path", F.lit(len(root) + 1)).rlike(r"\A/recording_id=[^/]+/[^/]+\z")
+    is_usual = is_placed & ~needs_spark_codec() & ~F.col("path").contains(_NO_VALUE)
+    n_files, n_usual = listing.agg(F.count("*"), F.count_if(is_usual)).first()
+    return listing if n_files == n_usual > FEW_FILES else None
+
+
+def _scan_by_tasks(listing: DataFrame, values: Sequence[str] | None) -> DataFrame:
+    chunks = read_chunks(listing.where("packing IS NULL"))
+    if not (packed := listing.where("packing IS NOT NULL")).isEmpty():
+        chunks = chunks.union(archives.unpack(packed.repartition(shuffle_tasks(packed), "path")))
+    line = F.col("line_text")
+    lines, is_header = _lines_in(chunks).where(F.trim(line) != ""), line.rlike(r'(?i)\A"?time')
+    values = values or _values_in(lines.where(is_header).select(line).first())
+    expected = ",".join(["time", *values]).replace('"', "").lower()
+    is_expected = F.lower(F.replace(line, F.lit('"'))) == expected
+    mismatch = F.raise_error(F.concat(F.lit(f"The header is not {expected} in "), "source_file"))
+    is_data = F.when(~is_header, True).when(is_expected, False).otherwise(mismatch)
+    return _parsed(lines.where(is_data), values)
+
+
+def _scan_natively(spark: SparkSession, path: str, values: Sequence[str] | None) -> DataFrame:
     """Spark reads plain, gz and bz2 files itself; zip and xz files are unpacked for it."""
     is_native = ~F.col("_metadata.file_name").rlike(r"\.(zip|xz)\z")
     listing = spark.read.options(pathGlobFilter="*.{zip,xz}", recursiveFileLookup=True)
     packed = listing.load(path, "binaryFile")
-    chunks = archives.unpack(packed.withColumn("packing", archives.packing_of("path")))
-    intact = F.expr("nvl2(problem, raise_error(concat('Cannot read ', path)), chunk)")
-    unpacked = archives.lines_of(chunks.withColumn("chunk", intact))
+    unpacked = _lines_in(archives.unpack(packed.withColumn("packing", archives.packing_of("path"))))
 
     is_header = F.col("line_text").startswith(HEADER["epoch_start"])
     if not values:
         lines = spark.read.text(path, recursiveFileLookup=True).where(is_native).toDF("line_text")
         values = _values_in(lines.union(unpacked.select("line_text")).where(is_header).first())
-    schema = ", ".join(["time string", *(f"{quoted(name)} double" for name in values)])
     options = {"header": True, "mode": "FAILFAST", "enforceSchema": False}
-    scan = spark.read.csv(path, f"{schema}, recording_id string", **options).where(is_native)
-    fields = F.from_csv("line_text", schema, {"mode": "FAILFAST"}).alias("fields")
-    parsed = unpacked.where(~is_header).select("*", fields, recording_of_file())
-    rows = with_origin(scan).unionByName(parsed.select("*", "fields.*").drop("line_text", "fields"))
-    others = map(quoted, rows.drop(*RECORDING, "time").columns)
-    return rows.select(*RECORDING, F.col("time").alias("time_text"), *others)
+    scan = spark.read.csv(path, f"{_schema_of(values)}, recording_id string", **options)
+    parsed = _parsed(unpacked.where(~is_header), values)
+    return with_origin(scan.where(is_native)).unionByName(parsed)
+
+
+def _lines_in(chunks: DataFrame) -> DataFrame:
+    intact = F.expr("nvl2(problem, raise_error(concat('Cannot read ', path)), chunk)")
+    named = with_file_key(chunks.withColumn("chunk", intact)).select("*", recording_of_file())
+    return archives.lines_of(named, *RECORDING)
+
+
+def _parsed(lines: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Lines of bare numbers are split and cast. The slower CSV parser reads or refuses the rest."""
+    is_bare = F.col("line_text").rlike(rf'\A[^",]++(?:,(?:{_NUMBER})?+){{{len(values)}}}\z')
+    texts = [F.get("_texts", index) for index in range(len(values) + 1)]
+    numbers = (F.when(text != "", text.cast("double")) for text in texts[1:])
+    bare = F.struct(texts[0].alias("time"), *(n.alias(name) for n, name in zip(numbers, values)))
+    other = F.from_csv("line_text", _schema_of(values), {"mode": "FAILFAST"})
+    fields = F.inline(F.array(F.when(is_bare, bare).otherwise(other)))
+    split = lines.withColumn("_texts", F.split("line_text", ","))
+    return split.select(fields, *lines.drop("line_text").columns)
+
+
+def _schema_of(values: Sequence[str]) -> str:
+    return ", ".join(["time string", *(f"{quoted(name)} double" for name in values)])
 
 
 def _values_in(header: tuple[str] | None) -> Sequence[str]:
@@ -169,25 +230,39 @@ def _time_text(epochs: DataFrame) -> tuple[Column, Column]:
     require_wall_clock(epochs, "epoch_start", "epochs")
     micros = to_micros("epoch_start")
     fitting = (F.when(micros % unit == 0, len(text)) for unit, text in _SHORT_TIMES.items())
-    full_time = F.to_csv(F.struct("epoch_start"), {"timestampNTZFormat": _FULL_TIME})
+    zeros = F.when(micros % SECOND == 0, ".000000").otherwise("00000")
+    full_time = F.concat(F.col("epoch_start").cast("string"), zeros)
     return F.left(full_time, F.col("_length")), F.coalesce(*fitting, F.lit(len(_FULL_TIME)))
 
 
+def _targets(recordings: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The ``path`` of each key's file of this ``_name``, and the ``stand_in`` it is to replace."""
+    others = F.array_remove("held", F.col("_name"))
+    placed = materialise(_with_folders(recordings, path, keys))
+    if not (occupied := placed.where(F.size(others) > 0)).isEmpty():
+        # Spark replaces what such a folder held by a header, and the new file takes its place.
+        blank_epoch_csv(occupied.select(*keys), path)
+        placed = materialise(_with_folders(recordings, path, keys))
+    names = {"path": F.col("_name"), "stand_in": F.get(others, 0)}
+    paths = (F.concat("folder", F.lit("/"), name).alias(role) for role, name in names.items())
+    return placed.select(*keys, *paths)
+
+
 def _with_folders(recordings: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Add the ``folder`` that Spark gives each key under ``path``, and a ``file`` in it, if any."""
+    """Add the ``folder`` that Spark gives each key under ``path``, and the names ``held`` in it."""
     root = qualified(recordings.sparkSession, path)
 
     def folder_of(values: list[str | None]) -> str:
         return "/".join([root, *map("{}={}".format, keys, map(_escaped, values))])
 
-    def file_in(folder: str) -> str | None:
-        return max((f"{folder}/{entry.base_name}" for entry in entries(folder)), default=None)
+    def names_in(folder: str) -> list[str]:
+        return [entry.base_name for entry in entries(folder)]
 
-    @F.arrow_udf("folder string, file string")
+    @F.arrow_udf("folder string, held array<string>")
     def look_up(key_values: pa.Array) -> pa.Array:
         folders = list(map(folder_of, key_values.to_pylist()))
-        held = pa.array(map(file_in, folders), pa.string())
-        return pa.StructArray.from_arrays([folders, held], ["folder", "file"])
+        held = pa.array(map(names_in, folders), pa.list_(pa.string()))
+        return pa.StructArray.from_arrays([folders, held], ["folder", "held"])
 
     place = look_up(F.array(*(F.col(name).cast("string") for name in keys)))
     return recordings.withColumn("_place", place).select("*", "_place.*").drop("_place")

@@ -6,7 +6,8 @@ Cloud Storage by itself, and HDFS through libhdfs.
 
 import re
 
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 
 # Hadoop's names for schemes that PyArrow knows under another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -23,6 +24,15 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return system, base.rstrip("/") + rest
 
 
+def is_reachable(folder: str) -> bool:
+    """Whether PyArrow finds a qualified folder. Some file systems are known only to Hadoop."""
+    try:
+        system, location = locate(folder)
+        return system.get_file_info(location).type == FileType.Directory
+    except (ArrowException, OSError, ImportError, ValueError):
+        return False
+
+
 def entries(folder: str) -> list[FileInfo]:
     """What a folder holds, without the names that Spark's readers skip. A missing one is empty."""
     system, location = locate(folder)

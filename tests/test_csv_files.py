@@ -6,6 +6,7 @@ import io
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from motionmill import Dialect, read_epoch_csv, read_samples, write_epoch_csv
 from motionmill.sources.raw_csv import parse_lines, read_untimed_samples
@@ -140,3 +141,17 @@ def test_further_channels_are_read_back_by_their_header(spark, tmp_path):
     schema = "recording_id string, epoch_start timestamp_ntz, lux double, svm double"
     write_epoch_csv(frame(spark, [("a", at(0), 80.0, 0.5)], schema), str(tmp_path))
     assert rows_of(read_epoch_csv(spark, str(tmp_path)), "lux", "svm") == [(80.0, 0.5)]
+
+
+def test_tasks_write_and_read_many_epoch_files_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameReader, "csv")
+    monkeypatch.delattr(DataFrameWriter, "csv")
+    rows = [(f"a/{k:02} %", at(n / 2), k / 7, None, -1e-9, 1e22) for k in range(40) for n in (0, 1)]
+    write_epoch_csv(frame(spark, rows, EPOCH_SCHEMA), str(tmp_path))
+    write_files(tmp_path / "recording_id=b", other='Time,Ax,Ay,Az,SVM\n\n"2024-01-01",.5,"1",,2e0')
+    by_hand = ("b", at(0), 0.5, 1.0, None, 2.0)
+    assert rows_of(read_epoch_csv(spark, str(tmp_path))) == [*rows, by_hand]
+
+    write_files(tmp_path / "recording_id=b", other="Time,SVM,Ax,Ay,Az\n2024-01-01,1,2,3,4")
+    with pytest.raises(Exception, match="The header is not"):
+        read_epoch_csv(spark, str(tmp_path), ["ax", "ay", "az", "svm"]).collect()

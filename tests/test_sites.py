@@ -172,3 +172,10 @@ def test_foreign_epoch_files_meet_on_one_grid(spark, tmp_path):
     ]
     reasons = sorted(texts.keys() - {"good", "days"})
     assert rows_of(refused, "recording_id", "reason") == list(zip(reasons, reasons))
+
+
+def test_zoned_samples_are_summed_without_being_stored(spark, monkeypatch):
+    monkeypatch.delattr("motionmill.operators.lookup.stage")
+    samples = frame(spark, [(1, n, at(60 * n), 0.0, 0.0, 2.0 + n // 60) for n in range(120)])
+    epochs = preprocess(samples, Settings("1h", False, zone="Australia/Adelaide"))
+    assert rows_of(epochs, "svm") == [(1.0,), (2.0,)]
