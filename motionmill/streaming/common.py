@@ -11,11 +11,19 @@ from motionmill.workspace import short_lived, stage
 
 LATE_AFTER = 10 * MINUTE
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 Handler = Callable[[DataFrame, int], None]
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, kind: str = "parquet") -> DataFrame:
-    """Stream the files that land anywhere under ``folder``. They must appear complete."""
+    """Stream the files that land anywhere under ``folder``. They must appear complete.
+
+    Spark lists the folder at every trigger, by default with a task for each subfolder and each new
+    file, whose reports outweigh the listing. So a session that sets no limit gets one per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark.readStream.load(folder, kind, schema, recursiveFileLookup=True)
 
 

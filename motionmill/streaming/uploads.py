@@ -9,6 +9,7 @@ from motionmill.plans.convert import epochs_of_lines
 from motionmill.plans.preprocess import DEFAULTS, Settings
 from motionmill.refusals import Screened
 from motionmill.schema import EPOCH_SCHEMA, RECORDING
+from motionmill.session import shuffle_tasks
 from motionmill.sources.batches import add_batch, read_batch, read_batches
 from motionmill.sources.files import read_if_present
 from motionmill.sources.lines import recording_of_file, with_origin
@@ -32,6 +33,8 @@ def start_upload_watch(
     """
 
     def handle(lines: DataFrame, number: int) -> None:
+        # Spark plans a task for every few files, however small, and each reports to the driver.
+        lines = lines.coalesce(shuffle_tasks(lines))
         arrivals = lines.select("file_key", "source_file").distinct().select(recording_of_file())
         claims = arrivals.union(read_batches(spark, f"{output}/names", like=arrivals))
         clashes = claims.groupBy(*RECORDING).agg((F.count("*") > 1).alias("is_name_taken"))

@@ -16,6 +16,7 @@ from motionmill.session import BROADCAST_BYTES, FILES_PER_SCAN
 from motionmill.sources import raw_csv
 from motionmill.sources.skipping import OPEN_END, skip_outside
 from motionmill.sources.study import TABLES
+from motionmill.streaming.uploads import read_uploaded, start_upload_watch
 from tests.helpers import arrow_table, assert_same_table, at, frame, raw_text, rows_of, write_files
 
 SPANS = "recording_id bigint, low bigint, high bigint"
@@ -90,3 +91,18 @@ def test_lists_of_records_are_measured_by_their_fields(spark, configure, limit,
     joined = Lookup(spark.range(1).selectExpr("id", records), ["id"]).join(spark.range(2))
     assert ("_salt" not in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
     assert rows_of(joined, "id") == [(0,)]
+
+
+def test_the_tasks_of_an_upload_batch_do_not_grow_with_its_files(spark, tmp_path, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 4)
+    configure("spark.sql.files.maxPartitionBytes", 5_000)
+    most = max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(5 * most):
+        write_files(tmp_path / f"uploads/recording_id={number}", part=raw_text(2))
+    watch = start_upload_watch(spark, f"{tmp_path}/uploads", str(tmp_path), Settings("1s", False))
+    watch.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(watch.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * most
+    assert read_uploaded(spark, str(tmp_path)).rows.count() == 5 * most
