@@ -1,12 +1,12 @@
 """Writing ordered text files that are too long for one task to sort and format.
 
 Tasks write ranges of lines as parts to a scratch folder. All that is left to do per file is to copy
-those bytes, in order and through the packing that its name asks for.
+those bytes, in order and through the packing that its name asks for. A short file is not worth a
+folder of parts, and goes straight to its place.
 """
 
 import re
 import shutil
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionmill.session import shuffle_tasks
-from motionmill.sources.archives import packed_into
+from motionmill.operators.lookup import Lookup
+from motionmill.session import block_rows, shuffle_tasks
+from motionmill.sources.many_files import new_file, write_whole
 from motionmill.sources.task_files import entries, locate
-from motionmill.workspace import scratch_path, short_lived
+from motionmill.workspace import materialise, scratch_path, short_lived
 
 
 def write_joined(
@@ -29,14 +30,23 @@ def write_joined(
     ``targets`` has a ``stand_in``, the file takes the place of that one.
     """
     with short_lived(lines.sparkSession):
-        folder, file = scratch_path(lines.sparkSession, "parts"), _digest_of(keys).alias("file")
-        ranges = lines.select(file, order, "line_text").repartitionByRange(
-            shuffle_tasks(lines), "file", order
-        )
-        in_order = ranges.sortWithinPartitions("file", order).drop(order)
-        in_order.write.partitionBy("file").text(folder, compression="none")
-        jobs = targets.select("*", file).drop(*keys).repartition(shuffle_tasks(lines), "file")
-        jobs.mapInArrow(partial(_join_all, folder, header), "path string").count()
+        is_long = F.col("count") > block_rows(lines)
+        long_keys = materialise(lines.groupBy(*keys).count().where(is_long).select(*keys))
+        if not long_keys.isEmpty():
+            long = Lookup(long_keys.withColumn("file", _digest_of(keys)), keys)
+            needed = lines.select(*keys, order, "line_text")
+            _write_in_parts(long.join(needed), long.join(targets).drop(*keys), order, header)
+            lines, targets = long.join(lines, "anti"), long.join(targets, "anti")
+        write_whole(lines, targets, keys, order, header)
+
+
+def _write_in_parts(lines: DataFrame, targets: DataFrame, order: str, header: str) -> None:
+    folder, tasks = scratch_path(lines.sparkSession, "parts"), shuffle_tasks(lines)
+    ranges = lines.select("file", order, "line_text").repartitionByRange(tasks, "file", order)
+    in_order = ranges.sortWithinPartitions("file", order).drop(order)
+    in_order.write.partitionBy("file").text(folder, compression="none")
+    jobs = targets.repartition(tasks, "file")
+    jobs.mapInArrow(partial(_join_all, folder, header), "path string").count()
 
 
 def _digest_of(keys: Sequence[str]) -> Column:
@@ -58,18 +68,9 @@ def _join(folder: str, header: str, path: str, stand_in: str | None) -> None:
         (*map(int, re.match(r"part-(\d+)-.*c(\d+)\.", part.base_name).groups()), part.path)
         for part in entries(folder)
     )
-    scratch, (system, target) = locate(folder)[0], locate(path)
-    parent, _, name = target.rpartition("/")
-    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-    system.create_dir(parent)
-    with (
-        system.open_output_stream(draft, compression=None) as raw,
-        packed_into(raw, name) as stream,
-    ):
+    scratch, _ = locate(folder)
+    with new_file(path, stand_in) as stream:
         stream.write(header.encode())
         for *_, part in parts:
             with scratch.open_input_stream(part) as content:
                 shutil.copyfileobj(content, stream, 1 << 20)
-    if stand_in and system.get_file_info(locate(stand_in)[1]).is_file:
-        system.move(locate(stand_in)[1], target)
-    system.move(draft, target)

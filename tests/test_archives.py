@@ -136,3 +136,14 @@ def test_a_file_joined_from_parts_has_the_bytes_of_one_written_whole(spark, tmp_
 def test_an_unknown_packing_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="rar"):
         convert_folder(spark, str(tmp_path), str(tmp_path), packing="rar")
+
+
+def test_short_packed_files_need_no_parts_and_no_stand_ins(spark, tmp_path, monkeypatch):
+    for method in ("DataFrameWriter.text", "DataFrameWriter.csv", "DataFrameReader.csv"):
+        monkeypatch.delattr(f"pyspark.sql.{method}")
+    rows = [(f"p{key:02}", at(n), n / 7, None, 1.0, 0.0) for key in range(40) for n in range(3)]
+    chosen = [(*row, archives.PACKINGS[int(row[0][1:]) % 4]) for row in rows]
+    write_epoch_csv(frame(spark, chosen, f"{EPOCH_SCHEMA}, packing string"), str(tmp_path))
+    names = sorted(file.name for file in tmp_path.glob("*/*"))
+    assert names == sorted(f"epochs.csv.{packing}" for packing in archives.PACKINGS * 10)
+    assert rows_of(read_epoch_csv(spark, str(tmp_path))) == rows
