@@ -8,8 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.functions.clock import DAY, MINUTE, bin_start, floor_to, from_micros, to_micros
-from motionmill.functions.magnitude import svm
+from motionmill.functions.bins import clock_width
+from motionmill.functions.clock import (
+    DAY,
+    MINUTE,
+    bin_start,
+    floor_to,
+    from_micros,
+    quotient,
+    to_micros,
+)
+from motionmill.functions.magnitude import finite, svm
 from motionmill.functions.sums import means_of_sums, sum_names, sums
 from motionmill.operators.epochs import (
     as_epoch_start,
@@ -25,7 +34,8 @@ from motionmill.operators.lookup import Lookup
 from motionmill.operators.magnitude import usable_samples
 from motionmill.operators.ordering import with_nearby
 from motionmill.operators.runs import merge_periods
-from motionmill.schema import AXES, RECORDING
+from motionmill.schema import AXES, RECORDING, require_wall_clock
+from motionmill.session import shuffle_tasks
 from motionmill.sources.study import read_table
 from motionmill.workspace import materialise, stage
 
@@ -34,6 +44,8 @@ NOISE_FLOOR = 0.013
 
 _BIN_MINUTES = 30
 _MIN_STILL_SAMPLES = 5
+# The most epochs that cross a shuffle as one row: occupied ones, and empty ones.
+_EPOCHS_PER_STRIP, _SLOTS_PER_STRETCH = 10, 60
 
 
 def is_still(min_samples: int) -> Column:
@@ -58,17 +70,24 @@ def wear_bins(samples: DataFrame) -> DataFrame:
 def worn_epochs(samples: DataFrame, binsize: str = "3min") -> DataFrame:
     """The mean ``svm`` of the epochs within worn :func:`wear_bins`, from one scan of the samples.
 
-    Each epoch carries the sums and squares of its axes, which add up to its half hour's variance.
+    Neighbouring epochs are shuffled as one row, a strip. It carries the sums and squares of their
+    axes, which add up to its half hour's variance.
     """
-    epochs = by_epoch(usable_samples(samples), binsize).agg(
-        F.avg(svm()).alias("svm"),
+    usable, width, step = usable_samples(samples), _BIN_MINUTES * MINUTE, clock_width(binsize)
+    require_wall_clock(usable, "sample_time")
+    if width % step:
+        raise ValueError(f"Epochs of {binsize} do not divide {_BIN_MINUTES} minutes")
+    slots = max(n for n in range(1, _EPOCHS_PER_STRIP + 1) if width % (n * step) == 0)
+    slot = quotient(F.pmod(to_micros("sample_time"), F.lit(slots * step)), step)
+    means = (F.avg(F.when(F.col("slot") == n, F.col("svm"))) for n in range(slots))
+    placed = usable.withColumns({"slot": slot, "svm": svm()})
+    strips = placed.groupBy(*RECORDING, bin_start("sample_time", slots * step).alias("strip")).agg(
+        F.array(*means).alias("means"),
         F.count("*").alias("n_samples"),
+        F.expr("bit_or(shiftleft(1, int(slot))) AS occupied"),
         *(F.sum(axis).alias(f"{axis}_sum") for axis in AXES),
         *(F.sum(F.col(axis) * F.col(axis)).alias(f"{axis}_squares") for axis in AXES),
     )
-    width = _BIN_MINUTES * MINUTE
-    if width % width_of(epochs):
-        raise ValueError(f"Epochs of {binsize} do not divide {_BIN_MINUTES} minutes")
 
     def still(half_hour: WindowSpec) -> Column:
         count = F.sum("n_samples").over(half_hour)
@@ -84,9 +103,11 @@ def worn_epochs(samples: DataFrame, binsize: str = "3min") -> DataFrame:
         earlier, own, later = (still(window.rangeBetween(at, at)) for at in (-width, 0, width))
         return {"is_worn": ~(own & (earlier | later))}
 
-    binned = epochs.withColumn("wear_bin", bin_start("epoch_start", width))
-    marked = with_nearby(binned, "wear_bin", width_of(epochs), width, worn)
-    return marked.where("is_worn").select(*RECORDING, "epoch_start", "svm")
+    binned = strips.withColumn("wear_bin", bin_start("strip", width))
+    marked = with_nearby(binned, "wear_bin", step, width, worn).where("is_worn")
+    epochs = marked.select("*", F.posexplode("means").alias("slot", "svm"))
+    start = as_epoch_start(from_micros(to_micros("strip") + F.expr(f"slot * {step}L")), binsize)
+    return epochs.where("getbit(occupied, slot) = 1").select(*RECORDING, start, "svm")
 
 
 def find_nonwear(samples: DataFrame, channels: Sequence[str] = ()) -> DataFrame:
@@ -132,13 +153,13 @@ def impute_gaps(epochs: DataFrame, empty_days: bool = True) -> DataFrame:
     time_of_day = F.pmod("at", F.lit(DAY)).alias("time_of_day")
     at = to_micros("epoch_start").alias("at")
     known = stage(observed(epochs).select(*RECORDING, at, "svm"), "observed-epochs")
-    totals = materialise(known.groupBy(*RECORDING, time_of_day).agg(*sums(["svm"])))
-    usual = totals.selectExpr(*RECORDING, "time_of_day", "svm_sum / svm_count AS usual_svm")
-    overall = totals.groupBy(*RECORDING).agg(F.expr("sum(svm_sum) / sum(svm_count) AS overall_svm"))
-    width = width_of(epochs)
-    series = fill_gaps(known, RECORDING, "at", width) if empty_days else _fill_days(known, width)
-    series = series.select("*", time_of_day)
-    series = Lookup(usual, [*RECORDING, "time_of_day"]).join(series, "left")
+    overall = materialise(known.groupBy(*RECORDING).agg(F.avg(finite("svm")).alias("overall_svm")))
+    if empty_days:
+        usual = known.groupBy(*RECORDING, time_of_day).agg(F.avg(finite("svm")).alias("usual_svm"))
+        series = fill_gaps(known, RECORDING, "at", width_of(epochs)).select("*", time_of_day)
+        series = Lookup(materialise(usual), [*RECORDING, "time_of_day"]).join(series, "left")
+    else:
+        series = _fill_days(known, width_of(epochs))
     basis = """
         CASE WHEN svm IS NOT NULL THEN 'observed'
              WHEN usual_svm IS NOT NULL THEN 'time_of_day'
@@ -157,14 +178,37 @@ def impute_gaps(epochs: DataFrame, empty_days: bool = True) -> DataFrame:
 
 
 def _fill_days(known: DataFrame, width: int) -> DataFrame:
-    """Add the empty epochs of each day that has any, between a recording's first and last."""
+    """Add the empty epochs of each day that has any, between a recording's first and last.
+
+    All get the ``usual_svm`` of their time of day. One shuffle brings the same stretch of all days
+    together, and a stretch's slots are made only after it.
+    """
     day, recording = floor_to("at", DAY).alias("day"), Window.partitionBy(*RECORDING)
     days = known.groupBy(*RECORDING, day).agg(F.min("at").alias("first"), F.max("at").alias("last"))
     first = F.greatest("day", F.min("first").over(recording))
     last = F.least(F.col("day") + DAY - width, F.max("last").over(recording))
-    slots = F.explode(F.sequence("first", "last", F.lit(width))).alias("at")
-    grid = days.withColumns({"first": first, "last": last}).select(*RECORDING, slots)
-    return grid.join(known, [*RECORDING, "at"], "left")
+    span, time_of_day = _SLOTS_PER_STRETCH * width, F.pmod("at", F.lit(DAY))
+    stretches = (
+        days.withColumns({"first": first, "last": last})
+        .withColumn("start", F.explode(F.sequence("day", "last", F.lit(span))))
+        .withColumn("at", F.greatest("start", "first"))
+        .withColumn("until", F.least(F.col("start") + span - width, "last"))
+        .where("at <= until")
+        .select(*RECORDING, "at", "until")
+    )
+    slots = (
+        known.unionByName(stretches, allowMissingColumns=True)
+        .withColumn("stretch", quotient(time_of_day, span))
+        .repartition(shuffle_tasks(known), *RECORDING, "stretch")
+        .withColumn("at", F.explode(F.sequence("at", F.nvl("until", "at"), F.lit(width))))
+        .select(*RECORDING, "stretch", time_of_day.alias("time_of_day"), "at", "svm")
+    )
+    alike = Window.partitionBy(*RECORDING, "stretch", "time_of_day")
+    alike = alike.orderBy("at", F.asc_nulls_last("svm"))
+    all_days = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_empty = ~F.lag("at").over(alike).eqNullSafe(F.col("at"))
+    marks = {"usual_svm": F.avg(finite("svm")).over(all_days), "is_empty": is_empty}
+    return slots.withColumns(marks).where("svm IS NOT NULL OR is_empty")
 
 
 def _half_hours(samples: DataFrame, channels: Sequence[str]) -> DataFrame:

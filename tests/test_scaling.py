@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from motionmill import filter_axes
 from motionmill.analysis.activity import daily_activity
 from motionmill.analysis.quality import sensor_fault_runs
-from motionmill.analysis.wear import wear_bins, worn_epochs
+from motionmill.analysis.wear import impute_gaps, wear_bins, worn_epochs
 from motionmill.functions.clock import MINUTE, bin_start
 from motionmill.operators.bandpass import DEFAULT_BAND, _FilterJob, bandpass_zero_phase
-from motionmill.operators.epochs import svm_epochs
+from motionmill.operators.epochs import as_epoch_start, svm_epochs
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.ordering import sample_order, with_neighbours, with_row_number
 from motionmill.operators.segments import with_segments
@@ -26,7 +26,7 @@ from motionmill.session import BLOCK_ROWS, BROADCAST_BYTES, INDEX_STEP
 from motionmill.sources.files import exists
 from motionmill.sources.study import read_table
 from motionmill.workspace import scratch_path, shared_folder, short_lived, stage
-from tests.helpers import assert_same_table, rows_of
+from tests.helpers import assert_same_table, at, frame, rows_of
 
 
 def final_plan(result):
@@ -173,3 +173,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_empty_slots_of_a_day_are_filled_without_a_join(spark):
+    # The second epoch comes twice, and the third day has none.
+    slots = [70, 71, 71, 300, 480 + 5, 480 + 300, 3 * 480 + 130]
+    rows = [(1, at(180 * slot), float(n)) for n, slot in enumerate(slots)]
+    epochs = frame(spark, rows, "recording_id bigint, start timestamp_ntz, svm double")
+    epochs = epochs.select("recording_id", as_epoch_start(F.col("start"), "3min"), "svm")
+    filled = impute_gaps(epochs, empty_days=False)
+    # The one join adds the recording's mean.
+    assert final_plan(filled).count("Join") == 1
+    usual = {5: 4.0, 70: 0.0, 71: 1.5, 130: 6.0, 300: 4.0}
+    fills = {slot: (mean, "time_of_day") for slot, mean in usual.items()}
+    empty = [n for n in range(slots[0], slots[-1]) if n // 480 != 2 and n not in slots]
+    imputed = [(1, at(180 * n), *fills.get(n % 480, (3.0, "recording_mean"))) for n in empty]
+    assert rows_of(filled) == sorted([*((*row, "observed") for row in rows), *imputed])
