@@ -3,7 +3,8 @@
 import pytest
 
 from motionmill.operators.bandpass import DEFAULT_BAND, _FilterJob
-from tests.helpers import frame
+from motionmill.plans.preprocess import preprocess_at_declared_rates
+from tests.helpers import at, frame, rows_of
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -34,3 +35,11 @@ def test_a_batch_size_of_the_session_is_kept(spark, configure):
     configure(BATCH_BYTES, 12345)
     _FilterJob(frame(spark, []), DEFAULT_BAND, ["ax"], ["recording_id"])
     assert spark.conf.get(BATCH_BYTES) == "12345"
+
+
+def test_a_mixed_fleet_is_filtered_in_small_batches(spark, default_batches):
+    samples = frame(spark, [(1, n, at(n), 0.0, 0.0, 1.0) for n in range(3)])
+    rates = frame(spark, [(1, 400.0)], "recording_id bigint, sample_rate double")
+    epochs, _ = preprocess_at_declared_rates(samples, rates)
+    assert spark.conf.get(BATCH_BYTES) == str(4 << 20)
+    assert rows_of(epochs, "epoch_start", "sample_rate") == [(at(0), 400.0)]
