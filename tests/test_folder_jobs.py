@@ -199,3 +199,15 @@ class TestCommandLine:
         assert main(["chart", f"{source}/nothing", output]) == 2
         assert main(["report", "no.such.report", source, output]) == 2
         assert not (tmp_path / "out").exists()
+
+
+def test_a_large_batch_is_converted_without_a_scan_of_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    names = [f"p {number:02}%" for number in range(40)]
+    source = write_files(tmp_path / "raw", **dict.fromkeys(names, raw_text(150)), z=raw_text(5))
+    write_files(tmp_path / "epochs/recording_id=z", half_written="Time,Ax,")
+    ledger = resume_folder(spark, source, str(tmp_path), UNFILTERED)
+    expected = [*((name, 150, 2) for name in names), ("z", 5, 1)]
+    assert rows_of(ledger, "recording_id", "n_lines", "n_epochs") == expected
+    (replaced,) = tmp_path.glob("epochs/recording_id=z/*.csv")
+    assert len(pd.read_csv(replaced)) == 1
