@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motionmill.functions.bins import clock_width
 from motionmill.functions.clock import floor_to, from_micros, quotient, to_micros
 from motionmill.functions.magnitude import finite
-from motionmill.functions.timetext import KNOWN_FORMATS
+from motionmill.functions.timetext import KNOWN_FORMATS, plain_iso_time
 from motionmill.operators.epochs import as_epoch_start
 from motionmill.operators.gaps import repeat_rows
 from motionmill.operators.lookup import Lookup
@@ -44,7 +44,7 @@ def read_foreign_epochs(spark: SparkSession, source: str) -> Screened:
     """
     raw = raw_csv.open_folder(spark, source)
     lines, _ = number_lines(raw.lines)
-    lines = lines.withColumn("fields", F.split("line_text", raw_csv.COMMA_OUTSIDE_QUOTES))
+    lines = lines.withColumn("fields", raw_csv.split_outside_quotes())
     headers = lines.where("line_idx = 0").select(
         *RECORDING, _place_of("epoch_start").alias("time_at"), _place_of("svm").alias("svm_at")
     )
@@ -107,8 +107,11 @@ def _parsed(lines: DataFrame) -> DataFrame:
         return F.btrim(F.try_element_at("fields", place), F.lit(' "'))
 
     texts = lines.withColumns({"time_text": field("time_at"), "svm_text": field("svm_at")})
-    start, value = to_micros(KNOWN_FORMATS["iso"](F.col("time_text"))), F.col("svm_text")
-    typed = texts.withColumns({"start": start, "svm": value.try_cast("double")})
+    time, value = F.col("time_text"), F.col("svm_text")
+    start = to_micros(F.coalesce(plain_iso_time(time), KNOWN_FORMATS["iso"](time)))
+    # Casting the field of an empty bin would cost an exception, and most bins may be empty.
+    number = F.when(value != "", value.try_cast("double"))
+    typed = texts.withColumns({"start": start, "svm": number})
     is_missing = value.isNull() | value.isin(*raw_csv.MISSING_TOKENS)
     is_bad = (F.isnull("start") | (F.isnull("svm") & ~is_missing)).alias("is_bad")
     nth = F.expr("line_idx - 1 AS nth")
