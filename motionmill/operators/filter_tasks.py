@@ -71,11 +71,7 @@ class FilterTasks:
 
     def apply(self, batches: Batches) -> Batches:
         """Filter each block that has a start state from it, and return its samples as rows."""
-        wanted = (
-            batch.filter(batch["_start"].is_valid()) if batch["_start"].null_count else batch
-            for batch in batches
-        )
-        for design, blocks in self._by_design(wanted):
+        for design, blocks in self._by_design(batches, having="_start"):
             samples, starts = _Unpacked(blocks), self._states(blocks["_start"])
             output = design.respond(samples.matrix(self.signals), samples.lengths, starts)
             columns = {name: blocks[name].take(samples.block) for name in self.run}
@@ -99,12 +95,17 @@ class FilterTasks:
                 columns[f"{side}_{name}"] = pa.array(shifted, from_pandas=True)
         return columns
 
-    def _by_design(self, batches: Batches) -> Iterator[tuple[BlockFilter, pa.RecordBatch]]:
-        """Regroup blocks into portions that share their filter and fit the processor's cache."""
+    def _by_design(
+        self, batches: Batches, having: str = "sample_idx"
+    ) -> Iterator[tuple[BlockFilter, pa.RecordBatch]]:
+        """Regroup blocks into portions that share their filter and fit the processor's cache.
+
+        Blocks with a null in ``having`` are passed over. Only a portion is copied, never a batch.
+        """
         for batch in batches:
-            rows_with = defaultdict(list)
-            for row, run in enumerate(batch.select(self.run).to_pylist()):
-                rows_with[_settings_of(run)].append(row)
+            runs, rows_with = batch.select(self.run).to_pylist(), defaultdict(list)
+            for row in np.flatnonzero(batch[having].is_valid()):
+                rows_with[_settings_of(runs[row])].append(row)
             lengths = batch["sample_idx"].value_lengths().to_numpy()
             for settings, rows in rows_with.items():
                 portion = lengths[rows].cumsum() // _SAMPLES_AT_ONCE

@@ -1,8 +1,12 @@
 """How much of its input the filter holds in Python at a time."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from motionmill.functions.arrays import to_lists
 from motionmill.operators.bandpass import DEFAULT_BAND, _FilterJob
+from motionmill.operators.filter_tasks import FilterTasks
 from motionmill.plans.preprocess import preprocess_at_declared_rates
 from tests.helpers import at, frame, rows_of
 
@@ -43,3 +47,26 @@ def test_a_mixed_fleet_is_filtered_in_small_batches(spark, default_batches):
     epochs, _ = preprocess_at_declared_rates(samples, rates)
     assert spark.conf.get(BATCH_BYTES) == str(4 << 20)
     assert rows_of(epochs, "epoch_start", "sample_rate") == [(at(0), 400.0)]
+
+
+def test_refused_blocks_are_passed_over_without_a_copy_of_their_batch():
+    refused, indices = (0, 7, 399), np.tile(np.arange(2048), (400, 1))
+    batch = pa.record_batch(
+        {
+            "recording_id": np.arange(400),
+            "sample_rate": [None if n in refused else 50.0 * (1 + n // 150) for n in range(400)],
+            "sample_idx": indices.tolist(),
+            "ax": to_lists(np.random.default_rng(0).normal(size=indices.shape)),
+            "_start": [None if n in refused else [n / 400] * 8 for n in range(400)],
+        }
+    )
+    run = ["recording_id", "sample_rate"]
+    tasks = FilterTasks(DEFAULT_BAND, run, ["ax"], [], [*run, "sample_idx", "ax"])
+
+    at_rest = pa.total_allocated_bytes()
+    held = max(pa.total_allocated_bytes() - at_rest for _ in tasks.apply([batch]))
+    assert held < batch.nbytes / 4
+
+    filtered = pa.Table.from_batches(tasks.apply([batch, batch.slice(0, 1)]))
+    assert len(filtered) == 397 * 2048
+    assert filtered == pa.Table.from_batches(tasks.apply([batch.drop_null()]))
