@@ -5,8 +5,10 @@ A recording enters the ledger only after its file is complete, so the ledger say
 may skip.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import islice
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +33,10 @@ from motionmill.sources.epoch_csv import (
     write_epoch_csv,
 )
 from motionmill.sources.lines import line_order, recording_of_file, with_row_ids
-from motionmill.sources.listing import Batch, in_batches, list_recordings
+from motionmill.sources.listing import Batch, in_batches, list_recordings, side_by_side, working_on
 from motionmill.sources.raw_csv import PLAIN, Dialect
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise, scratch_path, short_lived
+from motionmill.workspace import materialise, scratch_path
 
 _COUNTS = (*raw_csv.TALLY_COLUMNS, "n_epochs")
 LEDGER_SCHEMA = (
@@ -62,8 +64,7 @@ def convert_folder(
     replaced by one with only the header. ``packing`` is zip, xz, gz, bz2 or ``LIKE_SOURCE``.
     """
     conversion, listing = _Conversion(settings, dialect, packing), list_recordings(spark, source)
-    for batch in in_batches(listing, batch_size):
-        conversion.run(batch, output)
+    side_by_side(spark, in_batches(listing, batch_size), partial(conversion.run, output=output))
     return read_ledger(spark, output).join(listing, [*RECORDING], "semi")
 
 
@@ -79,14 +80,15 @@ def resume_folder(
 ) -> DataFrame:
     """Convert the recordings that the ledger lacks for these settings, and return the ledger.
 
-    Progress is saved after at most ``batch_size`` recordings. ``max_batches`` ends the run early,
-    for instance to fit a maintenance window; the next call goes on from there.
+    Progress is saved with each batch of at most ``batch_size`` recordings, of which up to four are
+    under way at a time. ``max_batches`` ends the run early, for instance to fit a maintenance
+    window; the next call goes on from there.
     """
     conversion, listing = _Conversion(settings, dialect, packing), list_recordings(spark, source)
     finished = read_ledger(spark, output).where(F.col("settings") == conversion.describe())
     pending = listing.join(finished, [*RECORDING], "anti")
-    for batch in islice(in_batches(pending, batch_size), max_batches):
-        conversion.run(batch, output)
+    batches = islice(in_batches(pending, batch_size), max_batches)
+    side_by_side(spark, batches, partial(conversion.run, output=output))
     return read_ledger(spark, output)
 
 
@@ -156,6 +158,8 @@ class _Conversion:
     settings: Settings
     dialect: Dialect
     packing: str | None
+    # Two appends to one table would share, and clear, Spark's folder of unfinished files.
+    _appending: Lock = field(default_factory=Lock)
 
     def __post_init__(self) -> None:
         if self.packing != LIKE_SOURCE:
@@ -168,7 +172,7 @@ class _Conversion:
         """Write the epoch files of a batch, and then its ledger rows."""
         spark, folder = batch.listing.sparkSession, f"{output}/epochs"
         is_first = not files.exists(spark, folder)
-        with short_lived(spark):
+        with working_on(batch):
             lines, listing = raw_csv.open_batch(batch, self.dialect)
             log_refusals(listing.where("problem IS NOT NULL").select("path", "problem"), "archives")
             epochs, tallies = epochs_of_lines(lines, self.settings, self.dialect)
@@ -178,11 +182,12 @@ class _Conversion:
                 write_epoch_csv(packings.join(epochs), folder)
             else:
                 write_epoch_csv(epochs, folder, packing=self.packing)
-            entries = self._entries(listing, tallies, epochs)
+            entries = materialise(self._entries(listing, tallies, epochs))
             if not is_first:
                 emptied = entries.where("n_epochs = 0").select(*RECORDING)
                 blank_epoch_csv(with_epoch_file(emptied, folder), folder)
-            entries.write.parquet(f"{output}/ledger", mode="append")
+            with self._appending:
+                entries.write.parquet(f"{output}/ledger", mode="append")
 
     def _entries(self, listing: DataFrame, tallies: DataFrame, epochs: DataFrame) -> DataFrame:
         written = epochs.groupBy(*RECORDING).agg(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from motionmill.refusals import log_refusals
 from motionmill.schema import AXES, RECORDING
 from motionmill.sources import files, raw_csv
-from motionmill.sources.listing import in_batches, list_recordings
+from motionmill.sources.listing import in_batches, list_recordings, working_on
 from motionmill.sources.raw_csv import PLAIN, Dialect
-from motionmill.workspace import short_lived
 
 _SCHEMAS = {
     "samples": "sample_idx bigint, sample_time timestamp_ntz, ax double, ay double, az double",
@@ -44,7 +43,7 @@ def ingest_folder(
     next_load = accounts.selectExpr("coalesce(max(load), 0) + 1").first()[0]
     pending = list_recordings(spark, source).join(accounts, [*RECORDING], "anti")
     for load, batch in enumerate(in_batches(pending, batch_size), start=next_load):
-        with short_lived(spark):
+        with working_on(batch):
             lines, listing = raw_csv.open_batch(batch)
             log_refusals(listing.where("problem IS NOT NULL").select("path", "problem"), "archives")
             tables = _sort_out(lines, listing.where("problem IS NULL"), dialect)

@@ -1,6 +1,8 @@
 """Building a Spark session, and the library's own settings on it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ BROADCAST_BYTES = "spark.motionmill.broadcastBytes"
 INDEX_STEP = "spark.motionmill.indexStep"
 FILES_PER_SCAN = "spark.motionmill.filesPerScan"
 
+_MOST_TASKS: ContextVar[int | None] = ContextVar("most_tasks", default=None)
+
 
 def block_rows(frame: DataFrame) -> int:
     """How many consecutive rows of one recording an ordered operator handles in one piece."""
@@ -34,12 +38,23 @@ def files_per_scan(frame: DataFrame) -> int:
 
 
 def shuffle_tasks(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions.
+    """The session's number of shuffle partitions, or fewer inside :func:`at_most_tasks`.
 
     Naming it in ``repartition`` keeps Spark from merging partitions that are small in bytes but
     large in work.
     """
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(tasks, _MOST_TASKS.get() or tasks)
+
+
+@contextmanager
+def at_most_tasks(tasks: int) -> Iterator[None]:
+    """Lower :func:`shuffle_tasks` in this thread, for work on a small part of the input."""
+    token = _MOST_TASKS.set(tasks)
+    try:
+        yield
+    finally:
+        _MOST_TASKS.reset(token)
 
 
 def build_session(

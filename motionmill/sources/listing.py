@@ -6,36 +6,43 @@ sees only the paths of one batch at a time.
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionmill.session import shuffle_tasks
+from motionmill.session import at_most_tasks, shuffle_tasks
 from motionmill.sources import files
 from motionmill.sources.archives import packing_of
 from motionmill.sources.lines import ROW_IN_TASK, recording_of_file, with_file_key
 from motionmill.sources.many_files import FEW_FILES, SPARK_CODECS
 from motionmill.sources.task_files import entries
-from motionmill.workspace import scratch_path, stage
+from motionmill.workspace import releasing_shuffles, scratch_path, short_lived, stage
 
 _ENTRY = "path string, size bigint"
 _ARROW_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
+_BYTES_PER_TASK = 16 << 20
+_BATCHES_AT_ONCE = 4
 
 
 class Batch(NamedTuple):
     """Some rows of a ``listing``, and the paths of those that Spark's own reader can open.
 
     Where those are many, they are better ``read_by_tasks``, for which the listing is enough.
+    ``size`` is that of all its files, in bytes.
     """
 
     listing: DataFrame
     plain_paths: list[str]
     has_archives: bool
     read_by_tasks: bool = False
+    size: int = 0
 
 
 def walk(spark: SparkSession, source: str, folders_per_task: int = 256) -> DataFrame:
@@ -94,10 +101,43 @@ def in_batches(listing: DataFrame, batch_size: int) -> Iterator[Batch]:
         yield _batch(batch, batch.collect())
 
 
+@contextmanager
+def working_on(batch: Batch) -> Iterator[None]:
+    """Give a batch a short-lived folder, and as many tasks per step as its size is worth.
+
+    The session's number of partitions suits the whole folder. If every batch took as many, the
+    tasks of a run would grow with the square of its input.
+    """
+    spark = batch.listing.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, batch.size // _BYTES_PER_TASK)
+    with short_lived(spark), at_most_tasks(tasks):
+        yield
+
+
+def side_by_side(
+    spark: SparkSession, batches: Iterable[Batch], work: Callable[[Batch], None]
+) -> None:
+    """Work on a few batches at once, since most steps of a single one leave the cluster idle.
+
+    A failure is raised once the batches that are under way have ended.
+    """
+    # Held throughout, or the threads would restore this setting to each other's values.
+    with releasing_shuffles(spark), ThreadPoolExecutor(_BATCHES_AT_ONCE) as pool:
+        running = set()
+        for batch in batches:
+            if len(running) == _BATCHES_AT_ONCE:
+                running.remove(ended := next(as_completed(running)))
+                ended.result()
+            # Wrapped anew for each batch, which needs its own copy of the caller's job properties.
+            running.add(pool.submit(inheritable_thread_target(spark)(work), batch))
+        for ended in as_completed(running):
+            ended.result()
+
+
 def _batch(listing: DataFrame, rows: list) -> Batch:
     paths = [files.literal(row.path) for row in rows if row.packing is None]
     by_tasks = len(paths) > FEW_FILES and not any(re.search(SPARK_CODECS, path) for path in paths)
-    return Batch(listing, paths, len(paths) < len(rows), by_tasks)
+    return Batch(listing, paths, len(paths) < len(rows), by_tasks, sum(row.size for row in rows))
 
 
 def _list(allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,9 +33,9 @@ from motionmill.session import files_per_scan, shuffle_tasks
 from motionmill.sources import archives
 from motionmill.sources.batches import add_batch, read_batches
 from motionmill.sources.lines import number_lines, recording_of_file, with_origin, with_row_ids
-from motionmill.sources.listing import Batch, in_batches, list_recordings
+from motionmill.sources.listing import Batch, in_batches, list_recordings, working_on
 from motionmill.sources.many_files import FEW_FILES, needs_spark_codec, read_chunks
-from motionmill.workspace import materialise, scratch_path, short_lived, stage
+from motionmill.workspace import materialise, scratch_path, stage
 
 LINE_SCHEMA = "line_text string"
 # What can be wrong with a line, in the order in which it is checked.
@@ -140,7 +140,7 @@ def open_folder(spark: SparkSession, source: str, dialect: Dialect = PLAIN) -> R
         return RawFiles(lines.where(~is_blank()), files)
     all_lines, all_files = scratch_path(spark, "raw-lines"), scratch_path(spark, "raw-files")
     for number, batch in enumerate(in_batches(listing, files_per_scan(listing))):
-        with short_lived(spark):
+        with working_on(batch):
             lines, files = open_batch(batch, dialect)
             add_batch(with_row_ids(lines.where(~is_blank())), all_lines, number)
             add_batch(files, all_files, number)

@@ -65,14 +65,14 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it. An existing path is refused, never replaced."""
-    with _releasing_shuffles(frame.sparkSession):
+    with releasing_shuffles(frame.sparkSession):
         frame.write.parquet(path, partitionBy=list(partition_by) or None)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return table.select(*frame.columns) if partition_by else table
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
 
     Nothing reads them once the result is stored. A job of many steps thus needs as much local disk

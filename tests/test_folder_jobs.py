@@ -1,6 +1,7 @@
 """Converting and loading folders of raw files. The damaged files are made up for the tests."""
 
 import io
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from motionmill import MIXED_FLEET, Settings, convert_folder, read_epoch_csv, resume_folder
 from motionmill.cli import main
+from motionmill.plans import convert
 from motionmill.plans.convert import read_converted
 from motionmill.plans.ingest import ingest_folder
 from motionmill.sources import files
@@ -211,3 +213,44 @@ def test_a_large_batch_is_converted_without_a_scan_of_paths(spark, tmp_path, mon
     assert rows_of(ledger, "recording_id", "n_lines", "n_epochs") == expected
     (replaced,) = tmp_path.glob("epochs/recording_id=z/*.csv")
     assert len(pd.read_csv(replaced)) == 1
+
+
+@pytest.mark.parametrize("job", [resume_folder, ingest_folder])
+def test_a_batch_takes_tasks_by_its_own_size(spark, tmp_path, configure, job):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    partitions = 20 * context.defaultParallelism
+    configure("spark.sql.shuffle.partitions", partitions)
+    source = write_files(tmp_path / "raw", **{f"p{number}": raw_text(5) for number in range(40)})
+    context.setLocalProperty("spark.jobGroup.id", job.__name__)
+    try:
+        job(spark, source, str(tmp_path / "out"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(job.__name__)]
+    stages = [tracker.getStageInfo(number) for info in jobs for number in info.stageIds]
+    assert len(jobs) > 15
+    assert max(stage.numCompletedTasks for stage in stages if stage) < partitions / 2
+
+
+def test_batches_overlap_and_one_that_fails_is_all_that_is_redone(spark, tmp_path, monkeypatch):
+    source = write_files(tmp_path / "raw", **dict.fromkeys("abc", raw_text(150)))
+    output, settings = tmp_path / "out", spark.conf.getAll
+    all_under_way, write = Barrier(3, timeout=60), convert.write_epoch_csv
+
+    def fail_after_writing_b(epochs, *arguments, **options):
+        all_under_way.wait()
+        write(epochs, *arguments, **options)
+        if epochs.first().recording_id == "b":
+            raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(convert, "write_epoch_csv", fail_after_writing_b)
+        resume_folder(spark, source, str(output), UNFILTERED, batch_size=1)
+    assert rows_of(convert.read_ledger(spark, str(output)), "recording_id") == [("a",), ("c",)]
+    assert spark.conf.getAll == settings
+
+    finished = [snapshot(output / f"epochs/recording_id={name}") for name in "ac"]
+    resume_folder(spark, source, str(output), UNFILTERED, batch_size=1)
+    entries = spark.read.parquet(f"{output}/ledger")
+    assert rows_of(entries, "recording_id", "n_epochs") == [(name, 2) for name in "abc"]
+    assert [snapshot(output / f"epochs/recording_id={name}") for name in "ac"] == finished
