@@ -16,6 +16,10 @@ SPRING_FORWARD = datetime(2024, 3, 10, 2)
 FALL_BACK = datetime(2023, 11, 5, 1)
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf)
 
+_SCHEMAS = TABLES | {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint"
+}
+
 
 def write_awkward_study(folder: Path) -> None:
     """Write every table of a study, with its rows in a random order."""
@@ -33,9 +37,10 @@ def write_awkward_study(folder: Path) -> None:
         "run_requests": _requests(),
         "activity_labels": _labels(),
         "sleep_diaries": _DIARIES,
+        "documents": _documents(),
     }
     for name, rows in tables.items():
-        table = arrow_table(rows, TABLES[name])
+        table = arrow_table(rows, _SCHEMAS[name])
         pq.write_table(table.take(random.permutation(len(table))), folder / f"{name}.parquet")
 
 
@@ -269,3 +274,18 @@ _DIARIES = [
     (26, datetime(1969, 12, 31), datetime(1969, 12, 31, 7)),
     (26, datetime(1970, 1, 1), datetime(1970, 1, 1, 7)),
 ]
+
+
+def _documents() -> Iterator[tuple]:
+    """Missing fields, a language with one text, and chains and ties of misspellings."""
+    texts = (
+        None,
+        "",
+        "Walking, " * 50 + "walkin " * 8 + "walkix",
+        "größere " * 9 + "GRößER grösere Ärmlich",
+        "resting testing " * 6 + "nesting 睡眠",
+    )
+    for doc_id in range(-3, 40):
+        text, source = texts[doc_id % 5], ("web", None)[doc_id % 2]
+        lang = "é" if doc_id == 0 else ("en", "De", None)[doc_id % 3]
+        yield doc_id, text, lang, source, None if text is None else len(text)

@@ -56,9 +56,10 @@ def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def run_sql(sql: str, study_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of a study."""
+    """Run DuckDB SQL over the tables of a study, and over its documents if it has any."""
+    corpus = ["documents"] if Path(study_dir, "documents.parquet").exists() else []
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, *corpus):
             connection.read_parquet(f"{study_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 
