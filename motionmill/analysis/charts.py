chart_time_ticks: draw charts without sorting every point

Symptom: chart_time_ticks spilled to disk on large studies, and built all of its points twice.
Evidence: A list of ticks in the per-pixel aggregate made Spark sort every point, empty bins included. On sf0.1 the query read 1,792,623 rows, shuffled 33 MB and took 9.3 CPU seconds.
Fix: Keep the line and the time axis apart. Ticks follow from each recording's first and last time, and the line is reduced from occupied bins only, in fixed-width aggregates. Ticks and SVG files are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1635 -> 974 s, shuffle 3.53 -> 2.12 GB, spill 1.47 -> 0.00 GB, read 1.50 -> 1.07 GB, longest task 68 -> 76 s, peak JVM execution memory of a task 537 -> 371 MB; at 6 GB of input CPU 7677 -> 3546 s, shuffle 21.45 -> 12.95 GB, spill 8.52 -> 0.00 GB, read 8.97 -> 6.43 GB, longest task 86 -> 71 s, peak JVM execution memory of a task 671 -> 378 MB; with hot keys, at 1 GB of input CPU 1767 -> 736 s, shuffle 3.53 -> 2.12 GB, spill 1.47 -> 0.00 GB, read 1.50 -> 1.07 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 537 -> 371 MB.

@@ -1,6 +1,7 @@
 """The data behind a line chart of ``svm`` over time, in which gaps stay visible."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -15,41 +16,61 @@ from motionmill.operators.median import median_of_sorted
 from motionmill.operators.ordering import time_order, with_nearby, with_row_number
 from motionmill.schema import RECORDING, require_columns
 from motionmill.sources.study import read_table
-from motionmill.workspace import materialise
+from motionmill.workspace import materialise, stage
 
 # The points between two ticks of a short and of a long series, and the length of a long one.
 _CLOSE_TICKS, _WIDE_TICKS, _LONG_SERIES = 10, 100, 1_000
 
 
-def scaled_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
+class Layers(NamedTuple):
+    """The ``points`` of a chart's line and the ``ticks`` of its time axis.
+
+    Where points are a fixed ``step`` of microseconds apart, the empty ones may be left out.
+    """
+
+    points: DataFrame
+    ticks: DataFrame
+    step: int | None
+
+
+def scaled_points(
+    epochs: DataFrame,
+    keys: Sequence[str] = RECORDING,
+    spans: DataFrame | None = None,
+    fill: bool = True,
+) -> DataFrame:
     """:func:`chart_points` with each recording's ``first_start``, ``last_start`` and ``n_points``.
 
-    Only one row per recording is stored. The times of ``epochs`` are read once more to find it.
+    Only one row per recording is stored. The times of ``epochs`` are read once more to find it,
+    unless those ``spans`` are given. Without ``fill``, the empty bins that were left out stay out.
     """
-    require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
-    key = [*keys, "_all"]
+    spans = chart_spans(epochs, keys) if spans is None else spans
+    key, step = [*keys, "_all"], _fixed_step(epochs)
     points = epochs.select(*keys, "epoch_start", "svm", F.lit(0).alias("_all"))
-    spans = materialise(
-        points.groupBy(*key).agg(
-            F.min("epoch_start").alias("first_start"),
-            F.max("epoch_start").alias("last_start"),
-            F.count("*").alias("n_points"),
-        )
-    )
-    if spans.isEmpty():
-        raise ValueError("There are no epochs to chart")
-    binsize = epochs.schema["epoch_start"].metadata.get("binsize")
-    if not (binsize and isinstance(bins := parse_binsize(binsize), FixedBins)):
+    if step is None:
         points = with_row_number(points, time_order(points, "epoch_start", MINUTE, key), "point_no")
         return Lookup(spans, key).join(points).drop("_all", "_block")
+    points = points.withColumn("at", to_micros("epoch_start"))
+    if fill:
+        points = fill_gaps(points, key, "at", step)
+    scaled = Lookup(spans, key).join(points.withColumn("epoch_start", from_micros("at")), "left")
+    number = quotient(micros_between("first_start", "epoch_start"), step)
+    return scaled.withColumn("point_no", number).drop("_all", "at")
 
-    def number_of(time: str) -> Column:
-        return quotient(micros_between("first_start", time), bins.step)
 
-    filled = fill_gaps(points.withColumn("at", to_micros("epoch_start")), key, "at", bins.step)
-    scaled = Lookup(spans, key).join(filled.withColumn("epoch_start", from_micros("at")), "left")
-    numbers = {"point_no": number_of("epoch_start"), "n_points": number_of("last_start") + 1}
-    return scaled.withColumns(numbers).drop("_all", "at")
+def chart_spans(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
+    """Store each recording's ``first_start``, ``last_start`` and ``n_points``."""
+    require_columns(epochs, [*keys, "epoch_start", "svm"], "epochs")
+    first, last, step = F.min("epoch_start"), F.max("epoch_start"), _fixed_step(epochs)
+    # Without a count, Spark takes both ends from the samples and need not group them into epochs.
+    length = quotient(micros_between(first, last), step) + 1 if step else F.count("*")
+    series = epochs.withColumn("_all", F.lit(0)).groupBy(*keys, "_all")
+    spans = materialise(
+        series.agg(first.alias("first_start"), last.alias("last_start"), length.alias("n_points"))
+    )
+    if spans.isEmpty():
+        raise ValueError("There are no epochs to chart")
+    return spans
 
 
 def chart_points(epochs: DataFrame, keys: Sequence[str] = RECORDING) -> DataFrame:
@@ -66,11 +87,44 @@ def with_ticks(points: DataFrame, max_ticks: int | None = None) -> DataFrame:
 
     ``max_ticks`` widens the spacing by the whole factor that keeps a chart within so many ticks.
     """
+    spacing = _spacing(max_ticks)
+    label = F.when(F.col("point_no") % spacing == 0, F.col("epoch_start").cast("string"))
+    return points.withColumns({"spacing": spacing, "tick_label": label})
+
+
+def chart_layers(epochs: DataFrame, max_ticks: int | None = None) -> Layers:
+    """What a chart of ``epochs`` shows: their :func:`scaled_points`, and those :func:`with_ticks`.
+
+    With bins of a fixed width, a recording's ticks follow from its span, without its epochs.
+    """
+    require_columns(epochs, columns := [*RECORDING, "epoch_start", "svm"], "epochs")
+    if step := _fixed_step(epochs):
+        spans = chart_spans(epochs)
+        points = scaled_points(epochs, spans=spans, fill=False)
+        axis = _axis_points(spans, step, _spacing(max_ticks))
+    else:
+        points = axis = scaled_points(stage(epochs.select(*columns), "series"))
+    return Layers(points, with_ticks(axis, max_ticks).where("tick_label IS NOT NULL"), step)
+
+
+def _fixed_step(epochs: DataFrame) -> int | None:
+    binsize = epochs.schema["epoch_start"].metadata.get("binsize")
+    return bins.step if binsize and isinstance(bins := parse_binsize(binsize), FixedBins) else None
+
+
+def _spacing(max_ticks: int | None) -> Column:
     spacing = F.when(F.col("n_points") < _LONG_SERIES, _CLOSE_TICKS).otherwise(_WIDE_TICKS)
     if max_ticks:
         spacing = (spacing * F.ceil(F.col("n_points") / (spacing * max_ticks))).cast("int")
-    label = F.when(F.col("point_no") % spacing == 0, F.col("epoch_start").cast("string"))
-    return points.withColumns({"spacing": spacing, "tick_label": label})
+    return spacing
+
+
+def _axis_points(spans: DataFrame, step: int, spacing: Column) -> DataFrame:
+    """The points at multiples of ``spacing``, for every span that has a key and a time."""
+    outermost = F.array(F.lit(0), quotient(F.col("n_points") - 1, spacing) * spacing)
+    ends = spans.dropna().withColumn("point_no", F.explode(F.array_distinct(outermost)))
+    time = from_micros(to_micros("first_start") + F.col("point_no") * step)
+    return fill_gaps(ends, spans.columns, "point_no", spacing).withColumn("epoch_start", time)
 
 
 def logger_epochs(spark: SparkSession, study_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ A series is reduced to four values per column of pixels first, so the size of a
 depend on the length of its recording, and thousands of charts are drawn in parallel.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motionmill.analysis.charts import logger_epochs, scaled_points, with_ticks
+from motionmill.analysis.charts import Layers, chart_layers, logger_epochs
 from motionmill.functions.clock import micros_between
 from motionmill.schema import RECORDING
 from motionmill.session import shuffle_tasks
@@ -39,7 +39,7 @@ def draw_charts(epochs: DataFrame, max_ticks: int | None = None) -> DataFrame:
     Every 10th point has a tick, or every 100th from 1,000 points on. To keep a long axis legible,
     ``max_ticks`` thins them out; about 100 labels fit side by side.
     """
-    return _draw(with_ticks(scaled_points(epochs), max_ticks))
+    return _draw(chart_layers(epochs, max_ticks))
 
 
 def write_charts(charts: DataFrame, path: str) -> None:
@@ -49,33 +49,62 @@ def write_charts(charts: DataFrame, path: str) -> None:
     replacing_partitions(pages, *RECORDING).option("extension", "svg").csv(path, sep="\t")
 
 
-def _draw(points: DataFrame) -> DataFrame:
-    elapsed = micros_between("first_start", "epoch_start")
-    across = F.zeroifnull(F.try_divide(elapsed, micros_between("first_start", "last_start")))
-    mark = F.format_string(_TICK, F.round(across * WIDTH, 2), "tick_label")
-    tick = F.struct("point_no", mark.alias("drawn"))
-    drawn_at = F.when(F.isnotnull("svm"), F.col("epoch_start"))
-    corners = F.min_by("svm", drawn_at), F.max("svm"), F.min("svm"), F.max_by("svm", drawn_at)
-    columns = points.groupBy(*RECORDING, _pixel(across, WIDTH).alias("x")).agg(
-        F.array(*corners).alias("corners"),
-        F.max("svm").alias("peak"),
-        F.collect_list(F.when(F.isnotnull("tick_label"), tick)).alias("ticks"),
-    )
+def _draw(layers: Layers) -> DataFrame:
+    mark = F.format_string(_TICK, F.round(_across() * WIDTH, 2), "tick_label")
+    marks = layers.ticks.select(*RECORDING, "point_no", mark.alias("mark"))
+    # Marks have no ``x``, so they come before a chart's first column and do not break its line.
+    parts = _columns(layers.points).unionByName(marks, allowMissingColumns=True)
 
     chart = Window.partitionBy(*RECORDING)
-    pen = F.when(F.lag("peak").over(chart.orderBy("x")).isNull(), "M").otherwise("L")
-    heights = F.transform("corners", lambda svm: HEIGHT - _pixel(F.try_divide(svm, "top"), HEIGHT))
-    stroke = F.format_string("%s%d %s", pen, "x", F.array_join(heights.cast("array<string>"), "V"))
-    line = F.expr("array_join(sort_array(collect_list(struct(x, stroke))).stroke, '')")
-    ticks = F.expr("array_join(sort_array(flatten(collect_list(ticks))).drawn, '')")
+    pen = F.when(_follows_gap(chart.orderBy("x"), layers.step), "M").otherwise("L")
+    corners = "entry", "peak", "trough", "exit"
+    heights = (HEIGHT - _pixel(F.try_divide(svm, "top"), HEIGHT) for svm in corners)
+    stroke = F.concat(pen, "x", F.lit(" "), F.concat_ws("V", *heights))
+    page = F.format_string(_PAGE, _joined("stroke", "x"), F.max("top"), _joined("mark", "point_no"))
     return (
-        columns.withColumn("top", F.zeroifnull(F.max("peak").over(chart)))
+        parts.withColumn("top", F.zeroifnull(F.max("peak").over(chart)))
         .withColumn("stroke", F.when(F.isnotnull("peak"), stroke))
         .groupBy(*RECORDING)
-        .agg(F.format_string(_PAGE, line, F.max("top"), ticks).alias("svg"))
+        .agg(page.alias("svg"))
+    )
+
+
+def _columns(points: DataFrame) -> DataFrame:
+    """The four values of each column of pixels. A list among them would make Spark sort."""
+    placed = points.select(*RECORDING, _pixel(_across(), WIDTH).alias("x"), "epoch_start", "svm")
+    # A column's points lie in many tasks. Grouped there, each task would hold most of the columns.
+    dealt = placed.repartition(shuffle_tasks(points), *RECORDING, "x")
+    drawn_at = F.when(F.isnotnull("svm"), F.col("epoch_start"))
+    return dealt.groupBy(*RECORDING, "x").agg(
+        F.min("epoch_start").alias("start"),
+        F.min_by("svm", drawn_at).alias("entry"),
+        F.max("svm").alias("peak"),
+        F.min("svm").alias("trough"),
+        F.max_by("svm", drawn_at).alias("exit"),
     )
 
 
+def _follows_gap(columns: WindowSpec, step: int | None) -> Column:
+    """Whether a column is the first, or follows one whose points are all empty or left out."""
+    follows_empty = F.lag("peak").over(columns).isNull()
+    if step is None:
+        return follows_empty
+    # Evenly spaced points either fill every column or have one each.
+    skips_column = F.col("x") - F.lag("x").over(columns) > 1
+    skips_point = micros_between(F.lag("start").over(columns), "start") > step
+    return follows_empty | (skips_column & skips_point)
+
+
+def _joined(text: str, order: str) -> Column:
+    pieces = F.collect_list(F.when(F.isnotnull(text), F.struct(order, text)))
+    return F.array_join(F.sort_array(pieces)[text], "")
+
+
+def _across() -> Column:
+    elapsed = micros_between("first_start", "epoch_start")
+    return F.zeroifnull(F.try_divide(elapsed, micros_between("first_start", "last_start")))
+
+
 def _pixel(share: Column, size: int) -> Column:
     return F.coalesce(F.floor(share * size + 0.5), F.lit(0))
 
@@ -87,8 +116,8 @@ def svm_charts(spark: SparkSession, study_dir: str) -> DataFrame:
 
 def chart_time_ticks(spark: SparkSession, study_dir: str) -> DataFrame:
     """Save each logger recording's chart with all the ticks of its time axis, and return those."""
-    points = with_ticks(scaled_points(logger_epochs(spark, study_dir)))
-    write_charts(_draw(points), scratch_path(spark, "charts"))
-    return points.where("tick_label IS NOT NULL").selectExpr(
+    layers = chart_layers(logger_epochs(spark, study_dir))
+    write_charts(_draw(layers), scratch_path(spark, "charts"))
+    return layers.ticks.selectExpr(
         *RECORDING, "point_no", "n_points", "spacing", "epoch_start AS tick_time", "tick_label"
     )

@@ -1,11 +1,14 @@
 """Chart data and finished charts."""
 
+import re
 from xml.etree import ElementTree
 
+import numpy as np
 import pytest
 
 from motionmill import chart_points, draw_charts, write_charts
-from motionmill.analysis.drawing import WIDTH, svm_charts
+from motionmill.analysis.drawing import WIDTH, chart_time_ticks, svm_charts
+from motionmill.operators.epochs import as_epoch_start
 from tests.helpers import at, frame, rows_of, run_sql
 
 SCHEMA = "recording_id bigint, epoch_start timestamp_ntz, svm double"
@@ -15,6 +18,10 @@ def line_of(svg):
     return ElementTree.fromstring(svg).find("*[@id='svm']").get("d")
 
 
+def in_seconds(epochs):
+    return epochs.select("recording_id", as_epoch_start(epochs["epoch_start"], "1s"), "svm")
+
+
 @pytest.mark.parametrize("chart", [chart_points, draw_charts])
 @pytest.mark.parametrize("dropped", ["svm", "epoch_start"])
 def test_a_chart_needs_time_and_magnitude(spark, chart, dropped):
@@ -60,3 +67,35 @@ def test_ticks_are_spaced_by_the_length_of_the_series(spark, length, max_ticks,
     page = ElementTree.fromstring(draw_charts(epochs, max_ticks).first().svg)
     labels = page.findall("*[@id='ticks']/*/*[@transform='rotate(-90)']")
     assert [label.text for label in labels] == [str(at(n)) for n in range(0, length, spacing)]
+
+
+@pytest.mark.parametrize("max_ticks", [None, 4])
+def test_empty_bins_may_be_left_out_of_a_chart(spark, small_blocks, max_ticks):
+    draw, held, empty = np.random.default_rng(0), [], []
+    for length in (1, 2, 11, 500, WIDTH, WIDTH + 1, WIDTH + 2, 1000, 1301, 3000):
+        for n in range(length):
+            if n in (0, length - 1) or draw.random() < 0.5:
+                held.append((length, at(n), draw.random() if n % 9 else None))
+            else:
+                empty.append((length, at(n), None))
+    sparse, whole = in_seconds(frame(spark, held, SCHEMA)), frame(spark, held + empty, SCHEMA)
+    assert rows_of(draw_charts(sparse, max_ticks)) == rows_of(draw_charts(whole, max_ticks))
+
+
+def test_points_become_columns_of_pixels_without_being_sorted(spark):
+    charts = draw_charts(in_seconds(frame(spark, [(1, at(0), 1.0), (1, at(99), 2.0)], SCHEMA)))
+    plan = charts._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+)\(keys?=\[recording_id#\w+, x#", plan)) == {"HashAggregate"}
+
+
+def test_ticks_skip_odd_samples_and_need_no_further_scan(spark, tmp_path):
+    times = {1: [at(0), at(0), None, at(1800)], 2: [None], 3: [at(200)], None: [at(0), at(1800)]}
+    rows = [(key, 0, time, None, 0.0, 2.0) for key, own in times.items() for time in own]
+    frame(spark, rows).write.parquet(str(tmp_path / "logger_samples.parquet"))
+    ticks = chart_time_ticks(spark, str(tmp_path))
+    assert rows_of(ticks) == [
+        (key, number, length, 10, at(second), str(at(second)))
+        for key, number, length, second in [(1, 0, 11, 0), (1, 10, 11, 1800), (3, 0, 1, 180)]
+    ]
+    assert rows_of(svm_charts(spark, str(tmp_path)), "recording_id") == [(None,), (1,), (3,)]
+    assert not ticks.inputFiles()
