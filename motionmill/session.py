epoch_files_import: sort less per task when writing epoch files

Symptom: epoch_files_import spilled to disk on large studies, mostly inside write_epoch_csv.
Evidence: The writer sorted all epochs to aggregate a constant, then sorted them again as formatted text in a fixed number of tasks. On sf0.1 the query had 20 sorts and shuffled 24.6 MB.
Fix: Drop the first sort. The second now holds numbers, formats them afterwards, and gets more tasks as the lines grow. The files keep their content.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1616 -> 1503 s, shuffle 2.75 -> 2.28 GB, spill 0.12 -> 0.00 GB, read 8.63 -> 8.59 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 940 -> 621 MB; at 6 GB of input CPU 5729 -> 5479 s, shuffle 16.59 -> 13.74 GB, spill 0.54 -> 0.00 GB, read 50.04 -> 50.04 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1601 -> 1496 s, shuffle 2.75 -> 2.28 GB, spill 0.12 -> 0.00 GB, read 8.62 -> 8.62 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 906 -> 621 MB.

@@ -1,5 +1,6 @@
 """Building a Spark session, and the library's own settings on it."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,6 +12,8 @@ BROADCAST_BYTES = "spark.motionmill.broadcastBytes"
 INDEX_STEP = "spark.motionmill.indexStep"
 FILES_PER_SCAN = "spark.motionmill.filesPerScan"
 
+# So many narrow rows take some 15 MB in a sort.
+_ROWS_PER_SORT = 1 << 17
 _MOST_TASKS: ContextVar[int | None] = ContextVar("most_tasks", default=None)
 
 
@@ -47,6 +50,17 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return min(tasks, _MOST_TASKS.get() or tasks)
 
 
+def sort_tasks(frame: DataFrame, n_rows: int) -> int:
+    """:func:`shuffle_tasks`, or more if each would have too many of ``n_rows`` to sort.
+
+    Beyond Spark's bypass threshold, the tasks that write a shuffle hold its rows in memory. A
+    session below it is not taken past it, since the spill would only move there.
+    """
+    tasks, wanted = shuffle_tasks(frame), math.ceil(n_rows / _ROWS_PER_SORT)
+    threshold = int(frame.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(tasks, wanted if tasks > threshold else min(wanted, threshold))
+
+
 @contextmanager
 def at_most_tasks(tasks: int) -> Iterator[None]:
     """Lower :func:`shuffle_tasks` in this thread, for work on a small part of the input."""

@@ -13,7 +13,7 @@ from motionmill.functions.clock import DAY, MILLISECOND, SECOND, to_micros
 from motionmill.functions.zones import local_text
 from motionmill.operators.lookup import Lookup
 from motionmill.schema import EPOCH_VALUES, RECORDING, quoted, require_columns, require_wall_clock
-from motionmill.session import block_rows, shuffle_tasks
+from motionmill.session import block_rows, shuffle_tasks, sort_tasks
 from motionmill.sources import archives
 from motionmill.sources.files import make_folder, qualified, replacing_partitions
 from motionmill.sources.joined_files import write_joined
@@ -57,18 +57,21 @@ def write_epoch_csv(
     if not keys:
         raise ValueError("Epoch files are named by a key; add a recording_id to the epochs")
     require_packing(packing)
-    if "packing" not in epochs.columns:
-        epochs = epochs.withColumn("packing", F.lit(packing).cast("string"))
+    # To aggregate text, even a constant one, Spark would sort all epochs.
+    packed = F.max("packing") if "packing" in epochs.columns else F.lit(packing).cast("string")
     values = [name for name in epochs.columns if name not in (*keys, "epoch_start", "packing")]
     titles = [HEADER.get(name, name) for name in ("epoch_start", *values)]
     time, length = _time_text(epochs)
     layouts = epochs.groupBy(*keys).agg(
         F.max(length).alias("_length"),
-        F.max("packing").alias("_packing"),
-        ((F.count("*") > block_rows(epochs)) | (F.count("packing") > 0)).alias("_in_parts"),
+        packed.alias("_packing"),
+        F.count("*").alias("_n_lines"),
+        ((F.count("*") > block_rows(epochs)) | packed.isNotNull()).alias("_in_parts"),
     )
     layouts = materialise(layouts)
-    rows = Lookup(layouts, keys).join(epochs)
+    totals = "sum(if(_in_parts, 0, _n_lines)) whole", "sum(if(_in_parts, _n_lines, 0)) in_parts"
+    n_whole, n_in_parts = layouts.selectExpr(*totals).fillna(0).first()
+    rows = Lookup(layouts.drop("_n_lines"), keys).join(epochs)
     columns = time, *(F.col(quoted(name)) for name in values)
     fields = [column.alias(title) for column, title in zip(columns, titles, strict=True)]
     if all(kind in _PLAIN_TYPES for name, kind in epochs.dtypes if name in values):
@@ -76,19 +79,19 @@ def write_epoch_csv(
     else:
         line = F.to_csv(F.struct(*fields))
 
-    def write(writer: Callable, chosen: str, name: Column) -> None:
-        if not (recordings := layouts.where(chosen)).isEmpty():
-            targets = _targets(recordings.select(*keys, name.alias("_name")), path, keys)
-            lines = rows.where(chosen).withColumn("line_text", line)
-            writer(lines, targets, keys, "epoch_start", _header_line(titles))
+    def write(writer: Callable, chosen: str, name: Column, n_lines: int) -> None:
+        if n_lines:
+            targets = _targets(layouts.where(chosen).select(*keys, name.alias("_name")), path, keys)
+            header, tasks = _header_line(titles), sort_tasks(epochs, n_lines)
+            writer(rows.where(chosen), targets, keys, "epoch_start", header, line, tasks)
 
     if is_reachable(make_folder(epochs.sparkSession, path)):
-        write(write_whole, "NOT _in_parts", F.lit("part-00000.csv"))
+        write(write_whole, "NOT _in_parts", F.lit("part-00000.csv"), n_whole)
     else:
-        whole = rows.where("NOT _in_parts").repartition(shuffle_tasks(epochs), *keys)
+        whole = rows.where("NOT _in_parts").repartition(sort_tasks(epochs, n_whole), *keys)
         whole = whole.sortWithinPartitions(*keys, "epoch_start").select(*keys, *fields)
         replacing_partitions(whole, *keys).csv(path, header=True)
-    write(write_joined, "_in_parts", F.concat_ws(".", F.lit("epochs.csv"), "_packing"))
+    write(write_joined, "_in_parts", F.concat_ws(".", F.lit("epochs.csv"), "_packing"), n_in_parts)
 
 
 def require_packing(packing: str | None) -> None:

@@ -22,30 +22,40 @@ from motionmill.workspace import materialise, scratch_path, short_lived
 
 
 def write_joined(
-    lines: DataFrame, targets: DataFrame, keys: Sequence[str], order: str, header: str = ""
+    lines: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    header: str = "",
+    line: Column | str = "line_text",
+    tasks: int | None = None,
 ) -> None:
-    """Write each key's ``line_text`` in ``order`` to the qualified ``path`` that ``targets`` names.
+    """Write each key's ``lines`` in ``order`` to the qualified ``path`` that ``targets`` names.
 
     A file begins with ``header``, and appears under its name only once it is complete. Where
-    ``targets`` has a ``stand_in``, the file takes the place of that one.
+    ``targets`` has a ``stand_in``, the file takes the place of that one. ``line`` and ``tasks`` are
+    as in :func:`write_whole`.
     """
+    tasks = tasks or shuffle_tasks(lines)
     with short_lived(lines.sparkSession):
         is_long = F.col("count") > block_rows(lines)
         long_keys = materialise(lines.groupBy(*keys).count().where(is_long).select(*keys))
         if not long_keys.isEmpty():
-            long = Lookup(long_keys.withColumn("file", _digest_of(keys)), keys)
-            needed = lines.select(*keys, order, "line_text")
-            _write_in_parts(long.join(needed), long.join(targets).drop(*keys), order, header)
+            long = Lookup(long_keys.withColumn("_file", _digest_of(keys)), keys)
+            long_targets = long.join(targets).drop(*keys)
+            _write_in_parts(long.join(lines), long_targets, order, header, line, tasks)
             lines, targets = long.join(lines, "anti"), long.join(targets, "anti")
-        write_whole(lines, targets, keys, order, header)
+        write_whole(lines, targets, keys, order, header, line, tasks)
 
 
-def _write_in_parts(lines: DataFrame, targets: DataFrame, order: str, header: str) -> None:
-    folder, tasks = scratch_path(lines.sparkSession, "parts"), shuffle_tasks(lines)
-    ranges = lines.select("file", order, "line_text").repartitionByRange(tasks, "file", order)
-    in_order = ranges.sortWithinPartitions("file", order).drop(order)
-    in_order.write.partitionBy("file").text(folder, compression="none")
-    jobs = targets.repartition(tasks, "file")
+def _write_in_parts(
+    lines: DataFrame, targets: DataFrame, order: str, header: str, line: Column | str, tasks: int
+) -> None:
+    folder = scratch_path(lines.sparkSession, "parts")
+    ranges = lines.repartitionByRange(tasks, "_file", order)
+    in_order = ranges.sortWithinPartitions("_file", order).select("_file", line)
+    in_order.write.partitionBy("_file").text(folder, compression="none")
+    jobs = targets.repartition(shuffle_tasks(lines), "_file")
     jobs.mapInArrow(partial(_join_all, folder, header), "path string").count()
 
 
@@ -58,7 +68,7 @@ def _join_all(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for job in batch.to_pylist():
-            _join(f"{folder}/file={job['file']}", header, job["path"], job.get("stand_in"))
+            _join(f"{folder}/_file={job['_file']}", header, job["path"], job.get("stand_in"))
         yield batch.select(["path"])
 
 

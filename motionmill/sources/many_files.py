@@ -49,20 +49,28 @@ def read_chunks(listing: DataFrame, range_bytes: int = _RANGE_BYTES) -> DataFram
 
 
 def write_whole(
-    lines: DataFrame, targets: DataFrame, keys: Sequence[str], order: str, header: str = ""
+    lines: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    header: str = "",
+    line: Column | str = "line_text",
+    tasks: int | None = None,
 ) -> None:
-    """Write each key's ``line_text`` in ``order``, after ``header``, with one task per file.
+    """Write each key's ``lines`` in ``order``, after ``header``, each file by one of the ``tasks``.
 
     ``targets`` must have one row for every key in ``lines``, with the qualified ``path`` of its
-    file and perhaps a ``stand_in``, as :func:`new_file` takes them.
+    file and perhaps a ``stand_in``, as :func:`new_file` takes them. ``line`` gives a row's text.
+    It is evaluated after the sort, since numbers take less memory than their digits.
     """
     stand_in = F.col("stand_in") if "stand_in" in targets.columns else F.lit(None).cast("string")
-    heads = targets.select(*keys, "path", stand_in.alias("stand_in"), F.lit(header).alias("text"))
-    texts = lines.select(*keys, order, F.concat_ws("", "line_text", F.lit("\n")).alias("text"))
-    rows = texts.unionByName(heads, allowMissingColumns=True)
-    dealt = rows.repartition(shuffle_tasks(lines), *keys)
-    in_order = dealt.sortWithinPartitions(*keys, F.isnull("path"), order)
-    in_order.select("path", "stand_in", "text").mapInArrow(_write_files, "path string").count()
+    heads = targets.select(*keys, F.struct("path", stand_in.alias("stand_in")).alias("_target"))
+    rows, is_line = lines.unionByName(heads, allowMissingColumns=True), F.isnull("_target")
+    dealt = rows.repartition(tasks or shuffle_tasks(lines), *keys)
+    ended = F.concat(F.concat_ws("", line), F.when(is_line, "\n"))
+    text = F.coalesce(ended, F.lit(header)).alias("text")
+    in_order = dealt.sortWithinPartitions(*keys, is_line, order).select("_target.*", text)
+    in_order.mapInArrow(_write_files, "path string").count()
 
 
 @contextmanager
