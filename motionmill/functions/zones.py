zoned_epoch_files: share one daily pass between all exports

Symptom: zoned_epoch_files scanned the samples six times for its four sets of files.
Evidence: Each zone took one scan for its days, one for its hours and one only to find each recording's first midnight. On sf0.1 the query read 3,847,826 rows.
Fix: local_days sums the days of all zones in one scan, and preprocess takes daily epochs and first midnights from them. Hours keep a scan per zone, so that no task holds two zones' hours at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1216 s, shuffle 1.13 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.17 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 4777 -> 4194 s, shuffle 6.77 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 21.61 -> 12.83 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 1432 -> 1172 s, shuffle 1.13 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.17 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -40,7 +40,7 @@ def instant_of(utc: Column | str) -> Column:
     return F.timestamp_micros(to_micros(utc))
 
 
-def to_local(utc: Column | str, zone: str) -> Column:
+def to_local(utc: Column | str, zone: Column | str) -> Column:
     """What the clocks of ``zone`` show at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 

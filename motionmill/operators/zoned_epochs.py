@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionmill.functions.bins import Bins, FixedBins, parse_binsize
-from motionmill.functions.clock import SECOND, duration, floor_to, from_micros, to_micros
+from motionmill.functions.clock import DAY, SECOND, duration, floor_to, from_micros, to_micros
 from motionmill.functions.sums import added_sums, means_of_sums, sums
 from motionmill.functions.zones import instant_of, to_local, to_utc, utc_clock
 from motionmill.operators.epochs import epochs_from_sums
@@ -46,14 +46,31 @@ def zoned_epoch_means(
     zone: str,
     values: Sequence[str],
     keys: Sequence[str] = RECORDING,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`zoned_epochs_from_sums` for samples on the UTC clock, summed straight into their bins.
 
     A slow logger has no more samples than cells, so sums per cell would shuffle them all. Each
     key's first day is instead found in ``times``: the same samples, before any costly step.
+
+    ``days`` are this zone's rows of :func:`sum_local_days`. They stand in for ``times``, and bins
+    of whole days are made from them alone.
+    """
+    timed, times = samples.where("sample_time IS NOT NULL"), times if days is None else days
+    return _zoned_epochs(timed, "sample_time", sums(values), bins, zone, values, keys, times, days)
+
+
+def sum_local_days(
+    samples: DataFrame, zones: Sequence[str], values: Sequence[str], keys: Sequence[str] = RECORDING
+) -> DataFrame:
+    """Sum samples on the UTC clock per key, ``_zone`` and local day, which is the ``cell_start``.
+
+    Each day also keeps its earliest ``sample_time``.
     """
     timed = samples.where("sample_time IS NOT NULL")
-    return _zoned_epochs(timed, "sample_time", sums(values), bins, zone, values, keys, times)
+    rows = timed.withColumn("_zone", F.explode(F.lit(list(dict.fromkeys(zones)))))
+    totals = F.min("sample_time").alias("sample_time"), *sums(values)
+    return _local_cells(rows, "sample_time", totals, DAY, F.col("_zone"), [*keys, "_zone"])
 
 
 def zoned_epoch_end(start: Column | str, binsize: str, zone: str) -> Column:
@@ -75,6 +92,19 @@ def _local_midnight(utc: Column | str, zone: str) -> Column:
     return F.to_date(to_local(utc, zone)).cast("timestamp_ntz")
 
 
+def _local_cells(
+    rows: DataFrame,
+    time: str,
+    totals: Sequence[Column],
+    width: int,
+    zone: Column | str,
+    keys: Sequence[str],
+) -> DataFrame:
+    local = rows.withColumn("_local", to_micros(to_local(time, zone)))
+    cells = local.groupBy(*keys, floor_to("_local", width).alias("cell_start")).agg(*totals)
+    return cells.withColumn("cell_start", from_micros("cell_start"))
+
+
 def _zoned_epochs(
     rows: DataFrame,
     time: str,
@@ -84,6 +114,7 @@ def _zoned_epochs(
     values: Sequence[str],
     keys: Sequence[str],
     times: DataFrame | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     if _is_elapsed(bins):
         origin = to_micros(to_utc(_local_midnight(F.min(time), zone), zone))
@@ -93,9 +124,8 @@ def _zoned_epochs(
         occupied = summed.select(*keys, "_position", *means_of_sums(values))
         epochs, start = fill_gaps(occupied, keys, "_position", bins.step), from_micros("_position")
     else:
-        local = rows.withColumn("_local", to_micros(to_local(time, zone)))
-        cells = local.groupBy(*keys, floor_to("_local", bins.cell).alias("cell_start")).agg(*totals)
-        cells = cells.withColumn("cell_start", from_micros("cell_start"))
+        is_summed = days is not None and bins.cell == DAY
+        cells = days if is_summed else _local_cells(rows, time, totals, bins.cell, zone, keys)
         epochs, start = epochs_from_sums(cells, bins, values, keys), to_utc("epoch_start", zone)
     label = instant_of(start).alias("epoch_start", metadata={"binsize": bins.name, "zone": zone})
     return epochs.select(*keys, label, *values)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from motionmill.functions.bins import parse_binsize
 from motionmill.functions.butterworth import Passband
@@ -26,7 +27,12 @@ from motionmill.operators.magnitude import usable_samples, with_svm
 from motionmill.operators.segments import with_segments
 from motionmill.operators.time_formats import TimeFormat
 from motionmill.operators.times import with_utc_clock, with_wall_clock
-from motionmill.operators.zoned_epochs import zoned_cell, zoned_epoch_means, zoned_epochs_from_sums
+from motionmill.operators.zoned_epochs import (
+    sum_local_days,
+    zoned_cell,
+    zoned_epoch_means,
+    zoned_epochs_from_sums,
+)
 from motionmill.refusals import Screened, screened
 from motionmill.schema import (
     AXES,
@@ -103,11 +109,13 @@ def preprocess(
     settings: Settings = DEFAULTS,
     keys: Sequence[str] = RECORDING,
     time_format: TimeFormat = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Turn samples into epochs of their axes, any further numeric columns, and ``svm``.
 
     Each value of ``keys`` is a recording of its own; with no keys the frame is a single one.
     ``sample_idx`` is needed only for the filter. ``time_format`` is as in ``with_wall_clock``.
+    Unfiltered calls in a zone save a scan if they get the samples' :func:`local_days` of that zone.
 
     The columns may also be called ``Time, Ax, Ay, Az``. Such a frame needs no others: without
     ``recording_id`` it is one recording, and without ``sample_idx`` it is taken in its row order.
@@ -115,22 +123,55 @@ def preprocess(
     The filter removes gravity and ``svm`` subtracts 1 g all the same, so with the filter on only
     movement above 1 g scores. That is deliberate: it keeps results comparable with existing ones.
     """
-    if SAMPLE_TITLES["sample_time"] in samples.columns and "sample_time" not in samples.columns:
-        samples = _from_titles(samples, settings)
-        keys = [name for name in keys if name in samples.columns or name not in RECORDING]
-    order = ["sample_idx"] if settings.apply_filter else []
-    require_columns(samples, [*keys, *order, "sample_time", *AXES])
+    if days is not None and (settings.apply_filter or not settings.zone):
+        raise ValueError("Local days serve only unfiltered epochs in a time zone")
+    samples, keys = _checked(samples, settings, keys)
     timed = settings.with_clock(samples, keys, time_format)
     filtered = filter_axes(timed, settings.band(), keys) if settings.apply_filter else timed
     measured = with_svm(filtered)
     values = value_columns(measured, keys)
     if settings.zone:
         bins = parse_binsize(settings.binsize)
-        return zoned_epoch_means(measured, timed, bins, settings.zone, values, keys)
+        return zoned_epoch_means(measured, timed, bins, settings.zone, values, keys, days)
     cells = sum_cells(measured, settings.cell_width(), values, keys)
     return settings.epochs_from(cells, values, keys)
 
 
+def local_days(
+    samples: DataFrame, zones: Sequence[str], keys: Sequence[str] = RECORDING
+) -> dict[str, DataFrame]:
+    """Each zone's unfiltered sums per local day, from one scan, for calls of :func:`preprocess`.
+
+    The times must be zoned timestamps, since others would mean another instant in each zone.
+    """
+    for zone in zones:
+        require_zone(zone)
+    days = stage(_sum_days(samples, zones, keys), "days")
+    return {zone: days.where(F.col("_zone") == zone).drop("_zone") for zone in zones}
+
+
+@any_channel_names
+def _sum_days(samples: DataFrame, zones: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    settings = Settings(apply_filter=False, zone="UTC")
+    samples, keys = _checked(samples, settings, keys)
+    if not isinstance(samples.schema["sample_time"].dataType, TimestampType):
+        raise ValueError("Only samples with zoned timestamps can be summed for several zones")
+    measured = with_svm(settings.with_clock(samples, keys))
+    return sum_local_days(measured, zones, value_columns(measured, keys), keys)
+
+
+def _checked(
+    samples: DataFrame, settings: Settings, keys: Sequence[str]
+) -> tuple[DataFrame, Sequence[str]]:
+    """The samples under the library's column names, and the keys that apply to them."""
+    if SAMPLE_TITLES["sample_time"] in samples.columns and "sample_time" not in samples.columns:
+        samples = _from_titles(samples, settings)
+        keys = [name for name in keys if name in samples.columns or name not in RECORDING]
+    order = ["sample_idx"] if settings.apply_filter else []
+    require_columns(samples, [*keys, *order, "sample_time", *AXES])
+    return samples, keys
+
+
 def _from_titles(samples: DataFrame, settings: Settings) -> DataFrame:
     require_columns(samples, SAMPLE_TITLES.values())
     named = samples.withColumnsRenamed({title: name for name, title in SAMPLE_TITLES.items()})

@@ -15,7 +15,7 @@ from motionmill.operators.epochs import by_epoch
 from motionmill.operators.lookup import Lookup
 from motionmill.operators.time_formats import DETECT, candidates_of
 from motionmill.operators.zoned_epochs import zoned_epoch_end
-from motionmill.plans.preprocess import Settings, preprocess
+from motionmill.plans.preprocess import Settings, local_days, preprocess
 from motionmill.refusals import log_refusals
 from motionmill.schema import AXES, EPOCH_VALUES, RECORDING, SAMPLE_TITLES
 from motionmill.sources import raw_csv
@@ -71,18 +71,20 @@ def epochs_in_detected_formats(
     return Detected(epochs.select(*RECORDING, *columns), files)
 
 
-def export_zoned(samples: DataFrame, path: str, settings: Settings) -> DataFrame:
+def export_zoned(
+    samples: DataFrame, path: str, settings: Settings, days: DataFrame | None = None
+) -> DataFrame:
     """Write epoch files in the local time of ``settings.zone``, and read them back.
 
     Each row has its ``time_text`` as written, that instant as ``start_utc``, and the
-    ``bin_minutes`` that elapse in it.
+    ``bin_minutes`` that elapse in it. ``days`` are as in ``preprocess``.
     """
     if settings.zone is None:
         raise ValueError("The settings name no time zone")
     start = F.col("time_text").cast("timestamp")
     end = zoned_epoch_end(start, settings.binsize, settings.zone)
     minutes = quotient(micros_between(utc_clock(start), utc_clock(end)), MINUTE).cast("int")
-    write_epoch_csv(stage(preprocess(samples, settings), "epochs"), path)
+    write_epoch_csv(stage(preprocess(samples, settings, days=days), "epochs"), path)
     return scan_epoch_csv(samples.sparkSession, path, EPOCH_VALUES).select(
         *RECORDING,
         F.lit(settings.zone).alias("zone"),
@@ -99,9 +101,10 @@ def zoned_epoch_files(spark: SparkSession, study_dir: str) -> DataFrame:
     samples = read_table(spark, study_dir, "logger_samples")
     zoned = samples.select(*RECORDING, instant_of("sample_time").alias("sample_time"), *AXES)
     zoned, folder = zoned.withColumnsRenamed(SAMPLE_TITLES), scratch_path(spark, "zoned-files")
+    days_by_zone = local_days(zoned, ("America/New_York", "Australia/Adelaide"))
     exports = (
-        export_zoned(zoned, f"{folder}/{zone}/{binsize}", Settings(binsize, False, zone=zone))
-        for zone, binsize in product(("America/New_York", "Australia/Adelaide"), ("1H", "1D"))
+        export_zoned(zoned, f"{folder}/{zone}/{binsize}", Settings(binsize, False, zone=zone), days)
+        for (zone, days), binsize in product(days_by_zone.items(), ("1H", "1D"))
     )
     rows = reduce(lambda one, other: one.union(other), exports)
     return rows.withColumn("recording_id", F.col("recording_id").cast("bigint"))

@@ -1,11 +1,13 @@
 """Time zones, date conventions and foreign epoch files. The damaged files are made up."""
 
 import warnings
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from motionmill import (
     MANY_SITES,
@@ -18,7 +20,9 @@ from motionmill import (
     write_epoch_csv,
 )
 from motionmill.functions.clock import MINUTE
-from motionmill.plans.sites import epochs_in_detected_formats
+from motionmill.functions.zones import instant_of
+from motionmill.plans.preprocess import local_days
+from motionmill.plans.sites import epochs_in_detected_formats, zoned_epoch_files
 from motionmill.session import BROADCAST_BYTES
 from tests.helpers import at, frame, rows_of, to_pandas, write_files
 from tests.plain_versions import epochs_in_memory
@@ -179,3 +183,51 @@ def test_zoned_samples_are_summed_without_being_stored(spark, monkeypatch):
     samples = frame(spark, [(1, n, at(60 * n), 0.0, 0.0, 2.0 + n // 60) for n in range(120)])
     epochs = preprocess(samples, Settings("1h", False, zone="Australia/Adelaide"))
     assert rows_of(epochs, "svm") == [(1.0,), (2.0,)]
+
+
+def odd_samples(spark):
+    """Made up: a clock change, repeats, missing keys, times and axes, and local mean time."""
+    change = [(1, n, at(-58 * 86400 + 2900 * n), n / 4, 0.0, 0.0) for n in range(90)]
+    old = [(2, n, datetime(1883, 11, 17 + n, 4, 58), 2.0, 0.0, 0.0) for n in range(3)]
+    lacking = [(None, 0, at(0), 2.0, 0.0, 0.0), (3, 0, None, 2.0, 0.0, 0.0)]
+    return frame(spark, [*change, *change[:5], *old, *lacking, (4, 0, at(0), None, np.inf, 1.0)])
+
+
+@pytest.mark.parametrize("binsize", ["1H", "1D", "2W", "BH"])
+def test_shared_local_days_change_no_epoch(spark, binsize):
+    samples = odd_samples(spark).withColumn("sample_time", instant_of("sample_time"))
+    for zone, days in local_days(samples, ["America/New_York", "Australia/Adelaide"]).items():
+        settings = Settings(binsize, False, zone=zone)
+        alone = rows_of(preprocess(samples, settings))
+        assert alone and rows_of(preprocess(samples, settings, days=days)) == alone
+
+
+def test_local_days_need_known_zones_instants_and_no_filter(spark):
+    samples = odd_samples(spark)
+    with pytest.raises(ValueError, match="unknown"):
+        local_days(samples, ["Mars/Olympus"])
+    with pytest.raises(ValueError, match="zoned timestamps"):
+        local_days(samples, ["UTC"])
+    with pytest.raises(ValueError, match="unfiltered"):
+        preprocess(samples, Settings(zone="UTC"), days=samples)
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_four_zoned_exports_scan_the_samples_three_times(spark, tmp_path, monkeypatch, is_empty):
+    samples = frame(spark, [] if is_empty else [(1, 0, at(0), 0.0, 0.0, 2.0)])
+    samples.write.parquet(str(tmp_path / "logger_samples.parquet"))
+    stored, write, checkpoint = [], DataFrameWriter.parquet, type(samples).checkpoint
+
+    def noted_write(writer, *arguments, **options):
+        stored.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def noted_checkpoint(rows):
+        stored.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(type(samples), "checkpoint", noted_checkpoint)
+    epochs = zoned_epoch_files(spark, str(tmp_path))
+    assert [row.svm for row in epochs.collect()] == ([] if is_empty else [1.0] * 4)
+    assert sum("logger_samples" in str(rows.inputFiles()) for rows in (*stored, epochs)) == 3
