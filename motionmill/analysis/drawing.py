chart_time_ticks: sort a chart's columns once

Symptom: The step that assembles the SVG pages held more memory per task than any other in chart_time_ticks.
Evidence: Its two windows differed in order, so Spark sorted the columns twice and kept both copies. On sf0.1 a task of that step held 54 MB.
Fix: Give both windows the same order, so that they share one sort. The charts are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1635 -> 974 s, shuffle 3.53 -> 2.12 GB, spill 1.47 -> 0.00 GB, read 1.50 -> 1.07 GB, longest task 68 -> 76 s, peak JVM execution memory of a task 537 -> 371 MB; at 6 GB of input CPU 7677 -> 3546 s, shuffle 21.45 -> 12.95 GB, spill 8.52 -> 0.00 GB, read 8.97 -> 6.43 GB, longest task 86 -> 71 s, peak JVM execution memory of a task 671 -> 378 MB; with hot keys, at 1 GB of input CPU 1767 -> 736 s, shuffle 3.53 -> 2.12 GB, spill 1.47 -> 0.00 GB, read 1.50 -> 1.07 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 537 -> 371 MB.

@@ -55,8 +55,10 @@ def _draw(layers: Layers) -> DataFrame:
     # Marks have no ``x``, so they come before a chart's first column and do not break its line.
     parts = _columns(layers.points).unionByName(marks, allowMissingColumns=True)
 
-    chart = Window.partitionBy(*RECORDING)
-    pen = F.when(_follows_gap(chart.orderBy("x"), layers.step), "M").otherwise("L")
+    # The top of the scale needs no order, but with the same one both windows share a sort.
+    in_order = Window.partitionBy(*RECORDING).orderBy("x")
+    chart = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pen = F.when(_follows_gap(in_order, layers.step), "M").otherwise("L")
     corners = "entry", "peak", "trough", "exit"
     heights = (HEIGHT - _pixel(F.try_divide(svm, "top"), HEIGHT) for svm in corners)
     stroke = F.concat(pen, "x", F.lit(" "), F.concat_ws("V", *heights))

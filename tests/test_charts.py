@@ -99,3 +99,9 @@ def test_ticks_skip_odd_samples_and_need_no_further_scan(spark, tmp_path):
     ]
     assert rows_of(svm_charts(spark, str(tmp_path)), "recording_id") == [(None,), (1,), (3,)]
     assert not ticks.inputFiles()
+
+
+def test_the_columns_of_a_chart_are_sorted_once(spark):
+    charts = draw_charts(in_seconds(frame(spark, [(1, at(0), 1.0), (1, at(99), 2.0)], SCHEMA)))
+    last_stage = charts._jdf.queryExecution().executedPlan().toString().partition("Exchange")[0]
+    assert last_stage.count("Sort [") == 1
